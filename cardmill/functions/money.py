@@ -89,9 +89,8 @@ def currency_amount(text: Column) -> Column:
     for currency, form in CURRENCY_FORMS.items():
         digits = F.regexp_extract(compact, form, 1)
         plain = F.translate(digits, ",.", ".") if currency in DECIMAL_COMMA_CURRENCIES else _without(digits, ",")
-        reading = F.struct(F.lit(currency).alias("currency"), plain.try_cast("double").alias("amount"))
-        readings.append(F.when(compact.rlike(form), reading))
-    return F.coalesce(*readings)
+        readings.append(F.when(compact.rlike(form), F.struct(F.lit(currency), plain.try_cast("double"))))
+    return F.coalesce(*readings).cast("struct<currency: string, amount: double>")
 
 
 def cents(amount: Column) -> Column:

@@ -66,11 +66,10 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, " "), "")
 
 
-def phrases(word_list: Column) -> Column:
-    """Every two consecutive words, joined by a space."""
-    n_pairs = F.greatest(F.size(word_list) - 1, F.lit(0))
-    firsts, seconds = F.slice(word_list, 1, n_pairs), F.slice(word_list, 2, n_pairs)
-    return F.zip_with(firsts, seconds, lambda first, second: F.concat_ws(" ", first, second))
+def phrases(word_list: Column, length: int = 2) -> Column:
+    """Every run of ``length`` consecutive words, joined by spaces."""
+    run = " ".join(["[^ ]++"] * length)
+    return F.regexp_extract_all(F.array_join(word_list, " "), F.lit(rf"\G(?=({run}))[^ ]++ ?"), 1)
 
 
 def decimal_numbers(text: Column) -> Column:

@@ -1,10 +1,8 @@
 """Countdowns and arithmetic on UTC times without a zone. Nothing here depends on the session's time zone."""
 
-import zoneinfo
 from datetime import timedelta
-from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.functions.text import all_matches
@@ -13,6 +11,9 @@ MICROS_PER_SECOND = 1_000_000
 UNIT_SECONDS = {"d": 86_400, "h": 3_600, "m": 60, "s": 1}
 LONGEST_COUNTDOWN = 10**9
 
+# IANA names that the JVM understands but does not list.
+_FIXED_ZONES = ("EST", "HST", "MST")
+
 
 def seconds_left(countdown: Column) -> Column:
     """An auction countdown such as ``2d 4h left`` in seconds; null without such parts or if absurdly long."""
@@ -54,11 +55,6 @@ def week_of(time: Column) -> Column:
 
 def known_zone(name: Column) -> Column:
     """The name if it is an IANA time zone that Spark can convert to, else null."""
-    listed = F.array_contains(F.split(F.lit(_iana_zones()), " "), name)
-    convertible = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), name).isNotNull()
-    return F.when(listed & convertible, name)
-
-
-@cache
-def _iana_zones() -> str:
-    return " ".join(sorted(zoneinfo.available_timezones()))
+    listed = SparkSession.active()._jvm.java.time.ZoneId.getAvailableZoneIds().toString().strip("[]").split(", ")
+    zones = [zone for zone in [*listed, *_FIXED_ZONES] if not zone.startswith("SystemV/")]
+    return F.when(F.array_contains(F.split(F.lit(" ".join(zones)), " "), name), name)

@@ -1,76 +1,21 @@
-"""Linear models over named features, which all learning jobs share.
+"""Spark ML linear models over named features.
 
-A job describes each example by an array of strings, its ``clues``. The vocabulary and the number of classes are
-capped, so a model has the same bounded size however much it was trained on, and is safe to ship to every task.
+A job describes each example by an array of strings, its ``clues``. The vocabulary is capped, so a model has the
+same bounded size however much it was trained on, and is safe to ship to every task.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.workspace import materialize
+MIN_EXAMPLES_PER_CLUE = 3
 
-MAX_CLUES = 2**16
-MAX_CLASSES = 128
 
-
-def clue(kind: str, *values: Column) -> Column:
-    """A feature name: the kind of evidence and what was found, null counting as empty."""
-    return F.concat_ws("\x1f", F.lit(kind), *(F.coalesce(value, F.lit("")) for value in values))
-
-
-def fit_classifier(
-    examples: DataFrame, *, max_iter: int, reg_param: float, balanced: bool = False
-) -> PipelineModel | None:
-    """Fit a logistic regression to ``clues`` and a string ``answer``; ``None`` if there are no examples.
-
-    The model adds ``predicted``, and ``probability`` in the order of ``classes_of``. With ``balanced``, rare
-    classes weigh as much as common ones.
-    """
-    weighted = materialize(examples.groupBy("clues", "answer").agg(F.count("*").cast("double").alias("weight")))
-    by_size = weighted.groupBy("answer").agg(F.sum("weight").alias("size")).orderBy(F.desc("size"), "answer")
-    sizes = dict(by_size.take(MAX_CLASSES))
-    if not sizes:
-        return None
-    place = F.array_position(F.lit(list(sizes)), F.col("answer")).cast("int")
-    labelled = weighted.where(place > 0).withColumn("label", place - 1)
-    if balanced:
-        labelled = labelled.withColumn("weight", F.col("weight") / F.element_at(F.lit(list(sizes.values())), place))
-    vectorizer = _fit_vocabulary(weighted, MAX_CLUES)
-    learner = LogisticRegression(maxIter=max_iter, regParam=reg_param, weightCol="weight", standardization=False, family="multinomial")
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(sizes))
-    return PipelineModel([vectorizer, learner.fit(vectorizer.transform(labelled)), naming])
-
-
-def classes_of(classifier: PipelineModel) -> list[str]:
-    """The answers that a classifier can give."""
-    return classifier.stages[-1].getLabels()
-
-
-def fit_regressor(examples: DataFrame, *, max_iter: int, reg_param: float) -> PipelineModel | None:
-    """Fit ``clues`` to a numeric ``label`` with a loss that shrugs off outliers; the model adds ``prediction``."""
-    weighted = materialize(examples.select("clues", "label", F.lit(1.0).alias("weight")))
-    if weighted.isEmpty():
-        return None
-    vectorizer = _fit_vocabulary(weighted, MAX_CLUES)
-    learner = LinearRegression(loss="huber", maxIter=max_iter, regParam=reg_param, standardization=False)
-    return PipelineModel([vectorizer, learner.fit(vectorizer.transform(weighted))])
-
-
-def publish(model: PipelineModel | None, path: str) -> PipelineModel | None:
-    """Save a model and return the copy read back, so that predictions come from exactly what later jobs will load."""
-    if model is None:
-        return None
-    model.write().save(path)
-    return PipelineModel.load(path)
-
-
-def _fit_vocabulary(weighted: DataFrame, max_clues: int) -> CountVectorizerModel:
-    """The most frequent clues, leaving out those seen only once. Ties are broken by name, so runs repeat exactly."""
-    counts = weighted.select(F.explode("clues").alias("clue"), "weight").groupBy("clue").agg(F.sum("weight").alias("n"))
-    frequent = counts.where(F.col("n") > 1).orderBy(F.desc("n"), "clue").limit(max_clues)
+def fit_and_save(learner: Estimator, examples: DataFrame, max_clues: int, path: str) -> None:
+    """Fit a learner to the most frequent ``clues`` of the examples, which are read twice, and save the pipeline."""
+    counts = examples.select(F.explode(F.array_distinct("clues")).alias("clue")).groupBy("clue").count()
+    frequent = counts.where(F.col("count") >= MIN_EXAMPLES_PER_CLUE).orderBy(F.desc("count"), "clue").limit(max_clues)
     vocabulary = frequent.toArrow()["clue"].to_pylist() or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "clues", "features", binary=True)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "clues", "features", binary=True)
+    PipelineModel([vectorizer, learner.fit(vectorizer.transform(examples))]).write().save(path)

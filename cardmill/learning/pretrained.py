@@ -1,0 +1,58 @@
+"""General English taggers, for clusters that have spaCy or NLTK and their models installed. Neither is required."""
+
+from collections.abc import Callable, Iterable, Iterator
+from importlib.util import find_spec
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardmill.operators.cleaning import KEPT_TAGS, joined_name
+
+SPACY_MODEL = "en_core_web_sm"
+# The Penn Treebank tags of the word classes that describe a product. NLTK's other tags are passed on as they are.
+PENN_TAGS = {"NNP": "PROPN", "NNPS": "PROPN", "CD": "NUM", "NN": "NOUN", "NNS": "NOUN", "JJ": "ADJ", "JJR": "ADJ", "JJS": "ADJ"}
+
+_TAGGED = pa.list_(pa.struct({"token": pa.string(), "tag": pa.string()}))
+
+TagTitles = Callable[[list[str]], Iterable[list[tuple[str, str]]]]
+
+
+def _load_spacy() -> TagTitles:
+    import spacy
+
+    model = spacy.load(SPACY_MODEL, exclude=["parser", "ner", "lemmatizer"])
+    return lambda titles: ([(token.text, token.pos_) for token in parsed] for parsed in model.pipe(titles))
+
+
+def _load_nltk() -> TagTitles:
+    import nltk
+
+    model = nltk.PerceptronTagger()
+    return lambda titles: (
+        [(token, PENN_TAGS.get(tag, tag)) for token, tag in model.tag(nltk.word_tokenize(title))] for title in titles
+    )
+
+
+ENGINES = {"spacy": _load_spacy, "nltk": _load_nltk}
+
+
+def installed_engines() -> list[str]:
+    """The engines whose package can be imported here, best first."""
+    return [engine for engine in ENGINES if find_spec(engine)]
+
+
+def tag_with_engine(titles: DataFrame, engine: str) -> DataFrame:
+    """Each ``title`` with its ``tagged`` tokens and ``clean_name``. Every task loads the engine's model once."""
+    if engine not in ENGINES:
+        raise ValueError(f"unknown engine {engine!r}; choose from {list(ENGINES)}")
+    load = ENGINES[engine]
+
+    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tag_titles = load()
+        for batch in batches:
+            yield batch.append_column("tagged", pa.array(tag_titles(batch["title"].to_pylist()), _TAGGED))
+
+    tagged = titles.select("title").mapInArrow(tag, "title string, tagged array<struct<token: string, tag: string>>")
+    kept = F.filter("tagged", lambda entry: entry["tag"].isin(*KEPT_TAGS))
+    return tagged.withColumn("clean_name", joined_name(kept["token"]))

@@ -79,9 +79,10 @@ class Page:
         self.pieces = _SPLIT.split(html)
         self.texts = [unescape(text) if "&" in text else text for text in self.pieces[::2]]
         self.tags = [cache[markup] for markup in self.pieces[1::2]]
-        # The extra last entry is the end of WHOLE_PAGE.
-        self.ends = [len(self.tags)] * (len(self.tags) + 1)
-        self.hidden = bytearray(len(self.tags))
+        # These lists have an extra last entry, which belongs to WHOLE_PAGE.
+        self.ends = [len(self.tags)] * len(self.texts)
+        self.parents = [WHOLE_PAGE] * len(self.texts)
+        self.hidden = [False] * len(self.texts)
         self._named: dict[str, list[int]] = defaultdict(list)
         self._fitting: dict[frozenset[str], list[int]] = {}
         self._pair_tags()
@@ -90,29 +91,25 @@ class Page:
             self._texts_with_code[element] += self.tags[element].raw_text
 
     def _pair_tags(self) -> None:
-        ends, named = self.ends, self._named
-        open_elements, open_names, hiding = [], [], []
+        ends, parents, hidden, named = self.ends, self.parents, self.hidden, self._named
+        current, open_names = WHOLE_PAGE, []
         for at, tag in enumerate(self.tags):
             name = tag.name
             if name in open_names and (tag.closes or (name == "li" and _continues_list(open_names))):
-                ends[open_elements.pop()] = at
-                while open_names.pop() != name:
-                    ends[open_elements.pop()] = at
+                closed = None
+                while closed != name:
+                    ends[current] = at
+                    current, closed = parents[current], open_names.pop()
             if tag.closes or not name:
                 continue
             for key in tag.names:
                 named[key].append(at)
-            if tag.hides:
-                hiding.append(at)
+            parents[at], hidden[at] = current, tag.hides or hidden[current]
             if tag.is_leaf:
                 ends[at] = at
             else:
-                open_elements.append(at)
+                current = at
                 open_names.append(name)
-        for element in hiding:
-            if not self.hidden[element]:
-                width = max(ends[element] - element, 1)
-                self.hidden[element : element + width] = b"\1" * width
 
     def select(self, selector: Selector, scope: int) -> list[int]:
         """The elements inside ``scope`` that fit the selector, once each and in document order."""
@@ -143,6 +140,19 @@ class Page:
         """The text inside an element without the content of scripts and styles."""
         return "".join(self.texts[element + 1 : self.ends[element] + 1])
 
+    def displayed(self, element: int) -> str:
+        """The pieces of text in an element that no hidden element inside it covers, joined by spaces."""
+        shown, start = [], element + 1
+        for inner in range(start, self.ends[element]):
+            if self.tags[inner].hides and not self.tags[inner].closes:
+                shown += self.texts[start : inner + 1]
+                start = max(start, self.ends[inner] + 1)
+        return " ".join(filter(None, shown + self.texts[start : self.ends[element] + 1]))
+
+    def attribute(self, element: int, name: str) -> str | None:
+        """An element's decoded attribute, by its lower-case name."""
+        return None if element == WHOLE_PAGE else self.tags[element].attributes.get(name)
+
     def source(self, element: int) -> str:
         """The element's markup as written, with its end tag if it has one of its own."""
         end, name = self.ends[element], self.tags[element].name

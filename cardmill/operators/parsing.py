@@ -70,7 +70,7 @@ def first_visible_text(selector: str) -> Reading:
 def first_attribute(selector: str, name: str, *, visible_only: bool = False, missing: str | None = None) -> Reading:
     """An attribute of the first match: null if the match lacks it, ``missing`` if nothing matches."""
     name = name.lower()
-    return _from_first(selector, visible_only, lambda page, element: page.tags[element].attributes.get(name), missing)
+    return _from_first(selector, visible_only, lambda page, element: page.attribute(element, name), missing)
 
 
 def first_source(selector: str) -> Reading:
@@ -83,6 +83,11 @@ def plain_text() -> Reading:
     return Reading(pa.string(), Page.prose)
 
 
+def displayed_text() -> Reading:
+    """The text as a visitor reads it: only what is visible, with a space wherever markup stood."""
+    return Reading(pa.string(), Page.displayed)
+
+
 def inner_elements(*details: str, within: str | None = None) -> Reading:
     """Every element, or every one inside a match of ``within``, as a struct of the named ``ELEMENT_DETAILS``."""
     steps = (*(parse_selector(within) if within else ()), ANY_ELEMENT)
@@ -94,14 +99,12 @@ def inner_elements(*details: str, within: str | None = None) -> Reading:
     return Reading(pa.list_(pa.struct({detail: ELEMENT_DETAILS[detail].data_type for detail in details})), take)
 
 
-# An element holds those whose ``start`` lies between its own ``start`` and ``end``.
 ELEMENT_DETAILS = {
-    "start": Reading(pa.int32(), lambda page, element: element),
-    "end": Reading(pa.int32(), lambda page, element: page.ends[element]),
-    "classes": Reading(pa.string(), lambda page, element: page.tags[element].attributes.get("class")),
+    "classes": Reading(pa.string(), lambda page, element: page.attribute(element, "class")),
+    "outer_classes": Reading(pa.string(), lambda page, element: page.attribute(page.parents[element], "class")),
     "visible": Reading(pa.bool_(), lambda page, element: not page.hidden[element]),
     "text": Reading(pa.string(), Page.text),
-    "plain_text": Reading(pa.string(), Page.prose),
+    "displayed_text": displayed_text(),
     "source": Reading(pa.string(), Page.source),
 }
 

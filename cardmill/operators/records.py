@@ -79,8 +79,12 @@ def record_readings(fields: Iterable[Field] = FIELDS) -> dict[str, Reading]:
 
 def records(parsed: DataFrame, *page_columns: str, fields: Iterable[Field] = FIELDS) -> DataFrame:
     """One row per card with a tidied value per visible match: null if nothing matches, empty if all is hidden."""
-    tidied = {field.name: _each(F.col(field.name), field.tidy) for field in fields if not field.attribute}
-    return explode_cards(parsed, *page_columns).withColumns(tidied)
+    return tidy_matches(explode_cards(parsed, *page_columns), fields)
+
+
+def tidy_matches(cards: DataFrame, fields: Iterable[Field] = FIELDS) -> DataFrame:
+    """Apply each field's ``tidy`` to the texts of its matches."""
+    return cards.withColumns({field.name: _each(F.col(field.name), field.tidy) for field in fields if not field.attribute})
 
 
 def _each(texts: Column, tidy: Callable[[Column], Column]) -> Column:

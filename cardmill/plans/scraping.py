@@ -1,6 +1,7 @@
 """End-to-end jobs that start from saved result pages."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from cardmill.operators.cleaning import clean_listings
 from cardmill.operators.offers import with_amounts, with_attributes
 from cardmill.operators.pagination import HAS_NEXT, last_fetches, reached_pages, within_limit
-from cardmill.operators.parsing import parse_pages
+from cardmill.operators.parsing import Reading, parse_pages
 from cardmill.operators.records import (
     FALLBACK_PATTERNS,
+    FIELDS,
     SELECTORS,
     fallback_readings,
     faulty_pages,
@@ -20,13 +22,14 @@ from cardmill.operators.records import (
     records,
     shown_readings,
     shown_values,
+    tidy_matches,
 )
 from cardmill.operators.runs import with_defaults
 from cardmill.operators.search import PAGE_LANGUAGE, in_category, in_language, search, ships_to, sort_key
 from cardmill.options import RunOptions
 from cardmill.sources.datasets import DatasetStore, new_dataset_id
 from cardmill.sources.schemas import CARD_KEY, FETCH_ORDER, PAGE_KEY, RECORD_FIELDS
-from cardmill.sources.sheets import SHEET_COLUMNS
+from cardmill.sources.sheets import SHEET_COLUMNS, append_csv_sheet, sheet_folder
 from cardmill.sources.tables import read_table, write_table
 from cardmill.workspace import materialize, output_folder
 
@@ -79,14 +82,17 @@ def scrape_with_fallback(
     return field_values(pages, "page_id", fields=selectors, fallback=fallback)
 
 
-def search_pages(spark: SparkSession, data_dir: str, options: RunOptions) -> DataFrame:
-    """The listings that a run with these options finds on the saved pages, with shown texts and attributes.
+def search_pages(
+    spark: SparkSession, data_dir: str, options: RunOptions, also: Mapping[str, Reading] | None = None
+) -> DataFrame:
+    """The listings that a run with these options finds on the saved pages: shown texts, attributes and ``also``.
 
     Language, destination and category are tested after pagination, as the pages they drop would look like gaps.
     """
     fetches = read_table(spark, data_dir, "listing_pages", spread=True).where(within_limit(options.page_limit))
     applies = (ships_to(options.country) & in_category(options.category)).alias("applies")
-    parsed = parse_pages(fetches.select(*PAGE_KEY, *FETCH_ORDER, applies, "html"), HAS_NEXT | PAGE_LANGUAGE, shown_readings())
+    per_card = {**shown_readings(), **(also or {})}
+    parsed = parse_pages(fetches.select(*PAGE_KEY, *FETCH_ORDER, applies, "html"), HAS_NEXT | PAGE_LANGUAGE, per_card)
     wanted_cards = F.when(F.col("applies") & in_language(options.lang), F.col("cards")).alias("cards")
     pages = materialize(last_fetches(parsed.select(*PAGE_KEY, *FETCH_ORDER, "has_next", wanted_cards)))
     cards = shown_values(reached_pages(pages), *PAGE_KEY)
@@ -95,13 +101,25 @@ def search_pages(spark: SparkSession, data_dir: str, options: RunOptions) -> Dat
     return search(described, options.search_query, options.facets)
 
 
+def save_search(spark: SparkSession, data_dir: str, store_dir: str, options: RunOptions, account_id: int = 0) -> str:
+    """One run from start to end: search, sort, and append the seven-field records to a CSV sheet, whose folder it returns."""
+    cells = [replace(field, name=f"cell_{field.name}") for field in FIELDS]
+    found = tidy_matches(search_pages(spark, data_dir, options, record_readings(cells)), cells)
+    in_order = with_amounts(found).orderBy(sort_key(options.price_order), *CARD_KEY)
+    store = DatasetStore(spark, store_dir)
+    sheet = store.csv_path, store.choose_dataset(account_id, options.dataset_id, options.new_table), options.sheet_name
+    append_csv_sheet(in_order.select([cell.name for cell in cells]).toDF(*RECORD_FIELDS), *sheet)
+    return sheet_folder(*sheet)
+
+
 def default_search_cheapest(spark: SparkSession, data_dir: str, n: int = 20, **run_options) -> DataFrame:
-    """The first ``n`` listings of a search over raw pages; by default the cheapest laptops, shipping included.
+    """The first ``n`` fully priced listings of a search over raw pages; by default the cheapest, shipping included.
 
     ``run_options`` are the fields of ``RunOptions``, and are checked before any data is read.
     """
     options = RunOptions(**run_options)
     order = [sort_key(options.price_order), *CARD_KEY]
-    best = with_amounts(search_pages(spark, data_dir, options)).orderBy(*order).limit(n)
+    priced = with_amounts(search_pages(spark, data_dir, options)).where(F.col("total").isNotNull())
+    best = priced.orderBy(*order).limit(n)
     rank = F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank")
     return best.select(rank, *CARD_KEY, "name", "url", "price", "shipping_cost", "total")

@@ -5,6 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmill.sources.folders import make_folder
 from cardmill.sources.schemas import SCHEMAS
 
 DEFAULT_BATCHES = 3
@@ -32,5 +33,6 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, max_batch_bytes:
 
     A backlog is worked off in micro-batches of at most ``max_batch_bytes``, by default in proportion to the cores.
     """
+    make_folder(spark, inbox)
     limit = max_batch_bytes or BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", limit).parquet(inbox)
