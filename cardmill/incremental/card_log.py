@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmill.operators.grouping import drop_copies
 from cardmill.sources.schemas import CARD_KEY
 from cardmill.sources.stores import NO_BATCH, BatchLog
 
@@ -36,7 +37,7 @@ class CardLog:
         if batch_no <= last_batch:
             return
         dated = cards.select(*self.columns, F.col("saved_at").cast("date").alias(SAVED_DAY))
-        unseen = dated.dropDuplicates(list(CARD_KEY))
+        unseen = drop_copies(dated, CARD_KEY)
         if last_batch != NO_BATCH:
             unseen = unseen.join(self.read(days=saved_days(cards)), list(CARD_KEY), "left_anti")
         self._log.append(unseen, batch_no)

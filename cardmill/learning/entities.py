@@ -47,23 +47,16 @@ def train_entity_model(cards: DataFrame, path: str, labels: Sequence[str] = LABE
     _TAGGER.train(split.withColumn("tags", F.transform("tokens", tag)), path)
 
 
-def find_entities(cards: DataFrame, path: str, key: Sequence[str], labels: Sequence[str] = LABELS) -> DataFrame:
+def find_entities(cards: DataFrame, path: str, labels: Sequence[str] = LABELS) -> DataFrame:
     """One row per card and ``label`` with the first ``entity`` that the saved model finds in ``text``, or null."""
-    # A trailing null piece keeps cards without text in the result, and is never part of an entity.
-    split = cards.select(*key, F.array_append(_pieces(F.col("text")), F.lit(None).cast("string")).alias("tokens"))
-    is_inside = (F.col("tag") != OUTSIDE) & F.col("token").isNotNull()
-    inside = F.sort_array(F.collect_list(F.when(is_inside, F.struct("token_no", "tag", "token"))))
-    per_card = _TAGGER.tag(split, path, *key).groupBy(*key).agg(inside.alias("inside"))
-
     begins, continues = (F.concat(F.lit(prefix), "label") for prefix in ("B-", "I-"))
-    start, run = F.col("start"), F.col("run")
-    breaks = F.transform(
-        run, lambda piece, step: (step > 0) & ((piece["tag"] != continues) | (piece["token_no"] != run[0]["token_no"] + step))
-    )
-    length = (F.array_position(F.array_append(breaks, True), True) - 1).cast("int")
+    start = F.col("start")
+    goes_on = F.transform(F.slice("tagged.tag", start + 1, F.size("tagged")), lambda tag: tag == continues)
+    length = F.array_position(F.array_append(goes_on, False), False).cast("int")
+    entity = F.when(start > 0, strip(F.array_join(F.slice("tagged.token", start, length), "")))
     return (
-        per_card.withColumn("label", F.explode(F.lit(list(labels))))
-        .withColumn("start", F.array_position("inside.tag", begins).cast("int"))
-        .withColumn("run", F.when(start > 0, F.slice("inside", start, F.size("inside"))))
-        .select(*key, "label", strip(F.array_join(F.slice("run.token", 1, length), "")).alias("entity"))
+        _TAGGER.tag(cards.withColumn("tokens", _pieces(F.col("text"))), path)
+        .withColumn("label", F.explode(F.lit(list(labels))))
+        .withColumn("start", F.array_position("tagged.tag", begins).cast("int"))
+        .select(*cards.columns, "label", entity.alias("entity"))
     )

@@ -64,21 +64,22 @@ def predict_prices(offers: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(_with_price_clues(offers)).select(*offers.columns, fair_price.alias("fair_price"))
 
 
-def _cpu_evidence(offers: DataFrame, *kept: str | Column) -> DataFrame:
-    """One row per ``context`` of a title: its first letters of words, as in ``i5-12``, and runs of two or three words."""
+def _with_cpu_contexts(offers: DataFrame) -> DataFrame:
+    """A title's ``contexts``: one that all titles share, the starts of words as in ``i5-12``, and runs of words."""
     word_list = F.col("words")
     starts = F.transform(word_list, lambda word: F.left(word, F.lit(_PRODUCT_CODE_PREFIX)))
-    clues = F.array_distinct(F.concat(F.array(F.lit("")), starts, phrases(word_list), phrases(word_list, 3)))
-    exploded = offers.withColumn("words", words(F.col("name"))).select(*kept, F.explode(clues).alias("clue"))
-    return exploded.withColumn("context", context("title", F.col("clue")))
+    clues = F.concat(F.array(F.lit("")), starts, phrases(word_list), phrases(word_list, 3))
+    contexts = F.array_distinct(F.transform(clues, lambda clue: context(0, clue)))
+    return offers.withColumn("words", words(F.col("name"))).withColumn("contexts", contexts)
 
 
 def train_cpu_model(offers: DataFrame, path: str) -> None:
     """Learn ``cpu`` from ``name``, and save the model."""
-    learn_rules(_cpu_evidence(offers, F.col("cpu").alias("answer")), path, doubt=4)
+    evidence = _with_cpu_contexts(offers).select(F.col("cpu").alias("answer"), F.explode_outer("contexts").alias("context"))
+    learn_rules(evidence.withColumn("trust", F.lit(1.0)), path, doubt=4)
 
 
-def predict_cpus(offers: DataFrame, path: str, *kept: str) -> DataFrame:
-    """The ``kept`` columns, which must identify an offer, and the ``predicted_cpu`` for its ``name``."""
-    verdicts = _cpu_evidence(offers, *kept).join(load_rules(offers.sparkSession, path), "context", "left")
-    return verdicts.groupBy(*kept).agg(F.max("verdict")["answer"].alias("predicted_cpu"))
+def predict_cpus(offers: DataFrame, path: str) -> DataFrame:
+    """Add the saved model's ``predicted_cpu`` for each ``name``."""
+    answers = load_rules(offers.sparkSession, path)(F.array("contexts"))
+    return _with_cpu_contexts(offers).select(*offers.columns, answers[0].alias("predicted_cpu"))

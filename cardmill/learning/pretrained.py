@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.operators.cleaning import KEPT_TAGS, joined_name
+from cardmill.operators.cleaning import name_of_tagged
 
 SPACY_MODEL = "en_core_web_sm"
 # The Penn Treebank tags of the word classes that describe a product. NLTK's other tags are passed on as they are.
@@ -54,5 +54,4 @@ def tag_with_engine(titles: DataFrame, engine: str) -> DataFrame:
             yield batch.append_column("tagged", pa.array(tag_titles(batch["title"].to_pylist()), _TAGGED))
 
     tagged = titles.select("title").mapInArrow(tag, "title string, tagged array<struct<token: string, tag: string>>")
-    kept = F.filter("tagged", lambda entry: entry["tag"].isin(*KEPT_TAGS))
-    return tagged.withColumn("clean_name", joined_name(kept["token"]))
+    return tagged.withColumn("clean_name", name_of_tagged(F.col("tagged")))

@@ -1,40 +1,62 @@
 """Decision lists: counted rules of the form "in this context, this answer", of which the surest one decides.
 
-Training is two aggregations and the model is a Parquet table, so neither depends on the number of answers or
-needs a second pass over the examples. Prediction is a join.
+Training is two aggregations and the model is a Parquet table, so it takes one pass over the examples whatever the
+number of answers. The model's size is capped, which makes it safe to broadcast, and prediction needs no shuffle.
 """
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_RULES = 500_000
-RULE_SCHEMA = "context bigint, confidence double, answer string"
+# The trust in contexts that should decide only where no other rule applies.
+LAST_RESORT = 1e-6
 
 
-def context(kind: str, *values: Column) -> Column:
+def context(kind: int, *values: Column) -> Column:
     """The number of a context: a kind of evidence and what was found there."""
-    return F.xxhash64(F.lit(kind), *(F.coalesce(value, F.lit("")) for value in values))
+    return F.xxhash64(F.lit(kind), *values)
 
 
 def learn_rules(evidence: DataFrame, path: str, doubt: float = 1.0) -> None:
     """Save each ``context``'s most frequent ``answer``, keeping the ``MAX_RULES`` best supported.
 
-    A rule's confidence is the share of examples that it gets right, with ``doubt`` more counted against it so that
-    a lone example does not outvote a hundred.
+    A rule's confidence is the share of examples that it gets right, times the ``trust`` in its kind of context.
+    ``doubt`` more examples are counted against it, so that a lone example does not outvote a hundred.
     """
     rules = (
-        evidence.groupBy("context", "answer")
+        evidence.groupBy("context", "trust", "answer")
         .count()
-        .groupBy("context")
+        .groupBy("context", "trust")
         .agg(F.max(F.struct("count", "answer")).alias("best"), F.sum("count").alias("support"))
         .orderBy(F.desc("support"), "context")
         .limit(MAX_RULES)
     )
-    confidence = F.col("best.count") / (F.col("support") + doubt)
+    confidence = F.col("trust") * F.col("best.count") / (F.col("support") + doubt)
     rules.select("context", confidence.alias("confidence"), "best.answer").write.parquet(path)
 
 
-def load_rules(spark: SparkSession, path: str) -> DataFrame:
-    """Saved rules as ``context`` and a ``verdict`` that sorts by confidence. ``MAX_RULES`` bounds the broadcast."""
-    rules = spark.read.schema(RULE_SCHEMA).parquet(path)
-    return F.broadcast(rules.select("context", F.struct("confidence", "answer").alias("verdict")))
+def load_rules(spark: SparkSession, path: str) -> Callable[[Column], Column]:
+    """Saved rules as a function from a list of cases, each a list of contexts, to the list of their answers."""
+    rules = spark.read.schema("context bigint, confidence double, answer string").parquet(path).toArrow()
+    least_sure_first = rules.sort_by([("confidence", "ascending"), ("context", "ascending")])
+    shared = spark.sparkContext.broadcast(
+        (pd.Index(least_sure_first["context"].to_numpy()), least_sure_first["answer"].combine_chunks())
+    )
+
+    @F.arrow_udf("array<string>")
+    def decide(rows: pa.Array) -> pa.Array:
+        contexts, answers = shared.value
+        cases = rows.flatten()
+        surest = np.full(len(cases), -1)
+        np.maximum.at(surest, pc.list_parent_indices(cases).to_numpy(), contexts.get_indexer(cases.flatten().to_numpy()))
+        offsets = np.concatenate([[0], np.cumsum(rows.value_lengths().fill_null(0))])
+        return pa.ListArray.from_arrays(offsets, answers.take(pa.array(surest, mask=surest < 0)))
+
+    # The mark only keeps the optimizer from copying the call into the filters that it infers.
+    return decide.asNondeterministic()

@@ -7,10 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.functions.text import digit_shape, tokens
-from cardmill.learning.rules import context, learn_rules, load_rules
-from cardmill.operators.cleaning import guessed_tag, name_from_tags
-
-_ANY_TOKEN = "any"
+from cardmill.learning.rules import LAST_RESORT, context, learn_rules, load_rules
+from cardmill.operators.cleaning import name_of_tagged
 
 
 @dataclass(frozen=True)
@@ -18,7 +16,7 @@ class Tagger:
     """Tags each token by the surest rule about the token and its neighbours.
 
     ``normalize`` says which tokens count as the same, and each window lists the offsets that one kind of rule looks
-    at. A token that no such rule knows is tagged by its kind of characters, or failing that as most tokens are.
+    at. A token that no such rule knows is tagged by its mix of letters, digits and signs, or else as most tokens are.
     """
 
     normalize: Callable[[Column], Column]
@@ -26,33 +24,31 @@ class Tagger:
 
     def train(self, sequences: DataFrame, path: str) -> None:
         """Learn from ``tokens`` and their equally long ``tags``, and save the model."""
-        contexts = F.array(*self._contexts(), context(_ANY_TOKEN))
-        answer = F.get("tags", "token_no").alias("answer")
-        learn_rules(self._in_context(sequences).select(answer, F.explode(contexts).alias("context")), path)
-
-    def tag(self, sequences: DataFrame, path: str, *kept: str) -> DataFrame:
-        """One row per element of ``tokens``: the ``kept`` columns, ``token_no``, ``token`` and the model's ``tag``."""
-        contexts = {f"context_{number}": column for number, column in enumerate(self._contexts())}
-        rows = self._in_context(sequences).withColumns(contexts)
-        rules = load_rules(sequences.sparkSession, path)
-        for name in contexts:
-            rows = rows.join(rules.toDF(name, f"verdict_{name}"), name, "left")
-        *by_neighbours, by_kind = (F.col(f"verdict_{name}") for name in contexts)
-        usual = rules.where(F.col("context") == context(_ANY_TOKEN)).select("verdict.answer").first()
-        tag = F.coalesce(F.greatest(*by_neighbours)["answer"], by_kind["answer"], F.lit(usual and usual.answer))
-        return rows.select(*kept, "token_no", "token", tag.alias("tag"))
-
-    def _in_context(self, sequences: DataFrame) -> DataFrame:
-        normalized = sequences.withColumn("forms", F.transform("tokens", lambda token: self.normalize(token)))
-        return normalized.select("*", F.posexplode("tokens").alias("token_no", "token"))
+        trust = F.lit([1.0] * len(self.windows) + [100 * LAST_RESORT, LAST_RESORT])
+        evidence = (
+            self._with_contexts(sequences)
+            .select(F.inline(F.arrays_zip("tags", "contexts")))
+            .select(F.col("tags").alias("answer"), F.posexplode("contexts").alias("kind", "context"))
+        )
+        learn_rules(evidence.withColumn("trust", trust[F.col("kind")]), path)
+
+    def tag(self, sequences: DataFrame, path: str) -> DataFrame:
+        """Add ``tagged``: every ``token`` of ``tokens`` with the saved model's ``tag``."""
+        decide = load_rules(sequences.sparkSession, path)
+        decided = self._with_contexts(sequences).withColumn("tag", decide(F.col("contexts")))
+        return decided.select(*sequences.columns, F.arrays_zip(F.col("tokens").alias("token"), "tag").alias("tagged"))
+
+    def _with_contexts(self, sequences: DataFrame) -> DataFrame:
+        def contexts(form: Column, place: Column) -> Column:
+            found = [
+                *([F.coalesce(F.get("forms", place + offset), F.lit("")) for offset in window] for window in self.windows),
+                [F.regexp_replace(form, r"\p{L}+", "a")],
+                [],
+            ]
+            return F.array(*(context(kind, *values) for kind, values in enumerate(found)))
 
-    def _contexts(self) -> list[Column]:
-        """One context per window, and last the token's kind of characters."""
-        by_neighbours = [
-            context(str(tuple(window)), *(F.get("forms", F.col("token_no") + offset) for offset in window))
-            for window in self.windows
-        ]
-        return [*by_neighbours, context("kind", guessed_tag(F.col("token")))]
+        normalized = sequences.withColumn("forms", F.transform("tokens", lambda token: self.normalize(token)))
+        return normalized.withColumn("contexts", F.transform("forms", contexts))
 
 
 TITLE_TAGGER = Tagger(lambda token: digit_shape(F.lower(token)), windows=((0,), (-1, 0), (0, 1), (-1, 0, 1)))
@@ -65,10 +61,6 @@ def has_usable_tags() -> Column:
 
 
 def clean_titles(titles: DataFrame, model_path: str) -> DataFrame:
-    """Each distinct ``title`` with its ``tagged`` tokens and ``clean_name``, according to the saved tagger."""
-    # A trailing null token keeps titles without any token in the result, and is never part of a name.
-    split = titles.withColumn("tokens", F.array_append(tokens(F.col("title")), F.lit(None).cast("string")))
-    in_order = F.sort_array(F.collect_list(F.when(F.col("token").isNotNull(), F.struct("token_no", "token", "tag"))))
-    tagged = F.transform(in_order, lambda entry: entry.dropFields("token_no"))
-    per_title = TITLE_TAGGER.tag(split, model_path, "title").groupBy("title")
-    return per_title.agg(tagged.alias("tagged"), name_from_tags().alias("clean_name"))
+    """Each ``title`` with its ``tagged`` tokens and ``clean_name``, according to the saved tagger."""
+    tagged = TITLE_TAGGER.tag(titles.withColumn("tokens", tokens(F.col("title"))), model_path)
+    return tagged.select("title", "tagged", name_of_tagged(F.col("tagged")).alias("clean_name"))

@@ -45,10 +45,9 @@ def joined_name(kept_tokens: Column) -> Column:
     return F.coalesce(F.nullif(F.array_join(kept_tokens, " "), F.lit("")), F.lit(MISSING))
 
 
-def name_from_tags() -> Column:
-    """Aggregate one title's rows of ``token_no``, ``token`` and ``tag`` into its clean name."""
-    kept = F.collect_list(F.when(F.col("tag").isin(*KEPT_TAGS), F.struct("token_no", "token")))
-    return joined_name(F.sort_array(kept)["token"])
+def name_of_tagged(tagged: Column) -> Column:
+    """The clean name that a list of structs with ``token`` and ``tag`` gives."""
+    return joined_name(F.filter(tagged, lambda entry: entry["tag"].isin(*KEPT_TAGS))["token"])
 
 
 def clean_names(
@@ -65,7 +64,8 @@ def clean_names(
     inline = exceptions.take(max_inline_words + 1)
     if len(inline) > max_inline_words:
         tagged = tag_by_lexicon(listings.select(column).distinct(), lexicon, [column], column)
-        cleaned = tagged.groupBy(column).agg(name_from_tags().alias("_clean"))
+        in_order = F.sort_array(F.collect_list(F.struct("token_no", "token", "tag")))
+        cleaned = tagged.groupBy(column).agg(name_of_tagged(in_order).alias("_clean"))
         joined = join_lookup(listings, cleaned, [column], "left")
         return joined.withColumn(column, F.coalesce("_clean", F.lit(MISSING))).drop("_clean")
 

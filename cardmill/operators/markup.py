@@ -8,6 +8,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from html import unescape
+from sys import intern
 
 WHOLE_PAGE = -1
 
@@ -46,21 +47,19 @@ def parse_selector(selector: str) -> Selector:
 class Tag:
     """One piece of markup. ``name`` is empty for comments, declarations and cut-off tags."""
 
-    __slots__ = ("name", "closes", "is_leaf", "attributes", "names", "hides", "raw_text")
+    __slots__ = ("name", "opens", "is_leaf", "attributes", "names", "hides", "raw_text")
 
     def __init__(self, markup: str) -> None:
         parts = _TAG.match(markup)
-        closes, name, rest = parts.groups() if parts else ("", "", "")
-        self.name, self.closes = name.lower(), bool(closes)
-        self.attributes: dict[str, str] = {}
-        for key, *quotings in _ATTRIBUTE.findall(rest):
-            value = "".join(quotings)
-            decoded = unescape(_PARAMETER_START.sub("&amp;", value)) if "&" in value else value
-            self.attributes.setdefault(key.lower(), decoded)
-        self.names = frozenset([self.name, *(f".{word}" for word in self.attributes.get("class", "").split())])
-        self.hides = "hidden" in self.attributes or bool(_HIDING_STYLE.search(self.attributes.get("style", "")))
-        is_raw = self.name in ("script", "style")
-        self.is_leaf = is_raw or self.name in VOID_TAGS
+        slash, name, rest = parts.groups() if parts else ("/", "", "")
+        self.name = name = intern(name.lower())
+        self.opens = not slash
+        # Of two attributes with the same name, the first counts.
+        self.attributes = found = {key.lower(): a or b or c for key, a, b, c in reversed(_ATTRIBUTE.findall(rest))}
+        self.names = (name, *[f".{word}" for word in set(unescape(found["class"]).split())]) if "class" in found else (name,)
+        self.hides = "hidden" in found or ("style" in found and bool(_HIDING_STYLE.search(unescape(found["style"]))))
+        is_raw = name in ("script", "style")
+        self.is_leaf = is_raw or name in VOID_TAGS
         self.raw_text = _RAW_END.sub("", markup[parts.end() :]) if is_raw else ""
 
 
@@ -77,8 +76,8 @@ class Page:
 
     def __init__(self, html: str, cache: TagCache) -> None:
         self.pieces = _SPLIT.split(html)
-        self.texts = [unescape(text) if "&" in text else text for text in self.pieces[::2]]
-        self.tags = [cache[markup] for markup in self.pieces[1::2]]
+        self.texts = self.pieces[::2]
+        self.tags = list(map(cache.__getitem__, self.pieces[1::2]))
         # These lists have an extra last entry, which belongs to WHOLE_PAGE.
         self.ends = [len(self.tags)] * len(self.texts)
         self.parents = [WHOLE_PAGE] * len(self.texts)
@@ -86,30 +85,26 @@ class Page:
         self._named: dict[str, list[int]] = defaultdict(list)
         self._fitting: dict[frozenset[str], list[int]] = {}
         self._pair_tags()
-        self._texts_with_code = self.texts.copy()
-        for element in self._named["script"] + self._named["style"]:
-            self._texts_with_code[element] += self.tags[element].raw_text
 
     def _pair_tags(self) -> None:
         ends, parents, hidden, named = self.ends, self.parents, self.hidden, self._named
         current, open_names = WHOLE_PAGE, []
         for at, tag in enumerate(self.tags):
-            name = tag.name
-            if name in open_names and (tag.closes or (name == "li" and _continues_list(open_names))):
+            name, opens = tag.name, tag.opens
+            if (name == "li" and _continues_list(open_names)) if opens else name in open_names:
                 closed = None
                 while closed != name:
                     ends[current] = at
                     current, closed = parents[current], open_names.pop()
-            if tag.closes or not name:
-                continue
-            for key in tag.names:
-                named[key].append(at)
-            parents[at], hidden[at] = current, tag.hides or hidden[current]
-            if tag.is_leaf:
-                ends[at] = at
-            else:
-                current = at
-                open_names.append(name)
+            if opens:
+                for key in tag.names:
+                    named[key].append(at)
+                parents[at], hidden[at] = current, tag.hides or hidden[current]
+                if tag.is_leaf:
+                    ends[at] = at
+                else:
+                    current = at
+                    open_names.append(name)
 
     def select(self, selector: Selector, scope: int) -> list[int]:
         """The elements inside ``scope`` that fit the selector, once each and in document order."""
@@ -126,40 +121,46 @@ class Page:
 
     def _fit(self, step: frozenset[str]) -> list[int]:
         if step == ANY_ELEMENT:
-            return [at for at, tag in enumerate(self.tags) if tag.name and not tag.closes]
-        rarest = min((self._named[name] for name in step), key=len)
-        return [element for element in rarest if step <= self.tags[element].names]
+            return [at for at, tag in enumerate(self.tags) if tag.opens]
+        rarest, *others = sorted((self._named[name] for name in step), key=len)
+        return [element for element in rarest if step.issubset(self.tags[element].names)] if others else rarest
 
     def text(self, element: int) -> str:
-        """All text inside an element, as a browser's ``textContent`` gives it."""
-        if self.ends[element] == element:
-            return self.tags[element].raw_text
-        return "".join(self._texts_with_code[element + 1 : self.ends[element] + 1])
+        """All text inside an element, scripts and styles included, as a browser's ``textContent`` gives it."""
+        tags, texts, end = self.tags, self.texts, self.ends[element]
+        if end == element + 1:
+            return unescape(texts[end])
+        inside = [tags[at].raw_text + unescape(texts[at + 1]) for at in range(element, end)]
+        return "".join(inside) or tags[element].raw_text
 
     def prose(self, element: int) -> str:
         """The text inside an element without the content of scripts and styles."""
-        return "".join(self.texts[element + 1 : self.ends[element] + 1])
+        return "".join(map(unescape, filter(None, self.texts[element + 1 : self.ends[element] + 1])))
 
     def displayed(self, element: int) -> str:
         """The pieces of text in an element that no hidden element inside it covers, joined by spaces."""
         shown, start = [], element + 1
         for inner in range(start, self.ends[element]):
-            if self.tags[inner].hides and not self.tags[inner].closes:
+            if self.hidden[inner] and self.tags[inner].hides:
                 shown += self.texts[start : inner + 1]
                 start = max(start, self.ends[inner] + 1)
-        return " ".join(filter(None, shown + self.texts[start : self.ends[element] + 1]))
+        return " ".join(map(unescape, filter(None, shown + self.texts[start : self.ends[element] + 1])))
 
     def attribute(self, element: int, name: str) -> str | None:
         """An element's decoded attribute, by its lower-case name."""
-        return None if element == WHOLE_PAGE else self.tags[element].attributes.get(name)
+        value = None if element == WHOLE_PAGE else self.tags[element].attributes.get(name)
+        return unescape(_PARAMETER_START.sub("&amp;", value)) if value and "&" in value else value
 
     def source(self, element: int) -> str:
         """The element's markup as written, with its end tag if it has one of its own."""
         end, name = self.ends[element], self.tags[element].name
-        has_last_tag = end == element or (end < len(self.tags) and self.tags[end].closes and self.tags[end].name == name)
-        return "".join(self.pieces[2 * element + 1 : 2 * end + 1 + has_last_tag])
+        has_end_tag = end < len(self.tags) and self.tags[end].name == name and not self.tags[end].opens
+        return "".join(self.pieces[2 * element + 1 : 2 * end + 1 + (has_end_tag or end == element)])
 
 
 def _continues_list(open_names: list[str]) -> bool:
     """Whether a new ``li`` follows an open one of the same list, and so ends it."""
-    return next(name for name in reversed(open_names) if name == "li" or name in LIST_TAGS) == "li"
+    for name in reversed(open_names):
+        if name == "li" or name in LIST_TAGS:
+            return name == "li"
+    return False

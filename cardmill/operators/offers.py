@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardmill.functions.listing import ITEM_LINK
 from cardmill.functions.money import dollar_price, shipping_charge
 from cardmill.functions.times import seconds_left
-from cardmill.operators.grouping import latest_by
+from cardmill.operators.grouping import drop_copies, latest_by
 from cardmill.sources.schemas import CARD_KEY, TIME_ORDER
 
 
@@ -28,7 +28,9 @@ def current_offers(texts: DataFrame, *columns: str) -> DataFrame:
 
 def with_attributes(cards: DataFrame, attributes: DataFrame, *columns: str) -> DataFrame:
     """Add facet columns by card key, null for cards that have none. Repeated attribute rows count once."""
-    return cards.join(attributes.select(*CARD_KEY, *columns).dropDuplicates(list(CARD_KEY)), list(CARD_KEY), "left")
+    # Attributes grow with the cards and compress so well that Spark would broadcast millions of them.
+    once_each = drop_copies(attributes.select(*CARD_KEY, *columns), CARD_KEY).hint("merge")
+    return cards.join(once_each, list(CARD_KEY), "left")
 
 
 def with_amounts(cards: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from cardmill import options
 from cardmill.functions.money import cents
 from cardmill.functions.text import terms
 from cardmill.functions.times import epoch_micros
-from cardmill.operators.grouping import join_lookup
+from cardmill.operators.grouping import drop_copies, join_lookup
 from cardmill.operators.markup import MARKUP, TAG_REST
-from cardmill.operators.offers import distinct_cards, with_amounts, with_attributes
+from cardmill.operators.offers import with_amounts, with_attributes
 from cardmill.operators.pagination import within_limit
 from cardmill.operators.parsing import first_attribute, parse_pages
 from cardmill.operators.runs import saved_searches
@@ -54,10 +54,14 @@ def in_category(category: Column | str) -> Column:
     return F.array_contains("category_path", F.lit(category))
 
 
-def has_keywords(title: Column, query: Column | str) -> Column:
-    """Whether the title contains every term of the query literally, ignoring case. No terms pass every title."""
-    lowered = F.lower(title)
-    return F.coalesce(F.forall(terms(F.lit(query)), lambda term: lowered.contains(term)), F.lit(False))
+def has_terms(title: Column, wanted: Column) -> Column:
+    """Whether the lower-cased title contains each of the terms literally. No terms pass every title, even null."""
+    return F.coalesce(F.forall(wanted, lambda term: F.lower(title).contains(term)), F.lit(False))
+
+
+def has_keywords(title: Column, query: str) -> Column:
+    """Whether the title contains every white-space-separated term of the query, ignoring case."""
+    return has_terms(title, terms(F.lit(query)))
 
 
 def passes_facet(value: Column, labels: Sequence[str] | Column) -> Column:
@@ -105,15 +109,18 @@ def top_by_orders(listings: DataFrame, orders: Sequence[str], n: int, ties: Sequ
 def rank_saved_searches(crawls: DataFrame, texts: DataFrame, attributes: DataFrame) -> DataFrame:
     """Apply every run's own keywords, page limit, facets and sort order to its cards, giving each kept card a ``rank``."""
     searches = saved_searches(crawls).where(F.col("price_order").isin(*options.SORT_ORDERS))
-    cards = distinct_cards(texts, "name", "condition", "price", "shipping_cost", "time_left")
-    described = with_attributes(cards, attributes, "ram", "screen_size", "cpu", "listed_at")
-    kept = join_lookup(described, searches, ["crawl_id"]).where(
+    # What a card shows is tested first, so that only the keys and amounts of the survivors go on to the attributes.
+    shown = join_lookup(texts, searches, ["crawl_id"]).where(
         within_limit(F.col("page_limit"))
-        & passes_facets({facet: F.col(f"wanted_{facet}") for facet in options.DEFAULTS.facets})
-        & has_keywords(F.col("name"), F.col("search_query"))
+        & passes_facet(F.col("condition"), F.col("wanted_condition"))
+        & has_terms(F.col("name"), F.col("terms"))
     )
+    cards = drop_copies(with_amounts(shown).select(*CARD_KEY, "price", "total", "seconds_left"), CARD_KEY)
+    machine = {facet: F.col(f"wanted_{facet}") for facet in ("ram", "screen_size", "cpu")}
+    described = with_attributes(cards, attributes, *machine, "listed_at")
+    kept = join_lookup(described, searches, ["crawl_id"]).where(passes_facets(machine))
     own_key = F.coalesce(*(F.when(F.col("price_order") == order, sort_key(order)) for order in options.SORT_ORDERS))
-    keyed = with_amounts(kept).select(*CARD_KEY, own_key.alias("sort_key"))
+    keyed = kept.select(*CARD_KEY, own_key.alias("sort_key"))
     return number_within(keyed, ["crawl_id"], ["sort_key", "page_no", "pos"], "rank")
 
 

@@ -1,6 +1,6 @@
 """Learning replacement selectors from items that were seen under both an old and a new page layout."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,83 +12,99 @@ from cardmill.operators.parsing import ELEMENT_DETAILS, explode_cards, inner_ele
 from cardmill.operators.records import FIELDS, Field, fields_named, shown_readings
 from cardmill.workspace import scratch_table
 
-# At least this share of the cards that a new selector matches must lack the old one.
-MIN_SPECIFICITY = 0.5
+_CARD = ["page_id", "pos"]
+_CANDIDATE = ["field", "new_selector"]
 
 
 def learn_selectors(fetches: DataFrame, fields: Sequence[Field] = FIELDS, min_agreement: float = 0.25) -> DataFrame:
     """Propose a ``new_selector`` for each layout from which a text field has gone missing.
 
-    Where a field's selector finds nothing, every class, alone or under its parent's class, is tried in its place. A
+    Candidates are the classes, alone or under their parent's class, that are typical of cards without the field. A
     candidate agrees on a card if it yields a value that the old selector gave for the same item elsewhere; prices
-    move between sightings, so even a right one does not agree every time. Each broken card then votes for the best
-    candidate that it has: one that agrees often and is specific to broken cards, which rules out common wrappers.
+    move between sightings, so even a right one does not agree every time. Each broken card then votes for the most
+    convincing candidate that it has, which leaves one winner per layout.
     """
     selectors = {field.name: field.selector for field in fields if not field.attribute}
-    readings = {name: visible_texts(selector) for name, selector in selectors.items()}
-    readings |= shown_readings(fields_named("url"))
-    readings["card_classes"] = ELEMENT_DETAILS["classes"]
-    readings["elements"] = inner_elements("classes", "outer_classes", "visible", "displayed_text")
-    parsed = explode_cards(parse_pages(fetches.select("page_id", "fetched_at", "html"), per_card=readings), "page_id", "fetched_at")
-    states = F.array(*(F.struct(F.lit(name).alias("field"), F.col(name).alias("texts")) for name in selectors))
-    card = ["page_id", "pos", "fetched_at"]
-    cards = scratch_table(
-        parsed.select(*card, item_number(F.col("url")).alias("item_no"), states.alias("states"), _candidates().alias("candidates"))
+    cards = scratch_table(_dissect(fetches, selectors))
+    known = cards.select("item_no", F.explode("shown").alias("field", "value")).dropna().distinct()
+    elements = cards.select(*_CARD, "fetched_at", "item_no", "missing", F.posexplode("elements").alias("place", "element"))
+    elements = elements.select("*", "element.*").drop("element")
+    tried = scratch_table(
+        join_lookup(elements, scratch_table(_candidates(cards, elements)), ["classes", "outer_classes"])
+        .where(F.array_contains("missing", F.col("field")))
+        .groupBy(*_CARD, "fetched_at", "item_no", *_CANDIDATE)
+        .agg(strip(F.min_by("displayed_text", "place")).alias("value"))
     )
 
-    per_field = cards.select(*card, "item_no", "candidates", F.inline("states"))
-    known = per_field.select("item_no", "field", strip(F.get("texts", 0)).alias("value")).dropna().distinct()
-    first_match = F.element_at("candidates", F.array_position("candidates.selector", F.col("new_selector")).cast("int"))
-    tried = (
-        per_field.where(F.col("texts").isNull())
-        .withColumn("new_selector", F.explode(F.array_distinct("candidates.selector")))
-        .select(*card, "item_no", "field", "new_selector", strip(first_match["text"]).alias("value"))
-    )
     checkable = known.select("item_no", "field", F.lit(True).alias("checked")).distinct()
     checked = join_lookup(tried, checkable, ["item_no", "field"], "left")
-    in_use = cards.select(F.explode(F.array_distinct("candidates.selector")).alias("new_selector")).groupBy("new_selector").count()
-    scores = scratch_table(
+    scores = (
         join_lookup(checked, known.withColumn("agrees", F.lit(True)), ["item_no", "field", "value"], "left")
-        .groupBy("field", "new_selector")
-        .agg(F.count("*").alias("n_tried"), F.count("checked").alias("n_checked"), F.count("agrees").alias("n_agreeing"))
+        .groupBy(_CANDIDATE)
+        .agg(F.count("checked").alias("n_checked"), F.count("agrees").alias("n_agreeing"))
         .withColumn("agreement", F.try_divide("n_agreeing", "n_checked"))
         .where(F.col("agreement") >= min_agreement)
-        .join(in_use, "new_selector")
-        .withColumn("merit", F.col("n_agreeing") * F.col("agreement") * F.col("n_tried") / F.col("count"))
-        .where(F.col("n_tried") >= MIN_SPECIFICITY * F.col("count"))
     )
 
-    # Of two equally good candidates the one with as many steps as the old selector wins.
+    # Of two equally convincing candidates, the one with as many steps as the old selector wins.
     old_selector = F.create_map(*(F.lit(text) for entry in selectors.items() for text in entry))[F.col("field")]
-    same_form = (F.col("new_selector").contains(" ") == old_selector.contains(" ")).alias("same_form")
+    same_form = F.col("new_selector").contains(" ") == old_selector.contains(" ")
     evidence = ["n_checked", "n_agreeing", "agreement"]
+    vote = F.max(F.struct(F.col("n_agreeing") * F.col("agreement"), same_form, "new_selector", *evidence))
     return (
-        join_lookup(tried, scores, ["field", "new_selector"])
-        .groupBy(*card, "field")
-        .agg(F.max(F.struct("merit", same_form, "new_selector", *evidence)).alias("vote"))
+        join_lookup(tried, scores, _CANDIDATE)
+        .groupBy(*_CARD, "fetched_at", "field")
+        .agg(vote.alias("vote"))
         .select("field", old_selector.alias("old_selector"), "fetched_at", "vote.*")
         .groupBy("field", "old_selector", "new_selector", *evidence)
         .agg(F.count("*").alias("n_recovered"), F.min("fetched_at").alias("first_fetched"))
     )
 
 
-def _candidates() -> Column:
-    """A card's visible ``elements`` as pairs of a ``selector`` that fits one and its ``text``, in document order."""
+def _dissect(fetches: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
+    """Per card: its item, the ``shown`` value of each field, the fields ``missing``, and its classed ``elements``."""
+    readings = {name: visible_texts(selector) for name, selector in selectors.items()}
+    readings |= shown_readings(fields_named("url"))
+    readings["card_classes"] = ELEMENT_DETAILS["classes"]
+    readings["elements"] = inner_elements("classes", "outer_classes", "visible", "displayed_text")
+    parsed = parse_pages(fetches.select("page_id", "fetched_at", "html"), per_card=readings)
 
-    def steps(classes: Column) -> Column:
+    def can_hold_a_field(element: Column) -> Column:
+        return element["visible"] & element["classes"].isNotNull() & (element["displayed_text"] != "")
+
+    def within_card(element: Column) -> Column:
+        return element.withField("outer_classes", F.nullif(element["outer_classes"], F.col("card_classes")))
+
+    return explode_cards(parsed, "page_id", "fetched_at").select(
+        *_CARD,
+        "fetched_at",
+        item_number(F.col("url")).alias("item_no"),
+        F.map_from_arrays(F.lit(list(selectors)), F.array(*(strip(F.get(name, 0)) for name in selectors))).alias("shown"),
+        F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in selectors))).alias("missing"),
+        F.transform(F.filter("elements", can_hold_a_field), within_card).alias("elements"),
+    )
+
+
+def _candidates(cards: DataFrame, elements: DataFrame) -> DataFrame:
+    """The selectors that are at least twice as common per card where a field is missing, and the classes they fit."""
+
+    def steps(classes: str) -> Column:
         names = all_matches(F.coalesce(classes, F.lit("")), r"(?<!\S)[\w-]+(?!\S)")
         return F.transform(names, lambda name: F.concat(F.lit("."), name))
 
-    def of_element(element: Column) -> Column:
-        own, text = steps(element["classes"]), element["displayed_text"].alias("text")
-        inner_parent = F.nullif(element["outer_classes"], F.col("card_classes"))
-        outer_steps = F.array_prepend(steps(inner_parent), F.lit(None).cast("string"))
-        return F.flatten(
-            F.transform(
-                outer_steps,
-                lambda outer: F.transform(own, lambda step: F.struct(F.concat_ws(" ", outer, step).alias("selector"), text)),
-            )
-        )
-
-    shown = F.filter("elements", lambda element: element["visible"] & (element["displayed_text"] != ""))
-    return F.flatten(F.transform(shown, of_element))
+    uses = scratch_table(
+        elements.groupBy("classes", "outer_classes", "missing")
+        .count()
+        .withColumn("outer", F.explode(F.array_append(steps("outer_classes"), F.lit(None).cast("string"))))
+        .withColumn("own", F.explode(steps("classes")))
+        .withColumn("new_selector", F.concat_ws(" ", "outer", "own"))
+    )
+    field = F.explode("missing").alias("field")
+    broken_cards = cards.select(field).groupBy("field").agg(F.count("*").alias("n_broken"))
+    on_broken = uses.select(field, "new_selector", "count").groupBy(_CANDIDATE).agg(F.sum("count").alias("on_broken"))
+    on_all = uses.groupBy("new_selector").agg(F.sum("count").alias("on_all"))
+    per_intact_card = F.try_divide(F.col("on_all") - F.col("on_broken"), cards.count() - F.col("n_broken"))
+    typical = join_lookup(on_broken.join(on_all, "new_selector"), broken_cards, ["field"]).where(
+        F.col("on_broken") / F.col("n_broken") >= 2 * per_intact_card
+    )
+    return uses.join(typical, "new_selector").select("classes", "outer_classes", *_CANDIDATE).distinct()

@@ -1,116 +1,144 @@
 """Finding a cheaper offer with nearly the same title, without comparing all pairs."""
 
-from collections.abc import Iterator
 from math import ceil, log, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions.money import cents
 from cardmill.functions.text import words
 from cardmill.operators.grouping import join_lookup
-from cardmill.workspace import scratch_table
+from cardmill.workspace import materialize, scratch_table
 
 # The chance of missing a pair that only just reaches the threshold; more similar pairs are missed far less often.
-MISS_RATE = 0.01
+MISS_RATE = 0.02
+# A bucket with more kinds than this is split by rare words before its kinds are paired.
+CROWD = 200
 
+_SKETCH = ("kind", "cents", "size", "bits")
+_AS_RIVAL = {column: f"rival_{column}" for column in _SKETCH}
+# Keeps bounds that are whole numbers in exact arithmetic from falling just short in floating point.
+_SLACK = 1e-9
 
-def cheaper_alternatives(offers: DataFrame, threshold: float = 0.7) -> DataFrame:
+
+def cheaper_alternatives(offers: DataFrame, threshold: float = 0.7, crowd: int = CROWD) -> DataFrame:
     """Give each offer an ``other_item`` in the same ``condition``, at a lower ``price`` and with a similar ``name``.
 
     ``similarity`` is the Jaccard share of title words and is always checked exactly. The search narrows in steps:
 
     1. Offers with equal words and condition form one kind, whose cheapest offer serves all the dearer ones.
     2. Kinds are put into MinHash buckets, and each is tried against only the cheapest of each of its buckets. That
-       settles a crowd of near copies in linear time.
-    3. Whatever is still open is tried against all the cheaper kinds of its buckets, so no candidate is cut off.
+       settles any number of near copies in linear time.
+    3. A kind that is still open meets the other kinds of its small buckets, and in crowded buckets those that share
+       one of its rarest words. That filter is exact, so no candidate is ever cut off.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, got {threshold}")
-    worded = scratch_table(
-        offers.select("item_no", "price", "condition", F.sort_array(F.array_distinct(words(F.col("name")))).alias("words"))
-    )
-    kinds = scratch_table(
-        worded.where(F.size("words") > 0)
-        .groupBy("condition", "words")
-        .agg(F.min(F.struct("price", "item_no")).alias("cheapest"))
-        .select("condition", "words", F.col("cheapest.item_no").alias("kind"), F.col("cheapest.price").alias("lowest"))
-    )
-
-    postings = scratch_table(_bucket_postings(kinds, threshold))
-    leaders = postings.groupBy("bucket").agg(F.min("sketch").alias("leader"), F.count("*").alias("n_kinds"))
-    members = scratch_table(join_lookup(postings, leaders.where(F.col("n_kinds") > 1), ["bucket"]))
-    by_leader = scratch_table(_verify(members.withColumnRenamed("leader", "rival"), kinds, threshold))
-
-    followers = members.where(F.col("sketch.kind") != F.col("leader.kind")).select("bucket", "sketch", "sketch.kind")
-    still_open = followers.join(by_leader, "kind", "left_anti")
-    by_follower = _verify(still_open.join(followers.select("bucket", F.col("sketch").alias("rival")), "bucket"), kinds, threshold)
-
-    answers = kinds.join(by_leader.unionByName(by_follower), "kind", "left")
-    same_kind = F.struct(F.lit(1.0).alias("similarity"), F.col("kind").alias("other_item"), F.col("lowest").alias("other_price"))
+    wording = F.array_join(F.sort_array(F.array_distinct(words(F.col("name")))), " ")
+    worded = scratch_table(offers.select("item_no", "price", "condition", wording.alias("wording")))
+    cheapest = F.min(F.struct(F.col("price").alias("other_price"), F.col("item_no").alias("other_item")))
+    distinct = worded.where(F.col("wording") != "").groupBy("condition", "wording").agg(cheapest.alias("cheapest"))
+    kinds = scratch_table(_with_signatures(distinct, threshold, worded.count()))
+
+    members = materialize(_with_leaders(kinds.select(F.explode("buckets").alias("bucket"), *_SKETCH, "draw")))
+    by_leader = scratch_table(_verify(members, kinds, threshold))
+    followers = members.where(F.col("kind") != F.col("rival_kind")).select("bucket", "n_kinds", *_SKETCH)
+    few, many = followers.where(F.col("n_kinds") <= crowd), followers.where(F.col("n_kinds") > crowd)
+    pairs = _pair(few.join(by_leader, "kind", "left_anti"), few, "bucket")
+    if not many.isEmpty():
+        prefixes = scratch_table(_rarest_words(many, kinds, threshold))
+        still_open = prefixes.join(by_leader, "kind", "left_anti")
+        pairs = pairs.unionByName(_pair(still_open.where("in_core"), prefixes, "bucket", "word"))
+        pairs = pairs.unionByName(_pair(still_open.where(~F.col("in_core")), prefixes.where("in_core"), "bucket", "word"))
+
+    answers = kinds.join(by_leader.unionByName(_verify(pairs, kinds, threshold)), "kind", "left")
+    of_own_kind = F.struct(F.lit(1.0).alias("similarity"), "cheapest.other_price", "cheapest.other_item")
     return (
-        join_lookup(worded, answers, ["condition", "words"], "left")
-        .withColumn("found", F.when(F.col("price") > F.col("lowest"), same_kind).otherwise(F.col("found")))
+        join_lookup(worded, answers, ["condition", "wording"], "left")
+        .withColumn("found", F.when(F.col("price") > F.col("cheapest.other_price"), of_own_kind).otherwise(F.col("found")))
         .select("item_no", "price", "found.other_item", "found.other_price", "found.similarity")
     )
 
 
-def _bucket_postings(kinds: DataFrame, threshold: float) -> DataFrame:
-    """One row per kind and MinHash band: the ``bucket``, and a ``sketch`` of the kind that sorts by price.
+def _with_signatures(kinds: DataFrame, threshold: float, n_offers: int) -> DataFrame:
+    """Add a number, the sketch columns, and one MinHash bucket per band.
 
-    Bands get longer as the kinds get more, which keeps down the number of strangers who share a bucket by chance.
+    Bands get longer as the offers get more, which keeps down the number of strangers who share a bucket by chance.
     """
-    band_length = min(max(ceil(log10(kinds.count() + 1)), 5), 9)
+    band_length = min(max(ceil(log10(n_offers + 1)), 5), 9)
     n_bands = ceil(log(MISS_RATE) / log(1 - threshold**band_length))
     multipliers = np.random.default_rng(0).integers(2**63, size=(n_bands, band_length), dtype=np.uint64) * 2 + 1
 
-    def add_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = batch["hashes"].flatten().to_numpy().view(np.uint64)
-            starts = batch["hashes"].offsets.to_numpy()[:-1] - batch["hashes"].offsets[0].as_py()
-            bands = [sum(np.minimum.reduceat(hashes * factor, starts) for factor in band) for band in multipliers]
-            bits = np.bitwise_or.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), starts)
-            signatures = pa.FixedSizeListArray.from_arrays(np.column_stack(bands).ravel().view(np.int64), n_bands)
-            signed = batch.drop_columns("hashes").append_column("bits", pa.array(bits.view(np.int64)))
-            yield signed.append_column("bands", signatures.cast(pa.list_(pa.int64())))
-
-    hashed = kinds.select(
-        "kind",
-        cents(F.col("lowest")).alias("cents"),
-        F.size("words").alias("size"),
-        F.xxhash64("condition").alias("group"),
-        F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
+    @F.arrow_udf("array<bigint>")
+    def buckets(word_hashes: pa.Array) -> pa.Array:
+        hashes, offsets = word_hashes.flatten().to_numpy().view(np.uint64), word_hashes.offsets.to_numpy()
+        starts = offsets[:-1] - offsets[0]
+        bands = [sum(np.minimum.reduceat(hashes * factor, starts) for factor in band) for band in multipliers]
+        return pa.ListArray.from_arrays(np.arange(len(offsets)) * n_bands, np.column_stack(bands).ravel().view(np.int64))
+
+    # Hashing the condition into every word keeps different conditions in different buckets.
+    hashed = kinds.withColumn("hashes", F.transform(F.split("wording", " "), lambda word: F.xxhash64("condition", word)))
+    bits = F.expr("aggregate(hashes, 0L, (bits, hash) -> bits | shiftleft(1L, int(hash & 63)))")
+    return hashed.withColumns(
+        {
+            "kind": F.monotonically_increasing_id(),
+            "cents": cents(F.col("cheapest.other_price")),
+            "size": F.size("hashes"),
+            "bits": bits,
+            "draw": F.xxhash64("cheapest.other_item") / 2.0**65,
+            "buckets": buckets(F.col("hashes")),
+        }
+    ).drop("hashes")
+
+
+def _with_leaders(postings: DataFrame) -> DataFrame:
+    """The postings of buckets with several kinds, each with ``n_kinds`` and the bucket's cheapest as its rival."""
+    cheapest_first = F.col("cents") + F.col("draw")
+    leaders = postings.groupBy("bucket").agg(
+        F.count("*").alias("n_kinds"), *(F.min_by(own, cheapest_first).alias(rival) for own, rival in _AS_RIVAL.items())
     )
-    schema = "kind string, cents bigint, size int, group bigint, bits bigint, bands array<bigint>"
+    return join_lookup(postings.drop("draw"), leaders.where(F.col("n_kinds") > 1), ["bucket"])
+
+
+def _rarest_words(members: DataFrame, kinds: DataFrame, threshold: float) -> DataFrame:
+    """One row per member and ``word`` of its prefix, the words that are rarest in its bucket.
+
+    Two similar titles share a word of their prefixes, and that word is ``in_core``, the front of the prefix, of the
+    shorter one (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
+    """
+    spelled = members.join(kinds.select("kind", "wording"), "kind")
+    postings = spelled.select("bucket", *_SKETCH, F.explode(F.split("wording", " ")).alias("word"))
+    counted = join_lookup(postings, postings.groupBy("bucket", "word").count(), ["bucket", "word"])
+    n_rarer = F.row_number().over(Window.partitionBy("bucket", "kind").orderBy("count", "word")) - 1
+    spare = F.col("size") * (1 - threshold) + _SLACK
     return (
-        hashed.mapInArrow(add_signatures, schema)
-        .withColumn("band", F.explode("bands"))
-        .select(F.xxhash64("group", "band").alias("bucket"), F.struct("cents", "kind", "size", "bits").alias("sketch"))
+        counted.withColumn("n_rarer", n_rarer)
+        .where((F.col("n_rarer") <= spare) & (F.col("count") > 1))
+        .select("bucket", "word", *_SKETCH, (F.col("n_rarer") <= spare / (1 + threshold)).alias("in_core"))
     )
 
 
-def _could_serve(own: Column, rival: Column, threshold: float) -> Column:
-    """Whether the rival is cheaper and might be similar. Every differing bit proves a word that only one title has."""
-    most_unshared = (own["size"] + rival["size"]) * (1 - threshold) / (1 + threshold) + 1e-9
-    return (rival["cents"] < own["cents"]) & (F.bit_count(own["bits"].bitwiseXOR(rival["bits"])) <= most_unshared)
+def _pair(askers: DataFrame, rivals: DataFrame, *key: str) -> DataFrame:
+    paired = askers.select(*key, *_SKETCH).join(rivals.select(*key, *_SKETCH).withColumnsRenamed(_AS_RIVAL), list(key))
+    return paired.drop(*key)
 
 
 def _verify(candidates: DataFrame, kinds: DataFrame, threshold: float) -> DataFrame:
-    """Compare the words of pairs of ``sketch`` and ``rival``, and return the best alternative ``found`` per kind."""
-    pairs = (
-        candidates.where(_could_serve(F.col("sketch"), F.col("rival"), threshold))
-        .select("sketch.kind", F.col("rival.kind").alias("other_item"))
-        .distinct()
-    )
-    others = kinds.select("kind", "words", "lowest").toDF("other_item", "other_words", "other_price")
-    shared = F.size(F.array_intersect("words", "other_words"))
+    """Compare the words of kinds and their rivals, and return the best alternative ``found`` per kind."""
+    # Every differing bit proves a word that only one title has, which rules out most pairs without their words.
+    most_unshared = (F.col("size") + F.col("rival_size")) * (1 - threshold) / (1 + threshold) + _SLACK
+    may_be_similar = F.bit_count(F.col("bits").bitwiseXOR(F.col("rival_bits"))) <= most_unshared
+    pairs = candidates.where((F.col("rival_cents") < F.col("cents")) & may_be_similar).select("kind", "rival_kind")
+
+    rivals = kinds.select("kind", "wording", "size", "cheapest").toDF("rival_kind", "rival_wording", "rival_size", "offer")
+    shared = F.size(F.array_intersect(F.split("wording", " "), F.split("rival_wording", " ")))
     return (
-        join_lookup(pairs, others, ["other_item"])
-        .join(kinds.select("kind", "words"), "kind")
-        .withColumn("similarity", shared / (F.size("words") + F.size("other_words") - shared))
-        .where(F.col("similarity") >= threshold)
+        join_lookup(pairs.distinct(), rivals, ["rival_kind"])
+        .join(kinds.select("kind", "wording", "size"), "kind")
+        .withColumn("similarity", shared / (F.col("size") + F.col("rival_size") - shared))
         .groupBy("kind")
-        .agg(F.max(F.struct("similarity", "other_item", "other_price")).alias("found"))
+        .agg(F.max(F.struct("similarity", "offer.other_price", "offer.other_item")).alias("found"))
+        .where(F.col("found.similarity") >= threshold)
     )

@@ -58,7 +58,7 @@ def _offers_split_by_time(spark: SparkSession, data_dir: str, fields: Sequence[s
 
 
 def _train_title_tagger(spark: SparkSession, data_dir: str, path: str) -> None:
-    titles = read_table(spark, data_dir, "tagged_titles")
+    titles = read_table(spark, data_dir, "tagged_titles", spread=True)
     TITLE_TAGGER.train(titles.where(~F.col("held_out") & has_usable_tags()), path)
 
 
@@ -74,15 +74,16 @@ def _train_card_tagger(spark: SparkSession, data_dir: str, path: str) -> None:
 def learn_token_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train a part-of-speech tagger on hand-tagged titles and tag them all. Misfitting tags go to ``set_aside``."""
     out_dir = output_folder(spark, out_dir, "token-tags")
-    titles = read_table(spark, data_dir, "tagged_titles")
+    titles = read_table(spark, data_dir, "tagged_titles", spread=True)
     write_table(titles.where(~has_usable_tags()), f"{out_dir}/set_aside")
     _train_title_tagger(spark, data_dir, f"{out_dir}/model")
 
     checked = titles.withColumn("tags", F.when(F.col("held_out") & has_usable_tags(), F.col("tags")))
-    tagged = TITLE_TAGGER.tag(checked, f"{out_dir}/model", "title_id", "held_out", "tags")
-    tagged = materialize(tagged.withColumn("is_right", F.get("tags", "token_no") == F.col("tag")).drop("tags"))
-    _report(tagged.where(F.col("is_right").isNotNull()).agg(*_accuracy(F.col("is_right"))), out_dir)
-    return tagged.select("title_id", "token_no", "token", "held_out", "tag")
+    tagged = materialize(TITLE_TAGGER.tag(checked, f"{out_dir}/model").select("title_id", "held_out", "tags", "tagged"))
+    per_token = tagged.select("*", F.posexplode("tagged").alias("token_no", "entry"))
+    is_right = F.get("tags", "token_no").eqNullSafe(F.col("entry.tag"))
+    _report(per_token.where(F.col("tags").isNotNull()).agg(*_accuracy(is_right)), out_dir)
+    return per_token.select("title_id", "token_no", "entry.token", "held_out", "entry.tag")
 
 
 def learn_clean_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -117,12 +118,11 @@ def learn_card_entities(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = output_folder(spark, out_dir, "card-entities")
     _train_card_tagger(spark, data_dir, f"{out_dir}/model")
     cards = read_table(spark, data_dir, "tagged_cards", spread=True)
-    found = materialize(find_entities(cards, f"{out_dir}/model", ["card_id", "held_out"]))
-
-    tested = found.join(cards.where(F.col("held_out") & _is_marked()), ["card_id", "held_out"])
-    is_right = F.col("entity").eqNullSafe(marked_text(F.col("text"), F.col("entities"), F.col("label")))
-    _report(tested.groupBy("label").agg(*_accuracy(is_right)), out_dir)
-    return found.select("card_id", "label", "held_out", "entity")
+    agrees = F.col("entity").eqNullSafe(marked_text(F.col("text"), F.col("entities"), F.col("label")))
+    is_right = F.when(F.col("held_out") & _is_marked(), agrees).alias("is_right")
+    found = materialize(find_entities(cards, f"{out_dir}/model").select("card_id", "label", "held_out", "entity", is_right))
+    _report(found.where(F.col("is_right").isNotNull()).groupBy("label").agg(*_accuracy(F.col("is_right"))), out_dir)
+    return found.drop("is_right")
 
 
 def pretrained_entity_fallback(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -140,13 +140,13 @@ def pretrained_entity_fallback(spark: SparkSession, data_dir: str, model_path: s
     fetches = read_table(spark, data_dir, "listing_pages", spread=True).select("page_id", "html")
     missing = F.array_compact(F.array(*(F.when(F.col(field) == 0, field) for field in FIELD_LABELS))).alias("missing")
     cards = explode_cards(parse_pages(fetches, per_card=readings), "page_id")
-    broken = materialize(cards.select("page_id", "pos", "text", "html", missing).where(F.size("missing") > 0))
+    broken = cards.select("page_id", "pos", "text", "html", missing).where(F.size("missing") > 0)
 
     field_of = F.create_map(*(F.lit(name) for field, label in FIELD_LABELS.items() for name in (label, field)))
-    entities = find_entities(broken, model_path, ["page_id", "pos"]).withColumn("field", field_of[F.col("label")])
-    elements = parse_pages(broken.drop("text"), {"elements": inner_elements("visible", "displayed_text", "source")})
+    dissected = parse_pages(broken, {"elements": inner_elements("visible", "displayed_text", "source")})
     return (
-        entities.join(elements, ["page_id", "pos"])
+        find_entities(dissected, model_path)
+        .withColumn("field", field_of[F.col("label")])
         .where(F.array_contains("missing", F.col("field")))
         .select("page_id", "pos", "field", "entity", _holder(F.col("elements"), F.col("entity")).alias("markup"))
     )
@@ -201,7 +201,7 @@ def learn_missing_cpu(spark: SparkSession, data_dir: str, out_dir: str | None =
     offers = _offers_split_by_time(spark, data_dir, ["name"], ["cpu"])
     has_cpu = F.col("cpu").isNotNull()
     train_cpu_model(offers.where(has_cpu & ~F.col("held_out")), f"{out_dir}/model")
-    predicted = materialize(predict_cpus(offers, f"{out_dir}/model", "item_no", "held_out", "cpu"))
+    predicted = materialize(predict_cpus(offers, f"{out_dir}/model").drop("name"))
     is_right = F.col("cpu").eqNullSafe(F.col("predicted_cpu"))
     _report(predicted.where(has_cpu & F.col("held_out")).agg(*_accuracy(is_right)), out_dir)
     return predicted

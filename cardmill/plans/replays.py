@@ -6,7 +6,7 @@ restarted from its saved progress, so afterwards it can carry on with live files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmill.sources.arrivals import DEFAULT_BATCHES, arrival_batches, deliver
+from cardmill.sources.arrivals import DEFAULT_BATCHES, release, stage_deliveries
 from cardmill.sources.tables import read_table
 from cardmill.streaming.alerts import NewItemAlerts, PriceDropAlerts
 from cardmill.streaming.base import StreamJob
@@ -26,10 +26,12 @@ def replay(
     """Replay the tables that a streaming job reads, and return its result. ``arguments`` go to the job."""
     folder = new_output_folder(spark, out_dir, "stream")
     job = job_type(spark, f"{folder}/inbox", folder, **arguments)
-    history = [arrival_batches(read_table(spark, data_dir, table, spread=table == "listing_pages"), n_batches) for table in job.tables]
-    for delivery in zip(*history, strict=True):
-        for table, rows in zip(job.tables, delivery, strict=True):
-            deliver(rows, f"{job.inbox}/{table}")
+    for table, columns in job.inputs.items():
+        history = read_table(spark, data_dir, table, spread="html" in columns)
+        stage_deliveries(history, columns, f"{folder}/staged/{table}", n_batches)
+    for number in range(n_batches):
+        for table in job.inputs:
+            release(spark, f"{folder}/staged/{table}", number, f"{job.inbox}/{table}")
         job.catch_up()
     return job.read()
 

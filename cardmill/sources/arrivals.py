@@ -1,26 +1,44 @@
 """Saved tables as they arrived: cut into batches by ``saved_at``, or read as a stream of files."""
 
+from collections.abc import Sequence
+from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.sources.folders import make_folder
+from cardmill.sources.folders import find_files, make_folder, move_into
 from cardmill.sources.schemas import SCHEMAS
 
 DEFAULT_BATCHES = 3
 BYTES_PER_CORE = 512 * 2**20
 
 
-def arrival_batches(rows: DataFrame, n_batches: int = DEFAULT_BATCHES) -> list[DataFrame]:
-    """Cut a table into batches that cover equal spans of ``saved_at``, oldest first. Every row is in exactly one."""
+def _batch_conditions(rows: DataFrame, n_batches: int) -> list[Column]:
+    """Conditions for equal spans of ``saved_at``, oldest first. Every row meets exactly one."""
+    if n_batches < 1:
+        raise ValueError(f"there must be at least one batch, got {n_batches}")
     saved_at = F.col("saved_at")
-    first, last = rows.agg(F.min(saved_at), F.max(saved_at)).first()
-    if first is None:
-        return [rows] * n_batches
+    first, last = (time or datetime(1970, 1, 1) for time in rows.agg(F.min(saved_at), F.max(saved_at)).first())
     starts = [F.lit((first + (last - first) * k / n_batches).isoformat()).cast("timestamp_ntz") for k in range(n_batches)]
-    closed = [rows.where((saved_at >= start) & (saved_at < end)) for start, end in pairwise(starts)]
-    return [*closed, rows.where(saved_at >= starts[-1])]
+    return [*((saved_at >= start) & (saved_at < end) for start, end in pairwise(starts)), saved_at >= starts[-1]]
+
+
+def arrival_batches(rows: DataFrame, n_batches: int = DEFAULT_BATCHES) -> list[DataFrame]:
+    """Cut a table into batches of ascending ``saved_at``. Each is a filter that reaches the Parquet scan."""
+    return [rows.where(condition) for condition in _batch_conditions(rows, n_batches)]
+
+
+def stage_deliveries(rows: DataFrame, columns: Sequence[str], folder: str, n_batches: int = DEFAULT_BATCHES) -> None:
+    """Lay a table down in one pass as numbered deliveries of ascending ``saved_at``, ready for ``release``."""
+    numbers = (F.when(condition, number) for number, condition in enumerate(_batch_conditions(rows, n_batches)))
+    rows.select(*columns, F.coalesce(*numbers).alias("delivery")).write.partitionBy("delivery").parquet(folder)
+
+
+def release(spark: SparkSession, staged: str, number: int, inbox: str) -> None:
+    """Move a staged delivery, if it has any rows, into the folder that a stream watches."""
+    for delivery in find_files(spark, staged, f"delivery={number}"):
+        move_into(spark, delivery, inbox)
 
 
 def deliver(rows: DataFrame, inbox: str) -> None:
@@ -35,4 +53,4 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, max_batch_bytes:
     """
     make_folder(spark, inbox)
     limit = max_batch_bytes or BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", limit).parquet(inbox)
+    return spark.readStream.schema(SCHEMAS[table]).options(maxBytesPerTrigger=limit, recursiveFileLookup=True).parquet(inbox)

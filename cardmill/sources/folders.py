@@ -20,6 +20,15 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def move_into(spark: SparkSession, source: str, folder: str) -> None:
+    """Move a file or folder into another folder of the same file system, never over something that is there."""
+    file_system, path = _locate(spark, source)
+    make_folder(spark, folder)
+    _, target = _locate(spark, f"{folder}/{path.getName()}")
+    if file_system.exists(target) or not file_system.rename(path, target):
+        raise OSError(f"cannot move {source} into {folder}")
+
+
 def _locate(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

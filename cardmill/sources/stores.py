@@ -56,7 +56,7 @@ class BatchLog:
             if after < batch_no and (through is None or batch_no <= through)
         ]
         if not folders:
-            return self.spark.read.schema(self._schema).parquet()
+            return self.spark.read.schema(self._schema).parquet().limit(0)
         stored = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)
         return stored.select(self._schema.names)
 

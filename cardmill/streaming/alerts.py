@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cardmill.functions.money import MONEY
 from cardmill.operators.grouping import join_lookup, latest_by
 from cardmill.operators.offers import with_amounts, with_items
-from cardmill.operators.search import has_keywords
+from cardmill.operators.runs import saved_searches
+from cardmill.operators.search import has_terms
 from cardmill.sources.schemas import CARD_KEY_SCHEMA, TIME_ORDER
 from cardmill.sources.stores import KeyedTable
 from cardmill.streaming.base import StreamJob, store_updates
@@ -20,6 +21,7 @@ class PriceDropAlerts(StreamJob):
     The aggregation has no watermark, as an item's highest price never expires. Its state is one small row per item.
     """
 
+    inputs = {"listing_texts": (*TIME_ORDER, "url", "price")}
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, inbox: str, path: str, drop: float = 0.1) -> None:
@@ -45,15 +47,17 @@ class PriceDropAlerts(StreamJob):
 class NewItemAlerts(StreamJob):
     """Tells each account once about every item that turns up for its keywords; an earlier card corrects the alert."""
 
+    inputs = {"listing_texts": (*TIME_ORDER, "url", "name")}
+
     def __init__(self, spark: SparkSession, inbox: str, path: str, crawls: DataFrame) -> None:
         super().__init__(spark, inbox, path)
-        self.searches = crawls.select("crawl_id", "account_id", "search_query")
+        self.searches = saved_searches(crawls).select("crawl_id", "account_id", "terms")
         schema = f"account_id bigint, item_no string, {CARD_KEY_SCHEMA}, seen_at timestamp_ntz, name string"
         self.alerts = KeyedTable(spark, f"{path}/alerts", schema, ["account_id", "item_no"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         searched = join_lookup(with_items(batch), self.searches, ["crawl_id"])
-        matches = searched.where(has_keywords(F.col("name"), F.col("search_query"))).select(self.alerts.columns)
+        matches = searched.where(has_terms(F.col("name"), F.col("terms"))).select(self.alerts.columns)
         known = self.alerts.read(keys=searched).withColumn("is_new", F.lit(False))
         earliest = (
             known.unionByName(matches.withColumn("is_new", F.lit(True)))

@@ -1,7 +1,7 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +18,15 @@ class StreamJob(ABC):
     The tables ignore a batch number that they have seen, which together gives exactly-once results.
     """
 
-    tables: tuple[str, ...] = ("listing_texts",)
+    # The tables that the job reads and their columns. Spark cannot see what ``store`` uses, and would read them all.
+    inputs: Mapping[str, Sequence[str]]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, inbox: str, path: str) -> None:
         self.spark, self.inbox, self.path = spark, inbox, path
 
     def transform(self, *arrivals: DataFrame) -> DataFrame:
-        """The streaming part of the job, given one stream per entry of ``tables``."""
+        """The streaming part of the job, given one stream per entry of ``inputs``."""
         return arrivals[0]
 
     @abstractmethod
@@ -38,7 +39,10 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
         """Start from saved progress: to run ``every`` interval, such as ``1 minute``, or else until caught up."""
-        arrivals = (read_arrivals(self.spark, f"{self.inbox}/{table}", table, max_batch_bytes) for table in self.tables)
+        arrivals = (
+            read_arrivals(self.spark, f"{self.inbox}/{table}", table, max_batch_bytes).select(*columns)
+            for table, columns in self.inputs.items()
+        )
         writer = (
             self.transform(*arrivals)
             .writeStream.outputMode(self.output_mode)

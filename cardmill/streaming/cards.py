@@ -17,7 +17,7 @@ from cardmill.incremental.item_tables import CardSummary
 from cardmill.operators.offers import with_amounts, with_items
 from cardmill.operators.search import passes_facets
 from cardmill.options import DEFAULTS, RunOptions
-from cardmill.sources.schemas import CARD_KEY, CARD_KEY_SCHEMA, SCHEMAS
+from cardmill.sources.schemas import CARD_KEY, CARD_KEY_SCHEMA, RECORD_FIELDS, SCHEMAS, TIME_ORDER
 from cardmill.sources.stores import BATCH, BatchLog, KeyedTable
 from cardmill.streaming.base import StreamJob
 
@@ -25,6 +25,8 @@ from cardmill.streaming.base import StreamJob
 class DistinctCards(StreamJob):
     """Stores each card once, with all its columns, however often it is delivered."""
 
+    inputs = {"listing_texts": (*TIME_ORDER, "saved_at", *RECORD_FIELDS)}
+
     def __init__(self, spark: SparkSession, inbox: str, path: str) -> None:
         super().__init__(spark, inbox, path)
         self.cards = CardLog(spark, f"{path}/cards", SCHEMAS["listing_texts"])
@@ -70,6 +72,8 @@ class _WindowFigures(CardSummary):
 class PriceWindows(StreamJob):
     """Keeps rolling price figures per condition. Cards saved too long after they were seen go to ``too_late``."""
 
+    inputs = {"listing_texts": (*TIME_ORDER, "saved_at", "condition", "price")}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -82,7 +86,8 @@ class PriceWindows(StreamJob):
         super().__init__(spark, inbox, path)
         self.max_delay = max_delay
         self.figures = _WindowFigures(spark, path, length, slide)
-        self.too_late = BatchLog(spark, f"{path}/too_late", SCHEMAS["listing_texts"])
+        late_card = f"{CARD_KEY_SCHEMA}, seen_at timestamp_ntz, saved_at timestamp_ntz, condition string, price string"
+        self.too_late = BatchLog(spark, f"{path}/too_late", late_card)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         is_late = F.col("saved_at") > F.col("seen_at") + F.lit(self.max_delay)
@@ -133,6 +138,8 @@ class _Spells(CardSummary):
 class ItemPresence(StreamJob):
     """Groups each item's sightings into spells on the market. A late card may join two spells into one."""
 
+    inputs = {"listing_texts": (*TIME_ORDER, "saved_at", "url", "price")}
+
     def __init__(self, spark: SparkSession, inbox: str, path: str, max_gap: timedelta = timedelta(hours=72)) -> None:
         super().__init__(spark, inbox, path)
         self.spells = _Spells(spark, path, max_gap)
@@ -150,7 +157,10 @@ class FacetMatches(StreamJob):
     Each side is filtered by its own facets first, and logged. A pair is new in the batch that brings its second half.
     """
 
-    tables = ("listing_texts", "listing_attrs")
+    inputs = {
+        "listing_texts": (*CARD_KEY, "saved_at", "condition", "price"),
+        "listing_attrs": (*CARD_KEY, "saved_at", "ram", "screen_size", "cpu"),
+    }
 
     def __init__(
         self,

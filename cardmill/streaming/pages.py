@@ -17,7 +17,7 @@ from cardmill.streaming.base import StreamJob, held, store_updates
 class PageListings(StreamJob):
     """Extracts typed listings from every arriving fetch, and sets unreadable fetches aside in ``quarantine``."""
 
-    tables = ("listing_pages",)
+    inputs = {"listing_pages": ("page_id", "crawl_id", "fetched_at", "html")}
 
     def __init__(self, spark: SparkSession, inbox: str, path: str) -> None:
         super().__init__(spark, inbox, path)
@@ -28,7 +28,7 @@ class PageListings(StreamJob):
         self.quarantine = BatchLog(spark, f"{path}/quarantine", "page_id bigint, reason string")
 
     def transform(self, fetches: DataFrame) -> DataFrame:
-        return parse_with_faults(fetches.select("page_id", "crawl_id", "fetched_at", "html"), shown_readings())
+        return parse_with_faults(fetches, shown_readings())
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with held(batch) as pages:
@@ -45,7 +45,7 @@ class CrawlProgress(StreamJob):
     The state is kept per page and not per crawl, so that one very long crawl spreads over all state partitions.
     """
 
-    tables = ("listing_pages",)
+    inputs = {"listing_pages": (*PAGE_KEY, *FETCH_ORDER, "html")}
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, inbox: str, path: str) -> None:
@@ -56,7 +56,7 @@ class CrawlProgress(StreamJob):
         self.crawls = KeyedTable(spark, f"{path}/crawls", progress, ["crawl_id"])
 
     def transform(self, fetches: DataFrame) -> DataFrame:
-        links = parse_pages(fetches.select(*PAGE_KEY, *FETCH_ORDER, "html"), HAS_NEXT).drop("parse_error")
+        links = parse_pages(fetches, HAS_NEXT).drop("parse_error")
         return latest_by(links, PAGE_KEY, FETCH_ORDER, F.count("*").alias("n_fetches"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:

@@ -6,6 +6,8 @@ from statistics import median
 import pytest
 
 from cardmill.operators.products import with_models
+from cardmill.operators.similarity import cheaper_alternatives
+from cardmill.plans.inputs import read_offers
 from cardmill.plans.loading import NEW_SELECTORS
 from cardmill.plans.matching import cheaper_similar_offer, group_product_models, relisting_groups, repair_selectors
 from cardmill.sources.tables import read_table
@@ -23,7 +25,7 @@ def test_relisting_groups(spark, data_dir):
     assert_same_rows(relisting_groups(spark, data_dir), [(item, min(group), len(group)) for item, group in groups.items()])
 
 
-def assert_alternatives_are_true_and_nearly_complete(spark, data_dir):
+def assert_alternatives_are_true_and_nearly_complete(result, data_dir):
     offers = {item: offer for item, offer in plain.offers(data_dir).items() if None not in (offer["price"], offer["condition"])}
     words = {item: set(plain.words(offer["name"])) for item, offer in offers.items()}
     true = {}
@@ -33,7 +35,7 @@ def assert_alternatives_are_true_and_nearly_complete(spark, data_dir):
             if similarity >= 0.7:
                 true.setdefault(item, set()).add((other, offers[other]["price"], similarity))
 
-    rows = cheaper_similar_offer(spark, data_dir).collect()
+    rows = result.collect()
     assert_same_rows([row[:2] for row in rows], [(item, offer["price"]) for item, offer in offers.items()])
     answered = [row for row in rows if row[2:] != (None, None, None)]
     assert all(row[2:] in true[row.item_no] for row in answered)
@@ -41,7 +43,7 @@ def assert_alternatives_are_true_and_nearly_complete(spark, data_dir):
 
 
 def test_cheaper_similar_offer(spark, data_dir):
-    assert_alternatives_are_true_and_nearly_complete(spark, data_dir)
+    assert_alternatives_are_true_and_nearly_complete(cheaper_similar_offer(spark, data_dir), data_dir)
 
 
 def test_cheaper_similar_offer_in_a_crowd_whose_cheapest_is_no_match(spark, tmp_path):
@@ -50,7 +52,14 @@ def test_cheaper_similar_offer_in_a_crowd_whose_cheapest_is_no_match(spark, tmp_
         card(pos=n, item=n, price=f"${n + 1}", condition="New", name=template + "".join(f" {side}{n // 2}" for side in "abc") + f" d{n}")
         for n in range(600)
     ]
-    assert_alternatives_are_true_and_nearly_complete(spark, write_tables(tmp_path, listing_texts=texts))
+    data_dir = write_tables(tmp_path, listing_texts=texts)
+    offers = read_offers(spark, data_dir, ["name", "price", "condition"])
+    assert_alternatives_are_true_and_nearly_complete(cheaper_alternatives(offers, crowd=20), data_dir)
+
+
+def test_splitting_buckets_by_rare_words_loses_no_alternative(spark, sample_dir):
+    offers = read_offers(spark, sample_dir, ["name", "price", "condition"]).dropna()
+    assert_same_rows(cheaper_alternatives(offers, 0.6, crowd=1), cheaper_alternatives(offers, 0.6, crowd=10**6))
 
 
 def test_models_are_found_whatever_surrounds_them(spark):

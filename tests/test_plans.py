@@ -51,7 +51,7 @@ def test_a_page_filter_is_pushed_down_and_skips_the_markup(spark, rough_dir):
 def test_top_lists_and_current_offers_shrink_before_their_shuffles(spark, rough_dir, job):
     lines = plan_of(JOBS[job](spark, rough_dir)).splitlines()
     assert any("WindowGroupLimit" in line and line.endswith("Partial") for line in lines)
-    assert any("partial_max_by" in line for line in lines)
+    assert any("partial_max(" in line for line in lines)
 
 
 def test_a_lexicon_too_large_to_inline_gives_the_same_names(spark, data_dir):

@@ -35,7 +35,7 @@ def feed(job, **tables):
 @pytest.mark.parametrize("name", STREAMS)
 def test_arrival_order_and_a_repeated_batch_change_nothing(spark, rough_dir, tmp_path, name):
     lookups = {"crawls": read_table(spark, rough_dir, "crawls")} if name == "stream_new_item_alerts" else {}
-    history = {table: table_rows(rough_dir, table) for table in STREAMS[name].tables}
+    history = {table: table_rows(rough_dir, table) for table in STREAMS[name].inputs}
     shuffled = {table: Random(8).sample(rows, len(rows)) for table, rows in history.items()}
 
     crashed = STREAMS[name](spark, f"{tmp_path}/inbox", str(tmp_path), **lookups)
