@@ -33,14 +33,18 @@ def build_parser() -> argparse.ArgumentParser:
     search.add_argument("--data", required=True, help="folder with the input tables")
     search.add_argument("--store", required=True, help="folder of the datasets")
     search.add_argument("--account", type=int, default=0, help="whose current dataset to use and remember")
-    search.add_argument("--query", dest="search_query", default=DEFAULTS.search_query, help="keywords that titles must hold")
+    search.add_argument(
+        "--query", dest="search_query", default=DEFAULTS.search_query, help="keywords that titles must hold"
+    )
     search.add_argument("--pages", dest="page_limit", type=int, help="read at most so many pages of each crawl")
     search.add_argument("--lang", choices=LANGUAGES, default=DEFAULTS.lang)
     search.add_argument("--country", default=DEFAULTS.country)
     search.add_argument("--category", default=DEFAULTS.category)
     search.add_argument("--ram", nargs="*", type=int, choices=RAM_SIZES, default=DEFAULTS.ram)
     for facet in ("screen_size", "cpu", "condition"):
-        search.add_argument(f"--{facet.replace('_', '-')}", nargs="*", default=getattr(DEFAULTS, facet), help="no values: any")
+        search.add_argument(
+            f"--{facet.replace('_', '-')}", nargs="*", default=getattr(DEFAULTS, facet), help="no values: any"
+        )
     search.add_argument("--price-order", choices=SORT_ORDERS, default=DEFAULTS.price_order)
     search.add_argument("--dataset", dest="dataset_id", help="used unless the account has created a dataset")
     search.add_argument("--new-table", action="store_true", help="save to a new dataset and remember it")
@@ -75,5 +79,7 @@ def _run_job(given: argparse.Namespace) -> None:
 
 
 def _search(given: argparse.Namespace) -> None:
-    options = RunOptions(**{field.name: getattr(given, field.name) for field in fields(RunOptions) if field.name in given})
+    options = RunOptions(
+        **{field.name: getattr(given, field.name) for field in fields(RunOptions) if field.name in given}
+    )
     print(save_search(build_session(), given.data, given.store, options, given.account))

@@ -13,10 +13,10 @@ from cardmill.sources.stores import NO_BATCH, BatchLog
 SAVED_DAY = "saved_day"
 
 
-def saved_days(rows: DataFrame, margin_days: int = 0) -> list[date]:
-    """The days on which rows were saved, and those within the margin. The calendar bounds this list."""
-    days = rows.select(F.collect_set(F.col("saved_at").cast("date"))).first()[0]
-    return sorted({day + timedelta(shift) for day in days for shift in range(-margin_days, margin_days + 1)})
+def distinct_days(rows: DataFrame, column: str, margin: int = 0) -> list[date]:
+    """The days that occur in a column, and those within a margin of them. The calendar bounds this list."""
+    days = rows.select(F.col(column).cast("date").alias("day")).dropna().distinct().collect()
+    return sorted({row.day + timedelta(shift) for row in days for shift in range(-margin, margin + 1)})
 
 
 class CardLog:
@@ -39,7 +39,7 @@ class CardLog:
         dated = cards.select(*self.columns, F.col("saved_at").cast("date").alias(SAVED_DAY))
         unseen = drop_copies(dated, CARD_KEY)
         if last_batch != NO_BATCH:
-            unseen = unseen.join(self.read(days=saved_days(cards)), list(CARD_KEY), "left_anti")
+            unseen = unseen.join(self.read(days=distinct_days(cards, "saved_at")), list(CARD_KEY), "left_anti")
         self._log.append(unseen, batch_no)
 
     def read(self, after: int = NO_BATCH, through: int | None = None, days: Sequence[date] | None = None) -> DataFrame:

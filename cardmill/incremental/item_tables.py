@@ -5,18 +5,23 @@ place of batch borders make no difference, and after a stop it is enough to send
 """
 
 from abc import ABC, abstractmethod
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.functions.money import MONEY
 from cardmill.functions.text import MISSING
-from cardmill.incremental.card_log import CardLog
+from cardmill.incremental.card_log import CardLog, distinct_days
 from cardmill.operators.grouping import describe_values, join_lookup, latest_by
 from cardmill.operators.offers import with_amounts, with_items
 from cardmill.operators.sequences import last_of, ordered_groups, total_of
 from cardmill.sources.schemas import CARD_KEY, CARD_KEY_SCHEMA, TIME_ORDER
 from cardmill.sources.stores import KeyedTable
+from cardmill.workspace import scratch_table
+
+# The parts of an item's price entries, in order.
+_STORED, _CARDS, _END = range(3)
 
 
 class CardSummary(ABC):
@@ -54,7 +59,9 @@ class CurrentListings(CardSummary):
         seen = "first_seen timestamp_ntz, last_seen timestamp_ntz, n_cards bigint"
         super().__init__(
             CardLog(spark, f"{path}/cards", f"{CARD_KEY_SCHEMA}, item_no string, seen_at timestamp_ntz, {self._SHOWN}"),
-            KeyedTable(spark, f"{path}/items", f"item_no string, {seen}, {self._SHOWN}, {CARD_KEY_SCHEMA}", ["item_no"]),
+            KeyedTable(
+                spark, f"{path}/items", f"item_no string, {seen}, {self._SHOWN}, {CARD_KEY_SCHEMA}", ["item_no"]
+            ),
         )
 
     def prepare(self, texts: DataFrame) -> DataFrame:
@@ -72,41 +79,60 @@ class CurrentListings(CardSummary):
 
 
 class PriceHistory(CardSummary):
-    """Every item's prices as periods of validity. A late card may split a period, so touched items are redone."""
+    """Every item's prices as periods of validity. A late card may split a period or move its start."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        card = f"{CARD_KEY_SCHEMA}, item_no string, seen_at timestamp_ntz, seen_day date, price {MONEY}"
         period = f"version_no bigint, price {MONEY}, valid_from timestamp_ntz, valid_to timestamp_ntz, n_cards bigint"
         super().__init__(
-            CardLog(spark, f"{path}/cards", f"{CARD_KEY_SCHEMA}, item_no string, seen_at timestamp_ntz, price {MONEY}"),
+            CardLog(spark, f"{path}/cards", card),
             KeyedTable(spark, f"{path}/periods", f"item_no string, {period}", ["item_no"], grouped=True),
         )
 
     def prepare(self, texts: DataFrame) -> DataFrame:
-        return with_amounts(with_items(texts)).where(F.col("price").isNotNull())
+        priced = with_amounts(with_items(texts)).where(F.col("price").isNotNull())
+        return priced.withColumn("seen_day", F.col("seen_at").cast("date"))
 
     def revise(self, new_cards: DataFrame) -> DataFrame:
-        touched = new_cards.select("item_no").distinct()
-        return price_periods(join_lookup(self.cards.read(), touched, ["item_no"], "left_semi"), touched)
-
-
-def price_periods(cards: DataFrame, items: DataFrame) -> DataFrame:
-    """The longest stretches of equal ``price`` in the distinct cards of the given items.
-
-    A card with another price than the one before closes a period, and so does an end mark after each item's last
-    card. Both steps only look back, so an item with any number of cards is spread over many tasks.
+        """Redo each item from its earliest new card on; the stored periods stand in for all cards before that.
+
+        Old cards from that time on are taken out of the stored periods' counts and put back one by one.
+        """
+        touched = scratch_table(new_cards.groupBy("item_no").agg(F.min("seen_at").alias("since")))
+        first_day = touched.select(F.min("since").cast("date")).first()[0]
+        is_redone = F.col("seen_at") >= F.col("since")
+        old_cards = self.cards.read(through=self.table.last_batch()).where(F.col("seen_day") >= first_day)
+        reopened = join_lookup(old_cards, touched, ["item_no"]).where(is_redone)
+        stored = join_lookup(
+            self.table.read(keys=touched), touched, ["item_no"]
+        ).withColumn("seen_at", F.col("valid_from"))
+        entries = [
+            stored.withColumns({"part": F.lit(_STORED), "price": F.when(~is_redone, F.col("price"))}),
+            reopened.withColumns({"part": F.lit(_STORED), "n_cards": F.lit(-1)}).drop("price"),
+            reopened.withColumns({"part": F.lit(_CARDS), "n_cards": F.lit(1)}),
+            new_cards.withColumns({"part": F.lit(_CARDS), "n_cards": F.lit(1)}),
+            touched.withColumn("part", F.lit(_END)),
+        ]
+        return _price_periods(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries))
+
+
+def _price_periods(entries: DataFrame) -> DataFrame:
+    """The longest stretches of equal ``price`` among each item's entries, which count as ``n_cards`` cards each.
+
+    An entry with another price than the one before closes a period, and so does the end mark. Both steps only look
+    back, so an item with any number of cards is spread over many tasks.
     """
-    marked = cards.withColumn("is_end", F.lit(False)).unionByName(
-        items.withColumn("is_end", F.lit(True)), allowMissingColumns=True
-    )
+    order = ["part", *TIME_ORDER, "version_no"]
+    price_changes = F.col("price").isNotNull() & ~F.col("price").eqNullSafe(F.col("old_price"))
     borders = (
-        ordered_groups(marked, ["item_no"], ["is_end", *TIME_ORDER])
-        .look_back(old_price=last_of(F.col("price")), n_before=total_of(F.lit(1)))
-        .where(~F.col("price").eqNullSafe(F.col("old_price")))
-        .look_back(opened=last_of(F.struct("seen_at", "n_before")), version_no=total_of(F.lit(1)))
+        ordered_groups(entries.select("item_no", *order, "price", "n_cards"), ["item_no"], order)
+        .look_back(old_price=last_of(F.col("price")), n_before=total_of(F.col("n_cards")))
+        .where(price_changes | (F.col("part") == _END))
+        .look_back(opened=last_of(F.struct("seen_at", "n_before")), n_closed=total_of(F.lit(1)))
     )
-    return borders.rows.where(F.col("version_no") > 0).select(
+    return borders.rows.where(F.col("n_closed") > 0).select(
         "item_no",
-        "version_no",
+        F.col("n_closed").alias("version_no"),
         F.col("old_price").alias("price"),
         F.col("opened.seen_at").alias("valid_from"),
         F.col("seen_at").alias("valid_to"),
@@ -115,13 +141,22 @@ def price_periods(cards: DataFrame, items: DataFrame) -> DataFrame:
 
 
 class DailySummary(CardSummary):
-    """Price figures per day and condition, stored by day. A batch rewrites only the days that its cards were seen on."""
+    """Price figures per day and condition, stored by day. A batch rewrites only the days of its own cards."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         figures = f"n_cards bigint, n_late bigint, n_priced bigint, min_price {MONEY}, median_price double"
         super().__init__(
-            CardLog(spark, f"{path}/cards", f"{CARD_KEY_SCHEMA}, day date, condition string, price {MONEY}, late boolean"),
-            KeyedTable(spark, f"{path}/days", f"day date, condition string, {figures}", ["day"], grouped=True, partition_by=["day"]),
+            CardLog(
+                spark, f"{path}/cards", f"{CARD_KEY_SCHEMA}, day date, condition string, price {MONEY}, late boolean"
+            ),
+            KeyedTable(
+                spark,
+                f"{path}/days",
+                f"day date, condition string, {figures}",
+                ["day"],
+                grouped=True,
+                partition_by=["day"],
+            ),
         )
 
     def prepare(self, texts: DataFrame) -> DataFrame:
@@ -130,7 +165,7 @@ class DailySummary(CardSummary):
         return with_amounts(dated).fillna({"condition": MISSING})
 
     def revise(self, new_cards: DataFrame) -> DataFrame:
-        touched_days = new_cards.select(F.collect_set("day")).first()[0]
+        touched_days = distinct_days(new_cards, "day")
         cards = self.cards.read().where(F.col("day").isin(touched_days))
         return describe_values(cards, ["day", "condition"], "price", counts={"n_late": F.col("late")}).select(
             "day",

@@ -7,12 +7,12 @@ from operator import add, or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.incremental.card_log import SAVED_DAY, saved_days
+from cardmill.incremental.card_log import SAVED_DAY, distinct_days
 from cardmill.operators.pagination import last_fetches
 from cardmill.operators.parsing import parse_pages
 from cardmill.operators.records import Field, parse_with_faults, shown_readings, shown_values
 from cardmill.sources.schemas import FETCH_ORDER, PAGE_KEY, RECORD_FIELDS, RECORD_SCHEMA
-from cardmill.sources.stores import BATCH, NO_BATCH, BatchLog, KeyedTable
+from cardmill.sources.stores import BATCH, BatchLog, KeyedTable
 from cardmill.workspace import materialize
 
 
@@ -24,7 +24,9 @@ class PageLoader:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._listings = BatchLog(spark, f"{path}/listings", f"page_id bigint, pos int, {RECORD_SCHEMA}, {SAVED_DAY} date")
+        self._listings = BatchLog(
+            spark, f"{path}/listings", f"page_id bigint, pos int, {RECORD_SCHEMA}, {SAVED_DAY} date"
+        )
         self._finished = BatchLog(spark, f"{path}/finished", f"page_id bigint, status string, {SAVED_DAY} date")
 
     def load(self, fetches: DataFrame) -> None:
@@ -35,15 +37,19 @@ class PageLoader:
     def write_listings(self, fetches: DataFrame) -> DataFrame | None:
         """The first half of a load: store the cards of the unfinished fetches, and return their statuses, if any."""
         last_batch = self._recover()
-        if last_batch != NO_BATCH:
-            finished = self._finished.read().where(F.col(SAVED_DAY).isin(saved_days(fetches)))
-            fetches = fetches.join(finished, "page_id", "left_anti")
-        if fetches.isEmpty():
+        finished = self._finished.read().where(F.col(SAVED_DAY).isin(distinct_days(fetches, "saved_at")))
+        # Most batches are wholly new or wholly finished, which their ids show without any markup being shuffled.
+        n_given, n_finished = fetches.join(finished, "page_id", "left").agg(F.count("*"), F.count("status")).first()
+        if n_finished == n_given:
             return None
+        if n_finished:
+            fetches = fetches.join(finished, "page_id", "left_anti")
         dated = fetches.select("page_id", F.col("saved_at").cast("date").alias(SAVED_DAY), "html")
         pages = materialize(parse_with_faults(dated, shown_readings()))
         self._listings.append(shown_values(pages, "page_id", SAVED_DAY), last_batch + 1)
-        status = F.when(F.col("fault").isNotNull(), "unreadable").when(F.size("cards") == 0, "no_cards").otherwise("loaded")
+        status = (
+            F.when(F.col("fault").isNotNull(), "unreadable").when(F.size("cards") == 0, "no_cards").otherwise("loaded")
+        )
         return pages.withColumn("status", status)
 
     def listings(self) -> DataFrame:
@@ -88,7 +94,9 @@ class RepairableListings:
     """The shown values of every card, whose gaps can be filled later with other selectors."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, f"page_id bigint, pos int, {RECORD_SCHEMA}, n_filled int", ["page_id", "pos"])
+        self._table = KeyedTable(
+            spark, path, f"page_id bigint, pos int, {RECORD_SCHEMA}, n_filled int", ["page_id", "pos"]
+        )
 
     def load(self, fetches: DataFrame) -> None:
         """Store the cards of these fetches as the standard selectors find them."""
@@ -99,12 +107,17 @@ class RepairableListings:
         """Fill null fields from second selectors. Only pages with a gap are parsed, and only changed cards written."""
         if not selectors or not selectors.keys() <= set(RECORD_FIELDS):
             raise ValueError(f"give second selectors for some of {RECORD_FIELDS}, not for {list(selectors)}")
-        fields = [Field(f"second_{name}", selector, attribute="href" if name == "url" else None) for name, selector in selectors.items()]
+        fields = [
+            Field(f"second_{name}", selector, attribute="href" if name == "url" else None)
+            for name, selector in selectors.items()
+        ]
         readings = shown_readings(fields)
         gaps = self.read().where(reduce(or_, (F.col(name).isNull() for name in selectors)))
         with_gaps = fetches.select("page_id", "html").join(gaps.select("page_id").distinct(), "page_id", "left_semi")
         seconds = shown_values(parse_pages(with_gaps, per_card=readings), "page_id", fields=fields)
-        n_new = reduce(add, ((F.col(name).isNull() & F.col(f"second_{name}").isNotNull()).cast("int") for name in selectors))
+        n_new = reduce(
+            add, ((F.col(name).isNull() & F.col(f"second_{name}").isNotNull()).cast("int") for name in selectors)
+        )
         filled = {name: F.coalesce(name, f"second_{name}") for name in selectors}
         changed = gaps.join(seconds, self._table.key).where(n_new > 0)
         self._commit(changed.withColumns({"n_filled": F.col("n_filled") + n_new, **filled}))

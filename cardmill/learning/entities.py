@@ -1,7 +1,7 @@
 """Learning where price, shipping cost and condition stand in a card's plain text.
 
-The text is split at white space and every piece is tagged as beginning a label (``B-``), continuing it (``I-``) or
-lying outside all labels. The neighbours tell a price from ``Was $499`` and a condition from ``New battery``.
+The text is split at white space and every piece is tagged with the label that it lies in, or as lying outside all.
+The neighbours tell a price from ``Was $499`` and a condition from ``New battery``.
 """
 
 from collections.abc import Sequence
@@ -14,10 +14,12 @@ from cardmill.functions.text import all_matches, digit_shape, strip
 from cardmill.learning.tagger import Tagger
 
 LABELS = tuple(ENTITY_PATTERNS)
-OUTSIDE = "O"
+OUTSIDE = ""
 
 _TAGGER = Tagger(
-    lambda piece: digit_shape(strip(piece)), windows=((0,), (-1, 0), (0, 1), (-1, 0, 1), (-2, -1, 0), (0, 1, 2))
+    lambda piece: digit_shape(strip(piece)),
+    windows=((0,), (-1, 0), (0, 1), (-1, 0, 1), (-2, -1, 0), (0, 1, 2)),
+    doubt=0.5,
 )
 
 
@@ -39,8 +41,7 @@ def train_entity_model(cards: DataFrame, path: str, labels: Sequence[str] = LABE
 
     def tag(_: Column, place: Column) -> Column:
         covering = F.get(F.filter("spans", lambda other: place.between(other["first"], other["last"])), 0)
-        prefix = F.when(covering["first"] == place, "B-").otherwise("I-")
-        return F.coalesce(F.concat(prefix, covering["label"]), F.lit(OUTSIDE))
+        return F.coalesce(covering["label"], F.lit(OUTSIDE))
 
     marks = F.array_compact(F.array(*(first_mark(text, F.col("entities"), F.lit(label)) for label in labels)))
     split = cards.select(_pieces(text).alias("tokens"), F.transform(marks, span).alias("spans"))
@@ -49,14 +50,13 @@ def train_entity_model(cards: DataFrame, path: str, labels: Sequence[str] = LABE
 
 def find_entities(cards: DataFrame, path: str, labels: Sequence[str] = LABELS) -> DataFrame:
     """One row per card and ``label`` with the first ``entity`` that the saved model finds in ``text``, or null."""
-    begins, continues = (F.concat(F.lit(prefix), "label") for prefix in ("B-", "I-"))
-    start = F.col("start")
-    goes_on = F.transform(F.slice("tagged.tag", start + 1, F.size("tagged")), lambda tag: tag == continues)
+    label, start = F.col("label"), F.col("start")
+    goes_on = F.transform(F.slice("tagged.tag", start + 1, F.size("tagged")), lambda tag: tag == label)
     length = F.array_position(F.array_append(goes_on, False), False).cast("int")
     entity = F.when(start > 0, strip(F.array_join(F.slice("tagged.token", start, length), "")))
     return (
         _TAGGER.tag(cards.withColumn("tokens", _pieces(F.col("text"))), path)
         .withColumn("label", F.explode(F.lit(list(labels))))
-        .withColumn("start", F.array_position("tagged.tag", begins).cast("int"))
+        .withColumn("start", F.array_position("tagged.tag", label).cast("int"))
         .select(*cards.columns, "label", entity.alias("entity"))
     )

@@ -1,10 +1,11 @@
-"""Spark ML linear models over named features.
+"""What the Spark ML linear models share.
 
 A job describes each example by an array of strings, its ``clues``. The vocabulary is capped, so a model has the
 same bounded size however much it was trained on, and is safe to ship to every task.
 """
 
-from pyspark.ml import Estimator, PipelineModel
+from math import sqrt
+
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,18 @@ from pyspark.sql import functions as F
 MIN_EXAMPLES_PER_CLUE = 3
 
 
-def fit_and_save(learner: Estimator, examples: DataFrame, max_clues: int, path: str) -> None:
-    """Fit a learner to the most frequent ``clues`` of the examples, which are read twice, and save the pipeline."""
+def fit_vocabulary(examples: DataFrame, max_clues: int) -> CountVectorizerModel:
+    """A stage that turns the most frequent ``clues`` into ``features``. Ties go by name, so runs repeat exactly."""
     counts = examples.select(F.explode(F.array_distinct("clues")).alias("clue")).groupBy("clue").count()
     frequent = counts.where(F.col("count") >= MIN_EXAMPLES_PER_CLUE).orderBy(F.desc("count"), "clue").limit(max_clues)
     vocabulary = frequent.toArrow()["clue"].to_pylist() or [""]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "clues", "features", binary=True)
-    PipelineModel([vectorizer, learner.fit(vectorizer.transform(examples))]).write().save(path)
+    return CountVectorizerModel.from_vocabulary(vocabulary, "clues", "features", binary=True)
+
+
+def penalties(n_examples: int, sparsity: float, shrinkage: float) -> dict[str, float]:
+    """Elastic-net settings that fade as examples grow, so that one choice suits 500 examples as well as billions.
+
+    Most title words say nothing and a few say a lot, which is what the sparse part of the penalty is for.
+    """
+    lasso, ridge = sparsity / sqrt(n_examples), shrinkage / n_examples
+    return {"regParam": lasso + ridge, "elasticNetParam": lasso / (lasso + ridge)}

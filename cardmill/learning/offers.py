@@ -4,35 +4,49 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.functions.text import phrases, words
-from cardmill.learning.linear import fit_and_save
+from cardmill.functions.text import digit_shape, phrases, words
+from cardmill.learning.linear import fit_vocabulary, penalties
 from cardmill.learning.rules import context, learn_rules, load_rules
 from cardmill.workspace import materialize
 
 PRICE_FACTORS = ("condition", "ram", "screen_size", "cpu")
 
+_LONGEST_LEAD = 9
+_MAX_TITLE_CLUES = 16_384
+_USUAL_LOG_ERROR = 0.3
 _PRODUCT_CODE_PREFIX = 5
 
 
 def _with_title_clues(titles: DataFrame) -> DataFrame:
-    """Words and pairs of words; a mark before the first tells ``Charger for ...`` from ``... with charger``."""
-    worded = titles.withColumn("words", F.array_prepend(words(F.col("title")), "^"))
-    return worded.withColumn("clues", F.concat("words", phrases(F.col("words")))).drop("words")
+    """Words and pairs of words without their numbers, and how late the first number comes.
+
+    A title that names the laptop only after a few other words, as in ``Padded bag for ...``, sells something else.
+    """
+    word_list = F.col("words")
+    has_number = F.array_append(F.transform(word_list, lambda word: word.contains("9")), True)
+    lead = F.slice(
+        F.lit([f"lead {n}" for n in range(_LONGEST_LEAD)]), 1, F.array_position(has_number, True).cast("int")
+    )
+    worded = titles.withColumn("words", words(digit_shape(F.col("title"))))
+    return worded.withColumn("clues", F.concat(word_list, phrases(F.array_prepend(word_list, "^")), lead))
 
 
 def train_laptop_model(titles: DataFrame, path: str) -> bool:
     """Learn ``is_laptop`` from ``title``, weighing both kinds alike. Without examples, save nothing and say so."""
     examples = materialize(_with_title_clues(titles).select("clues", "is_laptop"))
     sizes = dict(examples.groupBy("is_laptop").count().collect())
-    if sizes:
-        size = F.when(F.col("is_laptop"), sizes.get(True)).otherwise(sizes.get(False))
-        weighted = examples.withColumns({"label": F.col("is_laptop").cast("double"), "weight": 1 / size})
-        learner = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=15, standardization=False)
-        fit_and_save(learner, weighted, 2**16, path)
-    return bool(sizes)
+    if not sizes:
+        return False
+    size = F.when(F.col("is_laptop"), sizes.get(True)).otherwise(sizes.get(False))
+    weighted = examples.withColumns({"label": F.col("is_laptop").cast("double"), "weight": 1 / size})
+    settings = penalties(sum(sizes.values()), sparsity=0.1, shrinkage=8)
+    learner = LogisticRegression(weightCol="weight", maxIter=25, standardization=False, **settings)
+    vocabulary = fit_vocabulary(examples, _MAX_TITLE_CLUES)
+    PipelineModel([vocabulary, learner.fit(vocabulary.transform(weighted))]).save(path)
+    return True
 
 
 def score_laptops(titles: DataFrame, model: PipelineModel) -> DataFrame:
@@ -49,12 +63,18 @@ def _with_price_clues(offers: DataFrame) -> DataFrame:
 def train_price_model(offers: DataFrame, path: str, max_clues: int = 2048) -> bool:
     """Learn the logarithm of a positive ``price`` from ``name`` and the ``PRICE_FACTORS``; false without examples.
 
-    Up to 4,096 clues Spark solves the ridge regression from its normal equations, in a single pass over the offers.
+    Up to 4,096 clues, Spark fits from the normal equations in a single pass over the offers. A second fit gives
+    little weight to the offers that the first one found far off, which are mostly fantasy prices.
     """
-    examples = _with_price_clues(offers).select("clues", F.log("price").alias("label"))
-    if offers.isEmpty():
+    examples = materialize(_with_price_clues(offers).select("clues", F.log("price").alias("label")))
+    if not (n_examples := examples.count()):
         return False
-    fit_and_save(LinearRegression(regParam=0.0005, standardization=False), examples, max_clues, path)
+    vocabulary = fit_vocabulary(examples, max_clues)
+    learner = LinearRegression(weightCol="weight", **penalties(n_examples, sparsity=0.3, shrinkage=5))
+    evenly = vocabulary.transform(examples).withColumn("weight", F.lit(1.0))
+    miss = (F.col("label") - F.col("prediction")) / _USUAL_LOG_ERROR
+    robustly = learner.fit(evenly).transform(evenly).withColumn("weight", 1 / (1 + miss * miss)).drop("prediction")
+    PipelineModel([vocabulary, learner.fit(robustly)]).save(path)
     return True
 
 
@@ -75,7 +95,9 @@ def _with_cpu_contexts(offers: DataFrame) -> DataFrame:
 
 def train_cpu_model(offers: DataFrame, path: str) -> None:
     """Learn ``cpu`` from ``name``, and save the model."""
-    evidence = _with_cpu_contexts(offers).select(F.col("cpu").alias("answer"), F.explode_outer("contexts").alias("context"))
+    evidence = _with_cpu_contexts(offers).select(
+        F.col("cpu").alias("answer"), F.explode_outer("contexts").alias("context")
+    )
     learn_rules(evidence.withColumn("trust", F.lit(1.0)), path, doubt=4)
 
 

@@ -11,7 +11,16 @@ from cardmill.operators.cleaning import name_of_tagged
 
 SPACY_MODEL = "en_core_web_sm"
 # The Penn Treebank tags of the word classes that describe a product. NLTK's other tags are passed on as they are.
-PENN_TAGS = {"NNP": "PROPN", "NNPS": "PROPN", "CD": "NUM", "NN": "NOUN", "NNS": "NOUN", "JJ": "ADJ", "JJR": "ADJ", "JJS": "ADJ"}
+PENN_TAGS = {
+    "NNP": "PROPN",
+    "NNPS": "PROPN",
+    "CD": "NUM",
+    "NN": "NOUN",
+    "NNS": "NOUN",
+    "JJ": "ADJ",
+    "JJR": "ADJ",
+    "JJS": "ADJ",
+}
 
 _TAGGED = pa.list_(pa.struct({"token": pa.string(), "tag": pa.string()}))
 

@@ -13,6 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmill.operators.sequences import number_all
+from cardmill.workspace import materialize
+
 MAX_RULES = 500_000
 # The trust in contexts that should decide only where no other rule applies.
 LAST_RESORT = 1e-6
@@ -29,14 +32,14 @@ def learn_rules(evidence: DataFrame, path: str, doubt: float = 1.0) -> None:
     A rule's confidence is the share of examples that it gets right, times the ``trust`` in its kind of context.
     ``doubt`` more examples are counted against it, so that a lone example does not outvote a hundred.
     """
-    rules = (
+    rules = materialize(
         evidence.groupBy("context", "trust", "answer")
         .count()
         .groupBy("context", "trust")
         .agg(F.max(F.struct("count", "answer")).alias("best"), F.sum("count").alias("support"))
-        .orderBy(F.desc("support"), "context")
-        .limit(MAX_RULES)
     )
+    if rules.count() > MAX_RULES:
+        rules = number_all(rules, [F.desc("support"), "context"], "rank").where(F.col("rank") <= MAX_RULES)
     confidence = F.col("trust") * F.col("best.count") / (F.col("support") + doubt)
     rules.select("context", confidence.alias("confidence"), "best.answer").write.parquet(path)
 
@@ -54,7 +57,9 @@ def load_rules(spark: SparkSession, path: str) -> Callable[[Column], Column]:
         contexts, answers = shared.value
         cases = rows.flatten()
         surest = np.full(len(cases), -1)
-        np.maximum.at(surest, pc.list_parent_indices(cases).to_numpy(), contexts.get_indexer(cases.flatten().to_numpy()))
+        np.maximum.at(
+            surest, pc.list_parent_indices(cases).to_numpy(), contexts.get_indexer(cases.flatten().to_numpy())
+        )
         offsets = np.concatenate([[0], np.cumsum(rows.value_lengths().fill_null(0))])
         return pa.ListArray.from_arrays(offsets, answers.take(pa.array(surest, mask=surest < 0)))
 

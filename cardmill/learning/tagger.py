@@ -21,6 +21,7 @@ class Tagger:
 
     normalize: Callable[[Column], Column]
     windows: Sequence[Sequence[int]]
+    doubt: float = 1.0
 
     def train(self, sequences: DataFrame, path: str) -> None:
         """Learn from ``tokens`` and their equally long ``tags``, and save the model."""
@@ -30,7 +31,7 @@ class Tagger:
             .select(F.inline(F.arrays_zip("tags", "contexts")))
             .select(F.col("tags").alias("answer"), F.posexplode("contexts").alias("kind", "context"))
         )
-        learn_rules(evidence.withColumn("trust", trust[F.col("kind")]), path)
+        learn_rules(evidence.withColumn("trust", trust[F.col("kind")]), path, self.doubt)
 
     def tag(self, sequences: DataFrame, path: str) -> DataFrame:
         """Add ``tagged``: every ``token`` of ``tokens`` with the saved model's ``tag``."""
@@ -41,7 +42,10 @@ class Tagger:
     def _with_contexts(self, sequences: DataFrame) -> DataFrame:
         def contexts(form: Column, place: Column) -> Column:
             found = [
-                *([F.coalesce(F.get("forms", place + offset), F.lit("")) for offset in window] for window in self.windows),
+                *(
+                    [F.coalesce(F.get("forms", place + offset), F.lit("")) for offset in window]
+                    for window in self.windows
+                ),
                 [F.regexp_replace(form, r"\p{L}+", "a")],
                 [],
             ]

@@ -17,7 +17,9 @@ MAX_INLINE_WORDS = 5_000
 _HAS_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 
 
-def clean_columns(listings: DataFrame, cleaners: Mapping[str, Callable[[Column], Column]] = MONEY_CLEANERS) -> DataFrame:
+def clean_columns(
+    listings: DataFrame, cleaners: Mapping[str, Callable[[Column], Column]] = MONEY_CLEANERS
+) -> DataFrame:
     """Apply a cleaner per text column. Other columns, and those that are numbers already, pass through."""
     texts = {column for column, data_type in listings.dtypes if data_type == "string"}
     return listings.withColumns({column: clean(F.col(column)) for column, clean in cleaners.items() if column in texts})

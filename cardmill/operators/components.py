@@ -26,15 +26,23 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     levels = []
     for level in count():
         drawn = edges.select("a", "b", *(F.xxhash64(end, F.lit(level)).alias(f"draw_{end}") for end in "ab"))
-        merged = drawn.mapInArrow(lambda batches: _local_roots(batches, edges_per_chunk), f"node {node_type}, root {node_type}")
+        merged = drawn.mapInArrow(
+            lambda batches: _local_roots(batches, edges_per_chunk), f"node {node_type}, root {node_type}"
+        )
         local = scratch_table(merged)
-        chosen = local.groupBy("node").agg(F.min_by("root", F.struct(F.xxhash64("root", F.lit(level)), "root")).alias("component"))
+        chosen = local.groupBy("node").agg(
+            F.min_by("root", F.struct(F.xxhash64("root", F.lit(level)), "root")).alias("component")
+        )
         levels.append(chosen)
-        ties = join_lookup(local, chosen, ["node"]).where(F.col("root") != F.col("component")).select("root", "component")
+        ties = (
+            join_lookup(local, chosen, ["node"]).where(F.col("root") != F.col("component")).select("root", "component")
+        )
         ties = scratch_table(ties.distinct())
         if ties.isEmpty():
             break
-        edges = ties.toDF("a", "b").unionByName(ties.toDF("b", "a")).repartitionByRange("a", "b").sortWithinPartitions("a")
+        edges = (
+            ties.toDF("a", "b").unionByName(ties.toDF("b", "a")).repartitionByRange("a", "b").sortWithinPartitions("a")
+        )
 
     labels = levels.pop()
     for finer in reversed(levels):

@@ -56,7 +56,9 @@ class Tag:
         self.opens = not slash
         # Of two attributes with the same name, the first counts.
         self.attributes = found = {key.lower(): a or b or c for key, a, b, c in reversed(_ATTRIBUTE.findall(rest))}
-        self.names = (name, *[f".{word}" for word in set(unescape(found["class"]).split())]) if "class" in found else (name,)
+        self.names = (
+            (name, *[f".{word}" for word in set(unescape(found["class"]).split())]) if "class" in found else (name,)
+        )
         self.hides = "hidden" in found or ("style" in found and bool(_HIDING_STYLE.search(unescape(found["style"]))))
         is_raw = name in ("script", "style")
         self.is_leaf = is_raw or name in VOID_TAGS

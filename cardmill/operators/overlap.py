@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.operators.grouping import join_lookup
+from cardmill.operators.sequences import first_rows
 from cardmill.workspace import scratch_table
 
 SAMPLE_SIZE = 512
@@ -14,37 +15,40 @@ def overlapping_sets(members: DataFrame, name: str, member: str, threshold: floa
     """Pairs ``<name>_a < <name>_b`` of sets whose estimated Jaccard ``overlap`` reaches the threshold.
 
     The estimate comes from theta sketches: exact up to 4,096 members, and with a standard error under 0.01 beyond.
-    Candidates are sets whose samples, the members with the smallest hashes, share at least half of what the
-    threshold suggests. Each sample first gives up its most widespread members, a quarter of the threshold's worth,
-    so that a member of every set does not pair all large sets with each other.
     """
     hashed = scratch_table(members.select(F.col(name).alias("set"), F.xxhash64(member).alias("hash")).distinct())
-    smallest = F.row_number().over(Window.partitionBy("set").orderBy("hash"))
-    samples = hashed.withColumn("place", smallest).where(F.col("place") <= SAMPLE_SIZE).select("set", "hash")
+    sketches = hashed.groupBy("set").agg(F.theta_sketch_agg("hash", SKETCH_BITS))
+    pairs = _candidate_pairs(hashed, threshold)
+    for side in "ab":
+        pairs = join_lookup(pairs, sketches.toDF(side, f"sketch_{side}"), [side])
+    either = F.theta_union("sketch_a", "sketch_b", SKETCH_BITS)
+    both = F.theta_intersection(F.theta_intersection("sketch_a", "sketch_b"), either)
+    estimated = pairs.select("a", "b", F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either))
+    return estimated.toDF(f"{name}_a", f"{name}_b", "overlap").where(F.col("overlap") >= threshold)
+
+
+def _candidate_pairs(hashed: DataFrame, threshold: float) -> DataFrame:
+    """Sets ``a < b`` whose samples, the members with the smallest hashes, share enough to be worth an estimate.
+
+    A similar pair shares about ``threshold`` of each sample. So each sample can spare a few members and still meet
+    its partners, and it spares the most widespread: a member of every set does not pair all sets with each other.
+    """
+    samples = first_rows(hashed, ["set"], ["hash"], SAMPLE_SIZE)
     popularity = samples.groupBy("hash").agg(F.count("set").alias("n_sets"))
     in_sample = Window.partitionBy("set")
-    probes = (
+    n_spared = F.least(F.ceil(F.col("n_shared") - 1e-9) - 1, 3 + F.col("n_shared") / 4)
+    probes = scratch_table(
         join_lookup(samples, popularity, ["hash"])
-        .withColumn("size", F.count("*").over(in_sample))
+        .withColumn("n_shared", F.count("*").over(in_sample) * threshold)
         .withColumn("place", F.row_number().over(in_sample.orderBy(F.desc("n_sets"), "hash")))
-        .where((F.col("place") > F.col("size") * threshold / 4) & (F.col("n_sets") > 1))
-        .select("hash", "set", "size")
+        .where((F.col("place") > n_spared) & (F.col("n_sets") > 1))
+        .select("hash", "set", (F.col("n_shared") * 0.75 - n_spared).alias("n_needed"))
     )
-    first, second = f"{name}_a", f"{name}_b"
-    probes = scratch_table(probes)
-    candidates = (
-        probes.toDF("hash", first, "size_a")
-        .join(probes.toDF("hash", second, "size_b"), "hash")
-        .where(F.col(first) < F.col(second))
-        .groupBy(first, second, F.greatest("size_a", "size_b").alias("size"))
+    return (
+        probes.toDF("hash", "a", "needed_a")
+        .join(probes.toDF("hash", "b", "needed_b"), "hash")
+        .where(F.col("a") < F.col("b"))
+        .groupBy("a", "b", F.greatest("needed_a", "needed_b").alias("n_needed"))
         .count()
-        .where(F.col("count") >= F.col("size") * threshold / 2)
+        .where(F.col("count") >= F.col("n_needed"))
     )
-
-    sketches = hashed.groupBy("set").agg(F.theta_sketch_agg("hash", SKETCH_BITS))
-    sketched = join_lookup(candidates, sketches.toDF(first, "sketch_a"), [first])
-    sketched = join_lookup(sketched, sketches.toDF(second, "sketch_b"), [second])
-    either = F.theta_union("sketch_a", "sketch_b", SKETCH_BITS)
-    both = F.theta_intersection(F.theta_intersection("sketch_a", "sketch_b"), either)
-    overlap = (F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)).alias("overlap")
-    return sketched.select(first, second, overlap).where(F.col("overlap") >= threshold)

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from cardmill.operators.markup import ANY_ELEMENT, WHOLE_PAGE, Page, TagCache, parse_selector
+from cardmill.workspace import spread
 
 CARD_SELECTOR = "li.s-item"
 
@@ -36,7 +37,9 @@ def _matcher(selector: str, visible_only: bool) -> Callable[[Page, int], list[in
 
 def _from_first(selector: str, visible_only: bool, read: Callable[[Page, int], str | None], missing=None) -> Reading:
     matches = _matcher(selector, visible_only)
-    return Reading(pa.string(), lambda page, scope: read(page, found[0]) if (found := matches(page, scope)) else missing)
+    return Reading(
+        pa.string(), lambda page, scope: read(page, found[0]) if (found := matches(page, scope)) else missing
+    )
 
 
 def match_count(selector: str, *, visible_only: bool = False) -> Reading:
@@ -150,7 +153,7 @@ def parse_pages(
             yield pa.RecordBatch.from_arrays(columns, names=[*kept.schema.names, *added.names])
 
     schema = StructType([*pages.drop("html").schema.fields, *from_arrow_type(added).fields])
-    return pages.mapInArrow(parse, schema)
+    return spread(pages).mapInArrow(parse, schema)
 
 
 def explode_cards(parsed: DataFrame, *page_columns: str) -> DataFrame:

@@ -14,7 +14,8 @@ ACCESSORIES = r"adapter|bag|battery|board|charger|dock|hinges?|keyboard cover|sl
 BUNDLING_WORDS = r"with|without|no|new|and|[+&]"
 
 _NAME = r"\p{L}[\p{L}'-]*+"
-_MODEL = rf"(?<![^ \p{{P}}])(?:({_NAME}) )?({_NAME}) (?!{COMPONENT_CODES})(\p{{L}}{{1,3}}[0-9]{{1,5}}\p{{L}}{{0,2}})(?![\p{{L}}\p{{N}}…]|\.[0-9])"
+_CODE = rf"(?!{COMPONENT_CODES})" + r"\p{L}{1,3}[0-9]{1,5}\p{L}{0,2}(?![\p{L}\p{N}…]|\.[0-9])"
+_MODEL = rf"(?<![^ \p{{P}}])(?:({_NAME}) )?({_NAME}) ({_CODE})"
 
 
 def with_models(offers: DataFrame) -> DataFrame:

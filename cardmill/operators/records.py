@@ -84,7 +84,9 @@ def records(parsed: DataFrame, *page_columns: str, fields: Iterable[Field] = FIE
 
 def tidy_matches(cards: DataFrame, fields: Iterable[Field] = FIELDS) -> DataFrame:
     """Apply each field's ``tidy`` to the texts of its matches."""
-    return cards.withColumns({field.name: _each(F.col(field.name), field.tidy) for field in fields if not field.attribute})
+    return cards.withColumns(
+        {field.name: _each(F.col(field.name), field.tidy) for field in fields if not field.attribute}
+    )
 
 
 def _each(texts: Column, tidy: Callable[[Column], Column]) -> Column:
@@ -135,7 +137,9 @@ def page_fields(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
             "first_href": first_attribute(selector, "href"),
         }
         readings.update({f"{name}_{number}": reading for name, reading in wanted.items()})
-        per_field.append(F.struct(F.lit(field).alias("field"), *(F.col(f"{name}_{number}").alias(name) for name in wanted)))
+        per_field.append(
+            F.struct(F.lit(field).alias("field"), *(F.col(f"{name}_{number}").alias(name) for name in wanted))
+        )
     found = parse_pages(pages, readings).select(*pages.drop("html").columns, F.inline(F.array(*per_field)))
     return found.withColumn("texts", F.transform("texts", strip))
 

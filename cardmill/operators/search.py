@@ -76,9 +76,19 @@ def passes_facets(facets: Mapping[str, Sequence[str] | Column]) -> Column:
     return reduce(and_, (passes_facet(F.col(facet), labels) for facet, labels in facets.items()), F.lit(True))
 
 
-def search(listings: DataFrame, query: str, facets: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The listings whose ``name`` holds the keywords and that pass the facets."""
-    return listings.where(passes_facets(facets) & has_keywords(F.col("name"), query))
+def filter_facets(rows: DataFrame, facets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The rows that pass those of the facets for which they have a column."""
+    return rows.where(passes_facets({facet: labels for facet, labels in facets.items() if facet in rows.columns}))
+
+
+def search(cards: DataFrame, attributes: DataFrame, query: str, facets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The cards whose ``name`` holds the keywords and that pass the facets, with their attributes.
+
+    Both sides are filtered before they meet; the last filter drops cards that lack the attributes it asks for.
+    """
+    candidates = filter_facets(cards, facets).where(has_keywords(F.col("name"), query))
+    described = with_attributes(candidates, filter_facets(attributes, facets), "ram", "screen_size", "cpu", "listed_at")
+    return filter_facets(described, facets)
 
 
 def sort_key(order: str) -> Column:
@@ -107,7 +117,7 @@ def top_by_orders(listings: DataFrame, orders: Sequence[str], n: int, ties: Sequ
 
 
 def rank_saved_searches(crawls: DataFrame, texts: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Apply every run's own keywords, page limit, facets and sort order to its cards, giving each kept card a ``rank``."""
+    """Apply every run's own keywords, page limit, facets and sort order to its cards, and ``rank`` those kept."""
     searches = saved_searches(crawls).where(F.col("price_order").isin(*options.SORT_ORDERS))
     # What a card shows is tested first, so that only the keys and amounts of the survivors go on to the attributes.
     shown = join_lookup(texts, searches, ["crawl_id"]).where(
@@ -132,7 +142,9 @@ def count_facets(listings: DataFrame, facets: Mapping[str, Sequence[str]]) -> Da
             F.lit(facet).alias("facet"),
             F.col(facet).alias("value"),
             F.col(facet).isin(*facets[facet]).alias("selected"),
-            reduce(and_, (F.col(f"passes_{other}") for other in facets if other != facet), F.lit(True)).alias("available"),
+            reduce(
+                and_, (F.col(f"passes_{other}") for other in facets if other != facet), F.lit(True)
+            ).alias("available"),
         )
         for facet in facets
     )

@@ -27,7 +27,9 @@ def learn_selectors(fetches: DataFrame, fields: Sequence[Field] = FIELDS, min_ag
     selectors = {field.name: field.selector for field in fields if not field.attribute}
     cards = scratch_table(_dissect(fetches, selectors))
     known = cards.select("item_no", F.explode("shown").alias("field", "value")).dropna().distinct()
-    elements = cards.select(*_CARD, "fetched_at", "item_no", "missing", F.posexplode("elements").alias("place", "element"))
+    elements = cards.select(
+        *_CARD, "fetched_at", "item_no", "missing", F.posexplode("elements").alias("place", "element")
+    )
     elements = elements.select("*", "element.*").drop("element")
     tried = scratch_table(
         join_lookup(elements, scratch_table(_candidates(cards, elements)), ["classes", "outer_classes"])
@@ -79,7 +81,9 @@ def _dissect(fetches: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
         *_CARD,
         "fetched_at",
         item_number(F.col("url")).alias("item_no"),
-        F.map_from_arrays(F.lit(list(selectors)), F.array(*(strip(F.get(name, 0)) for name in selectors))).alias("shown"),
+        F.map_from_arrays(
+            F.lit(list(selectors)), F.array(*(strip(F.get(name, 0)) for name in selectors))
+        ).alias("shown"),
         F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in selectors))).alias("missing"),
         F.transform(F.filter("elements", can_hold_a_field), within_card).alias("elements"),
     )

@@ -8,10 +8,10 @@ time would move their borders.
 Orders are lists of column names, all ascending with nulls first.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardmill.operators.grouping import join_lookup
@@ -25,21 +25,26 @@ class Fold:
     """An aggregate that can be computed piece by piece: over a frame, over a whole slice, and across both."""
 
     value: Column
-    running: Callable[[Column], Column]
+    running: Callable[[Column, WindowSpec], Column]
     of_slice: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
 
 
 def total_of(value: Column) -> Fold:
     """The sum of the earlier values; 0 for a group's first row."""
-    return Fold(value, F.sum, lambda value, _: F.sum(value), lambda old, new: F.zeroifnull(old) + F.zeroifnull(new))
+    return Fold(
+        value,
+        lambda value, frame: F.zeroifnull(F.sum(value).over(frame)),
+        lambda value, _: F.sum(value),
+        lambda old, new: F.zeroifnull(old) + new,
+    )
 
 
 def last_of(value: Column) -> Fold:
     """The last earlier value that is not null."""
     return Fold(
         value,
-        lambda value: F.last(value, ignorenulls=True),
+        lambda value, frame: F.last(value, ignorenulls=True).over(frame),
         lambda value, position: F.max_by(value, F.when(value.isNotNull(), position)),
         lambda old, new: F.coalesce(new, old),
     )
@@ -49,7 +54,7 @@ def first_of(value: Column) -> Fold:
     """The first earlier value that is not null."""
     return Fold(
         value,
-        lambda value: F.first(value, ignorenulls=True),
+        lambda value, frame: F.first(value, ignorenulls=True).over(frame),
         lambda value, position: F.min_by(value, F.when(value.isNotNull(), position)),
         lambda old, new: F.coalesce(old, new),
     )
@@ -76,24 +81,34 @@ class OrderedGroups:
         """Add columns that fold a value over the earlier rows of each row's group."""
         slice_key = [*self.group, _SLICE]
         in_slice = Window.partitionBy(*slice_key).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
-        own = self.sliced.withColumns({name: fold.running(fold.value).over(in_slice) for name, fold in folds.items()})
+        own = self.sliced.withColumns({name: fold.running(fold.value, in_slice) for name, fold in folds.items()})
+        if self.sliced.rdd.getNumPartitions() <= 1:
+            return replace(self, sliced=own)
 
+        joined = join_lookup(own, self._carried(folds), slice_key, "left")
+        whole = {name: fold.combine(F.col(f"_{name}"), F.col(name)) for name, fold in folds.items()}
+        return replace(self, sliced=joined.withColumns(whole).select(own.columns))
+
+    def _carried(self, folds: Mapping[str, Fold]) -> DataFrame:
+        """The folds over a group's earlier slices, for each slice into which a group continues.
+
+        Only a slice's first group can do that, so both broadcasts hold at most one row per partition.
+        """
+        first_groups = self.sliced.groupBy(_SLICE).agg(F.min(F.struct(*self.group)).alias("first")).select("first.*")
         position = F.struct(*self.order)
         earlier_slices = Window.partitionBy(*self.group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            self.sliced.groupBy(*slice_key)
+        return F.broadcast(
+            join_lookup(self.sliced, F.broadcast(first_groups), self.group, "left_semi")
+            .groupBy(*self.group, _SLICE)
             .agg(*(fold.of_slice(fold.value, position).alias(name) for name, fold in folds.items()))
             .select(
-                *slice_key,
+                *self.group,
+                _SLICE,
                 (F.count("*").over(earlier_slices) > 0).alias("_continues"),
-                *(fold.running(F.col(name)).over(earlier_slices).alias(f"_{name}") for name, fold in folds.items()),
+                *(fold.running(F.col(name), earlier_slices).alias(f"_{name}") for name, fold in folds.items()),
             )
             .where("_continues")
         )
-        # Only one group can continue into a slice, so the broadcast holds at most one row per partition.
-        joined = join_lookup(own, F.broadcast(carried), slice_key, "left")
-        whole = {name: fold.combine(F.col(f"_{name}"), F.col(name)) for name, fold in folds.items()}
-        return replace(self, sliced=joined.withColumns(whole).select(own.columns))
 
 
 def ordered_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:

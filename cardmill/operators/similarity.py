@@ -51,13 +51,17 @@ def cheaper_alternatives(offers: DataFrame, threshold: float = 0.7, crowd: int =
         prefixes = scratch_table(_rarest_words(many, kinds, threshold))
         still_open = prefixes.join(by_leader, "kind", "left_anti")
         pairs = pairs.unionByName(_pair(still_open.where("in_core"), prefixes, "bucket", "word"))
-        pairs = pairs.unionByName(_pair(still_open.where(~F.col("in_core")), prefixes.where("in_core"), "bucket", "word"))
+        pairs = pairs.unionByName(
+            _pair(still_open.where(~F.col("in_core")), prefixes.where("in_core"), "bucket", "word")
+        )
 
     answers = kinds.join(by_leader.unionByName(_verify(pairs, kinds, threshold)), "kind", "left")
     of_own_kind = F.struct(F.lit(1.0).alias("similarity"), "cheapest.other_price", "cheapest.other_item")
     return (
         join_lookup(worded, answers, ["condition", "wording"], "left")
-        .withColumn("found", F.when(F.col("price") > F.col("cheapest.other_price"), of_own_kind).otherwise(F.col("found")))
+        .withColumn(
+            "found", F.when(F.col("price") > F.col("cheapest.other_price"), of_own_kind).otherwise(F.col("found"))
+        )
         .select("item_no", "price", "found.other_item", "found.other_price", "found.similarity")
     )
 
@@ -76,10 +80,14 @@ def _with_signatures(kinds: DataFrame, threshold: float, n_offers: int) -> DataF
         hashes, offsets = word_hashes.flatten().to_numpy().view(np.uint64), word_hashes.offsets.to_numpy()
         starts = offsets[:-1] - offsets[0]
         bands = [sum(np.minimum.reduceat(hashes * factor, starts) for factor in band) for band in multipliers]
-        return pa.ListArray.from_arrays(np.arange(len(offsets)) * n_bands, np.column_stack(bands).ravel().view(np.int64))
+        return pa.ListArray.from_arrays(
+            np.arange(len(offsets)) * n_bands, np.column_stack(bands).ravel().view(np.int64)
+        )
 
     # Hashing the condition into every word keeps different conditions in different buckets.
-    hashed = kinds.withColumn("hashes", F.transform(F.split("wording", " "), lambda word: F.xxhash64("condition", word)))
+    hashed = kinds.withColumn(
+        "hashes", F.transform(F.split("wording", " "), lambda word: F.xxhash64("condition", word))
+    )
     bits = F.expr("aggregate(hashes, 0L, (bits, hash) -> bits | shiftleft(1L, int(hash & 63)))")
     return hashed.withColumns(
         {
@@ -132,7 +140,9 @@ def _verify(candidates: DataFrame, kinds: DataFrame, threshold: float) -> DataFr
     may_be_similar = F.bit_count(F.col("bits").bitwiseXOR(F.col("rival_bits"))) <= most_unshared
     pairs = candidates.where((F.col("rival_cents") < F.col("cents")) & may_be_similar).select("kind", "rival_kind")
 
-    rivals = kinds.select("kind", "wording", "size", "cheapest").toDF("rival_kind", "rival_wording", "rival_size", "offer")
+    rivals = kinds.select("kind", "wording", "size", "cheapest").toDF(
+        "rival_kind", "rival_wording", "rival_size", "offer"
+    )
     shared = F.size(F.array_intersect(F.split("wording", " "), F.split("rival_wording", " ")))
     return (
         join_lookup(pairs.distinct(), rivals, ["rival_kind"])

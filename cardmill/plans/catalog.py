@@ -22,7 +22,22 @@ from cardmill.plans import (
     titles,
 )
 
-_MODULES = (scraping, pages, extraction, cleaning, titles, search, sheets, loading, replays, monitoring, market, matching, estimates, models)
+_MODULES = (
+    scraping,
+    pages,
+    extraction,
+    cleaning,
+    titles,
+    search,
+    sheets,
+    loading,
+    replays,
+    monitoring,
+    market,
+    matching,
+    estimates,
+    models,
+)
 
 
 def _is_job(name: str, member: object) -> bool:

@@ -16,7 +16,7 @@ from cardmill.operators.offers import distinct_cards
 from cardmill.options import DEFAULTS
 from cardmill.sources.schemas import CARD_KEY, RECORD_FIELDS
 from cardmill.sources.tables import read_table, write_table
-from cardmill.workspace import output_folder
+from cardmill.workspace import output_folder, spread
 
 
 def clean_records(
@@ -26,7 +26,7 @@ def clean_records(
     cleaners: Mapping[str, Callable[[Column], Column]] = MONEY_CLEANERS,
 ) -> DataFrame:
     """Write the stored card texts, row for row, as typed ``listings`` with numeric money and tidied titles."""
-    texts = read_table(spark, data_dir, "listing_texts", spread=True).select(*CARD_KEY, *RECORD_FIELDS)
+    texts = spread(read_table(spark, data_dir, "listing_texts").select(*CARD_KEY, *RECORD_FIELDS))
     listings = clean_listings(texts, read_table(spark, data_dir, "lexicon"), cleaners)
     return write_table(listings, f"{output_folder(spark, out_dir, 'clean-records')}/listings")
 
@@ -65,7 +65,9 @@ def clean_time_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn auction countdowns into hours left and an end time, in UTC and on the clock of the run's time zone."""
     auctions = read_table(spark, data_dir, "listing_texts").where(F.col("time_left").isNotNull())
     countdowns = distinct_cards(auctions, "seen_at", seconds_left(F.col("time_left")).alias("seconds"))
-    zones = read_table(spark, data_dir, "crawls").select("crawl_id", "time_zone", known_zone(F.col("time_zone")).alias("zone"))
+    zones = read_table(spark, data_dir, "crawls").select(
+        "crawl_id", "time_zone", known_zone(F.col("time_zone")).alias("zone")
+    )
     zone = F.when(F.col("time_zone").isNull(), DEFAULTS.time_zone).otherwise(F.col("zone"))
     ends_at = plus_seconds(F.col("seen_at"), F.col("seconds"))
     return join_lookup(countdowns, zones, ["crawl_id"], "left").select(
@@ -94,10 +96,14 @@ def decimal_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.unionByName(documents)
 
 
-def first_entity(spark: SparkSession, data_dir: str, patterns: Mapping[str, Sequence[str]] = ENTITY_PATTERNS) -> DataFrame:
+def first_entity(
+    spark: SparkSession, data_dir: str, patterns: Mapping[str, Sequence[str]] = ENTITY_PATTERNS
+) -> DataFrame:
     """Find each label's first hit in the hand-marked card texts by rule, and say whether the marks agree."""
     text = F.col("text")
-    hits = (F.struct(F.lit(label).alias("label"), leftmost_hit(text, patterns[label]).alias("entity")) for label in patterns)
-    found = read_table(spark, data_dir, "tagged_cards").select("card_id", "text", "entities", F.inline(F.array(*hits)))
+    hits = (
+        F.struct(F.lit(label).alias("label"), leftmost_hit(text, patterns[label]).alias("entity")) for label in patterns
+    )
+    found = spread(read_table(spark, data_dir, "tagged_cards")).select("*", F.inline(F.array(*hits)))
     agrees = F.col("entity").eqNullSafe(marked_text(text, F.col("entities"), F.col("label")))
     return found.select("card_id", "label", "entity", F.when(F.col("entities").isNotNull(), agrees).alias("correct"))

@@ -11,7 +11,15 @@ from cardmill.functions.text import MISSING, decimal_numbers, strip
 from cardmill.operators import parsing
 from cardmill.operators.markup import parse_selector
 from cardmill.operators.parsing import explode_cards, parse_pages
-from cardmill.operators.records import FALLBACK_PATTERNS, FIELDS, SELECTORS, Field, page_fields, record_readings, records
+from cardmill.operators.records import (
+    FALLBACK_PATTERNS,
+    FIELDS,
+    SELECTORS,
+    Field,
+    page_fields,
+    record_readings,
+    records,
+)
 from cardmill.sources.schemas import PAGE_KEY
 from cardmill.sources.tables import read_table
 
@@ -19,7 +27,7 @@ ARTICLE_FIELDS = {"heading": "article h1", "menu": "nav li a", "advert": "div.ad
 
 
 def _markup(spark: SparkSession, data_dir: str, table: str = "listing_pages") -> DataFrame:
-    return read_table(spark, data_dir, table, spread=True).select("page_id", "html")
+    return read_table(spark, data_dir, table).select("page_id", "html")
 
 
 def _cards(spark: SparkSession, data_dir: str, **readings: parsing.Reading) -> DataFrame:
@@ -28,7 +36,7 @@ def _cards(spark: SparkSession, data_dir: str, **readings: parsing.Reading) -> D
 
 def explode_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every fetch into one row per card, visible or not, with the card's plain text."""
-    fetches = read_table(spark, data_dir, "listing_pages", spread=True).select("page_id", *PAGE_KEY, "html")
+    fetches = read_table(spark, data_dir, "listing_pages").select("page_id", *PAGE_KEY, "html")
     return explode_cards(parse_pages(fetches, per_card={"text": parsing.plain_text()}), "page_id", *PAGE_KEY)
 
 
@@ -69,7 +77,9 @@ def shipping_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.select("page_id", "pos", loose_shipping_amounts(F.col("texts")).alias("amounts"))
 
 
-def select_custom_fields(spark: SparkSession, data_dir: str, selectors: Mapping[str, str] = ARTICLE_FIELDS) -> DataFrame:
+def select_custom_fields(
+    spark: SparkSession, data_dir: str, selectors: Mapping[str, str] = ARTICLE_FIELDS
+) -> DataFrame:
     """Extract the caller's own fields from any web pages. Unsupported selectors are rejected before reading."""
     for selector in selectors.values():
         parse_selector(selector)
@@ -79,7 +89,9 @@ def select_custom_fields(spark: SparkSession, data_dir: str, selectors: Mapping[
 def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce result pages and other web pages to their plain text, without scripts, styles and comments."""
     results, others = (
-        _markup(spark, data_dir, table).select(F.lit(table).alias("source"), "*") for table in ("listing_pages", "pages")
+        _markup(spark, data_dir, table).select(
+            F.lit(table).alias("source"), "*"
+        ) for table in ("listing_pages", "pages")
     )
     pages = results.unionByName(others).withColumn("has_html", F.col("html").isNotNull())
     parsed = parse_pages(pages, {"text": parsing.plain_text()})

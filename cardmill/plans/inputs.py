@@ -2,12 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cardmill.operators.offers import current_offers, with_amounts, with_attributes
+from cardmill.sources.schemas import FETCH_ORDER, PAGE_KEY
 from cardmill.sources.tables import read_table
 
 
+def read_fetches(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
+    """Every fetch with its page, what orders it among the page's fetches, the given columns and ``html``."""
+    return read_table(spark, data_dir, "listing_pages").select(*PAGE_KEY, *FETCH_ORDER, *columns, "html")
+
+
 def read_offers(spark: SparkSession, data_dir: str, fields: Sequence[str], attributes: Sequence[str] = ()) -> DataFrame:
     """Each item's current offer with the named card fields, money as numbers, and the named attributes."""
     offers = with_amounts(current_offers(read_table(spark, data_dir, "listing_texts"), *fields))

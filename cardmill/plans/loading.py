@@ -61,7 +61,7 @@ def replace_refetched_pages(
 ) -> DataFrame:
     """Build a card table in which a newer fetch of a page replaces all of the page's cards."""
     table = LatestCards(spark, new_output_folder(spark, out_dir, "latest-cards"))
-    cards = _merge_history(table, read_table(spark, data_dir, "listing_pages", spread=True), n_batches)
+    cards = _merge_history(table, read_table(spark, data_dir, "listing_pages"), n_batches)
     return cards.select(*CARD_KEY, "page_id", "name", "price", "url")
 
 
@@ -74,7 +74,7 @@ def resume_page_load(
     with that batch and finishes, and a third, given everything again, finds nothing to do.
     """
     folder = new_output_folder(spark, out_dir, "page-load")
-    fetches = read_table(spark, data_dir, "listing_pages", spread=True)
+    fetches = read_table(spark, data_dir, "listing_pages")
     batches, stop = arrival_batches(fetches, n_batches), n_batches // 2
 
     interrupted = PageLoader(spark, folder)
@@ -96,7 +96,7 @@ def backfill_new_selectors(
 ) -> DataFrame:
     """Store all cards with the standard selectors, then fill the gaps that a site change left with new ones."""
     listings = RepairableListings(spark, new_output_folder(spark, out_dir, "backfill"))
-    fetches = read_table(spark, data_dir, "listing_pages", spread=True)
+    fetches = read_table(spark, data_dir, "listing_pages")
     listings.load(fetches)
     listings.backfill(fetches, selectors)
     return listings.read().select("page_id", "pos", *selectors, "n_filled")

@@ -13,11 +13,11 @@ from cardmill.operators.offers import distinct_cards, with_amounts, with_items
 from cardmill.operators.pagination import last_fetches
 from cardmill.operators.parsing import parse_pages
 from cardmill.operators.records import fields_named, shown_readings
+from cardmill.operators.search import passes_facets
 from cardmill.operators.sequences import first_rows
 from cardmill.operators.trimming import clip_outliers
 from cardmill.options import CONDITIONS, DEFAULTS
-from cardmill.operators.search import passes_facets
-from cardmill.plans.inputs import read_offers
+from cardmill.plans.inputs import read_fetches, read_offers
 from cardmill.sources.schemas import FETCH_ORDER, PAGE_KEY, TIME_ORDER
 from cardmill.sources.tables import read_table
 from cardmill.workspace import materialize
@@ -27,9 +27,14 @@ CONFIGURATION = ("cpu", "ram", "condition")
 
 def price_by_configuration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise current prices by processor, memory and condition, with subtotals marked ``ALL``."""
-    offers = read_offers(spark, data_dir, ["price", "condition"], ["cpu", "ram"]).select(*CONFIGURATION, "price").dropna()
+    offers = (
+        read_offers(spark, data_dir, ["price", "condition"], ["cpu", "ram"]).select(*CONFIGURATION, "price").dropna()
+    )
     levelled = offers.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(len(CONFIGURATION)))))
-    labels = {label: F.when(F.col("level") > place, F.col(label)).otherwise("ALL") for place, label in enumerate(CONFIGURATION)}
+    labels = {
+        label: F.when(F.col("level") > place, F.col(label)).otherwise("ALL")
+        for place, label in enumerate(CONFIGURATION)
+    }
     return describe_values(levelled.withColumns(labels), ["level", *CONFIGURATION], "price").select(
         "level",
         *CONFIGURATION,
@@ -102,7 +107,9 @@ def seller_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = describe_values(cards, ["seller_name"], "price", counts={"n_free": F.col("shipping_cost") == 0})
     most_frequent = F.when(F.col("condition").isNotNull(), F.struct(-F.col("count"), "condition"))
     ranges = (
-        cards.groupingSets([["seller_name", "item_no"], ["seller_name", "condition"]], "seller_name", "item_no", "condition")
+        cards.groupingSets(
+            [["seller_name", "item_no"], ["seller_name", "condition"]], "seller_name", "item_no", "condition"
+        )
         .count()
         .groupBy("seller_name")
         .agg(F.count("item_no").alias("n_items"), F.min_by("condition", most_frequent).alias("top_condition"))
@@ -139,7 +146,9 @@ def shipping_by_destination(spark: SparkSession, data_dir: str, home: str = DEFA
     """Compare shipping charges between destinations, including the surcharge over ``home`` on the same items."""
     texts = with_amounts(read_table(spark, data_dir, "listing_texts"))
     cards = distinct_cards(texts, item_number(F.col("url")).alias("item_no"), "shipping_cost")
-    countries = read_table(spark, data_dir, "crawls").select("crawl_id", "country").fillna({"country": DEFAULTS.country})
+    countries = (
+        read_table(spark, data_dir, "crawls").select("crawl_id", "country").fillna({"country": DEFAULTS.country})
+    )
     charge = F.col("shipping_cost")
     tallies = {
         "n_cards": F.count("*"),
@@ -182,15 +191,21 @@ def weekly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
         latest_by(weekly, ["item_no", "week"], TIME_ORDER)
         .withColumn("log_change", log_change)
         .groupBy("week")
-        .agg(F.count("*").alias("n_items"), F.count("log_change").alias("n_matched"), F.avg("log_change").alias("log_ratio"))
+        .agg(
+            F.count("*").alias("n_items"),
+            F.count("log_change").alias("n_matched"),
+            F.avg("log_change").alias("log_ratio"),
+        )
     )
     price_index = 100 * F.exp(F.sum(F.zeroifnull("log_ratio")).over(Window.orderBy("week")))
-    return weeks.select("week", "n_items", "n_matched", F.exp("log_ratio").alias("ratio"), price_index.alias("price_index"))
+    return weeks.select(
+        "week", "n_items", "n_matched", F.exp("log_ratio").alias("ratio"), price_index.alias("price_index")
+    )
 
 
 def category_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll up page, card and price figures along the category paths of the pages' last fetches."""
-    fetches = read_table(spark, data_dir, "listing_pages", spread=True).select(*PAGE_KEY, *FETCH_ORDER, "category_path", "html")
+    fetches = read_fetches(spark, data_dir, "category_path")
     parsed = parse_pages(fetches, per_card=shown_readings(fields_named("price")))
     priced = parsed.withColumn("prices", F.array_compact(F.transform("cards.price", dollar_price)))
     per_fetch = priced.select(

@@ -47,4 +47,4 @@ def group_product_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a site change, learn replacement selectors for broken fields from items seen under both layouts."""
-    return learn_selectors(read_table(spark, data_dir, "listing_pages", spread=True))
+    return learn_selectors(read_table(spark, data_dir, "listing_pages"))

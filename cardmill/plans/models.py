@@ -24,11 +24,18 @@ from cardmill.learning.offers import (
 )
 from cardmill.learning.pretrained import installed_engines, tag_with_engine
 from cardmill.learning.tagger import TITLE_TAGGER, clean_titles, has_usable_tags
-from cardmill.operators.parsing import ELEMENT_DETAILS, displayed_text, explode_cards, inner_elements, match_count, parse_pages
+from cardmill.operators.parsing import (
+    ELEMENT_DETAILS,
+    displayed_text,
+    explode_cards,
+    inner_elements,
+    match_count,
+    parse_pages,
+)
 from cardmill.operators.records import SELECTORS
 from cardmill.plans.inputs import read_offers
 from cardmill.sources.tables import read_table, write_table
-from cardmill.workspace import materialize, output_folder
+from cardmill.workspace import materialize, output_folder, spread
 
 logger = logging.getLogger(__name__)
 
@@ -50,15 +57,19 @@ def _all_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.unionByName(read_table(spark, data_dir, "tagged_titles").select("title")).dropna().distinct()
 
 
-def _offers_split_by_time(spark: SparkSession, data_dir: str, fields: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    """Current offers, with those of the last two weeks ``held_out``, as a model in use is always asked about later ones."""
+def _offers_split_by_time(
+    spark: SparkSession, data_dir: str, fields: Sequence[str], attributes: Sequence[str]
+) -> DataFrame:
+    """Current offers, with those of the last two weeks ``held_out``, as models are always asked about later ones."""
     newest = read_table(spark, data_dir, "listing_texts").select(F.max("seen_at")).scalar()
     held_out = (F.col("seen_at") > newest - F.lit(HELD_OUT_PERIOD)).alias("held_out")
-    return materialize(read_offers(spark, data_dir, fields, attributes).select("item_no", held_out, *fields, *attributes))
+    return materialize(
+        read_offers(spark, data_dir, fields, attributes).select("item_no", held_out, *fields, *attributes)
+    )
 
 
 def _train_title_tagger(spark: SparkSession, data_dir: str, path: str) -> None:
-    titles = read_table(spark, data_dir, "tagged_titles", spread=True)
+    titles = spread(read_table(spark, data_dir, "tagged_titles"))
     TITLE_TAGGER.train(titles.where(~F.col("held_out") & has_usable_tags()), path)
 
 
@@ -67,14 +78,14 @@ def _is_marked() -> Column:
 
 
 def _train_card_tagger(spark: SparkSession, data_dir: str, path: str) -> None:
-    cards = read_table(spark, data_dir, "tagged_cards", spread=True)
+    cards = spread(read_table(spark, data_dir, "tagged_cards"))
     train_entity_model(cards.where(~F.col("held_out") & _is_marked()), path)
 
 
 def learn_token_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train a part-of-speech tagger on hand-tagged titles and tag them all. Misfitting tags go to ``set_aside``."""
     out_dir = output_folder(spark, out_dir, "token-tags")
-    titles = read_table(spark, data_dir, "tagged_titles", spread=True)
+    titles = spread(read_table(spark, data_dir, "tagged_titles"))
     write_table(titles.where(~has_usable_tags()), f"{out_dir}/set_aside")
     _train_title_tagger(spark, data_dir, f"{out_dir}/model")
 
@@ -117,10 +128,12 @@ def learn_card_entities(spark: SparkSession, data_dir: str, out_dir: str | None
     """Learn to find price, shipping cost and condition in card texts, unfooled by old prices and title words."""
     out_dir = output_folder(spark, out_dir, "card-entities")
     _train_card_tagger(spark, data_dir, f"{out_dir}/model")
-    cards = read_table(spark, data_dir, "tagged_cards", spread=True)
+    cards = spread(read_table(spark, data_dir, "tagged_cards"))
     agrees = F.col("entity").eqNullSafe(marked_text(F.col("text"), F.col("entities"), F.col("label")))
     is_right = F.when(F.col("held_out") & _is_marked(), agrees).alias("is_right")
-    found = materialize(find_entities(cards, f"{out_dir}/model").select("card_id", "label", "held_out", "entity", is_right))
+    found = materialize(
+        find_entities(cards, f"{out_dir}/model").select("card_id", "label", "held_out", "entity", is_right)
+    )
     _report(found.where(F.col("is_right").isNotNull()).groupBy("label").agg(*_accuracy(F.col("is_right"))), out_dir)
     return found.drop("is_right")
 
@@ -137,7 +150,7 @@ def pretrained_entity_fallback(spark: SparkSession, data_dir: str, model_path: s
         _train_card_tagger(spark, data_dir, model_path)
     readings = {field: match_count(SELECTORS[field]) for field in FIELD_LABELS}
     readings |= {"text": displayed_text(), "html": ELEMENT_DETAILS["source"]}
-    fetches = read_table(spark, data_dir, "listing_pages", spread=True).select("page_id", "html")
+    fetches = read_table(spark, data_dir, "listing_pages").select("page_id", "html")
     missing = F.array_compact(F.array(*(F.when(F.col(field) == 0, field) for field in FIELD_LABELS))).alias("missing")
     cards = explode_cards(parse_pages(fetches, per_card=readings), "page_id")
     broken = cards.select("page_id", "pos", "text", "html", missing).where(F.size("missing") > 0)
@@ -158,13 +171,15 @@ def _holder(elements: Column, entity: Column) -> Column:
     def squeezed(text: Column) -> Column:
         return F.regexp_replace(text, r"(?U)\s+", "")
 
-    holders = F.filter(elements, lambda element: element["visible"] & squeezed(element["displayed_text"]).contains(squeezed(entity)))
+    holders = F.filter(
+        elements, lambda element: element["visible"] & squeezed(element["displayed_text"]).contains(squeezed(entity))
+    )
     sized = F.transform(holders["source"], lambda source: F.struct(F.length(source), source.alias("source")))
     return F.coalesce(F.array_min(sized)["source"], F.lit(MISSING))
 
 
 def learn_laptop_or_accessory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn to tell laptops from the chargers, bags and spares that crowd cheapest-first results, and score all titles."""
+    """Learn to tell laptops from the chargers, bags and spares that crowd cheapest-first results."""
     out_dir = output_folder(spark, out_dir, "laptop-or-accessory")
     labelled = read_table(spark, data_dir, "tagged_titles").where(F.col("is_laptop").isNotNull())
     is_laptop = F.col("score") >= 0.5
@@ -187,9 +202,14 @@ def learn_fair_price(spark: SparkSession, data_dir: str, out_dir: str | None = N
         return offers.select(*shown, F.lit(None).cast("double").alias("fair_price"))
 
     model = PipelineModel.load(f"{out_dir}/model")
-    guesses = {"model": F.col("fair_price"), "baseline": F.lit(training.select(F.percentile_approx(price, 0.5)).first()[0])}
+    guesses = {
+        "model": F.col("fair_price"),
+        "baseline": F.lit(training.select(F.percentile_approx(price, 0.5)).first()[0]),
+    }
     errors = (
-        F.percentile_approx(F.abs(guess - price) / price, 0.5).alias(f"{name}_median_error") for name, guess in guesses.items()
+        F.percentile_approx(
+            F.abs(guess - price) / price, 0.5
+        ).alias(f"{name}_median_error") for name, guess in guesses.items()
     )
     _report(predict_prices(tested, model).agg(F.count("*").alias("n_examples"), *errors), out_dir)
     return predict_prices(offers, model).select(*shown, "fair_price")

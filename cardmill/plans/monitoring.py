@@ -16,7 +16,8 @@ from cardmill.operators.parsing import CARD_SELECTOR, inner_elements, is_shown,
 from cardmill.operators.records import SELECTORS
 from cardmill.operators.runs import RUN_ORDER
 from cardmill.operators.sequences import last_of, ordered_groups, total_of
-from cardmill.sources.schemas import CARD_KEY, FETCH_ORDER, PAGE_KEY
+from cardmill.plans.inputs import read_fetches
+from cardmill.sources.schemas import CARD_KEY
 from cardmill.sources.tables import read_table
 from cardmill.workspace import materialize
 
@@ -25,7 +26,7 @@ USUAL_DAYS = 7
 
 def crawl_stop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every run that saved pages how far it got and why it stopped."""
-    fetches = read_table(spark, data_dir, "listing_pages", spread=True).select(*PAGE_KEY, *FETCH_ORDER, "html")
+    fetches = read_fetches(spark, data_dir)
     pages = materialize(last_fetches(parse_pages(fetches, {**HAS_NEXT, "n_cards": match_count(CARD_SELECTOR)})))
     runs = crawl_reach(pages).join(read_table(spark, data_dir, "crawls").select("crawl_id", "page_limit"), "crawl_id")
     n_reached, page_no = F.col("n_reached"), F.col("page_no")
@@ -53,7 +54,7 @@ def selector_health_daily(spark: SparkSession, data_dir: str, tolerance: float =
     """Track each field's daily miss rate, and alert when it exceeds that of the week before by over ``tolerance``."""
     readings = {f"n_{field}": match_count(selector) for field, selector in SELECTORS.items()}
     readings |= {f"shows_{field}": is_shown(selector) for field, selector in SELECTORS.items()}
-    fetches = read_table(spark, data_dir, "listing_pages", spread=True)
+    fetches = read_table(spark, data_dir, "listing_pages")
     parsed = parse_pages(fetches.select(F.col("fetched_at").cast("date").alias("day"), "html"), per_card=readings)
     per_field = (
         F.struct(
@@ -75,7 +76,9 @@ def selector_health_daily(spark: SparkSession, data_dir: str, tolerance: float =
     cards, missing, usual_cards, usual_missing = (
         F.col(count).cast("decimal(18,0)") for count in ("n_cards", "n_missing", "usual_cards", "usual_missing")
     )
-    alert = (missing * usual_cards - usual_missing * cards) * margin.denominator > cards * usual_cards * margin.numerator
+    alert = (
+        missing * usual_cards - usual_missing * cards
+    ) * margin.denominator > cards * usual_cards * margin.numerator
     return compared.withColumns(
         {
             "miss_rate": F.col("n_missing") / F.col("n_cards"),
@@ -87,7 +90,7 @@ def selector_health_daily(spark: SparkSession, data_dir: str, tolerance: float =
 
 def card_class_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the markup classes inside cards, when each was in use and how often it holds a dollar amount."""
-    fetches = read_table(spark, data_dir, "listing_pages", spread=True).select("page_id", "fetched_at", "html")
+    fetches = read_table(spark, data_dir, "listing_pages").select("page_id", "fetched_at", "html")
     parsed = parse_pages(fetches, {"elements": inner_elements("classes", "text", within=CARD_SELECTOR)})
     classes = F.array_distinct(all_matches(F.col("classes"), r"(?U)\S+"))
     return (
@@ -114,7 +117,12 @@ def price_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = readings.withColumns({"matched": first_match(text, DOLLARS), "cleaned": dollar_price(text)})
     matched, cleaned = F.col("matched").isNotNull(), F.col("cleaned").isNotNull()
     differs = ~F.replace("matched", F.lit("$")).try_cast(MONEY).eqNullSafe(F.col("cleaned"))
-    counts = {"n_cards": F.lit(True), "n_matched": matched, "n_cleaned": cleaned, "n_distorted": matched & cleaned & differs}
+    counts = {
+        "n_cards": F.lit(True),
+        "n_matched": matched,
+        "n_cleaned": cleaned,
+        "n_distorted": matched & cleaned & differs,
+    }
     return readings.groupBy(digit_shape(text).alias("shape")).agg(
         *(F.sum(F.when(condition, F.col("n_cards")).otherwise(0)).alias(name) for name, condition in counts.items()),
         F.min(text).alias("example"),
@@ -178,13 +186,19 @@ def run_to_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each run with the previous run of the same search: which items are new, gone or repriced."""
     texts = read_table(spark, data_dir, "listing_texts")
     series = ["account_id", "search_query", "country"]
-    runs = read_table(spark, data_dir, "crawls").select(*series, *RUN_ORDER).join(texts.select("crawl_id").distinct(), "crawl_id")
+    runs = (
+        read_table(spark, data_dir, "crawls")
+        .select(*series, *RUN_ORDER)
+        .join(texts.select("crawl_id").distinct(), "crawl_id")
+    )
     pairs = ordered_groups(runs, series, RUN_ORDER).look_back(previous_id=last_of(F.col("crawl_id"))).rows
     # A run takes part in two comparisons: as the new side of its own, and as the old side of its successor's.
     roles = pairs.where(F.col("previous_id").isNotNull()).select(
         "crawl_id", "previous_id", F.explode(F.array("crawl_id", "previous_id")).alias("seen_in")
     )
-    prices = with_items(texts).select(F.col("crawl_id").alias("seen_in"), "item_no", dollar_price(F.col("price")).alias("price"))
+    prices = with_items(texts).select(
+        F.col("crawl_id").alias("seen_in"), "item_no", dollar_price(F.col("price")).alias("price")
+    )
     is_new = F.col("seen_in") == F.col("crawl_id")
     compared = (
         join_lookup(prices, roles, ["seen_in"])
@@ -196,6 +210,10 @@ def run_to_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min(F.when(is_new, F.col("price"))).alias("new_price"),
         )
     )
-    change = F.when(F.col("only_new"), "new").when(F.col("only_old"), "gone").when(F.col("old_price") != F.col("new_price"), "repriced")
+    change = (
+        F.when(F.col("only_new"), "new")
+        .when(F.col("only_old"), "gone")
+        .when(F.col("old_price") != F.col("new_price"), "repriced")
+    )
     changes = compared.select("crawl_id", "item_no", "previous_id", change.alias("change"), "old_price", "new_price")
     return changes.where(F.col("change").isNotNull())

@@ -17,8 +17,9 @@ from cardmill.operators.search import (
     with_page_language,
 )
 from cardmill.options import DEFAULTS
+from cardmill.plans.inputs import read_fetches
 from cardmill.sources.page_files import read_page_files, write_page_files
-from cardmill.sources.schemas import FETCH_ORDER, PAGE_KEY
+from cardmill.sources.schemas import PAGE_KEY
 from cardmill.sources.tables import read_table
 from cardmill.workspace import materialize, output_folder
 
@@ -32,7 +33,7 @@ def _account(pages: DataFrame) -> DataFrame:
 
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every saved fetch with its size, language, number of cards, next link and any parse error."""
-    fetches = read_table(spark, data_dir, "listing_pages", spread=True)
+    fetches = read_table(spark, data_dir, "listing_pages")
     return _account(fetches.select("page_id", *PAGE_KEY, F.octet_length("html").cast("long").alias("n_bytes"), "html"))
 
 
@@ -44,20 +45,20 @@ def scan_page_folder(spark: SparkSession, folder: str) -> DataFrame:
 def scan_page_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the saved pages as a folder of HTML files, and describe what each file holds."""
     folder = output_folder(spark, out_dir, "page-files")
-    write_page_files(read_table(spark, data_dir, "listing_pages", spread=True), folder)
+    write_page_files(read_table(spark, data_dir, "listing_pages"), folder)
     return scan_page_folder(spark, folder)
 
 
 def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pages that each crawl really reached, given its next links, missing pages and page limit."""
-    fetches = read_table(spark, data_dir, "listing_pages", spread=True).select(*PAGE_KEY, *FETCH_ORDER, "html")
+    fetches = read_fetches(spark, data_dir)
     pages = materialize(last_fetches(parse_pages(fetches, HAS_NEXT)).select(*PAGE_KEY, "page_id", "has_next"))
     return reached_pages(pages, read_table(spark, data_dir, "crawls").select("crawl_id", "page_limit"))
 
 
 def follow_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each crawl's path by following the targets of its next links, through skips and loops."""
-    fetches = read_table(spark, data_dir, "listing_pages", spread=True).select(*PAGE_KEY, *FETCH_ORDER, "url", "html")
+    fetches = read_fetches(spark, data_dir, "url")
     return link_paths(materialize(last_fetches(parse_pages(fetches, NEXT_URL))))
 
 
@@ -86,7 +87,9 @@ def filter_language(spark: SparkSession, data_dir: str, lang: str = DEFAULTS.lan
 
 def filter_pages_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fetches on which the site really applied the run's language, destination and category."""
-    fetches = read_table(spark, data_dir, "listing_pages").select("page_id", *PAGE_KEY, "ship_to", "category_path", "html")
+    fetches = read_table(spark, data_dir, "listing_pages").select(
+        "page_id", *PAGE_KEY, "ship_to", "category_path", "html"
+    )
     runs = with_defaults(read_table(spark, data_dir, "crawls")).select("crawl_id", "lang", "country", "category")
     return (
         join_lookup(with_page_language(fetches), runs, ["crawl_id"])

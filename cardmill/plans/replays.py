@@ -27,8 +27,7 @@ def replay(
     folder = new_output_folder(spark, out_dir, "stream")
     job = job_type(spark, f"{folder}/inbox", folder, **arguments)
     for table, columns in job.inputs.items():
-        history = read_table(spark, data_dir, table, spread="html" in columns)
-        stage_deliveries(history, columns, f"{folder}/staged/{table}", n_batches)
+        stage_deliveries(read_table(spark, data_dir, table), columns, f"{folder}/staged/{table}", n_batches)
     for number in range(n_batches):
         for table in job.inputs:
             release(spark, f"{folder}/staged/{table}", number, f"{job.inbox}/{table}")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmill.operators.cleaning import clean_listings
-from cardmill.operators.offers import with_amounts, with_attributes
+from cardmill.operators.offers import with_amounts
 from cardmill.operators.pagination import HAS_NEXT, last_fetches, reached_pages, within_limit
 from cardmill.operators.parsing import Reading, parse_pages
 from cardmill.operators.records import (
@@ -27,6 +27,7 @@ from cardmill.operators.records import (
 from cardmill.operators.runs import with_defaults
 from cardmill.operators.search import PAGE_LANGUAGE, in_category, in_language, search, ships_to, sort_key
 from cardmill.options import RunOptions
+from cardmill.plans.inputs import read_fetches
 from cardmill.sources.datasets import DatasetStore, new_dataset_id
 from cardmill.sources.schemas import CARD_KEY, FETCH_ORDER, PAGE_KEY, RECORD_FIELDS
 from cardmill.sources.sheets import SHEET_COLUMNS, append_csv_sheet, sheet_folder
@@ -42,7 +43,7 @@ def scrape_to_sheet(
     The sheets belong to ``dataset_id`` in the store at ``out_dir``, or to a new dataset. The result is all that the
     dataset then holds.
     """
-    fetches = read_table(spark, data_dir, "listing_pages", spread=True).select(*PAGE_KEY, *FETCH_ORDER, "html")
+    fetches = read_fetches(spark, data_dir)
     runs = with_defaults(read_table(spark, data_dir, "crawls")).select("crawl_id", "page_limit", "sheet_name")
     pages = materialize(last_fetches(parse_pages(fetches, HAS_NEXT, record_readings())))
     listings = records(reached_pages(pages, runs, "inner"), "sheet_name", *PAGE_KEY)
@@ -56,7 +57,7 @@ def scrape_to_sheet(
 def scrape_to_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cards of every page's last fetch as typed ``listings``, and unreadable pages to ``quarantine``."""
     out_dir = output_folder(spark, out_dir, "clean-listings")
-    fetches = read_table(spark, data_dir, "listing_pages", spread=True).select(*PAGE_KEY, *FETCH_ORDER, "html")
+    fetches = read_fetches(spark, data_dir)
     pages = materialize(last_fetches(parse_with_faults(fetches, shown_readings())))
     write_table(faulty_pages(pages), f"{out_dir}/quarantine")
     shown = shown_values(pages, *PAGE_KEY, "page_id").select(*CARD_KEY, "page_id", *RECORD_FIELDS)
@@ -76,7 +77,7 @@ def scrape_with_fallback(
     """
     selectors = selectors or {field: SELECTORS[field] for field in FALLBACK_PATTERNS}
     readings = fallback_readings(selectors)
-    fetches = read_table(spark, data_dir, "listing_pages", spread=True).select("page_id", "html")
+    fetches = read_table(spark, data_dir, "listing_pages").select("page_id", "html")
     pages = materialize(parse_with_faults(fetches, readings))
     write_table(faulty_pages(pages), f"{output_folder(spark, out_dir, 'fallback')}/failed_pages")
     return field_values(pages, "page_id", fields=selectors, fallback=fallback)
@@ -89,20 +90,17 @@ def search_pages(
 
     Language, destination and category are tested after pagination, as the pages they drop would look like gaps.
     """
-    fetches = read_table(spark, data_dir, "listing_pages", spread=True).where(within_limit(options.page_limit))
     applies = (ships_to(options.country) & in_category(options.category)).alias("applies")
-    per_card = {**shown_readings(), **(also or {})}
-    parsed = parse_pages(fetches.select(*PAGE_KEY, *FETCH_ORDER, applies, "html"), HAS_NEXT | PAGE_LANGUAGE, per_card)
+    fetches = read_fetches(spark, data_dir, applies).where(within_limit(options.page_limit))
+    parsed = parse_pages(fetches, HAS_NEXT | PAGE_LANGUAGE, {**shown_readings(), **(also or {})})
     wanted_cards = F.when(F.col("applies") & in_language(options.lang), F.col("cards")).alias("cards")
     pages = materialize(last_fetches(parsed.select(*PAGE_KEY, *FETCH_ORDER, "has_next", wanted_cards)))
     cards = shown_values(reached_pages(pages), *PAGE_KEY)
-    attributes = read_table(spark, data_dir, "listing_attrs")
-    described = with_attributes(cards, attributes, "ram", "screen_size", "cpu", "listed_at")
-    return search(described, options.search_query, options.facets)
+    return search(cards, read_table(spark, data_dir, "listing_attrs"), options.search_query, options.facets)
 
 
 def save_search(spark: SparkSession, data_dir: str, store_dir: str, options: RunOptions, account_id: int = 0) -> str:
-    """One run from start to end: search, sort, and append the seven-field records to a CSV sheet, whose folder it returns."""
+    """One whole run: search, sort, and append the seven-field records to a CSV sheet, whose folder is returned."""
     cells = [replace(field, name=f"cell_{field.name}") for field in FIELDS]
     found = tidy_matches(search_pages(spark, data_dir, options, record_readings(cells)), cells)
     in_order = with_amounts(found).orderBy(sort_key(options.price_order), *CARD_KEY)

@@ -18,7 +18,16 @@ from cardmill.operators.search import (
     top_by_orders,
 )
 from cardmill.operators.sequences import number_all
-from cardmill.options import CONDITIONS, DEFAULTS, LOWEST_TOTAL, PROCESSORS, RAM_SIZES, RAM_SUFFIX, SORT_ORDERS, RunOptions
+from cardmill.options import (
+    CONDITIONS,
+    DEFAULTS,
+    LOWEST_TOTAL,
+    PROCESSORS,
+    RAM_SIZES,
+    RAM_SUFFIX,
+    SORT_ORDERS,
+    RunOptions,
+)
 from cardmill.plans.inputs import read_offers
 from cardmill.sources.schemas import CARD_KEY
 from cardmill.sources.tables import read_table, write_table
@@ -62,8 +71,10 @@ def facet_search(
 ) -> DataFrame:
     """Search the current offers of all crawls by keywords and the four facets."""
     facets = RunOptions(ram=ram, screen_size=screen_size, cpu=cpu, condition=condition).facets
-    offers = read_offers(spark, data_dir, ["name", "condition"], ["ram", "screen_size", "cpu"])
-    return search(offers, query, facets).select("item_no", "name", *facets)
+    offers = read_offers(spark, data_dir, ["name", "condition"])
+    return search(
+        offers, read_table(spark, data_dir, "listing_attrs"), query, facets
+    ).select("item_no", "name", *facets)
 
 
 def facet_counts(spark: SparkSession, data_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
@@ -90,7 +101,9 @@ def sort_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return write_table(ranked.drop("sort_key"), f"{output_folder(spark, out_dir, 'sorted')}/listings")
 
 
-def top_listings_by_order(spark: SparkSession, data_dir: str, n: int = 100, orders: Sequence[str] = SORT_ORDERS) -> DataFrame:
+def top_listings_by_order(
+    spark: SparkSession, data_dir: str, n: int = 100, orders: Sequence[str] = SORT_ORDERS
+) -> DataFrame:
     """Show the first ``n`` current offers under each sort order."""
     offers = read_offers(spark, data_dir, ["price", "shipping_cost", "time_left"], ["listed_at"])
     shown = ["item_no", "price", "total", "seconds_left", "listed_at"]

@@ -19,7 +19,9 @@ def tag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce every distinct title to its proper nouns, numbers, nouns and adjectives, going by the lexicon."""
     titles = read_table(spark, data_dir, "listing_texts").select(F.col("name").alias("title")).dropna().distinct()
-    return clean_names(titles.withColumn("clean_name", F.col("title")), read_table(spark, data_dir, "lexicon"), "clean_name")
+    return clean_names(
+        titles.withColumn("clean_name", F.col("title")), read_table(spark, data_dir, "lexicon"), "clean_name"
+    )
 
 
 def title_specs(spark: SparkSession, data_dir: str) -> DataFrame:

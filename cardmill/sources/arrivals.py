@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardmill.sources.folders import find_files, make_folder, move_into
 from cardmill.sources.schemas import SCHEMAS
+from cardmill.workspace import spread
 
 DEFAULT_BATCHES = 3
 BYTES_PER_CORE = 512 * 2**20
@@ -20,7 +21,9 @@ def _batch_conditions(rows: DataFrame, n_batches: int) -> list[Column]:
         raise ValueError(f"there must be at least one batch, got {n_batches}")
     saved_at = F.col("saved_at")
     first, last = (time or datetime(1970, 1, 1) for time in rows.agg(F.min(saved_at), F.max(saved_at)).first())
-    starts = [F.lit((first + (last - first) * k / n_batches).isoformat()).cast("timestamp_ntz") for k in range(n_batches)]
+    starts = [
+        F.lit((first + (last - first) * k / n_batches).isoformat()).cast("timestamp_ntz") for k in range(n_batches)
+    ]
     return [*((saved_at >= start) & (saved_at < end) for start, end in pairwise(starts)), saved_at >= starts[-1]]
 
 
@@ -32,7 +35,7 @@ def arrival_batches(rows: DataFrame, n_batches: int = DEFAULT_BATCHES) -> list[D
 def stage_deliveries(rows: DataFrame, columns: Sequence[str], folder: str, n_batches: int = DEFAULT_BATCHES) -> None:
     """Lay a table down in one pass as numbered deliveries of ascending ``saved_at``, ready for ``release``."""
     numbers = (F.when(condition, number) for number, condition in enumerate(_batch_conditions(rows, n_batches)))
-    rows.select(*columns, F.coalesce(*numbers).alias("delivery")).write.partitionBy("delivery").parquet(folder)
+    spread(rows.select(*columns, F.coalesce(*numbers).alias("delivery"))).write.partitionBy("delivery").parquet(folder)
 
 
 def release(spark: SparkSession, staged: str, number: int, inbox: str) -> None:
@@ -53,4 +56,8 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, max_batch_bytes:
     """
     make_folder(spark, inbox)
     limit = max_batch_bytes or BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(SCHEMAS[table]).options(maxBytesPerTrigger=limit, recursiveFileLookup=True).parquet(inbox)
+    return (
+        spark.readStream.schema(SCHEMAS[table])
+        .options(maxBytesPerTrigger=limit, recursiveFileLookup=True)
+        .parquet(inbox)
+    )

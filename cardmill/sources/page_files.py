@@ -1,6 +1,7 @@
 """Pages as a folder of HTML files, one ``<page_id>.html`` each, the way a browser saves them."""
 
 from collections.abc import Iterator
+from math import ceil
 
 import pyarrow as pa
 from pyarrow import fs
@@ -8,25 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.sources.folders import make_folder
+from cardmill.workspace import spread
 
 
-def write_page_files(pages: DataFrame, folder: str) -> int:
+def write_page_files(pages: DataFrame, folder: str, files_per_folder: int = 100_000) -> int:
     """Have the executors write every page with content as a UTF-8 file, and return how many there are.
 
-    A task that is run again writes the same bytes to the same names, so losing an executor does no harm.
+    More pages than one folder should hold are dealt out over numbered subfolders. A task that is run again writes
+    the same bytes to the same names, so losing an executor does no harm.
     """
-    target = make_folder(pages.sparkSession, folder)
+    target, n_folders = make_folder(pages.sparkSession, folder), ceil(pages.count() / files_per_folder)
+    subfolder = (
+        F.concat(F.pmod(F.xxhash64("page_id"), n_folders).cast("string"), F.lit("/")) if n_folders > 1 else F.lit("")
+    )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = fs.FileSystem.from_uri(target)
+        file_system, root = fs.FileSystem.from_uri(target)
         for batch in batches:
-            for page_id, html in zip(batch["page_id"].to_pylist(), batch["html"], strict=True):
-                with file_system.open_output_stream(f"{path}/{page_id}.html") as file:
+            for name in batch["subfolder"].unique():
+                file_system.create_dir(f"{root}/{name}")
+            for name, page_id, html in zip(*batch.columns, strict=True):
+                with file_system.open_output_stream(f"{root}/{name}{page_id}.html") as file:
                     file.write(html.as_buffer())
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    written = pages.where(F.col("html") != "").select("page_id", "html").mapInArrow(write, "n_files bigint")
-    return written.agg(F.zeroifnull(F.sum("n_files"))).first()[0]
+    files = spread(pages.where(F.col("html") != "").select(subfolder.alias("subfolder"), "page_id", "html"))
+    return files.mapInArrow(write, "n_files bigint").agg(F.zeroifnull(F.sum("n_files"))).first()[0]
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +42,7 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     files = (
         spark.read.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("pathGlobFilter", "*.html")
+        .options(pathGlobFilter="*.html", recursiveFileLookup=True)
         .load(folder)
     )
     return files.select(

@@ -5,17 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmill.sources.schemas import SCHEMAS
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str, *, spread: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, against its declared schema.
-
-    Ask for ``spread`` ahead of heavy work per row: a table with too few splits to occupy the cores is then
-    dealt out over them. A large table is never shuffled for this.
-    """
-    rows = spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if spread and 2 * rows.rdd.getNumPartitions() <= cores:
-        return rows.repartition(cores)
-    return rows
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read ``<data_dir>/<table>.parquet``, a file or a folder, against its declared schema."""
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from cardmill.operators.runs import saved_searches
 from cardmill.operators.search import has_terms
 from cardmill.sources.schemas import CARD_KEY_SCHEMA, TIME_ORDER
 from cardmill.sources.stores import KeyedTable
-from cardmill.streaming.base import StreamJob, store_updates
+from cardmill.streaming.base import StreamJob, held, store_updates
 
 
 class PriceDropAlerts(StreamJob):
@@ -57,14 +57,13 @@ class NewItemAlerts(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         searched = join_lookup(with_items(batch), self.searches, ["crawl_id"])
-        matches = searched.where(has_terms(F.col("name"), F.col("terms"))).select(self.alerts.columns)
-        known = self.alerts.read(keys=searched).withColumn("is_new", F.lit(False))
-        earliest = (
-            known.unionByName(matches.withColumn("is_new", F.lit(True)))
-            .groupBy(self.alerts.key)
-            .agg(F.min(F.struct(*TIME_ORDER, "is_new", "name")).alias("card"))
-        )
-        self.alerts.replace(earliest.select(*self.alerts.key, "card.*").where("is_new"), batch_no)
+        card, key = F.struct(*TIME_ORDER, "name"), self.alerts.key
+        with held(
+            searched.where(has_terms(F.col("name"), F.col("terms"))).groupBy(key).agg(F.min(card).alias("card"))
+        ) as found:
+            known = self.alerts.read(keys=found).select(*key, card.alias("known"))
+            news = found.join(known, key, "left").where(F.col("known").isNull() | (F.col("card") < F.col("known")))
+            self.alerts.replace(news.select(*key, "card.*"), batch_no)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("page_no", "pos")

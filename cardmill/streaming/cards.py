@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from cardmill.functions.money import MONEY
 from cardmill.functions.text import MISSING
 from cardmill.functions.times import floor_time
-from cardmill.incremental.card_log import CardLog, saved_days
+from cardmill.incremental.card_log import CardLog, distinct_days
 from cardmill.incremental.item_tables import CardSummary
 from cardmill.operators.offers import with_amounts, with_items
-from cardmill.operators.search import passes_facets
+from cardmill.operators.search import filter_facets
 from cardmill.options import DEFAULTS, RunOptions
 from cardmill.sources.schemas import CARD_KEY, CARD_KEY_SCHEMA, RECORD_FIELDS, SCHEMAS, TIME_ORDER
 from cardmill.sources.stores import BATCH, BatchLog, KeyedTable
@@ -49,8 +49,15 @@ class _WindowFigures(CardSummary):
         self.length, self.slide = length, slide
         figures = f"n_cards bigint, n_priced bigint, min_price {MONEY}, total decimal(38,2)"
         super().__init__(
-            CardLog(spark, f"{path}/cards", f"{CARD_KEY_SCHEMA}, seen_at timestamp_ntz, condition string, price {MONEY}"),
-            KeyedTable(spark, f"{path}/windows", f"window_start timestamp_ntz, condition string, {figures}", ["window_start", "condition"]),
+            CardLog(
+                spark, f"{path}/cards", f"{CARD_KEY_SCHEMA}, seen_at timestamp_ntz, condition string, price {MONEY}"
+            ),
+            KeyedTable(
+                spark,
+                f"{path}/windows",
+                f"window_start timestamp_ntz, condition string, {figures}",
+                ["window_start", "condition"],
+            ),
         )
 
     def prepare(self, texts: DataFrame) -> DataFrame:
@@ -175,20 +182,19 @@ class FacetMatches(StreamJob):
         saved, machine = f"{CARD_KEY_SCHEMA}, saved_at timestamp_ntz", "ram string, screen_size string, cpu string"
         self.cards = CardLog(spark, f"{path}/cards", f"{saved}, condition string, price {MONEY}")
         self.attributes = CardLog(spark, f"{path}/attributes", f"{saved}, {machine}")
-        self.matches = BatchLog(spark, f"{path}/matches", f"{CARD_KEY_SCHEMA}, condition string, {machine}, price {MONEY}")
+        self.matches = BatchLog(
+            spark, f"{path}/matches", f"{CARD_KEY_SCHEMA}, condition string, {machine}, price {MONEY}"
+        )
 
     def transform(self, texts: DataFrame, attributes: DataFrame) -> DataFrame:
-        def passing(side: DataFrame) -> DataFrame:
-            return side.where(passes_facets({facet: self.facets[facet] for facet in self.facets if facet in side.columns}))
-
-        cards = with_amounts(passing(texts)).select(*self.cards.columns, F.lit(True).alias("is_card"))
-        machines = passing(attributes).select(*self.attributes.columns, F.lit(False).alias("is_card"))
+        cards = with_amounts(filter_facets(texts, self.facets)).withColumn("is_card", F.lit(True))
+        machines = filter_facets(attributes, self.facets).withColumn("is_card", F.lit(False))
         return cards.unionByName(machines, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.cards.admit(batch.where(F.col("is_card")), batch_no)
         self.attributes.admit(batch.where(~F.col("is_card")), batch_no)
-        days, before = saved_days(batch, margin_days=self.max_apart.days + 1), batch_no - 1
+        days, before = distinct_days(batch, "saved_at", margin=self.max_apart.days + 1), batch_no - 1
         with_new_card = self._pair(self.cards.read(after=before), self.attributes.read(days=days))
         with_old_card = self._pair(self.cards.read(through=before, days=days), self.attributes.read(after=before))
         self.matches.append(with_new_card.unionByName(with_old_card), batch_no)

@@ -9,6 +9,9 @@ from cardmill.sources.folders import find_files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_LEAST_TASK_BYTES = 16 * 2**10
+_AMPLE_TASK_BYTES = 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -38,6 +41,19 @@ def new_output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str
     return output_folder(spark, out_dir, job)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Ahead of heavy work per row, deal out an input that is too small to be split over the cores by its scan.
+
+    Compressed markup and titles hide a lot of work in few bytes. An input of any real size is left alone.
+    """
+    if rows.isStreaming:
+        return rows
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return rows.repartition(n_tasks) if n_tasks > 1 and size < cores * _AMPLE_TASK_BYTES else rows
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in shared storage, partition by partition and in order."""
     shared_folder(rows.sparkSession)

@@ -49,7 +49,9 @@ class Element:
         return self.text(without=("script", "style"))
 
     def descendants(self) -> list["Element"]:
-        return [inner for child in self.children if not isinstance(child, str) for inner in (child, *child.descendants())]
+        return [
+            inner for child in self.children if not isinstance(child, str) for inner in (child, *child.descendants())
+        ]
 
     def select(self, selector: str) -> list["Element"]:
         outer, _, step = selector.rpartition(" ")
@@ -178,7 +180,11 @@ def distinct_cards(data_dir: str) -> list[dict]:
     """The distinct cards in time order, each with its item, dollar price and processor."""
     cards = {card_key(row): row for row in table_rows(data_dir, "listing_texts")}
     return [
-        row | {"item_no": item_no(row["url"]), "price": dollar_price(row["price"]), "cpu": attributes(data_dir).get(key, {}).get("cpu")}
+        row | {
+            "item_no": item_no(row["url"]),
+            "price": dollar_price(row["price"]),
+            "cpu": attributes(data_dir).get(key, {}).get("cpu"),
+        }
         for key, row in sorted(cards.items(), key=lambda entry: (entry[1]["seen_at"], entry[0]))
     ]
 
@@ -216,7 +222,9 @@ def price_tokens(text: str) -> str:
 
 def shipping_class(text: str) -> str:
     paid = regex.search(r"\+\$\d+\.\d\d shipping", text) and regex.search(r"\$(\d+\.\d\d)", text)[1]
-    return ("Free shipping" in text and "Free") or ("Free local pickup" in text and "Local") or paid or "No shipping info"
+    return ("Free shipping" in text and "Free") or (
+        "Free local pickup" in text and "Local"
+    ) or paid or "No shipping info"
 
 
 def shipping_charge(text: str | None) -> Decimal | None:
@@ -230,4 +238,6 @@ def clean_name(title: str | None, lexicon: dict[str, str]) -> str:
 
 
 def name_from_tags(tokens, tags) -> str:
-    return " ".join(token for token, tag in zip(tokens, tags, strict=True) if tag in ("PROPN", "NUM", "NOUN", "ADJ")) or "N/A"
+    return " ".join(
+        token for token, tag in zip(tokens, tags, strict=True) if tag in ("PROPN", "NUM", "NOUN", "ADJ")
+    ) or "N/A"

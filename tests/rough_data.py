@@ -26,7 +26,24 @@ NAMES = [
 ]
 PRICES = [
     *["$100.00", "$100.00", "$90.00", "$70.00", "$69.99", "$100.01", "$250", "$1,299.99"] * 3,
-    *[None, "", "$", "N/A", "NaN", "inf", "1_000", "1d", "$0", "-$5", "+1e2", "1e30", ".5", "5.", "$1.005", " $ 1 299\n"],
+    *[
+        None,
+        "",
+        "$",
+        "N/A",
+        "NaN",
+        "inf",
+        "1_000",
+        "1d",
+        "$0",
+        "-$5",
+        "+1e2",
+        "1e30",
+        ".5",
+        "5.",
+        "$1.005",
+        " $ 1 299\n",
+    ],
     *["$100\xa0", "$1\xa0000", "$٣٠", "$140.25 to $310.75", "$100, $200", "C $20.00", "$5.5", "$99999999999999999"],
     *["125 000 тенге", "1 140\xa0000 тенге", "140 500 тенге", "$250 or 125 000 тенге", "EUR 1.234,56", "EUR 12,5"],
 ]
@@ -35,20 +52,79 @@ SHIPPING = [
     *[None, "", "Free local pickup", "+$5.00 shipping or Free local pickup", "Was $9.99 +$4.00 shipping", "+$18.00"],
     *["+$1,020.00 shipping", "1 020.00", "БЕСПЛАТНАЯ доставка", "Бесплатная", "free", "Est. $5.00", "+$٣.٠٠ shipping"],
 ]
-CONDITIONS = ["New", "New", "Used", "Used", "Open box", "Very Good - Refurbished", "used", " Used", "N/A", "ALL", "", None]
-COUNTDOWNS = [*[None] * 8, "2d 4h left", "1d", "24h 1s", "5s 1m", "1д 17ч", "", "0s", "1000000001s", "9" * 30 + "d", "3H"]
+CONDITIONS = [
+    "New",
+    "New",
+    "Used",
+    "Used",
+    "Open box",
+    "Very Good - Refurbished",
+    "used",
+    " Used",
+    "N/A",
+    "ALL",
+    "",
+    None,
+]
+COUNTDOWNS = [
+    *[None] * 8,
+    "2d 4h left",
+    "1d",
+    "24h 1s",
+    "5s 1m",
+    "1д 17ч",
+    "",
+    "0s",
+    "1000000001s",
+    "9" * 30 + "d",
+    "3H",
+]
 SELLERS = ["big_shop", "big_shop", "big_shop", "Big_Shop", " ann", "bob", "", None]
 RAM = ["8 GB", "16 GB", "16 GB", "32 GB", "16GB", " 8 gb\xa0", "2 GB", None]
 SCREENS = ["14-14.9 in", "14-14.9 in", "15-15.9 in", "12-12.9 in", None]
 CPUS = ["AMD Ryzen 5", "AMD Ryzen 5", "Intel Core i9 11th Gen.", "Intel Core i9 11th Gen", None]
-QUERIES = [None, "", " ", "laptop", "LAPTOP\xa0ssd", "ssd laptop laptop", "100%", "a_b", "(new", "%", "leaf r4", "zzz", "для"]
+QUERIES = [
+    None,
+    "",
+    " ",
+    "laptop",
+    "LAPTOP\xa0ssd",
+    "ssd laptop laptop",
+    "100%",
+    "a_b",
+    "(new",
+    "%",
+    "leaf r4",
+    "zzz",
+    "для",
+]
 SHEETS = [None, "", "Deals", "deals", "Q2/stock", "50% off", "Ноутбуки", "__HIVE_DEFAULT_PARTITION__", "x" * 300]
 LAPTOPS = ["Computers & tablets", "PC Laptops & Netbooks"]
 PATHS = [*[LAPTOPS] * 6, ["Other", "PC Laptops & Netbooks", None], ["Other", None], ["Other > "], [], None]
-CELLS = ['say "hi"', "a,b", "back\\slash\\", "two\nlines", "cr\rlf\r\n", " padded ", "=1+1", "1.50", "", "N/A", "#é🔥", None]
+CELLS = [
+    'say "hi"',
+    "a,b",
+    "back\\slash\\",
+    "two\nlines",
+    "cr\rlf\r\n",
+    " padded ",
+    "=1+1",
+    "1.50",
+    "",
+    "N/A",
+    "#é🔥",
+    None,
+]
 LINES = [
     *[None, "", " ", "a,b,c,d,e,f,g", "a,b,c,d,e,f,g", ",,,,,,", '"a ""b""","x,y","l1\nl2",\\,"",N/A, g ', "a,b,c"],
-    *["Name,Price,3,4,5,6,7", '"Name","Price",,,,,', "Name,Price", "name,price,,,,,", "a,b,c,d,e,f,g,", 'a,b"c,d,e,f,g,h'],
+    *[
+        "Name,Price,3,4,5,6,7",
+        '"Name","Price",,,,,',
+        "Name,Price",
+        "name,price,,,,,",
+        "a,b,c,d,e,f,g,",
+        'a,b"c,d,e,f,g,h',
+    ],
     *['"a,b,c,d,e,f,g', '"a"x,b,c,d,e,f,g', "a,b,c,d,e,f,g\n", '"' + 'x""' * 5000 + '",,,,,,'],
 ]
 HIDING = [*[""] * 12, " hidden", ' style="color:red; DISPLAY : none"', " STYLE='visibility:hidden'", ' data-hidden="1"']
@@ -58,8 +134,10 @@ WEB_PAGES = [
     "plain 1 < 2 &amp;amp; &nbsp;",
     "<script>x</script><p>a &amp; b</p><!-- c --><p>d",
     '<!-- <html lang="fr"> --><HTML LANG=EN-gb><article><H1 class=a>One<b>two</article><table hidden><tr><td>1.5',
-    '<html lang="&#101;n"><nav><ul><li><ul><li><a hidden href="/x?a=1&amp;b">x</a></ul><li><a>y</nav><div class="ad x"> z ',
-    '<html lang=""><style>h1{}</style></h1><article><article><h1 title="a > b">in</h1></article></article><div class=AD>',
+    '<html lang="&#101;n"><nav><ul><li><ul><li><a hidden href="/x?a=1&amp;b">x</a></ul><li><a>y</nav>'
+    '<div class="ad x"> z ',
+    '<html lang=""><style>h1{}</style></h1><article><article><h1 title="a > b">in</h1></article></article>'
+    "<div class=AD>",
 ]
 
 
@@ -68,18 +146,30 @@ def rough_tables(seed: int = 0) -> dict[str, list[dict]]:
     random = Random(seed)
     texts = _texts(random)
     only_on_pages = [
-        {"crawl_id": 1, "page_no": page_no, "pos": pos, "saved_at": START} for page_no in range(5, 61) for pos in range(9)
+        {
+            "crawl_id": 1,
+            "page_no": page_no,
+            "pos": pos,
+            "saved_at": START,
+        } for page_no in range(5, 61) for pos in range(9)
     ]
     return {
         "crawls": [_crawl(random, crawl_id) for crawl_id in range(1, 36)],
         "listing_pages": _fetches(random),
         "listing_texts": texts + random.choices(texts, k=60) + texts[:1] * 200,
         "listing_attrs": [
-            row for card in texts + only_on_pages for row in [_attributes(random, card)] * random.choice([0, 1, 1, 1, 2])
+            row for card in texts + only_on_pages for row in [
+                _attributes(random, card)
+            ] * random.choice([0, 1, 1, 1, 2])
         ],
         "listings_raw": [row for card in texts[::6] for row in [_raw_record(random, card)] * random.choice([1, 1, 3])],
         "sheet_lines": [
-            {"line_id": n * 7, "dataset_id": random.choice(["a", "A", ""]), "sheet_name": random.choice(SHEETS[1:4]), "line": line}
+            {
+                "line_id": n * 7,
+                "dataset_id": random.choice(["a", "A", ""]),
+                "sheet_name": random.choice(SHEETS[1:4]),
+                "line": line,
+            }
             for n, line in enumerate(LINES * 8)
         ],
         "tagged_cards": [_tagged_card(random, card_id) for card_id in range(60)],
@@ -128,7 +218,10 @@ def _link(random: Random) -> str | None:
 
 
 def _texts(random: Random) -> list[dict]:
-    keys = {(random.choice([1, random.randrange(1, 40)]), random.randrange(1, 5), random.randrange(120)) for _ in range(1500)}
+    keys = {
+        (random.choice([1, random.randrange(1, 40)]), random.randrange(1, 5), random.randrange(120))
+        for _ in range(1500)
+    }
     rows = []
     for crawl_id, page_no, pos in sorted(keys):
         seen_at = START + timedelta(days=random.randrange(24), hours=random.choice([0, 0, 2.5, 6, 23.999]))
@@ -196,7 +289,9 @@ def _card_markup(random: Random) -> str:
     href = f' href="{escape(link)}"' if link else ""
     return "".join(
         [
-            random.choice(['<li class="s-item">', "<LI data-v='1.5' CLASS=s-item>", f'<li class="s-item"{random.choice(HIDING)}>']),
+            random.choice(
+                ['<li class="s-item">', "<LI data-v='1.5' CLASS=s-item>", f'<li class="s-item"{random.choice(HIDING)}>']
+            ),
             random.choice(["", *[f'<a class="s-item__link"{href}{random.choice(HIDING)}><img hidden src=a></a>'] * 6]),
             spans(["s-item__title"], NAMES[:-1]),
             random.choice(["", "<ul><li>Rated 4.8<li>New</ul>", '<script>f("$7.77</li>")</script>', "</em><br>"]),
@@ -220,11 +315,16 @@ def _fetches(random: Random) -> list[dict]:
     for page_id, (crawl_id, page_no) in enumerate(random.sample(pages, len(pages))):
         is_orderly = crawl_id == 1 and page_no < 50
         target = page_no + random.choice([1, 1, 1, 1, 2] if is_orderly else [1, 1, 1, 1, 2, 0, -1])
-        link = f'<a class="pagination__next" href="/s?q&amp;p={target}"{"" if is_orderly else random.choice(HIDING)}>Next</a>'
+        hiding = "" if is_orderly else random.choice(HIDING)
+        link = f'<a class="pagination__next" href="/s?q&amp;p={target}"{hiding}>Next</a>'
         cards = "".join(_card_markup(random) for _ in range(random.randrange(10)))
-        root = random.choice([*['<html lang="en-US">'] * 4, "<HTML data-lang=fr LANG='RU'>", "<html>", '<html lang="">'])
+        root = random.choice(
+            [*['<html lang="en-US">'] * 4, "<HTML data-lang=fr LANG='RU'>", "<html>", '<html lang="">']
+        )
         html = f'{root}<ul>{cards}<li class="s-item__title">no card</ul>'
-        fetched_at = START + timedelta(days=random.choice([0, 0, 1, 7, 9]), seconds=random.choice([0, 0, 1.999, 4, 6, 60, 64]))
+        fetched_at = START + timedelta(
+            days=random.choice([0, 0, 1, 7, 9]), seconds=random.choice([0, 0, 1.999, 4, 6, 60, 64])
+        )
         rows.append(
             {
                 "page_id": page_id,
@@ -235,7 +335,9 @@ def _fetches(random: Random) -> list[dict]:
                 "url": f"/s?q&p={page_no if is_orderly or random.random() < 0.9 else 2}",
                 "ship_to": random.choice([*["United States"] * 5, "Kazakhstan", None]),
                 "category_path": random.choice(PATHS),
-                "html": html + link if is_orderly else random.choice([*[html + link] * 9, html, html, None, "", " \xa0\r\n"]),
+                "html": html + link if is_orderly else random.choice(
+                    [*[html + link] * 9, html, html, None, "", " \xa0\r\n"]
+                ),
             }
         )
     return rows

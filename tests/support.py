@@ -32,7 +32,15 @@ def fetch(page_id: int, page_no: int = 1, day: float = 0, titles=(), has_next: b
     """A row of saved pages with one card per title."""
     cards = "".join(f"<li class=s-item><p class=s-item__title>{title}" for title in titles)
     html = f"<ul>{cards}</ul>" + "<a class=pagination__next>" * has_next
-    return {"page_id": page_id, "crawl_id": 1, "page_no": page_no, "fetched_at": at(day), "saved_at": at(day), "html": html, **columns}
+    return {
+        "page_id": page_id,
+        "crawl_id": 1,
+        "page_no": page_no,
+        "fetched_at": at(day),
+        "saved_at": at(day),
+        "html": html,
+        **columns,
+    }
 
 
 def _arrow_table(table: str, rows: list[dict]) -> pa.Table:

@@ -23,17 +23,33 @@ def run(spark, monkeypatch, capsys):
 @pytest.fixture
 def shop_dir(spark, tmp_path):
     def page(page_no, offers):
-        cards = "".join(f"<li class=s-item><p class=s-item__title>{name}</p><p class=s-item__price>{price}" for name, price in offers)
+        cards = "".join(
+            f"<li class=s-item><p class=s-item__title>{name}</p><p class=s-item__price>{price}"
+            for name, price in offers
+        )
         html = f"<html lang=de><ul>{cards}</ul><a class=pagination__next>"
         return fetch(page_no, page_no, html=html, ship_to="Germany", category_path=["Tablets"])
 
-    pages = [page(1, [("Slate 1", "$5"), ("Cable", "$9")]), page(2, [("SLATE 2", "$1,200.00")]), page(3, [("Slate 3", "$7")])]
+    pages = [
+        page(1, [("Slate 1", "$5"), ("Cable", "$9")]),
+        page(2, [("SLATE 2", "$1,200.00")]),
+        page(3, [("Slate 3", "$7")]),
+    ]
     return write_tables(tmp_path / "in", listing_pages=pages)
 
 
 def test_search_honours_every_option_and_remembers_its_dataset(run, shop_dir, tmp_path):
     search = ["search", "--data", shop_dir, "--store", tmp_path / "store", "--query", "slate", "--pages", 2]
-    search += ["--lang", "de-DE", "--country", "Germany", "--category", "Tablets", "--price-order", "Price: highest first"]
+    search += [
+        "--lang",
+        "de-DE",
+        "--country",
+        "Germany",
+        "--category",
+        "Tablets",
+        "--price-order",
+        "Price: highest first",
+    ]
     search += ["--ram", "--screen-size", "--cpu", "--condition"]
 
     def rows(sheet):
@@ -48,7 +64,16 @@ def test_search_honours_every_option_and_remembers_its_dataset(run, shop_dir, tm
 
 
 def test_run_passes_arguments_and_writes_the_result(spark, run, shop_dir, tmp_path):
-    run("run", "filter_ship_to", "--data", shop_dir, "--arguments", '{"country": "Germany"}', "--result", tmp_path / "out")
+    run(
+        "run",
+        "filter_ship_to",
+        "--data",
+        shop_dir,
+        "--arguments",
+        '{"country": "Germany"}',
+        "--result",
+        tmp_path / "out",
+    )
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3
     with pytest.raises(SystemExit, match="out_dir"):
         run("run", "filter_ship_to", "--data", shop_dir, "--out", tmp_path)

@@ -42,9 +42,13 @@ def test_price_quantiles(spark, data_dir):
 
 
 def test_title_phrases(spark, data_dir):
-    uses = Counter(" ".join(pair) for card in plain.distinct_cards(data_dir) for pair in pairwise(plain.words(card["name"])))
+    uses = Counter(
+        " ".join(pair) for card in plain.distinct_cards(data_dir) for pair in pairwise(plain.words(card["name"]))
+    )
     least = 0.0015 * uses.total()
-    assert_same_rows(estimates.approx_title_phrases(spark, data_dir), [entry for entry in uses.items() if entry[1] >= least])
+    assert_same_rows(
+        estimates.approx_title_phrases(spark, data_dir), [entry for entry in uses.items() if entry[1] >= least]
+    )
 
 
 def assert_overlaps_are_close(result, sets):
@@ -64,7 +68,14 @@ def test_search_overlap(spark, data_dir):
 
 
 def test_overlap_of_sets_far_larger_than_their_sketches(spark):
-    spans = {"a": (0, 60_000), "b": (44_000, 104_000), "c": (0, 9_500), "d": (0, 60_000), "e": (101_000, 130_000), "f": (7, 9)}
+    spans = {
+        "a": (0, 60_000),
+        "b": (44_000, 104_000),
+        "c": (0, 9_500),
+        "d": (0, 60_000),
+        "e": (101_000, 130_000),
+        "f": (7, 9),
+    }
     bounds = spark.createDataFrame([(name, *span) for name, span in spans.items()], "name string, low int, high int")
     members = bounds.select("name", F.explode(F.sequence("low", F.col("high") - 1)).alias("member"))
     sets = {name: set(range(*span)) for name, span in spans.items()}

@@ -59,13 +59,25 @@ CASES = {
         "EUR 1.299,50": {"currency": "EUR", "amount": 1299.5},
         **dict.fromkeys(["EUR 12,5", "C $20.00", "$5/ea", None]),
     },
-    text.decimal_numbers: {"15.6 in, $1,299.99, 16 GB": ["15.6", "299.99"], "10.0.0.1": ["10.0", "0.1"], "16 GB": [], None: None},
+    text.decimal_numbers: {
+        "15.6 in, $1,299.99, 16 GB": ["15.6", "299.99"],
+        "10.0.0.1": ["10.0", "0.1"],
+        "16 GB": [],
+        None: None,
+    },
     text.strip: {"\t\xa0 a  b\x85\n": "a  b", " ": "", None: None},
     text.fold: {"  A\t\xa0Б c ": "a б c"},
     text.terms: {" B\xa0a b ": ["b", "a"], None: []},
     text.tokens: {'i7-1165G7 15.6"..🔥': ["i7-1165G7", "15.6", '"', ".", ".", "🔥"], None: None},
     text.words: {"USB-C, Ноутбук!": ["usb-c", "ноутбук"], "!": [], None: []},
-    times.seconds_left: {"1d 2h 3m 4s": 93784, "4s4s": 8, "1000000000s": 10**9, "1000000001s": None, "2 d 3H": None, None: None},
+    times.seconds_left: {
+        "1d 2h 3m 4s": 93784,
+        "4s4s": 8,
+        "1000000000s": 10**9,
+        "1000000001s": None,
+        "2 d 3H": None,
+        None: None,
+    },
     times.known_zone: {"Asia/Aqtobe": "Asia/Aqtobe", **dict.fromkeys(["PST", "+02:00", "Factory", "", None])},
     listing.item_number: {"/itm/x/itm/007?a=/itm/1": "007", "/itm/": None, None: None},
     listing.title_ssd_gb: {"12345GB SSD 2 tb ssd 1GB SSD": 2000, "1  GB SSD": None},
@@ -84,7 +96,15 @@ def test_edge_cases(spark, function):
 
 
 def test_loose_shipping_amounts(spark):
-    texts = [["+$5.00", "Free returns"], ["Бесплатная доставка"], ["+$20.00 shipping", "ask"], ["Est. $5.00"], ["free"], [], None]
+    texts = [
+        ["+$5.00", "Free returns"],
+        ["Бесплатная доставка"],
+        ["+$20.00 shipping", "ask"],
+        ["Est. $5.00"],
+        ["free"],
+        [],
+        None,
+    ]
     amounts = evaluate(spark, money.loose_shipping_amounts, texts, "array<string>")
     assert amounts == [["0.0"], ["0.0"], ["20.00"], ["."], [], None, None]
 

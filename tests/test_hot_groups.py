@@ -24,7 +24,10 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 def skewed_rows():
     random = Random(1)
     groups = ["hot"] * 6 + [None, None, "a", "z"]
-    return [(random.choice(groups), place, random.choice([None] * 60 + [-3, 0, 8])) for place in random.sample(range(900), 900)]
+    return [
+        (random.choice(groups), place, random.choice([None] * 60 + [-3, 0, 8]))
+        for place in random.sample(range(900), 900)
+    ]
 
 
 @pytest.fixture
@@ -60,7 +63,9 @@ def test_first_rows_with_and_without_the_map_side_limit(spark, skewed, skewed_ro
 
 
 def test_a_hot_join_key_is_split_even_between_aggregations(spark):
-    rows = spark.range(60_000, numPartitions=8).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 50).alias("key"), "id")
+    rows = spark.range(60_000, numPartitions=8).select(
+        F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 50).alias("key"), "id"
+    )
     settings = {
         "spark.sql.shuffle.partitions": "16",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -81,7 +86,10 @@ def test_medians_are_exact(spark):
         "two bands": [-7, 10**15, None],
         None: [0, 0, 1, 1],
         "one band": [random.randrange(100_000, 100_300) for _ in range(400)],
-        **{f"mixed {n}": [random.choice([None, 3, random.randrange(-50, 5000)]) for _ in range(n)] for n in range(1, 30)},
+        **{
+            f"mixed {n}": [random.choice([None, 3, random.randrange(-50, 5000)]) for _ in range(n)]
+            for n in range(1, 30)
+        },
     }
     rows = spark.createDataFrame([(key, value) for key in values for value in values[key]], "key string, value bigint")
     result = describe_values(rows, ["key"], "value", counts={"n_negative": F.col("value") < 0})
@@ -113,19 +121,26 @@ def test_clipping_is_exact_whether_or_not_cuts_run_through_bands(spark, band_wid
         "huge": [10**16 - 1, 1 - 10**16, *range(40)],
         "long tail": [int(random.lognormvariate(6, 1.2)) for _ in range(300)],
     }
-    rows = spark.createDataFrame([(key, Decimal(price)) for key in prices for price in prices[key]], "cpu string, price decimal(18,2)")
+    rows = spark.createDataFrame(
+        [(key, Decimal(price)) for key in prices for price in prices[key]], "cpu string, price decimal(18,2)"
+    )
     assert_same_rows(clip_outliers(rows, "cpu", band_width), [clipped(*entry) for entry in prices.items()])
 
 
 def test_trimmed_typical_price(spark, data_dir):
     offers = [offer for offer in brute_force.offers(data_dir).values() if None not in (offer["cpu"], offer["price"])]
-    expected = [clipped(cpu, [offer["price"] for offer in group]) for cpu, group in grouped(offers, lambda offer: offer["cpu"]).items()]
+    expected = [
+        clipped(cpu, [offer["price"] for offer in group])
+        for cpu, group in grouped(offers, lambda offer: offer["cpu"]).items()
+    ]
     assert_same_rows(trimmed_typical_price(spark, data_dir), expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring_in_small_chunks(spark):
     parts = [range(600), range(1000, 1300), range(2000, 2005)]
-    edges = [(n, n + 1) for n in parts[0][:-1]] + [(n, 1000) for n in parts[1]] + [(n, 2000 + (n + 1) % 5) for n in parts[2]]
+    edges = [(n, n + 1) for n in parts[0][:-1]] + [(n, 1000) for n in parts[1]] + [
+        (n, 2000 + (n + 1) % 5) for n in parts[2]
+    ]
     Random(4).shuffle(edges)
     labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), edges_per_chunk=100).collect()
     found = grouped(labels, lambda row: row.component).values()
@@ -148,6 +163,9 @@ def test_link_paths_of_every_shape(spark):
         while upcoming in targets and upcoming not in path:
             path.append(upcoming)
             upcoming = targets[upcoming]
-        expected += [(crawl_id, hop, page_no, page_no, page_no == path[-1] and upcoming in targets) for hop, page_no in enumerate(path)]
+        expected += [
+            (crawl_id, hop, page_no, page_no, page_no == path[-1] and upcoming in targets)
+            for hop, page_no in enumerate(path)
+        ]
     rows = spark.createDataFrame(pages, "crawl_id bigint, page_no int, page_id bigint, url string, next_url string")
     assert_same_rows(link_paths(rows, longest_stretch=8), expected)

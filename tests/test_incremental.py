@@ -51,7 +51,11 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path, gro
 
 @pytest.mark.parametrize(
     ("table_type", "job"),
-    [(CurrentListings, "upsert_current_listings"), (PriceHistory, "merge_price_history"), (DailySummary, "refresh_daily_summary")],
+    [
+        (CurrentListings, "upsert_current_listings"),
+        (PriceHistory, "merge_price_history"),
+        (DailySummary, "refresh_daily_summary"),
+    ],
 )
 def test_shuffled_and_overlapping_batches_give_the_same_table(spark, rough_dir, tmp_path, table_type, job):
     texts = table_rows(rough_dir, "listing_texts")
@@ -99,7 +103,9 @@ def test_a_load_resumes_with_other_batch_borders_and_extracts_nothing_twice(spar
     loader = PageLoader(spark, str(tmp_path))
     assert loader.statuses().isEmpty()
     loader.load(frame(spark, "listing_pages", [fetch(3, titles="c")]))
-    everything = frame(spark, "listing_pages", [fetch(1, titles="changed"), fetch(2), fetch(3, titles="c"), fetch(4, html=" ")])
+    everything = frame(
+        spark, "listing_pages", [fetch(1, titles="changed"), fetch(2), fetch(3, titles="c"), fetch(4, html=" ")]
+    )
     loader.load(everything)
     files = set(tmp_path.rglob("*"))
     loader.load(everything)
@@ -121,7 +127,9 @@ def test_a_second_backfill_changes_nothing(spark, rough_dir, tmp_path):
 
 def test_compaction_is_atomic_repeatable_and_carries_counts_over(spark, tmp_path):
     def lines(first_id, texts):
-        rows = [{"line_id": n, "dataset_id": "d", "sheet_name": "s", "line": text} for n, text in enumerate(texts, first_id)]
+        rows = [
+            {"line_id": n, "dataset_id": "d", "sheet_name": "s", "line": text} for n, text in enumerate(texts, first_id)
+        ]
         return frame(spark, "sheet_lines", rows)
 
     archive = SheetArchive(spark, str(tmp_path))

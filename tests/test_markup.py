@@ -14,7 +14,18 @@ from tests import brute_force
 from tests.support import write_tables
 
 FRAGMENTS = [
-    *["<div>", "</div>", '<DIV class="a b">', "<span class=a>", "</span>", "<span hidden>", "<ul>", "</ul>", "<li>", "</li>"],
+    *[
+        "<div>",
+        "</div>",
+        '<DIV class="a b">',
+        "<span class=a>",
+        "</span>",
+        "<span hidden>",
+        "<ul>",
+        "</ul>",
+        "<li>",
+        "</li>",
+    ],
     *["<li class='b' style='display : none'>", "<br class=a>", '<p title="x > y" class=b>', "</p>", "<!-- <li> -->"],
     *['<script>"<li></div>"</script>', "<style>.a{}</style>", "text", " &amp;lt; ", "1 < 2", "\n"],
 ]
@@ -26,11 +37,15 @@ def read(html, selector, how=Page.text):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30), st.sampled_from(["li", ".a", "div.a.b", ".b .a", "ul li span"]))
+@given(
+    st.lists(st.sampled_from(FRAGMENTS), max_size=30), st.sampled_from(["li", ".a", "div.a.b", ".b .a", "ul li span"])
+)
 def test_tag_soup_reads_as_in_a_plain_tree(fragments, selector):
     html = "".join(fragments)
     expected = [(e.text(), e.prose(), e.visible, e.source) for e in brute_force.parse(html).select(selector)]
-    assert read(html, selector, lambda page, e: (page.text(e), page.prose(e), not page.hidden[e], page.source(e))) == expected
+    assert read(
+        html, selector, lambda page, e: (page.text(e), page.prose(e), not page.hidden[e], page.source(e))
+    ) == expected
 
 
 @settings(deadline=None, database=None)
@@ -53,7 +68,9 @@ def test_markup_that_is_cut_off_holds_no_text_or_elements(cut_off):
 
 
 def test_address_parameters_are_not_taken_for_entities():
-    assert read('<a href="?a=1&copy=2&amp;b">', "a", lambda page, link: page.attribute(link, "href")) == ["?a=1&copy=2&b"]
+    assert read(
+        '<a href="?a=1&copy=2&amp;b">', "a", lambda page, link: page.attribute(link, "href")
+    ) == ["?a=1&copy=2&b"]
 
 
 def test_displayed_text_skips_what_is_hidden_and_separates_the_rest():
@@ -83,7 +100,9 @@ def test_language_comes_from_the_first_real_root_tag(spark):
 
 def test_cards_and_fields_of_another_site(spark):
     fields = [Field("title", "h2"), Field("picture", "img", attribute="SRC")]
-    pages = spark.createDataFrame([(1, "<div class=ad><h2> A </h2><img src=a.png></div><div class=ad>")], "id int, html string")
+    pages = spark.createDataFrame(
+        [(1, "<div class=ad><h2> A </h2><img src=a.png></div><div class=ad>")], "id int, html string"
+    )
     parsed = parse_pages(pages, per_card=record_readings(fields), card_selector="div.ad")
     assert records(parsed, "id", fields=fields).collect() == [(1, 0, ["A"], "a.png"), (1, 1, None, "N/A")]
 

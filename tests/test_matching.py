@@ -22,11 +22,17 @@ def test_relisting_groups(spark, data_dir):
         if seller is not None and title:
             merged = set().union(*(groups[row["item_no"]] for row in rows))
             groups |= dict.fromkeys(merged, merged)
-    assert_same_rows(relisting_groups(spark, data_dir), [(item, min(group), len(group)) for item, group in groups.items()])
+    assert_same_rows(
+        relisting_groups(spark, data_dir), [(item, min(group), len(group)) for item, group in groups.items()]
+    )
 
 
 def assert_alternatives_are_true_and_nearly_complete(result, data_dir):
-    offers = {item: offer for item, offer in plain.offers(data_dir).items() if None not in (offer["price"], offer["condition"])}
+    offers = {
+        item: offer
+        for item, offer in plain.offers(data_dir).items()
+        if None not in (offer["price"], offer["condition"])
+    }
     words = {item: set(plain.words(offer["name"])) for item, offer in offers.items()}
     true = {}
     for other, item in combinations(sorted(offers, key=lambda item: offers[item]["price"]), 2):
@@ -49,7 +55,13 @@ def test_cheaper_similar_offer(spark, data_dir):
 def test_cheaper_similar_offer_in_a_crowd_whose_cheapest_is_no_match(spark, tmp_path):
     template = " ".join(f"common{n}" for n in range(10))
     texts = [
-        card(pos=n, item=n, price=f"${n + 1}", condition="New", name=template + "".join(f" {side}{n // 2}" for side in "abc") + f" d{n}")
+        card(
+            pos=n,
+            item=n,
+            price=f"${n + 1}",
+            condition="New",
+            name=template + "".join(f" {side}{n // 2}" for side in "abc") + f" d{n}",
+        )
         for n in range(600)
     ]
     data_dir = write_tables(tmp_path, listing_texts=texts)
@@ -117,7 +129,9 @@ def test_repair_selectors_learns_each_new_layout_and_nothing_else(spark, tmp_pat
 
 
 def test_repair_selectors_finds_the_site_change_in_the_sample(spark, sample_dir):
-    assert set(NEW_SELECTORS.items()) <= {(row.field, row.new_selector) for row in repair_selectors(spark, sample_dir).collect()}
+    assert set(NEW_SELECTORS.items()) <= {
+        (row.field, row.new_selector) for row in repair_selectors(spark, sample_dir).collect()
+    }
 
 
 def test_a_similarity_threshold_outside_the_unit_interval_is_rejected(spark, sample_dir):

@@ -33,7 +33,9 @@ def test_token_tags(spark, sample_dir, tmp_path):
     tokens = [(row["title_id"], *entry, row["held_out"]) for row in titles for entry in enumerate(row["tokens"])]
     assert_same_rows([row[:4] for row in rows], tokens)
     tags = {row[:2]: row.tag for row in rows}
-    accuracy = fmean(tags[row["title_id"], n] == tag for row in held_out_titles(sample_dir) for n, tag in enumerate(row["tags"]))
+    accuracy = fmean(
+        tags[row["title_id"], n] == tag for row in held_out_titles(sample_dir) for n, tag in enumerate(row["tags"])
+    )
     assert accuracy >= 0.98
     assert report(spark, tmp_path)[0].accuracy == pytest.approx(accuracy)
 
@@ -41,12 +43,18 @@ def test_token_tags(spark, sample_dir, tmp_path):
 def test_tagger_learns_nothing_from_held_out_or_misfitting_titles(spark, tmp_path):
     examples = [
         (["fast", "laptop"], ["ADJ", "NOUN"], False),
-        *[(["fast"], ["LEAK"], True), (["fast"], ["LEAK", "LEAK"], False), (["fast", None], ["LEAK", "LEAK"], False)] * 3,
+        *[
+            (["fast"], ["LEAK"], True),
+            (["fast"], ["LEAK", "LEAK"], False),
+            (["fast", None], ["LEAK", "LEAK"], False),
+        ] * 3,
         (["fast", "?"], ["LEAK", None], False),
         ([], None, False),
     ]
     titles = [{"title_id": n, "tokens": row[0], "tags": row[1], "held_out": row[2]} for n, row in enumerate(examples)]
-    rows = models.learn_token_tags(spark, write_tables(tmp_path / "in", tagged_titles=titles), f"{tmp_path}/out").collect()
+    rows = models.learn_token_tags(
+        spark, write_tables(tmp_path / "in", tagged_titles=titles), f"{tmp_path}/out"
+    ).collect()
     assert len(rows) == 16 and {row.tag for row in rows} == {"ADJ", "NOUN"}
     assert {row.tag for row in rows if row.token == "fast"} == {"ADJ"}
     assert spark.read.parquet(f"{tmp_path}/out/set_aside").count() == 8
@@ -56,13 +64,17 @@ def test_clean_names(spark, sample_dir):
     rows = models.learn_clean_names(spark, sample_dir).collect()
     assert sorted(row.title for row in rows) == all_titles(sample_dir)
     names = dict(rows)
-    assert fmean(names[row["title"]] == plain.name_from_tags(row["tokens"], row["tags"]) for row in held_out_titles(sample_dir)) >= 0.88
+    assert fmean(
+        names[row["title"]] == plain.name_from_tags(row["tokens"], row["tags"]) for row in held_out_titles(sample_dir)
+    ) >= 0.88
 
 
 def test_clean_names_of_titles_with_nothing_to_keep(spark, tmp_path):
     tagged = [{"title_id": 1, "title": "Bag for", "tokens": ["Bag", "for"], "tags": ["NOUN", "ADP"], "held_out": False}]
     texts = [card(pos, name=name) for pos, name in enumerate([None, "", " ", "FOR", "for BAG", "for BAG"])]
-    names = dict(models.learn_clean_names(spark, write_tables(tmp_path, tagged_titles=tagged, listing_texts=texts)).collect())
+    names = dict(
+        models.learn_clean_names(spark, write_tables(tmp_path, tagged_titles=tagged, listing_texts=texts)).collect()
+    )
     assert names == {"": "N/A", " ": "N/A", "FOR": "N/A", "for BAG": "BAG", "Bag for": "Bag"}
 
 
@@ -74,10 +86,17 @@ def test_card_entities(spark, sample_dir, tmp_path):
 
     def marked(row):
         text, marks = cards[row.card_id]["text"], cards[row.card_id]["entities"]
-        return next((text[mark["first_char"] :][: mark["n_chars"]] for mark in marks if mark["label"] == row.label), None)
+        return next(
+            (text[mark["first_char"] :][: mark["n_chars"]] for mark in marks if mark["label"] == row.label), None
+        )
 
-    tested = [row for row in rows if row.held_out and None not in (cards[row.card_id]["text"], cards[row.card_id]["entities"])]
-    accuracy = {label: fmean(row.entity == marked(row) for row in group) for label, group in grouped(tested, lambda row: row.label).items()}
+    tested = [
+        row for row in rows if row.held_out and None not in (cards[row.card_id]["text"], cards[row.card_id]["entities"])
+    ]
+    accuracy = {
+        label: fmean(row.entity == marked(row) for row in group)
+        for label, group in grouped(tested, lambda row: row.label).items()
+    }
     assert len(accuracy) == 3 and min(accuracy.values()) >= 0.92
     assert {row.label: row.accuracy for row in report(spark, tmp_path)} == pytest.approx(accuracy)
 
@@ -107,8 +126,13 @@ def test_laptop_or_accessory(spark, sample_dir, tmp_path):
     assert sorted(row.title for row in rows) == all_titles(sample_dir)
     assert all(0 <= row.score <= 1 and row.is_laptop == (row.score >= 0.5) for row in rows)
     verdicts = {row.title: row.is_laptop for row in rows}
-    tested = [row for row in table_rows(sample_dir, "tagged_titles") if row["held_out"] and row["is_laptop"] is not None]
-    shares = {kind: fmean(verdicts[row["title"]] == kind for row in group) for kind, group in grouped(tested, lambda row: row["is_laptop"]).items()}
+    tested = [
+        row for row in table_rows(sample_dir, "tagged_titles") if row["held_out"] and row["is_laptop"] is not None
+    ]
+    shares = {
+        kind: fmean(verdicts[row["title"]] == kind for row in group)
+        for kind, group in grouped(tested, lambda row: row["is_laptop"]).items()
+    }
     assert fmean(shares.values()) >= 0.75
     assert {row.is_laptop: row.accuracy for row in report(spark, tmp_path)} == pytest.approx(shares)
 
@@ -117,14 +141,19 @@ def test_laptop_or_accessory(spark, sample_dir, tmp_path):
 def test_laptop_model_with_examples_of_one_kind(spark, tmp_path, is_laptop):
     titles = [{"title_id": 1, "title": "Dock", "is_laptop": is_laptop, "held_out": False}]
     data_dir = write_tables(tmp_path, tagged_titles=titles, listing_texts=[card(name="")])
-    assert {row.title: row.is_laptop for row in models.learn_laptop_or_accessory(spark, data_dir).collect()} == {"Dock": is_laptop, "": is_laptop}
+    assert {
+        row.title: row.is_laptop for row in models.learn_laptop_or_accessory(spark, data_dir).collect()
+    } == {"Dock": is_laptop, "": is_laptop}
 
 
 def test_fair_price(spark, sample_dir, tmp_path):
     rows = models.learn_fair_price(spark, sample_dir, str(tmp_path)).collect()
     offers = plain.offers(sample_dir)
     newest = max(row["seen_at"] for row in table_rows(sample_dir, "listing_texts"))
-    assert_same_rows([row[:3] for row in rows], [(item, (newest - row["seen_at"]).days < 14, row["price"]) for item, row in offers.items()])
+    assert_same_rows(
+        [row[:3] for row in rows],
+        [(item, (newest - row["seen_at"]).days < 14, row["price"]) for item, row in offers.items()],
+    )
     assert all(row.fair_price > 0 for row in rows)
 
     priced = grouped((row for row in rows if (row.price or 0) > 0), lambda row: row.held_out)
@@ -137,7 +166,9 @@ def test_fair_price(spark, sample_dir, tmp_path):
 
 def test_missing_cpu(spark, sample_dir, tmp_path):
     rows = models.learn_missing_cpu(spark, sample_dir, str(tmp_path)).collect()
-    assert_same_rows([(row.item_no, row.cpu) for row in rows], [(item, row["cpu"]) for item, row in plain.offers(sample_dir).items()])
+    assert_same_rows(
+        [(row.item_no, row.cpu) for row in rows], [(item, row["cpu"]) for item, row in plain.offers(sample_dir).items()]
+    )
     assert {row.predicted_cpu for row in rows} <= {row.cpu for row in rows if not row.held_out} - {None}
     accuracy = fmean(row.cpu == row.predicted_cpu for row in rows if row.held_out and row.cpu is not None)
     assert accuracy >= 0.7
@@ -146,17 +177,24 @@ def test_missing_cpu(spark, sample_dir, tmp_path):
 
 @pytest.mark.parametrize("has_training_item", [True, False])
 def test_offer_models_with_one_training_item_or_none(spark, tmp_path, has_training_item):
-    texts = [card(pos=0, item=1, day=0 if has_training_item else 1, price="$50"), card(pos=1, item=2, day=14, price="$900", name="x")]
+    texts = [
+        card(pos=0, item=1, day=0 if has_training_item else 1, price="$50"),
+        card(pos=1, item=2, day=14, price="$900", name="x"),
+    ]
     attributes = [{**texts[0], "cpu": "AMD Ryzen 5"}, {**texts[1], "cpu": "held out"}]
     data_dir = write_tables(tmp_path, listing_texts=texts, listing_attrs=attributes)
     prices = [row.fair_price for row in models.learn_fair_price(spark, data_dir).collect()]
     cpus = [row.predicted_cpu for row in models.learn_missing_cpu(spark, data_dir).collect()]
-    assert (prices, cpus) == ((pytest.approx([50, 50]), ["AMD Ryzen 5"] * 2) if has_training_item else ([None] * 2, [None] * 2))
+    assert (prices, cpus) == (
+        (pytest.approx([50, 50]), ["AMD Ryzen 5"] * 2) if has_training_item else ([None] * 2, [None] * 2)
+    )
 
 
 def test_title_tagging_with_the_saved_tagger(spark, sample_dir):
     rows = models.pretrained_title_tagging(spark, sample_dir, engine="saved").collect()
-    assert sorted(row.title for row in rows) == sorted({row["name"] for row in table_rows(sample_dir, "listing_texts")} - {None})
+    assert sorted(row.title for row in rows) == sorted(
+        {row["name"] for row in table_rows(sample_dir, "listing_texts")} - {None}
+    )
     for row in rows:
         tokens, tags = [entry.token for entry in row.tagged], [entry.tag for entry in row.tagged]
         assert "".join(tokens) == "".join(row.title.split())
@@ -165,7 +203,9 @@ def test_title_tagging_with_the_saved_tagger(spark, sample_dir):
 
 def test_an_outside_engine_runs_in_the_tasks(spark, monkeypatch):
     def load_stand_in():
-        return lambda titles: ([(word, "NOUN" if word.istitle() else "ADP") for word in title.split()] for title in titles)
+        return lambda titles: (
+            [(word, "NOUN" if word.istitle() else "ADP") for word in title.split()] for title in titles
+        )
 
     monkeypatch.setitem(pretrained.ENGINES, "stand-in", load_stand_in)
     titles = spark.createDataFrame([("Bag for Laptop",), ("",)], "title string")

@@ -41,7 +41,10 @@ def scrape_to_sheet(data_dir):
     for crawl_id, run in runs(data_dir).items():
         for page, pos, card in cards_of(reached(pages.get(crawl_id, {}), run["page_limit"])):
             record = dict(zip(SELECTORS, card.record(), strict=True))
-            cells = [value if name == "url" else "N/A" if value is None else ", ".join(value) for name, value in record.items()]
+            cells = [
+                value if name == "url" else "N/A" if value is None else ", ".join(value)
+                for name, value in record.items()
+            ]
             yield run["sheet_name"] or "Laptops", crawl_id, page.page_no, pos, *cells
 
 
@@ -130,15 +133,25 @@ def filter_pages_by_run(data_dir):
     for page in fetches(data_dir):
         if run := runs(data_dir).get(page.crawl_id):
             lang, country, category = (
-                getattr(DEFAULTS, option) if run[option] is None else run[option] for option in ("lang", "country", "category")
+                getattr(DEFAULTS, option) if run[option] is None else run[option] for option in (
+                    "lang",
+                    "country",
+                    "category",
+                )
             )
-            if (page.language, page.ship_to) == (lang.lower().split("-")[0], country) and category in (page.category_path or []):
+            if (page.language, page.ship_to) == (
+                lang.lower().split("-")[0],
+                country,
+            ) and category in (page.category_path or []):
                 yield page.page_id, page.crawl_id, page.page_no, page.language, page.ship_to
 
 
 @expected
 def explode_listings(data_dir):
-    return [(page.page_id, page.crawl_id, page.page_no, pos, card.prose()) for page, pos, card in cards_of(fetches(data_dir))]
+    return [
+        (page.page_id, page.crawl_id, page.page_no, pos, card.prose())
+        for page, pos, card in cards_of(fetches(data_dir))
+    ]
 
 
 @expected
@@ -168,7 +181,9 @@ def shipping_amounts(data_dir):
     for page, pos, card in cards_of(fetches(data_dir)):
         texts = card.texts(SELECTORS["shipping_cost"]) or []
         numbers = [number for text in texts for number in regex.findall(r"[\d.]+", text)[:1]]
-        yield page.page_id, pos, ["0.0"] if regex.search("Free|Бесплатная", "|".join(texts)) else numbers if texts else None
+        yield page.page_id, pos, ["0.0"] if regex.search(
+            "Free|Бесплатная", "|".join(texts)
+        ) else numbers if texts else None
 
 
 @expected
@@ -216,7 +231,9 @@ def concat_sources(data_dir):
         for page, pos, card in cards_of(last_fetches(fetches(data_dir)))
     ]
     for row in table_rows(data_dir, "listing_texts"):
-        rows.append(("texts", *plain.card_key(row), *(row[name] if name == "url" else strip(row[name]) for name in names)))
+        rows.append(
+            ("texts", *plain.card_key(row), *(row[name] if name == "url" else strip(row[name]) for name in names))
+        )
     for row in table_rows(data_dir, "listings_raw"):
         lists = row | {"url": [] if row["url"] == "N/A" else [row["url"]]}
         rows.append(("raw", *plain.card_key(row), *((lists[name] or [None])[0] for name in names)))
@@ -291,7 +308,11 @@ def replace_refetched_pages(data_dir):
 
 @expected
 def backfill_new_selectors(data_dir):
-    seconds = {"price": ".s-item__amount", "shipping_cost": ".s-item__delivery", "condition": ".s-item__grade .SECONDARY_INFO"}
+    seconds = {
+        "price": ".s-item__amount",
+        "shipping_cost": ".s-item__delivery",
+        "condition": ".s-item__grade .SECONDARY_INFO",
+    }
     for page, pos, card in cards_of(fetches(data_dir)):
         old = {field: card.shown(field) for field in seconds}
         new = {field: card.shown(field, seconds[field]) if value is None else value for field, value in old.items()}
@@ -300,7 +321,10 @@ def backfill_new_selectors(data_dir):
 
 @expected
 def stream_pages_to_listings(data_dir):
-    return [(page.page_id, pos, page.crawl_id, page.fetched_at, *typed(card)) for page, pos, card in cards_of(fetches(data_dir))]
+    return [
+        (page.page_id, pos, page.crawl_id, page.fetched_at, *typed(card))
+        for page, pos, card in cards_of(fetches(data_dir))
+    ]
 
 
 @expected

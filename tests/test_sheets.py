@@ -36,7 +36,25 @@ def test_flatten_keeps_the_kinds_of_missing_apart(spark):
 
 def test_any_text_survives_a_csv_sheet(spark, tmp_path):
     random = Random(5)
-    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "\0", "\N{BYTE ORDER MARK}", "#", "=", "0", "N", "я", "🔥"]
+    pieces = [
+        '"',
+        '""',
+        ",",
+        "\\",
+        "\n",
+        "\r",
+        "\r\n",
+        " ",
+        "\t",
+        "\0",
+        "\N{BYTE ORDER MARK}",
+        "#",
+        "=",
+        "0",
+        "N",
+        "я",
+        "🔥",
+    ]
     rows = [(piece,) * 7 for piece in sorted(pieces, key="\N{BYTE ORDER MARK}".__ne__)]
     rows += [tuple("".join(random.choices(pieces, k=random.randrange(5))) for _ in range(7)) for _ in range(3000)]
     records, sheet = spark.createDataFrame(rows, RECORD_SCHEMA), (str(tmp_path), "a/b", "Ноутбуки *")
@@ -73,7 +91,10 @@ def test_accounts_keep_their_newest_dataset_from_call_to_call(spark, tmp_path):
     def save(*runs):
         crawls = frame(spark, "crawls", [{"started_at": at(run["crawl_id"]), **run} for run in runs])
         records = frame(spark, "listings_raw", [{"crawl_id": crawl_id} for crawl_id in range(9)])
-        return {route.crawl_id: route.dataset_id for route in DatasetStore(spark, str(tmp_path)).save_runs(crawls, records).collect()}
+        return {
+            route.crawl_id: route.dataset_id
+            for route in DatasetStore(spark, str(tmp_path)).save_runs(crawls, records).collect()
+        }
 
     ids = save({"crawl_id": 1, "account_id": 1}, {"crawl_id": 2, "account_id": 2, "dataset_id": "own"})
     ids |= save(
@@ -90,10 +111,12 @@ def test_accounts_keep_their_newest_dataset_from_call_to_call(spark, tmp_path):
     assert store.choose_dataset(1, new_table=True) == store.choose_dataset(1) not in ids.values()
 
 
-def test_page_files_come_back_unchanged_and_other_files_are_ignored(spark, tmp_path):
+@pytest.mark.parametrize("files_per_folder", [100, 1])
+def test_page_files_come_back_unchanged_and_other_files_are_ignored(spark, tmp_path, files_per_folder):
     pages = {1: "\N{BYTE ORDER MARK}a\r\nя🔥\n", -2: " ", 3: "", 4: None}
     folder = tmp_path / "saved pages"
-    assert write_page_files(spark.createDataFrame(pages.items(), "page_id bigint, html string"), str(folder)) == 2
+    rows = spark.createDataFrame(pages.items(), "page_id bigint, html string")
+    assert write_page_files(rows, str(folder), files_per_folder) == 2
     (folder / "5.txt").write_text("<li class=s-item>")
     (folder / "6.html.part").write_text("<li class=s-item>")
     assert_same_rows(read_page_files(spark, str(folder)).select("page_id", "html"), [(1, pages[1]), (-2, " ")])
@@ -113,7 +136,11 @@ def test_sorted_files_read_in_name_order_are_in_rank_order(spark, rough_dir, tmp
 def test_unreadable_last_fetches_are_quarantined(spark, rough_dir, tmp_path):
     scrape_to_clean_table(spark, rough_dir, str(tmp_path))
     pages = brute_force.last_fetches(brute_force.fetches(rough_dir))
-    expected = [(page.page_id, "null html" if page.html is None else "blank html") for page in pages if not brute_force.strip(page.html)]
+    expected = [
+        (page.page_id, "null html" if page.html is None else "blank html")
+        for page in pages
+        if not brute_force.strip(page.html)
+    ]
     assert expected
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), expected)
 

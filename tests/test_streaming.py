@@ -56,7 +56,12 @@ def test_arrival_order_and_a_repeated_batch_change_nothing(spark, rough_dir, tmp
 def test_a_price_alert_is_added_updated_and_withdrawn(spark, tmp_path):
     job = PriceDropAlerts(spark, f"{tmp_path}/inbox", str(tmp_path))
     for days, prices, alerts in [((1, 2), (100, 90), [(100, 90)]), ((0,), (200,), [(200, 90)]), ((3,), (181,), [])]:
-        feed(job, listing_texts=[card(day, item=7, day=day, price=f"${price}") for day, price in zip(days, prices, strict=True)])
+        feed(
+            job,
+            listing_texts=[
+                card(day, item=7, day=day, price=f"${price}") for day, price in zip(days, prices, strict=True)
+            ],
+        )
         assert job.read().select("peak_price", "current_price").collect() == alerts
     assert job.alerts.changed_in(2).first().withdrawn
 
