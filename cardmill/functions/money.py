@@ -82,9 +82,8 @@ def loose_shipping_amounts(texts: Column) -> Column:
     return F.when(says_free, F.array(F.lit("0.0"))).when(F.size(texts) > 0, numbers)
 
 
-def currency_amount(text: Column) -> Column:
-    """A price in any known currency as a struct of ``currency`` and ``amount``; null if it fits no form."""
-    compact = F.regexp_replace(text, r"(?U)\s+", "")
+def currency_amount(compact: Column) -> Column:
+    """A price without white space as a struct of ``currency`` and ``amount``; null if it fits no known form."""
     readings = []
     for currency, form in CURRENCY_FORMS.items():
         digits = F.regexp_extract(compact, form, 1)

@@ -53,6 +53,11 @@ def fold(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
 
 
+def squeeze(text: Column) -> Column:
+    """The text without any white space."""
+    return F.regexp_replace(text, r"(?U)\s+", "")
+
+
 def terms(text: Column) -> Column:
     """The distinct lower-cased pieces between white space; none for null text."""
     return F.array_distinct(all_matches(F.lower(F.coalesce(text, F.lit(""))), r"(?U)\S+"))
@@ -63,16 +68,20 @@ def tokens(text: Column) -> Column:
     return all_matches(text, TOKEN)
 
 
+def wording(text: Column) -> Column:
+    """The lower-cased words, without symbols, joined by single spaces; empty for null text."""
+    return F.lower(F.concat_ws(" ", all_matches(text, WORD)))
+
+
 def words(text: Column) -> Column:
-    """The lower-cased words, without symbols; none for null text."""
-    lowered = F.lower(F.concat_ws(" ", all_matches(text, WORD)))
-    return F.array_remove(F.split(lowered, " "), "")
+    """The words of ``wording`` as a list."""
+    return F.array_remove(F.split(wording(text), " "), "")
 
 
-def phrases(word_list: Column, length: int = 2) -> Column:
-    """Every run of ``length`` consecutive words, joined by spaces."""
+def phrases(spaced_words: Column, length: int = 2) -> Column:
+    """Every run of ``length`` consecutive words in a ``wording``."""
     run = " ".join(["[^ ]++"] * length)
-    return F.regexp_extract_all(F.array_join(word_list, " "), F.lit(rf"\G(?=({run}))[^ ]++ ?"), 1)
+    return F.regexp_extract_all(spaced_words, F.lit(rf"\G(?=({run}))[^ ]++ ?"), 1)
 
 
 def decimal_numbers(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """The log of distinct cards that keeps counts right when rows are delivered more than once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +31,19 @@ class CardLog:
         self._log = BatchLog(spark, path, f"{schema}, {SAVED_DAY} date")
         self.columns = self._log.columns[:-1]
 
-    def admit(self, cards: DataFrame, batch_no: int) -> None:
-        """Store the cards not seen before, unless this batch or a later one was admitted. They need ``saved_at``."""
+    def admit(self, batch: DataFrame, batch_no: int, prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Store the cards not seen before, unless this batch or a later one was admitted.
+
+        The batch needs ``saved_at`` and, after ``prepare`` if that is given, the log's columns.
+        """
         last_batch = self._log.last_batch()
         if batch_no <= last_batch:
             return
+        cards = prepare(batch) if prepare else batch
         dated = cards.select(*self.columns, F.col("saved_at").cast("date").alias(SAVED_DAY))
         unseen = drop_copies(dated, CARD_KEY)
         if last_batch != NO_BATCH:
-            unseen = unseen.join(self.read(days=distinct_days(cards, "saved_at")), list(CARD_KEY), "left_anti")
+            unseen = unseen.join(self.read(days=distinct_days(batch, "saved_at")), list(CARD_KEY), "left_anti")
         self._log.append(unseen, batch_no)
 
     def read(self, after: int = NO_BATCH, through: int | None = None, days: Sequence[date] | None = None) -> DataFrame:

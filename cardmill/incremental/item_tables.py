@@ -42,7 +42,7 @@ class CardSummary(ABC):
         """Bring the table up to date with a batch of card texts. A batch that was merged before changes nothing."""
         merged_through = self.table.last_batch()
         if batch_no > merged_through:
-            self.cards.admit(self.prepare(texts), batch_no)
+            self.cards.admit(texts, batch_no, self.prepare)
             self.table.replace(self.revise(self.cards.read(merged_through, batch_no)), batch_no)
 
     def read(self) -> DataFrame:

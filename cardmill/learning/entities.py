@@ -9,15 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.functions.entities import ENTITY_PATTERNS, first_mark
-from cardmill.functions.text import all_matches, digit_shape, strip
+from cardmill.functions.entities import ENTITY_PATTERNS, FIELD_LABELS, first_mark
+from cardmill.functions.text import MISSING, all_matches, digit_shape, squeeze, strip
 from cardmill.learning.tagger import Tagger
+from cardmill.operators.parsing import (
+    ELEMENT_DETAILS,
+    displayed_text,
+    explode_cards,
+    inner_elements,
+    match_count,
+    parse_pages,
+)
+from cardmill.operators.records import SELECTORS
 
 LABELS = tuple(ENTITY_PATTERNS)
 OUTSIDE = ""
 
 _TAGGER = Tagger(
-    lambda piece: digit_shape(strip(piece)),
+    lambda piece: digit_shape(squeeze(piece)),
     windows=((0,), (-1, 0), (0, 1), (-1, 0, 1), (-2, -1, 0), (0, 1, 2)),
     doubt=0.5,
 )
@@ -60,3 +69,28 @@ def find_entities(cards: DataFrame, path: str, labels: Sequence[str] = LABELS) -
         .withColumn("start", F.array_position("tagged.tag", label).cast("int"))
         .select(*cards.columns, "label", entity.alias("entity"))
     )
+
+
+def recover_fields(fetches: DataFrame, path: str) -> DataFrame:
+    """One row per card and ``field`` whose selector finds nothing, with the model's ``entity`` and its ``markup``."""
+    readings = {field: match_count(SELECTORS[field]) for field in FIELD_LABELS}
+    readings |= {"text": displayed_text(), "html": ELEMENT_DETAILS["source"]}
+    cards = explode_cards(parse_pages(fetches.select("page_id", "html"), per_card=readings), "page_id")
+    missing = F.array_compact(F.array(*(F.when(F.col(field) == 0, field) for field in FIELD_LABELS))).alias("missing")
+    broken = cards.select("page_id", "pos", "text", "html", missing).where(F.size("missing") > 0)
+
+    dissected = parse_pages(broken, {"elements": inner_elements("visible", "displayed_text", "source")})
+    field_of = F.map_from_arrays(F.lit(list(FIELD_LABELS.values())), F.lit(list(FIELD_LABELS)))
+    return (
+        find_entities(dissected, path)
+        .withColumn("field", field_of[F.col("label")])
+        .where(F.array_contains("missing", F.col("field")))
+        .select("page_id", "pos", "field", "entity", _holder(F.col("elements"), F.col("entity")).alias("markup"))
+    )
+
+
+def _holder(elements: Column, entity: Column) -> Column:
+    """The markup of the smallest visible element whose text holds the entity, or ``N/A``."""
+    holders = F.filter(elements, lambda element: element["visible"] & element["displayed_text"].contains(entity))
+    sized = F.transform(holders["source"], lambda source: F.struct(F.length(source), source.alias("source")))
+    return F.coalesce(F.array_min(sized)["source"], F.lit(MISSING))

@@ -7,14 +7,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.functions.text import digit_shape, phrases, words
+from cardmill.functions.text import digit_shape, phrases, wording, words
 from cardmill.learning.linear import fit_vocabulary, penalties
 from cardmill.learning.rules import context, learn_rules, load_rules
-from cardmill.workspace import materialize
+from cardmill.workspace import materialize, spread
 
 PRICE_FACTORS = ("condition", "ram", "screen_size", "cpu")
 
-_LONGEST_LEAD = 9
+_LONGEST_LEAD = 10
 _MAX_TITLE_CLUES = 16_384
 _USUAL_LOG_ERROR = 0.3
 _PRODUCT_CODE_PREFIX = 5
@@ -25,18 +25,16 @@ def _with_title_clues(titles: DataFrame) -> DataFrame:
 
     A title that names the laptop only after a few other words, as in ``Padded bag for ...``, sells something else.
     """
-    word_list = F.col("words")
-    has_number = F.array_append(F.transform(word_list, lambda word: word.contains("9")), True)
-    lead = F.slice(
-        F.lit([f"lead {n}" for n in range(_LONGEST_LEAD)]), 1, F.array_position(has_number, True).cast("int")
-    )
-    worded = titles.withColumn("words", words(digit_shape(F.col("title"))))
-    return worded.withColumn("clues", F.concat(word_list, phrases(F.array_prepend(word_list, "^")), lead))
+    spaced = F.col("wording")
+    n_leading = F.size(F.split(F.substring_index(spaced, "9", 1), " "))
+    lead = F.slice(F.lit([f"lead={n}" for n in range(_LONGEST_LEAD)]), 1, n_leading)
+    worded = titles.withColumn("wording", F.concat(F.lit("^ "), wording(digit_shape(F.col("title")))))
+    return worded.withColumn("clues", F.concat(F.split(spaced, " "), phrases(spaced, 2), lead))
 
 
 def train_laptop_model(titles: DataFrame, path: str) -> bool:
     """Learn ``is_laptop`` from ``title``, weighing both kinds alike. Without examples, save nothing and say so."""
-    examples = materialize(_with_title_clues(titles).select("clues", "is_laptop"))
+    examples = materialize(_with_title_clues(spread(titles)).select("clues", "is_laptop"))
     sizes = dict(examples.groupBy("is_laptop").count().collect())
     if not sizes:
         return False
@@ -86,11 +84,11 @@ def predict_prices(offers: DataFrame, model: PipelineModel) -> DataFrame:
 
 def _with_cpu_contexts(offers: DataFrame) -> DataFrame:
     """A title's ``contexts``: one that all titles share, the starts of words as in ``i5-12``, and runs of words."""
-    word_list = F.col("words")
-    starts = F.transform(word_list, lambda word: F.left(word, F.lit(_PRODUCT_CODE_PREFIX)))
-    clues = F.concat(F.array(F.lit("")), starts, phrases(word_list), phrases(word_list, 3))
+    spaced = F.col("wording")
+    starts = F.transform(F.split(spaced, " "), lambda word: F.left(word, F.lit(_PRODUCT_CODE_PREFIX)))
+    clues = F.concat(F.array(F.lit("")), starts, phrases(spaced, 2), phrases(spaced, 3))
     contexts = F.array_distinct(F.transform(clues, lambda clue: context(0, clue)))
-    return offers.withColumn("words", words(F.col("name"))).withColumn("contexts", contexts)
+    return offers.withColumn("wording", wording(F.col("name"))).withColumn("contexts", contexts)
 
 
 def train_cpu_model(offers: DataFrame, path: str) -> None:

@@ -11,6 +11,7 @@ from html import unescape
 from sys import intern
 
 WHOLE_PAGE = -1
+_MAX_CACHED_TAGS = 4096
 
 # HTML's elements that hold nothing, and those that hold list items.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,9 +57,7 @@ class Tag:
         self.opens = not slash
         # Of two attributes with the same name, the first counts.
         self.attributes = found = {key.lower(): a or b or c for key, a, b, c in reversed(_ATTRIBUTE.findall(rest))}
-        self.names = (
-            (name, *[f".{word}" for word in set(unescape(found["class"]).split())]) if "class" in found else (name,)
-        )
+        self.names = (name, *{f".{word}" for word in unescape(found.get("class", "")).split()})
         self.hides = "hidden" in found or ("style" in found and bool(_HIDING_STYLE.search(unescape(found["style"]))))
         is_raw = name in ("script", "style")
         self.is_leaf = is_raw or name in VOID_TAGS
@@ -69,6 +68,8 @@ class TagCache(dict):
     """Tags by their markup. Result pages repeat a few dozen tags over and over, so each is read only once."""
 
     def __missing__(self, markup: str) -> Tag:
+        if len(self) >= _MAX_CACHED_TAGS:
+            self.clear()
         tag = self[markup] = Tag(markup)
         return tag
 

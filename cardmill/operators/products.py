@@ -15,7 +15,7 @@ BUNDLING_WORDS = r"with|without|no|new|and|[+&]"
 
 _NAME = r"\p{L}[\p{L}'-]*+"
 _CODE = rf"(?!{COMPONENT_CODES})" + r"\p{L}{1,3}[0-9]{1,5}\p{L}{0,2}(?![\p{L}\p{N}…]|\.[0-9])"
-_MODEL = rf"(?<![^ \p{{P}}])(?:({_NAME}) )?({_NAME}) ({_CODE})"
+_MODEL = rf"(?<![^ \p{{P}}])(?:{_NAME} ){{1,2}}{_CODE}"
 
 
 def with_models(offers: DataFrame) -> DataFrame:
@@ -26,14 +26,15 @@ def with_models(offers: DataFrame) -> DataFrame:
     before some model, and an offer without such a word takes the brand that its series and code usually have.
     """
     title = F.col("title")
-    parts = {part: first_match(title, _MODEL, group) for group, part in enumerate(("word", "series", "code"), start=1)}
     sold_for = rf"\b(?:for|fits|from an?) {_MODEL}"
-    sold_alone = rf"(?<!(?:{BUNDLING_WORDS}) )\b(?:{ACCESSORIES})\b(?! included)"
-    is_accessory = title.rlike(sold_for) | title.rlike(sold_alone)
+    sold_alone = rf"\b(?=(?:{ACCESSORIES})\b(?! included))(?<!(?:{BUNDLING_WORDS}) )"
+    is_accessory = F.coalesce(title.rlike(sold_for) | title.rlike(sold_alone), F.lit(False))
+    parts = {part: F.try_element_at("mention", F.lit(-back)) for back, part in enumerate(("code", "series", "word"), 1)}
     mentions = scratch_table(
         offers.withColumn("title", fold(F.col("name")))
-        .withColumns({**parts, "is_accessory": F.coalesce(is_accessory, F.lit(False))})
-        .drop("title")
+        .withColumns({"mention": F.split(first_match(title, _MODEL), " "), "is_accessory": is_accessory})
+        .withColumns(parts)
+        .drop("title", "mention")
     )
 
     usual = (

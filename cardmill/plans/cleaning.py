@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardmill.functions import money
 from cardmill.functions.entities import ENTITY_PATTERNS, leftmost_hit, marked_text
-from cardmill.functions.text import decimal_numbers
+from cardmill.functions.text import decimal_numbers, squeeze
 from cardmill.functions.times import UNIT_SECONDS, known_zone, plus_seconds, seconds_left
 from cardmill.operators.cleaning import MONEY_CLEANERS, clean_listings
 from cardmill.operators.currencies import with_dollars
@@ -80,8 +80,9 @@ def clean_time_left(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prices_in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make dollar, tenge and euro prices comparable, at the exchange rate in force when each card was seen."""
-    cards = distinct_cards(read_table(spark, data_dir, "listing_texts"), "seen_at", "price")
-    amounts = cards.select(*CARD_KEY, "seen_at", F.inline(F.array(money.currency_amount(F.col("price")))))
+    texts = read_table(spark, data_dir, "listing_texts")
+    cards = distinct_cards(texts, "seen_at", squeeze(F.col("price")).alias("price"))
+    amounts = cards.withColumn("price", money.currency_amount(F.col("price"))).select(*CARD_KEY, "seen_at", "price.*")
     return with_dollars(amounts, read_table(spark, data_dir, "exchange_rates")).drop("seen_at")
 
 

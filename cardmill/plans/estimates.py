@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.listing import item_number
 from cardmill.functions.money import MONEY, dollar_price
-from cardmill.functions.text import MISSING, fold, phrases, words
+from cardmill.functions.text import MISSING, fold, phrases, wording
 from cardmill.functions.times import week_of
 from cardmill.operators.grouping import join_lookup
 from cardmill.operators.offers import distinct_cards, with_items
@@ -62,7 +62,7 @@ def approx_title_phrases(spark: SparkSession, data_dir: str, min_share: float =
     costs no more than a sketch would.
     """
     titles = distinct_cards(read_table(spark, data_dir, "listing_texts"), "name").groupBy("name").count()
-    uses = titles.select(F.explode(phrases(words(F.col("name")))).alias("phrase"), "count")
+    uses = titles.select(F.explode(phrases(wording(F.col("name")))).alias("phrase"), "count")
     counts = scratch_table(uses.groupBy("phrase").agg(F.sum("count").alias("n_uses")))
     return counts.where(F.col("n_uses") >= min_share * counts.select(F.sum("n_uses")).scalar())
 

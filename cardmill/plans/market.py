@@ -20,7 +20,7 @@ from cardmill.options import CONDITIONS, DEFAULTS
 from cardmill.plans.inputs import read_fetches, read_offers
 from cardmill.sources.schemas import FETCH_ORDER, PAGE_KEY, TIME_ORDER
 from cardmill.sources.tables import read_table
-from cardmill.workspace import materialize
+from cardmill.workspace import materialize, scratch_table
 
 CONFIGURATION = ("cpu", "ram", "condition")
 
@@ -103,7 +103,7 @@ def seller_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every seller: exposure, range of items, typical price, shipping habits and usual condition."""
     texts = with_amounts(read_table(spark, data_dir, "listing_texts").where(F.col("seller_name").isNotNull()))
     item_no = item_number(F.col("url")).alias("item_no")
-    cards = materialize(distinct_cards(texts, "seller_name", item_no, "price", "shipping_cost", "condition"))
+    cards = scratch_table(distinct_cards(texts, "seller_name", item_no, "price", "shipping_cost", "condition"))
     prices = describe_values(cards, ["seller_name"], "price", counts={"n_free": F.col("shipping_cost") == 0})
     most_frequent = F.when(F.col("condition").isNotNull(), F.struct(-F.col("count"), "condition"))
     ranges = (

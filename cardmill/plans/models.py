@@ -11,9 +11,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.functions.entities import FIELD_LABELS, marked_text
-from cardmill.functions.text import MISSING
-from cardmill.learning.entities import find_entities, train_entity_model
+from cardmill.functions.entities import marked_text
+from cardmill.learning.entities import find_entities, recover_fields, train_entity_model
 from cardmill.learning.offers import (
     predict_cpus,
     predict_prices,
@@ -24,15 +23,6 @@ from cardmill.learning.offers import (
 )
 from cardmill.learning.pretrained import installed_engines, tag_with_engine
 from cardmill.learning.tagger import TITLE_TAGGER, clean_titles, has_usable_tags
-from cardmill.operators.parsing import (
-    ELEMENT_DETAILS,
-    displayed_text,
-    explode_cards,
-    inner_elements,
-    match_count,
-    parse_pages,
-)
-from cardmill.operators.records import SELECTORS
 from cardmill.plans.inputs import read_offers
 from cardmill.sources.tables import read_table, write_table
 from cardmill.workspace import materialize, output_folder, spread
@@ -114,7 +104,8 @@ def pretrained_title_tagging(
     ``saved``: the title tagger at ``model_path``, or else one trained on the hand-tagged titles. The result's
     ``engine`` column says which one ran.
     """
-    engine = engine or next(iter([] if model_path else installed_engines()), "saved")
+    if engine is None:
+        engine = "saved" if model_path else [*installed_engines(), "saved"][0]
     titles = read_table(spark, data_dir, "listing_texts").select(F.col("name").alias("title")).dropna().distinct()
     if engine != "saved":
         return tag_with_engine(titles, engine).withColumn("engine", F.lit(engine))
@@ -148,34 +139,7 @@ def pretrained_entity_fallback(spark: SparkSession, data_dir: str, model_path: s
     if model_path is None:
         model_path = f"{output_folder(spark, None, 'card-entities')}/model"
         _train_card_tagger(spark, data_dir, model_path)
-    readings = {field: match_count(SELECTORS[field]) for field in FIELD_LABELS}
-    readings |= {"text": displayed_text(), "html": ELEMENT_DETAILS["source"]}
-    fetches = read_table(spark, data_dir, "listing_pages").select("page_id", "html")
-    missing = F.array_compact(F.array(*(F.when(F.col(field) == 0, field) for field in FIELD_LABELS))).alias("missing")
-    cards = explode_cards(parse_pages(fetches, per_card=readings), "page_id")
-    broken = cards.select("page_id", "pos", "text", "html", missing).where(F.size("missing") > 0)
-
-    field_of = F.create_map(*(F.lit(name) for field, label in FIELD_LABELS.items() for name in (label, field)))
-    dissected = parse_pages(broken, {"elements": inner_elements("visible", "displayed_text", "source")})
-    return (
-        find_entities(dissected, model_path)
-        .withColumn("field", field_of[F.col("label")])
-        .where(F.array_contains("missing", F.col("field")))
-        .select("page_id", "pos", "field", "entity", _holder(F.col("elements"), F.col("entity")).alias("markup"))
-    )
-
-
-def _holder(elements: Column, entity: Column) -> Column:
-    """The markup of the smallest visible element whose text holds the entity, white space aside."""
-
-    def squeezed(text: Column) -> Column:
-        return F.regexp_replace(text, r"(?U)\s+", "")
-
-    holders = F.filter(
-        elements, lambda element: element["visible"] & squeezed(element["displayed_text"]).contains(squeezed(entity))
-    )
-    sized = F.transform(holders["source"], lambda source: F.struct(F.length(source), source.alias("source")))
-    return F.coalesce(F.array_min(sized)["source"], F.lit(MISSING))
+    return recover_fields(read_table(spark, data_dir, "listing_pages"), model_path)
 
 
 def learn_laptop_or_accessory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ def _batch_conditions(rows: DataFrame, n_batches: int) -> list[Column]:
 
 
 def arrival_batches(rows: DataFrame, n_batches: int = DEFAULT_BATCHES) -> list[DataFrame]:
-    """Cut a table into batches of ascending ``saved_at``. Each is a filter that reaches the Parquet scan."""
+    """Cut a table into batches of ascending ``saved_at``."""
     return [rows.where(condition) for condition in _batch_conditions(rows, n_batches)]
 
 

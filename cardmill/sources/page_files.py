@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.sources.folders import make_folder
-from cardmill.workspace import spread
+from cardmill.workspace import estimated_bytes, spread
+
+_BYTES_PER_TASK = 16 * 2**20
 
 
 def write_page_files(pages: DataFrame, folder: str, files_per_folder: int = 100_000) -> int:
@@ -45,7 +47,9 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
         .options(pathGlobFilter="*.html", recursiveFileLookup=True)
         .load(folder)
     )
-    return files.select(
+    # Spark budgets megabytes for opening a file, and would start a task for every few dozen small pages.
+    n_tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
+    return files.coalesce(n_tasks).select(
         F.regexp_extract("path", r"/(-?[0-9]+)\.html\z", 1).try_cast("long").alias("page_id"),
         "path",
         F.col("length").alias("n_bytes"),

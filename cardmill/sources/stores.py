@@ -113,9 +113,12 @@ class KeyedTable:
         if keys is not None:
             given = [column for column in self.key if column in keys.columns]
             versions = join_lookup(versions, keys.select(given).distinct(), given, "left_semi")
-        if self.grouped:
-            newest = versions.groupBy(self.key).agg(F.max(BATCH).alias(BATCH))
-            current = join_lookup(versions, newest, [*self.key, BATCH], "left_semi")
-        else:
-            current = latest_by(versions, self.key, [BATCH])
+        has_one_version = len(self._changes.batches()) <= 1 or last_snapshot == self.last_batch()
+        current = versions if has_one_version else self._newest(versions)
         return current.where(~F.col(_WITHDRAWN)).select(self.columns)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        if not self.grouped:
+            return latest_by(versions, self.key, [BATCH])
+        newest = versions.groupBy(self.key).agg(F.max(BATCH).alias(BATCH))
+        return join_lookup(versions, newest, [*self.key, BATCH], "left_semi")

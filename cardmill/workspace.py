@@ -10,7 +10,7 @@ from cardmill.sources.folders import find_files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _LEAST_TASK_BYTES = 16 * 2**10
-_AMPLE_TASK_BYTES = 2**20
+_AMPLE_TASK_BYTES = 2 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +41,11 @@ def new_output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str
     return output_folder(spark, out_dir, job)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at a DataFrame's size, which for a scan is that of its files. Nothing is computed."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Ahead of heavy work per row, deal out an input that is too small to be split over the cores by its scan.
 
@@ -48,8 +53,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(cores, size // _LEAST_TASK_BYTES)
     return rows.repartition(n_tasks) if n_tasks > 1 and size < cores * _AMPLE_TASK_BYTES else rows
 

@@ -54,10 +54,10 @@ CASES = {
         **dict.fromkeys(["+$5.00 shipping or Free local pickup", "free shipping", "+$18.00", None]),
     },
     money.currency_amount: {
-        "$1,299.999 to $2,000": {"currency": "USD", "amount": 1299.999},
-        "1\xa0125 500 тенге": {"currency": "KZT", "amount": 1125500},
-        "EUR 1.299,50": {"currency": "EUR", "amount": 1299.5},
-        **dict.fromkeys(["EUR 12,5", "C $20.00", "$5/ea", None]),
+        "$1,299.999to$2,000": {"currency": "USD", "amount": 1299.999},
+        "1125500тенге": {"currency": "KZT", "amount": 1125500},
+        "EUR1.299,50": {"currency": "EUR", "amount": 1299.5},
+        **dict.fromkeys(["EUR12,5", "C$20.00", "$5/ea", None]),
     },
     text.decimal_numbers: {
         "15.6 in, $1,299.99, 16 GB": ["15.6", "299.99"],
@@ -66,6 +66,7 @@ CASES = {
         None: None,
     },
     text.strip: {"\t\xa0 a  b\x85\n": "a  b", " ": "", None: None},
+    text.squeeze: {"1\xa0125 500\nтенге": "1125500тенге"},
     text.fold: {"  A\t\xa0Б c ": "a б c"},
     text.terms: {" B\xa0a b ": ["b", "a"], None: []},
     text.tokens: {'i7-1165G7 15.6"..🔥': ["i7-1165G7", "15.6", '"', ".", ".", "🔥"], None: None},
@@ -125,7 +126,7 @@ def test_literal_pattern_quotes_everything(spark):
 
 
 def test_phrases_overlap(spark):
-    found = evaluate(spark, lambda title: text.phrases(text.words(title)), ["A, b c", "a", None])
+    found = evaluate(spark, lambda title: text.phrases(text.wording(title)), ["A, b c", "a", None])
     assert found == [["a b", "b c"], [], []]
 
 

@@ -87,13 +87,14 @@ def test_a_rerun_appends_to_its_dataset_and_touches_nothing_else(spark, tmp_path
     assert before.items() <= contents(store).items()
 
 
-def test_accounts_keep_their_newest_dataset_from_call_to_call(spark, tmp_path):
+@pytest.mark.parametrize("max_folders", [1000, 2])
+def test_accounts_keep_their_newest_dataset_from_call_to_call(spark, tmp_path, max_folders):
     def save(*runs):
         crawls = frame(spark, "crawls", [{"started_at": at(run["crawl_id"]), **run} for run in runs])
         records = frame(spark, "listings_raw", [{"crawl_id": crawl_id} for crawl_id in range(9)])
         return {
             route.crawl_id: route.dataset_id
-            for route in DatasetStore(spark, str(tmp_path)).save_runs(crawls, records).collect()
+            for route in DatasetStore(spark, str(tmp_path), max_folders).save_runs(crawls, records).collect()
         }
 
     ids = save({"crawl_id": 1, "account_id": 1}, {"crawl_id": 2, "account_id": 2, "dataset_id": "own"})
@@ -107,6 +108,8 @@ def test_accounts_keep_their_newest_dataset_from_call_to_call(spark, tmp_path):
 
     store = DatasetStore(spark, str(tmp_path))
     assert_same_rows(store.read().select("crawl_id", "dataset_id"), ids.items())
+    assert_same_rows(store.read(ids[1]).select("crawl_id"), [(1,), (3,), (4,)])
+    assert (tmp_path / "sheets" / "dataset=pooled").exists() == (max_folders == 2)
     assert (store.choose_dataset(1, "overruled"), store.choose_dataset(3, "own")) == (ids[5], "own")
     assert store.choose_dataset(1, new_table=True) == store.choose_dataset(1) not in ids.values()
 
