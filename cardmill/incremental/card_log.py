@@ -23,8 +23,8 @@ class CardLog:
     """Stores each card key once, in the batch in which it first came.
 
     A copy carries the ``saved_at`` of its original. A batch is therefore compared only with the stored cards of
-    its own days, which Parquet statistics single out, and its cost does not grow with the age of the log. Unlike
-    a watermark, this catches a copy however late it comes.
+    its own days, which Parquet statistics single out, so older cards are neither read nor shuffled. Unlike a
+    watermark, this catches a copy however late it comes.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:

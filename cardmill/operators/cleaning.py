@@ -26,7 +26,7 @@ def clean_columns(
 
 
 def guessed_tag(token: Column) -> Column:
-    """The word class of a token that the lexicon lacks, judged by its characters."""
+    """The word class of a token that the lexicon lacks, going by its characters."""
     return (
         F.when(token.rlike(r"\A\p{N}++(?:\.\p{N}++)*+\z"), "NUM")
         .when(~token.rlike(_HAS_LETTER_OR_DIGIT), "PUNCT")

@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction."""
+"""Connected components by merging nodes level by level."""
 
 from collections.abc import Iterator
 from itertools import count
@@ -59,13 +59,13 @@ def _local_roots(batches: Iterator[pa.RecordBatch], edges_per_chunk: int) -> Ite
             chunk.append(batch.slice(start, edges_per_chunk))
             n_edges += chunk[-1].num_rows
             if n_edges >= edges_per_chunk:
-                yield _contract(pa.Table.from_batches(chunk))
+                yield _merge_chunk(pa.Table.from_batches(chunk))
                 chunk, n_edges = [], 0
     if chunk:
-        yield _contract(pa.Table.from_batches(chunk))
+        yield _merge_chunk(pa.Table.from_batches(chunk))
 
 
-def _contract(edges: pa.Table) -> pa.RecordBatch:
+def _merge_chunk(edges: pa.Table) -> pa.RecordBatch:
     """Map each node of a chunk to the node with the lowest draw that the chunk connects it to."""
     ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
     draws = np.empty(len(ends.dictionary), dtype=np.int64)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from cardmill.operators.markup import ANY_ELEMENT, WHOLE_PAGE, Page, TagCache, parse_selector
+from cardmill.operators.markup import ANY_ELEMENT, WHOLE_PAGE, Page, Selector, TagCache, parse_selector
 from cardmill.workspace import spread
 
 CARD_SELECTOR = "li.s-item"
@@ -35,11 +35,16 @@ def _matcher(selector: str, visible_only: bool) -> Callable[[Page, int], list[in
     return lambda page, scope: page.select(steps, scope)
 
 
-def _from_first(selector: str, visible_only: bool, read: Callable[[Page, int], str | None], missing=None) -> Reading:
+def _from_first(
+    selector: str, visible_only: bool, read: Callable[[Page, int], str | None], missing: str | None = None
+) -> Reading:
     matches = _matcher(selector, visible_only)
-    return Reading(
-        pa.string(), lambda page, scope: read(page, found[0]) if (found := matches(page, scope)) else missing
-    )
+
+    def take(page: Page, scope: int) -> str | None:
+        found = matches(page, scope)
+        return read(page, found[0]) if found else missing
+
+    return Reading(pa.string(), take)
 
 
 def match_count(selector: str, *, visible_only: bool = False) -> Reading:
@@ -91,15 +96,19 @@ def displayed_text() -> Reading:
     return Reading(pa.string(), Page.displayed)
 
 
-def inner_elements(*details: str, within: str | None = None) -> Reading:
-    """Every element, or every one inside a match of ``within``, as a struct of the named ``ELEMENT_DETAILS``."""
-    steps = (*(parse_selector(within) if within else ()), ANY_ELEMENT)
-    takers = [ELEMENT_DETAILS[detail].take for detail in details]
+def _each_match(steps: Selector, readings: Mapping[str, Reading]) -> Reading:
+    takers = [reading.take for reading in readings.values()]
 
     def take(page: Page, scope: int) -> list[tuple]:
         return [tuple([taker(page, element) for taker in takers]) for element in page.select(steps, scope)]
 
-    return Reading(pa.list_(pa.struct({detail: ELEMENT_DETAILS[detail].data_type for detail in details})), take)
+    return Reading(pa.list_(pa.struct({name: reading.data_type for name, reading in readings.items()})), take)
+
+
+def inner_elements(*details: str, within: str | None = None) -> Reading:
+    """Every element, or every one inside a match of ``within``, as a struct of the named ``ELEMENT_DETAILS``."""
+    steps = (*(parse_selector(within) if within else ()), ANY_ELEMENT)
+    return _each_match(steps, {detail: ELEMENT_DETAILS[detail] for detail in details})
 
 
 ELEMENT_DETAILS = {
@@ -123,18 +132,11 @@ def parse_pages(
     Null html reads as an empty page. So does a page that cannot be parsed, which says why in ``parse_error``
     while the job carries on.
     """
-    per_page, per_card, card_steps = dict(per_page or {}), dict(per_card or {}), parse_selector(card_selector)
-    fields = {name: reading.data_type for name, reading in per_page.items()}
-    takers = [reading.take for reading in per_page.values()]
+    readings = dict(per_page or {})
     if per_card:
-        card_takers = [reading.take for reading in per_card.values()]
-        fields["cards"] = pa.list_(pa.struct({name: reading.data_type for name, reading in per_card.items()}))
-        takers.append(
-            lambda page, scope: [
-                tuple([take(page, card) for take in card_takers]) for card in page.select(card_steps, scope)
-            ]
-        )
-    added = pa.struct({**fields, "parse_error": pa.string()})
+        readings["cards"] = _each_match(parse_selector(card_selector), per_card)
+    takers = [reading.take for reading in readings.values()]
+    added = pa.struct({**{name: reading.data_type for name, reading in readings.items()}, "parse_error": pa.string()})
 
     def read(html: str, cache: TagCache, error: str | None = None) -> tuple:
         page = Page(html, cache)

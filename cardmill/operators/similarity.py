@@ -44,30 +44,17 @@ def cheaper_alternatives(offers: DataFrame, threshold: float = 0.7, crowd: int =
 
     members = materialize(_with_leaders(kinds.select(F.explode("buckets").alias("bucket"), *_SKETCH, "draw")))
     by_leader = scratch_table(_verify(members, kinds, threshold))
-    followers = members.where(F.col("kind") != F.col("rival_kind")).select("bucket", "n_kinds", *_SKETCH)
-    few, many = followers.where(F.col("n_kinds") <= crowd), followers.where(F.col("n_kinds") > crowd)
-    pairs = _pair(few.join(by_leader, "kind", "left_anti"), few, "bucket")
-    if not many.isEmpty():
-        prefixes = scratch_table(_rarest_words(many, kinds, threshold))
-        still_open = prefixes.join(by_leader, "kind", "left_anti")
-        pairs = pairs.unionByName(_pair(still_open.where("in_core"), prefixes, "bucket", "word"))
-        pairs = pairs.unionByName(
-            _pair(still_open.where(~F.col("in_core")), prefixes.where("in_core"), "bucket", "word")
-        )
-
-    answers = kinds.join(by_leader.unionByName(_verify(pairs, kinds, threshold)), "kind", "left")
+    by_follower = _verify(_open_pairs(members, by_leader, kinds, threshold, crowd), kinds, threshold)
+
+    answers = kinds.join(by_leader.unionByName(by_follower), "kind", "left")
     of_own_kind = F.struct(F.lit(1.0).alias("similarity"), "cheapest.other_price", "cheapest.other_item")
-    return (
-        join_lookup(worded, answers, ["condition", "wording"], "left")
-        .withColumn(
-            "found", F.when(F.col("price") > F.col("cheapest.other_price"), of_own_kind).otherwise(F.col("found"))
-        )
-        .select("item_no", "price", "found.other_item", "found.other_price", "found.similarity")
-    )
+    found = F.when(F.col("price") > F.col("cheapest.other_price"), of_own_kind).otherwise(F.col("found"))
+    answered = join_lookup(worded, answers, ["condition", "wording"], "left").withColumn("found", found)
+    return answered.select("item_no", "price", "found.other_item", "found.other_price", "found.similarity")
 
 
 def _with_signatures(kinds: DataFrame, threshold: float, n_offers: int) -> DataFrame:
-    """Add a number, the sketch columns, and one MinHash bucket per band.
+    """Add the sketch columns, a ``draw`` of under half a cent that breaks price ties, and one bucket per band.
 
     Bands get longer as the offers get more, which keeps down the number of strangers who share a bucket by chance.
     """
@@ -80,14 +67,12 @@ def _with_signatures(kinds: DataFrame, threshold: float, n_offers: int) -> DataF
         hashes, offsets = word_hashes.flatten().to_numpy().view(np.uint64), word_hashes.offsets.to_numpy()
         starts = offsets[:-1] - offsets[0]
         bands = [sum(np.minimum.reduceat(hashes * factor, starts) for factor in band) for band in multipliers]
-        return pa.ListArray.from_arrays(
-            np.arange(len(offsets)) * n_bands, np.column_stack(bands).ravel().view(np.int64)
-        )
+        row_by_row = np.column_stack(bands).ravel().view(np.int64)
+        return pa.ListArray.from_arrays(np.arange(len(offsets)) * n_bands, row_by_row)
 
     # Hashing the condition into every word keeps different conditions in different buckets.
-    hashed = kinds.withColumn(
-        "hashes", F.transform(F.split("wording", " "), lambda word: F.xxhash64("condition", word))
-    )
+    word_hashes = F.transform(F.split("wording", " "), lambda word: F.xxhash64("condition", word))
+    hashed = kinds.withColumn("hashes", word_hashes)
     bits = F.expr("aggregate(hashes, 0L, (bits, hash) -> bits | shiftleft(1L, int(hash & 63)))")
     return hashed.withColumns(
         {
@@ -110,6 +95,20 @@ def _with_leaders(postings: DataFrame) -> DataFrame:
     return join_lookup(postings.drop("draw"), leaders.where(F.col("n_kinds") > 1), ["bucket"])
 
 
+def _open_pairs(members: DataFrame, settled: DataFrame, kinds: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """The kinds that no leader has settled, each with the other followers in its buckets that could be similar."""
+    followers = members.where(F.col("kind") != F.col("rival_kind"))
+    few, many = followers.where(F.col("n_kinds") <= crowd), followers.where(F.col("n_kinds") > crowd)
+    pairs = _pair(few.join(settled, "kind", "left_anti"), few, "bucket")
+    if many.isEmpty():
+        return pairs
+    prefixes = scratch_table(_rarest_words(many, kinds, threshold))
+    askers, in_core = prefixes.join(settled, "kind", "left_anti"), F.col("in_core")
+    by_own_core = _pair(askers.where(in_core), prefixes, "bucket", "word")
+    by_rival_core = _pair(askers.where(~in_core), prefixes.where(in_core), "bucket", "word")
+    return pairs.unionByName(by_own_core).unionByName(by_rival_core)
+
+
 def _rarest_words(members: DataFrame, kinds: DataFrame, threshold: float) -> DataFrame:
     """One row per member and ``word`` of its prefix, the words that are rarest in its bucket.
 
@@ -140,15 +139,13 @@ def _verify(candidates: DataFrame, kinds: DataFrame, threshold: float) -> DataFr
     may_be_similar = F.bit_count(F.col("bits").bitwiseXOR(F.col("rival_bits"))) <= most_unshared
     pairs = candidates.where((F.col("rival_cents") < F.col("cents")) & may_be_similar).select("kind", "rival_kind")
 
-    rivals = kinds.select("kind", "wording", "size", "cheapest").toDF(
-        "rival_kind", "rival_wording", "rival_size", "offer"
-    )
+    rivals = kinds.select("cheapest.*", *(F.col(own).alias(f"rival_{own}") for own in ("kind", "wording", "size")))
     shared = F.size(F.array_intersect(F.split("wording", " "), F.split("rival_wording", " ")))
     return (
         join_lookup(pairs.distinct(), rivals, ["rival_kind"])
         .join(kinds.select("kind", "wording", "size"), "kind")
         .withColumn("similarity", shared / (F.col("size") + F.col("rival_size") - shared))
         .groupBy("kind")
-        .agg(F.max(F.struct("similarity", "offer.other_price", "offer.other_item")).alias("found"))
+        .agg(F.max(F.struct("similarity", "other_price", "other_item")).alias("found"))
         .where(F.col("found.similarity") >= threshold)
     )

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -40,13 +41,15 @@ _MODULES = (
 )
 
 
-def _is_job(name: str, member: object) -> bool:
-    if name.startswith("_") or not inspect.isfunction(member):
-        return False
-    arguments = inspect.getfullargspec(member)
-    return arguments.args[: len(arguments.args) - len(arguments.defaults or ())] == ["spark", "data_dir"]
+def _jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The module's own public functions that need nothing but a session and a data folder."""
+    jobs = {}
+    for name, member in vars(module).items():
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_"):
+            signature = inspect.getfullargspec(member)
+            if signature.args[: len(signature.args) - len(signature.defaults or ())] == ["spark", "data_dir"]:
+                jobs[name] = member
+    return jobs
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member for module in _MODULES for name, member in vars(module).items() if _is_job(name, member)
-}
+JOBS = {name: job for module in _MODULES for name, job in _jobs_of(module).items()}

@@ -1,6 +1,7 @@
 """Jobs that train a model, save it to ``<out_dir>/model``, and predict with the saved copy.
 
-Held-out examples are never trained on. How the model does on them is logged and written to ``<out_dir>/report``.
+Held-out examples are never trained on. Jobs that measure their model on them log the figures and write them to
+``<out_dir>/report``.
 """
 
 import logging

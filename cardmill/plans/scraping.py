@@ -119,5 +119,6 @@ def default_search_cheapest(spark: SparkSession, data_dir: str, n: int = 20, **r
     order = [sort_key(options.price_order), *CARD_KEY]
     priced = with_amounts(search_pages(spark, data_dir, options)).where(F.col("total").isNotNull())
     best = priced.orderBy(*order).limit(n)
+    # The window sees only the n rows that the distributed top-n has left.
     rank = F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank")
     return best.select(rank, *CARD_KEY, "name", "url", "price", "shipping_cost", "total")

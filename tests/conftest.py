@@ -1,10 +1,19 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 
+from cardmill.plans.catalog import JOBS
 from cardmill.session import build_session
 from tests.rough_data import rough_tables
-from tests.support import configured, write_tables
+from tests.support import configured, plan_of, write_tables
+
+# Plan small inputs like large ones: nothing is broadcast unasked and partitions are not merged.
+CLUSTER_PLANNING = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +21,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "2g",
+        # The tables are far too small for the JVM's optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -25,9 +36,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Plan small inputs like large ones: nothing is broadcast unasked and partitions are not merged."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with configured(spark, settings):
+    with configured(spark, CLUSTER_PLANNING):
         yield
 
 
@@ -41,9 +50,37 @@ def rough_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("rough"), **rough_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["sample", "rough"])
 def data_dir(request):
     """The sample tables as they come, and the hostile made-up ones under cluster-like planning."""
     if request.param == "rough":
         request.getfixturevalue("like_a_cluster")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def finished_jobs(request, spark):
+    """Run the jobs of a module's selected tests side by side, as on small tables each mostly waits for the planner."""
+    cluster_like = spark.newSession()
+    for name, value in CLUSTER_PLANNING.items():
+        cluster_like.conf.set(name, value)
+
+    def run(job, tables, data_dir):
+        result = JOBS[job](cluster_like if tables == "rough" else spark, data_dir)
+        return SimpleNamespace(data_dir=data_dir, plan=plan_of(result), rows=result.toArrow())
+
+    tests = [test for test in request.session.items if test.path == request.path and "outcome" in test.fixturenames]
+    wanted = [(test.callspec.params["job"], test.callspec.params["tables"]) for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {key: pool.submit(run, *key, request.getfixturevalue(f"{key[1]}_dir")) for key in wanted}
+
+
+@pytest.fixture
+def outcome(finished_jobs, job, tables):
+    """The plan and rows of a test's ``job`` on its ``tables``, which are ``sample``, ``rough`` or ``empty``."""
+    return finished_jobs[job, tables].result()

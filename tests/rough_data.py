@@ -128,6 +128,10 @@ LINES = [
     *['"a,b,c,d,e,f,g', '"a"x,b,c,d,e,f,g', "a,b,c,d,e,f,g\n", '"' + 'x""' * 5000 + '",,,,,,'],
 ]
 HIDING = [*[""] * 12, " hidden", ' style="color:red; DISPLAY : none"', " STYLE='visibility:hidden'", ' data-hidden="1"']
+WELL_FORMED_CARD = (
+    "<li class=s-item><p class=s-item__subtitle><b class=SECONDARY_INFO>New</b></p>"
+    "<p class=s-item__price>{price}</p><p class=s-item__shipping>+$10.00 shipping</p></li>"
+)
 WEB_PAGES = [
     None,
     "",
@@ -285,6 +289,8 @@ def _card_markup(random: Random) -> str:
             for value in chosen
         )
 
+    if random.random() < 0.3:
+        return WELL_FORMED_CARD.format(price=random.choice(PRICES[:8]))
     link = _link(random)
     href = f' href="{escape(link)}"' if link else ""
     return "".join(

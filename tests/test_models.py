@@ -1,4 +1,4 @@
-"""Learned models, judged on examples that they were not trained on."""
+"""Learned models, measured on examples that they were not trained on."""
 
 import sys
 from statistics import fmean, median
@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from cardmill.learning import pretrained
+from cardmill.learning import pretrained, rules
 from cardmill.plans import models
 from cardmill.plans.loading import NEW_SELECTORS
 from tests import brute_force as plain
@@ -60,6 +60,14 @@ def test_tagger_learns_nothing_from_held_out_or_misfitting_titles(spark, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/out/set_aside").count() == 8
 
 
+def test_a_full_rule_table_keeps_the_best_supported_rules_and_still_tags_everything(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(rules, "MAX_RULES", 50)
+    assert models.learn_token_tags(spark, sample_dir, str(tmp_path)).where("tag IS NULL").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/model").count() == 50
+
+
 def test_clean_names(spark, sample_dir):
     rows = models.learn_clean_names(spark, sample_dir).collect()
     assert sorted(row.title for row in rows) == all_titles(sample_dir)

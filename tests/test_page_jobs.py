@@ -8,7 +8,6 @@ import pytest
 import regex
 
 from cardmill.options import CONDITIONS, DEFAULTS
-from cardmill.plans.catalog import JOBS
 from tests import brute_force as plain
 from tests.brute_force import SELECTORS, cards_of, crawled, fetches, last_fetches, reached, runs, strip
 from tests.support import assert_same_rows, grouped, table_rows
@@ -335,8 +334,9 @@ def stream_crawl_progress(data_dir):
         yield crawl_id, n_fetches, len(pages), len(path), bool(path) and not path[-1].has_next
 
 
+@pytest.mark.parametrize("tables", ["sample", "rough"])
 @pytest.mark.parametrize("job", EXPECTED)
-def test_job_agrees_with_brute_force(spark, data_dir, job):
-    rows = list(EXPECTED[job](data_dir))
+def test_job_agrees_with_brute_force(outcome, job):
+    rows = list(EXPECTED[job](outcome.data_dir))
     assert rows
-    assert_same_rows(JOBS[job](spark, data_dir), rows)
+    assert_same_rows(outcome.rows, rows)

@@ -5,27 +5,19 @@ from types import SimpleNamespace
 import pytest
 
 from cardmill.operators.cleaning import clean_names
+from cardmill.operators.grouping import drop_copies
 from cardmill.plans.catalog import JOBS
+from cardmill.sources.schemas import CARD_KEY
 from cardmill.sources.tables import read_table
 from cardmill.workspace import materialize, scratch_table, shared_folder
-from tests.support import assert_same_rows, write_tables
-
-
-def plan_of(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+from tests.support import assert_same_rows, plan_of
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("job", JOBS)
-def test_empty_tables_give_an_empty_result_without_a_cross_join(spark, empty_dir, job):
-    result = JOBS[job](spark, empty_dir)
-    plan = plan_of(result)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "BatchEvalPython" not in plan
-    assert result.columns and result.collect() == []
+def test_empty_tables_give_an_empty_result_without_a_cross_join_or_row_udf(outcome):
+    assert not any(node in outcome.plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+    assert outcome.rows.num_columns > 0 and outcome.rows.num_rows == 0
 
 
 @pytest.mark.parametrize("job", ["listing_records", "html_to_text", "selector_health_daily", "category_price_rollup"])
@@ -54,6 +46,11 @@ def test_top_lists_and_current_offers_shrink_before_their_shuffles(spark, rough_
     assert any("partial_max(" in line for line in lines)
 
 
+def test_copies_are_dropped_before_their_shuffle(spark, rough_dir):
+    plan = plan_of(drop_copies(read_table(spark, rough_dir, "listing_attrs"), CARD_KEY))
+    assert "Partial" in plan.partition("Exchange")[2]
+
+
 def test_a_lexicon_too_large_to_inline_gives_the_same_names(spark, data_dir):
     texts, lexicon = (read_table(spark, data_dir, table) for table in ("listing_texts", "lexicon"))
     inlined, joined = clean_names(texts, lexicon), clean_names(texts, lexicon, max_inline_words=1)

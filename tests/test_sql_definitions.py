@@ -1,14 +1,13 @@
 import pytest
 
-from cardmill.plans.catalog import JOBS
 from cardmill.plans.definitions import defined_jobs, sql_definition
 from tests.support import assert_same_rows, run_sql
 
 
+@pytest.mark.parametrize("tables", ["sample", "rough"])
 @pytest.mark.parametrize("job", defined_jobs())
-def test_job_returns_what_its_sql_states(spark, data_dir, job):
-    expected = run_sql(data_dir, sql_definition(job))
-    result = JOBS[job](spark, data_dir).toArrow()
+def test_job_returns_what_its_sql_states(outcome, job):
+    expected, schema = run_sql(outcome.data_dir, sql_definition(job)), outcome.rows.schema
     assert expected.num_rows > 0
-    assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
-    assert_same_rows(result, expected)
+    assert (schema.names, schema.types) == (expected.schema.names, expected.schema.types)
+    assert_same_rows(outcome.rows, expected)
