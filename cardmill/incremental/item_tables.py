@@ -5,6 +5,7 @@ place of batch borders make no difference, and after a stop it is enough to send
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,19 @@ _STORED, _CARDS, _END = range(3)
 class CardSummary(ABC):
     """A keyed table that is derived from the distinct cards of all batches so far."""
 
-    def __init__(self, cards: CardLog, table: KeyedTable) -> None:
-        self.cards, self.table = cards, table
+    # What is logged of each card besides its key.
+    card_schema: str
+    # The layout of the summary, as ``KeyedTable`` takes it.
+    schema: str
+    key: Sequence[str]
+    grouped = False
+    partition_by: Sequence[str] = ()
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.cards = CardLog(spark, f"{path}/cards", f"{CARD_KEY_SCHEMA}, {self.card_schema}")
+        self.table = KeyedTable(
+            spark, f"{path}/summary", self.schema, self.key, grouped=self.grouped, partition_by=self.partition_by
+        )
 
     @abstractmethod
     def prepare(self, texts: DataFrame) -> DataFrame:
@@ -54,15 +66,11 @@ class CurrentListings(CardSummary):
     """Every item as its latest card shows it, with when and how often it was seen."""
 
     _SHOWN = f"name string, condition string, seller_name string, price {MONEY}, shipping_cost {MONEY}"
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        seen = "first_seen timestamp_ntz, last_seen timestamp_ntz, n_cards bigint"
-        super().__init__(
-            CardLog(spark, f"{path}/cards", f"{CARD_KEY_SCHEMA}, item_no string, seen_at timestamp_ntz, {self._SHOWN}"),
-            KeyedTable(
-                spark, f"{path}/items", f"item_no string, {seen}, {self._SHOWN}, {CARD_KEY_SCHEMA}", ["item_no"]
-            ),
-        )
+    card_schema = f"item_no string, seen_at timestamp_ntz, {_SHOWN}"
+    schema = f"""
+        item_no string, first_seen timestamp_ntz, last_seen timestamp_ntz, n_cards bigint, {_SHOWN},
+        {CARD_KEY_SCHEMA}"""
+    key = ("item_no",)
 
     def prepare(self, texts: DataFrame) -> DataFrame:
         return with_amounts(with_items(texts))
@@ -81,13 +89,12 @@ class CurrentListings(CardSummary):
 class PriceHistory(CardSummary):
     """Every item's prices as periods of validity. A late card may split a period or move its start."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        card = f"{CARD_KEY_SCHEMA}, item_no string, seen_at timestamp_ntz, seen_day date, price {MONEY}"
-        period = f"version_no bigint, price {MONEY}, valid_from timestamp_ntz, valid_to timestamp_ntz, n_cards bigint"
-        super().__init__(
-            CardLog(spark, f"{path}/cards", card),
-            KeyedTable(spark, f"{path}/periods", f"item_no string, {period}", ["item_no"], grouped=True),
-        )
+    card_schema = f"item_no string, seen_at timestamp_ntz, seen_day date, price {MONEY}"
+    schema = f"""
+        item_no string, version_no bigint, price {MONEY}, valid_from timestamp_ntz, valid_to timestamp_ntz,
+        n_cards bigint"""
+    key = ("item_no",)
+    grouped = True
 
     def prepare(self, texts: DataFrame) -> DataFrame:
         priced = with_amounts(with_items(texts)).where(F.col("price").isNotNull())
@@ -103,9 +110,8 @@ class PriceHistory(CardSummary):
         is_redone = F.col("seen_at") >= F.col("since")
         old_cards = self.cards.read(through=self.table.last_batch()).where(F.col("seen_day") >= first_day)
         reopened = join_lookup(old_cards, touched, ["item_no"]).where(is_redone)
-        stored = join_lookup(
-            self.table.read(keys=touched), touched, ["item_no"]
-        ).withColumn("seen_at", F.col("valid_from"))
+        periods = self.table.read(keys=touched).withColumnRenamed("valid_from", "seen_at")
+        stored = join_lookup(periods, touched, ["item_no"])
         entries = [
             stored.withColumns({"part": F.lit(_STORED), "price": F.when(~is_redone, F.col("price"))}),
             reopened.withColumns({"part": F.lit(_STORED), "n_cards": F.lit(-1)}).drop("price"),
@@ -143,21 +149,12 @@ def _price_periods(entries: DataFrame) -> DataFrame:
 class DailySummary(CardSummary):
     """Price figures per day and condition, stored by day. A batch rewrites only the days of its own cards."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        figures = f"n_cards bigint, n_late bigint, n_priced bigint, min_price {MONEY}, median_price double"
-        super().__init__(
-            CardLog(
-                spark, f"{path}/cards", f"{CARD_KEY_SCHEMA}, day date, condition string, price {MONEY}, late boolean"
-            ),
-            KeyedTable(
-                spark,
-                f"{path}/days",
-                f"day date, condition string, {figures}",
-                ["day"],
-                grouped=True,
-                partition_by=["day"],
-            ),
-        )
+    card_schema = f"day date, condition string, price {MONEY}, late boolean"
+    schema = f"""
+        day date, condition string, n_cards bigint, n_late bigint, n_priced bigint, min_price {MONEY},
+        median_price double"""
+    key = partition_by = ("day",)
+    grouped = True
 
     def prepare(self, texts: DataFrame) -> DataFrame:
         day = F.col("seen_at").cast("date")

@@ -1,12 +1,15 @@
 """Aggregations and joins that stay balanced when one key holds a large share of all rows."""
 
 from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.workspace import materialize
 
+_JOIN_NUMBERS = count()
+
 
 def latest_by(rows: DataFrame, key: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
     """Per key, the row with the greatest ``order``, followed by any further aggregates.
@@ -32,11 +35,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     """Join rows that may have hot keys to a lookup table; null keys match each other.
 
     Spark broadcasts the lookup while it is small. Beyond that, adaptive execution splits hot partitions, but only
-    if both sides come straight from a shuffle and nothing relies on the join's partitioning. Null-safe keys
-    see to both, as their partitioning is never shared with a neighbouring aggregation.
+    if both sides come straight from a shuffle and nothing else relies on the join's partitioning. So the join also
+    compares a hash of the key with a seed of its own, which no neighbouring join or aggregation can share.
     """
     renamed = {column: f"_lookup_{column}" for column in key}
-    condition = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
+    seed = F.lit(str(next(_JOIN_NUMBERS)))
+    condition = [F.xxhash64(seed, *renamed) == F.xxhash64(seed, *renamed.values())]
+    condition += [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -13,6 +13,7 @@ from cardmill.operators.offers import distinct_cards, with_amounts, with_items
 from cardmill.operators.pagination import last_fetches
 from cardmill.operators.parsing import parse_pages
 from cardmill.operators.records import fields_named, shown_readings
+from cardmill.operators.runs import with_defaults
 from cardmill.operators.search import passes_facets
 from cardmill.operators.sequences import first_rows
 from cardmill.operators.trimming import clip_outliers
@@ -25,11 +26,15 @@ from cardmill.workspace import materialize, scratch_table
 CONFIGURATION = ("cpu", "ram", "condition")
 
 
+def _configured_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current offers whose price and whole configuration are known."""
+    offers = read_offers(spark, data_dir, ["price", "condition"], ["cpu", "ram"])
+    return offers.select("item_no", "price", *CONFIGURATION).dropna()
+
+
 def price_by_configuration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise current prices by processor, memory and condition, with subtotals marked ``ALL``."""
-    offers = (
-        read_offers(spark, data_dir, ["price", "condition"], ["cpu", "ram"]).select(*CONFIGURATION, "price").dropna()
-    )
+    offers = _configured_offers(spark, data_dir)
     levelled = offers.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(len(CONFIGURATION)))))
     labels = {
         label: F.when(F.col("level") > place, F.col(label)).otherwise("ALL")
@@ -56,8 +61,7 @@ def cheapest_per_configuration(spark: SparkSession, data_dir: str, n: int = 3) -
 
 def underpriced_listings(spark: SparkSession, data_dir: str, below: float = 0.7, min_peers: int = 3) -> DataFrame:
     """Find current offers that cost less than a share of the median for the same processor, memory and condition."""
-    offers = read_offers(spark, data_dir, ["price", "condition"], ["cpu", "ram"])
-    priced = materialize(offers.select("item_no", "price", *CONFIGURATION).dropna().where(F.col("price") > 0))
+    priced = materialize(_configured_offers(spark, data_dir).where(F.col("price") > 0))
     peers = describe_values(priced, CONFIGURATION, "price").where(F.col("n_rows") >= min_peers)
     share, median = Fraction(str(below)), F.col("median").cast("double")
     return (
@@ -146,9 +150,7 @@ def shipping_by_destination(spark: SparkSession, data_dir: str, home: str = DEFA
     """Compare shipping charges between destinations, including the surcharge over ``home`` on the same items."""
     texts = with_amounts(read_table(spark, data_dir, "listing_texts"))
     cards = distinct_cards(texts, item_number(F.col("url")).alias("item_no"), "shipping_cost")
-    countries = (
-        read_table(spark, data_dir, "crawls").select("crawl_id", "country").fillna({"country": DEFAULTS.country})
-    )
+    countries = with_defaults(read_table(spark, data_dir, "crawls").select("crawl_id", "country"))
     charge = F.col("shipping_cost")
     tallies = {
         "n_cards": F.count("*"),

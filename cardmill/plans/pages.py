@@ -90,7 +90,7 @@ def filter_pages_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = read_table(spark, data_dir, "listing_pages").select(
         "page_id", *PAGE_KEY, "ship_to", "category_path", "html"
     )
-    runs = with_defaults(read_table(spark, data_dir, "crawls")).select("crawl_id", "lang", "country", "category")
+    runs = with_defaults(read_table(spark, data_dir, "crawls").select("crawl_id", "lang", "country", "category"))
     return (
         join_lookup(with_page_language(fetches), runs, ["crawl_id"])
         .where(in_language(F.col("lang")) & ships_to(F.col("country")) & in_category(F.col("category")))

@@ -44,7 +44,7 @@ def scrape_to_sheet(
     dataset then holds.
     """
     fetches = read_fetches(spark, data_dir)
-    runs = with_defaults(read_table(spark, data_dir, "crawls")).select("crawl_id", "page_limit", "sheet_name")
+    runs = with_defaults(read_table(spark, data_dir, "crawls").select("crawl_id", "page_limit", "sheet_name"))
     pages = materialize(last_fetches(parse_pages(fetches, HAS_NEXT, record_readings())))
     listings = records(reached_pages(pages, runs, "inner"), "sheet_name", *PAGE_KEY)
 

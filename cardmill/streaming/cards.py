@@ -41,24 +41,18 @@ class DistinctCards(StreamJob):
 class _WindowFigures(CardSummary):
     """Counts, sums and minima per sliding window and condition, to which new cards are simply added."""
 
+    card_schema = f"seen_at timestamp_ntz, condition string, price {MONEY}"
+    schema = f"""
+        window_start timestamp_ntz, condition string, n_cards bigint, n_priced bigint, min_price {MONEY},
+        total decimal(38,2)"""
+    key = ("window_start", "condition")
     _MERGES = {"n_cards": F.sum, "n_priced": F.sum, "min_price": F.min, "total": F.sum}
 
     def __init__(self, spark: SparkSession, path: str, length: timedelta, slide: timedelta) -> None:
         if length % slide:
             raise ValueError("the window length must be a multiple of the slide")
+        super().__init__(spark, path)
         self.length, self.slide = length, slide
-        figures = f"n_cards bigint, n_priced bigint, min_price {MONEY}, total decimal(38,2)"
-        super().__init__(
-            CardLog(
-                spark, f"{path}/cards", f"{CARD_KEY_SCHEMA}, seen_at timestamp_ntz, condition string, price {MONEY}"
-            ),
-            KeyedTable(
-                spark,
-                f"{path}/windows",
-                f"window_start timestamp_ntz, condition string, {figures}",
-                ["window_start", "condition"],
-            ),
-        )
 
     def prepare(self, texts: DataFrame) -> DataFrame:
         return with_amounts(texts).fillna({"condition": MISSING})
@@ -109,15 +103,15 @@ class PriceWindows(StreamJob):
 class _Spells(CardSummary):
     """Each item's spells. New cards are merged with the stored spells, so old cards are never read again."""
 
+    card_schema = f"item_no string, seen_at timestamp_ntz, price {MONEY}"
+    schema = f"item_no string, first_seen timestamp_ntz, last_seen timestamp_ntz, n_cards bigint, min_price {MONEY}"
+    key = ("item_no",)
+    grouped = True
     _MERGES = {"first_seen": F.min, "last_seen": F.max, "n_cards": F.sum, "min_price": F.min}
 
     def __init__(self, spark: SparkSession, path: str, max_gap: timedelta) -> None:
+        super().__init__(spark, path)
         self.max_gap = max_gap
-        spell = f"first_seen timestamp_ntz, last_seen timestamp_ntz, n_cards bigint, min_price {MONEY}"
-        super().__init__(
-            CardLog(spark, f"{path}/cards", f"{CARD_KEY_SCHEMA}, item_no string, seen_at timestamp_ntz, price {MONEY}"),
-            KeyedTable(spark, f"{path}/spells", f"item_no string, {spell}", ["item_no"], grouped=True),
-        )
 
     def prepare(self, texts: DataFrame) -> DataFrame:
         return with_amounts(with_items(texts))

@@ -15,7 +15,7 @@ from cardmill.operators.sequences import first_of, first_rows, last_of, number_a
 from cardmill.operators.trimming import clip_outliers
 from cardmill.plans.market import trimmed_typical_price
 from tests import brute_force
-from tests.support import assert_same_rows, configured, grouped
+from tests.support import assert_same_rows, configured, grouped, plan_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -62,7 +62,7 @@ def test_first_rows_with_and_without_the_map_side_limit(spark, skewed, skewed_ro
         assert_same_rows(first_rows(skewed, ["team"], ["place"], 5), expected)
 
 
-def test_a_hot_join_key_is_split_even_between_aggregations(spark):
+def test_a_hot_join_key_is_split_even_next_to_other_joins_and_aggregations(spark):
     rows = spark.range(60_000, numPartitions=8).select(
         F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 50).alias("key"), "id"
     )
@@ -73,9 +73,11 @@ def test_a_hot_join_key_is_split_even_between_aggregations(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with configured(spark, settings):
-        totals = join_lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.sum("id"), F.max("count"))
+        counted = join_lookup(rows, rows.groupBy("key").count(), ["key"])
+        described = join_lookup(counted, rows.groupBy("key").agg(F.min("id").alias("least")), ["key"])
+        totals = described.groupBy("key").agg(F.sum("id"), F.max("count"), F.max("least"))
         assert len(totals.collect()) == 26
-        assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+        assert plan_of(totals).count("skew=true") == 2
 
 
 def test_medians_are_exact(spark):

@@ -71,7 +71,7 @@ def test_a_stop_during_a_merge_leaves_the_previous_state(spark, tmp_path, next_b
     newer = frame(spark, "listing_texts", [card(1, item=7, day=2, name="new")])
     table.merge(frame(spark, "listing_texts", [card(0, item=7, day=1, name="old")]), 0)
     table.merge(newer, 1)
-    unmark(tmp_path, "items/changes/batch=1")
+    unmark(tmp_path, "summary/changes/batch=1")
     assert table.read().select("name", "n_cards").collect() == [("old", 1)]
     table.merge(newer, next_batch_no)
     assert table.read().select("name", "n_cards").collect() == [("new", 2)]
@@ -81,7 +81,7 @@ def test_a_late_card_rewrites_only_its_own_day(spark, tmp_path):
     summary = DailySummary(spark, str(tmp_path))
     summary.merge(frame(spark, "listing_texts", [card(day, day=day) for day in range(3)]), 0)
     summary.merge(frame(spark, "listing_texts", [card(9, day=1.5)]), 1)
-    assert [folder.name for folder in tmp_path.glob("days/changes/batch=1/*/day=*")] == ["day=2024-03-05"]
+    assert [folder.name for folder in tmp_path.glob("summary/changes/batch=1/*/day=*")] == ["day=2024-03-05"]
     assert [row.n_cards for row in summary.read().orderBy("day").collect()] == [1, 2, 1]
 
 
