@@ -1,11 +1,11 @@
 """Connected components by merging nodes level by level."""
 
 from collections.abc import Iterator
-from itertools import count
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.operators.grouping import join_lookup
@@ -22,27 +22,14 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     the same is then done to that much smaller graph. Roots are drawn by hash, which shrinks chains of any length
     by a constant share per pass, and ranges of (a, b) spread even a hub's edges over many tasks.
     """
-    node_type = edges.schema["a"].dataType.simpleString()
     levels = []
-    for level in count():
-        drawn = edges.select("a", "b", *(F.xxhash64(end, F.lit(level)).alias(f"draw_{end}") for end in "ab"))
-        merged = drawn.mapInArrow(
-            lambda batches: _local_roots(batches, edges_per_chunk), f"node {node_type}, root {node_type}"
-        )
-        local = scratch_table(merged)
-        chosen = local.groupBy("node").agg(
-            F.min_by("root", F.struct(F.xxhash64("root", F.lit(level)), "root")).alias("component")
-        )
+    while True:
+        chosen, ties = _merge_level(edges, len(levels), edges_per_chunk)
         levels.append(chosen)
-        ties = (
-            join_lookup(local, chosen, ["node"]).where(F.col("root") != F.col("component")).select("root", "component")
-        )
-        ties = scratch_table(ties.distinct())
         if ties.isEmpty():
             break
-        edges = (
-            ties.toDF("a", "b").unionByName(ties.toDF("b", "a")).repartitionByRange("a", "b").sortWithinPartitions("a")
-        )
+        both_ways = ties.toDF("a", "b").unionByName(ties.toDF("b", "a"))
+        edges = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a")
 
     labels = levels.pop()
     for finer in reversed(levels):
@@ -52,6 +39,21 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return labels
 
 
+def _merge_level(edges: DataFrame, level: int, edges_per_chunk: int) -> tuple[DataFrame, DataFrame]:
+    """The local root that each node chooses as its ``component``, and the ties from its other roots to that one."""
+
+    def draw(node: str) -> Column:
+        return F.xxhash64(node, F.lit(level))
+
+    node_type = edges.schema["a"].dataType.simpleString()
+    drawn = edges.select("a", "b", draw("a").alias("draw_a"), draw("b").alias("draw_b"))
+    merge = partial(_local_roots, edges_per_chunk=edges_per_chunk)
+    local = scratch_table(drawn.mapInArrow(merge, f"node {node_type}, root {node_type}"))
+    chosen = local.groupBy("node").agg(F.min_by("root", F.struct(draw("root"), "root")).alias("component"))
+    ties = join_lookup(local, chosen, ["node"]).where(F.col("root") != F.col("component"))
+    return chosen, scratch_table(ties.select("root", "component").distinct())
+
+
 def _local_roots(batches: Iterator[pa.RecordBatch], edges_per_chunk: int) -> Iterator[pa.RecordBatch]:
     chunk, n_edges = [], 0
     for batch in batches:

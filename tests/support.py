@@ -22,13 +22,13 @@ def at(day: float) -> datetime:
     return START + timedelta(days=day)
 
 
-def card(pos: int = 0, item: int | None = None, day: float = 0, **columns) -> dict:
+def card_row(pos: int = 0, item: int | None = None, day: float = 0, **columns) -> dict:
     """A row of card texts that was seen and saved so many days after ``START``."""
     url = None if item is None else f"/itm/{item}"
     return {"crawl_id": 1, "page_no": 1, "pos": pos, "seen_at": at(day), "saved_at": at(day), "url": url, **columns}
 
 
-def fetch(page_id: int, page_no: int = 1, day: float = 0, titles=(), has_next: bool = False, **columns) -> dict:
+def fetch_row(page_id: int, page_no: int = 1, day: float = 0, titles=(), has_next: bool = False, **columns) -> dict:
     """A row of saved pages with one card per title."""
     cards = "".join(f"<li class=s-item><p class=s-item__title>{title}" for title in titles)
     html = f"<ul>{cards}</ul>" + "<a class=pagination__next>" * has_next

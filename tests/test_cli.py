@@ -6,7 +6,7 @@ import pytest
 from cardmill import cli
 from cardmill.plans.catalog import JOBS
 from cardmill.plans.scraping import default_search_cheapest
-from tests.support import fetch, write_tables
+from tests.support import fetch_row, write_tables
 
 
 @pytest.fixture
@@ -28,7 +28,7 @@ def shop_dir(spark, tmp_path):
             for name, price in offers
         )
         html = f"<html lang=de><ul>{cards}</ul><a class=pagination__next>"
-        return fetch(page_no, page_no, html=html, ship_to="Germany", category_path=["Tablets"])
+        return fetch_row(page_no, page_no, html=html, ship_to="Germany", category_path=["Tablets"])
 
     pages = [
         page(1, [("Slate 1", "$5"), ("Cable", "$9")]),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardmill.operators.overlap import overlapping_sets
 from cardmill.plans import estimates
 from tests import brute_force as plain
-from tests.support import assert_same_rows, grouped
+from tests.support import assert_same_rows, card_row, grouped, write_tables
 
 
 def test_rolling_items_from_stored_daily_sketches(spark, data_dir, tmp_path):
@@ -26,6 +26,12 @@ def test_rolling_items_from_stored_daily_sketches(spark, data_dir, tmp_path):
             assert counts == pytest.approx(true, rel=0.02)
 
 
+def test_a_week_without_items_or_sellers_counts_zero(spark, tmp_path):
+    texts = [card_row(0, item=1, day=0, seller_name=""), card_row(1, day=6), card_row(2, day=7)]
+    result = estimates.approx_rolling_items(spark, write_tables(tmp_path, listing_texts=texts))
+    assert [row[1:] for row in result.orderBy("day").collect()] == [(1, 1), (1, 1), (0, 0)]
+
+
 def test_price_quantiles(spark, data_dir):
     def group_of(card):
         day = card["seen_at"].date()

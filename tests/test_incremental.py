@@ -14,7 +14,7 @@ from cardmill.plans.definitions import sql_definition
 from cardmill.plans.loading import NEW_SELECTORS, upsert_current_listings
 from cardmill.sources.stores import BatchLog, KeyedTable
 from cardmill.sources.tables import read_table
-from tests.support import assert_same_rows, card, fetch, frame, run_sql, table_rows
+from tests.support import assert_same_rows, card_row, fetch_row, frame, run_sql, table_rows
 
 
 def unmark(folder, pattern):
@@ -68,8 +68,8 @@ def test_shuffled_and_overlapping_batches_give_the_same_table(spark, rough_dir,
 @pytest.mark.parametrize("next_batch_no", [1, 2])
 def test_a_stop_during_a_merge_leaves_the_previous_state(spark, tmp_path, next_batch_no):
     table = CurrentListings(spark, str(tmp_path))
-    newer = frame(spark, "listing_texts", [card(1, item=7, day=2, name="new")])
-    table.merge(frame(spark, "listing_texts", [card(0, item=7, day=1, name="old")]), 0)
+    newer = frame(spark, "listing_texts", [card_row(1, item=7, day=2, name="new")])
+    table.merge(frame(spark, "listing_texts", [card_row(0, item=7, day=1, name="old")]), 0)
     table.merge(newer, 1)
     unmark(tmp_path, "summary/changes/batch=1")
     assert table.read().select("name", "n_cards").collect() == [("old", 1)]
@@ -79,8 +79,8 @@ def test_a_stop_during_a_merge_leaves_the_previous_state(spark, tmp_path, next_b
 
 def test_a_late_card_rewrites_only_its_own_day(spark, tmp_path):
     summary = DailySummary(spark, str(tmp_path))
-    summary.merge(frame(spark, "listing_texts", [card(day, day=day) for day in range(3)]), 0)
-    summary.merge(frame(spark, "listing_texts", [card(9, day=1.5)]), 1)
+    summary.merge(frame(spark, "listing_texts", [card_row(day, day=day) for day in range(3)]), 0)
+    summary.merge(frame(spark, "listing_texts", [card_row(9, day=1.5)]), 1)
     assert [folder.name for folder in tmp_path.glob("summary/changes/batch=1/*/day=*")] == ["day=2024-03-05"]
     assert [row.n_cards for row in summary.read().orderBy("day").collect()] == [1, 2, 1]
 
@@ -88,10 +88,10 @@ def test_a_late_card_rewrites_only_its_own_day(spark, tmp_path):
 def test_only_a_newer_fetch_with_cards_replaces_a_page(spark, tmp_path):
     table = LatestCards(spark, str(tmp_path))
     arrivals = [
-        (fetch(1, day=1, titles="abc"), "abc"),
-        (fetch(2, day=3, titles="d"), "d"),
-        (fetch(3, day=2, titles="ef"), "d"),
-        (fetch(4, day=4), "d"),
+        (fetch_row(1, day=1, titles="abc"), "abc"),
+        (fetch_row(2, day=3, titles="d"), "d"),
+        (fetch_row(3, day=2, titles="ef"), "d"),
+        (fetch_row(4, day=4), "d"),
     ]
     for batch_no, (arrival, names) in enumerate(arrivals):
         table.merge(frame(spark, "listing_pages", [arrival]), batch_no)
@@ -99,12 +99,19 @@ def test_only_a_newer_fetch_with_cards_replaces_a_page(spark, tmp_path):
 
 
 def test_a_load_resumes_with_other_batch_borders_and_extracts_nothing_twice(spark, tmp_path):
-    PageLoader(spark, str(tmp_path)).write_listings(frame(spark, "listing_pages", [fetch(1, titles="ab"), fetch(2)]))
+    PageLoader(spark, str(tmp_path)).write_listings(
+        frame(spark, "listing_pages", [fetch_row(1, titles="ab"), fetch_row(2)])
+    )
     loader = PageLoader(spark, str(tmp_path))
     assert loader.statuses().isEmpty()
-    loader.load(frame(spark, "listing_pages", [fetch(3, titles="c")]))
+    loader.load(frame(spark, "listing_pages", [fetch_row(3, titles="c")]))
     everything = frame(
-        spark, "listing_pages", [fetch(1, titles="changed"), fetch(2), fetch(3, titles="c"), fetch(4, html=" ")]
+        spark, "listing_pages", [
+            fetch_row(1, titles="changed"),
+            fetch_row(2),
+            fetch_row(3, titles="c"),
+            fetch_row(4, html=" "),
+        ]
     )
     loader.load(everything)
     files = set(tmp_path.rglob("*"))

@@ -12,7 +12,7 @@ from cardmill.plans.loading import NEW_SELECTORS
 from cardmill.plans.matching import cheaper_similar_offer, group_product_models, relisting_groups, repair_selectors
 from cardmill.sources.tables import read_table
 from tests import brute_force as plain
-from tests.support import assert_same_rows, card, grouped, write_tables
+from tests.support import assert_same_rows, card_row, grouped, write_tables
 
 
 def test_relisting_groups(spark, data_dir):
@@ -55,7 +55,7 @@ def test_cheaper_similar_offer(spark, data_dir):
 def test_cheaper_similar_offer_in_a_crowd_whose_cheapest_is_no_match(spark, tmp_path):
     template = " ".join(f"common{n}" for n in range(10))
     texts = [
-        card(
+        card_row(
             pos=n,
             item=n,
             price=f"${n + 1}",

@@ -10,7 +10,7 @@ from cardmill.learning import pretrained, rules
 from cardmill.plans import models
 from cardmill.plans.loading import NEW_SELECTORS
 from tests import brute_force as plain
-from tests.support import assert_same_rows, card, grouped, table_rows, write_tables
+from tests.support import assert_same_rows, card_row, grouped, table_rows, write_tables
 
 
 def held_out_titles(data_dir):
@@ -79,7 +79,7 @@ def test_clean_names(spark, sample_dir):
 
 def test_clean_names_of_titles_with_nothing_to_keep(spark, tmp_path):
     tagged = [{"title_id": 1, "title": "Bag for", "tokens": ["Bag", "for"], "tags": ["NOUN", "ADP"], "held_out": False}]
-    texts = [card(pos, name=name) for pos, name in enumerate([None, "", " ", "FOR", "for BAG", "for BAG"])]
+    texts = [card_row(pos, name=name) for pos, name in enumerate([None, "", " ", "FOR", "for BAG", "for BAG"])]
     names = dict(
         models.learn_clean_names(spark, write_tables(tmp_path, tagged_titles=tagged, listing_texts=texts)).collect()
     )
@@ -129,6 +129,29 @@ def test_entity_fallback_finds_what_the_renamed_classes_hold(spark, sample_dir):
     assert fmean(row.entity == value and row.markup.lower().startswith("<span") for row, value in renamed) >= 0.8
 
 
+def test_a_saved_entity_model_skips_old_and_hidden_prices_on_other_pages(spark, tmp_path):
+    def marked_card(card_id, before, price, after):
+        mark = {"label": "price", "first_char": len(before), "n_chars": len(price)}
+        return {"card_id": card_id, "text": before + price + after, "entities": [mark], "held_out": False}
+
+    examples = [marked_card(1, " 🔥 Slate Was $20 ", "$15", " by ann"), marked_card(2, "Slate ", "9\xa0000 тенге", "")]
+    models.learn_card_entities(spark, write_tables(tmp_path / "cards", tagged_cards=examples), f"{tmp_path}/out")
+
+    cards = [
+        "Slate<s>Was $70</s><i hidden>$1</i><p><b>$65</b></p>by bob",
+        "Slate<p>120&nbsp;000 тенге</p>",
+        "Slate<p class=s-item__price>$5</p>",
+        "",
+    ]
+    pages = [{"page_id": 1, "html": "".join(f"<li class=s-item>{inner}</li>" for inner in cards)}, {"page_id": 2}]
+    data_dir = write_tables(tmp_path / "pages", listing_pages=pages)
+    found = models.pretrained_entity_fallback(spark, data_dir, f"{tmp_path}/out/model").where("field = 'price'")
+    assert_same_rows(
+        found.select("pos", "entity", "markup"),
+        [(0, "$65", "<b>$65</b>"), (1, "120\xa0000 тенге", "<p>120&nbsp;000 тенге</p>"), (3, None, "N/A")],
+    )
+
+
 def test_laptop_or_accessory(spark, sample_dir, tmp_path):
     rows = models.learn_laptop_or_accessory(spark, sample_dir, str(tmp_path)).collect()
     assert sorted(row.title for row in rows) == all_titles(sample_dir)
@@ -148,7 +171,7 @@ def test_laptop_or_accessory(spark, sample_dir, tmp_path):
 @pytest.mark.parametrize("is_laptop", [True, False])
 def test_laptop_model_with_examples_of_one_kind(spark, tmp_path, is_laptop):
     titles = [{"title_id": 1, "title": "Dock", "is_laptop": is_laptop, "held_out": False}]
-    data_dir = write_tables(tmp_path, tagged_titles=titles, listing_texts=[card(name="")])
+    data_dir = write_tables(tmp_path, tagged_titles=titles, listing_texts=[card_row(name="")])
     assert {
         row.title: row.is_laptop for row in models.learn_laptop_or_accessory(spark, data_dir).collect()
     } == {"Dock": is_laptop, "": is_laptop}
@@ -186,8 +209,8 @@ def test_missing_cpu(spark, sample_dir, tmp_path):
 @pytest.mark.parametrize("has_training_item", [True, False])
 def test_offer_models_with_one_training_item_or_none(spark, tmp_path, has_training_item):
     texts = [
-        card(pos=0, item=1, day=0 if has_training_item else 1, price="$50"),
-        card(pos=1, item=2, day=14, price="$900", name="x"),
+        card_row(pos=0, item=1, day=0 if has_training_item else 1, price="$50"),
+        card_row(pos=1, item=2, day=14, price="$900", name="x"),
     ]
     attributes = [{**texts[0], "cpu": "AMD Ryzen 5"}, {**texts[1], "cpu": "held out"}]
     data_dir = write_tables(tmp_path, listing_texts=texts, listing_attrs=attributes)
@@ -209,6 +232,15 @@ def test_title_tagging_with_the_saved_tagger(spark, sample_dir):
         assert (row.clean_name, row.engine) == (plain.name_from_tags(tokens, tags), "saved")
 
 
+def test_title_tagging_with_a_model_from_an_earlier_job(spark, tmp_path):
+    tagged = [{"title_id": 1, "tokens": ["Bag", "for", "9"], "tags": ["NOUN", "ADP", "NUM"], "held_out": False}]
+    models.learn_token_tags(spark, write_tables(tmp_path / "tagged", tagged_titles=tagged), f"{tmp_path}/out")
+    texts = [card_row(pos, name=name) for pos, name in enumerate([None, "", "BAG\xa0for 15", "BAG\xa0for 15"])]
+    data_dir = write_tables(tmp_path / "texts", listing_texts=texts)
+    result = models.pretrained_title_tagging(spark, data_dir, model_path=f"{tmp_path}/out/model")
+    assert_same_rows(result.select("tagged.tag", "clean_name"), [([], "N/A"), (["NOUN", "ADP", "NUM"], "BAG 15")])
+
+
 def test_an_outside_engine_runs_in_the_tasks(spark, monkeypatch):
     def load_stand_in():
         return lambda titles: (

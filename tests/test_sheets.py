@@ -21,7 +21,7 @@ from cardmill.sources.schemas import RECORD_SCHEMA
 from cardmill.sources.sheets import append_csv_sheet, flatten, folder_name, folder_name_of, read_csv_sheet
 from tests import brute_force
 from tests.rough_data import SHEETS
-from tests.support import assert_same_rows, at, fetch, frame, table_rows, write_tables
+from tests.support import assert_same_rows, at, fetch_row, frame, table_rows, write_tables
 
 
 def contents(folder):
@@ -77,7 +77,9 @@ def test_python_and_spark_name_folders_alike(spark):
 
 
 def test_a_rerun_appends_to_its_dataset_and_touches_nothing_else(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "in", crawls=[{"crawl_id": 1}], listing_pages=[fetch(1, titles=["=1+1", "007"])])
+    data_dir = write_tables(
+        tmp_path / "in", crawls=[{"crawl_id": 1}], listing_pages=[fetch_row(1, titles=["=1+1", "007"])]
+    )
     store = f"{tmp_path}/store"
     first = scrape_to_sheet(spark, data_dir, store, "mine").collect()
     assert [row.name for row in first] == ["=1+1", "007"]

@@ -11,7 +11,7 @@ from cardmill.sources.tables import read_table
 from cardmill.streaming.alerts import NewItemAlerts, PriceDropAlerts
 from cardmill.streaming.cards import DistinctCards, FacetMatches, ItemPresence, PriceWindows
 from cardmill.streaming.pages import CrawlProgress, PageListings
-from tests.support import assert_same_rows, at, card, fetch, frame, run_sql, table_rows
+from tests.support import assert_same_rows, at, card_row, fetch_row, frame, run_sql, table_rows
 from tests.test_page_jobs import EXPECTED
 
 STREAMS = {
@@ -59,7 +59,7 @@ def test_a_price_alert_is_added_updated_and_withdrawn(spark, tmp_path):
         feed(
             job,
             listing_texts=[
-                card(day, item=7, day=day, price=f"${price}") for day, price in zip(days, prices, strict=True)
+                card_row(day, item=7, day=day, price=f"${price}") for day, price in zip(days, prices, strict=True)
             ],
         )
         assert job.read().select("peak_price", "current_price").collect() == alerts
@@ -68,15 +68,15 @@ def test_a_price_alert_is_added_updated_and_withdrawn(spark, tmp_path):
 
 def test_a_late_card_joins_two_spells(spark, tmp_path):
     job = ItemPresence(spark, f"{tmp_path}/inbox", str(tmp_path))
-    feed(job, listing_texts=[card(0, item=7, day=0), card(1, item=7, day=6)])
+    feed(job, listing_texts=[card_row(0, item=7, day=0), card_row(1, item=7, day=6)])
     assert job.read().count() == 2
-    feed(job, listing_texts=[card(2, item=7, day=3)])
+    feed(job, listing_texts=[card_row(2, item=7, day=3)])
     assert job.read().collect() == [("7", at(0), at(6), 3, None)]
 
 
 def test_cards_over_a_day_late_go_to_the_side_table(spark, tmp_path):
     job = PriceWindows(spark, f"{tmp_path}/inbox", str(tmp_path))
-    feed(job, listing_texts=[card(0, saved_at=at(1)), card(1, saved_at=at(1.0001))])
+    feed(job, listing_texts=[card_row(0, saved_at=at(1)), card_row(1, saved_at=at(1.0001))])
     assert [row.pos for row in job.too_late.read().collect()] == [1]
     assert [row.n_cards for row in job.read().collect()] == [1] * 4
 
@@ -85,7 +85,7 @@ def test_a_running_stream_quarantines_blank_pages_in_small_batches(spark, tmp_pa
     job = PageListings(spark, f"{tmp_path}/inbox", str(tmp_path))
     query = job.start(every="100 milliseconds", max_batch_bytes=1)
     try:
-        for arrival in (fetch(1, titles="a"), fetch(2, html=None), fetch(3, html="\xa0")):
+        for arrival in (fetch_row(1, titles="a"), fetch_row(2, html=None), fetch_row(3, html="\xa0")):
             deliver(frame(spark, "listing_pages", [arrival]), f"{job.inbox}/listing_pages")
         query.processAllAvailable()
     finally:
