@@ -120,7 +120,8 @@ def rank_saved_searches(crawls: DataFrame, texts: DataFrame, attributes: DataFra
     """Apply every run's own keywords, page limit, facets and sort order to its cards, and ``rank`` those kept."""
     searches = saved_searches(crawls).where(F.col("price_order").isin(*options.SORT_ORDERS))
     # What a card shows is tested first, so that only the keys and amounts of the survivors go on to the attributes.
-    shown = join_lookup(texts, searches, ["crawl_id"]).where(
+    texts = texts.select(*CARD_KEY, "name", "condition", "price", "shipping_cost", "time_left")
+    shown = join_lookup(texts, searches, ["crawl_id"], copies_count=False).where(
         within_limit(F.col("page_limit"))
         & passes_facet(F.col("condition"), F.col("wanted_condition"))
         & has_terms(F.col("name"), F.col("terms"))

@@ -8,6 +8,7 @@ time would move their borders.
 Orders are lists of column names, all ascending with nulls first.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -127,11 +128,14 @@ def number_all(rows: DataFrame, order: Sequence[str | Column], name: str) -> Dat
     """Number a whole table from 1 with one distributed sort; the result's partitions are in that order too."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = materialize(in_order.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
-    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("_size"), F.max(name).alias("_last"))
-    shift = F.sum("_size").over(Window.orderBy(_SLICE)) - F.col("_last")
-    # One row per partition.
-    shifts = F.broadcast(sizes.select(_SLICE, shift.alias("_shift")))
-    return sliced.join(shifts, _SLICE).select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
+    # One pair of numbers per partition is enough to shift each partition's own numbering into place.
+    sizes = sliced.groupBy(_SLICE).agg(F.count("*"), F.max(name)).collect()
+    shifts, n_rows = [0] * max(sliced.rdd.getNumPartitions(), 1), 0
+    for slice_no, size, last_number in sorted(sizes):
+        n_rows += size
+        shifts[slice_no] = n_rows - last_number
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col(_SLICE)]
+    return sliced.select(*rows.columns, (F.col(name) + shift).alias(name))
 
 
 def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], n: int) -> DataFrame:

@@ -31,8 +31,9 @@ def clip_outliers(prices: DataFrame, key: str, band_width: float = 0.0001) -> Da
 
     Gives ``n_items``, ``n_kept``, ``n_rounds`` (clippings that dropped something) and the kept prices' mean, least
     and greatest. What is kept is always an interval, and a clipping needs only its count, sum and sum of squares.
-    So Spark sums these per narrow price band, and a task clips a key's bounded list of bands for as long as the
-    cuts fall between them. Only a cut through a band calls for another pass, over the unsettled keys alone.
+    So Spark sums these per narrow price band, and a task clips a key's bands for as long as the cuts fall
+    between them. Only a cut through a band calls for another pass, over the unsettled keys alone. However many
+    offers a key has, it has fewer than 90 / ``band_width`` bands.
     """
     remaining = scratch_table(prices.groupBy(key, cents(F.col("price")).alias("cents")).agg(F.count("*").alias("n")))
     schema = from_arrow_type(_STATE).add(key, prices.schema[key].dataType)

@@ -110,15 +110,19 @@ class KeyedTable:
         versions = self._changes.read(after=last_snapshot)
         if last_snapshot != NO_BATCH:
             versions = versions.unionByName(self._snapshots.read(after=last_snapshot - 1, through=last_snapshot))
-        if keys is not None:
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if keys is None:
+                return rows
             given = [column for column in self.key if column in keys.columns]
-            versions = join_lookup(versions, keys.select(given).distinct(), given, "left_semi")
-        has_one_version = len(self._changes.batches()) <= 1 or last_snapshot == self.last_batch()
-        current = versions if has_one_version else self._newest(versions)
-        return current.where(~F.col(_WITHDRAWN)).select(self.columns)
+            return join_lookup(rows, keys.select(given).distinct(), given, "left_semi")
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        if not self.grouped:
-            return latest_by(versions, self.key, [BATCH])
-        newest = versions.groupBy(self.key).agg(F.max(BATCH).alias(BATCH))
-        return join_lookup(versions, newest, [*self.key, BATCH], "left_semi")
+        merged = self._changes.batches()
+        if len(merged) <= 1 or last_snapshot == max(merged):
+            current = wanted(versions)
+        elif self.grouped:
+            newest = wanted(versions.groupBy(self.key).agg(F.max(BATCH).alias(BATCH)))
+            current = join_lookup(versions, newest, [*self.key, BATCH], "left_semi")
+        else:
+            current = latest_by(wanted(versions), self.key, [BATCH])
+        return current.where(~F.col(_WITHDRAWN)).select(self.columns)

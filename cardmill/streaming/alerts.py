@@ -22,7 +22,7 @@ class PriceDropAlerts(StreamJob):
     """
 
     inputs = {"listing_texts": (*TIME_ORDER, "url", "price")}
-    output_mode = "update"
+    aggregates = True
 
     def __init__(self, spark: SparkSession, inbox: str, path: str, drop: float = 0.1) -> None:
         super().__init__(spark, inbox, path)
@@ -56,7 +56,7 @@ class NewItemAlerts(StreamJob):
         self.alerts = KeyedTable(spark, f"{path}/alerts", schema, ["account_id", "item_no"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        searched = join_lookup(with_items(batch), self.searches, ["crawl_id"])
+        searched = join_lookup(with_items(batch), self.searches, ["crawl_id"], copies_count=False)
         card, key = F.struct(*TIME_ORDER, "name"), self.alerts.key
         with held(
             searched.where(has_terms(F.col("name"), F.col("terms"))).groupBy(key).agg(F.min(card).alias("card"))

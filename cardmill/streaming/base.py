@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cardmill.sources.arrivals import read_arrivals
 from cardmill.sources.stores import KeyedTable
 
+_SETTINGS_LOCK = Lock()
+
 
 class StreamJob(ABC):
     """Keeps tables under ``path`` up to date with the files that arrive in ``<inbox>/<table>``.
@@ -20,7 +23,8 @@ class StreamJob(ABC):
 
     # The tables that the job reads and their columns. Spark cannot see what ``store`` uses, and would read them all.
     inputs: Mapping[str, Sequence[str]]
-    output_mode = "append"
+    # Whether ``transform`` is a streaming aggregation, of which ``store`` then gets the changed rows.
+    aggregates = False
 
     def __init__(self, spark: SparkSession, inbox: str, path: str) -> None:
         self.spark, self.inbox, self.path = spark, inbox, path
@@ -37,25 +41,46 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last complete micro-batch."""
 
-    def start(self, every: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
-        """Start from saved progress: to run ``every`` interval, such as ``1 minute``, or else until caught up."""
+    def start(
+        self, every: str | None = None, max_batch_bytes: int | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start from saved progress: to run ``every`` interval, such as ``1 minute``, or else until caught up.
+
+        A job with Spark state keeps the ``state_partitions`` of its first start for good, by default one per core.
+        """
         arrivals = (
             read_arrivals(self.spark, f"{self.inbox}/{table}", table, max_batch_bytes).select(*columns)
             for table, columns in self.inputs.items()
         )
         writer = (
             self.transform(*arrivals)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.path}/progress")
+            .writeStream.option("checkpointLocation", f"{self.path}/progress")
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.store)
         )
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        if not self.aggregates:
+            return writer.start()
+        with _shuffle_partitions(self.spark, state_partitions or self.spark.sparkContext.defaultParallelism):
+            return writer.outputMode("update").start()
 
     def catch_up(self, max_batch_bytes: int | None = None) -> None:
         """Work off all files that have arrived, and stop."""
         self.start(max_batch_bytes=max_batch_bytes).awaitTermination()
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    """Change the setting just while a stream copies it. Spark never merges state partitions, however small."""
+    setting = "spark.sql.shuffle.partitions"
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, n_partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
+
+
 @contextmanager
 def held(batch: DataFrame) -> Iterator[DataFrame]:
     """Cache a micro-batch while it feeds several tables."""

@@ -46,7 +46,7 @@ class CrawlProgress(StreamJob):
     """
 
     inputs = {"listing_pages": (*PAGE_KEY, *FETCH_ORDER, "html")}
-    output_mode = "update"
+    aggregates = True
 
     def __init__(self, spark: SparkSession, inbox: str, path: str) -> None:
         super().__init__(spark, inbox, path)

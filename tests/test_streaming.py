@@ -11,7 +11,7 @@ from cardmill.sources.tables import read_table
 from cardmill.streaming.alerts import NewItemAlerts, PriceDropAlerts
 from cardmill.streaming.cards import DistinctCards, FacetMatches, ItemPresence, PriceWindows
 from cardmill.streaming.pages import CrawlProgress, PageListings
-from tests.support import assert_same_rows, at, card_row, fetch_row, frame, run_sql, table_rows
+from tests.support import assert_same_rows, at, card_row, configured, fetch_row, frame, run_sql, table_rows
 from tests.test_page_jobs import EXPECTED
 
 STREAMS = {
@@ -66,6 +66,13 @@ def test_a_price_alert_is_added_updated_and_withdrawn(spark, tmp_path):
     assert job.alerts.changed_in(2).first().withdrawn
 
 
+def test_state_is_partitioned_by_cores_and_the_session_setting_stays(spark, tmp_path):
+    with configured(spark, {"spark.sql.shuffle.partitions": "500"}):
+        feed(PriceDropAlerts(spark, f"{tmp_path}/inbox", str(tmp_path)), listing_texts=[card_row(item=7, price="$1")])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+
+
 def test_a_late_card_joins_two_spells(spark, tmp_path):
     job = ItemPresence(spark, f"{tmp_path}/inbox", str(tmp_path))
     feed(job, listing_texts=[card_row(0, item=7, day=0), card_row(1, item=7, day=6)])
