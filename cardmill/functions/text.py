@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 MISSING = "N/A"
 
 # Every character with Unicode's White_Space property.
-WHITE_SPACE = "".join(
-    map(
-        chr,
-        [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000],
-    )
-)
+_SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+WHITE_SPACE = "".join(map(chr, _SPACES))
 
 # Possessive quantifiers keep the JVM's regex engine from recursing on very long words.
 WORD = r"[\p{L}\p{N}]++(?:[.\-][\p{L}\p{N}]++)*+"

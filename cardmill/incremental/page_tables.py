@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from functools import reduce
-from operator import add, or_
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,9 +94,8 @@ class RepairableListings:
     """The shown values of every card, whose gaps can be filled later with other selectors."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(
-            spark, path, f"page_id bigint, pos int, {RECORD_SCHEMA}, n_filled int", ["page_id", "pos"]
-        )
+        schema = f"page_id bigint, pos int, {RECORD_SCHEMA}, n_filled int"
+        self._table = KeyedTable(spark, path, schema, ["page_id", "pos"])
 
     def load(self, fetches: DataFrame) -> None:
         """Store the cards of these fetches as the standard selectors find them."""
@@ -115,9 +114,7 @@ class RepairableListings:
         gaps = self.read().where(reduce(or_, (F.col(name).isNull() for name in selectors)))
         with_gaps = fetches.select("page_id", "html").join(gaps.select("page_id").distinct(), "page_id", "left_semi")
         seconds = shown_values(parse_pages(with_gaps, per_card=readings), "page_id", fields=fields)
-        n_new = reduce(
-            add, ((F.col(name).isNull() & F.col(f"second_{name}").isNotNull()).cast("int") for name in selectors)
-        )
+        n_new = sum((F.col(name).isNull() & F.col(f"second_{name}").isNotNull()).cast("int") for name in selectors)
         filled = {name: F.coalesce(name, f"second_{name}") for name in selectors}
         changed = gaps.join(seconds, self._table.key).where(n_new > 0)
         self._commit(changed.withColumns({"n_filled": F.col("n_filled") + n_new, **filled}))

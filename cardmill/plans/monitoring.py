@@ -76,9 +76,8 @@ def selector_health_daily(spark: SparkSession, data_dir: str, tolerance: float =
     cards, missing, usual_cards, usual_missing = (
         F.col(count).cast("decimal(18,0)") for count in ("n_cards", "n_missing", "usual_cards", "usual_missing")
     )
-    alert = (
-        missing * usual_cards - usual_missing * cards
-    ) * margin.denominator > cards * usual_cards * margin.numerator
+    rise = missing * usual_cards - usual_missing * cards
+    alert = rise * margin.denominator > cards * usual_cards * margin.numerator
     return compared.withColumns(
         {
             "miss_rate": F.col("n_missing") / F.col("n_cards"),

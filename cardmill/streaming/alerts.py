@@ -57,10 +57,9 @@ class NewItemAlerts(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         searched = join_lookup(with_items(batch), self.searches, ["crawl_id"], copies_count=False)
+        matches = searched.where(has_terms(F.col("name"), F.col("terms")))
         card, key = F.struct(*TIME_ORDER, "name"), self.alerts.key
-        with held(
-            searched.where(has_terms(F.col("name"), F.col("terms"))).groupBy(key).agg(F.min(card).alias("card"))
-        ) as found:
+        with held(matches.groupBy(key).agg(F.min(card).alias("card"))) as found:
             known = self.alerts.read(keys=found).select(*key, card.alias("known"))
             news = found.join(known, key, "left").where(F.col("known").isNull() | (F.col("card") < F.col("known")))
             self.alerts.replace(news.select(*key, "card.*"), batch_no)

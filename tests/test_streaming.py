@@ -83,8 +83,8 @@ def test_a_late_card_joins_two_spells(spark, tmp_path):
 
 def test_cards_over_a_day_late_go_to_the_side_table(spark, tmp_path):
     job = PriceWindows(spark, f"{tmp_path}/inbox", str(tmp_path))
-    feed(job, listing_texts=[card_row(0, saved_at=at(1)), card_row(1, saved_at=at(1.0001))])
-    assert [row.pos for row in job.too_late.read().collect()] == [1]
+    feed(job, listing_texts=[card_row(0, saved_at=at(1)), card_row(1, saved_at=at(1.0001), name="kept whole")])
+    assert job.too_late.read().select("pos", "name").collect() == [(1, "kept whole")]
     assert [row.n_cards for row in job.read().collect()] == [1] * 4
 
 
