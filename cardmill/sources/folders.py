@@ -1,9 +1,27 @@
 """Folders through Hadoop's file system layer, so that paths mean what they mean to Spark."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Hadoop's names of the stores that Python tasks can reach, each with pyarrow's name for it.
+_ARROW_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "viewfs": "viewfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
+
 
 def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The full paths under ``folder`` that fit a glob ``pattern``; none if the folder does not exist."""
@@ -29,6 +47,30 @@ def move_into(spark: SparkSession, source: str, folder: str) -> None:
         raise OSError(f"cannot move {source} into {folder}")
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as pyarrow spells it. A store that pyarrow cannot reach is refused."""
+    scheme, _, rest = uri.partition(":")
+    if scheme not in _ARROW_SCHEMES:
+        raise ValueError(f"Python tasks cannot reach {uri}; use one of the schemes {', '.join(_ARROW_SCHEMES)}")
+    return f"{_ARROW_SCHEMES[scheme]}:{rest}"
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """Inside a task, open a file for reading its bytes as they are stored."""
+    file_system, path = fs.FileSystem.from_uri(arrow_uri(uri))
+    return file_system.open_input_file(path)
+
+
+@contextmanager
+def new_file(uri: str) -> Iterator[pa.NativeFile]:
+    """Inside a task, write a file that gets its name only when it is complete, so a lost task leaves no torso."""
+    file_system, path = fs.FileSystem.from_uri(arrow_uri(uri))
+    unfinished = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.open"
+    with file_system.open_output_stream(unfinished, compression=None, buffer_size=2**20) as file:
+        yield file
+    file_system.move(unfinished, path)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

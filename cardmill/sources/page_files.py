@@ -1,29 +1,26 @@
 """Pages as a folder of HTML files, one ``<page_id>.html`` each, the way a browser saves them."""
 
 from collections.abc import Iterator
-from math import ceil
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.sources.folders import make_folder
+from cardmill.sources.folders import arrow_uri, make_folder
 from cardmill.workspace import estimated_bytes, spread
 
 _BYTES_PER_TASK = 16 * 2**20
 
 
-def write_page_files(pages: DataFrame, folder: str, files_per_folder: int = 100_000) -> int:
+def write_page_files(pages: DataFrame, folder: str, ids_per_folder: int = 100_000) -> int:
     """Have the executors write every page with content as a UTF-8 file, and return how many there are.
 
-    More pages than one folder should hold are dealt out over numbered subfolders. A task that is run again writes
-    the same bytes to the same names, so losing an executor does no harm.
+    A page goes to the subfolder numbered ``page_id div ids_per_folder``, so its path depends on nothing but its id.
+    A task that is run again writes the same bytes to the same names, so losing an executor does no harm.
     """
-    target, n_folders = make_folder(pages.sparkSession, folder), ceil(pages.count() / files_per_folder)
-    subfolder = (
-        F.concat(F.pmod(F.xxhash64("page_id"), n_folders).cast("string"), F.lit("/")) if n_folders > 1 else F.lit("")
-    )
+    target = arrow_uri(make_folder(pages.sparkSession, folder))
+    subfolder = F.expr(f"page_id div {ids_per_folder:d}")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(target)
@@ -31,7 +28,7 @@ def write_page_files(pages: DataFrame, folder: str, files_per_folder: int = 100_
             for name in batch["subfolder"].unique():
                 file_system.create_dir(f"{root}/{name}")
             for name, page_id, html in zip(*batch.columns, strict=True):
-                with file_system.open_output_stream(f"{root}/{name}{page_id}.html") as file:
+                with file_system.open_output_stream(f"{root}/{name}/{page_id}.html") as file:
                     file.write(html.as_buffer())
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
