@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from cardmill.llm.arrays import begins_run, union_spans
 from cardmill.llm.blocks import BLOCKS, Sharding, finish_phase
@@ -43,10 +44,10 @@ _REGIONS = pa.schema(
 )
 _SHARED_REGIONS = "role byte, signature long, doc_id long, start int, length int"
 _ELECTION_BYTES = 2**24
-_REMAINDER = """
-    n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>,
-    passages array<struct<
-        start: long, end: long, source_id: long, source_start: long, source_end: long, similarity: double>>,
+_PASSAGE = "struct<start: long, end: long, source_id: long, source_start: long, source_end: long, similarity: double>"
+_VERDICTS = f"passages array<{_PASSAGE}>, untouched array<struct<signature: long, start: int, length: int>>"
+_REMAINDER = f"""
+    n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>, passages array<{_PASSAGE}>,
     kept_text string"""
 
 
@@ -56,8 +57,9 @@ def remove_similar_passages(
     """Cut out of every document the passages that are near duplicates of one in a document with a smaller id.
 
     Words are split at ASCII white space and compared with A-Z lower-cased. All passages of all documents get
-    min-hash signatures. Every region that shares one is compared with the earliest region that has it, so a passage
-    with a million copies costs a million comparisons, and none is skipped. Only verified passages are cut.
+    min-hash signatures. Every region that shares one is verified against the earliest region that has it, so a passage
+    with a million copies costs a million comparisons. Regions that fail may still repeat each other. Their passages
+    are therefore matched once more, word for word, so that no exact repeat hides behind a mere look-alike.
 
     Adds ``n_words``, ``n_removed`` (words), the maximal ``removed_spans``, the verified ``passages`` with their sources
     and exact similarities, and ``kept_text``. Positions are UTF-8 bytes, ends exclusive. Passages are judged on the
@@ -72,13 +74,17 @@ def remove_similar_passages(
     sharding = Sharding(_REGIONS, n_shards)
     blocks = texts.mapInArrow(lambda batches: sharding.send(_regions(batches, rules, n_shards)), BLOCKS)
     shared = finish_phase(sharding.deliver(blocks).mapInArrow(partial(_find_shared, sharding), _SHARED_REGIONS))
+    candidates = _candidates(*(shared.where(F.col("role") == role) for role in (_FOLLOWING, _LEADING)), texts)
+    judged = with_findings(docs.select("doc_id", "text"), candidates, partial(_judge, rules=rules), _VERDICTS, "inner")
+    verdicts = finish_phase(judged.drop("text"))
 
-    sources = texts.withColumnRenamed("doc_id", "source_id")
-    excerpt = F.substring("text", F.col("source_start") + 1, F.col("source_end") - F.col("source_start"))
-    candidate = F.struct("start", "end", "source_id", "source_start", excerpt.alias("excerpt"))
-    candidates = finish_phase(_chain(shared)).join(sources, "source_id").select("doc_id", candidate.alias("finding"))
-    verified = with_findings(docs, candidates, partial(_verify_and_cut, rules=rules), _REMAINDER)
-    return verified.withColumn("kept_text", F.coalesce("kept_text", "text"))
+    untouched = verdicts.select("doc_id", F.inline("untouched"))
+    earliest = untouched.groupBy("signature").agg(F.min(F.struct("doc_id", "start", "length")).alias("first"))
+    repeats = _candidates(untouched, earliest.select("signature", "first.*"), texts)
+    verified = verdicts.select("doc_id", F.explode("passages").alias("finding"))
+    findings = verified.unionByName(repeats, allowMissingColumns=True)
+    cut = with_findings(docs, findings, partial(_cut, rules=rules), _REMAINDER)
+    return cut.withColumn("kept_text", F.coalesce("kept_text", "text"))
 
 
 def _regions(batches: Iterator[pa.RecordBatch], rules: PassageRules, n_shards: int) -> Iterator[pa.RecordBatch]:
@@ -118,14 +124,19 @@ def _find_shared(sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> Itera
         yield held.filter(held["role"].to_numpy() == _LEADING).drop_columns("shard")
 
 
-def _chain(shared: DataFrame) -> DataFrame:
-    """Link following regions to their leaders, and unite the links that overlap in both documents."""
-    end = F.col("start") + F.col("length")
-    followers = shared.where(F.col("role") == _FOLLOWING).select("signature", "doc_id", "start", end.alias("end"))
-    leaders = shared.where(F.col("role") == _LEADING).select("signature", "doc_id", "start", end)
-    leaders = leaders.toDF("signature", "source_id", "source_start", "source_end")
-    links = join_lookup(followers, leaders, ["signature"]).where(F.col("source_id") < F.col("doc_id"))
+def _candidates(followers: DataFrame, leaders: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per ``doc_id``, each stretch that shares signatures with an earlier document, with the excerpt to compare."""
+    region = "signature", "doc_id", "start", (F.col("start") + F.col("length")).alias("end")
+    sources = leaders.select(*region).toDF("signature", "source_id", "source_start", "source_end")
+    links = join_lookup(followers.select(*region), sources, ["signature"]).where(F.col("source_id") < F.col("doc_id"))
+    stretches = finish_phase(_chain(links)).join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
+    excerpt = F.substring("text", F.col("source_start") + 1, F.col("source_end") - F.col("source_start"))
+    finding = F.struct("start", "end", "source_id", "source_start", "source_end", excerpt.alias("excerpt"))
+    return stretches.select("doc_id", finding.alias("finding"))
+
 
+def _chain(links: DataFrame) -> DataFrame:
+    """Unite the links between two documents whose regions overlap in both."""
     in_order = Window.partitionBy("doc_id", "source_id").orderBy("start", "end", "source_start", "source_end")
     continues = (
         (F.col("start") <= F.lag("end").over(in_order))
@@ -155,13 +166,39 @@ def _verify(text: bytes, candidate: dict, rules: PassageRules) -> Iterator[tuple
             yield starts[first], ends[last], source_id, *source_span, similarity
 
 
-def _verify_and_cut(texts: Sequence[bytes], candidates: Sequence[list | None], rules: PassageRules) -> Iterator[tuple]:
-    for text, n_words, own_candidates in zip(texts, Words(texts, SPACED_LOWER).counts, candidates, strict=True):
-        passages = sorted({found for candidate in own_candidates or () for found in _verify(text, candidate, rules)})
-        if not passages:
+def _passages(text: bytes, findings: Sequence[dict], rules: PassageRules) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+    """The passages among a text's findings, verified now if they come with an excerpt, and the spans they cover."""
+    passages = set()
+    for finding in findings:
+        if finding["excerpt"] is None:
+            passages.add(tuple(value for name, value in finding.items() if name != "excerpt"))
+        else:
+            passages.update(_verify(text, finding, rules))
+    spans = np.array([passage[:2] for passage in passages], dtype=np.int64).reshape(-1, 2)
+    return sorted(passages), *union_spans(*spans.T)
+
+
+def _judge(texts: Sequence[bytes], candidates: Sequence[list[dict]], rules: PassageRules) -> Iterator[tuple]:
+    """Per text: its verified passages, and the shortest passages of its candidates that none of those touches."""
+    words = Words(texts, SPACED_LOWER)
+    for text_no, (text, own) in enumerate(zip(texts, candidates, strict=True)):
+        passages, cut_starts, cut_ends = _passages(text, own, rules)
+        firsts = np.arange(words.first[text_no], words.first[text_no + 1] - rules.min_words + 1)
+        origin = words.text_starts[text_no]
+        starts, ends = words.starts[firsts] - origin, words.ends[firsts + rules.min_words - 1] - origin
+        tried_starts, tried_ends = union_spans(*np.array([(found["start"], found["end"]) for found in own]).T)
+        is_tried = np.searchsorted(tried_starts, starts, side="right") > np.searchsorted(tried_ends, ends)
+        is_touched = np.searchsorted(cut_starts, ends) > np.searchsorted(cut_ends, starts, side="right")
+        left = is_tried & ~is_touched
+        signatures = [xxh64_intdigest(phrase) >> 1 for phrase in words.phrases(firsts[left], rules.min_words)]
+        yield passages, list(zip(signatures, starts[left].tolist(), (ends - starts)[left].tolist(), strict=True))
+
+
+def _cut(texts: Sequence[bytes], findings: Sequence[list[dict] | None], rules: PassageRules) -> Iterator[tuple]:
+    for text, n_words, own in zip(texts, Words(texts, SPACED_LOWER).counts, findings, strict=True):
+        if not own:
             yield n_words, 0, [], [], None
             continue
-        starts, ends = union_spans(*np.array([passage[:2] for passage in passages]).T)
-        kept = without_spans(text, starts, ends, b"")
-        spans = list(zip(starts, ends, strict=True))
+        passages, starts, ends = _passages(text, own, rules)
+        kept, spans = without_spans(text, starts, ends, b""), list(zip(starts, ends, strict=True))
         yield n_words, n_words - len(kept.split()), spans, passages, kept.decode(errors="replace")

@@ -140,7 +140,7 @@ def with_text_columns(docs: DataFrame, function: Callable[..., Iterable[tuple]],
 
 
 def with_findings(
-    docs: DataFrame, findings: DataFrame, function: Callable[..., Iterable[tuple]], ddl: str
+    docs: DataFrame, findings: DataFrame, function: Callable[..., Iterable[tuple]], ddl: str, how: str = "left"
 ) -> DataFrame:
     """``with_text_columns`` for a function that also gets each document's list of ``finding`` values, or None.
 
@@ -148,7 +148,7 @@ def with_findings(
     """
     key = unused_name(docs)
     lists = findings.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list("finding").alias(f"{key}list"))
-    joined = docs.join(lists, F.col("doc_id") == F.col(key), "left")
+    joined = docs.join(lists, F.col("doc_id") == F.col(key), how)
     return with_text_columns(joined, function, ddl, F.col(f"{key}list")).drop(*lists.columns)
 
 

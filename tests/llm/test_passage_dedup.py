@@ -76,3 +76,13 @@ def test_recall_of_edited_passages_near_the_threshold(spark):
     hits = [result[doc_id]["n_removed"] >= 50 for doc_id, value in similarity.items() if value >= 0.8]
     assert len(hits) > 100 and np.mean(hits) >= 0.95
     assert not any(row["n_removed"] for doc_id, row in result.items() if similarity.get(doc_id, 0) < 0.6)
+
+
+def test_an_exact_repeat_is_found_behind_earlier_look_alikes(spark):
+    texts = {}
+    for no in range(30):
+        passage = prose(("passage", no), 50).split()
+        for copy_no, n_words in enumerate([49, 49, 49, 50, 50]):
+            texts[10 * no + copy_no] = " ".join([f"before{no}-{copy_no}", *passage[:n_words], f"after{no}-{copy_no}"])
+    result = by_id(remove_similar_passages(documents(spark, texts)))
+    assert [result[doc_id]["n_removed"] for doc_id in texts] == [0, 0, 0, 0, 50] * 30
