@@ -4,6 +4,8 @@ Every stage but the last returns exactly the columns that it was given, whatever
 through all stages as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from cardmill.llm.reports import read_benchmark
 from cardmill.llm.simhash import drop_near_duplicates
 from cardmill.llm.slack_packing import pack_documents
 from cardmill.llm.tokens import word_encoder
+from cardmill.session import build_session
 from cardmill.sources.tables import write_table
 from cardmill.workspace import new_output_folder, spread
 
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the tables of the stages")
+    given = parser.parse_args()
+    run(build_session(), given.data, given.out)
+
+
+if __name__ == "__main__":
+    main()
