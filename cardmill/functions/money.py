@@ -28,13 +28,14 @@ CURRENCY_FORMS = {
 }
 DECIMAL_COMMA_CURRENCIES = ("EUR",)
 
-# Longer exponents are junk, and rescaling them to cents could keep a task busy for minutes.
 _NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?)\s*+\z"
+# Rescaling by a longer exponent could keep a task busy for minutes. Such a number is zero or else far too large.
+_VANISHING = r"(?U)\A\s*+[+-]?(?=\.?[0-9])(?:0*+\.?0*+[eE][+-]?[0-9]++|[0-9]*+\.?[0-9]*+[eE]-0*+[0-9]{5,}+)\s*+\z"
 
 
 def to_money(text: Column) -> Column:
     """A plain number as money, half a cent going up; null for anything else, ``NaN`` and overflow included."""
-    return first_match(text, _NUMBER, 1).try_cast(MONEY)
+    return F.coalesce(first_match(text, _NUMBER, 1).try_cast(MONEY), F.when(text.rlike(_VANISHING), 0).cast(MONEY))
 
 
 def dollar_price(text: Column) -> Column:

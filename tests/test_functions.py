@@ -39,6 +39,7 @@ CASES = {
         "-1.005": Decimal("-1.01"),
         "1E3": Decimal("1000"),
         "9999999999999999.994": Decimal("9999999999999999.99"),
+        **dict.fromkeys(["1e-10000", "0e10000", "-.5E-999999999999"], Decimal("0.00")),
         **dict.fromkeys(["9999999999999999.995", "1e999999999", "$131.59, $345.59", "125 000 тенге", "N/A"]),
         **dict.fromkeys(["NaN", "inf", "1_000", "1d", "٣", ".", "", None]),
     },
