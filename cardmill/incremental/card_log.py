@@ -1,6 +1,6 @@
 """The log of distinct cards that keeps counts right when rows are delivered more than once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,6 @@ from cardmill.operators.grouping import drop_copies
 from cardmill.sources.schemas import CARD_KEY
 from cardmill.sources.stores import NO_BATCH, BatchLog
 
-SAVED_DAY = "saved_day"
-
 
 def distinct_days(rows: DataFrame, column: str, margin: int = 0) -> list[date]:
     """The days that occur in a column, and those within a margin of them. The calendar bounds this list."""
@@ -20,33 +18,33 @@ def distinct_days(rows: DataFrame, column: str, margin: int = 0) -> list[date]:
 
 
 class CardLog:
-    """Stores each card key once, in the batch in which it first came.
+    """Stores each card key once, in the batch in which it first came, partitioned by the day of the time ``dated_by``.
 
-    A copy carries the ``saved_at`` of its original. A batch is therefore compared only with the stored cards of
-    its own days, which Parquet statistics single out, so older cards are neither read nor shuffled. Unlike a
-    watermark, this catches a copy however late it comes.
+    A copy carries the times of its original. A batch is therefore compared only with the stored cards of its own
+    days, and no other day's files are opened. Unlike a watermark, this catches a copy however late it comes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._log = BatchLog(spark, path, f"{schema}, {SAVED_DAY} date")
-        self.columns = self._log.columns[:-1]
+    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str) -> None:
+        self._log = BatchLog(spark, path, schema, f"date({dated_by})")
+        self.columns, self._dated_by = self._log.columns, dated_by
 
     def admit(self, batch: DataFrame, batch_no: int, prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Store the cards not seen before, unless this batch or a later one was admitted.
 
-        The batch needs ``saved_at`` and, after ``prepare`` if that is given, the log's columns.
+        The batch needs the time ``dated_by`` and, after ``prepare`` if that is given, all the log's columns.
         """
         last_batch = self._log.last_batch()
         if batch_no <= last_batch:
             return
-        cards = prepare(batch) if prepare else batch
-        dated = cards.select(*self.columns, F.col("saved_at").cast("date").alias(SAVED_DAY))
-        unseen = drop_copies(dated, CARD_KEY)
+        unseen = drop_copies((prepare(batch) if prepare else batch).select(self.columns), CARD_KEY)
         if last_batch != NO_BATCH:
-            unseen = unseen.join(self.read(days=distinct_days(batch, "saved_at")), list(CARD_KEY), "left_anti")
+            unseen = unseen.join(self.read(days=distinct_days(batch, self._dated_by)), list(CARD_KEY), "left_anti")
         self._log.append(unseen, batch_no)
 
-    def read(self, after: int = NO_BATCH, through: int | None = None, days: Sequence[date] | None = None) -> DataFrame:
-        """The stored cards, or those of a range of batches, or those saved on certain days."""
-        cards = self._log.read(after, through)
-        return (cards if days is None else cards.where(F.col(SAVED_DAY).isin(*days))).select(self.columns)
+    def days(self) -> list[date]:
+        """The days that have cards."""
+        return sorted(map(date.fromisoformat, self._log.partitions()))
+
+    def read(self, after: int = NO_BATCH, through: int | None = None, days: Iterable | None = None) -> DataFrame:
+        """The stored cards, or those of a range of batches, or those of certain days."""
+        return self._log.read(after, through, days).select(self.columns)

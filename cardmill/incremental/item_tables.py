@@ -18,7 +18,7 @@ from cardmill.operators.grouping import describe_values, join_lookup, latest_by
 from cardmill.operators.offers import with_amounts, with_items
 from cardmill.operators.sequences import last_of, ordered_groups, total_of
 from cardmill.sources.schemas import CARD_KEY, CARD_KEY_SCHEMA, TIME_ORDER
-from cardmill.sources.stores import KeyedTable
+from cardmill.sources.stores import N_BUCKETS, DailyTable, KeyedTable
 from cardmill.workspace import scratch_table
 
 # The parts of an item's price entries, in order.
@@ -28,19 +28,21 @@ _STORED, _CARDS, _END = range(3)
 class CardSummary(ABC):
     """A keyed table that is derived from the distinct cards of all batches so far."""
 
-    # What is logged of each card besides its key.
+    # What is logged of each card besides its key and ``seen_at``.
     card_schema: str
     # The layout of the summary, as ``KeyedTable`` takes it.
     schema: str
     key: Sequence[str]
     grouped = False
-    partition_by: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.cards = CardLog(spark, f"{path}/cards", f"{CARD_KEY_SCHEMA}, {self.card_schema}")
-        self.table = KeyedTable(
-            spark, f"{path}/summary", self.schema, self.key, grouped=self.grouped, partition_by=self.partition_by
-        )
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = N_BUCKETS) -> None:
+        logged = f"{CARD_KEY_SCHEMA}, seen_at timestamp_ntz, {self.card_schema}"
+        self.cards = CardLog(spark, f"{path}/cards", logged, dated_by="seen_at")
+        self.table = self.open_table(spark, f"{path}/summary", n_buckets)
+
+    def open_table(self, spark: SparkSession, path: str, n_buckets: int) -> KeyedTable | DailyTable:
+        """The stored summary."""
+        return KeyedTable(spark, path, self.schema, self.key, n_buckets, grouped=self.grouped)
 
     @abstractmethod
     def prepare(self, texts: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ class CurrentListings(CardSummary):
     """Every item as its latest card shows it, with when and how often it was seen."""
 
     _SHOWN = f"name string, condition string, seller_name string, price {MONEY}, shipping_cost {MONEY}"
-    card_schema = f"item_no string, seen_at timestamp_ntz, {_SHOWN}"
+    card_schema = f"item_no string, {_SHOWN}"
     schema = f"""
         item_no string, first_seen timestamp_ntz, last_seen timestamp_ntz, n_cards bigint, {_SHOWN},
         {CARD_KEY_SCHEMA}"""
@@ -89,7 +91,7 @@ class CurrentListings(CardSummary):
 class PriceHistory(CardSummary):
     """Every item's prices as periods of validity. A late card may split a period or move its start."""
 
-    card_schema = f"item_no string, seen_at timestamp_ntz, seen_day date, price {MONEY}"
+    card_schema = f"item_no string, price {MONEY}"
     schema = f"""
         item_no string, version_no bigint, price {MONEY}, valid_from timestamp_ntz, valid_to timestamp_ntz,
         n_cards bigint"""
@@ -97,8 +99,7 @@ class PriceHistory(CardSummary):
     grouped = True
 
     def prepare(self, texts: DataFrame) -> DataFrame:
-        priced = with_amounts(with_items(texts)).where(F.col("price").isNotNull())
-        return priced.withColumn("seen_day", F.col("seen_at").cast("date"))
+        return with_amounts(with_items(texts)).where(F.col("price").isNotNull())
 
     def revise(self, new_cards: DataFrame) -> DataFrame:
         """Redo each item from its earliest new card on; the stored periods stand in for all cards before that.
@@ -108,7 +109,8 @@ class PriceHistory(CardSummary):
         touched = scratch_table(new_cards.groupBy("item_no").agg(F.min("seen_at").alias("since")))
         first_day = touched.select(F.min("since").cast("date")).first()[0]
         is_redone = F.col("seen_at") >= F.col("since")
-        old_cards = self.cards.read(through=self.table.last_batch()).where(F.col("seen_day") >= first_day)
+        days = [day for day in self.cards.days() if first_day and day >= first_day]
+        old_cards = self.cards.read(through=self.table.last_batch(), days=days)
         reopened = join_lookup(old_cards, touched, ["item_no"]).where(is_redone)
         periods = self.table.read(keys=touched).withColumnRenamed("valid_from", "seen_at")
         stored = join_lookup(periods, touched, ["item_no"])
@@ -149,21 +151,21 @@ def _price_periods(entries: DataFrame) -> DataFrame:
 class DailySummary(CardSummary):
     """Price figures per day and condition, stored by day. A batch rewrites only the days of its own cards."""
 
-    card_schema = f"day date, condition string, price {MONEY}, late boolean"
+    card_schema = f"condition string, price {MONEY}, late boolean"
     schema = f"""
         day date, condition string, n_cards bigint, n_late bigint, n_priced bigint, min_price {MONEY},
         median_price double"""
-    key = partition_by = ("day",)
-    grouped = True
+
+    def open_table(self, spark: SparkSession, path: str, n_buckets: int) -> DailyTable:
+        return DailyTable(spark, path, self.schema)
 
     def prepare(self, texts: DataFrame) -> DataFrame:
-        day = F.col("seen_at").cast("date")
-        dated = texts.withColumns({"day": day, "late": F.col("saved_at").cast("date") > day})
-        return with_amounts(dated).fillna({"condition": MISSING})
+        late = F.col("saved_at").cast("date") > F.col("seen_at").cast("date")
+        return with_amounts(texts.withColumn("late", late)).fillna({"condition": MISSING})
 
     def revise(self, new_cards: DataFrame) -> DataFrame:
-        touched_days = distinct_days(new_cards, "day")
-        cards = self.cards.read().where(F.col("day").isin(touched_days))
+        cards = self.cards.read(days=distinct_days(new_cards, "seen_at"))
+        cards = cards.withColumn("day", F.col("seen_at").cast("date"))
         return describe_values(cards, ["day", "condition"], "price", counts={"n_late": F.col("late")}).select(
             "day",
             "condition",

@@ -7,14 +7,16 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.incremental.card_log import SAVED_DAY, distinct_days
+from cardmill.incremental.card_log import distinct_days
 from cardmill.operators.pagination import last_fetches
 from cardmill.operators.parsing import parse_pages
 from cardmill.operators.records import Field, parse_with_faults, shown_readings, shown_values
 from cardmill.sources.schemas import FETCH_ORDER, PAGE_KEY, RECORD_FIELDS, RECORD_SCHEMA
-from cardmill.sources.stores import BATCH, BatchLog, KeyedTable
+from cardmill.sources.stores import BATCH, N_BUCKETS, BatchLog, KeyedTable
 from cardmill.workspace import materialize
 
+SAVED_DAY = "saved_day"
+
 
 class PageLoader:
     """Appends the cards of arriving fetches to a listing table, each fetch exactly once.
@@ -27,7 +29,9 @@ class PageLoader:
         self._listings = BatchLog(
             spark, f"{path}/listings", f"page_id bigint, pos int, {RECORD_SCHEMA}, {SAVED_DAY} date"
         )
-        self._finished = BatchLog(spark, f"{path}/finished", f"page_id bigint, status string, {SAVED_DAY} date")
+        self._finished = BatchLog(
+            spark, f"{path}/finished", f"page_id bigint, status string, {SAVED_DAY} date", SAVED_DAY
+        )
 
     def load(self, fetches: DataFrame) -> None:
         """Load those fetches that are not finished yet. With nothing new, nothing is written."""
@@ -37,7 +41,7 @@ class PageLoader:
     def write_listings(self, fetches: DataFrame) -> DataFrame | None:
         """The first half of a load: store the cards of the unfinished fetches, and return their statuses, if any."""
         last_batch = self._recover()
-        finished = self._finished.read().where(F.col(SAVED_DAY).isin(distinct_days(fetches, "saved_at")))
+        finished = self._finished.read(partitions=distinct_days(fetches, "saved_at"))
         # Most batches are wholly new or wholly finished, which their ids show without any markup being shuffled.
         n_given, n_finished = fetches.join(finished, "page_id", "left").agg(F.count("*"), F.count("status")).first()
         if n_finished == n_given:
@@ -72,10 +76,10 @@ class PageLoader:
 class LatestCards:
     """The cards of each page's newest fetch that has any. A page's cards are stored together and replaced together."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = N_BUCKETS) -> None:
         card = ", ".join(f"{field}: string" for field in RECORD_FIELDS)
         schema = f"crawl_id bigint, page_no int, fetched_at timestamp_ntz, page_id bigint, cards array<struct<{card}>>"
-        self._pages = KeyedTable(spark, path, schema, PAGE_KEY)
+        self._pages = KeyedTable(spark, path, schema, PAGE_KEY, n_buckets)
 
     def merge(self, fetches: DataFrame, batch_no: int) -> None:
         """Let the batch's fetches replace older ones. Late older fetches, empty fetches and replays change nothing."""
@@ -93,9 +97,9 @@ class LatestCards:
 class RepairableListings:
     """The shown values of every card, whose gaps can be filled later with other selectors."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = N_BUCKETS) -> None:
         schema = f"page_id bigint, pos int, {RECORD_SCHEMA}, n_filled int"
-        self._table = KeyedTable(spark, path, schema, ["page_id", "pos"])
+        self._table = KeyedTable(spark, path, schema, ["page_id", "pos"], n_buckets)
 
     def load(self, fetches: DataFrame) -> None:
         """Store the cards of these fetches as the standard selectors find them."""

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -47,6 +47,35 @@ def move_into(spark: SparkSession, source: str, folder: str) -> None:
         raise OSError(f"cannot move {source} into {folder}")
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.open(path)) as file:
+        return file.readAllBytes().decode()
+
+
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small file that appears whole or not at all, never over one that is there."""
+    file_system, path = _locate(spark, location)
+    unfinished = path.suffix(f".{uuid.uuid4().hex}.open")
+    with closing(file_system.create(unfinished)) as file:
+        file.write(text.encode())
+    if file_system.exists(path) or not file_system.rename(unfinished, path):
+        raise FileExistsError(f"{location} was written by someone else")
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that the caller has just created removed when the application ends."""
+    file_system, path = _locate(spark, own_folder)
+    file_system.deleteOnExit(path)
+
+
 def arrow_uri(uri: str) -> str:
     """A Hadoop URI as pyarrow spells it. A store that pyarrow cannot reach is refused."""
     scheme, _, rest = uri.partition(":")
@@ -72,5 +101,5 @@ def new_file(uri: str) -> Iterator[pa.NativeFile]:
 
 
 def _locate(spark: SparkSession, location: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

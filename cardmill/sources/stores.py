@@ -1,72 +1,185 @@
-"""Parquet tables that take numbered batches exactly once.
+"""Partitioned Parquet tables that take numbered batches exactly once.
 
-Every write goes to a folder of its own and counts only once Spark has put ``_SUCCESS`` there. Nothing is renamed,
-overwritten or deleted, so a stop at any moment leaves the previous state readable, also on object stores.
-Each table expects one writer at a time.
+Every write goes to a folder of its own and counts only once a small numbered manifest names it. Nothing is
+overwritten or deleted, so a stop at any moment leaves the previous state readable. Readers take the folders of the
+partitions that they want from the newest manifest, and never list the table's history. Each table expects one
+writer at a time.
 """
 
-import re
+import json
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardmill.operators.grouping import join_lookup, latest_by
-from cardmill.sources.folders import find_files
+from cardmill.sources.folders import exists, find_files, publish_text, read_text
 
 BATCH = "batch"
 NO_BATCH = -1
+N_BUCKETS = 16
+COMPACT_EVERY = 8
+
 _WITHDRAWN = "withdrawn"
 
 
+class _Part(NamedTuple):
+    """A folder with one partition's rows from a range of batches, which have been compacted ``tier`` times."""
+
+    partition: str
+    first_batch: int
+    last_batch: int
+    tier: int
+    folder: str
+
+
+class _Manifest(NamedTuple):
+    version: int
+    last_batch: int
+    parts: list[_Part]
+
+
+def bucket_of(columns: Sequence[str], n_buckets: int) -> str:
+    """The SQL of a partitioning into a fixed number of buckets by the hash of some columns."""
+    return f"pmod(xxhash64({', '.join(columns)}), {n_buckets:d})"
+
+
 class BatchLog:
-    """An append-only table. Appending a batch number for the second time does nothing."""
+    """A table that batches add to, in rising order of their numbers. Appending a batch again does nothing.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
-        self.spark, self.path, self.partition_by = spark, path, partition_by
+    ``partitioning`` is a SQL expression that gives each row a number or a date, and ``order`` sorts a partition's
+    files. Whenever a partition has ``compact_every`` folders of one tier, they are rewritten as one folder of the next
+    tier, after ``condense`` if that is given. So readers open logarithmically many folders.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partitioning: str | None = None,
+        order: Sequence[str] = (),
+        *,
+        compact_every: int = COMPACT_EVERY,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        self.spark, self.path, self.partitioning = spark, path, partitioning
+        self._order, self._compact_every, self._condense = order, compact_every, condense
         self._schema = StructType.fromDDL(f"{schema}, {BATCH} bigint")
         self.columns = self._schema.names[:-1]
 
-    def batches(self) -> dict[int, str]:
-        """The folder of every complete batch, by number."""
-        markers = find_files(self.spark, self.path, f"{BATCH}=*/attempt=*/_SUCCESS")
-        found = (re.fullmatch(rf"(.*/{BATCH}=(\d+)/attempt=[^/]+)/_SUCCESS", marker) for marker in markers)
-        return {int(parts[2]): parts[1] for parts in found}
-
     def last_batch(self) -> int:
         """The highest complete batch number, or ``NO_BATCH``."""
-        return max(self.batches(), default=NO_BATCH)
+        return self._manifest().last_batch
 
-    def append(self, rows: DataFrame, batch_no: int) -> None:
-        """Store the rows as this batch, unless it is complete already."""
+    def append(self, rows: DataFrame, batch_no: int, *, supersede: bool = False) -> None:
+        """Store the rows as this batch, unless it or a later one is complete.
+
+        With ``supersede``, they take the place of all that their partitions held. Other partitions stay as stored.
+        """
         if batch_no < 0:
             raise ValueError(f"batch numbers start at 0, got {batch_no}")
-        if batch_no in self.batches():
+        manifest = self._manifest()
+        if batch_no <= manifest.last_batch:
             return
-        writer = rows.select(self.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{BATCH}={batch_no}/attempt={uuid.uuid4()}")
-
-    def read(self, after: int = NO_BATCH, through: int | None = None) -> DataFrame:
-        """The rows of the batches in a range of numbers, by default all, each with its ``batch``."""
-        folders = [
-            folder
-            for batch_no, folder in self.batches().items()
-            if after < batch_no and (through is None or batch_no <= through)
+        written = self._write(rows.withColumn(BATCH, F.lit(batch_no)))
+        parts = [part for part in manifest.parts if not (supersede and part.partition in written)]
+        parts += [_Part(partition, batch_no, batch_no, 0, folder) for partition, folder in written.items()]
+        content = {"partitioning": self.partitioning, "last_batch": batch_no, "parts": self._compact(parts)}
+        publish_text(self.spark, self._manifest_path(manifest.version + 1), json.dumps(content))
+
+    def read(self, after: int = NO_BATCH, through: int | None = None, partitions: Iterable | None = None) -> DataFrame:
+        """The rows of a range of batches and of some partitions, by default all, each with its ``batch``."""
+        rows = self._scan(self._parts(after, through, partitions)).where(F.col(BATCH) > after)
+        return rows if through is None else rows.where(F.col(BATCH) <= through)
+
+    def partitions(self) -> Counter[str]:
+        """The stored partitions, as text, each with its number of folders."""
+        return Counter(part.partition for part in self._manifest().parts)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which such rows would lie. The buckets or the calendar bound this list."""
+        partitions = self.conform(rows).select(F.expr(self.partitioning).cast("string"))
+        return [row[0] for row in partitions.distinct().collect()]
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Those of the table's columns that the rows have, in the table's types, on which hashes depend."""
+        given = [field for field in self._schema if field.name in rows.columns]
+        return rows.selectExpr(*(f"cast({field.name} AS {field.dataType.simpleString()})" for field in given))
+
+    def _parts(self, after: int, through: int | None, partitions: Iterable | None) -> list[_Part]:
+        wanted = None if partitions is None else set(map(str, partitions))
+        return [
+            part
+            for part in self._manifest().parts
+            if after < part.last_batch
+            and (through is None or part.first_batch <= through)
+            and (wanted is None or part.partition in wanted)
         ]
-        if not folders:
-            return self.spark.read.schema(self._schema).parquet().limit(0)
-        stored = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)
-        return stored.select(self._schema.names)
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*(f"{self.path}/{part.folder}" for part in parts))
+        return rows if parts else rows.limit(0)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder, and return the subfolder of each partition that got any."""
+        folder = f"data/{uuid.uuid4().hex}"
+        rows = self.conform(rows).select(self._schema.names)
+        if not self.partitioning:
+            rows.write.parquet(f"{self.path}/{folder}")
+            return {"": folder}
+        gathered = rows.withColumn("part", F.expr(self.partitioning)).hint("rebalance", "part")
+        gathered.sortWithinPartitions("part", *self._order).write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        names = (path.rpartition("=")[2] for path in find_files(self.spark, f"{self.path}/{folder}", "part=*"))
+        return {name: f"{folder}/part={name}" for name in names}
+
+    def _compact(self, parts: list[_Part]) -> list[_Part]:
+        n_alike = Counter((part.partition, part.tier) for part in parts)
+        ripe = [part for part in parts if n_alike[part.partition, part.tier] >= self._compact_every]
+        if not ripe:
+            return parts
+        rows = self._scan(ripe)
+        written = self._write(self._condense(rows) if self._condense else rows)
+        merged = {}
+        for part in sorted(ripe):
+            if part.partition in written:
+                oldest = merged.get(part.partition, part._replace(tier=part.tier + 1, folder=written[part.partition]))
+                merged[part.partition] = oldest._replace(last_batch=part.last_batch)
+        return self._compact(sorted({*parts, *merged.values()} - {*ripe}))
+
+    def _manifest(self) -> _Manifest:
+        """The newest manifest. Versions have no gaps, so a few probes find it."""
+
+        def is_missing(version: int) -> bool:
+            return not exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        if not version:
+            return _Manifest(0, NO_BATCH, [])
+        content = json.loads(read_text(self.spark, self._manifest_path(version)))
+        if content["partitioning"] != self.partitioning:
+            raise ValueError(f"{self.path} is partitioned by {content['partitioning']}, not by {self.partitioning}")
+        return _Manifest(version, content["last_batch"], [_Part(*part) for part in content["parts"]])
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:010d}.json"
 
 
 class KeyedTable:
     """A table in which each batch replaces the rows of the keys that it holds and leaves all others alone.
 
-    A batch writes only its own keys, and readers take each key from its newest batch. Every ``snapshot_every``
-    batches the whole table is written out once, which bounds what readers have to resolve. Set ``grouped`` if a
-    key can have several rows.
+    Keys are hashed into ``n_buckets`` buckets, by the columns ``bucket_by`` or else by all, and sorted within them. A
+    batch writes only its own keys, and reads and compacts only their buckets. The number of buckets is fixed by the
+    first batch, so choose it for the table's final size. Set ``grouped`` if a key can have several rows.
     """
 
     def __init__(
@@ -75,54 +188,65 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
+        n_buckets: int = N_BUCKETS,
         *,
+        bucket_by: Sequence[str] = (),
         grouped: bool = False,
-        partition_by: Sequence[str] = (),
-        snapshot_every: int = 16,
+        compact_every: int = COMPACT_EVERY,
     ) -> None:
-        self.key, self.grouped, self.snapshot_every = list(key), grouped, snapshot_every
-        self._changes = BatchLog(spark, f"{path}/changes", f"{schema}, {_WITHDRAWN} boolean", partition_by)
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", f"{schema}, {_WITHDRAWN} boolean", partition_by)
-        self.columns = self._changes.columns[:-1]
+        self.key, self.grouped = list(key), grouped
+        layout = f"{schema}, {_WITHDRAWN} boolean", bucket_of(bucket_by or key, n_buckets), key
+        self._log = BatchLog(spark, path, *layout, compact_every=compact_every, condense=self._newest)
+        self.columns = self._log.columns[:-1]
 
     def last_batch(self) -> int:
         """The number of the last batch that was merged, or ``NO_BATCH``."""
-        return self._changes.last_batch()
+        return self._log.last_batch()
 
     def replace(self, rows: DataFrame, batch_no: int) -> None:
         """Merge a batch, unless it or a later one was merged before. A true ``withdrawn`` column removes its key."""
-        merged = self._changes.batches()
-        if batch_no <= max(merged, default=NO_BATCH):
-            return
-        flagged = rows if _WITHDRAWN in rows.columns else rows.withColumn(_WITHDRAWN, F.lit(False))
-        self._changes.append(flagged, batch_no)
-        last_snapshot = self._snapshots.last_batch()
-        if sum(number > last_snapshot for number in merged) + 1 >= self.snapshot_every:
-            self._snapshots.append(self.read().withColumn(_WITHDRAWN, F.lit(False)), batch_no)
+        self._log.append(rows if _WITHDRAWN in rows.columns else rows.withColumn(_WITHDRAWN, F.lit(False)), batch_no)
 
     def changed_in(self, batch_no: int) -> DataFrame:
-        """The rows that one batch wrote, each with whether it was ``withdrawn``."""
-        return self._changes.read(batch_no - 1, batch_no).drop(BATCH)
+        """The rows that a batch wrote, each with whether it was ``withdrawn``. Compaction drops superseded ones."""
+        return self._log.read(batch_no - 1, batch_no).drop(BATCH)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those that agree with a row of ``keys`` in the key columns that it has."""
-        last_snapshot = self._snapshots.last_batch()
-        versions = self._changes.read(after=last_snapshot)
-        if last_snapshot != NO_BATCH:
-            versions = versions.unionByName(self._snapshots.read(after=last_snapshot - 1, through=last_snapshot))
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            if keys is None:
-                return rows
-            given = [column for column in self.key if column in keys.columns]
-            return join_lookup(rows, keys.select(given).distinct(), given, "left_semi")
-
-        merged = self._changes.batches()
-        if len(merged) <= 1 or last_snapshot == max(merged):
-            current = wanted(versions)
-        elif self.grouped:
-            newest = wanted(versions.groupBy(self.key).agg(F.max(BATCH).alias(BATCH)))
-            current = join_lookup(versions, newest, [*self.key, BATCH], "left_semi")
+        """The current rows: all of them, or those that agree with a row of ``keys`` in the key columns that it has.
+
+        These must include the columns that choose the bucket.
+        """
+        n_folders = self._log.partitions()
+        if keys is None or not n_folders:
+            buckets, versions = list(n_folders), self._log.read()
         else:
-            current = latest_by(wanted(versions), self.key, [BATCH])
+            keys = self._log.conform(keys.select([column for column in self.key if column in keys.columns]))
+            buckets = self._log.partitions_of(keys)
+            versions = join_lookup(self._log.read(partitions=buckets), keys.distinct(), keys.columns, "left_semi")
+        current = self._newest(versions) if any(n_folders[bucket] > 1 for bucket in buckets) else versions
         return current.where(~F.col(_WITHDRAWN)).select(self.columns)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        if not self.grouped:
+            return latest_by(versions, self.key, [BATCH])
+        newest = versions.groupBy(self.key).agg(F.max(BATCH).alias(BATCH))
+        return join_lookup(versions, newest, [*self.key, BATCH], "left_semi")
+
+
+class DailyTable:
+    """A table in which each batch replaces the days that it holds, as a whole. No other day is ever rewritten."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._log = BatchLog(spark, path, schema, "day")
+
+    def last_batch(self) -> int:
+        """The number of the last batch that was merged, or ``NO_BATCH``."""
+        return self._log.last_batch()
+
+    def replace(self, rows: DataFrame, batch_no: int) -> None:
+        """Merge a batch, unless it or a later one was merged before."""
+        self._log.append(rows, batch_no, supersede=True)
+
+    def read(self) -> DataFrame:
+        """Every day's rows from its newest folder."""
+        return self._log.read().drop(BATCH)

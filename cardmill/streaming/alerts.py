@@ -11,7 +11,7 @@ from cardmill.operators.offers import with_amounts, with_items
 from cardmill.operators.runs import saved_searches
 from cardmill.operators.search import has_terms
 from cardmill.sources.schemas import CARD_KEY_SCHEMA, TIME_ORDER
-from cardmill.sources.stores import KeyedTable
+from cardmill.sources.stores import N_BUCKETS, KeyedTable
 from cardmill.streaming.base import StreamJob, held, store_updates
 
 
@@ -24,11 +24,13 @@ class PriceDropAlerts(StreamJob):
     inputs = {"listing_texts": (*TIME_ORDER, "url", "price")}
     aggregates = True
 
-    def __init__(self, spark: SparkSession, inbox: str, path: str, drop: float = 0.1) -> None:
+    def __init__(
+        self, spark: SparkSession, inbox: str, path: str, drop: float = 0.1, n_buckets: int = N_BUCKETS
+    ) -> None:
         super().__init__(spark, inbox, path)
         self.share_left = 1 - Fraction(str(drop))
         schema = f"item_no string, peak_price {MONEY}, current_price {MONEY}, last_seen timestamp_ntz"
-        self.alerts = KeyedTable(spark, f"{path}/alerts", schema, ["item_no"])
+        self.alerts = KeyedTable(spark, f"{path}/alerts", schema, ["item_no"], n_buckets)
 
     def transform(self, texts: DataFrame) -> DataFrame:
         prices = with_amounts(with_items(texts)).where(F.col("price") > 0).select("item_no", *TIME_ORDER, "price")
@@ -49,14 +51,16 @@ class NewItemAlerts(StreamJob):
 
     inputs = {"listing_texts": (*TIME_ORDER, "url", "name")}
 
-    def __init__(self, spark: SparkSession, inbox: str, path: str, crawls: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, inbox: str, path: str, crawls: DataFrame, n_buckets: int = N_BUCKETS
+    ) -> None:
         super().__init__(spark, inbox, path)
         self.searches = saved_searches(crawls).select("crawl_id", "account_id", "terms")
         schema = f"account_id bigint, item_no string, {CARD_KEY_SCHEMA}, seen_at timestamp_ntz, name string"
-        self.alerts = KeyedTable(spark, f"{path}/alerts", schema, ["account_id", "item_no"])
+        self.alerts = KeyedTable(spark, f"{path}/alerts", schema, ["account_id", "item_no"], n_buckets)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        searched = join_lookup(with_items(batch), self.searches, ["crawl_id"], copies_count=False)
+        searched = join_lookup(with_items(batch).drop("url").distinct(), self.searches, ["crawl_id"])
         matches = searched.where(has_terms(F.col("name"), F.col("terms")))
         card, key = F.struct(*TIME_ORDER, "name"), self.alerts.key
         with held(matches.groupBy(key).agg(F.min(card).alias("card"))) as found:

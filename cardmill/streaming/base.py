@@ -3,7 +3,6 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from cardmill.sources.arrivals import read_arrivals
 from cardmill.sources.stores import KeyedTable
 
-_SETTINGS_LOCK = Lock()
+STATE_PARTITIONS = 8
+
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -42,43 +48,38 @@ class StreamJob(ABC):
         """The result as of the last complete micro-batch."""
 
     def start(
-        self, every: str | None = None, max_batch_bytes: int | None = None, state_partitions: int | None = None
+        self, every: str | None = None, max_batch_bytes: int | None = None, state_partitions: int = STATE_PARTITIONS
     ) -> StreamingQuery:
         """Start from saved progress: to run ``every`` interval, such as ``1 minute``, or else until caught up.
 
-        A job with Spark state keeps the ``state_partitions`` of its first start for good, by default one per core.
+        A job with Spark state holds it in RocksDB, off the heap. It keeps the ``state_partitions`` of its first start
+        for good, so choose them for the state's final size.
         """
+        session = self._session_for_state(state_partitions) if self.aggregates else self.spark
         arrivals = (
-            read_arrivals(self.spark, f"{self.inbox}/{table}", table, max_batch_bytes).select(*columns)
+            read_arrivals(session, f"{self.inbox}/{table}", table, max_batch_bytes).select(*columns)
             for table, columns in self.inputs.items()
         )
-        writer = (
+        return (
             self.transform(*arrivals)
             .writeStream.option("checkpointLocation", f"{self.path}/progress")
+            .outputMode("update" if self.aggregates else "append")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.store)
+            .start()
         )
-        if not self.aggregates:
-            return writer.start()
-        with _shuffle_partitions(self.spark, state_partitions or self.spark.sparkContext.defaultParallelism):
-            return writer.outputMode("update").start()
 
-    def catch_up(self, max_batch_bytes: int | None = None) -> None:
+    def catch_up(self, max_batch_bytes: int | None = None, state_partitions: int = STATE_PARTITIONS) -> None:
         """Work off all files that have arrived, and stop."""
-        self.start(max_batch_bytes=max_batch_bytes).awaitTermination()
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
-    """Change the setting just while a stream copies it. Spark never merges state partitions, however small."""
-    setting = "spark.sql.shuffle.partitions"
-    with _SETTINGS_LOCK:
-        before = spark.conf.get(setting)
-        spark.conf.set(setting, n_partitions)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, before)
+        self.start(max_batch_bytes=max_batch_bytes, state_partitions=state_partitions).awaitTermination()
+
+    def _session_for_state(self, state_partitions: int) -> SparkSession:
+        """A session of the stream's own with the caller's settings, so that other queries never see the changes."""
+        session = self.spark.newSession()
+        inherited = dict(self.spark.conf.getAll.items() - session.conf.getAll.items())
+        for name, value in {**inherited, **_STATE_SETTINGS, "spark.sql.shuffle.partitions": state_partitions}.items():
+            session.conf.set(name, value)
+        return session
 
 
 @contextmanager

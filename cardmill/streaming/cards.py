@@ -18,7 +18,7 @@ from cardmill.operators.offers import with_amounts, with_items
 from cardmill.operators.search import filter_facets
 from cardmill.options import DEFAULTS, RunOptions
 from cardmill.sources.schemas import CARD_KEY, CARD_KEY_SCHEMA, RECORD_FIELDS, SCHEMAS, TIME_ORDER
-from cardmill.sources.stores import BATCH, BatchLog
+from cardmill.sources.stores import BATCH, N_BUCKETS, BatchLog
 from cardmill.streaming.base import StreamJob
 
 
@@ -29,7 +29,7 @@ class DistinctCards(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, path: str) -> None:
         super().__init__(spark, inbox, path)
-        self.cards = CardLog(spark, f"{path}/cards", SCHEMAS["listing_texts"])
+        self.cards = CardLog(spark, f"{path}/cards", SCHEMAS["listing_texts"], dated_by="saved_at")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.cards.admit(batch, batch_no)
@@ -41,17 +41,17 @@ class DistinctCards(StreamJob):
 class _WindowFigures(CardSummary):
     """Counts, sums and minima per sliding window and condition, to which new cards are simply added."""
 
-    card_schema = f"seen_at timestamp_ntz, condition string, price {MONEY}"
+    card_schema = f"condition string, price {MONEY}"
     schema = f"""
         window_start timestamp_ntz, condition string, n_cards bigint, n_priced bigint, min_price {MONEY},
         total decimal(38,2)"""
     key = ("window_start", "condition")
     _MERGES = {"n_cards": F.sum, "n_priced": F.sum, "min_price": F.min, "total": F.sum}
 
-    def __init__(self, spark: SparkSession, path: str, length: timedelta, slide: timedelta) -> None:
+    def __init__(self, spark: SparkSession, path: str, length: timedelta, slide: timedelta, n_buckets: int) -> None:
         if length % slide:
             raise ValueError("the window length must be a multiple of the slide")
-        super().__init__(spark, path)
+        super().__init__(spark, path, n_buckets)
         self.length, self.slide = length, slide
 
     def prepare(self, texts: DataFrame) -> DataFrame:
@@ -83,10 +83,11 @@ class PriceWindows(StreamJob):
         length: timedelta = timedelta(hours=24),
         slide: timedelta = timedelta(hours=6),
         max_delay: timedelta = timedelta(hours=24),
+        n_buckets: int = N_BUCKETS,
     ) -> None:
         super().__init__(spark, inbox, path)
         self.max_delay = max_delay
-        self.figures = _WindowFigures(spark, path, length, slide)
+        self.figures = _WindowFigures(spark, path, length, slide, n_buckets)
         self.too_late = BatchLog(spark, f"{path}/too_late", SCHEMAS["listing_texts"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
@@ -102,14 +103,14 @@ class PriceWindows(StreamJob):
 class _Spells(CardSummary):
     """Each item's spells. New cards are merged with the stored spells, so old cards are never read again."""
 
-    card_schema = f"item_no string, seen_at timestamp_ntz, price {MONEY}"
+    card_schema = f"item_no string, price {MONEY}"
     schema = f"item_no string, first_seen timestamp_ntz, last_seen timestamp_ntz, n_cards bigint, min_price {MONEY}"
     key = ("item_no",)
     grouped = True
     _MERGES = {"first_seen": F.min, "last_seen": F.max, "n_cards": F.sum, "min_price": F.min}
 
-    def __init__(self, spark: SparkSession, path: str, max_gap: timedelta) -> None:
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, max_gap: timedelta, n_buckets: int) -> None:
+        super().__init__(spark, path, n_buckets)
         self.max_gap = max_gap
 
     def prepare(self, texts: DataFrame) -> DataFrame:
@@ -138,11 +139,18 @@ class _Spells(CardSummary):
 class ItemPresence(StreamJob):
     """Groups each item's sightings into spells on the market. A late card may join two spells into one."""
 
-    inputs = {"listing_texts": (*TIME_ORDER, "saved_at", "url", "price")}
+    inputs = {"listing_texts": (*TIME_ORDER, "url", "price")}
 
-    def __init__(self, spark: SparkSession, inbox: str, path: str, max_gap: timedelta = timedelta(hours=72)) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        path: str,
+        max_gap: timedelta = timedelta(hours=72),
+        n_buckets: int = N_BUCKETS,
+    ) -> None:
         super().__init__(spark, inbox, path)
-        self.spells = _Spells(spark, path, max_gap)
+        self.spells = _Spells(spark, path, max_gap, n_buckets)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.spells.merge(batch, batch_no)
@@ -173,8 +181,8 @@ class FacetMatches(StreamJob):
         super().__init__(spark, inbox, path)
         self.facets, self.max_apart = options.facets, max_apart
         saved, machine = f"{CARD_KEY_SCHEMA}, saved_at timestamp_ntz", "ram string, screen_size string, cpu string"
-        self.cards = CardLog(spark, f"{path}/cards", f"{saved}, condition string, price {MONEY}")
-        self.attributes = CardLog(spark, f"{path}/attributes", f"{saved}, {machine}")
+        self.cards = CardLog(spark, f"{path}/cards", f"{saved}, condition string, price {MONEY}", "saved_at")
+        self.attributes = CardLog(spark, f"{path}/attributes", f"{saved}, {machine}", "saved_at")
         self.matches = BatchLog(
             spark, f"{path}/matches", f"{CARD_KEY_SCHEMA}, condition string, {machine}, price {MONEY}"
         )

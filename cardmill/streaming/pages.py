@@ -10,7 +10,7 @@ from cardmill.operators.pagination import HAS_NEXT, crawl_reach
 from cardmill.operators.parsing import parse_pages
 from cardmill.operators.records import faulty_pages, parse_with_faults, shown_readings, shown_values
 from cardmill.sources.schemas import FETCH_ORDER, PAGE_KEY
-from cardmill.sources.stores import BATCH, BatchLog, KeyedTable
+from cardmill.sources.stores import BATCH, N_BUCKETS, BatchLog, KeyedTable
 from cardmill.streaming.base import StreamJob, held, store_updates
 
 
@@ -48,22 +48,22 @@ class CrawlProgress(StreamJob):
     inputs = {"listing_pages": (*PAGE_KEY, *FETCH_ORDER, "html")}
     aggregates = True
 
-    def __init__(self, spark: SparkSession, inbox: str, path: str) -> None:
+    def __init__(self, spark: SparkSession, inbox: str, path: str, n_buckets: int = N_BUCKETS) -> None:
         super().__init__(spark, inbox, path)
         page = "crawl_id bigint, page_no int, has_next boolean, n_fetches bigint"
         progress = "crawl_id bigint, n_fetches bigint, n_pages bigint, reached int, finished boolean"
-        self.pages = KeyedTable(spark, f"{path}/pages", page, PAGE_KEY)
-        self.crawls = KeyedTable(spark, f"{path}/crawls", progress, ["crawl_id"])
+        self.pages = KeyedTable(spark, f"{path}/pages", page, PAGE_KEY, n_buckets, bucket_by=["crawl_id"])
+        self.crawls = KeyedTable(spark, f"{path}/crawls", progress, ["crawl_id"], n_buckets)
 
     def transform(self, fetches: DataFrame) -> DataFrame:
-        links = parse_pages(fetches, HAS_NEXT).drop("parse_error")
+        links = parse_pages(fetches, HAS_NEXT)
         return latest_by(links, PAGE_KEY, FETCH_ORDER, F.count("*").alias("n_fetches"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         store_updates(self.pages, batch, batch_no)
-        pages = self.pages.read(keys=self.pages.changed_in(batch_no).select("crawl_id"))
-        totals = pages.groupBy("crawl_id").agg(F.sum("n_fetches").alias("n_fetches"), F.count("*").alias("n_pages"))
-        self.crawls.replace(totals.join(crawl_reach(pages), "crawl_id"), batch_no)
+        totals = F.sum("n_fetches").alias("n_fetches"), F.count("*").alias("n_pages")
+        with held(self.pages.read(keys=self.pages.changed_in(batch_no).select("crawl_id"))) as pages:
+            self.crawls.replace(pages.groupBy("crawl_id").agg(*totals).join(crawl_reach(pages), "crawl_id"), batch_no)
 
     def read(self) -> DataFrame:
         return self.crawls.read()

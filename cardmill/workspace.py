@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmill.sources.folders import find_files
+from cardmill.sources.folders import find_files, remove_at_exit
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,7 +46,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Ahead of heavy work per row, deal out an input that is too small to be split over the cores by its scan.
 
     Compressed markup and titles hide a lot of work in few bytes. An input of any real size is left alone.
@@ -55,7 +55,7 @@ def spread(rows: DataFrame) -> DataFrame:
         return rows
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return rows.repartition(n_tasks) if n_tasks > 1 and size < cores * _AMPLE_TASK_BYTES else rows
+    return rows.repartition(n_tasks, *key) if n_tasks > 1 and size < cores * _AMPLE_TASK_BYTES else rows
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -68,8 +68,10 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in shared storage.
 
     Unlike a checkpoint, the table can be read by column and tells the optimizer its true size. Loops need that:
-    a checkpoint passes on a size estimate, which joins would multiply with every pass.
+    a checkpoint passes on a size estimate, which joins would multiply with every pass. The table's folder, which is
+    new and this call's own, is removed when the application ends.
     """
     path = output_folder(rows.sparkSession, None, "scratch")
     rows.write.parquet(path)
+    remove_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

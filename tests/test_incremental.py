@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 from cardmill.incremental.item_tables import CurrentListings, DailySummary, PriceHistory
 from cardmill.incremental.page_tables import LatestCards, PageLoader, RepairableListings
 from cardmill.incremental.sheet_archive import SheetArchive
+from cardmill.operators import sequences
 from cardmill.plans.definitions import sql_definition
 from cardmill.plans.loading import NEW_SELECTORS, upsert_current_listings
 from cardmill.sources.stores import BatchLog, KeyedTable
 from cardmill.sources.tables import read_table
+from cardmill.workspace import materialize
 from tests.support import assert_same_rows, card_row, fetch_row, frame, run_sql, table_rows
 
 
-def unmark(folder, pattern):
-    """Make a finished write look like one that stopped just before its end."""
-    [marker] = Path(folder).glob(f"{pattern}/*/_SUCCESS")
-    marker.unlink()
+def unmark(table_folder):
+    """Make a table's last write look like one that stopped just before its end."""
+    max(Path(table_folder).glob("manifests/*.json")).unlink()
+
+
+def folders_read(rows) -> set[Path]:
+    return {Path(file).parent for file in rows.inputFiles()}
 
 
 def test_a_failed_append_is_invisible_and_can_be_repeated(spark, tmp_path):
@@ -35,9 +40,9 @@ def test_a_failed_append_is_invisible_and_can_be_repeated(spark, tmp_path):
 
 
 @pytest.mark.parametrize("grouped", [False, True])
-def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path, grouped):
+def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, grouped):
     random, expected = Random(6), {}
-    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], grouped=grouped, snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], 2, grouped=grouped, compact_every=2)
     for batch_no in range(0, 10, 2):
         rows = []
         for key in random.sample(["a", "b", "c", "d", None], 3):
@@ -46,7 +51,34 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path, gro
         table.replace(spark.createDataFrame(rows, "key string, value int, withdrawn boolean"), batch_no)
         table.replace(spark.createDataFrame([("stale", 0)], "key string, value int"), max(batch_no - 1, 0))
         assert_same_rows(table.read(), [(key, value) for key in expected for value in expected[key]])
-    assert len(list(tmp_path.glob("snapshots/batch=*"))) == 2
+    assert len(folders_read(table.read())) <= 4
+
+
+def test_a_log_keeps_its_batches_apart_in_logarithmically_many_folders(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id bigint", "id % 2", compact_every=2)
+    for batch_no in range(7):
+        log.append(spark.range(batch_no * 2, batch_no * 2 + 1 + (batch_no == 0)), batch_no)
+    assert log.partitions() == {"0": 3, "1": 1}
+    assert_same_rows(log.read(after=1, through=4), [(4, 2), (6, 3), (8, 4)])
+    with pytest.raises(ValueError, match="partitioned by id % 2"):
+        BatchLog(spark, str(tmp_path), "id bigint", "id % 3").read()
+
+
+@pytest.mark.parametrize("table_type", [CurrentListings, PriceHistory])
+def test_a_batch_of_one_card_opens_only_its_bucket_and_its_day(spark, tmp_path, monkeypatch, table_type):
+    table, opened, append = table_type(spark, str(tmp_path)), set(), BatchLog.append
+    cards = [card_row(pos, item=pos, day=pos % 5, price="$9") for pos in range(100)]
+    table.merge(frame(spark, "listing_texts", cards), 0)
+
+    def watched_append(log, rows, batch_no):
+        opened.update(folders_read(rows))
+        append(log, rows, batch_no)
+
+    monkeypatch.setattr(BatchLog, "append", watched_append)
+    monkeypatch.setattr(sequences, "materialize", lambda rows: opened.update(folders_read(rows)) or materialize(rows))
+    table.merge(frame(spark, "listing_texts", [card_row(100, item=7, day=4, price="$8")]), 1)
+    assert {folder.name for folder in opened if "cards" in folder.parts} == {"part=2024-03-08"}
+    assert len({folder for folder in opened if "summary" in folder.parts}) == 1 < len(folders_read(table.read()))
 
 
 @pytest.mark.parametrize(
@@ -71,18 +103,20 @@ def test_a_stop_during_a_merge_leaves_the_previous_state(spark, tmp_path, next_b
     newer = frame(spark, "listing_texts", [card_row(1, item=7, day=2, name="new")])
     table.merge(frame(spark, "listing_texts", [card_row(0, item=7, day=1, name="old")]), 0)
     table.merge(newer, 1)
-    unmark(tmp_path, "summary/changes/batch=1")
+    unmark(tmp_path / "summary")
     assert table.read().select("name", "n_cards").collect() == [("old", 1)]
     table.merge(newer, next_batch_no)
     assert table.read().select("name", "n_cards").collect() == [("new", 2)]
 
 
-def test_a_late_card_rewrites_only_its_own_day(spark, tmp_path):
+def test_twenty_batches_of_late_cards_rewrite_only_their_own_day(spark, tmp_path):
     summary = DailySummary(spark, str(tmp_path))
     summary.merge(frame(spark, "listing_texts", [card_row(day, day=day) for day in range(3)]), 0)
-    summary.merge(frame(spark, "listing_texts", [card_row(9, day=1.5)]), 1)
-    assert [folder.name for folder in tmp_path.glob("summary/changes/batch=1/*/day=*")] == ["day=2024-03-05"]
-    assert [row.n_cards for row in summary.read().orderBy("day").collect()] == [1, 2, 1]
+    at_first = folders_read(summary.read())
+    for batch_no in range(1, 21):
+        summary.merge(frame(spark, "listing_texts", [card_row(9 + batch_no, day=1.5)]), batch_no)
+    assert [folder.name for folder in folders_read(summary.read()) ^ at_first] == ["part=2024-03-05"] * 2
+    assert [row.n_cards for row in summary.read().orderBy("day").collect()] == [1, 21, 1]
 
 
 def test_only_a_newer_fetch_with_cards_replaces_a_page(spark, tmp_path):
@@ -142,7 +176,7 @@ def test_compaction_is_atomic_repeatable_and_carries_counts_over(spark, tmp_path
     archive = SheetArchive(spark, str(tmp_path))
     archive.append(lines(0, "aab"))
     archive.compact()
-    unmark(tmp_path, "compacted/batch=0")
+    unmark(tmp_path / "compacted")
     assert archive.read().count() == 3
     archive.compact()
     archive.append(lines(3, "cab"))

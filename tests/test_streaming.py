@@ -11,7 +11,7 @@ from cardmill.sources.tables import read_table
 from cardmill.streaming.alerts import NewItemAlerts, PriceDropAlerts
 from cardmill.streaming.cards import DistinctCards, FacetMatches, ItemPresence, PriceWindows
 from cardmill.streaming.pages import CrawlProgress, PageListings
-from tests.support import assert_same_rows, at, card_row, configured, fetch_row, frame, run_sql, table_rows
+from tests.support import assert_same_rows, at, card_row, fetch_row, frame, run_sql, table_rows
 from tests.test_page_jobs import EXPECTED
 
 STREAMS = {
@@ -66,11 +66,12 @@ def test_a_price_alert_is_added_updated_and_withdrawn(spark, tmp_path):
     assert job.alerts.changed_in(2).first().withdrawn
 
 
-def test_state_is_partitioned_by_cores_and_the_session_setting_stays(spark, tmp_path):
-    with configured(spark, {"spark.sql.shuffle.partitions": "500"}):
-        feed(PriceDropAlerts(spark, f"{tmp_path}/inbox", str(tmp_path)), listing_texts=[card_row(item=7, price="$1")])
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
-    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+def test_state_is_in_rocksdb_with_the_partitions_asked_for_and_the_session_is_left_alone(spark, tmp_path):
+    job, settings = PriceDropAlerts(spark, f"{tmp_path}/inbox", str(tmp_path)), spark.conf.getAll
+    deliver(frame(spark, "listing_texts", [card_row(item=7, price="$1")]), f"{job.inbox}/listing_texts")
+    job.catch_up(state_partitions=3)
+    assert spark.conf.getAll == settings
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*/1.changelog"))) == 3
 
 
 def test_a_late_card_joins_two_spells(spark, tmp_path):
@@ -99,4 +100,4 @@ def test_a_running_stream_quarantines_blank_pages_in_small_batches(spark, tmp_pa
         query.stop()
     assert job.read().select("page_id", "name").collect() == [(1, "a")]
     assert_same_rows(job.quarantine.read().drop("batch"), [(2, "null html"), (3, "blank html")])
-    assert len(job.listings.batches()) >= 3
+    assert job.listings.last_batch() >= 2
