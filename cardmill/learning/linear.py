@@ -1,24 +1,25 @@
 """What the Spark ML linear models share.
 
-A job describes each example by an array of strings, its ``clues``. The vocabulary is capped, so a model has the
-same bounded size however much it was trained on, and is safe to ship to every task.
+A job describes each example by an array of strings, its ``clues``, which are hashed to a fixed number of slots. Every
+clue contributes, however rare, and yet a model's size is bounded, so it is safe to ship to every task.
 """
 
 from math import sqrt
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_EXAMPLES_PER_CLUE = 3
 
+def hashed(clues: Column, family: str, n_slots: int) -> Column:
+    """The slots of some clues. Each family of clues has ``n_slots`` slots of its own."""
+    return F.transform(clues, lambda clue: F.concat_ws("#", F.lit(family), F.pmod(F.xxhash64(clue), F.lit(n_slots))))
 
-def fit_vocabulary(examples: DataFrame, max_clues: int) -> CountVectorizerModel:
-    """A stage that turns the most frequent ``clues`` into ``features``. Ties go by name, so runs repeat exactly."""
-    counts = examples.select(F.explode(F.array_distinct("clues")).alias("clue")).groupBy("clue").count()
-    frequent = counts.where(F.col("count") >= MIN_EXAMPLES_PER_CLUE).orderBy(F.desc("count"), "clue").limit(max_clues)
-    vocabulary = frequent.toArrow()["clue"].to_pylist() or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "clues", "features", binary=True)
+
+def fit_vocabulary(examples: DataFrame) -> CountVectorizerModel:
+    """A stage that turns ``hashed`` clues into ``features``, one for each slot that any example uses."""
+    slots = examples.select(F.explode("clues").alias("slot")).distinct().toArrow()["slot"].to_pylist()
+    return CountVectorizerModel.from_vocabulary(sorted(slots) or [""], "clues", "features", binary=True)
 
 
 def penalties(n_examples: int, sparsity: float, shrinkage: float) -> dict[str, float]:

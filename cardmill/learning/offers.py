@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.functions.text import digit_shape, phrases, wording, words
-from cardmill.learning.linear import fit_vocabulary, penalties
-from cardmill.learning.rules import context, learn_rules, load_rules
+from cardmill.learning.linear import fit_vocabulary, hashed, penalties
+from cardmill.learning.rules import apply_rules, context, learn_rules
 from cardmill.workspace import materialize, spread
 
 PRICE_FACTORS = ("condition", "ram", "screen_size", "cpu")
 
 _LONGEST_LEAD = 10
-_MAX_TITLE_CLUES = 16_384
+_TITLE_SLOTS = 2**16
+_FACTOR_SLOTS = 2**12
 _USUAL_LOG_ERROR = 0.3
 _PRODUCT_CODE_PREFIX = 5
 
@@ -29,7 +30,8 @@ def _with_title_clues(titles: DataFrame) -> DataFrame:
     n_leading = F.size(F.split(F.substring_index(spaced, "9", 1), " "))
     lead = F.slice(F.lit([f"lead={n}" for n in range(_LONGEST_LEAD)]), 1, n_leading)
     worded = titles.withColumn("wording", F.concat(F.lit("^ "), wording(digit_shape(F.col("title")))))
-    return worded.withColumn("clues", F.concat(F.split(spaced, " "), phrases(spaced, 2), lead))
+    clues = F.concat(F.split(spaced, " "), phrases(spaced, 2), lead)
+    return worded.withColumn("clues", hashed(clues, "title", _TITLE_SLOTS))
 
 
 def train_laptop_model(titles: DataFrame, path: str) -> bool:
@@ -42,7 +44,7 @@ def train_laptop_model(titles: DataFrame, path: str) -> bool:
     weighted = examples.withColumns({"label": F.col("is_laptop").cast("double"), "weight": 1 / size})
     settings = penalties(sum(sizes.values()), sparsity=0.1, shrinkage=8)
     learner = LogisticRegression(weightCol="weight", maxIter=25, standardization=False, **settings)
-    vocabulary = fit_vocabulary(examples, _MAX_TITLE_CLUES)
+    vocabulary = fit_vocabulary(examples)
     PipelineModel([vocabulary, learner.fit(vocabulary.transform(weighted))]).save(path)
     return True
 
@@ -54,20 +56,19 @@ def score_laptops(titles: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def _with_price_clues(offers: DataFrame) -> DataFrame:
-    factors = F.array(*(F.concat_ws("", F.lit(f"{factor}="), F.lower(F.trim(factor))) for factor in PRICE_FACTORS))
-    return offers.withColumn("clues", F.concat(words(F.col("name")), factors))
+    factors = (hashed(F.array(F.lower(F.trim(factor))), factor, _FACTOR_SLOTS) for factor in PRICE_FACTORS)
+    return offers.withColumn("clues", F.concat(hashed(words(F.col("name")), "name", _TITLE_SLOTS), *factors))
 
 
-def train_price_model(offers: DataFrame, path: str, max_clues: int = 2048) -> bool:
+def train_price_model(offers: DataFrame, path: str) -> bool:
     """Learn the logarithm of a positive ``price`` from ``name`` and the ``PRICE_FACTORS``; false without examples.
 
-    Up to 4,096 clues, Spark fits from the normal equations in a single pass over the offers. A second fit gives
-    little weight to the offers that the first one found far off, which are mostly fantasy prices.
+    A second fit gives little weight to the offers that the first one found far off, which are mostly fantasy prices.
     """
     examples = materialize(_with_price_clues(offers).select("clues", F.log("price").alias("label")))
     if not (n_examples := examples.count()):
         return False
-    vocabulary = fit_vocabulary(examples, max_clues)
+    vocabulary = fit_vocabulary(examples)
     learner = LinearRegression(weightCol="weight", **penalties(n_examples, sparsity=0.3, shrinkage=5))
     evenly = vocabulary.transform(examples).withColumn("weight", F.lit(1.0))
     miss = (F.col("label") - F.col("prediction")) / _USUAL_LOG_ERROR
@@ -83,23 +84,23 @@ def predict_prices(offers: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def _with_cpu_contexts(offers: DataFrame) -> DataFrame:
-    """A title's ``contexts``: one that all titles share, the starts of words as in ``i5-12``, and runs of words."""
+    """A title is one case, with a context that all share, its words, their starts as in ``i5-12``, and word runs."""
     spaced = F.col("wording")
     starts = F.transform(F.split(spaced, " "), lambda word: F.left(word, F.lit(_PRODUCT_CODE_PREFIX)))
-    clues = F.concat(F.array(F.lit("")), starts, phrases(spaced, 2), phrases(spaced, 3))
+    clues = F.concat(F.array(F.lit("")), F.split(spaced, " "), starts, phrases(spaced, 2), phrases(spaced, 3))
     contexts = F.array_distinct(F.transform(clues, lambda clue: context(0, clue)))
-    return offers.withColumn("wording", wording(F.col("name"))).withColumn("contexts", contexts)
+    return offers.withColumn("wording", wording(F.col("name"))).withColumn("contexts", F.array(contexts))
 
 
 def train_cpu_model(offers: DataFrame, path: str) -> None:
     """Learn ``cpu`` from ``name``, and save the model."""
     evidence = _with_cpu_contexts(offers).select(
-        F.col("cpu").alias("answer"), F.explode_outer("contexts").alias("context")
+        F.col("cpu").alias("answer"), F.explode_outer(F.col("contexts")[0]).alias("context")
     )
     learn_rules(evidence.withColumn("trust", F.lit(1.0)), path, doubt=4)
 
 
 def predict_cpus(offers: DataFrame, path: str) -> DataFrame:
     """Add the saved model's ``predicted_cpu`` for each ``name``."""
-    answers = load_rules(offers.sparkSession, path)(F.array("contexts"))
-    return _with_cpu_contexts(offers).select(*offers.columns, answers[0].alias("predicted_cpu"))
+    decided = apply_rules(offers, _with_cpu_contexts, path)
+    return decided.select(*offers.columns, F.col("answers")[0].alias("predicted_cpu"))

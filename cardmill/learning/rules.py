@@ -1,22 +1,17 @@
 """Decision lists: counted rules of the form "in this context, this answer", of which the surest one decides.
 
 Training is two aggregations and the model is a Parquet table, so it takes one pass over the examples whatever the
-number of answers. The model's size is capped, which makes it safe to broadcast, and prediction needs no shuffle.
+number of answers. Every rule is kept. Prediction joins that table, so it may grow as large as the data makes it.
 """
 
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.operators.sequences import number_all
-from cardmill.workspace import materialize
+from cardmill.operators.grouping import join_lookup
+from cardmill.workspace import scratch_table, spread
 
-MAX_RULES = 500_000
 # The trust in contexts that should decide only where no other rule applies.
 LAST_RESORT = 1e-6
 
@@ -27,41 +22,33 @@ def context(kind: int, *values: Column) -> Column:
 
 
 def learn_rules(evidence: DataFrame, path: str, doubt: float = 1.0) -> None:
-    """Save each ``context``'s most frequent ``answer``, keeping the ``MAX_RULES`` best supported.
+    """Save each ``context``'s most frequent ``answer``.
 
     A rule's confidence is the share of examples that it gets right, times the ``trust`` in its kind of context.
     ``doubt`` more examples are counted against it, so that a lone example does not outvote a hundred.
     """
-    rules = materialize(
+    rules = (
         evidence.groupBy("context", "trust", "answer")
         .count()
         .groupBy("context", "trust")
         .agg(F.max(F.struct("count", "answer")).alias("best"), F.sum("count").alias("support"))
     )
-    if rules.count() > MAX_RULES:
-        rules = number_all(rules, [F.desc("support"), "context"], "rank").where(F.col("rank") <= MAX_RULES)
     confidence = F.col("trust") * F.col("best.count") / (F.col("support") + doubt)
     rules.select("context", confidence.alias("confidence"), "best.answer").write.parquet(path)
 
 
-def load_rules(spark: SparkSession, path: str) -> Callable[[Column], Column]:
-    """Saved rules as a function from a list of cases, each a list of contexts, to the list of their answers."""
-    rules = spark.read.schema("context bigint, confidence double, answer string").parquet(path).toArrow()
-    least_sure_first = rules.sort_by([("confidence", "ascending"), ("context", "ascending")])
-    shared = spark.sparkContext.broadcast(
-        (pd.Index(least_sure_first["context"].to_numpy()), least_sure_first["answer"].combine_chunks())
-    )
-
-    @F.arrow_udf("array<string>")
-    def decide(rows: pa.Array) -> pa.Array:
-        contexts, answers = shared.value
-        cases = rows.flatten()
-        surest = np.full(len(cases), -1)
-        np.maximum.at(
-            surest, pc.list_parent_indices(cases).to_numpy(), contexts.get_indexer(cases.flatten().to_numpy())
-        )
-        offsets = np.concatenate([[0], np.cumsum(rows.value_lengths().fill_null(0))])
-        return pa.ListArray.from_arrays(offsets, answers.take(pa.array(surest, mask=surest < 0)))
+def apply_rules(rows: DataFrame, with_contexts: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+    """Add the saved rules' ``answers`` to each row's cases, null for a case to which no rule applies.
 
-    # The mark only keeps the optimizer from copying the call into the filters that it infers.
-    return decide.asNondeterministic()
+    ``with_contexts`` adds the cases as ``contexts``, a list with a list of contexts for each. Of equally sure rules,
+    the one with the greater context decides.
+    """
+    rules = rows.sparkSession.read.schema("context bigint, confidence double, answer string").parquet(path)
+    numbered = scratch_table(rows.withColumn("_row", F.monotonically_increasing_id()))
+    cases = with_contexts(spread(numbered, "_row")).select("_row", F.posexplode_outer("contexts").alias("case", "own"))
+    contexts = cases.select("_row", "case", F.explode_outer("own").alias("context"))
+    matched = join_lookup(contexts, rules, ["context"], "left")
+    surest = matched.groupBy("_row", "case").agg(F.max(F.struct("confidence", "context", "answer")).alias("rule"))
+    decided = F.when(F.col("case").isNotNull(), F.struct("case", "rule.answer"))
+    answers = surest.groupBy("_row").agg(F.sort_array(F.collect_list(decided))["answer"].alias("answers"))
+    return numbered.join(answers, "_row").drop("_row")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.functions.text import digit_shape, tokens
-from cardmill.learning.rules import LAST_RESORT, context, learn_rules, load_rules
+from cardmill.learning.rules import LAST_RESORT, apply_rules, context, learn_rules
 from cardmill.operators.cleaning import name_of_tagged
 
 
@@ -35,9 +35,8 @@ class Tagger:
 
     def tag(self, sequences: DataFrame, path: str) -> DataFrame:
         """Add ``tagged``: every ``token`` of ``tokens`` with the saved model's ``tag``."""
-        decide = load_rules(sequences.sparkSession, path)
-        decided = self._with_contexts(sequences).withColumn("tag", decide(F.col("contexts")))
-        return decided.select(*sequences.columns, F.arrays_zip(F.col("tokens").alias("token"), "tag").alias("tagged"))
+        tagged = F.arrays_zip(F.col("tokens").alias("token"), F.col("answers").alias("tag"))
+        return apply_rules(sequences, self._with_contexts, path).select(*sequences.columns, tagged.alias("tagged"))
 
     def _with_contexts(self, sequences: DataFrame) -> DataFrame:
         def contexts(form: Column, place: Column) -> Column:

@@ -22,7 +22,6 @@ from cardmill.learning.offers import (
     train_laptop_model,
     train_price_model,
 )
-from cardmill.learning.pretrained import installed_engines, tag_with_engine
 from cardmill.learning.tagger import TITLE_TAGGER, clean_titles, has_usable_tags
 from cardmill.plans.inputs import read_offers
 from cardmill.sources.tables import read_table, write_table
@@ -96,24 +95,17 @@ def learn_clean_names(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(cleaned.select("title", "clean_name"), f"{out_dir}/titles")
 
 
-def pretrained_title_tagging(
-    spark: SparkSession, data_dir: str, engine: str | None = None, model_path: str | None = None
-) -> DataFrame:
-    """Tag and clean every distinct listing title with a tagger that was trained elsewhere.
+def learned_title_tagging(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Tag and clean every distinct listing title with a saved tagger.
 
-    ``engine`` is ``spacy`` or ``nltk``, by default the first that is installed. With neither, or on request, it is
-    ``saved``: the title tagger at ``model_path``, or else one trained on the hand-tagged titles. The result's
-    ``engine`` column says which one ran.
+    ``model_path`` is the model of an earlier ``learn_token_tags``. Without it, one is first trained on the hand-tagged
+    titles.
     """
-    if engine is None:
-        engine = "saved" if model_path else [*installed_engines(), "saved"][0]
-    titles = read_table(spark, data_dir, "listing_texts").select(F.col("name").alias("title")).dropna().distinct()
-    if engine != "saved":
-        return tag_with_engine(titles, engine).withColumn("engine", F.lit(engine))
     if model_path is None:
         model_path = f"{output_folder(spark, None, 'token-tags')}/model"
         _train_title_tagger(spark, data_dir, model_path)
-    return clean_titles(titles, model_path).withColumn("engine", F.lit(engine))
+    titles = read_table(spark, data_dir, "listing_texts").select(F.col("name").alias("title"))
+    return clean_titles(titles.dropna().distinct(), model_path)
 
 
 def learn_card_entities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -130,7 +122,7 @@ def learn_card_entities(spark: SparkSession, data_dir: str, out_dir: str | None
     return found.drop("is_right")
 
 
-def pretrained_entity_fallback(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def learned_entity_fallback(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Where a selector finds nothing, let a saved entity model find the field, and return the markup that holds it.
 
     One row per card and missing field, with the ``entity`` and the smallest visible element around it as ``markup``,
@@ -172,9 +164,8 @@ def learn_fair_price(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "baseline": F.lit(training.select(F.percentile_approx(price, 0.5)).first()[0]),
     }
     errors = (
-        F.percentile_approx(
-            F.abs(guess - price) / price, 0.5
-        ).alias(f"{name}_median_error") for name, guess in guesses.items()
+        F.percentile_approx(F.abs(guess - price) / price, 0.5).alias(f"{name}_median_error")
+        for name, guess in guesses.items()
     )
     _report(predict_prices(tested, model).agg(F.count("*").alias("n_examples"), *errors), out_dir)
     return predict_prices(offers, model).select(*shown, "fair_price")

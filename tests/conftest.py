@@ -41,8 +41,15 @@ def like_a_cluster(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def samples_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples_dir):
+    return f"{samples_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")

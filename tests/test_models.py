@@ -1,12 +1,11 @@
 """Learned models, measured on examples that they were not trained on."""
 
-import sys
 from statistics import fmean, median
-from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from cardmill.learning import pretrained, rules
+from cardmill.learning import rules
 from cardmill.plans import models
 from cardmill.plans.loading import NEW_SELECTORS
 from tests import brute_force as plain
@@ -60,12 +59,14 @@ def test_tagger_learns_nothing_from_held_out_or_misfitting_titles(spark, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/out/set_aside").count() == 8
 
 
-def test_a_full_rule_table_keeps_the_best_supported_rules_and_still_tags_everything(
-    spark, sample_dir, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(rules, "MAX_RULES", 50)
-    assert models.learn_token_tags(spark, sample_dir, str(tmp_path)).where("tag IS NULL").isEmpty()
-    assert spark.read.parquet(f"{tmp_path}/model").count() == 50
+def test_the_rarest_rule_of_a_very_large_model_still_decides(spark, tmp_path, like_a_cluster):
+    answer = F.when(F.col("id") == 1_200_000, "rare").otherwise("usual")
+    columns = {"context": F.expr("id div 2"), "answer": answer, "trust": F.lit(1.0)}
+    evidence = spark.range(1_200_001).withColumns(columns)
+    rules.learn_rules(evidence, f"{tmp_path}/model")
+    rows = spark.createDataFrame([([[-1, 600_000], [600_000, 7], [-1]],), ([],)], "contexts array<array<bigint>>")
+    decided = rules.apply_rules(rows, lambda given: given, f"{tmp_path}/model")
+    assert_same_rows(decided.select("answers"), [(["rare", "usual", None],), ([],)])
 
 
 def test_clean_names(spark, sample_dir):
@@ -117,7 +118,7 @@ def test_card_entities_survive_broken_marks(spark, rough_dir):
 
 
 def test_entity_fallback_finds_what_the_renamed_classes_hold(spark, sample_dir):
-    rows = {row[:3]: row for row in models.pretrained_entity_fallback(spark, sample_dir).collect()}
+    rows = {row[:3]: row for row in models.learned_entity_fallback(spark, sample_dir).collect()}
     missing = {
         (page.page_id, pos, field): found.shown(field, selector)
         for page, pos, found in plain.cards_of(plain.fetches(sample_dir))
@@ -145,14 +146,16 @@ def test_a_saved_entity_model_skips_old_and_hidden_prices_on_other_pages(spark,
     ]
     pages = [{"page_id": 1, "html": "".join(f"<li class=s-item>{inner}</li>" for inner in cards)}, {"page_id": 2}]
     data_dir = write_tables(tmp_path / "pages", listing_pages=pages)
-    found = models.pretrained_entity_fallback(spark, data_dir, f"{tmp_path}/out/model").where("field = 'price'")
+    found = models.learned_entity_fallback(spark, data_dir, f"{tmp_path}/out/model").where("field = 'price'")
     assert_same_rows(
         found.select("pos", "entity", "markup"),
         [(0, "$65", "<b>$65</b>"), (1, "120\xa0000 тенге", "<p>120&nbsp;000 тенге</p>"), (3, None, "N/A")],
     )
 
 
-def test_laptop_or_accessory(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize(("scale", "least_accuracy"), [("sf0.01", 0.75), ("sf0.1", 0.9)])
+def test_laptop_or_accessory(spark, samples_dir, tmp_path, scale, least_accuracy):
+    sample_dir = f"{samples_dir}/{scale}"
     rows = models.learn_laptop_or_accessory(spark, sample_dir, str(tmp_path)).collect()
     assert sorted(row.title for row in rows) == all_titles(sample_dir)
     assert all(0 <= row.score <= 1 and row.is_laptop == (row.score >= 0.5) for row in rows)
@@ -164,7 +167,7 @@ def test_laptop_or_accessory(spark, sample_dir, tmp_path):
         kind: fmean(verdicts[row["title"]] == kind for row in group)
         for kind, group in grouped(tested, lambda row: row["is_laptop"]).items()
     }
-    assert fmean(shares.values()) >= 0.75
+    assert fmean(shares.values()) >= least_accuracy
     assert {row.is_laptop: row.accuracy for row in report(spark, tmp_path)} == pytest.approx(shares)
 
 
@@ -222,14 +225,14 @@ def test_offer_models_with_one_training_item_or_none(spark, tmp_path, has_traini
 
 
 def test_title_tagging_with_the_saved_tagger(spark, sample_dir):
-    rows = models.pretrained_title_tagging(spark, sample_dir, engine="saved").collect()
+    rows = models.learned_title_tagging(spark, sample_dir).collect()
     assert sorted(row.title for row in rows) == sorted(
         {row["name"] for row in table_rows(sample_dir, "listing_texts")} - {None}
     )
     for row in rows:
         tokens, tags = [entry.token for entry in row.tagged], [entry.tag for entry in row.tagged]
         assert "".join(tokens) == "".join(row.title.split())
-        assert (row.clean_name, row.engine) == (plain.name_from_tags(tokens, tags), "saved")
+        assert row.clean_name == plain.name_from_tags(tokens, tags)
 
 
 def test_title_tagging_with_a_model_from_an_earlier_job(spark, tmp_path):
@@ -237,28 +240,5 @@ def test_title_tagging_with_a_model_from_an_earlier_job(spark, tmp_path):
     models.learn_token_tags(spark, write_tables(tmp_path / "tagged", tagged_titles=tagged), f"{tmp_path}/out")
     texts = [card_row(pos, name=name) for pos, name in enumerate([None, "", "BAG\xa0for 15", "BAG\xa0for 15"])]
     data_dir = write_tables(tmp_path / "texts", listing_texts=texts)
-    result = models.pretrained_title_tagging(spark, data_dir, model_path=f"{tmp_path}/out/model")
+    result = models.learned_title_tagging(spark, data_dir, model_path=f"{tmp_path}/out/model")
     assert_same_rows(result.select("tagged.tag", "clean_name"), [([], "N/A"), (["NOUN", "ADP", "NUM"], "BAG 15")])
-
-
-def test_an_outside_engine_runs_in_the_tasks(spark, monkeypatch):
-    def load_stand_in():
-        return lambda titles: (
-            [(word, "NOUN" if word.istitle() else "ADP") for word in title.split()] for title in titles
-        )
-
-    monkeypatch.setitem(pretrained.ENGINES, "stand-in", load_stand_in)
-    titles = spark.createDataFrame([("Bag for Laptop",), ("",)], "title string")
-    assert [row.clean_name for row in pretrained.tag_with_engine(titles, "stand-in").collect()] == ["Bag Laptop", "N/A"]
-    with pytest.raises(ValueError, match="unknown engine"):
-        pretrained.tag_with_engine(titles, "other")
-
-
-def test_both_outside_engines_answer_in_the_same_word_classes(monkeypatch):
-    # Stand-ins with the two libraries' interfaces, made up for the test because neither is required.
-    document = [SimpleNamespace(text="Bags", pos_="NOUN")]
-    spacy = SimpleNamespace(load=lambda name, exclude: SimpleNamespace(pipe=lambda titles: [document for _ in titles]))
-    tagger = SimpleNamespace(tag=lambda tokens: [(token, "NNS") for token in tokens])
-    monkeypatch.setitem(sys.modules, "spacy", spacy)
-    monkeypatch.setitem(sys.modules, "nltk", SimpleNamespace(PerceptronTagger=lambda: tagger, word_tokenize=str.split))
-    assert [list(load()(["Bags"])) for load in pretrained.ENGINES.values()] == [[[("Bags", "NOUN")]]] * 2
