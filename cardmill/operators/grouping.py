@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmill.workspace import estimated_bytes, materialize
+from cardmill.workspace import materialize
 
 _JOIN_NUMBERS = count()
 
@@ -31,20 +31,16 @@ def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumn("_copy_no", copy_no).where(F.col("_copy_no") == 1).drop("_copy_no")
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", *, copies_count: bool = True
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may have hot keys to a lookup table; null keys match each other.
 
     Spark broadcasts the lookup while it is small. Beyond that, adaptive execution splits hot partitions, but only
     if both sides come straight from a shuffle and nothing else relies on the join's partitioning. So the join also
     compares a hash of the key with a seed of its own, which no neighbouring join or aggregation can share.
 
-    Adaptive execution goes by bytes and may overlook a flood of copies, which compress to almost nothing. Where
-    copies do not count, they are therefore dropped first if the rows are going to be shuffled.
+    Adaptive execution goes by bytes and may overlook a flood of copies, which compress to almost nothing. Callers
+    for whom copies do not count should drop them first.
     """
-    if not copies_count and estimated_bytes(lookup) > rows.sparkSession._jconf.autoBroadcastJoinThreshold():
-        rows = rows.distinct()
     renamed = {column: f"_lookup_{column}" for column in key}
     seed = F.lit(str(next(_JOIN_NUMBERS)))
     condition = [F.xxhash64(seed, *renamed) == F.xxhash64(seed, *renamed.values())]

@@ -7,7 +7,7 @@ from cardmill.functions.text import terms
 from cardmill.operators.grouping import join_lookup
 from cardmill.workspace import materialize
 
-_GRAM = 3
+_GRAM = 8
 
 
 def match_queries(queries: DataFrame, offers: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def match_queries(queries: DataFrame, offers: DataFrame) -> DataFrame:
 
     An offer matches if its ``name`` contains every term. Offers that contain the same terms are interchangeable,
     so they are first summed into one profile; a query then meets only the profiles that hold its rarest term.
-    The empty term, which every profile holds, stands in for queries without terms.
+    Queries without terms go by the empty term, under which the sum of all profiles is posted.
     """
     split = queries.select("search_query").distinct().withColumn("wanted", terms(F.col("search_query")))
     titles = materialize(offers.select("item_no", "price", terms(F.col("name")).alias("pieces")))
@@ -35,10 +35,13 @@ def match_queries(queries: DataFrame, offers: DataFrame) -> DataFrame:
         )
     )
 
-    postings = profiles.withColumn("term", F.explode(F.array_append("held", "")))
+    totals = F.sum("n_items").alias("n_items"), F.min("cheapest").alias("cheapest")
+    everything = profiles.agg(F.array(F.lit("")).alias("held"), *totals)
+    postings = profiles.unionByName(everything).withColumn("term", F.explode("held"))
     frequencies = postings.groupBy("term").agg(F.count("*").alias("n_profiles"))
+    own_terms = split.withColumn("term", F.explode_outer("wanted")).fillna({"term": ""})
     anchored = (
-        join_lookup(split.withColumn("term", F.explode(F.array_append("wanted", ""))), frequencies, ["term"], "left")
+        join_lookup(own_terms, frequencies, ["term"], "left")
         .groupBy("search_query", "wanted")
         .agg(F.min_by("term", F.struct(F.zeroifnull("n_profiles"), "term")).alias("anchor"))
     )
@@ -48,7 +51,7 @@ def match_queries(queries: DataFrame, offers: DataFrame) -> DataFrame:
         .select("search_query", "n_items", "cheapest")
         .unionByName(split.select("search_query", F.lit(0).alias("n_items")), allowMissingColumns=True)
         .groupBy("search_query")
-        .agg(F.sum("n_items").alias("n_items"), F.min("cheapest").alias("cheapest"))
+        .agg(*totals)
         .select(
             "search_query",
             "n_items",
@@ -62,13 +65,18 @@ def _terms_in_pieces(wanted: DataFrame, pieces: DataFrame) -> DataFrame:
     """Pairs of ``piece`` and a ``term`` that it contains.
 
     A term has no white space, so it can only occur inside one piece of a title. The two vocabularies are joined on
-    the term's first characters, which must be one of the piece's short substrings.
+    the pieces' short substrings. A short term is its own key, and a long one goes by the substring that the fewest
+    other terms have, so a key rarely belongs to more than one term.
     """
-    heads = wanted.withColumn("gram", F.left("term", F.lit(_GRAM)))
-    grams = pieces.withColumn("gram", F.explode(_short_substrings(F.col("piece"))))
-    return grams.join(heads, "gram").where(F.col("piece").contains(F.col("term"))).select("piece", "term")
+    length = F.least(F.length("term"), F.lit(_GRAM))
+    lengths = [row[0] for row in wanted.select(length).distinct().collect()] or [_GRAM]
+    options = wanted.withColumn("gram", F.explode(F.array_distinct(_substrings(F.col("term"), length))))
+    shared = join_lookup(options, options.groupBy("gram").count(), ["gram"])
+    keys = shared.groupBy("term").agg(F.min_by("gram", F.struct("count", "gram")).alias("gram"))
+    substrings = F.concat(*(_substrings(F.col("piece"), F.lit(length)) for length in lengths))
+    grams = pieces.withColumn("gram", F.explode(F.array_distinct(substrings)))
+    return join_lookup(grams, keys, ["gram"]).where(F.col("piece").contains(F.col("term"))).select("piece", "term")
 
 
-def _short_substrings(text: Column) -> Column:
-    by_length = (F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1) for length in range(1, _GRAM + 1))
-    return F.array_distinct(F.concat(*by_length))
+def _substrings(text: Column, length: Column) -> Column:
+    return F.regexp_extract_all(text, F.format_string("(?s)(?=(.{%d})).", length), 1)

@@ -1,6 +1,6 @@
 """Which large sets overlap, estimated from a fixed-size sketch and sample of each."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.operators.grouping import join_lookup
@@ -9,6 +9,12 @@ from cardmill.workspace import scratch_table
 
 SAMPLE_SIZE = 512
 SKETCH_BITS = 12
+# A member of more sets than this is widespread. Sets are paired on such members only if nothing else could do it.
+WIDESPREAD = 32
+
+# A sample may show only this share of what its whole set shares.
+_SAMPLE_TOLERANCE = 0.75
+_SLACK = 1e-9
 
 
 def overlapping_sets(members: DataFrame, name: str, member: str, threshold: float = 0.1) -> DataFrame:
@@ -18,7 +24,7 @@ def overlapping_sets(members: DataFrame, name: str, member: str, threshold: floa
     """
     hashed = scratch_table(members.select(F.col(name).alias("set"), F.xxhash64(member).alias("hash")).distinct())
     sketches = hashed.groupBy("set").agg(F.theta_sketch_agg("hash", SKETCH_BITS))
-    pairs = _candidate_pairs(hashed, threshold)
+    pairs = _likely_pairs(meetings(hashed, threshold), threshold)
     for side in "ab":
         pairs = join_lookup(pairs, sketches.toDF(side, f"sketch_{side}"), [side])
     either = F.theta_union("sketch_a", "sketch_b", SKETCH_BITS)
@@ -27,28 +33,50 @@ def overlapping_sets(members: DataFrame, name: str, member: str, threshold: floa
     return estimated.toDF(f"{name}_a", f"{name}_b", "overlap").where(F.col("overlap") >= threshold)
 
 
-def _candidate_pairs(hashed: DataFrame, threshold: float) -> DataFrame:
-    """Sets ``a < b`` whose samples, the members with the smallest hashes, share enough to be worth an estimate.
+def meetings(hashed: DataFrame, threshold: float) -> DataFrame:
+    """One row per member on which a set ``small`` meets a set ``large`` that it could be similar to.
 
-    A similar pair shares about ``threshold`` of each sample. So each sample can spare a few members and still meet
-    its partners, and it spares the most widespread: a member of every set does not pair all sets with each other.
+    Sets are represented by samples, their members with the smallest hashes. Similar sets share at least
+    ``t (|A| + |B|) / (1 + t)`` members, which is ``t`` of the larger and ``2t / (1 + t)`` of the smaller. Each can thus
+    spare one member less than that and still meet its partners, and it spares the most widespread ones.
     """
-    samples = first_rows(hashed, ["set"], ["hash"], SAMPLE_SIZE)
+    sizes = hashed.groupBy("set").agg(F.count("*").alias("size"))
+    samples = first_rows(hashed, ["set"], ["hash"], SAMPLE_SIZE).join(sizes, "set")
     popularity = samples.groupBy("hash").agg(F.count("set").alias("n_sets"))
-    in_sample = Window.partitionBy("set")
-    n_spared = F.least(F.ceil(F.col("n_shared") - 1e-9) - 1, 3 + F.col("n_shared") / 4)
-    probes = scratch_table(
+    in_sample, is_widespread = Window.partitionBy("set"), F.col("n_sets") > WIDESPREAD
+    ranked = scratch_table(
         join_lookup(samples, popularity, ["hash"])
-        .withColumn("n_shared", F.count("*").over(in_sample) * threshold)
         .withColumn("place", F.row_number().over(in_sample.orderBy(F.desc("n_sets"), "hash")))
-        .where((F.col("place") > n_spared) & (F.col("n_sets") > 1))
-        .select("hash", "set", (F.col("n_shared") * 0.75 - n_spared).alias("n_needed"))
-    )
-    return (
-        probes.toDF("hash", "a", "needed_a")
-        .join(probes.toDF("hash", "b", "needed_b"), "hash")
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b", F.greatest("needed_a", "needed_b").alias("n_needed"))
-        .count()
-        .where(F.col("count") >= F.col("n_needed"))
+        .withColumn("n_widespread", F.count_if(is_widespread).over(in_sample))
+        .where(F.col("n_sets") > 1)
     )
+
+    def probes(role: str, share: float, blocks: Column) -> DataFrame:
+        n_shared = _in_sample(share * F.col("size"), F.col("size"))
+        n_spared = F.least(F.ceil(n_shared - _SLACK) - 1, "n_widespread")
+        probe = F.struct("size", "set", "n_spared").alias(role)
+        unspared = ranked.withColumn("n_spared", n_spared).where("place > n_spared")
+        return unspared.select("hash", F.explode(blocks).alias("block"), probe)
+
+    # The sets of a widespread member are joined block by block, which spreads their pairs over many tasks.
+    n_blocks = F.ceil(F.col("n_sets") / WIDESPREAD)
+    smaller = probes("small", 2 * threshold / (1 + threshold), F.sequence(F.lit(0).cast("long"), n_blocks - 1))
+    larger = probes("large", threshold, F.array(F.pmod(F.xxhash64("set"), n_blocks)))
+    in_order = F.struct("small.size", "small.set") < F.struct("large.size", "large.set")
+    may_fit = F.col("small.size") >= threshold * F.col("large.size") - _SLACK
+    return smaller.join(larger, ["hash", "block"]).where(in_order & may_fit).select("small", "large")
+
+
+def _in_sample(n_members: Column, size: Column) -> Column:
+    """How many of so many members of a set its sample can be relied on to hold."""
+    return F.when(size <= SAMPLE_SIZE, n_members).otherwise(n_members * _SAMPLE_TOLERANCE * SAMPLE_SIZE / size)
+
+
+def _likely_pairs(met: DataFrame, threshold: float) -> DataFrame:
+    """The sets ``a < b`` that met often enough to be worth an estimate, counting all that they spared as shared."""
+    small, large = F.col("small"), F.col("large")
+    n_needed = _in_sample(threshold * (small["size"] + large["size"]) / (1 + threshold), large["size"])
+    n_spared = F.greatest(small["n_spared"], large["n_spared"])
+    pair = F.least(small["set"], large["set"]).alias("a"), F.greatest(small["set"], large["set"]).alias("b")
+    counted = met.groupBy(*pair, (n_needed - n_spared - _SLACK).alias("n_open")).count()
+    return counted.where(F.col("count") >= F.col("n_open")).select("a", "b")

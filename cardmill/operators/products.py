@@ -1,50 +1,119 @@
-"""Recognising the laptop model that a free-form title names."""
+"""Recognising the laptop model that a free-form title names, without a list of brands or models."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.functions.text import first_match, fold
+from cardmill.functions.text import all_matches, fold
 from cardmill.operators.grouping import join_lookup
 from cardmill.workspace import scratch_table
 
-# Codes of components and software, which look like model codes but are not.
-COMPONENT_CODES = r"i[3579]\b|(?:rtx|gtx|mx|ddr|lpddr|win|usb|gen|wifi)[0-9]"
+# What titles say besides the model, in lower case. These stretches are taken out before the model is looked for.
+PROCESSORS = (
+    r"(?:intel|amd|core|ultra [579]|(?:i[3579]|ryzen(?: [3579])?|celeron|pentium|xeon|athlon)"
+    r"(?:[ -]\p{L}?[0-9]{3,5}(?! ?[gt]b)\p{L}{0,2}[0-9]?)?)|[0-9]+(?:st|nd|rd|th) gen|series"
+)
+MEASURES = r"""[0-9]+(?:[.,][0-9]+)? ?(?:[gmt]b|ghz|hz|w|wh|mah|kg|lbs|inch|in|zoll|["”%])|[0-9]+[.,][0-9.]+|[0-9]+p"""
+COMPONENTS = r"(?:rtx|gtx|mx|gpu \p{L}*|(?:lp)?ddr|win(?:dows)?|usb|wi-?fi) ?[0-9]+\p{L}*|ram|ssd|hdd|nvme|[fqu]?hd|4k"
+OTHER_NUMBERS = r"20[12][0-9]|[0-9]-in-1|lot of [0-9]+|(?:#|sku ?)\S+|[0-9]{6,}|v[0-9]+\.[0-9.]+"
+LAPTOP_WORDS = r"laptops?|notebook|ultrabook|ноутбук|pc|computer|model|gaming|business|touch(?:screen)?"
+FILLER_WORDS = r"with|and|by|new|used|refurbished|black|silver|gr[ae]y|white|blue|red"
+COMPARISONS = r"similar to|like an?|better than|instead of|replaces|not an?"
 ACCESSORIES = r"adapter|bag|battery|board|charger|dock|hinges?|keyboard cover|sleeve"
-# Words before an accessory that make it an extra of the laptop on sale, not the thing on sale.
-BUNDLING_WORDS = r"with|without|no|new|and|[+&]"
+# Words around an accessory that make it a part or an extra of the laptop on sale, not the thing on sale.
+BUNDLING_WORDS = r"with|without|no|new|and|[+&]|good|great|bad|weak|dead|missing"
+BUNDLING_SUFFIXES = r"included|life|health|holds"
 
-_NAME = r"\p{L}[\p{L}'-]*+"
-_CODE = rf"(?!{COMPONENT_CODES})" + r"\p{L}{1,3}[0-9]{1,5}\p{L}{0,2}(?![\p{L}\p{N}…]|\.[0-9])"
-_MODEL = rf"(?<![^ \p{{P}}])(?:{_NAME} ){{1,2}}{_CODE}"
+# A word belongs to model names if, on average, this share of the offers of the same series and code use it too.
+MIN_AGREEMENT = 0.25
+# A word names a variant, as in "x1 yoga", if this share of its uses directly follow a code.
+MIN_VARIANT_SHARE = 0.8
+
+_OTHER_THINGS = "|".join([OTHER_NUMBERS, PROCESSORS, MEASURES, COMPONENTS, LAPTOP_WORDS, FILLER_WORDS])
+_BORDER = rf"(?<![\p{{L}}\p{{N}}'-])(?:{_OTHER_THINGS})(?![\p{{L}}\p{{N}}])|[^\p{{L}}\p{{N}}' -]"
+_NUMBERED = r"[\p{L}-]*+[0-9][\p{L}0-9-]*+"
+_MENTION = rf"\A([^0-9]*?)(?<![^ ])((?:\p{{L}} )?{_NUMBERED}(?: {_NUMBERED})*+)([^0-9|]*)"
+_WORD = r"\p{L}[\p{L}']++"
 
 
 def with_models(offers: DataFrame) -> DataFrame:
-    """Add the ``model`` that ``name`` mentions, as in ``varnix delleaf r445``, and whether it ``is_accessory`` for it.
+    """Add the ``model`` that ``name`` mentions, as in ``hp elitebook 840 g5``, and whether it ``is_accessory`` for it.
 
-    A model is a code of letters and digits with the series and brand before it. Sellers leave the brand out or put
-    praise in its place, so brands are settled by all offers together: a word is a brand if it is the most common one
-    before some model, and an offer without such a word takes the brand that its series and code usually have.
+    Sizes, processors, the words of the offer's own ``cpu`` and the like are taken out of the title. The first run of
+    numbered words that is left is the model's code. Which of the words around it are brand, series or variant is
+    learnt from all offers together. Order, hyphens and spacing do not matter, and an offer that leaves out the brand
+    gets the fullest well-attested name that contains its words.
     """
+    mentions = scratch_table(_with_mentions(offers))
+    spelling = ["before", "code", "after"]
+    spellings = mentions.where(F.col("code") != "").groupBy(spelling).count()
+    own_words = spellings.withColumn("word", F.explode(F.array_union("before", "after")))
+    named = join_lookup(own_words, _name_words(mentions.where(~F.col("is_accessory"))), ["word"])
+    named = named.groupBy(*spelling, "count").agg(F.sort_array(F.collect_list("word")).alias("words"))
+    label = F.concat_ws(" ", F.array_intersect("before", "words"), "code", F.array_intersect("after", "words"))
+    named = scratch_table(named.withColumns({"label": label, "bare_code": F.translate("code", " -", "")}))
+    models = join_lookup(named, _fullest_names(named), ["bare_code", "words"]).select(*spelling, "model")
+    return join_lookup(mentions, models, spelling, "left").select(*offers.columns, "model", "is_accessory")
+
+
+def _with_mentions(offers: DataFrame) -> DataFrame:
+    """Add the ``code``, the words ``before`` it and right ``after`` it, ``all_words``, and ``is_accessory``."""
     title = F.col("title")
-    sold_for = rf"\b(?:for|fits|from an?) {_MODEL}"
-    sold_alone = rf"\b(?=(?:{ACCESSORIES})\b(?! included))(?<!(?:{BUNDLING_WORDS}) )"
-    is_accessory = F.coalesce(title.rlike(sold_for) | title.rlike(sold_alone), F.lit(False))
-    parts = {part: F.try_element_at("mention", F.lit(-back)) for back, part in enumerate(("code", "series", "word"), 1)}
-    mentions = scratch_table(
-        offers.withColumn("title", fold(F.col("name")))
-        .withColumns({"mention": F.split(first_match(title, _MODEL), " "), "is_accessory": is_accessory})
-        .withColumns(parts)
-        .drop("title", "mention")
+    cpu = F.coalesce("cpu", F.lit("")) if "cpu" in offers.columns else F.lit("")
+    own_cpu = F.array_join(F.array_append(all_matches(F.lower(cpu), r"\p{L}++[0-9][\p{L}0-9]*+"), "(?!)"), "|")
+    subject = F.regexp_replace(title, rf"(?<=.) (?:{COMPARISONS}) .*", "")
+    cleaned = F.regexp_replace(subject, _BORDER, " | ")
+    cleaned = F.regexp_replace(cleaned, F.concat(F.lit(r"\b(?:"), own_cpu, F.lit(r")\b")), F.lit("|"))
+    before, code, after = (F.regexp_extract("cleaned", _MENTION, group) for group in (1, 2, 3))
+    sold_for = before.rlike(r"\b(?:for|fits|from an?) [^|]*\z")
+    sold_alone = title.rlike(rf"\b(?=(?:{ACCESSORIES})\b(?! (?:{BUNDLING_SUFFIXES})))(?<!(?:{BUNDLING_WORDS}) )")
+    return (
+        offers.withColumn("title", fold(F.coalesce("name", F.lit(""))))
+        .withColumn("cleaned", cleaned)
+        .withColumns({"before": _words(before), "code": code, "after": _words(after), "all_words": _words(title)})
+        .withColumn("is_accessory", sold_for | sold_alone)
+        .drop("title", "cleaned")
     )
 
-    usual = (
-        mentions.where(F.col("word").isNotNull())
-        .groupBy("series", "code", "word")
-        .count()
-        .groupBy("series", "code")
-        .agg(F.max_by("word", F.struct("count", "word")).alias("usual_brand"))
+
+def _words(text: Column) -> Column:
+    return F.array_distinct(all_matches(text, _WORD))
+
+
+def _name_words(mentions: DataFrame) -> DataFrame:
+    """The ``word`` values that name a brand, a series or a variant, as opposed to a seller's praise and remarks."""
+    family = ["series", "code"]
+    coded = mentions.where(F.col("code") != "").withColumn("series", F.try_element_at("before", F.lit(-1)))
+    coded = coded.withColumn("code", F.translate("code", " -", ""))
+    uses = coded.select(*family, F.explode("before").alias("word")).groupBy(*family, "word").count()
+    sizes = coded.groupBy(family).agg(F.count("*").alias("n_offers"))
+    agreement = F.sum(F.col("count") * F.col("count") / F.col("n_offers")) / F.sum("count")
+    agreed = join_lookup(uses, sizes, family).groupBy("word").agg((agreement >= MIN_AGREEMENT).alias("is_name"))
+
+    follows_code = F.get("after", 0).eqNullSafe(F.col("word")).cast("int")
+    anywhere = mentions.withColumn("word", F.explode("all_words")).groupBy("word")
+    variants = anywhere.agg((F.avg(follows_code) >= MIN_VARIANT_SHARE).alias("is_name"))
+    return agreed.union(variants).where("is_name").select("word").distinct()
+
+
+def _fullest_names(named: DataFrame) -> DataFrame:
+    """For each ``bare_code`` and set of ``words``, the ``model``: the usual spelling of the best name that has them.
+
+    A name counts the more the more offers use it, and four times as much for each further word.
+    """
+    names = (
+        named.groupBy("bare_code", "words", "label")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("bare_code", "words")
+        .agg(F.max_by("label", F.struct("count", "label")).alias("model"), F.sum("count").alias("count"))
+    )
+    initials = F.array_distinct(F.transform("words", lambda word: F.left(word, F.lit(2))))
+    weight = (F.log2("count") + 2 * F.size("words")).alias("weight")
+    fuller = names.select("bare_code", F.explode(initials).alias("initials"), "model", weight)
+    run_together = F.translate("model", " ", "")
+    asking = names.select("bare_code", "words", initials[0].alias("initials"))
+    return (
+        join_lookup(asking, fuller, ["bare_code", "initials"])
+        .where(F.forall("words", lambda word: run_together.contains(word)))
+        .groupBy("bare_code", "words")
+        .agg(F.max_by("model", F.struct("weight", "model")).alias("model"))
     )
-    brands = usual.select(F.col("usual_brand").alias("word"), F.col("usual_brand").alias("brand")).distinct()
-    voted = join_lookup(join_lookup(mentions, usual, ["series", "code"], "left"), brands, ["word"], "left")
-    model = F.when(F.col("code").isNotNull(), F.concat_ws(" ", F.coalesce("brand", "usual_brand"), "series", "code"))
-    return voted.select(*offers.columns, model.alias("model"), "is_accessory")

@@ -1,29 +1,37 @@
 """Finding a cheaper offer with nearly the same title, without comparing all pairs."""
 
-from math import ceil, log, log10
+from functools import reduce
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions.money import cents
 from cardmill.functions.text import words
 from cardmill.operators.grouping import join_lookup
+from cardmill.operators.sequences import ordered_groups, total_of
 from cardmill.workspace import materialize, scratch_table
 
 # The chance of missing a pair that only just reaches the threshold; more similar pairs are missed far less often.
 MISS_RATE = 0.02
 # A bucket with more kinds than this is split by rare words before its kinds are paired.
 CROWD = 200
+# Longer bands cost more hashing and put fewer strangers into one bucket. Billions of offers are better off with 8.
+BAND_LENGTH = 5
 
-_SKETCH = ("kind", "cents", "size", "bits")
+_RIVALS_PER_BLOCK = 32
+_ROUND_GROWTH = 8
+_SKETCH = ("kind", "cents", "draw", "size", "bits")
 _AS_RIVAL = {column: f"rival_{column}" for column in _SKETCH}
 # Keeps bounds that are whole numbers in exact arithmetic from falling just short in floating point.
 _SLACK = 1e-9
 
 
-def cheaper_alternatives(offers: DataFrame, threshold: float = 0.7, crowd: int = CROWD) -> DataFrame:
+def cheaper_alternatives(
+    offers: DataFrame, threshold: float = 0.7, crowd: int = CROWD, band_length: int = BAND_LENGTH
+) -> DataFrame:
     """Give each offer an ``other_item`` in the same ``condition``, at a lower ``price`` and with a similar ``name``.
 
     ``similarity`` is the Jaccard share of title words and is always checked exactly. The search narrows in steps:
@@ -31,8 +39,9 @@ def cheaper_alternatives(offers: DataFrame, threshold: float = 0.7, crowd: int =
     1. Offers with equal words and condition form one kind, whose cheapest offer serves all the dearer ones.
     2. Kinds are put into MinHash buckets, and each is tried against only the cheapest of each of its buckets. That
        settles any number of near copies in linear time.
-    3. A kind that is still open meets the other kinds of its small buckets, and in crowded buckets those that share
-       one of its rarest words. That filter is exact, so no candidate is ever cut off.
+    3. A kind that is still open meets the strictly cheaper kinds of its small buckets, and in crowded buckets those
+       that share one of its rarest words. It meets them in growing rounds from the cheapest up, and leaves as soon as
+       one will do. No candidate is ever cut off.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, got {threshold}")
@@ -40,25 +49,21 @@ def cheaper_alternatives(offers: DataFrame, threshold: float = 0.7, crowd: int =
     worded = scratch_table(offers.select("item_no", "price", "condition", wording.alias("wording")))
     cheapest = F.min(F.struct(F.col("price").alias("other_price"), F.col("item_no").alias("other_item")))
     distinct = worded.where(F.col("wording") != "").groupBy("condition", "wording").agg(cheapest.alias("cheapest"))
-    kinds = scratch_table(_with_signatures(distinct, threshold, worded.count()))
+    kinds = scratch_table(_with_signatures(distinct, threshold, band_length))
 
-    members = materialize(_with_leaders(kinds.select(F.explode("buckets").alias("bucket"), *_SKETCH, "draw")))
+    members = materialize(_with_leaders(kinds.select(F.explode("buckets").alias("bucket"), *_SKETCH)))
     by_leader = scratch_table(_verify(members, kinds, threshold))
-    by_follower = _verify(_open_pairs(members, by_leader, kinds, threshold, crowd), kinds, threshold)
+    by_followers = _settle_in_rounds(_queues(members, by_leader, kinds, threshold, crowd), kinds, threshold)
 
-    answers = kinds.join(by_leader.unionByName(by_follower), "kind", "left")
+    answers = kinds.join(reduce(DataFrame.unionByName, by_followers, by_leader), "kind", "left")
     of_own_kind = F.struct(F.lit(1.0).alias("similarity"), "cheapest.other_price", "cheapest.other_item")
     found = F.when(F.col("price") > F.col("cheapest.other_price"), of_own_kind).otherwise(F.col("found"))
     answered = join_lookup(worded, answers, ["condition", "wording"], "left").withColumn("found", found)
     return answered.select("item_no", "price", "found.other_item", "found.other_price", "found.similarity")
 
 
-def _with_signatures(kinds: DataFrame, threshold: float, n_offers: int) -> DataFrame:
-    """Add the sketch columns, a ``draw`` of under half a cent that breaks price ties, and one bucket per band.
-
-    Bands get longer as the offers get more, which keeps down the number of strangers who share a bucket by chance.
-    """
-    band_length = min(max(ceil(log10(n_offers + 1)), 5), 9)
+def _with_signatures(kinds: DataFrame, threshold: float, band_length: int) -> DataFrame:
+    """Add the sketch columns, a ``draw`` of under half a cent that breaks price ties, and one bucket per band."""
     n_bands = ceil(log(MISS_RATE) / log(1 - threshold**band_length))
     multipliers = np.random.default_rng(0).integers(2**63, size=(n_bands, band_length), dtype=np.uint64) * 2 + 1
 
@@ -92,21 +97,46 @@ def _with_leaders(postings: DataFrame) -> DataFrame:
     leaders = postings.groupBy("bucket").agg(
         F.count("*").alias("n_kinds"), *(F.min_by(own, cheapest_first).alias(rival) for own, rival in _AS_RIVAL.items())
     )
-    return join_lookup(postings.drop("draw"), leaders.where(F.col("n_kinds") > 1), ["bucket"])
+    return join_lookup(postings, leaders.where(F.col("n_kinds") > 1), ["bucket"])
+
+
+def _queues(members: DataFrame, settled: DataFrame, kinds: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """Followers that could be similar meet in a ``queue``, as rivals and, unless they are settled, as askers."""
 
+    def entries(rows: DataFrame, is_rival: bool, *key: str | Column) -> DataFrame:
+        waiting = rows if is_rival else rows.join(settled, "kind", "left_anti")
+        return waiting.select(F.xxhash64(*key).alias("queue"), F.lit(is_rival).alias("is_rival"), *_SKETCH)
 
-def _open_pairs(members: DataFrame, settled: DataFrame, kinds: DataFrame, threshold: float, crowd: int) -> DataFrame:
-    """The kinds that no leader has settled, each with the other followers in its buckets that could be similar."""
     followers = members.where(F.col("kind") != F.col("rival_kind"))
-    few, many = followers.where(F.col("n_kinds") <= crowd), followers.where(F.col("n_kinds") > crowd)
-    pairs = _pair(few.join(settled, "kind", "left_anti"), few, "bucket")
-    if many.isEmpty():
-        return pairs
-    prefixes = scratch_table(_rarest_words(many, kinds, threshold))
-    askers, in_core = prefixes.join(settled, "kind", "left_anti"), F.col("in_core")
-    by_own_core = _pair(askers.where(in_core), prefixes, "bucket", "word")
-    by_rival_core = _pair(askers.where(~in_core), prefixes.where(in_core), "bucket", "word")
-    return pairs.unionByName(by_own_core).unionByName(by_rival_core)
+    few, many = followers.where(F.col("n_kinds").between(3, crowd)), followers.where(F.col("n_kinds") > crowd)
+    queues = [entries(few, is_rival, "bucket") for is_rival in (False, True)]
+    if not many.isEmpty():
+        prefixes, in_core = scratch_table(_rarest_words(many, kinds, threshold)), F.col("in_core")
+        queues += [
+            entries(prefixes, False, "bucket", "word", in_core),
+            entries(prefixes, True, "bucket", "word", F.lit(True)),
+            entries(prefixes.where(in_core), True, "bucket", "word", F.lit(False)),
+        ]
+    return reduce(DataFrame.union, queues)
+
+
+def _settle_in_rounds(queues: DataFrame, kinds: DataFrame, threshold: float) -> list[DataFrame]:
+    """What the askers find among the strictly cheaper rivals of their queues, round by round.
+
+    Rivals are lined up by price and cut into blocks. The block is part of the join key, so no key has a large output.
+    """
+    lined_up = ordered_groups(queues, ["queue"], ["cents", "is_rival", "draw"])
+    placed = scratch_table(lined_up.look_back(n_ahead=total_of(F.col("is_rival").cast("int"))).rows)
+    rivals = placed.where("is_rival").select("queue", F.expr(f"n_ahead div {_RIVALS_PER_BLOCK} AS block"), *_SKETCH)
+    askers = placed.where("NOT is_rival").withColumn("n_blocks", F.ceil(F.col("n_ahead") / _RIVALS_PER_BLOCK))
+    answers, first, end = [], 0, 1
+    while not (askers := askers.where(F.col("n_blocks") > first)).isEmpty():
+        blocks = F.explode(F.sequence(F.lit(first).cast("long"), F.least("n_blocks", F.lit(end)) - 1)).alias("block")
+        asked = askers.select("queue", blocks, *_SKETCH)
+        pairs = join_lookup(asked, rivals.withColumnsRenamed(_AS_RIVAL), ["queue", "block"])
+        answers.append(scratch_table(_verify(pairs, kinds, threshold)))
+        askers, first, end = askers.join(answers[-1], "kind", "left_anti"), end, end * _ROUND_GROWTH
+    return answers
 
 
 def _rarest_words(members: DataFrame, kinds: DataFrame, threshold: float) -> DataFrame:
@@ -127,11 +157,6 @@ def _rarest_words(members: DataFrame, kinds: DataFrame, threshold: float) -> Dat
     )
 
 
-def _pair(askers: DataFrame, rivals: DataFrame, *key: str) -> DataFrame:
-    paired = askers.select(*key, *_SKETCH).join(rivals.select(*key, *_SKETCH).withColumnsRenamed(_AS_RIVAL), list(key))
-    return paired.drop(*key)
-
-
 def _verify(candidates: DataFrame, kinds: DataFrame, threshold: float) -> DataFrame:
     """Compare the words of kinds and their rivals, and return the best alternative ``found`` per kind."""
     # Every differing bit proves a word that only one title has, which rules out most pairs without their words.

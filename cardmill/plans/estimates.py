@@ -72,5 +72,5 @@ def approx_search_overlap(spark: SparkSession, data_dir: str, threshold: float =
     search = fold(F.coalesce("search_query", F.lit(""))).alias("search")
     searches = read_table(spark, data_dir, "crawls").select("crawl_id", search)
     sightings = with_items(read_table(spark, data_dir, "listing_texts")).select("crawl_id", "item_no")
-    members = join_lookup(sightings, searches, ["crawl_id"], copies_count=False)
+    members = join_lookup(sightings.distinct(), searches, ["crawl_id"])
     return overlapping_sets(members, "search", "item_no", threshold)

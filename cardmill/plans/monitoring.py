@@ -200,7 +200,7 @@ def run_to_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     is_new = F.col("seen_in") == F.col("crawl_id")
     compared = (
-        join_lookup(prices, roles, ["seen_in"], copies_count=False)
+        join_lookup(prices.distinct(), roles, ["seen_in"])
         .groupBy("crawl_id", "item_no", "previous_id")
         .agg(
             F.bool_and(is_new).alias("only_new"),

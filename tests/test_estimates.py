@@ -8,7 +8,7 @@ from math import ceil, floor
 import pytest
 from pyspark.sql import functions as F
 
-from cardmill.operators.overlap import overlapping_sets
+from cardmill.operators.overlap import meetings, overlapping_sets
 from cardmill.plans import estimates
 from tests import brute_force as plain
 from tests.support import assert_same_rows, card_row, grouped, write_tables
@@ -86,3 +86,12 @@ def test_overlap_of_sets_far_larger_than_their_sketches(spark):
     members = bounds.select("name", F.explode(F.sequence("low", F.col("high") - 1)).alias("member"))
     sets = {name: set(range(*span)) for name, span in spans.items()}
     assert_overlaps_are_close(overlapping_sets(members, "name", "member"), sets)
+
+
+def test_an_item_in_every_small_set_does_not_pair_all_sets(spark):
+    def n_meetings(n_sets):
+        # Sets of ten. All have the member -1, and every second one shares one more with its predecessor.
+        member = "CASE WHEN id % 10 = 0 THEN -1 WHEN id % 20 = 11 THEN id - 10 ELSE id END AS hash"
+        return meetings(spark.range(n_sets * 10).selectExpr("id div 10 AS set", member), 0.1).count()
+
+    assert (n_meetings(500), n_meetings(1000)) == (250, 500)

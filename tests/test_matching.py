@@ -4,7 +4,9 @@ from itertools import combinations
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
+from cardmill.operators import similarity
 from cardmill.operators.products import with_models
 from cardmill.operators.similarity import cheaper_alternatives
 from cardmill.plans.inputs import read_offers
@@ -71,7 +73,28 @@ def test_cheaper_similar_offer_in_a_crowd_whose_cheapest_is_no_match(spark, tmp_
 
 def test_splitting_buckets_by_rare_words_loses_no_alternative(spark, sample_dir):
     offers = read_offers(spark, sample_dir, ["name", "price", "condition"]).dropna()
-    assert_same_rows(cheaper_alternatives(offers, 0.6, crowd=1), cheaper_alternatives(offers, 0.6, crowd=10**6))
+    split, whole = (cheaper_alternatives(offers, 0.6, crowd).dropna().select("item_no") for crowd in (1, 10**6))
+    assert_same_rows(split, whole)
+
+
+@pytest.mark.parametrize("price", ["100", "100 + id"])
+def test_near_copies_behind_a_useless_leader_cost_candidates_in_proportion(spark, monkeypatch, price):
+    template, verify, n_candidates = " ".join(f"word{no}" for no in range(12)), similarity._verify, Counter()
+
+    def counted_verify(candidates, *others):
+        n_candidates[n_offers] += candidates.count()
+        return verify(candidates, *others)
+
+    monkeypatch.setattr(similarity, "_verify", counted_verify)
+    for n_offers in (500, 1000):
+        offers = spark.range(n_offers).selectExpr(
+            "string(id) AS item_no",
+            f"cast(if(id = 0, 1, {price}) AS decimal(18,2)) AS price",
+            "'New' AS condition",
+            f"concat('{template} ', if(id = 0, 'a b c d e', concat('stock', id))) AS name",
+        )
+        assert cheaper_alternatives(offers).dropna().count() == (0 if price == "100" else n_offers - 2)
+    assert n_candidates[1000] < 2.3 * n_candidates[500]
 
 
 def test_models_are_found_whatever_surrounds_them(spark):
@@ -92,6 +115,37 @@ def test_models_are_found_whatever_surrounds_them(spark):
     assert {row.name: row[1:] for row in with_models(offers).collect()} == titles
 
 
+def test_everyday_titles_are_grouped_as_by_hand(spark):
+    by_hand = {
+        "dell latitude 7490": ["Dell Latitude 7490", 'DELL LATITUDE 7490 14" i5-8350U 8GB', "Latitude 7490 laptop"],
+        "dell latitude 7480": ["Dell Latitude 7480 Core i7 7th Gen 2017"],
+        "dell xps 13 9310": ["Dell XPS 13 9310", "Dell XPS 13 9310 16GB RAM, similar to Latitude 7490"],
+        "hp elitebook 840 g5": ["HP EliteBook 840 G5", "HP EliteBook 840 G5 Notebook", "HP EliteBook 840-G5"],
+        "apple macbook pro 14 m1": ["Apple MacBook Pro 14 M1"],
+        "acer aspire 5": ["Acer Aspire 5 Intel Celeron N4020", "Acer Aspire 5 N4020"],
+        "hp stream 14": ["HP Stream 14 Intel Celeron N4020"],
+        "lenovo thinkpad x1 carbon": ["Lenovo ThinkPad X1 Carbon", "ThinkPad X1 Carbon i7"],
+        "lenovo thinkpad x1 yoga": ["Lenovo ThinkPad X1 Yoga"],
+        "lenovo thinkpad t480": ["ThinkPad T480 laptop good battery", "Lenovo ThinkPad T480"],
+    }
+    rows = [(name, "Intel Celeron N4020" if "N4020" in name else None) for names in by_hand.values() for name in names]
+    found = with_models(spark.createDataFrame(rows, "name string, cpu string")).drop("cpu")
+    assert_same_rows(found, [(name, model, False) for model, names in by_hand.items() for name in names])
+
+
+def test_groups_agree_with_the_models_that_people_identified(spark, samples_dir):
+    items = spark.read.parquet(f"{samples_dir}/sf0.1/tagged_models.parquet").withColumnRenamed("title", "name")
+    labelled = with_models(items.select("name", "is_laptop", "held_out", F.expr("array(brand, series, code) AS label")))
+    rows = [row for row in labelled.where("held_out AND is_laptop").collect() if None not in row.label]
+
+    def n_pairs(keys):
+        return sum(size * (size - 1) for size in Counter(keys).values())
+
+    n_right = n_pairs((row.model, *row.label) for row in rows if row.model)
+    assert n_right / n_pairs(row.model for row in rows if row.model) > 0.9
+    assert n_right / n_pairs(tuple(row.label) for row in rows) > 0.85
+
+
 def test_accessories_are_told_apart_as_people_do(spark, sample_dir):
     labelled = read_table(spark, sample_dir, "tagged_titles").selectExpr("title AS name", "is_laptop").dropna()
     verdicts = Counter(row.is_laptop != row.is_accessory for row in with_models(labelled).collect())
