@@ -9,7 +9,7 @@ from dataclasses import fields
 
 from cardmill.options import DEFAULTS, LANGUAGES, RAM_SIZES, SORT_ORDERS, RunOptions
 from cardmill.plans.catalog import JOBS
-from cardmill.plans.scraping import save_search
+from cardmill.plans.scraping import export_search
 from cardmill.session import build_session
 from cardmill.sources.tables import write_table
 
@@ -82,4 +82,4 @@ def _search(given: argparse.Namespace) -> None:
     options = RunOptions(
         **{field.name: getattr(given, field.name) for field in fields(RunOptions) if field.name in given}
     )
-    print(save_search(build_session(), given.data, given.store, options, given.account))
+    print(export_search(build_session(), given.data, given.store, options, given.account))

@@ -4,10 +4,10 @@ Spark has no HTML reader, and ``xpath`` rejects the unclosed tags of real pages.
 elements and their text is left to Spark expressions.
 """
 
+import html
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from html import unescape
 from sys import intern
 
 WHOLE_PAGE = -1
@@ -31,11 +31,19 @@ _RAW_END = re.compile(r"</(?:script|style)[^<>]*>?\Z", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\s*(?:[;!]|$)", re.IGNORECASE)
 # In addresses, ``&copy=1`` is a parameter and not a copyright sign.
 _PARAMETER_START = re.compile(r"&(?=\w+=)")
+_LONG_DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 Selector = tuple[frozenset[str], ...]
 ANY_ELEMENT: frozenset[str] = frozenset()
 
 
+def unescape(text: str) -> str:
+    """Decode entities. Eight digits are enough to tell that a number is beyond Unicode and reads as U+FFFD."""
+    if "&" not in text:
+        return text
+    return html.unescape(_LONG_DECIMAL_ENTITY.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def parse_selector(selector: str) -> Selector:
     """Split a selector into descendant steps, each the set of tag and ``.class`` names an element needs."""
     steps = selector.split()
@@ -77,8 +85,8 @@ class TagCache(dict):
 class Page:
     """A page's elements. Each is known by the number of its start tag and holds the tags up to its ``ends`` entry."""
 
-    def __init__(self, html: str, cache: TagCache) -> None:
-        self.pieces = _SPLIT.split(html)
+    def __init__(self, markup: str, cache: TagCache) -> None:
+        self.pieces = _SPLIT.split(markup)
         self.texts = self.pieces[::2]
         self.tags = list(map(cache.__getitem__, self.pieces[1::2]))
         # These lists have an extra last entry, which belongs to WHOLE_PAGE.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardmill.operators.grouping import join_lookup, latest_by
 from cardmill.operators.parsing import first_attribute, is_shown
 from cardmill.sources.schemas import FETCH_ORDER, PAGE_KEY
+from cardmill.workspace import estimated_bytes
 
 NEXT_LINK = "a.pagination__next"
 HAS_NEXT = {"has_next": is_shown(NEXT_LINK)}
@@ -23,6 +24,17 @@ def within_limit(page_limit: Column | int | None) -> Column:
     return limit.isNull() | (F.col("page_no") <= limit)
 
 
+def worth_parsing(fetches: DataFrame, runs: DataFrame) -> DataFrame:
+    """Drop early the fetches that ``reached_pages`` would drop for lack of a run or for lying past its page limit.
+
+    This only saves work, and is done only if the limits can be broadcast. Shuffling markup would cost more.
+    """
+    limits = runs.select("crawl_id", "page_limit")
+    if estimated_bytes(limits) > fetches.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return fetches
+    return fetches.join(F.broadcast(limits), "crawl_id").where(within_limit(F.col("page_limit"))).drop("page_limit")
+
+
 def crawl_reach(pages: DataFrame) -> DataFrame:
     """How far each crawl gets by following ``has_next`` from page 1, given one row per page.
 

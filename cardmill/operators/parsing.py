@@ -126,30 +126,37 @@ def parse_pages(
     per_page: Mapping[str, Reading] | None = None,
     per_card: Mapping[str, Reading] | None = None,
     card_selector: str = CARD_SELECTOR,
+    *,
+    cards_if: str | None = None,
+    report_errors: bool = False,
 ) -> DataFrame:
     """Replace ``html`` with one column per page reading and, given card readings, an array ``cards``.
 
-    Null html reads as an empty page. So does a page that cannot be parsed, which says why in ``parse_error``
-    while the job carries on.
+    Null html reads as an empty page. ``cards_if`` names a boolean column without which a page's cards are not worth
+    reading and are left null. A page on which a reading fails stops the job, unless the caller takes it upon itself
+    to ``report_errors``. Such a page then reads as empty and says why in ``parse_error``.
     """
     readings = dict(per_page or {})
     if per_card:
         readings["cards"] = _each_match(parse_selector(card_selector), per_card)
-    takers = [reading.take for reading in readings.values()]
-    added = pa.struct({**{name: reading.data_type for name, reading in readings.items()}, "parse_error": pa.string()})
+    types = {name: reading.data_type for name, reading in readings.items()}
+    added = pa.struct(types | ({"parse_error": pa.string()} if report_errors else {}))
 
-    def read(html: str, cache: TagCache, error: str | None = None) -> tuple:
+    def read(html: str, cache: TagCache, with_cards: bool) -> dict[str, Any]:
         page = Page(html, cache)
-        return (*[take(page, WHOLE_PAGE) for take in takers], error)
+        return {name: readings[name].take(page, WHOLE_PAGE) for name in readings if with_cards or name != "cards"}
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cache, rows = TagCache(), []
-            for html in batch.column("html"):
+            wanted = batch[cards_if].to_pylist() if cards_if else [True] * len(batch)
+            for html, with_cards in zip(batch["html"], wanted, strict=True):
                 try:
-                    rows.append(read(html.as_py() or "", cache))
+                    rows.append(read(html.as_py() or "", cache, with_cards))
                 except (ValueError, OverflowError) as error:
-                    rows.append(read("", cache, f"{type(error).__name__}: {error}"))
+                    if not report_errors:
+                        raise
+                    rows.append(read("", cache, with_cards) | {"parse_error": f"{type(error).__name__}: {error}"})
             kept = batch.drop_columns("html")
             columns = [*kept.columns, *pa.array(rows, added).flatten()]
             yield pa.RecordBatch.from_arrays(columns, names=[*kept.schema.names, *added.names])

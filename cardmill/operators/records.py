@@ -144,11 +144,16 @@ def page_fields(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
     return found.withColumn("texts", F.transform("texts", strip))
 
 
-def parse_with_faults(pages: DataFrame, per_card: Mapping[str, Reading]) -> DataFrame:
+def parse_with_faults(
+    pages: DataFrame,
+    per_card: Mapping[str, Reading],
+    per_page: Mapping[str, Reading] | None = None,
+    cards_if: str | None = None,
+) -> DataFrame:
     """Parse cards and say in ``fault`` why a page is unreadable: it is null, blank or failed to parse."""
     html = F.col("html")
     checked = pages.withColumn("fault", F.when(html.isNull(), "null html").when(is_blank(html), "blank html"))
-    parsed = parse_pages(checked, per_card=per_card)
+    parsed = parse_pages(checked, per_page, per_card, cards_if=cards_if, report_errors=True)
     return parsed.withColumn("fault", F.coalesce("fault", "parse_error")).drop("parse_error")
 
 

@@ -1,5 +1,6 @@
 """The marketplace's search over saved data: page filters, keywords, facets and the six sort orders."""
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardmill import options
 from cardmill.functions.money import cents
-from cardmill.functions.text import terms
+from cardmill.functions.text import WHITE_SPACE
 from cardmill.functions.times import epoch_micros
 from cardmill.operators.grouping import drop_copies, join_lookup
 from cardmill.operators.markup import MARKUP, TAG_REST
@@ -35,7 +36,7 @@ def primary_language(tag: Column) -> Column:
 def with_page_language(pages: DataFrame) -> DataFrame:
     """Replace ``html`` with ``page_language``. The JVM finds the root tag, so only that tag is parsed."""
     root_tags = pages.withColumn("html", F.regexp_extract("html", _ROOT_TAG, 1))
-    parsed = parse_pages(root_tags, PAGE_LANGUAGE).drop("parse_error")
+    parsed = parse_pages(root_tags, PAGE_LANGUAGE)
     return parsed.withColumn("page_language", primary_language(F.col("page_language")))
 
 
@@ -56,12 +57,15 @@ def in_category(category: Column | str) -> Column:
 
 def has_terms(title: Column, wanted: Column) -> Column:
     """Whether the lower-cased title contains each of the terms literally. No terms pass every title, even null."""
-    return F.coalesce(F.forall(wanted, lambda term: F.lower(title).contains(term)), F.lit(False))
+    lowered_once = F.array(F.lower(F.coalesce(title, F.lit(""))))
+    return F.exists(lowered_once, lambda lowered: F.forall(wanted, lambda term: lowered.contains(term)))
 
 
 def has_keywords(title: Column, query: str) -> Column:
     """Whether the title contains every white-space-separated term of the query, ignoring case."""
-    return has_terms(title, terms(F.lit(query)))
+    lowered = F.lower(F.coalesce(title, F.lit("")))
+    tests = (lowered.contains(F.lower(F.lit(term))) for term in re.findall(f"[^{WHITE_SPACE}]+", query or ""))
+    return reduce(and_, tests, F.lit(True))
 
 
 def passes_facet(value: Column, labels: Sequence[str] | Column) -> Column:
@@ -116,22 +120,28 @@ def top_by_orders(listings: DataFrame, orders: Sequence[str], n: int, ties: Sequ
     return first_rows(keyed, ["price_order"], ["sort_key", *ties], n).drop("sort_key")
 
 
+def shows_what_was_sought() -> Column:
+    """Whether a card's ``name`` and ``condition`` satisfy the row of ``saved_searches`` that it is joined to."""
+    return passes_facet(F.col("condition"), F.col("wanted_condition")) & has_terms(F.col("name"), F.col("terms"))
+
+
+def with_own_sort_key(cards: DataFrame, attributes: DataFrame, searches: DataFrame) -> DataFrame:
+    """The cards whose attributes pass their own run's facets, with that run's search and its order's ``sort_key``."""
+    machine = {facet: F.col(f"wanted_{facet}") for facet in ("ram", "screen_size", "cpu")}
+    described = with_attributes(cards, attributes, *machine, "listed_at")
+    own_key = F.coalesce(*(F.when(F.col("price_order") == order, sort_key(order)) for order in options.SORT_ORDERS))
+    return join_lookup(described, searches, ["crawl_id"]).where(passes_facets(machine)).withColumn("sort_key", own_key)
+
+
 def rank_saved_searches(crawls: DataFrame, texts: DataFrame, attributes: DataFrame) -> DataFrame:
     """Apply every run's own keywords, page limit, facets and sort order to its cards, and ``rank`` those kept."""
     searches = saved_searches(crawls).where(F.col("price_order").isin(*options.SORT_ORDERS))
     # What a card shows is tested first, so that only the keys and amounts of the survivors go on to the attributes.
     texts = texts.select(*CARD_KEY, "name", "condition", "price", "shipping_cost", "time_left")
-    shown = join_lookup(texts, searches, ["crawl_id"], copies_count=False).where(
-        within_limit(F.col("page_limit"))
-        & passes_facet(F.col("condition"), F.col("wanted_condition"))
-        & has_terms(F.col("name"), F.col("terms"))
-    )
-    cards = drop_copies(with_amounts(shown).select(*CARD_KEY, "price", "total", "seconds_left"), CARD_KEY)
-    machine = {facet: F.col(f"wanted_{facet}") for facet in ("ram", "screen_size", "cpu")}
-    described = with_attributes(cards, attributes, *machine, "listed_at")
-    kept = join_lookup(described, searches, ["crawl_id"]).where(passes_facets(machine))
-    own_key = F.coalesce(*(F.when(F.col("price_order") == order, sort_key(order)) for order in options.SORT_ORDERS))
-    keyed = kept.select(*CARD_KEY, own_key.alias("sort_key"))
+    shown = join_lookup(drop_copies(texts, CARD_KEY), searches, ["crawl_id"])
+    shown = shown.where(within_limit(F.col("page_limit")) & shows_what_was_sought())
+    cards = with_amounts(shown).select(*CARD_KEY, "price", "total", "seconds_left")
+    keyed = with_own_sort_key(cards, attributes, searches).select(*CARD_KEY, "sort_key")
     return number_within(keyed, ["crawl_id"], ["sort_key", "page_no", "pos"], "rank")
 
 

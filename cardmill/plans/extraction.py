@@ -95,8 +95,7 @@ def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pages = results.unionByName(others).withColumn("has_html", F.col("html").isNotNull())
     parsed = parse_pages(pages, {"text": parsing.plain_text()})
-    readable = F.col("has_html") & F.col("parse_error").isNull()
-    return parsed.select("source", "page_id", F.when(readable, F.col("text")).alias("text"))
+    return parsed.select("source", "page_id", F.when(F.col("has_html"), F.col("text")).alias("text"))
 
 
 def element_source(spark: SparkSession, data_dir: str, tags: Sequence[str] = ("h1", "article", "table")) -> DataFrame:

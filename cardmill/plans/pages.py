@@ -24,22 +24,24 @@ from cardmill.sources.tables import read_table
 from cardmill.workspace import materialize, output_folder
 
 
-def _account(pages: DataFrame) -> DataFrame:
+def _account(pages: DataFrame, report_errors: bool = False) -> DataFrame:
     """Replace ``html`` with what it holds: its length, language, number of cards and whether it links onward."""
     measured = pages.withColumn("n_chars", F.length("html").cast("long"))
-    parsed = parse_pages(measured, {**PAGE_LANGUAGE, "n_cards": match_count(CARD_SELECTOR), **HAS_NEXT})
+    readings = {**PAGE_LANGUAGE, "n_cards": match_count(CARD_SELECTOR), **HAS_NEXT}
+    parsed = parse_pages(measured, readings, report_errors=report_errors)
     return parsed.withColumn("page_language", primary_language(F.col("page_language")))
 
 
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every saved fetch with its size, language, number of cards, next link and any parse error."""
     fetches = read_table(spark, data_dir, "listing_pages")
-    return _account(fetches.select("page_id", *PAGE_KEY, F.octet_length("html").cast("long").alias("n_bytes"), "html"))
+    n_bytes = F.octet_length("html").cast("long").alias("n_bytes")
+    return _account(fetches.select("page_id", *PAGE_KEY, n_bytes, "html"), report_errors=True)
 
 
 def scan_page_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Describe every HTML file in a folder of saved pages."""
-    return _account(read_page_files(spark, folder).select("page_id", "n_bytes", "html")).drop("parse_error")
+    return _account(read_page_files(spark, folder).select("page_id", "n_bytes", "html"))
 
 
 def scan_page_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """End-to-end jobs that start from saved result pages."""
 
+import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
@@ -8,12 +10,13 @@ from pyspark.sql import functions as F
 
 from cardmill.operators.cleaning import clean_listings
 from cardmill.operators.offers import with_amounts
-from cardmill.operators.pagination import HAS_NEXT, last_fetches, reached_pages, within_limit
+from cardmill.operators.pagination import HAS_NEXT, last_fetches, reached_pages, within_limit, worth_parsing
 from cardmill.operators.parsing import Reading, parse_pages
 from cardmill.operators.records import (
     FALLBACK_PATTERNS,
     FIELDS,
     SELECTORS,
+    Field,
     fallback_readings,
     faulty_pages,
     field_values,
@@ -24,16 +27,34 @@ from cardmill.operators.records import (
     shown_values,
     tidy_matches,
 )
-from cardmill.operators.runs import with_defaults
-from cardmill.operators.search import PAGE_LANGUAGE, in_category, in_language, search, ships_to, sort_key
-from cardmill.options import RunOptions
+from cardmill.operators.runs import check_options, run_sort_key, saved_searches, with_defaults
+from cardmill.operators.search import (
+    PAGE_LANGUAGE,
+    in_category,
+    in_language,
+    search,
+    ships_to,
+    shows_what_was_sought,
+    sort_key,
+    with_own_sort_key,
+)
+from cardmill.options import DEFAULTS, RunOptions
 from cardmill.plans.inputs import read_fetches
 from cardmill.sources.datasets import DatasetStore, new_dataset_id
 from cardmill.sources.schemas import CARD_KEY, FETCH_ORDER, PAGE_KEY, RECORD_FIELDS
-from cardmill.sources.sheets import SHEET_COLUMNS, append_csv_sheet, sheet_folder
+from cardmill.sources.sheets import PLACE_COLUMNS, SHEET_COLUMNS, append_csv_sheet, sheet_folder
 from cardmill.sources.tables import read_table, write_table
 from cardmill.workspace import materialize, output_folder
 
+logger = logging.getLogger(__name__)
+
+# Further things that the marketplace's cards show.
+EXTRA_SELECTORS = {"old_price": ".s-item__price-old", "perks": "ul.perks li", "badge": "span.tag"}
+
+# The seven fields under other names, for jobs that judge a card by its shown values but save its record.
+_CELLS = [replace(field, name=f"cell_{field.name}") for field in FIELDS]
+_CELL_NAMES = {cell.name: field.name for cell, field in zip(_CELLS, FIELDS, strict=True)}
+
 
 def scrape_to_sheet(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, dataset_id: str | None = None
@@ -41,17 +62,86 @@ def scrape_to_sheet(
     """Turn the pages that every run reached into seven-field rows and append them to the run's sheet.
 
     The sheets belong to ``dataset_id`` in the store at ``out_dir``, or to a new dataset. The result is all that the
-    dataset then holds.
+    dataset then holds. Pages that cannot be read are listed in ``reports/failed_pages``.
     """
-    fetches = read_fetches(spark, data_dir)
+    store, dataset_id = DatasetStore(spark, output_folder(spark, out_dir, "datasets")), dataset_id or new_dataset_id()
     runs = with_defaults(read_table(spark, data_dir, "crawls").select("crawl_id", "page_limit", "sheet_name"))
-    pages = materialize(last_fetches(parse_pages(fetches, HAS_NEXT, record_readings())))
-    listings = records(reached_pages(pages, runs, "inner"), "sheet_name", *PAGE_KEY)
+    fetches = worth_parsing(read_fetches(spark, data_dir), runs)
+    pages = materialize(last_fetches(parse_with_faults(fetches, record_readings(), HAS_NEXT)))
+    _report(faulty_pages(pages), store, "failed_pages")
+    store.append(records(reached_pages(pages, runs, "inner"), "sheet_name", *PAGE_KEY), dataset_id)
+    return store.read(dataset_id).select(*SHEET_COLUMNS)
 
-    store = DatasetStore(spark, output_folder(spark, out_dir, "datasets"))
+
+def append_search_results(
+    spark: SparkSession, data_dir: str, store: DatasetStore, dataset_id: str | None = None
+) -> str:
+    """Apply every run's own search to its pages, append what it finds to its sheet, and return the dataset's id.
+
+    Without a ``dataset_id``, a new dataset is made. Runs are saved in the order in which they started, each in its
+    own sort order. Runs with options that are not allowed are listed in the store's ``reports/rejected_runs``, and
+    pages that cannot be read in ``reports/failed_pages``.
+    """
+    checked = check_options(read_table(spark, data_dir, "crawls"))
+    _report(checked.where(~F.col("valid")).select("crawl_id", "errors"), store, "rejected_runs")
+    searches = saved_searches(checked.where("valid"), "started_at", "sheet_name", "lang", "country", "category")
+
+    fetches = worth_parsing(read_fetches(spark, data_dir, "ship_to", "category_path"), searches)
+    parsed = parse_with_faults(fetches, shown_readings() | record_readings(_CELLS), HAS_NEXT | PAGE_LANGUAGE)
+    pages = materialize(last_fetches(parsed))
+    _report(faulty_pages(pages), store, "failed_pages")
+    applied = ships_to(F.col("country")) & in_category(F.col("category")) & in_language(F.col("lang"))
+    shown = shown_values(reached_pages(pages, searches, "inner").where(applied), *PAGE_KEY, "terms", "wanted_condition")
+
+    cards = with_amounts(tidy_matches(shown.where(shows_what_was_sought()), _CELLS))
+    cards = cards.select(*CARD_KEY, "price", "total", "seconds_left", *_CELL_NAMES)
+    found = with_own_sort_key(cards, read_table(spark, data_dir, "listing_attrs"), searches)
+    placed = found.select("sheet_name", run_sort_key(F.col("sort_key")).alias("sort_key"), *CARD_KEY, *_CELL_NAMES)
     dataset_id = dataset_id or new_dataset_id()
+    store.append(materialize(placed.withColumnsRenamed(_CELL_NAMES)), dataset_id)
+    return dataset_id
+
+
+def save_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, dataset_id: str | None = None
+) -> DataFrame:
+    """The whole run for every crawl: search its saved pages, and append the listings to its sheet in its order.
+
+    The sheets belong to ``dataset_id`` in the store at ``out_dir``, or to a new dataset, whose id is logged. The result
+    is all that the dataset then holds, numbered per sheet.
+    """
+    store = DatasetStore(spark, output_folder(spark, out_dir, "datasets"))
+    dataset_id = append_search_results(spark, data_dir, store, dataset_id)
+    logger.info("saved to dataset %s in %s", dataset_id, store.root)
+    return store.read_numbered(dataset_id).drop("append_no")
+
+
+def save_extra_fields(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    selectors: Mapping[str, str] = EXTRA_SELECTORS,
+    dataset_id: str | None = None,
+    sheet_name: str = DEFAULTS.sheet_name,
+) -> DataFrame:
+    """Save all cards with the seven fields and then again with further ones, which widens the sheet, and return it.
+
+    ``selectors`` says by field name where in a card the further fields are. Rows saved before have null there.
+    """
+    if taken := selectors.keys() & {*PLACE_COLUMNS, *RECORD_FIELDS, "row_no", "append_no"}:
+        raise ValueError(f"these names cannot be given to further fields: {sorted(taken)}")
+    fields = [*FIELDS, *(Field(name, selector) for name, selector in selectors.items())]
+    pages = materialize(last_fetches(parse_pages(read_fetches(spark, data_dir), per_card=record_readings(fields))))
+    listings = records(pages, *PAGE_KEY, fields=fields).withColumn("sheet_name", F.lit(sheet_name))
+    store, dataset_id = DatasetStore(spark, output_folder(spark, out_dir, "datasets")), dataset_id or new_dataset_id()
+    store.append(listings.drop(*selectors), dataset_id)
     store.append(listings, dataset_id)
-    return store.read(dataset_id).select(*SHEET_COLUMNS)
+    sheet = store.read_numbered(dataset_id).where(F.col("sheet_name") == sheet_name).drop("sheet_name")
+    return sheet.withColumns({name: F.lit(None).cast("string") for name in selectors if name not in sheet.columns})
+
+
+def _report(rows: DataFrame, store: DatasetStore, name: str) -> None:
+    rows.write.parquet(f"{store.root}/reports/{name}/save={uuid.uuid4().hex}")
 
 
 def scrape_to_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -92,21 +182,20 @@ def search_pages(
     """
     applies = (ships_to(options.country) & in_category(options.category)).alias("applies")
     fetches = read_fetches(spark, data_dir, applies).where(within_limit(options.page_limit))
-    parsed = parse_pages(fetches, HAS_NEXT | PAGE_LANGUAGE, {**shown_readings(), **(also or {})})
-    wanted_cards = F.when(F.col("applies") & in_language(options.lang), F.col("cards")).alias("cards")
+    parsed = parse_pages(fetches, HAS_NEXT | PAGE_LANGUAGE, {**shown_readings(), **(also or {})}, cards_if="applies")
+    wanted_cards = F.when(in_language(options.lang), F.col("cards")).alias("cards")
     pages = materialize(last_fetches(parsed.select(*PAGE_KEY, *FETCH_ORDER, "has_next", wanted_cards)))
     cards = shown_values(reached_pages(pages), *PAGE_KEY)
     return search(cards, read_table(spark, data_dir, "listing_attrs"), options.search_query, options.facets)
 
 
-def save_search(spark: SparkSession, data_dir: str, store_dir: str, options: RunOptions, account_id: int = 0) -> str:
-    """One whole run: search, sort, and append the seven-field records to a CSV sheet, whose folder is returned."""
-    cells = [replace(field, name=f"cell_{field.name}") for field in FIELDS]
-    found = tidy_matches(search_pages(spark, data_dir, options, record_readings(cells)), cells)
-    in_order = with_amounts(found).orderBy(sort_key(options.price_order), *CARD_KEY)
+def export_search(spark: SparkSession, data_dir: str, store_dir: str, options: RunOptions, account_id: int = 0) -> str:
+    """One search over all saved pages: sort the records and append them to a CSV sheet, whose folder is returned."""
+    found = tidy_matches(search_pages(spark, data_dir, options, record_readings(_CELLS)), _CELLS)
+    in_order = materialize(with_amounts(found)).orderBy(sort_key(options.price_order), *CARD_KEY)
     store = DatasetStore(spark, store_dir)
     sheet = store.csv_path, store.choose_dataset(account_id, options.dataset_id, options.new_table), options.sheet_name
-    append_csv_sheet(in_order.select([cell.name for cell in cells]).toDF(*RECORD_FIELDS), *sheet)
+    append_csv_sheet(in_order.select(*_CELL_NAMES).withColumnsRenamed(_CELL_NAMES), *sheet)
     return sheet_folder(*sheet)
 
 

@@ -3,15 +3,17 @@ from html import escape
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from cardmill.operators.markup import WHOLE_PAGE, Page, TagCache, parse_selector
 from cardmill.operators.parsing import parse_pages
 from cardmill.operators.records import Field, record_readings, records
 from cardmill.operators.search import with_page_language
-from cardmill.plans.extraction import select_custom_fields
-from cardmill.plans.scraping import scrape_with_fallback
+from cardmill.plans.extraction import html_to_text, listing_records, select_custom_fields
+from cardmill.plans.scraping import scrape_to_sheet, scrape_with_fallback
 from tests import brute_force
-from tests.support import write_tables
+from tests.support import fetch_row, frame, write_tables
 
 FRAGMENTS = [
     *[
@@ -107,15 +109,29 @@ def test_cards_and_fields_of_another_site(spark):
     assert records(parsed, "id", fields=fields).collect() == [(1, 0, ["A"], "a.png"), (1, 1, None, "N/A")]
 
 
-def test_a_failing_page_is_reported_and_the_fallback_can_be_turned_off(spark, tmp_path):
-    # Made up for the test: a character number too long for Python to convert.
-    corrupt = f"<li class=s-item>&#{'9' * 5000};"
-    pages = [{"page_id": 1, "html": corrupt}, {"page_id": 2, "html": "<li class=s-item>only $5"}]
-    data_dir = write_tables(tmp_path / "in", listing_pages=pages)
+def test_an_endless_character_number_costs_neither_its_page_nor_the_next(spark, tmp_path):
+    # Made up for the test: character numbers too long for Python to convert.
+    titles = [f"a&#{'9' * 5000};", f"&#{'0' * 5000}66;"]
+    pages = [fetch_row(1, 1, titles=titles, has_next=True), fetch_row(2, 2, titles=["c"])]
+    data_dir = write_tables(tmp_path, crawls=[{"crawl_id": 1}], listing_pages=pages)
+    names = ["B", "a\N{REPLACEMENT CHARACTER}", "c"]
+    assert sorted(row.name for row in scrape_to_sheet(spark, data_dir).collect()) == names
+    assert sorted(row.name[0] for row in listing_records(spark, data_dir).collect()) == names
+    assert sorted(row.text for row in html_to_text(spark, data_dir).collect()) == [names[1] + "B", "c"]
+
+
+def test_a_failing_page_is_reported_or_raised_and_the_fallback_can_be_turned_off(spark, tmp_path):
+    # Made up for the test: a page whose bytes are not UTF-8.
+    corrupt = F.when(F.col("page_id") == 1, F.lit(b"<li class=s-item>\xff").cast("string")).otherwise(F.col("html"))
+    pages = frame(spark, "listing_pages", [{"page_id": 1}, {"page_id": 2, "html": "<li class=s-item>only $5"}])
+    data_dir = f"{tmp_path}/in"
+    pages.withColumn("html", corrupt).write.parquet(f"{data_dir}/listing_pages.parquet")
 
     recovered = scrape_with_fallback(spark, data_dir, f"{tmp_path}/out", {"price": ".price"})
     assert recovered.collect() == [(2, 0, "price", "$5", "fallback")]
     [failed] = spark.read.parquet(f"{tmp_path}/out/failed_pages").collect()
-    assert failed.page_id == 1 and failed.reason.startswith("ValueError")
+    assert failed.page_id == 1 and failed.reason.startswith("UnicodeDecodeError")
     plain = scrape_with_fallback(spark, data_dir, selectors={"price": ".price"}, fallback=None)
     assert plain.collect() == [(2, 0, "price", "N/A", "none")]
+    with pytest.raises(PythonException, match="UnicodeDecodeError"):
+        listing_records(spark, data_dir).collect()

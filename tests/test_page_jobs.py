@@ -1,16 +1,18 @@
 """Every job that reads markup, against a brute-force version of the same name."""
 
+from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
+from itertools import product
 from statistics import fmean
 
 import pytest
 import regex
 
-from cardmill.options import CONDITIONS, DEFAULTS
+from cardmill.options import CONDITIONS, DEFAULTS, LANGUAGES, RAM_SIZES, SORT_ORDERS
 from tests import brute_force as plain
 from tests.brute_force import SELECTORS, cards_of, crawled, fetches, last_fetches, reached, runs, strip
-from tests.support import assert_same_rows, grouped, table_rows
+from tests.support import START, assert_same_rows, grouped, table_rows
 
 EXPECTED = {}
 HITS = {
@@ -34,17 +36,66 @@ def typed(card):
     return [name, plain.dollar_price(price), plain.shipping_charge(shipping), *others]
 
 
+def cells(card):
+    record = dict(zip(SELECTORS, card.record(), strict=True))
+    return [value if name == "url" else "N/A" if value is None else ", ".join(value) for name, value in record.items()]
+
+
+def sort_value(order, card, listed_at):
+    _, price, shipping, _, _, time_left, _ = typed(card)
+    if order == "Newly listed":
+        return listed_at and (START - listed_at).total_seconds()
+    if order == "Ending soonest":
+        units = {"d": 86_400, "h": 3_600, "m": 60, "s": 1}
+        parts = [int(number) * units[unit] for number, unit in regex.findall("([0-9]+)([dhms])", time_left or "")]
+        return sum(parts) if parts and sum(parts) <= 10**9 else None
+    amounts = [price, shipping] if "Shipping" in order else [price]
+    return None if None in amounts else sum(amounts) * (-1 if "highest" in order else 1)
+
+
 @expected
 def scrape_to_sheet(data_dir):
     pages = crawled(data_dir)
     for crawl_id, run in runs(data_dir).items():
         for page, pos, card in cards_of(reached(pages.get(crawl_id, {}), run["page_limit"])):
-            record = dict(zip(SELECTORS, card.record(), strict=True))
-            cells = [
-                value if name == "url" else "N/A" if value is None else ", ".join(value)
-                for name, value in record.items()
-            ]
-            yield run["sheet_name"] or "Laptops", crawl_id, page.page_no, pos, *cells
+            yield run["sheet_name"] or "Laptops", crawl_id, page.page_no, pos, *cells(card)
+
+
+@expected
+def save_search(data_dir):
+    pages, n_rows = crawled(data_dir), Counter()
+    for given in sorted(runs(data_dir).values(), key=lambda run: (run["started_at"], run["crawl_id"])):
+        run = vars(DEFAULTS) | {option: value for option, value in given.items() if value is not None}
+        if run["lang"] not in LANGUAGES or {*run["ram"]} - {*RAM_SIZES} or run["price_order"] not in SORT_ORDERS:
+            continue
+        sheet, terms, found = run["sheet_name"] or "Laptops", plain.fold(given["search_query"]).split(), []
+        run["ram"] = [f"{size} GB" for size in run["ram"]]
+        for page, pos, card in cards_of(reached(pages.get(run["crawl_id"], {}), run["page_limit"])):
+            facts = plain.attributes(data_dir).get((page.crawl_id, page.page_no, pos), {})
+            facts = facts | {"condition": card.shown("condition")}
+            if (
+                (page.ship_to, page.language) == (run["country"], run["lang"][:2])
+                and run["category"] in (page.category_path or [])
+                and all(term in (card.shown("name") or "").lower() for term in terms)
+                and all(not run[facet] or facts.get(facet) in {*run[facet]} - {None} for facet in DEFAULTS.facets)
+            ):
+                value = sort_value(run["price_order"], card, facts.get("listed_at"))
+                found.append((value is None, value or 0, page.page_no, pos, *cells(card)))
+        for _, _, *row in sorted(found):
+            n_rows[sheet] += 1
+            yield sheet, n_rows[sheet], run["crawl_id"], *row
+
+
+@expected
+def save_extra_fields(data_dir):
+    def cell(matches):
+        return ", ".join(strip(match.text()) for match in matches if match.visible) if matches else "N/A"
+
+    cards = cards_of(last_fetches(fetches(data_dir)))
+    for row_no, (append_no, (page, pos, card)) in enumerate(product((1, 2), cards), 1):
+        extra = [cell(card.select(selector)) for selector in (".s-item__price-old", "ul.perks li", "span.tag")]
+        saved = extra if append_no == 2 else [None] * 3
+        yield row_no, append_no, page.crawl_id, page.page_no, pos, *cells(card), *saved
 
 
 @expected

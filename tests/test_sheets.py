@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from cardmill.plans.cleaning import clean_records
 from cardmill.plans.pages import scan_page_folder
-from cardmill.plans.scraping import scrape_to_clean_table, scrape_to_sheet
+from cardmill.plans.scraping import append_search_results, save_search, scrape_to_clean_table, scrape_to_sheet
 from cardmill.plans.search import sort_listings, validate_run_options
 from cardmill.plans.sheets import load_sheet_export
 from cardmill.sources.datasets import DatasetStore
+from cardmill.sources.folders import arrow_uri
 from cardmill.sources.page_files import read_page_files, write_page_files
-from cardmill.sources.schemas import RECORD_SCHEMA
-from cardmill.sources.sheets import append_csv_sheet, flatten, folder_name, folder_name_of, read_csv_sheet
+from cardmill.sources.schemas import RECORD_FIELDS, RECORD_SCHEMA
+from cardmill.sources.sheets import append_csv_sheet, flatten, folder_name, read_csv_sheet
 from tests import brute_force
 from tests.rough_data import SHEETS
-from tests.support import assert_same_rows, at, fetch_row, frame, table_rows, write_tables
+from tests.support import assert_same_rows, at, fetch_row, frame, grouped, table_rows, write_tables
 
 
 def contents(folder):
@@ -69,13 +70,68 @@ def test_write_errors_reach_the_caller(spark, tmp_path):
         append_csv_sheet(frame(spark, "listings_raw", [{"pos": 0}]), f"{tmp_path}/a file", "dataset", "sheet")
 
 
-def test_python_and_spark_name_folders_alike(spark):
+def test_sheet_names_get_folders_of_their_own():
     names = [*filter(None, SHEETS), "", "🔥 a"]
-    in_spark = spark.createDataFrame([(name,) for name in names], "name string").select(folder_name_of(F.col("name")))
-    assert [row[0] for row in in_spark.collect()] == [folder_name(name) for name in names]
     assert len({folder_name(name).lower() for name in names}) == len(names)
 
 
+def test_appending_no_records_writes_nothing(spark, tmp_path):
+    nothing = frame(spark, "listings_raw", [])
+    append_csv_sheet(nothing, str(tmp_path), "dataset", "sheet")
+    DatasetStore(spark, str(tmp_path)).append(nothing.withColumn("sheet_name", F.lit("sheet")), "dataset")
+    assert not list(tmp_path.iterdir())
+
+
+def test_sheets_widen_and_keep_the_order_of_appends_and_rows(spark, tmp_path):
+    def records(sheet_name, positions, **more):
+        rows = frame(spark, "listings_raw", [{"pos": pos, "name": [str(pos)]} for pos in positions])
+        return rows.withColumns({"sheet_name": F.lit(sheet_name), **more})
+
+    store, wide = DatasetStore(spark, str(tmp_path)), {"tags": F.lit(["x", "y"]), "colour": F.lit("red")}
+    appends = [records("a", [2, 1]), records("b", [7]), records("a", [0, 3], sort_key=F.array(-F.col("pos")), **wide)]
+    for rows in appends:
+        store.append(rows, "mine")
+        append_csv_sheet(rows, store.csv_path, "mine", "all")
+    assert_same_rows(
+        store.read_numbered("mine").drop("crawl_id", "page_no", *RECORD_FIELDS),
+        [
+            ("a", 1, 1, 1, None, None),
+            ("a", 2, 1, 2, None, None),
+            ("a", 3, 2, 3, "x, y", "red"),
+            ("a", 4, 2, 0, "x, y", "red"),
+            ("b", 1, 1, 7, None, None),
+        ],
+    )
+    as_csv = read_csv_sheet(spark, store.csv_path, "mine", "all", extra=list(wide)).select("name", *wide)
+    assert_same_rows(as_csv, [(name, "", "") for name in "217"] + [(name, "x, y", "red") for name in "03"])
+
+
+@pytest.mark.parametrize("n_sheets", [10, 2000])
+def test_few_and_many_sheets_are_stored_alike(spark, tmp_path, n_sheets):
+    runs = [{"crawl_id": no, "account_id": no, "started_at": at(0), "dataset_id": f"d{no}"} for no in range(n_sheets)]
+    store = DatasetStore(spark, str(tmp_path), n_buckets=2)
+    store.save_runs(frame(spark, "crawls", runs), frame(spark, "listings_raw", runs))
+    assert sorted(folder.name for folder in tmp_path.glob("sheets/data/*/part=*")) == ["part=0", "part=1"]
+    assert len(store.read("d7").inputFiles()) == 1 and [row.crawl_id for row in store.read("d7").collect()] == [7]
+
+
+def test_a_saved_search_reports_what_it_skipped_and_appends_to_the_dataset_that_it_made(spark, rough_dir, tmp_path):
+    dataset_id = append_search_results(spark, rough_dir, DatasetStore(spark, str(tmp_path)))
+    rejected = spark.read.parquet(f"{tmp_path}/reports/rejected_runs").collect()
+    assert rejected and all(run.errors for run in rejected)
+    assert not spark.read.parquet(f"{tmp_path}/reports/failed_pages").isEmpty()
+    sheets = grouped(sorted(save_search(spark, rough_dir, str(tmp_path), dataset_id).collect()), lambda row: row[0])
+    assert sheets
+    for rows in sheets.values():
+        assert [row[2:] for row in rows] == [row[2:] for row in rows[: len(rows) // 2]] * 2
+
+
+def test_hadoop_schemes_are_translated_for_python_tasks_or_refused():
+    assert arrow_uri("s3a://bucket/pages") == "s3://bucket/pages"
+    with pytest.raises(ValueError, match="cannot reach ftp://"):
+        arrow_uri("ftp://host/pages")
+
+
 def test_a_rerun_appends_to_its_dataset_and_touches_nothing_else(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "in", crawls=[{"crawl_id": 1}], listing_pages=[fetch_row(1, titles=["=1+1", "007"])]
@@ -89,14 +145,13 @@ def test_a_rerun_appends_to_its_dataset_and_touches_nothing_else(spark, tmp_path
     assert before.items() <= contents(store).items()
 
 
-@pytest.mark.parametrize("max_folders", [1000, 2])
-def test_accounts_keep_their_newest_dataset_from_call_to_call(spark, tmp_path, max_folders):
+def test_accounts_keep_their_newest_dataset_from_call_to_call(spark, tmp_path):
     def save(*runs):
         crawls = frame(spark, "crawls", [{"started_at": at(run["crawl_id"]), **run} for run in runs])
         records = frame(spark, "listings_raw", [{"crawl_id": crawl_id} for crawl_id in range(9)])
         return {
             route.crawl_id: route.dataset_id
-            for route in DatasetStore(spark, str(tmp_path), max_folders).save_runs(crawls, records).collect()
+            for route in DatasetStore(spark, str(tmp_path)).save_runs(crawls, records).collect()
         }
 
     ids = save({"crawl_id": 1, "account_id": 1}, {"crawl_id": 2, "account_id": 2, "dataset_id": "own"})
@@ -111,17 +166,16 @@ def test_accounts_keep_their_newest_dataset_from_call_to_call(spark, tmp_path, m
     store = DatasetStore(spark, str(tmp_path))
     assert_same_rows(store.read().select("crawl_id", "dataset_id"), ids.items())
     assert_same_rows(store.read(ids[1]).select("crawl_id"), [(1,), (3,), (4,)])
-    assert (tmp_path / "sheets" / "dataset=pooled").exists() == (max_folders == 2)
     assert (store.choose_dataset(1, "overruled"), store.choose_dataset(3, "own")) == (ids[5], "own")
     assert store.choose_dataset(1, new_table=True) == store.choose_dataset(1) not in ids.values()
 
 
-@pytest.mark.parametrize("files_per_folder", [100, 1])
-def test_page_files_come_back_unchanged_and_other_files_are_ignored(spark, tmp_path, files_per_folder):
+@pytest.mark.parametrize("ids_per_folder", [100, 1])
+def test_page_files_come_back_unchanged_and_other_files_are_ignored(spark, tmp_path, ids_per_folder):
     pages = {1: "\N{BYTE ORDER MARK}a\r\nя🔥\n", -2: " ", 3: "", 4: None}
     folder = tmp_path / "saved pages"
     rows = spark.createDataFrame(pages.items(), "page_id bigint, html string")
-    assert write_page_files(rows, str(folder), files_per_folder) == 2
+    assert write_page_files(rows, str(folder), ids_per_folder) == 2
     (folder / "5.txt").write_text("<li class=s-item>")
     (folder / "6.html.part").write_text("<li class=s-item>")
     assert_same_rows(read_page_files(spark, str(folder)).select("page_id", "html"), [(1, pages[1]), (-2, " ")])
