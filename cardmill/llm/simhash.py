@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from cardmill.llm.arrays import begins_run, unroll
 from cardmill.llm.texts import SPACED_LOWER, Words, one_row_per_id, with_text_columns
-from cardmill.operators.components import connected_components
+from cardmill.operators.components import EDGES_PER_CHUNK, connected_components
 from cardmill.operators.grouping import join_lookup
 from cardmill.workspace import scratch_table
 
@@ -46,14 +46,15 @@ def group_near_duplicates(
     id links like any other, and a group that has no id at all gets a null ``component_id``.
     """
     prints = scratch_table(with_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text"))
-    distinct = scratch_table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    labels = connected_components(close_pairs(distinct, max_distance, trie_size))
-    labelled = distinct.join(labels, F.col("fingerprint") == F.col("node"), "left")
-    linked = labelled.where(F.col("component").isNotNull())
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = join_lookup(linked, smallest, ["component"]).select("fingerprint", "component_id")
-    loners = labelled.where(F.col("component").isNull()).select("fingerprint", "first_id")
-    return join_lookup(prints, groups.union(loners), ["fingerprint"])
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("component_id"))
+    links = scratch_table(close_pairs(distinct, max_distance, trie_size))
+    # Links are far fewer than fingerprints. Full chunks of them leave the fewest passes to do.
+    labels = connected_components(links.coalesce(links.count() // EDGES_PER_CHUNK + 1))
+    linked = distinct.join(labels, F.col("fingerprint") == F.col("node"))
+    smallest = linked.groupBy("component").agg(F.min("component_id").alias("component_id"))
+    reached = join_lookup(labels, smallest, ["component"]).select("node", "component_id")
+    groups = distinct.union(reached).groupBy("fingerprint").agg(F.min("component_id").alias("component_id"))
+    return join_lookup(prints, groups, ["fingerprint"])
 
 
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
@@ -81,18 +82,19 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE, trie_size:
     def finer(mask: int) -> Column:
         return F.array(*(F.lit(child).cast("long") for child in _finer_masks(mask, max_distance)))
 
-    trie, small, pending = ["mask", "root"], [], place(prints, finer(0))
+    trie, small, pending, n_placed = ["mask", "root"], [], place(prints, finer(0)), 0
     while True:
-        crowded = pending.groupBy(*trie).count().where(F.col("count") > trie_size)
-        if not (masks := [row.mask for row in crowded.select("mask").distinct().collect()]):
+        sizes = pending.groupBy(*trie).count()
+        by_mask = sizes.groupBy("mask").agg(F.max("count").alias("largest"), F.sum("count").alias("total")).collect()
+        n_placed += sum(row.total for row in by_mask)
+        if not (masks := [row.mask for row in by_mask if row.largest > trie_size]):
             break
-        crowded = scratch_table(crowded)
+        crowded = scratch_table(sizes.where(F.col("count") > trie_size))
         small.append(join_lookup(pending, crowded, trie, "left_anti"))
         children = F.coalesce(*(F.when(F.col("mask") == mask, finer(mask)) for mask in masks))
         pending = scratch_table(place(join_lookup(pending, crowded, trie, "left_semi"), children).distinct())
 
-    n_forests = ceil(prints.count() * len(_finer_masks(0, max_distance)) / trie_size)
-    n_forests = max(n_forests, prints.sparkSession.sparkContext.defaultParallelism)
+    n_forests = max(ceil(n_placed / trie_size), prints.sparkSession.sparkContext.defaultParallelism)
     forests = reduce(DataFrame.union, small, pending).withColumn("forest", F.pmod(F.xxhash64(*trie), F.lit(n_forests)))
 
     def join_forest(forest: pa.Table) -> pa.Table:
