@@ -4,7 +4,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +20,17 @@ PLACEHOLDER = "[SECRET]"
 
 
 class Rule(NamedTuple):
-    """A kind of part: the pattern's last group, or all of its match. ``needs`` lists roles that can vouch for it."""
+    """A kind of part: the pattern's last group, or all of its match. ``needs`` lists roles that can vouch for it.
+
+    No match spans lines. A slow pattern names some ``signs`` of which a match has one, so other lines can be skipped.
+    """
 
     kind: str
     role: str | None
     pattern: str
     min_length: int = 1
     needs: tuple[str, ...] = ()
+    signs: str = ""
 
     def is_completed_by(self, other: "Rule") -> bool:
         """A weak part vouches only for a part that vouches for it in turn."""
@@ -40,47 +44,26 @@ class Part(NamedTuple):
 
 
 _IS = r"""["']? *[:=] *["']?"""
-_VALUE = r"([A-Za-z0-9+/_.=-]+)"
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
+_LONG_VALUE = rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"
+_ANY_VALUE = rf"""(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|(?:api|access|secret)_?key){_IS}([^\s"',;&<>]+)"""
+_MIXED = "".join(f"(?={_KEY_CHARACTER}*?[{characters}])" for characters in ("0-9", "A-Z", "a-z"))
+_RANDOM_KEY = rf"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{20}}){_MIXED}{_KEY_CHARACTER}+=*"
+_USER = rf"(?i)(?:user(?:name)?|login|(?:user|client|account|key)_?id){_IS}([A-Za-z0-9_.@-]+)"
+_HOST = rf"(?i)(?:host(?:name)?|server|endpoint){_IS}([A-Za-z0-9.-]++(?::[0-9]+)?)(?!://)"
 
 # Rules without needs are reported wherever they match. Their order settles ties between spans of equal start.
 RULES = (
-    Rule("assign", SECRET, rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}{_VALUE}", 12),
-    Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]+", 18),
+    Rule("assign", SECRET, _LONG_VALUE, min_length=12, signs=":="),
+    Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]+", min_length=18),
     Rule("hex", None, r"[0-9a-f]{16,}"),
-    Rule(
-        "password",
-        SECRET,
-        rf"""(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|(?:api|access|secret)_?key){_IS}([^\s"',;&<>]+)""",
-        4,
-        (IDENTIFIER, ENDPOINT),
-    ),
-    Rule("password", SECRET, r"://[^\s:/@]*:([^\s/@]+)@", 1, (IDENTIFIER, ENDPOINT)),
-    Rule(
-        "key",
-        SECRET,
-        rf"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{20}})"
-        + "".join(f"(?={_KEY_CHARACTER}*?[{characters}])" for characters in ("A-Z", "a-z", "0-9"))
-        + rf"{_KEY_CHARACTER}+=*",
-        20,
-        (IDENTIFIER,),
-    ),
-    Rule(
-        "user",
-        IDENTIFIER,
-        rf"(?i)(?:user(?:name)?|login|(?:user|client|account|key)_?id){_IS}([A-Za-z0-9_.@-]+)",
-        2,
-        (SECRET,),
-    ),
-    Rule("user", IDENTIFIER, r"://([^\s:/@]+):[^\s/@]+@", 1, (SECRET,)),
-    Rule("endpoint", ENDPOINT, r"://(?:[^\s/@]*@)?([A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?)", 1, (SECRET,)),
-    Rule(
-        "endpoint",
-        ENDPOINT,
-        rf"(?i)(?:host(?:name)?|server|endpoint){_IS}([A-Za-z0-9.-]++(?::[0-9]+)?)(?!://)",
-        2,
-        (SECRET,),
-    ),
+    Rule("password", SECRET, _ANY_VALUE, min_length=4, needs=(IDENTIFIER, ENDPOINT), signs=":="),
+    Rule("password", SECRET, r"://[^\s:/@]*:([^\s/@]+)@", needs=(IDENTIFIER, ENDPOINT)),
+    Rule("key", SECRET, _RANDOM_KEY, needs=(IDENTIFIER,), signs="0-9"),
+    Rule("user", IDENTIFIER, _USER, min_length=2, needs=(SECRET,), signs=":="),
+    Rule("user", IDENTIFIER, r"://([^\s:/@]+):[^\s/@]+@", needs=(SECRET,)),
+    Rule("endpoint", ENDPOINT, r"://(?:[^\s/@]*@)?([A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?)", needs=(SECRET,)),
+    Rule("endpoint", ENDPOINT, _HOST, min_length=2, needs=(SECRET,), signs=":="),
 )
 STANDALONE_KINDS = tuple(rule.kind for rule in RULES if not rule.needs)
 
@@ -119,8 +102,12 @@ def find_credentials(text: str, reach: int = REACH) -> list[Part]:
 
 
 def _candidates(text: str) -> Iterator[Part]:
+    stretches = {"": [(0, len(text))]}
     for rule_no, (rule, pattern) in enumerate(zip(RULES, _PATTERNS, strict=True)):
-        for match in pattern.finditer(text):
+        if rule.signs not in stretches:
+            line_ends = re.finditer(f"[{rule.signs}].*", text)
+            stretches[rule.signs] = [(text.rfind("\n", 0, rest.start()) + 1, rest.end()) for rest in line_ends]
+        for match in chain.from_iterable(pattern.finditer(text, *stretch) for stretch in stretches[rule.signs]):
             start, end = match.span(pattern.groups)
             if end - start >= rule.min_length:
                 yield Part(start, rule_no, end)
