@@ -24,15 +24,19 @@ def within_limit(page_limit: Column | int | None) -> Column:
     return limit.isNull() | (F.col("page_no") <= limit)
 
 
+def within_own_limit(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The pages that belong to one of the runs and lie within its ``page_limit``."""
+    joined = pages.join(runs.select("crawl_id", "page_limit"), "crawl_id")
+    return joined.where(within_limit(F.col("page_limit"))).drop("page_limit")
+
+
 def worth_parsing(fetches: DataFrame, runs: DataFrame) -> DataFrame:
-    """Drop early the fetches that ``reached_pages`` would drop for lack of a run or for lying past its page limit.
+    """Apply ``within_own_limit`` ahead of the parse stage, if the limits are small enough to broadcast.
 
-    This only saves work, and is done only if the limits can be broadcast. Shuffling markup would cost more.
+    This only saves work, so the caller must still apply the limits later. Shuffling markup would cost more.
     """
-    limits = runs.select("crawl_id", "page_limit")
-    if estimated_bytes(limits) > fetches.sparkSession._jconf.autoBroadcastJoinThreshold():
-        return fetches
-    return fetches.join(F.broadcast(limits), "crawl_id").where(within_limit(F.col("page_limit"))).drop("page_limit")
+    fits = estimated_bytes(runs) <= fetches.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return within_own_limit(fetches, F.broadcast(runs)) if fits else fetches
 
 
 def crawl_reach(pages: DataFrame) -> DataFrame:

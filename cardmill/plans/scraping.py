@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from cardmill.operators.cleaning import clean_listings
 from cardmill.operators.offers import with_amounts
-from cardmill.operators.pagination import HAS_NEXT, last_fetches, reached_pages, within_limit, worth_parsing
+from cardmill.operators.pagination import (
+    HAS_NEXT,
+    last_fetches,
+    reached_pages,
+    within_limit,
+    within_own_limit,
+    worth_parsing,
+)
 from cardmill.operators.parsing import Reading, parse_pages
 from cardmill.operators.records import (
     FALLBACK_PATTERNS,
@@ -68,7 +75,7 @@ def scrape_to_sheet(
     runs = with_defaults(read_table(spark, data_dir, "crawls").select("crawl_id", "page_limit", "sheet_name"))
     fetches = worth_parsing(read_fetches(spark, data_dir), runs)
     pages = materialize(last_fetches(parse_with_faults(fetches, record_readings(), HAS_NEXT)))
-    _report(faulty_pages(pages), store, "failed_pages")
+    _report(faulty_pages(within_own_limit(pages, runs)), store, "failed_pages")
     store.append(records(reached_pages(pages, runs, "inner"), "sheet_name", *PAGE_KEY), dataset_id)
     return store.read(dataset_id).select(*SHEET_COLUMNS)
 
@@ -89,7 +96,7 @@ def append_search_results(
     fetches = worth_parsing(read_fetches(spark, data_dir, "ship_to", "category_path"), searches)
     parsed = parse_with_faults(fetches, shown_readings() | record_readings(_CELLS), HAS_NEXT | PAGE_LANGUAGE)
     pages = materialize(last_fetches(parsed))
-    _report(faulty_pages(pages), store, "failed_pages")
+    _report(faulty_pages(within_own_limit(pages, searches)), store, "failed_pages")
     applied = ships_to(F.col("country")) & in_category(F.col("category")) & in_language(F.col("lang"))
     shown = shown_values(reached_pages(pages, searches, "inner").where(applied), *PAGE_KEY, "terms", "wanted_condition")
 

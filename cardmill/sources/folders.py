@@ -35,6 +35,12 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     file_system, path = _locate(spark, folder)
     if not file_system.mkdirs(path):
         raise OSError(f"cannot create {folder}")
+    return full_uri(spark, folder)
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A path with its scheme and host, so that it means the same on every machine."""
+    file_system, path = _locate(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
@@ -70,10 +76,13 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"{location} was written by someone else")
 
 
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a scratch folder that the caller has just created removed when the application ends."""
-    file_system, path = _locate(spark, own_folder)
-    file_system.deleteOnExit(path)
+def remove_own_folder(spark: SparkSession, folder: str, at_exit: bool = False) -> None:
+    """Remove a folder that the caller has just created under a random name: now, or when the application ends."""
+    file_system, path = _locate(spark, folder)
+    if at_exit:
+        file_system.deleteOnExit(path)
+    else:
+        file_system.delete(path, True)
 
 
 def arrow_uri(uri: str) -> str:

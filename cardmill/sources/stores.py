@@ -1,6 +1,6 @@
 """Partitioned Parquet tables that take numbered batches exactly once.
 
-Every write goes to a folder of its own and counts only once a small numbered manifest names it. Nothing is
+Every write goes to a folder of its own and counts only once a small numbered manifest names it. No data is
 overwritten or deleted, so a stop at any moment leaves the previous state readable. Readers take the folders of the
 partitions that they want from the newest manifest, and never list the table's history. Each table expects one
 writer at a time.
@@ -13,12 +13,12 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardmill.operators.grouping import join_lookup, latest_by
-from cardmill.sources.folders import exists, find_files, publish_text, read_text
+from cardmill.sources.folders import exists, find_files, publish_text, read_text, remove_own_folder
 
 BATCH = "batch"
 NO_BATCH = -1
@@ -77,10 +77,11 @@ class BatchLog:
         """The highest complete batch number, or ``NO_BATCH``."""
         return self._manifest().last_batch
 
-    def append(self, rows: DataFrame, batch_no: int, *, supersede: bool = False) -> None:
+    def append(self, rows: DataFrame, batch_no: int, *, supersede: bool = False, skip_empty: bool = False) -> None:
         """Store the rows as this batch, unless it or a later one is complete.
 
         With ``supersede``, they take the place of all that their partitions held. Other partitions stay as stored.
+        With ``skip_empty``, a partitioned table keeps no record of a batch without rows.
         """
         if batch_no < 0:
             raise ValueError(f"batch numbers start at 0, got {batch_no}")
@@ -88,6 +89,8 @@ class BatchLog:
         if batch_no <= manifest.last_batch:
             return
         written = self._write(rows.withColumn(BATCH, F.lit(batch_no)))
+        if skip_empty and not written:
+            return
         parts = [part for part in manifest.parts if not (supersede and part.partition in written)]
         parts += [_Part(partition, batch_no, batch_no, 0, folder) for partition, folder in written.items()]
         content = {"partitioning": self.partitioning, "last_batch": batch_no, "parts": self._compact(parts)}
@@ -136,7 +139,9 @@ class BatchLog:
             return {"": folder}
         gathered = rows.withColumn("part", F.expr(self.partitioning)).hint("rebalance", "part")
         gathered.sortWithinPartitions("part", *self._order).write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        names = (path.rpartition("=")[2] for path in find_files(self.spark, f"{self.path}/{folder}", "part=*"))
+        names = [path.rpartition("=")[2] for path in find_files(self.spark, f"{self.path}/{folder}", "part=*")]
+        if not names:
+            remove_own_folder(self.spark, f"{self.path}/{folder}")
         return {name: f"{folder}/part={name}" for name in names}
 
     def _compact(self, parts: list[_Part]) -> list[_Part]:

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmill.sources.folders import find_files, remove_at_exit
+from cardmill.sources.folders import find_files, remove_own_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -73,5 +73,5 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """
     path = output_folder(rows.sparkSession, None, "scratch")
     rows.write.parquet(path)
-    remove_at_exit(rows.sparkSession, path)
+    remove_own_folder(rows.sparkSession, path, at_exit=True)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

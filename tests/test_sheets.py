@@ -75,11 +75,15 @@ def test_sheet_names_get_folders_of_their_own():
     assert len({folder_name(name).lower() for name in names}) == len(names)
 
 
-def test_appending_no_records_writes_nothing(spark, tmp_path):
-    nothing = frame(spark, "listings_raw", [])
-    append_csv_sheet(nothing, str(tmp_path), "dataset", "sheet")
-    DatasetStore(spark, str(tmp_path)).append(nothing.withColumn("sheet_name", F.lit("sheet")), "dataset")
-    assert not list(tmp_path.iterdir())
+def test_appending_no_records_changes_nothing(spark, tmp_path):
+    def stored_after_appending(rows):
+        records = frame(spark, "listings_raw", rows)
+        append_csv_sheet(records, str(tmp_path), "dataset", "sheet")
+        DatasetStore(spark, str(tmp_path)).append(records.withColumn("sheet_name", F.lit("sheet")), "dataset")
+        return set(tmp_path.rglob("*"))
+
+    assert not any(path.is_file() for path in stored_after_appending([]))
+    assert stored_after_appending([{"pos": 0}]) == stored_after_appending([])
 
 
 def test_sheets_widen_and_keep_the_order_of_appends_and_rows(spark, tmp_path):
