@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardmill.llm.arrays import bounds_of
 from cardmill.llm.texts import Shared, arrow_schema, batch_rows, chunks, text_bytes
 from cardmill.llm.tokens import Encoder, Piece
-from cardmill.sources.folders import arrow_uri, make_folder, new_file, open_file
+from cardmill.sources.folders import arrow_uri, full_uri, make_folder, new_file, open_file
 from cardmill.sources.tables import write_table
 
 SEQUENCE_LENGTH = 2048
@@ -120,7 +120,7 @@ def read_token_matrices(spark: SparkSession, folder: str) -> DataFrame:
     The checksum is that of the ids as little-endian 32-bit numbers. Files that contradict the table are an error.
     """
     segments = spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
-    source = arrow_uri(make_folder(spark, f"{folder}/matrices"))
+    source = arrow_uri(full_uri(spark, f"{folder}/matrices"))
 
     def read(table: pa.Table) -> pa.Table:
         matrix, segment_nos = table["matrix"][0].as_py(), table["segment"].to_numpy()
