@@ -36,8 +36,6 @@ MATCH_LENGTH = 50
 SHARD_BYTES = 2**23
 BATCH_BYTES = 2**23
 
-# Sure repeats travel among the segments, as records without text that have the number of bytes to remove.
-_RECORDS = SEGMENTS.append(pa.field("n_repeated", pa.int32()))
 _FINDING_TYPES = {
     **dict.fromkeys(["doc_id", "start", "end"], pa.int64()),
     **{"route": pa.int32(), "level": pa.string(), "segments": pa.binary(), "suffixes": pa.binary()},
@@ -133,20 +131,20 @@ def _search(
     texts: DataFrame, routing: Routing, batch_bytes: int, levels: DataFrame | None = None, store_as: str | None = None
 ) -> DataFrame:
     """Rows of ``_FINDINGS``: the repeated spans and, if they are to be stored, the levels that the shards end with."""
-    sharding = Sharding(_RECORDS, routing.n_shards)
+    sharding = Sharding(SEGMENTS, routing.n_shards)
     blocks = texts.mapInArrow(lambda batches: sharding.send(_records(batches, routing)), BLOCKS)
     options = {"sharding": sharding, "length": routing.match_length, "batch_bytes": batch_bytes, "store_as": store_as}
     return sharding.deliver(blocks, levels).mapInArrow(partial(_index_shards, **options), _FINDINGS)
 
 
 def _records(batches: Iterator[pa.RecordBatch], routing: Routing) -> Iterator[pa.RecordBatch]:
+    """A task's segments. Sure repeats travel among them to any shard, without text and with their length as reach."""
     for segments, repeats in routing.segments(batches):
-        yield pa.record_batch([*segments.select(SEGMENTS.names).columns, np.zeros(len(segments), np.int32)], _RECORDS)
-        starts = repeats["offset"].to_numpy()
-        ends = starts + binary_parts(repeats["text"])[1]
-        doc_ids, starts, ends = spans_by_owner(repeats["doc_id"].to_numpy(), starts, ends)
+        yield segments.select(SEGMENTS.names)
+        doc_ids, starts, reach = (repeats[name].to_numpy() for name in ("doc_id", "offset", "reach"))
+        doc_ids, starts, ends = spans_by_owner(doc_ids, starts, starts + binary_parts(repeats["text"])[1] + reach)
         shards, no_text = (doc_ids + starts + np.arange(len(starts))) % routing.n_shards, [b""] * len(starts)
-        yield pa.record_batch([shards, doc_ids, starts, np.zeros_like(starts), no_text, ends - starts], _RECORDS)
+        yield pa.record_batch([shards, doc_ids, starts, np.zeros_like(starts), no_text, ends - starts], SEGMENTS)
 
 
 def _index_shards(
@@ -160,11 +158,11 @@ def _index_shards(
                 family.levels = sorted(levels, key=attrgetter("size_class"), reverse=True)
                 continue
             for records in sharding.receive(map(itemgetter(1), part), batch_bytes):
-                doc_ids, starts, lengths = (records[name].to_numpy() for name in ("doc_id", "offset", "n_repeated"))
-                sure = lengths > 0
-                yield _findings(doc_id=doc_ids[sure], start=starts[sure], end=(starts + lengths)[sure])
+                doc_ids, starts, reach = (records[name].to_numpy() for name in ("doc_id", "offset", "reach"))
+                sure = binary_parts(records["text"])[1] == 0
+                yield _findings(doc_id=doc_ids[sure], start=starts[sure], end=(starts + reach)[sure])
                 if not sure.all():
-                    doc_ids, starts, ends = family.add(records.select(SEGMENTS.names).filter(~sure))
+                    doc_ids, starts, ends = family.add(records.filter(~sure))
                     yield _findings(doc_id=doc_ids, start=starts, end=ends)
         for level_no, level in enumerate(family.levels if store_as else []):
             segments, suffixes = (None, None) if level.stored_as else level.to_blocks()

@@ -7,6 +7,7 @@ bytes that all those windows contain. Windows with equal cores are equal if thei
 """
 
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,16 @@ from cardmill.llm.arrays import at_every_byte, begins_run, binary_parts, bounds_
 from cardmill.llm.blocks import pack, unpack
 
 STRIDE = 9
+# In a stretch like "=-=-=-", one segment also stands for its overlapping copies, which go on for ``reach`` more bytes.
 SEGMENTS = pa.schema(
-    {"shard": pa.int32(), "doc_id": pa.int64(), "offset": pa.int32(), "phase": pa.int8(), "text": pa.large_binary()}
+    {
+        "shard": pa.int32(),
+        "doc_id": pa.int64(),
+        "offset": pa.int32(),
+        "phase": pa.int8(),
+        "text": pa.large_binary(),
+        "reach": pa.int32(),
+    }
 )
 
 _SUFFIXES = pa.schema({"owners": pa.int32(), "starts": pa.int16(), "live": pa.int16()})
@@ -80,6 +89,18 @@ class Level:
         return Level(self.segments.filter(needed), renumbered[owners], self.starts[order], self.live[order])
 
 
+class _Windows(NamedTuple):
+    """Windows that start ``shifts`` bytes before ``suffixes``. Those with equal groups and flanks are equal."""
+
+    suffixes: np.ndarray
+    shifts: np.ndarray
+    groups: np.ndarray
+    flanks: np.ndarray
+    doc_ids: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
 @dataclass
 class LevelFamily:
     """Suffix arrays of falling size classes, so there are logarithmically many and a suffix is merged that often."""
@@ -118,30 +139,30 @@ class LevelFamily:
 
     def _retire_repeats(self, matches: list[tuple[Level, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
         """Among suffixes with equal cores, report each live window that an earlier document has, and clear its bit."""
-        windows = [self._live_windows(*match) for match in matches]
-        _, _, groups, flanks, doc_ids, offsets = map(np.concatenate, zip(*windows, strict=True))
-        order = np.lexsort([flanks, groups])
-        begins = begins_run(groups[order], flanks[order])
-        earliest = np.minimum.reduceat(doc_ids[order], np.flatnonzero(begins))[np.cumsum(begins) - 1]
+        by_level = [self._live_windows(*match) for match in matches]
+        windows = _Windows(*map(np.concatenate, zip(*by_level, strict=True)))
+        order = np.lexsort([windows.flanks, windows.groups])
+        begins = begins_run(windows.groups[order], windows.flanks[order])
+        earliest = np.minimum.reduceat(windows.doc_ids[order], np.flatnonzero(begins))[np.cumsum(begins) - 1]
         repeated = np.empty(len(order), dtype=bool)
-        repeated[order] = doc_ids[order] > earliest
+        repeated[order] = windows.doc_ids[order] > earliest
 
-        parts = np.split(repeated, bounds_of([len(suffixes) for suffixes, *_ in windows])[1:-1])
-        for (level, *_), (suffixes, shifts, *_), retired in zip(matches, windows, parts, strict=True):
+        parts = np.split(repeated, bounds_of([len(own.suffixes) for own in by_level])[1:-1])
+        for (level, *_), own, retired in zip(matches, by_level, parts, strict=True):
             if retired.any():
-                np.subtract.at(level.live, suffixes[retired], (1 << shifts[retired]).astype(np.int16))
+                np.subtract.at(level.live, own.suffixes[retired], (1 << own.shifts[retired]).astype(np.int16))
                 level.stored_as = None
-        return spans_by_owner(doc_ids[repeated], offsets[repeated], offsets[repeated] + self.match_length)
+        return spans_by_owner(windows.doc_ids[repeated], windows.starts[repeated], windows.ends[repeated])
 
-    def _live_windows(self, level: Level, suffixes: np.ndarray, core_nos: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per window: its suffix, its distance before that, its group, its eight other bytes, document and offset."""
+    def _live_windows(self, level: Level, suffixes: np.ndarray, core_nos: np.ndarray) -> _Windows:
         rows, shifts = np.nonzero(level.live[suffixes, None] >> np.arange(STRIDE, dtype=np.int16) & 1)
         suffixes = suffixes[rows]
         heads, tails = level.read("<u8", suffixes, -shifts), level.read("<u8", suffixes, self.match_length - 8 - shifts)
-        flanks = heads & _LOW_BYTES[shifts] | tails & ~_LOW_BYTES[shifts]
-        doc_ids, offsets = (level.segments[name].to_numpy()[level.owners[suffixes]] for name in ("doc_id", "offset"))
-        offsets = offsets + level.starts[suffixes] - shifts
-        return suffixes, shifts, core_nos[rows] * STRIDE + shifts, flanks, doc_ids, offsets
+        flanks, owners = heads & _LOW_BYTES[shifts] | tails & ~_LOW_BYTES[shifts], level.owners[suffixes]
+        doc_ids, offsets, reach = (level.segments[name].to_numpy()[owners] for name in ("doc_id", "offset", "reach"))
+        starts = offsets + level.starts[suffixes] - shifts
+        groups, ends = core_nos[rows] * STRIDE + shifts, starts + self.match_length + reach
+        return _Windows(suffixes, shifts, groups, flanks, doc_ids, starts, ends)
 
     def _push(self, level: Level) -> None:
         while level.size_class and self.levels and self.levels[-1].size_class <= level.size_class:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.llm.arrays import at_every_byte, begins_run, binary_array, binary_parts, bounds_of, mix
-from cardmill.llm.suffix_levels import SEGMENTS, STRIDE
+from cardmill.llm.suffix_levels import STRIDE
 from cardmill.llm.texts import batch_rows, chunks
 
 _BUCKETS_PER_SHARD = 64
@@ -68,12 +68,7 @@ class Routing:
         )
         cuts = map(self._cut, chunks(pieces, lambda piece: len(piece[2]), _STEP_BYTES))
         for parts in chunks(cuts, attrgetter("nbytes"), _COMBINE_BYTES):
-            segments = pa.concat_batches(parts)
-            contents, doc_ids = segments["text"].dictionary_encode().indices.to_numpy(), segments["doc_id"].to_numpy()
-            earliest = np.full(len(segments), doc_ids.max())
-            np.minimum.at(earliest, contents, doc_ids)
-            repeated = doc_ids > earliest[contents]
-            yield segments.filter(~repeated), segments.filter(repeated)
+            yield _combine(pa.concat_batches(parts), self.match_length)
 
     def _weigh(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def loads(segments: pa.RecordBatch) -> dict[int, int]:
@@ -108,9 +103,13 @@ class Routing:
         text = binary_array(padded[np.tri(width + 1, width, -1, dtype=bool)[lengths].ravel()], lengths)
         buckets = self._buckets(anchors[firsts])
         phases = ((anchors[firsts] & _POSITION).astype(np.int64) - firsts) % STRIDE
-        places = np.array(offsets)[owners] + firsts - bounds[owners]
-        segments = pa.record_batch([buckets % self.n_shards, np.array(doc_ids)[owners], places, phases, text], SEGMENTS)
-        return segments.append_column("tier", pa.array(tiers[firsts])).append_column("bucket", pa.array(buckets))
+        columns = {
+            "shard": (buckets % self.n_shards).astype(np.int32),
+            "doc_id": np.array(doc_ids)[owners],
+            "offset": (np.array(offsets)[owners] + firsts - bounds[owners]).astype(np.int32),
+            "phase": phases.astype(np.int8),
+        }
+        return pa.record_batch({**columns, "text": text, "tier": tiers[firsts], "bucket": buckets})
 
     def _anchors(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For every window, its anchor's hash and position in one number, and how often the anchor was lengthened."""
@@ -138,3 +137,19 @@ class Routing:
 
     def _buckets(self, anchors: np.ndarray) -> np.ndarray:
         return (mix(anchors & ~_POSITION) % (self.n_shards * _BUCKETS_PER_SHARD)).astype(np.int64)
+
+
+def _combine(segments: pa.RecordBatch, match_length: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Fold each run of overlapping copies of a segment into its first, and part the open segments from the repeats."""
+    contents = segments["text"].dictionary_encode().indices.to_numpy()
+    order = np.argsort(contents, kind="stable")
+    doc_ids, offsets = (segments[name].to_numpy() for name in ("doc_id", "offset"))
+    begins = begins_run(contents[order], doc_ids[order]) | (np.diff(offsets[order], prepend=0) > match_length)
+    firsts, lasts = order[begins], order[np.roll(begins, -1)]
+    reach = np.full(len(segments), -1, dtype=np.int32)
+    reach[firsts] = offsets[lasts] - offsets[firsts]
+
+    earliest = np.full(len(segments), doc_ids.max())
+    np.minimum.at(earliest, contents, doc_ids)
+    segments, repeated = segments.append_column("reach", pa.array(reach)), doc_ids > earliest[contents]
+    return segments.filter((reach >= 0) & ~repeated), segments.filter((reach >= 0) & repeated)
