@@ -2,16 +2,25 @@
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-# A space ahead of a byte that cannot begin white space in UTF-8. Word-splitting tokenizers never look across it.
-_WORD_BORDER = re.compile(rb" (?=[\x21-\xc1\xc3-\xe0\xe4-\xff])")
-_PROBE = " It's a  probe,\n\n of 12 345 Words:  naïve ΟΔΟΣ \u0301語 '' . end  "
+from cardmill.llm.arrays import binary_array, binary_parts, bounds_of
+from cardmill.llm.texts import chunks
+
+# The bytes with which white space can begin in UTF-8.
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_PROBE = " It's a  probe,\n\n of 12 345 CamelCase.\nWords:  naïve ΟΔΟΣ \u0301語 '' . end  "
+# The code points of the Latin, Greek and Cyrillic alphabets.
+_ALPHABETS = [*range(0x250), *range(0x386, 0x530)]
+_CHUNK_BYTES = 2**22
 _REMEMBERED_WORDS = 2**20
 _LONGEST_REMEMBERED = 40
 
@@ -36,27 +45,40 @@ class Encoder:
         self._definition, self._special_as_text = Path(path).read_text(encoding="utf-8"), special_as_text
         tokenizer, self.end_id = self._load(), end_id
         self.dtype = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4")
-        self._end, self._words = np.array([end_id], self.dtype).tobytes(), _WordIds(tokenizer, self.dtype)
-        if self.encode(_PROBE.encode())[:-1].tobytes() != self._words.of(_PROBE):
+        self._end, self._words = np.array([end_id], self.dtype), _WordIds(tokenizer, self.dtype)
+        if self.encode([_PROBE.encode()])[0][:-1].tobytes() != self._words.of(_PROBE):
             raise ValueError(f"{path} does not encode words independently of each other")
 
     def __getstate__(self) -> dict:
         return {**vars(self), "_words": None}
 
-    def encode(self, text: bytes) -> np.ndarray:
-        """The ids of a whole text, without added special tokens, followed by the end id."""
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of whole texts, without added special tokens, each followed by the end id.
+
+        Texts are cut ahead of every space that no white space follows, and each distinct word is looked up once.
+        """
         if self._words is None:
             self._words = _WordIds(self._load(), self.dtype)
-        first, *rest = _WORD_BORDER.split(text)
-        parts = [self._words.of(first.decode(errors="replace")), *map(self._words.__getitem__, rest), self._end]
-        return np.frombuffer(b"".join(parts), self.dtype)
+        data, text_bounds = np.frombuffer(b"".join([*texts, b"\0"]), np.uint8), bounds_of([len(text) for text in texts])
+        is_border = data == ord(" ")
+        spaces = np.flatnonzero(is_border)
+        is_border[spaces[_MAY_BEGIN_SPACE[data[spaces + 1]]]] = is_border[text_bounds - 1] = False
+        is_border[text_bounds] = True
+        borders = np.flatnonzero(is_border)
+
+        words = binary_array(data, np.diff(borders)).dictionary_encode()
+        known = [self._words[word] for word in words.dictionary.to_numpy(zero_copy_only=False)]
+        packed, sizes = binary_parts(pa.array(known, pa.large_binary()).take(words.indices))
+        id_bounds = bounds_of(sizes)[np.searchsorted(borders, text_bounds)]
+        return [np.append(packed[start:end].view(self.dtype), self._end) for start, end in pairwise(id_bounds)]
 
     def pieces(self, docs: Iterable[tuple[int | None, bytes]], max_length: int) -> Iterator[Piece]:
         """Each document whole if it fits, else in pieces of ``max_length`` ids and a rest. No id is lost."""
-        for doc_id, text in docs:
-            ids = self.encode(text)
-            for piece, start in enumerate(range(0, len(ids), max_length)):
-                yield Piece(doc_id, piece, start, ids[start : start + max_length])
+        for rows in chunks(docs, lambda row: 64 + len(row[1]), _CHUNK_BYTES):
+            doc_ids, texts = zip(*rows, strict=True)
+            for doc_id, ids in zip(doc_ids, self.encode(texts), strict=True):
+                for piece, start in enumerate(range(0, len(ids), max_length)):
+                    yield Piece(doc_id, piece, start, ids[start : start + max_length])
 
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -84,20 +106,41 @@ def _tokenizer_file(name: str, folder: str | None) -> str:
 
 
 class _WordIds(dict):
-    """The packed ids of words that follow a space. When full, it forgets the words met last, which are the rarest."""
+    """The packed ids of words. When full, it forgets the words met last, which are the rarest.
+
+    The tokenizer's normalising and splitting take far longer than its merges. So a new word of plain letters is spelt
+    for its model directly, as it spells each letter alone, and signs or a line break after it are looked up apart.
+    """
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
         super().__init__()
-        self._tokenizer, self._dtype = tokenizer, dtype
+        self._tokenizer, self._merge, self._type_code = tokenizer, tokenizer.model.tokenize, dtype.char
+        alone = {letter: self._split(letter) for letter in filter(str.isalpha, map(chr, _ALPHABETS))}
+        letters = {letter: parts[0] for letter, parts in alone.items() if len(parts) == 1}
+        self._spelling = str.maketrans({**letters, " ": self._split(" a")[0].removesuffix("a")})
+        letter = f"[{''.join(letters)}]"
+        self._find_head = re.compile(rf"( ?{letter}++)(?![^\0-\x7f])|[.,]?\n(?={letter})").match
 
     def of(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self._dtype).tobytes()
+        return array(self._type_code, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if len(word) > _LONGEST_REMEMBERED:
+            return self.of(text)
+        if not (head := self._find_head(text)):
+            ids = self.of(text)
+        elif head[1] == text:
+            ids = array(self._type_code, [token.id for token in self._merge(text.translate(self._spelling))]).tobytes()
+        else:
+            ids = self[head[0].encode()] + self[text[head.end() :].encode()]
         if len(self) >= _REMEMBERED_WORDS:
             for _ in range(_REMEMBERED_WORDS // 8):
                 self.popitem()
-        ids = self.of(" " + word.decode(errors="replace"))
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
+        self[word] = ids
         return ids
+
+    def _split(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter else [text]

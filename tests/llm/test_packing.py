@@ -54,8 +54,15 @@ def plain_pieces(ids_of, capacity: int) -> list[tuple]:
 @settings(deadline=None, max_examples=400)
 @given(parts=st.lists(st.sampled_from([*TRICKY, "<|endoftext|>"]) | st.text(max_size=2), max_size=12))
 def test_remembering_words_changes_no_id(encoders, word_ids, byte_ids, parts):
-    for text in ("".join(parts), " ".join(parts)):
-        assert [encoder.encode(text.encode()).tolist() for encoder in encoders] == [word_ids(text), byte_ids(text)]
+    texts = ["".join(parts), " ".join(parts), *parts]
+    for encoder, plain_ids in zip(encoders, (word_ids, byte_ids), strict=True):
+        encoded = encoder.encode([text.encode() for text in texts])
+        assert [ids.tolist() for ids in encoded] == [plain_ids(text) for text in texts]
+
+
+def test_every_letter_of_the_common_alphabets_is_encoded_alike_inside_a_word(encoders, word_ids, byte_ids):
+    text = " ".join(f"{letter}A{letter}{letter}." for letter in map(chr, range(0x21, 0x600)))
+    assert [encoder.encode([text.encode()])[0].tolist() for encoder in encoders] == [word_ids(text), byte_ids(text)]
 
 
 def test_a_tokenizer_that_looks_across_words_is_refused(tmp_path):
@@ -122,7 +129,8 @@ def test_matrix_files_decode_to_the_texts_and_mark_every_border(spark, encoders,
     segments = read_token_matrices(spark, str(folder)).toArrow().sort_by("piece").to_pylist()
     plain = tokenizer("byte_bpe_50k")
     for doc_id, pieces in grouped(segments, lambda row: row["doc_id"]).items():
-        assert plain.decode([token for piece in pieces for token in piece["ids"]][:-1]) == (mixed_corpus()[doc_id] or "")
+        *ids, _ = (token for piece in pieces for token in piece["ids"])
+        assert plain.decode(ids) == (mixed_corpus()[doc_id] or "")
 
     for matrix, pieces in grouped(segments, lambda row: row["matrix"]).items():
         ids, borders, resets = (
