@@ -78,7 +78,7 @@ class Sharding:
     def receive(self, blocks: Iterable[bytes], batch_bytes: int) -> Iterator[pa.RecordBatch]:
         """Inside a task, turn blocks back into batches of records."""
         for parts in chunks((unpack(block, self.schema) for block in blocks), attrgetter("nbytes"), batch_bytes):
-            yield pa.concat_batches(parts)
+            yield _drained(parts)
 
     def _range_widths(self) -> list[int]:
         widths = [1]
@@ -94,20 +94,32 @@ class Sharding:
 
     def _split(self, records: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
         for parts in chunks(filter(len, records), attrgetter("nbytes"), _BUFFER_BYTES):
-            buffered = pa.concat_batches(parts)
-            parts.clear()
-            ranges = buffered["shard"].to_numpy() // width
-            order = np.argsort(ranges, kind="stable")
-            firsts = np.flatnonzero(begins_run(ranges[order]))
-            blocks = [pack(buffered.take(members)) for members in np.split(order, firsts[1:])]
-            routes = ranges[order[firsts]] * width + [zlib.crc32(block) % width for block in blocks]
-            yield pa.record_batch({"route": routes.astype(np.int32), "block": blocks})
+            yield _blocks_by_range(_drained(parts), width)
 
     def _split_again(self, batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(batch_rows(batches), itemgetter(0)):
             yield from self._split((unpack(block, self.schema) for _, block in rows), width)
 
 
+def _drained(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Move the parts into one batch, and hand their memory back to the system, which Arrow would keep for itself."""
+    pa.default_memory_pool().release_unused()
+    whole = pa.concat_batches(parts)
+    parts.clear()
+    pa.default_memory_pool().release_unused()
+    return whole
+
+
+def _blocks_by_range(records: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """A block for every range of ``width`` shards, routed to any one shard of that range."""
+    ranges = records["shard"].to_numpy() // width
+    order = np.argsort(ranges, kind="stable")
+    firsts = np.flatnonzero(begins_run(ranges[order]))
+    blocks = [pack(records.take(members)) for members in np.split(order, firsts[1:])]
+    routes = ranges[order[firsts]] * width + [zlib.crc32(block) % width for block in blocks]
+    return pa.record_batch({"route": routes.astype(np.int32), "block": blocks})
+
+
 def finish_phase(rows: DataFrame) -> DataFrame:
     """Keep a phase's result as a table in shared storage, and give back the disk that its shuffles took."""
     settings = rows.sparkSession.conf

@@ -33,8 +33,8 @@ from cardmill.llm.texts import (
 from cardmill.sources.folders import find_files
 
 MATCH_LENGTH = 50
-SHARD_BYTES = 2**23
-BATCH_BYTES = 2**23
+SHARD_BYTES = 2**22
+BATCH_BYTES = 2**22
 
 _FINDING_TYPES = {
     **dict.fromkeys(["doc_id", "start", "end"], pa.int64()),

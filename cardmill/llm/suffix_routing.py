@@ -20,7 +20,7 @@ from cardmill.llm.texts import batch_rows, chunks
 
 _BUCKETS_PER_SHARD = 64
 _STEP_BYTES = 2**16
-_COMBINE_BYTES = 2**23
+_COMBINE_BYTES = 2**22
 _TALLY_BUCKETS = 2**19
 _POSITION = np.uint64(2**20 - 1)
 
