@@ -1,11 +1,13 @@
 """Format pairs of a chosen and a rejected conversation for preference training, with Spark's own functions only."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.operators.grouping import join_lookup
+from cardmill.workspace import scratch_table
 
 TURNS_PER_ROW = 512
 
@@ -71,14 +73,14 @@ def format_preferences(
         table.select("conv_id", part.alias("part"), F.lit(side).alias("side"), message.alias("message"))
         for side, table in zip(_SIDES, (chosen, rejected), strict=True)
     )
-    messages_of = {side: F.collect_set(F.when(F.col("side") == side, F.col("message"))) for side in _SIDES}
-    parts = first.union(second).groupBy("conv_id", "part")
-    parts = parts.agg(*(F.sort_array(messages).alias(side) for side, messages in messages_of.items()))
-
-    agreement = F.array_append(F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other)), False)
-    parts = parts.withColumn("n_agreeing", (F.array_position(agreement, False) - 1).cast("int"))
+    messages = first.union(second)
+    # Nearly all pairs fit one row and are settled there. Only the others need a second shuffle, to find their fork.
+    long_pairs = scratch_table(messages.where("part > 0").select("conv_id").distinct())
+    short, long = (_parts(join_lookup(messages, long_pairs, ["conv_id"], how)) for how in ("left_anti", "left_semi"))
+    verdicts = long.groupBy("conv_id").agg(*_verdict(template, F.min, F.max))
+    parts = short.select("*", *_verdict(template)).unionByName(join_lookup(long, verdicts, ["conv_id"]))
     shared = F.when(F.col("part") > F.col("fork.part"), 0).otherwise(F.col("n_agreeing"))
-    parts = join_lookup(parts, _verdicts(parts, template), ["conv_id"]).withColumn("n_prompt_turns", shared)
+    parts = parts.withColumn("n_prompt_turns", shared)
 
     completions = {side: F.slice(side, F.col("n_prompt_turns") + 1, F.size(side)) for side in _SIDES}
     return parts.select(
@@ -92,21 +94,36 @@ def format_preferences(
     )
 
 
-def _verdicts(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per pair, its ``status`` and its ``fork``, the place of the first message in which the two sides differ."""
+def _parts(messages: DataFrame) -> DataFrame:
+    """Per pair and part, the messages of each side in order, and how many of them agree from the start."""
+    of_side = {side: F.collect_set(F.when(F.col("side") == side, F.col("message"))) for side in _SIDES}
+    parts = messages.groupBy("conv_id", "part").agg(*(F.sort_array(of_side[side]).alias(side) for side in _SIDES))
+    agreement = F.array_append(F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other)), False)
+    return parts.withColumn("n_agreeing", (F.array_position(agreement, False) - 1).cast("int"))
+
+
+def _verdict(
+    template: ChatTemplate,
+    earliest: Callable[[Column], Column] = lambda only: only,
+    latest: Callable[[Column], Column] = lambda only: only,
+) -> tuple[Column, Column]:
+    """A pair's ``status`` and its ``fork``, the place of the first message in which the two sides differ.
+
+    ``earliest`` and ``latest`` combine the places of a pair that has several parts.
+    """
 
     def place(index: Column) -> Column:
         return F.when(index.isNotNull(), F.struct("part", index.alias("index")))
 
     def last_trained(side: str) -> Column:
         indexes = F.transform(side, lambda message, index: F.when(message["role"].isin(*template.trained_roles), index))
-        return F.max(place(F.array_max(indexes)))
+        return latest(place(F.array_max(indexes)))
 
-    fork = F.min(place(F.when(F.col("chosen") != F.col("rejected"), F.col("n_agreeing"))))
+    fork = earliest(place(F.when(F.col("chosen") != F.col("rejected"), F.col("n_agreeing"))))
     status = (
         F.when(fork.isNull(), "identical")
-        .when(fork == F.min(place(F.lit(0))), "no_prompt")
+        .when(fork == earliest(place(F.lit(0))), "no_prompt")
         .when((last_trained("chosen") >= fork) & (last_trained("rejected") >= fork), "ok")
         .otherwise("no_reply")
     )
-    return parts.groupBy("conv_id").agg(fork.alias("fork"), status.alias("status"))
+    return fork.alias("fork"), status.alias("status")
