@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.operators.grouping import join_lookup
+from cardmill.operators.sequences import number_within
 from cardmill.workspace import scratch_table
 
 TURNS_PER_ROW = 512
 
 _SIDES = ("chosen", "rejected")
+_MESSAGE = ("turn", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -53,32 +55,32 @@ def format_preferences(
     """Render the turns that two conversations begin with once, as ``prompt``, and the rest of each as a completion.
 
     Both tables have ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Conversations are paired
-    by id, and two messages agree if their turn, role and text do. A result row has ``conv_id``, ``part``,
+    by id and ordered by turn, and two messages agree if their role and text do. A result row has ``conv_id``, ``part``,
     ``n_prompt_turns``, ``prompt``, ``chosen``, ``rejected``, ``chosen_mask`` and ``rejected_mask`` (code points of the
     completion, ends exclusive), and the pair's ``status``: ``ok``, ``identical``, ``no_prompt`` if they differ from the
     first message on, or ``no_reply`` if a completion has nothing to train on. No pair is dropped.
 
-    So that no conversation has to fit one task, turns from ``turns_per_row`` on continue in rows with ``part`` 1, 2,
+    So that no conversation has to fit one task, messages beyond ``turns_per_row`` continue in rows with ``part`` 1, 2,
     and so on. The parts' strings, joined in that order, are the whole prompt and completions.
 
     Repeated rows count once, and different messages of one turn are ordered by role and text. A null turn comes first,
     a null role is ``unknown``, a null text is empty, and rows without an id form one conversation. A conversation
     that one table lacks is empty there.
     """
-    message = F.struct(
-        "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    )
-    part = F.greatest(F.expr(f"turn div {turns_per_row:d}"), F.lit(0))
-    first, second = (
-        table.select("conv_id", part.alias("part"), F.lit(side).alias("side"), message.alias("message"))
-        for side, table in zip(_SIDES, (chosen, rejected), strict=True)
-    )
-    messages = first.union(second)
-    # Nearly all pairs fit one row and are settled there. Only the others need a second shuffle, to find their fork.
-    long_pairs = scratch_table(messages.where("part > 0").select("conv_id").distinct())
-    short, long = (_parts(join_lookup(messages, long_pairs, ["conv_id"], how)) for how in ("left_anti", "left_semi"))
-    verdicts = long.groupBy("conv_id").agg(*_verdict(template, F.min, F.max))
-    parts = short.select("*", *_verdict(template)).unionByName(join_lookup(long, verdicts, ["conv_id"]))
+    message = "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    messages = chosen.select("conv_id", F.lit("chosen").alias("side"), *message)
+    messages = messages.union(rejected.select("conv_id", F.lit("rejected"), *message))
+    lengths = messages.groupBy("conv_id", "side").count()
+    long_pairs = scratch_table(lengths.where(F.col("count") > turns_per_row).select("conv_id"))
+
+    # Nearly all pairs fit one row and are settled there. Only the others need numbering, and a join to find their fork.
+    short, long = (join_lookup(messages, long_pairs, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    parts = _parts(short.withColumn("part", F.lit(0).cast("long"))).select("*", *_verdict(template))
+    if not long_pairs.isEmpty():
+        numbered = number_within(long.distinct(), ["conv_id", "side"], _MESSAGE, "place")
+        split = _parts(numbered.withColumn("part", F.expr(f"(place - 1) div {turns_per_row:d}")))
+        verdicts = split.groupBy("conv_id").agg(*_verdict(template, F.min, F.max))
+        parts = parts.unionByName(join_lookup(split, verdicts, ["conv_id"]))
     shared = F.when(F.col("part") > F.col("fork.part"), 0).otherwise(F.col("n_agreeing"))
     parts = parts.withColumn("n_prompt_turns", shared)
 
@@ -96,9 +98,13 @@ def format_preferences(
 
 def _parts(messages: DataFrame) -> DataFrame:
     """Per pair and part, the messages of each side in order, and how many of them agree from the start."""
-    of_side = {side: F.collect_set(F.when(F.col("side") == side, F.col("message"))) for side in _SIDES}
+
+    def agree(one: Column, other: Column) -> Column:
+        return one["role"].eqNullSafe(other["role"]) & one["text"].eqNullSafe(other["text"])
+
+    of_side = {side: F.collect_set(F.when(F.col("side") == side, F.struct(*_MESSAGE))) for side in _SIDES}
     parts = messages.groupBy("conv_id", "part").agg(*(F.sort_array(of_side[side]).alias(side) for side in _SIDES))
-    agreement = F.array_append(F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other)), False)
+    agreement = F.array_append(F.zip_with(*_SIDES, agree), False)
     return parts.withColumn("n_agreeing", (F.array_position(agreement, False) - 1).cast("int"))
 
 
@@ -119,7 +125,8 @@ def _verdict(
         indexes = F.transform(side, lambda message, index: F.when(message["role"].isin(*template.trained_roles), index))
         return latest(place(F.array_max(indexes)))
 
-    fork = earliest(place(F.when(F.col("chosen") != F.col("rejected"), F.col("n_agreeing"))))
+    n_agreeing = F.col("n_agreeing")
+    fork = earliest(place(F.when(n_agreeing < F.greatest(*map(F.size, _SIDES)), n_agreeing)))
     status = (
         F.when(fork.isNull(), "identical")
         .when(fork == earliest(place(F.lit(0))), "no_prompt")
