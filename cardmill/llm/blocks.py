@@ -8,7 +8,8 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby
+from math import ceil
 from operator import attrgetter, itemgetter
 
 import numpy as np
@@ -81,10 +82,10 @@ class Sharding:
             yield _drained(parts)
 
     def _range_widths(self) -> list[int]:
-        widths = [1]
-        while widths[0] * self.fan_out < self.n_shards:
-            widths.insert(0, widths[0] * self.fan_out)
-        return widths
+        """How many shards a block may span at each hop, for as few hops as possible with equal fan-outs."""
+        n_hops = next(n_hops for n_hops in count(1) if self.fan_out**n_hops >= self.n_shards)
+        ways = ceil(self.n_shards ** (1 / n_hops))
+        return [ways**hop for hop in reversed(range(n_hops))]
 
     def _shuffle(self, blocks: DataFrame) -> DataFrame:
         spark = blocks.sparkSession

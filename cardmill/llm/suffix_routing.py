@@ -4,9 +4,9 @@ A window goes where its *anchor* sends it, the short substring of it with the le
 share their anchor, so they travel together as one segment.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from operator import attrgetter
 
 import numpy as np
@@ -21,7 +21,7 @@ from cardmill.llm.texts import batch_rows, chunks
 _BUCKETS_PER_SHARD = 64
 _STEP_BYTES = 2**16
 _COMBINE_BYTES = 2**22
-_TALLY_BUCKETS = 2**19
+_STEPS_PER_LIMIT = 128
 _POSITION = np.uint64(2**20 - 1)
 
 
@@ -44,11 +44,13 @@ class Routing:
     def balanced_for(self, texts: DataFrame, bucket_bytes: int) -> "Routing":
         """Weigh the buckets over all texts, and mark as crowded those with more than ``bucket_bytes`` of segments.
 
-        With one shard's share of the text as the limit, there are at most a fixed number of them per shard.
+        With one shard's share of the text as the limit, there are at most a fixed number of them per shard. The
+        weights are rough, but they only decide where windows meet, and never what is removed.
         """
         routing = replace(self, crowded=())
         for _ in range(2):
-            loads = texts.mapInArrow(routing._weigh, "bucket long, n_bytes long").groupBy("bucket")
+            weigh = partial(routing._weigh, step=max(bucket_bytes // _STEPS_PER_LIMIT, 1))
+            loads = texts.mapInArrow(weigh, "bucket long, n_bytes long").groupBy("bucket")
             crowded = loads.agg(F.sum("n_bytes").alias("n_bytes")).where(F.col("n_bytes") > bucket_bytes).collect()
             if not crowded:
                 break
@@ -70,19 +72,15 @@ class Routing:
         for parts in chunks(cuts, attrgetter("nbytes"), _COMBINE_BYTES):
             yield _combine(pa.concat_batches(parts), self.match_length)
 
-    def _weigh(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def loads(segments: pa.RecordBatch) -> dict[int, int]:
+    def _weigh(self, batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
+        """Book every ``step`` bytes of segments to the bucket in which they end, so the tally stays small."""
+        n_bytes_before = 0
+        for segments, _ in self.segments(batches):
             newest = segments["tier"].to_numpy() == len(self.crowded)
-            buckets, members = np.unique(segments["bucket"].to_numpy()[newest], return_inverse=True)
-            n_bytes = np.bincount(members, binary_parts(segments["text"])[1][newest]).astype(np.int64)
-            return dict(zip(buckets.tolist(), n_bytes.tolist(), strict=True))
-
-        for parts in chunks((loads(segments) for segments, _ in self.segments(batches)), len, _TALLY_BUCKETS):
-            total = Counter()
-            for part in parts:
-                total.update(part)
-            if total:
-                yield pa.record_batch({"bucket": list(total), "n_bytes": list(total.values())})
+            bounds = n_bytes_before + bounds_of(binary_parts(segments["text"])[1][newest])
+            booked, n_bytes_before = np.diff(bounds // step) * step, bounds[-1]
+            loads = pa.record_batch({"bucket": segments["bucket"].filter(newest), "n_bytes": booked})
+            yield loads.filter(booked > 0)
 
     def _cut(self, pieces: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         doc_ids, offsets, texts = zip(*pieces, strict=True)
