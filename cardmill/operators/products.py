@@ -23,11 +23,13 @@ ACCESSORIES = r"adapter|bag|battery|board|charger|dock|hinges?|keyboard cover|sl
 BUNDLING_WORDS = r"with|without|no|new|and|[+&]|good|great|bad|weak|dead|missing"
 BUNDLING_SUFFIXES = r"included|life|health|holds"
 
-# A word belongs to model names if, on average, this share of the offers of the same series and code use it too.
+# A use of a word before a code scores the share of that series and code's offers that use it too, and any other use
+# scores nothing. A word with this average belongs to model names.
 MIN_AGREEMENT = 0.25
 # A word names a variant, as in "x1 yoga", if this share of its uses directly follow a code.
 MIN_VARIANT_SHARE = 0.8
 
+_SHORTEST_MISSPELT = 5
 _OTHER_THINGS = "|".join([OTHER_NUMBERS, PROCESSORS, MEASURES, COMPONENTS, LAPTOP_WORDS, FILLER_WORDS])
 _BORDER = rf"(?<![\p{{L}}\p{{N}}'-])(?:{_OTHER_THINGS})(?![\p{{L}}\p{{N}}])|[^\p{{L}}\p{{N}}' -]"
 _NUMBERED = r"[\p{L}-]*+[0-9][\p{L}0-9-]*+"
@@ -41,7 +43,7 @@ def with_models(offers: DataFrame) -> DataFrame:
     Sizes, processors, the words of the offer's own ``cpu`` and the like are taken out of the title. The first run of
     numbered words that is left is the model's code. Which of the words around it are brand, series or variant is
     learnt from all offers together. Order, hyphens and spacing do not matter, and an offer that leaves out the brand
-    gets the fullest well-attested name that contains its words.
+    or a letter gets the fullest well-attested name that contains its words.
     """
     mentions = scratch_table(_with_mentions(offers))
     spelling = ["before", "code", "after"]
@@ -86,13 +88,15 @@ def _name_words(mentions: DataFrame) -> DataFrame:
     coded = coded.withColumn("code", F.translate("code", " -", ""))
     uses = coded.select(*family, F.explode("before").alias("word")).groupBy(*family, "word").count()
     sizes = coded.groupBy(family).agg(F.count("*").alias("n_offers"))
-    agreement = F.sum(F.col("count") * F.col("count") / F.col("n_offers")) / F.sum("count")
-    agreed = join_lookup(uses, sizes, family).groupBy("word").agg((agreement >= MIN_AGREEMENT).alias("is_name"))
+    agreement = (F.col("count") * F.col("count") / F.col("n_offers")).alias("agreement")
+    before_code = join_lookup(uses, sizes, family).select("word", agreement)
 
-    follows_code = F.get("after", 0).eqNullSafe(F.col("word")).cast("int")
-    anywhere = mentions.withColumn("word", F.explode("all_words")).groupBy("word")
-    variants = anywhere.agg((F.avg(follows_code) >= MIN_VARIANT_SHARE).alias("is_name"))
-    return agreed.union(variants).where("is_name").select("word").distinct()
+    anywhere = mentions.select(F.explode("all_words").alias("word"), F.get("after", 0).alias("after_code"))
+    evidence = anywhere.unionByName(before_code, allowMissingColumns=True).groupBy("word")
+    n_uses = F.count_if(F.col("agreement").isNull())
+    is_agreed = F.sum("agreement") >= MIN_AGREEMENT * n_uses
+    is_variant = F.count_if(F.col("after_code") == F.col("word")) >= MIN_VARIANT_SHARE * n_uses
+    return evidence.agg((is_agreed | is_variant).alias("is_name")).where("is_name").select("word")
 
 
 def _fullest_names(named: DataFrame) -> DataFrame:
@@ -109,11 +113,17 @@ def _fullest_names(named: DataFrame) -> DataFrame:
     initials = F.array_distinct(F.transform("words", lambda word: F.left(word, F.lit(2))))
     weight = (F.log2("count") + 2 * F.size("words")).alias("weight")
     fuller = names.select("bare_code", F.explode(initials).alias("initials"), "model", weight)
-    run_together = F.translate("model", " ", "")
+    run_together, its_words = F.translate("model", " ", ""), _words(F.col("model"))
+
+    def is_in_model(word: Column) -> Column:
+        longer = F.filter(its_words, lambda other: F.length(other) > F.length(word))
+        lost_a_letter = F.exists(longer, lambda other: F.levenshtein(other, word) == 1)
+        return run_together.contains(word) | ((F.length(word) >= _SHORTEST_MISSPELT) & lost_a_letter)
+
     asking = names.select("bare_code", "words", initials[0].alias("initials"))
     return (
         join_lookup(asking, fuller, ["bare_code", "initials"])
-        .where(F.forall("words", lambda word: run_together.contains(word)))
+        .where(F.forall("words", is_in_model))
         .groupBy("bare_code", "words")
         .agg(F.max_by("model", F.struct("weight", "model")).alias("model"))
     )

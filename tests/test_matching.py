@@ -138,12 +138,17 @@ def test_groups_agree_with_the_models_that_people_identified(spark, samples_dir)
     labelled = with_models(items.select("name", "is_laptop", "held_out", F.expr("array(brand, series, code) AS label")))
     rows = [row for row in labelled.where("held_out AND is_laptop").collect() if None not in row.label]
 
+    def bare(name):
+        return name.lower().replace(" ", "").replace("-", "")
+
     def n_pairs(keys):
         return sum(size * (size - 1) for size in Counter(keys).values())
 
     n_right = n_pairs((row.model, *row.label) for row in rows if row.model)
-    assert n_right / n_pairs(row.model for row in rows if row.model) > 0.9
-    assert n_right / n_pairs(tuple(row.label) for row in rows) > 0.85
+    assert n_right / n_pairs(row.model for row in rows if row.model) > 0.95
+    assert n_right / n_pairs(tuple(row.label) for row in rows) > 0.93
+    spelt_alike = [bare(row.model or "") == bare("".join(row.label)) for row in rows]
+    assert sum(spelt_alike) > 0.9 * len(rows)
 
 
 def test_accessories_are_told_apart_as_people_do(spark, sample_dir):
