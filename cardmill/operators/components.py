@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.operators.grouping import join_lookup
-from cardmill.workspace import scratch_table
+from cardmill.workspace import LoopTable, scratch_table
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -22,10 +22,11 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     the same is then done to that much smaller graph. Roots are drawn by hash, which shrinks chains of any length
     by a constant share per pass, and ranges of (a, b) spread even a hub's edges over many tasks.
     """
-    levels = []
+    levels, open_ties = [], LoopTable()
     while True:
         chosen, ties = _merge_level(edges, len(levels), edges_per_chunk)
         levels.append(chosen)
+        ties = open_ties.replace(ties)
         if ties.isEmpty():
             break
         both_ways = ties.toDF("a", "b").unionByName(ties.toDF("b", "a"))
@@ -51,7 +52,7 @@ def _merge_level(edges: DataFrame, level: int, edges_per_chunk: int) -> tuple[Da
     local = scratch_table(drawn.mapInArrow(merge, f"node {node_type}, root {node_type}"))
     chosen = local.groupBy("node").agg(F.min_by("root", F.struct(draw("root"), "root")).alias("component"))
     ties = join_lookup(local, chosen, ["node"]).where(F.col("root") != F.col("component"))
-    return chosen, scratch_table(ties.select("root", "component").distinct())
+    return chosen, ties.select("root", "component").distinct()
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch], edges_per_chunk: int) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardmill.operators.grouping import join_lookup
 from cardmill.sources.schemas import PAGE_KEY
-from cardmill.workspace import materialize, scratch_table
+from cardmill.workspace import LoopTable, materialize
 
 _STRETCH = ["crawl_id", "head"]
 
@@ -74,6 +74,7 @@ def _walk(exits: DataFrame) -> DataFrame:
     hop. A pass that reaches no new stretch shows that all paths have ended or closed their loop.
     """
     state = exits.withColumn("hop", F.when(F.col("head") == 1, F.lit(0).cast("long")))
+    passes = LoopTable()
     while True:
         arrivals = (
             state.where(F.col("hop").isNotNull() & F.col("target").isNotNull())
@@ -86,7 +87,7 @@ def _walk(exits: DataFrame) -> DataFrame:
             F.col("target").alias("next_target"),
             F.col("length").alias("next_length"),
         )
-        state = scratch_table(
+        state = passes.replace(
             join_lookup(state.join(arrivals, _STRETCH, "left"), onward, ["crawl_id", "target"], "left").select(
                 *_STRETCH,
                 F.col("next_target").alias("target"),

@@ -71,7 +71,22 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     a checkpoint passes on a size estimate, which joins would multiply with every pass. The table's folder, which is
     new and this call's own, is removed when the application ends.
     """
-    path = output_folder(rows.sparkSession, None, "scratch")
-    rows.write.parquet(path)
-    remove_own_folder(rows.sparkSession, path, at_exit=True)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return LoopTable().replace(rows)
+
+
+class LoopTable:
+    """A scratch table that each pass of a loop replaces, so the loop never takes more room than two passes do."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write the rows, which may come from the previous version, and then remove that version for good."""
+        spark = rows.sparkSession
+        folder = output_folder(spark, None, "scratch")
+        rows.write.parquet(folder)
+        remove_own_folder(spark, folder, at_exit=True)
+        if self._folder:
+            remove_own_folder(spark, self._folder)
+        self._folder = folder
+        return spark.read.schema(rows.schema).parquet(folder)

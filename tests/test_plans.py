@@ -7,9 +7,10 @@ import pytest
 from cardmill.operators.cleaning import clean_names
 from cardmill.operators.grouping import drop_copies
 from cardmill.plans.catalog import JOBS
+from cardmill.sources.folders import exists
 from cardmill.sources.schemas import CARD_KEY
 from cardmill.sources.tables import read_table
-from cardmill.workspace import materialize, scratch_table, shared_folder
+from cardmill.workspace import LoopTable, materialize, scratch_table, shared_folder
 from tests.support import assert_same_rows, plan_of
 
 
@@ -70,3 +71,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_loop_keeps_only_its_newest_pass(spark):
+    passes, bystander = LoopTable(), scratch_table(spark.range(2))
+    first = passes.replace(spark.range(3))
+    first_files = first.inputFiles()
+    second = passes.replace(first.selectExpr("id * 2 AS id"))
+    assert first_files and not any(exists(spark, file) for file in first_files)
+    assert sorted(row.id for row in second.collect()) == [0, 2, 4] and bystander.count() == 2
