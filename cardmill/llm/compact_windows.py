@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from cardmill.llm.arrays import begins_run, mix
+from cardmill.llm.arrays import begins_run, mix, unroll
 from cardmill.llm.texts import Words
 
 _LOW_HALF = np.uint64(2**32 - 1)
@@ -68,7 +68,7 @@ def signed_regions(words: Words, rules: PassageRules) -> Iterator[tuple[np.ndarr
     if not long_enough.any():
         return
     lefts, rights = words.first[:-1][long_enough], words.first[1:][long_enough] - rules.shingle_words + 1
-    tokens = mix(*np.lib.stride_tricks.sliding_window_view(words.hashes(), rules.shingle_words).T)
+    tokens = _tokens(words, rules)
     multipliers = mix(np.arange(1, rules.n_bands * rules.hashes_per_band + 1, dtype=np.uint64)) | 1
 
     for band in multipliers.reshape(rules.n_bands, -1):
@@ -86,6 +86,28 @@ def signed_regions(words: Words, rules: PassageRules) -> Iterator[tuple[np.ndarr
         yield signatures[fresh], firsts, lasts + rules.min_words - 1
 
 
+def unshared_regions(
+    words: Words, firsts: np.ndarray, ends: np.ndarray, others: Words, rules: PassageRules
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``signed_regions``, for every token of a stretch ``firsts[i] .. ends[i]`` that text ``i`` of others lacks.
+
+    The token itself is the signature, and its region is that of all shortest passages that hold it.
+    """
+
+    def keyed(tokens: np.ndarray, lefts: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = n_words - rules.shingle_words + 1
+        places = unroll(lefts, counts)
+        return places, mix(tokens[places], np.repeat(np.arange(len(counts), dtype=np.uint64), counts))
+
+    tokens = _tokens(words, rules)
+    places, keys = keyed(tokens, firsts, ends - firsts)
+    other_keys = np.sort(keyed(_tokens(others, rules), others.first[:-1], others.counts)[1])
+    places = np.unique(places[other_keys[np.searchsorted(other_keys, keys) % len(other_keys)] != keys])
+    owners = words.text_of(places)
+    region_firsts = np.maximum(places - rules.min_tokens + 1, words.first[owners])
+    return tokens[places], region_firsts, np.minimum(places + rules.min_words, words.first[owners + 1]) - 1
+
+
 def similar_passages(
     own_words: Sequence[bytes], other_words: Sequence[bytes], rules: PassageRules
 ) -> Iterator[tuple[int, int, int, int, float]]:
@@ -118,6 +140,10 @@ def similar_passages(
             pending += [(ours, theirs[:their_cut]), (ours, theirs[their_cut:])]
 
 
+def _tokens(words: Words, rules: PassageRules) -> np.ndarray:
+    return mix(*np.lib.stride_tricks.sliding_window_view(words.hashes(), rules.shingle_words).T)
+
+
 def _shingles(words: Sequence[bytes], length: int) -> Iterator[tuple[bytes, ...]]:
     return zip(*(words[offset:] for offset in range(length)), strict=False)
 

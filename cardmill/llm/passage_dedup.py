@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cardmill.llm.arrays import begins_run, union_spans
+from cardmill.llm.arrays import begins_run, lists_by_owner, union_spans
 from cardmill.llm.blocks import BLOCKS, Sharding, finish_phase
-from cardmill.llm.compact_windows import PassageRules, signed_regions, similar_passages
+from cardmill.llm.compact_windows import PassageRules, signed_regions, similar_passages, unshared_regions
 from cardmill.llm.texts import (
     SPACED_LOWER,
     Words,
@@ -45,7 +45,7 @@ _REGIONS = pa.schema(
 _SHARED_REGIONS = "role byte, signature long, doc_id long, start int, length int"
 _ELECTION_BYTES = 2**24
 _PASSAGE = "struct<start: long, end: long, source_id: long, source_start: long, source_end: long, similarity: double>"
-_VERDICTS = f"passages array<{_PASSAGE}>, untouched array<struct<signature: long, start: int, length: int>>"
+_VERDICTS = f"passages array<{_PASSAGE}>, leftovers array<struct<signature: long, start: int, length: int>>"
 _REMAINDER = f"""
     n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>, passages array<{_PASSAGE}>,
     kept_text string"""
@@ -58,8 +58,9 @@ def remove_similar_passages(
 
     Words are split at ASCII white space and compared with A-Z lower-cased. All passages of all documents get
     min-hash signatures. Every region that shares one is verified against the earliest region that has it, so a passage
-    with a million copies costs a million comparisons. Regions that fail may still repeat each other. Their passages
-    are therefore matched once more, word for word, so that no exact repeat hides behind a mere look-alike.
+    with a million copies costs a million comparisons. Two regions may resemble each other more than that earliest one.
+    So that no repeat hides behind such a look-alike, they are matched once more: by every shingle that it lacks, and
+    word for word where nothing was cut.
 
     Adds ``n_words``, ``n_removed`` (words), the maximal ``removed_spans``, the verified ``passages`` with their sources
     and exact similarities, and ``kept_text``. Positions are UTF-8 bytes, ends exclusive. Passages are judged on the
@@ -78,9 +79,9 @@ def remove_similar_passages(
     judged = with_findings(docs.select("doc_id", "text"), candidates, partial(_judge, rules=rules), _VERDICTS, "inner")
     verdicts = finish_phase(judged.drop("text"))
 
-    untouched = verdicts.select("doc_id", F.inline("untouched"))
-    earliest = untouched.groupBy("signature").agg(F.min(F.struct("doc_id", "start", "length")).alias("first"))
-    repeats = _candidates(untouched, earliest.select("signature", "first.*"), texts)
+    leftovers = verdicts.select("doc_id", F.inline("leftovers"))
+    earliest = leftovers.groupBy("signature").agg(F.min(F.struct("doc_id", "start", "length")).alias("first"))
+    repeats = _candidates(leftovers, earliest.select("signature", "first.*"), texts)
     verified = verdicts.select("doc_id", F.explode("passages").alias("finding"))
     findings = verified.unionByName(repeats, allowMissingColumns=True)
     cut = with_findings(docs, findings, partial(_cut, rules=rules), _REMAINDER)
@@ -179,8 +180,12 @@ def _passages(text: bytes, findings: Sequence[dict], rules: PassageRules) -> tup
 
 
 def _judge(texts: Sequence[bytes], candidates: Sequence[list[dict]], rules: PassageRules) -> Iterator[tuple]:
-    """Per text: its verified passages, and the shortest passages of its candidates that none of those touches."""
+    """Per text: its verified passages, and the regions to match once more.
+
+    These are the shortest passages of its candidates that no verified one touches, and what ``_unexplained`` gives.
+    """
     words = Words(texts, SPACED_LOWER)
+    unexplained = _unexplained(texts, words, candidates, rules)
     for text_no, (text, own) in enumerate(zip(texts, candidates, strict=True)):
         passages, cut_starts, cut_ends = _passages(text, own, rules)
         firsts = np.arange(words.first[text_no], words.first[text_no + 1] - rules.min_words + 1)
@@ -191,7 +196,28 @@ def _judge(texts: Sequence[bytes], candidates: Sequence[list[dict]], rules: Pass
         is_touched = np.searchsorted(cut_starts, ends) > np.searchsorted(cut_ends, starts, side="right")
         left = is_tried & ~is_touched
         signatures = [xxh64_intdigest(phrase) >> 1 for phrase in words.phrases(firsts[left], rules.min_words)]
-        yield passages, list(zip(signatures, starts[left].tolist(), (ends - starts)[left].tolist(), strict=True))
+        untouched = zip(signatures, starts[left].tolist(), (ends - starts)[left].tolist(), strict=True)
+        yield passages, [*untouched, *unexplained[text_no]]
+
+
+def _unexplained(
+    texts: Sequence[bytes], words: Words, candidates: Sequence[list[dict]], rules: PassageRules
+) -> list[list[tuple]]:
+    """Per text, the signed regions around those shingles of its candidates that their excerpts lack."""
+    inexact = [
+        (origin + found["start"], origin + found["end"], found["excerpt"])
+        for text, origin, own in zip(texts, words.text_starts[:-1], candidates, strict=True)
+        for found in own
+        if text[found["start"] : found["end"]] != found["excerpt"]
+    ]
+    if not inexact:
+        return [[] for _ in texts]
+    *edges, excerpts = zip(*inexact, strict=True)
+    stretches, others = np.searchsorted(words.starts, edges), Words(excerpts, SPACED_LOWER)
+    signatures, firsts, lasts = unshared_regions(words, *stretches, others, rules)
+    owners, starts = words.text_of(firsts), words.starts[firsts]
+    columns = signatures.view(np.int64), starts - words.text_starts[owners], words.ends[lasts] - starts
+    return lists_by_owner(owners, list(zip(*(column.tolist() for column in columns), strict=True)), len(texts))
 
 
 def _cut(texts: Sequence[bytes], findings: Sequence[list[dict] | None], rules: PassageRules) -> Iterator[tuple]:

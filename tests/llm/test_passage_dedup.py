@@ -86,3 +86,20 @@ def test_an_exact_repeat_is_found_behind_earlier_look_alikes(spark):
             texts[10 * no + copy_no] = " ".join([f"before{no}-{copy_no}", *passage[:n_words], f"after{no}-{copy_no}"])
     result = by_id(remove_similar_passages(documents(spark, texts)))
     assert [result[doc_id]["n_removed"] for doc_id in texts] == [0, 0, 0, 0, 50] * 30
+
+
+def test_a_near_repeat_is_found_behind_an_earlier_look_alike(spark):
+    """Every pair that is found alone must also be found when an earlier text has most of its shingles."""
+    pairs, look_alikes = {}, {}
+    for no in range(150):
+        passage = prose(("hidden", no), 52)
+        look_alikes[no] = f"{' '.join(passage.split()[:46])} {prose(('other', no), 20)}"
+        pairs[1000 + no], pairs[2000 + no] = passage, edited(passage, 52, no)
+
+    def found(texts: dict) -> set[int]:
+        result = by_id(remove_similar_passages(documents(spark, texts)))
+        return {doc_id for doc_id, row in result.items() if row["n_removed"]}
+
+    alone = found(pairs)
+    assert len(alone) > 135 and min(alone) >= 2000
+    assert found(pairs | look_alikes) == alone
