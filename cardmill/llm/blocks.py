@@ -8,17 +8,18 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, groupby
+from itertools import count
 from math import ceil
-from operator import attrgetter, itemgetter
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardmill.llm.arrays import begins_run, binary_array, binary_parts
-from cardmill.llm.texts import batch_rows, chunks
+from cardmill.llm.texts import chunks, python_rows
 from cardmill.workspace import scratch_table
 
 BLOCKS = "route int, block binary"
@@ -56,12 +57,14 @@ class Sharding:
     """The way of records with a ``shard`` column from ``0`` to ``n_shards`` to the tasks that own those shards.
 
     A task splits its records ``fan_out`` ways at most, because smaller blocks would not compress. With more shards
-    than that, records first go to ranges of shards, each spread over many tasks, and are split again there.
+    than that, a block serves a bundle of up to ``largest_bundle`` shards, and the task that owns the bundle splits it
+    again, without another shuffle. With still more, records first go to ranges of bundles, each spread over many tasks.
     """
 
     schema: pa.Schema
     n_shards: int
     fan_out: int = 4096
+    largest_bundle: int = 64
 
     def send(self, records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Inside a task, turn records into rows of ``BLOCKS``."""
@@ -72,9 +75,11 @@ class Sharding:
 
         ``residents`` are further rows with a ``route`` and no block. They arrive ahead of that shard's blocks.
         """
-        for width in self._range_widths()[1:]:
+        widths = self._range_widths()
+        for width in widths[1:]:
             blocks = self._shuffle(blocks).mapInArrow(partial(self._split_again, width=width), BLOCKS)
-        return self._shuffle(blocks if residents is None else blocks.unionByName(residents, allowMissingColumns=True))
+        rows = self._shuffle(blocks if residents is None else blocks.unionByName(residents, allowMissingColumns=True))
+        return rows if widths[-1] == 1 else _by_route(rows.mapInArrow(partial(self._split_again, width=1), rows.schema))
 
     def receive(self, blocks: Iterable[bytes], batch_bytes: int) -> Iterator[pa.RecordBatch]:
         """Inside a task, turn blocks back into batches of records."""
@@ -82,24 +87,34 @@ class Sharding:
             yield _drained(parts)
 
     def _range_widths(self) -> list[int]:
-        """How many shards a block may span at each hop, for as few hops as possible with equal fan-outs."""
-        n_hops = next(n_hops for n_hops in count(1) if self.fan_out**n_hops >= self.n_shards)
-        ways = ceil(self.n_shards ** (1 / n_hops))
-        return [ways**hop for hop in reversed(range(n_hops))]
+        """How many shards a block may span in each of as few shuffles as possible. The last width is a bundle's."""
+        n_hops = next(n_hops for n_hops in count(1) if self.fan_out**n_hops * self.largest_bundle >= self.n_shards)
+        bundle = ceil(self.n_shards / self.fan_out**n_hops)
+        ways = ceil(ceil(self.n_shards / bundle) ** (1 / n_hops))
+        return [bundle * ways**hop for hop in reversed(range(n_hops))]
 
     def _shuffle(self, blocks: DataFrame) -> DataFrame:
-        spark = blocks.sparkSession
+        spark, bundle = blocks.sparkSession, self._range_widths()[-1]
         n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        dealt = blocks.repartitionById(min(n_tasks, self.n_shards), "route")
-        return dealt.sortWithinPartitions("route", dealt["block"].isNotNull())
+        bundle_no = F.expr(f"int(route div {bundle:d})")
+        return _by_route(blocks.repartitionById(min(n_tasks, ceil(self.n_shards / bundle)), bundle_no))
 
     def _split(self, records: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
         for parts in chunks(filter(len, records), attrgetter("nbytes"), _BUFFER_BYTES):
             yield _blocks_by_range(_drained(parts), width)
 
     def _split_again(self, batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-        for _, rows in groupby(batch_rows(batches), itemgetter(0)):
-            yield from self._split((unpack(block, self.schema) for _, block in rows), width)
+        """Turn blocks into narrower ones, and pass residents on as they are."""
+        for batch in batches:
+            yield batch.filter(batch["block"].is_null())
+            records = (unpack(block, self.schema) for (block,) in python_rows([batch["block"].drop_null()]))
+            for blocks in self._split(records, width):
+                blanks = [pa.nulls(len(blocks), column.type) for column in batch.columns[blocks.num_columns :]]
+                yield pa.record_batch([*blocks.columns, *blanks], schema=batch.schema)
+
+
+def _by_route(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions("route", F.col("block").isNotNull())
 
 
 def _drained(parts: list[pa.RecordBatch]) -> pa.RecordBatch:

@@ -1,8 +1,11 @@
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cardmill.llm.blocks import BLOCKS, Sharding, pack, unpack
+from tests.support import plan_of
 
 SCHEMA = pa.schema({"shard": pa.int32(), "text": pa.large_binary(), "number": pa.int64()})
 
@@ -13,12 +16,22 @@ def test_blocks_round_trip(rows):
     assert unpack(pack(records), SCHEMA).equals(records)
 
 
-def test_records_reach_their_shards_over_several_hops(spark):
-    sharding, numbers = Sharding(SCHEMA, n_shards=23, fan_out=3), range(2000)
+@pytest.mark.parametrize(("largest_bundle", "n_shuffles"), [(1, 3), (3, 2), (8, 1)])
+def test_records_reach_their_shards_behind_the_residents(spark, largest_bundle, n_shuffles):
+    sharding, numbers = Sharding(SCHEMA, n_shards=23, fan_out=3, largest_bundle=largest_bundle), range(2000)
     records = pa.record_batch([[no % 23 for no in numbers], [b"%d" % no for no in numbers], numbers], SCHEMA)
     sent = [blocks for start in range(0, 2000, 100) for blocks in sharding.send([records.slice(start, 100)])]
-    arrived = []
-    for route, block in sharding.deliver(spark.createDataFrame(pa.Table.from_batches(sent), BLOCKS)).collect():
-        assert set(unpack(block, SCHEMA)["shard"].to_pylist()) == {route}
-        arrived.append(unpack(block, SCHEMA))
+    residents = spark.range(23).selectExpr("int(id) AS route", "string(id) AS name")
+    delivered = sharding.deliver(spark.createDataFrame(pa.Table.from_batches(sent), BLOCKS), residents)
+    assert plan_of(delivered).count("shufflepartitionidpassthrough") == n_shuffles
+
+    arrived, homes = [], []
+    for route, block, name, task in delivered.withColumn("task", F.spark_partition_id()).collect():
+        if block is None:
+            homes.append((int(name), task))
+        else:
+            arrived.append(unpack(block, SCHEMA))
+            assert set(arrived[-1]["shard"].to_pylist()) == {route}
+        assert homes[-1] == (route, task)
+    assert sorted(route for route, _ in homes) == list(range(23))
     assert pa.concat_batches(arrived).sort_by("number").equals(records)
