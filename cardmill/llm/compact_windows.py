@@ -6,6 +6,8 @@ A *token* is a shingle of words. For one hash function, a node of the Cartesian
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
+from operator import sub
 
 import numpy as np
 
@@ -116,15 +118,15 @@ def similar_passages(
     Both are trimmed to their outermost common shingles. If they are then not similar enough, the one with the widest
     gap between common shingles is split there, and both parts are tried. An exact repeat is never split.
     """
-    numbers = {}
+    numbers, unused = {}, count()
     own, other = (
-        [numbers.setdefault(shingle, len(numbers)) for shingle in _shingles(words, rules.shingle_words)]
+        list(map(numbers.setdefault, _shingles(words, rules.shingle_words), unused))
         for words in (own_words, other_words)
     )
     pending = [(range(len(own)), range(len(other)))]
     while pending:
         ours, theirs = pending.pop()
-        common = {own[at] for at in ours}.intersection(other[at] for at in theirs)
+        common = {own[at] for at in ours} & {other[at] for at in theirs}
         ours, theirs = [at for at in ours if own[at] in common], [at for at in theirs if other[at] in common]
         if not common or min(ours[-1] - ours[0], theirs[-1] - theirs[0]) + 1 < rules.min_tokens:
             continue
@@ -150,6 +152,7 @@ def _shingles(words: Sequence[bytes], length: int) -> Iterator[tuple[bytes, ...]
 
 def _widest_gap(positions: list[int]) -> tuple[int, int]:
     """The width of the widest gap and the number of positions before it. Of equal gaps, the middle one counts."""
-    gaps = np.diff(positions)
-    widest = np.flatnonzero(gaps == gaps.max())
-    return gaps.max(), widest[len(widest) // 2] + 1
+    gaps = list(map(sub, positions[1:], positions))
+    width = max(gaps)
+    widest = [n_before for n_before, gap in enumerate(gaps, 1) if gap == width]
+    return width, widest[len(widest) // 2]
