@@ -11,7 +11,7 @@ from operator import sub
 
 import numpy as np
 
-from cardmill.llm.arrays import begins_run, mix, unroll
+from cardmill.llm.arrays import begins_run, bounds_of, mix, unroll
 from cardmill.llm.texts import Words
 
 _LOW_HALF = np.uint64(2**32 - 1)
@@ -70,7 +70,7 @@ def signed_regions(words: Words, rules: PassageRules) -> Iterator[tuple[np.ndarr
     if not long_enough.any():
         return
     lefts, rights = words.first[:-1][long_enough], words.first[1:][long_enough] - rules.shingle_words + 1
-    tokens = _tokens(words, rules)
+    tokens = tokens_of(words, rules)
     multipliers = mix(np.arange(1, rules.n_bands * rules.hashes_per_band + 1, dtype=np.uint64)) | 1
 
     for band in multipliers.reshape(rules.n_bands, -1):
@@ -101,13 +101,60 @@ def unshared_regions(
         places = unroll(lefts, counts)
         return places, mix(tokens[places], np.repeat(np.arange(len(counts), dtype=np.uint64), counts))
 
-    tokens = _tokens(words, rules)
+    tokens = tokens_of(words, rules)
     places, keys = keyed(tokens, firsts, ends - firsts)
-    other_keys = np.sort(keyed(_tokens(others, rules), others.first[:-1], others.counts)[1])
+    other_keys = np.sort(keyed(tokens_of(others, rules), others.first[:-1], others.counts)[1])
     places = np.unique(places[other_keys[np.searchsorted(other_keys, keys) % len(other_keys)] != keys])
+    return tokens[places], *regions_around(words, places, rules)
+
+
+def regions_around(words: Words, places: np.ndarray, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
+    """For the token at each place, the first and last word of all shortest passages that hold it."""
     owners = words.text_of(places)
-    region_firsts = np.maximum(places - rules.min_tokens + 1, words.first[owners])
-    return tokens[places], region_firsts, np.minimum(places + rules.min_words, words.first[owners + 1]) - 1
+    firsts = np.maximum(places - rules.min_tokens + 1, words.first[owners])
+    return firsts, np.minimum(places + rules.min_words, words.first[owners + 1]) - 1
+
+
+def may_cut_more(
+    firsts: np.ndarray, lasts: np.ndarray, n_held: np.ndarray, is_kept: np.ndarray, rules: PassageRules
+) -> np.ndarray:
+    """Whether sources that hold a region's tokens only from ``firsts`` to ``lasts`` could cut a word that is kept.
+
+    ``n_held`` counts the region's tokens that a source holds or that repeat an earlier one. No source is ruled out
+    wrongly: a passage begins and ends with common tokens, and has ``min_similarity`` of its distinct ones in common.
+    """
+    possible = (lasts - firsts + 1 >= rules.min_tokens) & (n_held / rules.min_tokens >= rules.min_similarity)
+    n_kept = bounds_of(is_kept)
+    possible[possible] = n_kept[lasts[possible] + rules.shingle_words] > n_kept[firsts[possible]]
+    return possible
+
+
+class TokenIndex:
+    """Which of some texts hold each token."""
+
+    def __init__(self, words: Words, rules: PassageRules):
+        places = unroll(words.first[:-1], words.counts - rules.shingle_words + 1)
+        tokens, holders = tokens_of(words, rules)[places], words.text_of(places)
+        order = np.argsort(tokens, kind="stable")
+        order = order[begins_run(tokens[order], holders[order])]
+        self._tokens, self._holders, self._n_texts = tokens[order], holders[order], len(words.counts)
+
+    def overlaps(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text, what ``may_cut_more`` needs to know of it as a source for a region with these tokens."""
+        lows, highs = (np.searchsorted(self._tokens, tokens, side=side) for side in ("left", "right"))
+        holders, places = self._holders[unroll(lows, highs - lows)], np.repeat(np.arange(len(tokens)), highs - lows)
+        firsts, lasts = np.full(self._n_texts, len(tokens)), np.full(self._n_texts, -1)
+        np.minimum.at(firsts, holders, places)
+        np.maximum.at(lasts, holders, places)
+        repeats = is_repeat(tokens)
+        return firsts, lasts, np.bincount(holders[~repeats[places]], minlength=self._n_texts) + repeats.sum()
+
+
+def is_repeat(tokens: np.ndarray) -> np.ndarray:
+    """Whether each token equals an earlier one."""
+    repeats = np.ones(len(tokens), dtype=bool)
+    repeats[np.unique(tokens, return_index=True)[1]] = False
+    return repeats
 
 
 def similar_passages(
@@ -142,7 +189,7 @@ def similar_passages(
             pending += [(ours, theirs[:their_cut]), (ours, theirs[their_cut:])]
 
 
-def _tokens(words: Words, rules: PassageRules) -> np.ndarray:
+def tokens_of(words: Words, rules: PassageRules) -> np.ndarray:
     return mix(*np.lib.stride_tricks.sliding_window_view(words.hashes(), rules.shingle_words).T)
 
 

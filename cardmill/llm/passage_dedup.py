@@ -8,22 +8,35 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cardmill.llm.arrays import begins_run, lists_by_owner, union_spans
+from cardmill.llm.arrays import begins_run, bounds_of, lists_by_owner, union_spans, unroll
 from cardmill.llm.blocks import BLOCKS, Sharding, finish_phase
-from cardmill.llm.compact_windows import PassageRules, signed_regions, similar_passages, unshared_regions
+from cardmill.llm.compact_windows import (
+    PassageRules,
+    TokenIndex,
+    is_repeat,
+    may_cut_more,
+    regions_around,
+    signed_regions,
+    similar_passages,
+    tokens_of,
+    unshared_regions,
+)
 from cardmill.llm.texts import (
     SPACED_LOWER,
     Words,
+    arrow_schema,
     batch_rows,
     chunks,
     identified_texts,
     one_row_per_id,
+    text_bytes,
     total_bytes,
     with_findings,
+    with_text_columns,
     without_spans,
 )
 from cardmill.operators.grouping import join_lookup
@@ -45,7 +58,15 @@ _REGIONS = pa.schema(
 _SHARED_REGIONS = "role byte, signature long, doc_id long, start int, length int"
 _ELECTION_BYTES = 2**24
 _PASSAGE = "struct<start: long, end: long, source_id: long, source_start: long, source_end: long, similarity: double>"
-_VERDICTS = f"passages array<{_PASSAGE}>, leftovers array<struct<signature: long, start: int, length: int>>"
+_VERDICTS = f"""
+    passages array<{_PASSAGE}>, tried array<struct<start: long, end: long>>,
+    leftovers array<struct<signature: long, start: int, length: int>>,
+    offered struct<signature: array<long>, start: array<int>, length: array<int>>"""
+_SECOND_VERDICTS = f"""
+    passages array<{_PASSAGE}>,
+    unsettled array<struct<signature: long, start: int, excerpt: binary, is_kept: binary>>"""
+_MATCHES = f"doc_id long, finding {_PASSAGE}"
+_SOURCES_PER_SLICE = 2048
 _REMAINDER = f"""
     n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>, passages array<{_PASSAGE}>,
     kept_text string"""
@@ -57,10 +78,10 @@ def remove_similar_passages(
     """Cut out of every document the passages that are near duplicates of one in a document with a smaller id.
 
     Words are split at ASCII white space and compared with A-Z lower-cased. All passages of all documents get
-    min-hash signatures. Every region that shares one is verified against the earliest region that has it, so a passage
-    with a million copies costs a million comparisons. Two regions may resemble each other more than that earliest one.
-    So that no repeat hides behind such a look-alike, they are matched once more: by every shingle that it lacks, and
-    word for word where nothing was cut.
+    min-hash signatures. Every region that shares one is verified against the earliest region that has it, and then
+    against the earliest holders of what that one lacks, so a passage with a million copies costs a few million
+    comparisons. A region that could still lose a word then meets all earlier regions with its signature, so no repeat
+    hides behind look-alikes, however many there are.
 
     Adds ``n_words``, ``n_removed`` (words), the maximal ``removed_spans``, the verified ``passages`` with their sources
     and exact similarities, and ``kept_text``. Positions are UTF-8 bytes, ends exclusive. Passages are judged on the
@@ -75,15 +96,12 @@ def remove_similar_passages(
     sharding = Sharding(_REGIONS, n_shards)
     blocks = texts.mapInArrow(lambda batches: sharding.send(_regions(batches, rules, n_shards)), BLOCKS)
     shared = finish_phase(sharding.deliver(blocks).mapInArrow(partial(_find_shared, sharding), _SHARED_REGIONS))
-    candidates = _candidates(*(shared.where(F.col("role") == role) for role in (_FOLLOWING, _LEADING)), texts)
-    judged = with_findings(docs.select("doc_id", "text"), candidates, partial(_judge, rules=rules), _VERDICTS, "inner")
-    verdicts = finish_phase(judged.drop("text"))
-
-    leftovers = verdicts.select("doc_id", F.inline("leftovers"))
-    earliest = leftovers.groupBy("signature").agg(F.min(F.struct("doc_id", "start", "length")).alias("first"))
-    repeats = _candidates(leftovers, earliest.select("signature", "first.*"), texts)
-    verified = verdicts.select("doc_id", F.explode("passages").alias("finding"))
-    findings = verified.unionByName(repeats, allowMissingColumns=True)
+    followers, leaders = (shared.where(F.col("role") == role) for role in (_FOLLOWING, _LEADING))
+    verdicts = _match_leaders(followers, leaders, texts, rules)
+    second_verdicts = _match_leftovers(verdicts, followers, rules)
+    findings = _match_buckets(second_verdicts.select("doc_id", F.inline("unsettled")), shared, verdicts, rules)
+    for judged in (verdicts, second_verdicts):
+        findings = findings.unionByName(judged.select("doc_id", F.explode("passages").alias("finding")))
     cut = with_findings(docs, findings, partial(_cut, rules=rules), _REMAINDER)
     return cut.withColumn("kept_text", F.coalesce("kept_text", "text"))
 
@@ -125,12 +143,78 @@ def _find_shared(sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> Itera
         yield held.filter(held["role"].to_numpy() == _LEADING).drop_columns("shard")
 
 
-def _candidates(followers: DataFrame, leaders: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per ``doc_id``, each stretch that shares signatures with an earlier document, with the excerpt to compare."""
+def _match_leaders(followers: DataFrame, leaders: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The documents that share a signature, each with its text and the ``_VERDICTS`` of ``_judge``."""
+    stretches = finish_phase(_chain(_links(followers, leaders).where(F.col("source_id") < F.col("doc_id"))))
+    sources = stretches.select("source_id", "source_start", "source_end").toDF("doc_id", "start", "end")
+    offers = sources.distinct().select("doc_id", F.struct("start", "end").alias("finding"))
+    findings = _candidates(stretches, texts).unionByName(offers, allowMissingColumns=True)
+    docs = texts.withColumn("text", F.col("text").cast("string"))
+    judged = with_findings(docs, findings, partial(_judge, rules=rules), _VERDICTS, "inner")
+    return finish_phase(judged.withColumn("text", text_bytes()))
+
+
+def _match_leftovers(verdicts: DataFrame, followers: DataFrame, rules: PassageRules) -> DataFrame:
+    """Verify the leftovers against their earliest holders. Per ``doc_id``, the ``_SECOND_VERDICTS`` of ``_rejudge``."""
+
+    def lies_in(spans: str) -> Column:
+        start, end = F.col("start"), F.col("start") + F.col("length")
+        return F.exists(spans, lambda span: (span["start"] <= start) & (end <= span["end"]))
+
+    leftovers = verdicts.select("doc_id", F.inline("leftovers"))
+    region = "signature", "start", "length"
+    holders = leftovers.union(verdicts.select("doc_id", "offered.*").select("doc_id", F.inline(F.arrays_zip(*region))))
+    earliest = holders.groupBy("signature").agg(F.min(F.struct("doc_id", "start", "length")).alias("first"))
+    links = _links(leftovers, earliest.select("signature", "first.*")).where(F.col("source_id") < F.col("doc_id"))
+    repeats = _candidates(finish_phase(_chain(links)), verdicts.select("doc_id", "text"))
+
+    spans = verdicts.select("doc_id", "tried", "passages")
+    uncut = followers.join(spans, "doc_id").where(lies_in("tried") & ~lies_in("passages"))
+    regions = uncut.groupBy("doc_id").agg(F.collect_list(F.struct(*region)).alias("regions"))
+    candidates = repeats.groupBy("doc_id").agg(F.collect_list("finding").alias("candidates"))
+    asking = verdicts.join(regions.join(candidates, "doc_id", "outer"), "doc_id")
+    known = map(F.col, ["passages", "candidates", "leftovers.signature", "regions"])
+    judged = with_text_columns(asking, partial(_rejudge, rules=rules), _SECOND_VERDICTS, *known)
+    return finish_phase(judged.select("doc_id", "passages", "unsettled"))
+
+
+def _match_buckets(unsettled: DataFrame, shared: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The ``_MATCHES`` of unsettled regions among all regions with their signatures.
+
+    Equal sources are folded into the earliest. A crowded bucket is dealt out in slices, and a region visits them all.
+    """
+    members = join_lookup(shared, unsettled.select("signature").distinct(), ["signature"], "left_semi")
+    regions = members.groupBy("doc_id").agg(F.collect_list(F.struct("signature", "start", "length")).alias("regions"))
+    excerpts = F.transform(
+        "regions", lambda it: it.withField("excerpt", F.substring("text", it["start"] + 1, it["length"]))
+    )
+    copies = regions.join(texts, "doc_id").select("doc_id", F.inline(excerpts)).groupBy("signature", "excerpt")
+    folded = copies.agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    sources = finish_phase(folded.select("signature", "first.*", "excerpt"))
+
+    sizes = sources.groupBy("signature").agg(F.ceil(F.count("*") / _SOURCES_PER_SLICE).alias("n_slices"))
+    rows = join_lookup(sources.unionByName(unsettled, allowMissingColumns=True), sizes, ["signature"])
+    is_source, n_slices = F.col("is_kept").isNull(), F.col("n_slices")
+    slices = F.when(is_source, F.array(F.pmod(F.xxhash64("excerpt"), n_slices)))
+    slice_no = F.explode(slices.otherwise(F.sequence(F.lit(0), n_slices - 1))).alias("slice_no")
+    dealt = rows.select("signature", slice_no, "doc_id", "start", "excerpt", "is_kept")
+    in_order = "signature", "slice_no", ~is_source, "doc_id", "start"
+    dealt = dealt.repartition("signature", "slice_no").sortWithinPartitions(*in_order)
+    matches = dealt.mapInArrow(partial(_search_slices, rules=rules, schema=arrow_schema(_MATCHES)), _MATCHES)
+    earliest = matches.groupBy("doc_id", "finding.start", "finding.end").agg(F.min("finding").alias("finding"))
+    return finish_phase(earliest.select("doc_id", "finding"))
+
+
+def _links(followers: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each follower's region, with that of its signature's leader as source."""
     region = "signature", "doc_id", "start", (F.col("start") + F.col("length")).alias("end")
     sources = leaders.select(*region).toDF("signature", "source_id", "source_start", "source_end")
-    links = join_lookup(followers.select(*region), sources, ["signature"]).where(F.col("source_id") < F.col("doc_id"))
-    stretches = finish_phase(_chain(links)).join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
+    return join_lookup(followers.select(*region), sources, ["signature"])
+
+
+def _candidates(stretches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per ``doc_id``, each stretch that shares signatures with an earlier document, with the excerpt to compare."""
+    stretches = stretches.join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
     excerpt = F.substring("text", F.col("source_start") + 1, F.col("source_end") - F.col("source_start"))
     finding = F.struct("start", "end", "source_id", "source_start", "source_end", excerpt.alias("excerpt"))
     return stretches.select("doc_id", finding.alias("finding"))
@@ -171,22 +255,28 @@ def _passages(text: bytes, findings: Sequence[dict], rules: PassageRules) -> tup
     """The passages among a text's findings, verified now if they come with an excerpt, and the spans they cover."""
     passages = set()
     for finding in findings:
-        if finding["excerpt"] is None:
-            passages.add(tuple(value for name, value in finding.items() if name != "excerpt"))
+        if "excerpt" not in finding:
+            passages.add(tuple(finding.values()))
         else:
             passages.update(_verify(text, finding, rules))
     spans = np.array([passage[:2] for passage in passages], dtype=np.int64).reshape(-1, 2)
     return sorted(passages), *union_spans(*spans.T)
 
 
-def _judge(texts: Sequence[bytes], candidates: Sequence[list[dict]], rules: PassageRules) -> Iterator[tuple]:
-    """Per text: its verified passages, and the regions to match once more.
+def _judge(texts: Sequence[bytes], findings: Sequence[list[dict]], rules: PassageRules) -> Iterator[tuple]:
+    """Per text: its verified passages, the spans of its candidates, the regions to match once more, and its offers.
 
-    These are the shortest passages of its candidates that no verified one touches, and what ``_unexplained`` gives.
+    To match are the shortest passages of its candidates that no verified one touches, and what ``_unexplained`` gives.
+    Findings without an excerpt only offer their shingles as sources. So every shingle of a region that shares a
+    signature is named by the earliest document that has it in such a region.
     """
     words = Words(texts, SPACED_LOWER)
-    unexplained = _unexplained(texts, words, candidates, rules)
+    candidates = [[found for found in own if found["excerpt"] is not None] for own in findings]
+    unexplained, offered = _unexplained(texts, words, candidates, rules), list(_offered(words, findings, rules))
     for text_no, (text, own) in enumerate(zip(texts, candidates, strict=True)):
+        if not own:
+            yield [], [], [], offered[text_no]
+            continue
         passages, cut_starts, cut_ends = _passages(text, own, rules)
         firsts = np.arange(words.first[text_no], words.first[text_no + 1] - rules.min_words + 1)
         origin = words.text_starts[text_no]
@@ -197,7 +287,20 @@ def _judge(texts: Sequence[bytes], candidates: Sequence[list[dict]], rules: Pass
         left = is_tried & ~is_touched
         signatures = [xxh64_intdigest(phrase) >> 1 for phrase in words.phrases(firsts[left], rules.min_words)]
         untouched = zip(signatures, starts[left].tolist(), (ends - starts)[left].tolist(), strict=True)
-        yield passages, [*untouched, *unexplained[text_no]]
+        tried = list(zip(tried_starts, tried_ends, strict=True))
+        yield passages, tried, [*untouched, *unexplained[text_no]], offered[text_no]
+
+
+def _offered(words: Words, findings: Sequence[list[dict]], rules: PassageRules) -> Iterator[tuple]:
+    """Per text, the columns of the signed regions around all shingles of its findings without an excerpt."""
+    tokens = tokens_of(words, rules).view(np.int64)
+    for origin, own in zip(words.text_starts[:-1], findings, strict=True):
+        spans = np.array([(found["start"], found["end"]) for found in own if found["excerpt"] is None], np.int64)
+        lefts, rights = np.searchsorted(words.starts, union_spans(*spans.reshape(-1, 2).T + origin))
+        places = unroll(lefts, rights - lefts - rules.shingle_words + 1)
+        firsts, lasts = regions_around(words, places, rules)
+        starts, ends = words.starts[firsts], words.ends[lasts]
+        yield tokens[places], (starts - origin).astype(np.int32), (ends - starts).astype(np.int32)
 
 
 def _unexplained(
@@ -220,6 +323,79 @@ def _unexplained(
     return lists_by_owner(owners, list(zip(*(column.tolist() for column in columns), strict=True)), len(texts))
 
 
+def _rejudge(texts: Sequence[bytes], *known: Sequence[list | None], rules: PassageRules) -> Iterator[tuple]:
+    """Per text: the passages among its second candidates, and the regions in which a source could still cut more.
+
+    A leftover that no excerpt holds is new with this text, so no earlier member of any bucket has it.
+    """
+    for text, verified, candidates, leftovers, regions in zip(texts, *known, strict=True):
+        passages = _passages(text, candidates, rules)[0] if candidates else []
+        if not regions:
+            yield passages, []
+            continue
+        words = Words([text, *(found["excerpt"] for found in candidates or [])], SPACED_LOWER)
+        tokens, n_words = tokens_of(words, rules).view(np.int64), words.counts[0]
+        own, word_starts = tokens[: n_words - rules.shingle_words + 1], words.starts[:n_words] - words.text_starts[0]
+        theirs = tokens[unroll(words.first[1:-1], words.counts[1:] - rules.shingle_words + 1)]
+        is_new = _is_among(own, np.array(leftovers, np.int64))
+        is_new[is_new] = ~_is_among(own[is_new], theirs)
+        is_held, is_kept = ~is_new, np.ones(n_words, dtype=bool)
+        is_held[is_new] = is_repeat(own[is_new])
+        for span in [*map(itemgetter("start", "end"), verified), *map(itemgetter(0, 1), passages)]:
+            is_kept[slice(*np.searchsorted(word_starts, span))] = False
+
+        signatures, starts, lengths = np.array([tuple(region.values()) for region in regions]).T
+        lefts, rights = np.searchsorted(word_starts, [starts, starts + lengths])
+        token_rights, n_held = rights - rules.shingle_words + 1, bounds_of(is_held)
+        old = np.concatenate([[-1], np.flatnonzero(~is_new), [len(own)]])
+        firsts, lasts = old[np.searchsorted(old, lefts)], old[np.searchsorted(old, token_rights) - 1]
+        is_open = may_cut_more(firsts, lasts, n_held[token_rights] - n_held[lefts], is_kept, rules)
+        columns = np.column_stack([signatures, starts, starts + lengths, lefts, rights])
+        unsettled = [
+            (signature, start, text[start:end], is_kept[left:right].tobytes())
+            for signature, start, end, left, right in columns[is_open].tolist()
+        ]
+        yield passages, unsettled
+
+
+def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    others = np.sort(others)
+    return np.searchsorted(others, values) < np.searchsorted(others, values, side="right")
+
+
+def _search_slices(
+    batches: Iterator[pa.RecordBatch], rules: PassageRules, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    slices = groupby(batch_rows(batches), itemgetter(0, 1))
+    matches = (match for _, rows in slices for match in _search_slice((row[2:] for row in rows), rules))
+    for part in chunks(matches, len, 2**14):
+        yield pa.RecordBatch.from_struct_array(pa.array(part, pa.struct(schema)))
+
+
+def _search_slice(rows: Iterator[tuple], rules: PassageRules) -> Iterator[tuple]:
+    """Verify each region against the sources that come before it, earliest first, until none could cut more."""
+    sources, index = [], None
+    for doc_id, start, excerpt, kept in rows:
+        if kept is None:
+            sources.append({"source_id": doc_id, "source_start": start, "excerpt": excerpt})
+            continue
+        if not sources:
+            return
+        index = index or TokenIndex(Words([source["excerpt"] for source in sources], SPACED_LOWER), rules)
+        words, is_kept = Words([excerpt], SPACED_LOWER), np.frombuffer(kept, bool).copy()
+        firsts, lasts, n_held = index.overlaps(tokens_of(words, rules))
+        for no in np.flatnonzero(may_cut_more(firsts, lasts, n_held, is_kept, rules)):
+            if sources[no]["source_id"] >= doc_id or not is_kept.any():
+                break
+            if not is_kept[firsts[no] : lasts[no] + rules.shingle_words].any():
+                continue
+            for left, right, *source in _verify(excerpt, {"start": 0, "end": len(excerpt), **sources[no]}, rules):
+                covered = is_kept[slice(*np.searchsorted(words.starts - words.text_starts[0], [left, right]))]
+                if covered.any():
+                    covered[:] = False
+                    yield doc_id, (start + left, start + right, *source)
+
+
 def _cut(texts: Sequence[bytes], findings: Sequence[list[dict] | None], rules: PassageRules) -> Iterator[tuple]:
     for text, n_words, own in zip(texts, Words(texts, SPACED_LOWER).counts, findings, strict=True):
         if not own:

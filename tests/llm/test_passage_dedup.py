@@ -1,10 +1,12 @@
 import random
+from collections import defaultdict
 
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cardmill.llm.compact_windows import PassageRules, compact_windows, signed_regions
+from cardmill.llm import passage_dedup
+from cardmill.llm.compact_windows import PassageRules, compact_windows, signed_regions, similar_passages
 from cardmill.llm.passage_dedup import remove_similar_passages
 from cardmill.llm.reports import similar_passage_report
 from cardmill.llm.texts import SPACED_LOWER, Words
@@ -103,3 +105,43 @@ def test_a_near_repeat_is_found_behind_an_earlier_look_alike(spark):
     alone = found(pairs)
     assert len(alone) > 135 and min(alone) >= 2000
     assert found(pairs | look_alikes) == alone
+
+
+def template_family(n_texts: int) -> dict[int, str]:
+    """Made-up form letters of 60 words with six slots. The last ones come in pairs that differ in one other word."""
+    rng, template, texts = random.Random(5), prose("template", 60).split(), []
+    while len(texts) < n_texts:
+        words = [f"slot{no}-{rng.randrange(10)}" if no % 10 == 5 else word for no, word in enumerate(template)]
+        texts.append(" ".join(words))
+        if len(texts) > n_texts - 200:
+            words[rng.choice([10, 20, 30, 40, 50])] = f"changed{len(texts)}"
+            texts.append(" ".join(words))
+    return dict(enumerate(texts))
+
+
+def test_a_template_family_loses_all_that_comparing_every_pair_of_a_bucket_finds(spark, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "_SOURCES_PER_SLICE", 100, raising=False)
+    rules, texts, buckets, expected = PassageRules(), template_family(2000), defaultdict(list), set()
+    for doc_id, text in texts.items():
+        for band in signed_regions(Words([text.encode()], SPACED_LOWER), rules):
+            for signature, first, last in zip(*band, strict=True):
+                region = words_of(text)[first : last + 1]
+                own = shingles(region)
+                for source, theirs in buckets[signature]:
+                    if len(own & theirs) >= 0.8 * 46:
+                        for left, right, *_ in similar_passages(region, source, rules):
+                            expected.update((doc_id, first + word_no) for word_no in range(left, right + 1))
+                buckets[signature].append((region, own))
+
+    removed = set()
+    for doc_id, row in by_id(remove_similar_passages(documents(spark, texts))).items():
+        for span in row["removed_spans"]:
+            first, end = (len(words_of(texts[doc_id], 0, edge)) for edge in span.values())
+            removed.update((doc_id, word_no) for word_no in range(first, end))
+        for passage in row["passages"]:
+            own = words_of(texts[doc_id], passage["start"], passage["end"])
+            source = words_of(texts[passage["source_id"]], passage["source_start"], passage["source_end"])
+            assert passage["source_id"] < doc_id and min(len(own), len(source)) >= 50
+            assert passage["similarity"] == jaccard(shingles(own), shingles(source)) >= 0.8
+    n_missed = len(expected - removed)
+    assert len(expected) > 5000 and n_missed == 0, f"{n_missed} of {len(expected)} words stay"
