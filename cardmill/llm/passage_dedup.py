@@ -145,10 +145,13 @@ def _find_shared(sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _match_leaders(followers: DataFrame, leaders: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
     """The documents that share a signature, each with its text and the ``_VERDICTS`` of ``_judge``."""
-    stretches = finish_phase(_chain(_links(followers, leaders).where(F.col("source_id") < F.col("doc_id"))))
+    stretches = finish_phase(_chain(_links(followers, leaders)))
     sources = stretches.select("source_id", "source_start", "source_end").toDF("doc_id", "start", "end")
+    # A stretch that follows its own document loses nothing, but later documents may repeat it.
+    is_inward = F.col("source_id") == F.col("doc_id")
+    sources = sources.union(stretches.where(is_inward).select(sources.columns))
     offers = sources.distinct().select("doc_id", F.struct("start", "end").alias("finding"))
-    findings = _candidates(stretches, texts).unionByName(offers, allowMissingColumns=True)
+    findings = _candidates(stretches.where(~is_inward), texts).unionByName(offers, allowMissingColumns=True)
     docs = texts.withColumn("text", F.col("text").cast("string"))
     judged = with_findings(docs, findings, partial(_judge, rules=rules), _VERDICTS, "inner")
     return finish_phase(judged.withColumn("text", text_bytes()))

@@ -145,3 +145,14 @@ def test_a_template_family_loses_all_that_comparing_every_pair_of_a_bucket_finds
             assert passage["similarity"] == jaccard(shingles(own), shingles(source)) >= 0.8
     n_missed = len(expected - removed)
     assert len(expected) > 5000 and n_missed == 0, f"{n_missed} of {len(expected)} words stay"
+
+
+def test_an_exact_repeat_is_found_behind_a_look_alike_in_its_source_document(spark):
+    texts = {}
+    for no in range(60):
+        passage = prose(("twice", no), 51)
+        texts[2 * no] = f"{' '.join(passage.split()[:49])} {prose(('between', no), 70)} {passage}"
+        texts[2 * no + 1] = passage
+    result = by_id(remove_similar_passages(documents(spark, texts)))
+    n_removed = [result[doc_id]["n_removed"] for doc_id in texts]
+    assert n_removed == [0, 51] * 60, f"{n_removed.count(51)} of 60 repeats are cut whole"
