@@ -30,7 +30,7 @@ class PassageRules:
     min_words: int = 50
     shingle_words: int = 5
     min_similarity: float = 0.8
-    n_bands: int = 4
+    n_bands: int = 8
     hashes_per_band: int = 3
 
     def __post_init__(self):

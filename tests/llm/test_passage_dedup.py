@@ -103,7 +103,7 @@ def test_a_near_repeat_is_found_behind_an_earlier_look_alike(spark):
         return {doc_id for doc_id, row in result.items() if row["n_removed"]}
 
     alone = found(pairs)
-    assert len(alone) > 135 and min(alone) >= 2000
+    assert len(alone) >= 148 and min(alone) >= 2000
     assert found(pairs | look_alikes) == alone
 
 
@@ -156,3 +156,12 @@ def test_an_exact_repeat_is_found_behind_a_look_alike_in_its_source_document(spa
     result = by_id(remove_similar_passages(documents(spark, texts)))
     n_removed = [result[doc_id]["n_removed"] for doc_id in texts]
     assert n_removed == [0, 51] * 60, f"{n_removed.count(51)} of 60 repeats are cut whole"
+
+
+def test_shortest_passages_with_one_changed_word_nearly_always_share_a_signature():
+    originals = [prose(("short", no), 50) for no in range(3000)]
+    signatures = []
+    for texts in (originals, [edited(text, 50, no) for no, text in enumerate(originals)]):
+        words = Words([text.encode() for text in texts], SPACED_LOWER)
+        signatures.append([band for band, _, _ in signed_regions(words, PassageRules())])
+    assert np.not_equal(*signatures).all(axis=0).sum() <= 20
