@@ -182,32 +182,37 @@ def _match_leftovers(verdicts: DataFrame, followers: DataFrame, rules: PassageRu
 
 
 def _match_buckets(unsettled: DataFrame, shared: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The ``_MATCHES`` of unsettled regions among all regions with their signatures.
+    """The ``_MATCHES`` of unsettled regions among all earlier regions with their signatures.
 
-    Equal sources are folded into the earliest. A crowded bucket is dealt out in slices, and a region visits them all.
+    Equal sources are folded into the earliest by their digests, so that no copy's text is shuffled. A crowded bucket
+    is dealt out in slices, and a region visits them all.
     """
-    members = join_lookup(shared, unsettled.select("signature").distinct(), ["signature"], "left_semi")
-    regions = members.groupBy("doc_id").agg(F.collect_list(F.struct("signature", "start", "length")).alias("regions"))
-    excerpts = F.transform(
-        "regions", lambda it: it.withField("excerpt", F.substring("text", it["start"] + 1, it["length"]))
-    )
-    copies = regions.join(texts, "doc_id").select("doc_id", F.inline(excerpts)).groupBy("signature", "excerpt")
-    folded = copies.agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    sources = finish_phase(folded.select("signature", "first.*", "excerpt"))
+    latest = unsettled.groupBy("signature").agg(F.max("doc_id").alias("latest_id"))
+    members = join_lookup(shared, latest, ["signature"]).where("doc_id < latest_id").drop("role", "latest_id")
+    copies = _with_excerpts(members, texts).groupBy("signature", F.unhex(F.sha2("excerpt", 256)))
+    folded = copies.agg(F.min(F.struct("doc_id", "start", "length")).alias("first"))
+    sources = finish_phase(folded.select("signature", "first.*"))
 
     sizes = sources.groupBy("signature").agg(F.ceil(F.count("*") / _SOURCES_PER_SLICE).alias("n_slices"))
-    rows = join_lookup(sources.unionByName(unsettled, allowMissingColumns=True), sizes, ["signature"])
-    is_source, n_slices = F.col("is_kept").isNull(), F.col("n_slices")
-    slices = F.when(is_source, F.array(F.pmod(F.xxhash64("excerpt"), n_slices)))
-    slice_no = F.explode(slices.otherwise(F.sequence(F.lit(0), n_slices - 1))).alias("slice_no")
-    dealt = rows.select("signature", slice_no, "doc_id", "start", "excerpt", "is_kept")
-    in_order = "signature", "slice_no", ~is_source, "doc_id", "start"
+    sources, visits = (join_lookup(regions, sizes, ["signature"]) for regions in (sources, unsettled))
+    sources = sources.withColumn("slice_no", F.pmod(F.xxhash64("doc_id", "start"), "n_slices"))
+    visits = visits.withColumn("slice_no", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+    rows = _with_excerpts(sources, texts).unionByName(visits, allowMissingColumns=True)
+    dealt = rows.select("signature", "slice_no", "doc_id", "start", "excerpt", "is_kept")
+    in_order = "signature", "slice_no", F.col("is_kept").isNotNull(), "doc_id", "start"
     dealt = dealt.repartition("signature", "slice_no").sortWithinPartitions(*in_order)
     matches = dealt.mapInArrow(partial(_search_slices, rules=rules, schema=arrow_schema(_MATCHES)), _MATCHES)
     earliest = matches.groupBy("doc_id", "finding.start", "finding.end").agg(F.min("finding").alias("finding"))
     return finish_phase(earliest.select("doc_id", "finding"))
 
 
+def _with_excerpts(regions: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each region's text as ``excerpt``."""
+    lists = regions.groupBy("doc_id").agg(F.collect_list(F.struct(regions.drop("doc_id").columns)).alias("regions"))
+    cut = F.transform("regions", lambda it: it.withField("excerpt", F.substring("text", it["start"] + 1, it["length"])))
+    return lists.join(texts, "doc_id").select("doc_id", F.inline(cut))
+
+
 def _links(followers: DataFrame, leaders: DataFrame) -> DataFrame:
     """Each follower's region, with that of its signature's leader as source."""
     region = "signature", "doc_id", "start", (F.col("start") + F.col("length")).alias("end")

@@ -122,13 +122,15 @@ def template_family(n_texts: int) -> dict[int, str]:
 def test_a_template_family_loses_all_that_comparing_every_pair_of_a_bucket_finds(spark, monkeypatch):
     monkeypatch.setattr(passage_dedup, "_SOURCES_PER_SLICE", 100, raising=False)
     rules, texts, buckets, expected = PassageRules(), template_family(2000), defaultdict(list), set()
+    # No letter repeats a shingle, so two passages of 46 or more are similar only with 41 in common.
+    bits, least_common = {}, 41
     for doc_id, text in texts.items():
         for band in signed_regions(Words([text.encode()], SPACED_LOWER), rules):
             for signature, first, last in zip(*band, strict=True):
                 region = words_of(text)[first : last + 1]
-                own = shingles(region)
+                own = sum(1 << bits.setdefault(shingle, len(bits)) for shingle in shingles(region))
                 for source, theirs in buckets[signature]:
-                    if len(own & theirs) >= 0.8 * 46:
+                    if (own & theirs).bit_count() >= least_common:
                         for left, right, *_ in similar_passages(region, source, rules):
                             expected.update((doc_id, first + word_no) for word_no in range(left, right + 1))
                 buckets[signature].append((region, own))
