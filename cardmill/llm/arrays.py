@@ -75,3 +75,18 @@ def binary_parts(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = strings.buffers()
     bounds = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], np.diff(bounds)
+
+
+def list_array(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Lists of whole numbers that lie end to end in ``values`` as an Arrow array of type ``array<int>``."""
+    return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), values.astype(np.int32, copy=False))
+
+
+def list_parts(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``list_array``. A null list counts as empty."""
+    return lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+
+
+def sums_of(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of each of the lists that lie end to end in ``values``."""
+    return np.diff(bounds_of(values)[bounds_of(lengths)])

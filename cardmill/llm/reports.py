@@ -7,14 +7,17 @@ from cardmill.llm import warc
 from cardmill.llm.credentials import STANDALONE_KINDS, scan_credentials
 from cardmill.llm.decontamination import find_contamination
 from cardmill.llm.passage_dedup import remove_similar_passages
+from cardmill.llm.periodic_runs import collapse_runs
 from cardmill.llm.repetition import judge_repetition
+from cardmill.llm.sentence_pieces import decode_pieces, encode_pieces, piece_model
 from cardmill.llm.simhash import group_near_duplicates
 from cardmill.llm.slack_packing import pack_documents
 from cardmill.llm.suffix_dedup import remove_repeats
+from cardmill.llm.token_alignment import align_tokens, count_links, score_links, written_groups
 from cardmill.llm.token_matrices import read_token_matrices, write_token_matrices
 from cardmill.llm.tokens import byte_encoder, word_encoder
 from cardmill.sources.tables import read_table
-from cardmill.workspace import new_output_folder, spread
+from cardmill.workspace import new_output_folder, scratch_table, spread
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +114,51 @@ def packing_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pack_documents(_documents(spark, data_dir), word_encoder(tokenizer_dir)).drop("ids")
 
 
+def piece_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: the number and a digest of its SentencePiece ids, and a digest of the text that they decode to."""
+    model = piece_model(tokenizer_dir)
+    return decode_pieces(encode_pieces(_documents(spark, data_dir), model).drop("text"), model).select(
+        "doc_id",
+        _length("ids").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def alignment_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: how its byte-level and SentencePiece tokens group, and how usual its links are in the corpus."""
+    tokenizers = byte_encoder(tokenizer_dir), piece_model(tokenizer_dir)
+    aligned = scratch_table(align_tokens(_documents(spark, data_dir), *tokenizers).drop("text"))
+    return score_links(aligned, count_links(aligned)).select(
+        "doc_id",
+        _length("a_ids").alias("n_a"),
+        _length("b_ids").alias("n_b"),
+        _length("a_sizes").alias("n_groups"),
+        "n_links",
+        "n_best",
+        "count_sum",
+        F.when(F.size("a_ids") > 0, F.sha2(written_groups(), 256)).otherwise("").alias("groups_sha256"),
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the longest one, and digests of the runs and the collapsed text.
+
+    Of runs that tie in length, the first one and then that with the shortest period counts; without any, it is null.
+    """
+    ranked = F.transform("runs", lambda run: F.struct(-run["length"], run["start"], run["period"], run.alias("run")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    collapsed = collapse_runs(docs.select("doc_id", "text"))
+    return collapsed.withColumn("longest", F.array_min(ranked)["run"]).select(
+        "doc_id",
+        _length("runs").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 

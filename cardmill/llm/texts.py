@@ -6,13 +6,14 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardmill.llm.arrays import at_every_byte, bounds_of, mix
+from cardmill.llm.arrays import at_every_byte, binary_array, bounds_of, mix
 
 CHUNK_BYTES = 2**20
 
@@ -60,6 +61,11 @@ class Words:
         kept[self.ends] = True
         return self.data[kept].tobytes(), bounds_of(self.ends - self.starts + 1)
 
+    def ids(self) -> np.ndarray:
+        """A number for each word, the same for equal words and for no others."""
+        joined, bounds = self.joined
+        return binary_array(np.frombuffer(joined, np.uint8), np.diff(bounds)).dictionary_encode().indices.to_numpy()
+
     def phrases(self, firsts: np.ndarray, n_words: np.ndarray | int) -> list[bytes]:
         """The runs of ``n_words`` words that begin at ``firsts``, joined by single spaces."""
         joined, bounds = self.joined
@@ -109,6 +115,15 @@ def batch_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from python_rows(batch.columns)
 
 
+def batch_chunks(batch: pa.RecordBatch, column_no: int = 0) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch, cut as ``chunks`` would by the lengths of one column's byte strings or lists."""
+    column, start = batch.column(column_no), 0
+    lengths = pc.list_value_length(column) if pa.types.is_nested(column.type) else pc.binary_length(column)
+    for chunk in chunks(lengths.fill_null(0).to_pylist(), int):
+        yield batch.slice(start, len(chunk))
+        start += len(chunk)
+
+
 def text_bytes(column: str = "text") -> Column:
     """A text column as UTF-8 bytes, empty for null."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
@@ -139,6 +154,26 @@ def with_text_columns(docs: DataFrame, function: Callable[..., Iterable[tuple]],
     return docs.withColumn(name, result).withColumns({field: F.col(name)[field] for field in schema.names}).drop(name)
 
 
+def with_chunk_columns(rows: DataFrame, function: Callable[..., list], ddl: str, *inputs: Column) -> DataFrame:
+    """Add the columns ``ddl``, which ``function`` gives as Arrow arrays for a chunk of the ``inputs``.
+
+    This is for results that outweigh the text: they leave the task chunk by chunk, and not a whole batch at a time.
+    The first input decides the size of a chunk. All columns pass through Python, so select the wanted ones first.
+    """
+    added = StructType.fromDDL(ddl)
+    working = [f"{unused_name(rows)}{no}" for no in range(len(inputs))]
+    given = rows.withColumns(dict(zip(working, inputs, strict=True))).drop(*added.names)
+    numbered, n_kept = given.toDF(*(f"_{no}" for no in range(len(given.columns)))), len(given.columns) - len(inputs)
+    schema = StructType([*numbered.schema[:n_kept], *added])
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in batch_chunks(batch, n_kept):
+                yield pa.record_batch([*chunk.columns[:n_kept], *function(*chunk.columns[n_kept:])], schema.names)
+
+    return numbered.mapInArrow(apply, schema).toDF(*given.columns[:n_kept], *added.names)
+
+
 def with_findings(
     docs: DataFrame, findings: DataFrame, function: Callable[..., Iterable[tuple]], ddl: str, how: str = "left"
 ) -> DataFrame:

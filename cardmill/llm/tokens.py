@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.decoders import ByteLevel
 
 from cardmill.llm.arrays import binary_array, binary_parts, bounds_of
 from cardmill.llm.texts import chunks
@@ -80,6 +81,18 @@ class Encoder:
                 for piece, start in enumerate(range(0, len(ids), max_length)):
                     yield Piece(doc_id, piece, start, ids[start : start + max_length])
 
+    def spellings(self) -> pa.Array:
+        """The bytes that each id of a byte-level vocabulary stands for."""
+        tokenizer = self._load()
+        if not isinstance(tokenizer.decoder, ByteLevel):
+            raise ValueError("only the ids of a byte-level vocabulary stand for bytes")
+        # Visible Latin-1 characters stand for themselves, and the other bytes take the code points from 256 on.
+        unseen = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+        to_bytes, added = dict(enumerate(unseen, 256)), tokenizer.get_added_tokens_decoder()
+        entries = enumerate(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
+        spelt = [name.encode() if no in added else name.translate(to_bytes).encode("latin-1") for no, name in entries]
+        return pa.array(spelt, pa.large_binary())
+
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
@@ -90,15 +103,16 @@ class Encoder:
 
 def byte_encoder(folder: str | None = None) -> Encoder:
     """The byte-level vocabulary, whose ids decode to exactly the text. Documents end with ``<|endoftext|>``."""
-    return Encoder(_tokenizer_file("byte_bpe_50k.json", folder), end_id=50256, special_as_text=True)
+    return Encoder(tokenizer_file("byte_bpe_50k.json", folder), end_id=50256, special_as_text=True)
 
 
 def word_encoder(folder: str | None = None) -> Encoder:
     """The lower-cased vocabulary with word ends. Documents end with id 1."""
-    return Encoder(_tokenizer_file("word_bpe_49k.json", folder), end_id=1)
+    return Encoder(tokenizer_file("word_bpe_49k.json", folder), end_id=1)
 
 
-def _tokenizer_file(name: str, folder: str | None) -> str:
+def tokenizer_file(name: str, folder: str | None) -> str:
+    """The path of a tokenizer's definition, by default in the folder that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"pass the folder that holds {name}, or name it in TOKENIZER_DIR")

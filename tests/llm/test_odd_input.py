@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from cardmill.llm.credentials import scan_credentials
 from cardmill.llm.decontamination import find_contamination
 from cardmill.llm.passage_dedup import remove_similar_passages
+from cardmill.llm.periodic_runs import collapse_runs
 from cardmill.llm.repetition import judge_repetition
+from cardmill.llm.sentence_pieces import decode_pieces, encode_pieces, piece_model
 from cardmill.llm.simhash import group_near_duplicates
 from cardmill.llm.slack_packing import pack_documents
 from cardmill.llm.suffix_dedup import remove_repeats
+from cardmill.llm.token_alignment import align_tokens, count_links, score_links
 from cardmill.llm.token_matrices import write_token_matrices
 from cardmill.llm.tokens import byte_encoder, word_encoder
 from cardmill.workspace import output_folder
@@ -19,6 +22,7 @@ from tests.support import assert_same_rows
 TEXT = " ".join(f"{letter} {other}" for letter in "abcdef" for other in "uvwxy")
 ROWS = [(None, TEXT), (None, None), (1, TEXT), (1, TEXT), (2, TEXT), (2, "a"), (3, None), (4, "")]
 CLASHING = ["n_words", "kept", "fingerprint", "start", "end", "finding", "secrets", "length", "row_no", "_", "__"]
+CLASHING += ["ids", "Decoded", "a_ids", "b_sizes", "n_links", "runs", "_0", "_1"]
 
 
 def search_for_a(docs):
@@ -33,6 +37,15 @@ def pack(docs):
     return pack_documents(docs, word_encoder())
 
 
+def round_trip(docs):
+    return decode_pieces(encode_pieces(docs, piece_model()), piece_model())
+
+
+def align_and_score(docs):
+    aligned = align_tokens(docs, byte_encoder(), piece_model())
+    return score_links(aligned, count_links(aligned))
+
+
 def per_row(*values) -> list[tuple]:
     return [(doc_id, value) for (doc_id, _), value in zip(ROWS, values, strict=True)]
 
@@ -50,6 +63,9 @@ EXPECTED = {
     remove_similar_passages: ("n_removed", per_id(60)),
     write_matrices: ("length", per_row(61, 1, 61, 61, 61, 2, 1, 1)),
     pack: ("length", per_row(61, 1, 61, 61, 61, 2, 1, 1)),
+    round_trip: ("decoded", per_row(TEXT, "", TEXT, TEXT, TEXT, "a", "", "")),
+    align_and_score: ("n_links", per_row(60, 0, 60, 60, 60, 1, 0, 0)),
+    collapse_runs: ("collapsed_text", per_row(TEXT, "", TEXT, TEXT, TEXT, "a", "", "")),
 }
 
 
