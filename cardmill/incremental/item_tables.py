@@ -18,7 +18,7 @@ from cardmill.operators.grouping import describe_values, join_lookup, latest_by
 from cardmill.operators.offers import with_amounts, with_items
 from cardmill.operators.sequences import last_of, ordered_groups, total_of
 from cardmill.sources.schemas import CARD_KEY, CARD_KEY_SCHEMA, TIME_ORDER
-from cardmill.sources.stores import N_BUCKETS, DailyTable, KeyedTable
+from cardmill.sources.stores import DailyTable, FileLayout, KeyedTable
 from cardmill.workspace import scratch_table
 
 # The parts of an item's price entries, in order.
@@ -30,19 +30,18 @@ class CardSummary(ABC):
 
     # What is logged of each card besides its key and ``seen_at``.
     card_schema: str
-    # The layout of the summary, as ``KeyedTable`` takes it.
+    # The columns and the key of the summary, as ``KeyedTable`` takes it.
     schema: str
     key: Sequence[str]
-    grouped = False
 
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = N_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: FileLayout = FileLayout()) -> None:
         logged = f"{CARD_KEY_SCHEMA}, seen_at timestamp_ntz, {self.card_schema}"
         self.cards = CardLog(spark, f"{path}/cards", logged, dated_by="seen_at")
-        self.table = self.open_table(spark, f"{path}/summary", n_buckets)
+        self.table = self.open_table(spark, f"{path}/summary", layout)
 
-    def open_table(self, spark: SparkSession, path: str, n_buckets: int) -> KeyedTable | DailyTable:
+    def open_table(self, spark: SparkSession, path: str, layout: FileLayout) -> KeyedTable | DailyTable:
         """The stored summary."""
-        return KeyedTable(spark, path, self.schema, self.key, n_buckets, grouped=self.grouped)
+        return KeyedTable(spark, path, self.schema, self.key, layout)
 
     @abstractmethod
     def prepare(self, texts: DataFrame) -> DataFrame:
@@ -96,7 +95,6 @@ class PriceHistory(CardSummary):
         item_no string, version_no bigint, price {MONEY}, valid_from timestamp_ntz, valid_to timestamp_ntz,
         n_cards bigint"""
     key = ("item_no",)
-    grouped = True
 
     def prepare(self, texts: DataFrame) -> DataFrame:
         return with_amounts(with_items(texts)).where(F.col("price").isNotNull())
@@ -156,7 +154,7 @@ class DailySummary(CardSummary):
         day date, condition string, n_cards bigint, n_late bigint, n_priced bigint, min_price {MONEY},
         median_price double"""
 
-    def open_table(self, spark: SparkSession, path: str, n_buckets: int) -> DailyTable:
+    def open_table(self, spark: SparkSession, path: str, layout: FileLayout) -> DailyTable:
         return DailyTable(spark, path, self.schema)
 
     def prepare(self, texts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from cardmill.operators.pagination import last_fetches
 from cardmill.operators.parsing import parse_pages
 from cardmill.operators.records import Field, parse_with_faults, shown_readings, shown_values
 from cardmill.sources.schemas import FETCH_ORDER, PAGE_KEY, RECORD_FIELDS, RECORD_SCHEMA
-from cardmill.sources.stores import BATCH, N_BUCKETS, BatchLog, KeyedTable
+from cardmill.sources.stores import BATCH, BatchLog, FileLayout, KeyedTable
 from cardmill.workspace import materialize
 
 SAVED_DAY = "saved_day"
@@ -76,10 +76,10 @@ class PageLoader:
 class LatestCards:
     """The cards of each page's newest fetch that has any. A page's cards are stored together and replaced together."""
 
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = N_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: FileLayout = FileLayout()) -> None:
         card = ", ".join(f"{field}: string" for field in RECORD_FIELDS)
         schema = f"crawl_id bigint, page_no int, fetched_at timestamp_ntz, page_id bigint, cards array<struct<{card}>>"
-        self._pages = KeyedTable(spark, path, schema, PAGE_KEY, n_buckets)
+        self._pages = KeyedTable(spark, path, schema, PAGE_KEY, layout)
 
     def merge(self, fetches: DataFrame, batch_no: int) -> None:
         """Let the batch's fetches replace older ones. Late older fetches, empty fetches and replays change nothing."""
@@ -97,9 +97,9 @@ class LatestCards:
 class RepairableListings:
     """The shown values of every card, whose gaps can be filled later with other selectors."""
 
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = N_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: FileLayout = FileLayout()) -> None:
         schema = f"page_id bigint, pos int, {RECORD_SCHEMA}, n_filled int"
-        self._table = KeyedTable(spark, path, schema, ["page_id", "pos"], n_buckets)
+        self._table = KeyedTable(spark, path, schema, ["page_id", "pos"], layout)
 
     def load(self, fetches: DataFrame) -> None:
         """Store the cards of these fetches as the standard selectors find them."""

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmill.functions.columns import map_columns
 from cardmill.functions.entities import ENTITY_PATTERNS, FIELD_LABELS, leftmost_hit
 from cardmill.functions.money import price_tokens, shipping_class
 from cardmill.functions.text import MISSING, is_blank, strip
@@ -63,8 +65,8 @@ def shown_readings(fields: Iterable[Field] = FIELDS) -> dict[str, Reading]:
 
 def shown_values(parsed: DataFrame, *page_columns: str, fields: Iterable[Field] = FIELDS) -> DataFrame:
     """One row per card with what a visitor sees of each field: its first visible text, stripped, or null."""
-    stripped = {field.name: strip(F.col(field.name)) for field in fields if not field.attribute}
-    return explode_cards(parsed, *page_columns).withColumns(stripped)
+    worded = [field.name for field in fields if not field.attribute]
+    return map_columns(explode_cards(parsed, *page_columns), dict.fromkeys(worded, strip))
 
 
 def record_readings(fields: Iterable[Field] = FIELDS) -> dict[str, Reading]:
@@ -84,9 +86,7 @@ def records(parsed: DataFrame, *page_columns: str, fields: Iterable[Field] = FIE
 
 def tidy_matches(cards: DataFrame, fields: Iterable[Field] = FIELDS) -> DataFrame:
     """Apply each field's ``tidy`` to the texts of its matches."""
-    return cards.withColumns(
-        {field.name: _each(F.col(field.name), field.tidy) for field in fields if not field.attribute}
-    )
+    return map_columns(cards, {field.name: partial(_each, tidy=field.tidy) for field in fields if not field.attribute})
 
 
 def _each(texts: Column, tidy: Callable[[Column], Column]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmill.sources.arrivals import DEFAULT_BATCHES, release, stage_deliveries
 from cardmill.sources.tables import read_table
 from cardmill.streaming.alerts import NewItemAlerts, PriceDropAlerts
-from cardmill.streaming.base import StreamJob
+from cardmill.streaming.base import STATE_PARTITIONS, StreamJob
 from cardmill.streaming.cards import DistinctCards, FacetMatches, ItemPresence, PriceWindows
 from cardmill.streaming.pages import CrawlProgress, PageListings
 from cardmill.workspace import new_output_folder
@@ -21,6 +21,7 @@ def replay(
     data_dir: str,
     out_dir: str | None = None,
     n_batches: int = DEFAULT_BATCHES,
+    state_partitions: int = STATE_PARTITIONS,
     **arguments,
 ) -> DataFrame:
     """Replay the tables that a streaming job reads, and return its result. ``arguments`` go to the job."""
@@ -31,7 +32,7 @@ def replay(
     for number in range(n_batches):
         for table in job.inputs:
             release(spark, f"{folder}/staged/{table}", number, f"{job.inbox}/{table}")
-        job.catch_up()
+        job.catch_up(state_partitions=state_partitions)
     return job.read()
 
 
@@ -40,9 +41,11 @@ def stream_pages_to_listings(spark: SparkSession, data_dir: str, out_dir: str |
     return replay(PageListings, spark, data_dir, out_dir)
 
 
-def stream_crawl_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_crawl_progress(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, state_partitions: int = STATE_PARTITIONS
+) -> DataFrame:
     """Track how far each crawl has got while its pages arrive out of order."""
-    return replay(CrawlProgress, spark, data_dir, out_dir)
+    return replay(CrawlProgress, spark, data_dir, out_dir, state_partitions=state_partitions)
 
 
 def stream_distinct_cards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,9 +69,11 @@ def stream_facet_matches(spark: SparkSession, data_dir: str, out_dir: str | None
     return replay(FacetMatches, spark, data_dir, out_dir)
 
 
-def stream_price_drop_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_price_drop_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, state_partitions: int = STATE_PARTITIONS
+) -> DataFrame:
     """Keep a live list of the items whose current price is at least a tenth below their highest."""
-    return replay(PriceDropAlerts, spark, data_dir, out_dir)
+    return replay(PriceDropAlerts, spark, data_dir, out_dir, state_partitions=state_partitions)
 
 
 def stream_new_item_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

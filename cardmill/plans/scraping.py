@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardmill.functions.columns import by_exact_name
 from cardmill.operators.cleaning import clean_listings
 from cardmill.operators.offers import with_amounts
 from cardmill.operators.pagination import (
@@ -47,7 +48,8 @@ from cardmill.operators.search import (
 )
 from cardmill.options import DEFAULTS, RunOptions
 from cardmill.plans.inputs import read_fetches
-from cardmill.sources.datasets import DatasetStore, new_dataset_id
+from cardmill.sources.datasets import DatasetStore
+from cardmill.sources.page_files import read_page_files
 from cardmill.sources.schemas import CARD_KEY, FETCH_ORDER, PAGE_KEY, RECORD_FIELDS
 from cardmill.sources.sheets import PLACE_COLUMNS, SHEET_COLUMNS, append_csv_sheet, sheet_folder
 from cardmill.sources.tables import read_table, write_table
@@ -55,6 +57,8 @@ from cardmill.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
+PAGE_FILE_NAMES = "*.{htm,html,HTM,HTML}"
+
 # Further things that the marketplace's cards show.
 EXTRA_SELECTORS = {"old_price": ".s-item__price-old", "perks": "ul.perks li", "badge": "span.tag"}
 
@@ -71,13 +75,13 @@ def scrape_to_sheet(
     The sheets belong to ``dataset_id`` in the store at ``out_dir``, or to a new dataset. The result is all that the
     dataset then holds. Pages that cannot be read are listed in ``reports/failed_pages``.
     """
-    store, dataset_id = DatasetStore(spark, output_folder(spark, out_dir, "datasets")), dataset_id or new_dataset_id()
+    store = DatasetStore(spark, output_folder(spark, out_dir, "datasets"))
     runs = with_defaults(read_table(spark, data_dir, "crawls").select("crawl_id", "page_limit", "sheet_name"))
     fetches = worth_parsing(read_fetches(spark, data_dir), runs)
     pages = materialize(last_fetches(parse_with_faults(fetches, record_readings(), HAS_NEXT)))
     _report(faulty_pages(within_own_limit(pages, runs)), store, "failed_pages")
-    store.append(records(reached_pages(pages, runs, "inner"), "sheet_name", *PAGE_KEY), dataset_id)
-    return store.read(dataset_id).select(*SHEET_COLUMNS)
+    saved = store.append(records(reached_pages(pages, runs, "inner"), "sheet_name", *PAGE_KEY), dataset_id)
+    return store.read(saved.dataset_id).select(*SHEET_COLUMNS)
 
 
 def append_search_results(
@@ -104,9 +108,7 @@ def append_search_results(
     cards = cards.select(*CARD_KEY, "price", "total", "seconds_left", *_CELL_NAMES)
     found = with_own_sort_key(cards, read_table(spark, data_dir, "listing_attrs"), searches)
     placed = found.select("sheet_name", run_sort_key(F.col("sort_key")).alias("sort_key"), *CARD_KEY, *_CELL_NAMES)
-    dataset_id = dataset_id or new_dataset_id()
-    store.append(materialize(placed.withColumnsRenamed(_CELL_NAMES)), dataset_id)
-    return dataset_id
+    return store.append(placed.withColumnsRenamed(_CELL_NAMES), dataset_id).dataset_id
 
 
 def save_search(
@@ -133,18 +135,20 @@ def save_extra_fields(
 ) -> DataFrame:
     """Save all cards with the seven fields and then again with further ones, which widens the sheet, and return it.
 
-    ``selectors`` says by field name where in a card the further fields are. Rows saved before have null there.
+    ``selectors`` says by field name where in a card the further fields are. Rows saved before have null there. A name
+    may be any text that is not exactly that of another column.
     """
     if taken := selectors.keys() & {*PLACE_COLUMNS, *RECORD_FIELDS, "row_no", "append_no"}:
         raise ValueError(f"these names cannot be given to further fields: {sorted(taken)}")
     fields = [*FIELDS, *(Field(name, selector) for name, selector in selectors.items())]
     pages = materialize(last_fetches(parse_pages(read_fetches(spark, data_dir), per_card=record_readings(fields))))
-    listings = records(pages, *PAGE_KEY, fields=fields).withColumn("sheet_name", F.lit(sheet_name))
-    store, dataset_id = DatasetStore(spark, output_folder(spark, out_dir, "datasets")), dataset_id or new_dataset_id()
-    store.append(listings.drop(*selectors), dataset_id)
-    store.append(listings, dataset_id)
-    sheet = store.read_numbered(dataset_id).where(F.col("sheet_name") == sheet_name).drop("sheet_name")
-    return sheet.withColumns({name: F.lit(None).cast("string") for name in selectors if name not in sheet.columns})
+    listings, columns = by_exact_name(records(pages, *PAGE_KEY, fields=fields))
+    columns["sheet_name"] = F.lit(sheet_name)
+    store = DatasetStore(spark, output_folder(spark, out_dir, "datasets"))
+    for names in (SHEET_COLUMNS, (*SHEET_COLUMNS, *selectors)):
+        dataset_id = store.append(listings.select(*map(columns.get, names)).toDF(*names), dataset_id).dataset_id
+    sheet, columns = by_exact_name(store.read_numbered(dataset_id, sheet_name, list(selectors)))
+    return sheet.select(*(column.alias(name) for name, column in columns.items() if name != "sheet_name"))
 
 
 def _report(rows: DataFrame, store: DatasetStore, name: str) -> None:
@@ -180,6 +184,13 @@ def scrape_with_fallback(
     return field_values(pages, "page_id", fields=selectors, fallback=fallback)
 
 
+def scrape_page_folder(spark: SparkSession, folder: str, names: str = PAGE_FILE_NAMES) -> DataFrame:
+    """The shown values of every card in a folder of saved pages in any encodings, with its file's path and encoding."""
+    files = read_page_files(spark, folder, names).drop("n_bytes")
+    cards = shown_values(parse_pages(files, per_card=shown_readings()), "page_id", "path", "encoding")
+    return cards.select("page_id", "pos", "encoding", *RECORD_FIELDS, "path")
+
+
 def search_pages(
     spark: SparkSession, data_dir: str, options: RunOptions, also: Mapping[str, Reading] | None = None
 ) -> DataFrame:

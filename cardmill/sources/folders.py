@@ -1,9 +1,11 @@
 """Folders through Hadoop's file system layer, so that paths mean what they mean to Spark."""
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs
@@ -44,11 +46,11 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
-def move_into(spark: SparkSession, source: str, folder: str) -> None:
+def move_into(spark: SparkSession, source: str, folder: str, name: str | None = None) -> None:
     """Move a file or folder into another folder of the same file system, never over something that is there."""
     file_system, path = _locate(spark, source)
     make_folder(spark, folder)
-    _, target = _locate(spark, f"{folder}/{path.getName()}")
+    _, target = _locate(spark, f"{folder}/{name or path.getName()}")
     if file_system.exists(target) or not file_system.rename(path, target):
         raise OSError(f"cannot move {source} into {folder}")
 
@@ -67,17 +69,38 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def publish_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a small file that appears whole or not at all, never over one that is there."""
+    """Write a small file that appears whole or not at all. Of all who try, all but one get ``FileExistsError``.
+
+    That takes a file system with hard links, or one whose rename refuses to replace a file, as that of HDFS does.
+    """
     file_system, path = _locate(spark, location)
-    unfinished = path.suffix(f".{uuid.uuid4().hex}.open")
+    suffix = f".{uuid.uuid4().hex}.open"
+    if file_system.getUri().getScheme() == "file":
+        _link_new_file(Path(file_system.makeQualified(path).toUri().getPath()), suffix, text)
+        return
+    unfinished = path.suffix(suffix)
     with closing(file_system.create(unfinished)) as file:
         file.write(text.encode())
     if file_system.exists(path) or not file_system.rename(unfinished, path):
+        file_system.delete(unfinished, False)
         raise FileExistsError(f"{location} was written by someone else")
 
 
+def _link_new_file(path: Path, suffix: str, text: str) -> None:
+    """A POSIX rename would replace the winner's file without a word, whereas a link refuses to."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    unfinished = path.with_name(path.name + suffix)
+    with unfinished.open("xb", buffering=0) as file:
+        file.write(text.encode())
+        os.fsync(file)
+    try:
+        path.hardlink_to(unfinished)
+    finally:
+        unfinished.unlink()
+
+
 def remove_own_folder(spark: SparkSession, folder: str, at_exit: bool = False) -> None:
-    """Remove a folder that the caller has just created under a random name: now, or when the application ends."""
+    """Remove a file or folder that the caller created under a random name: now, or when the application ends."""
     file_system, path = _locate(spark, folder)
     if at_exit:
         file_system.deleteOnExit(path)

@@ -1,257 +1,287 @@
-"""Partitioned Parquet tables that take numbered batches exactly once.
+"""Parquet tables that take numbered batches exactly once: one that batches add to, and two that they are merged into.
 
-Every write goes to a folder of its own and counts only once a small numbered manifest names it. No data is
-overwritten or deleted, so a stop at any moment leaves the previous state readable. Readers take the folders of the
-partitions that they want from the newest manifest, and never list the table's history. Each table expects one
-writer at a time.
+A batch counts once its commit record is there, so a stop at any moment leaves the previous state readable. Each table
+expects one writer at a time; a second one that overlaps it fails with ``FileExistsError`` and changes nothing.
 """
 
-import json
-import uuid
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
+from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from cardmill.operators.grouping import join_lookup, latest_by
-from cardmill.sources.folders import exists, find_files, publish_text, read_text, remove_own_folder
+from cardmill.operators.grouping import join_lookup
+from cardmill.sources.commits import Commits, conform, new_folder, read_paths, write_parts
+from cardmill.sources.folders import remove_own_folder
 
 BATCH = "batch"
 NO_BATCH = -1
-N_BUCKETS = 16
-COMPACT_EVERY = 8
 
 _WITHDRAWN = "withdrawn"
-
-
-class _Part(NamedTuple):
-    """A folder with one partition's rows from a range of batches, which have been compacted ``tier`` times."""
-
-    partition: str
-    first_batch: int
-    last_batch: int
-    tier: int
-    folder: str
-
-
-class _Manifest(NamedTuple):
-    version: int
-    last_batch: int
-    parts: list[_Part]
-
-
-def bucket_of(columns: Sequence[str], n_buckets: int) -> str:
-    """The SQL of a partitioning into a fixed number of buckets by the hash of some columns."""
-    return f"pmod(xxhash64({', '.join(columns)}), {n_buckets:d})"
+_KEY_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class BatchLog:
     """A table that batches add to, in rising order of their numbers. Appending a batch again does nothing.
 
-    ``partitioning`` is a SQL expression that gives each row a number or a date, and ``order`` sorts a partition's
-    files. Whenever a partition has ``compact_every`` folders of one tier, they are rewritten as one folder of the next
-    tier, after ``condense`` if that is given. So readers open logarithmically many folders.
+    ``partitioning`` is a SQL expression that gives each row a number or a date. Files are never rewritten.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partitioning: str | None = None,
-        order: Sequence[str] = (),
-        *,
-        compact_every: int = COMPACT_EVERY,
-        condense: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: str | None = None) -> None:
         self.spark, self.path, self.partitioning = spark, path, partitioning
-        self._order, self._compact_every, self._condense = order, compact_every, condense
+        self._commits = Commits(spark, f"{path}/commits")
         self._schema = StructType.fromDDL(f"{schema}, {BATCH} bigint")
         self.columns = self._schema.names[:-1]
 
     def last_batch(self) -> int:
         """The highest complete batch number, or ``NO_BATCH``."""
-        return self._manifest().last_batch
-
-    def append(self, rows: DataFrame, batch_no: int, *, supersede: bool = False, skip_empty: bool = False) -> None:
-        """Store the rows as this batch, unless it or a later one is complete.
+        records = self._records()
+        return records[-1][BATCH] if records else NO_BATCH
 
-        With ``supersede``, they take the place of all that their partitions held. Other partitions stay as stored.
-        With ``skip_empty``, a partitioned table keeps no record of a batch without rows.
-        """
-        if batch_no < 0:
-            raise ValueError(f"batch numbers start at 0, got {batch_no}")
-        manifest = self._manifest()
-        if batch_no <= manifest.last_batch:
-            return
-        written = self._write(rows.withColumn(BATCH, F.lit(batch_no)))
-        if skip_empty and not written:
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Store the rows as this batch, unless it or a later one is complete."""
+        records = self._records()
+        if not _is_news(batch_no, records[-1][BATCH] if records else NO_BATCH):
             return
-        parts = [part for part in manifest.parts if not (supersede and part.partition in written)]
-        parts += [_Part(partition, batch_no, batch_no, 0, folder) for partition, folder in written.items()]
-        content = {"partitioning": self.partitioning, "last_batch": batch_no, "parts": self._compact(parts)}
-        publish_text(self.spark, self._manifest_path(manifest.version + 1), json.dumps(content))
+        rows = conform(rows.withColumn(BATCH, F.lit(batch_no)), self._schema)
+        rows = rows.withColumn("part", F.expr(self.partitioning or "0"))
+        folder, parts = write_parts(rows.hint("rebalance", "part") if self.partitioning else rows, f"{self.path}/data")
+        record = {BATCH: batch_no, "partitioning": self.partitioning, "folder": folder, "parts": parts}
+        self._commits.put(len(records) + 1, record)
 
     def read(self, after: int = NO_BATCH, through: int | None = None, partitions: Iterable | None = None) -> DataFrame:
         """The rows of a range of batches and of some partitions, by default all, each with its ``batch``."""
-        rows = self._scan(self._parts(after, through, partitions)).where(F.col(BATCH) > after)
-        return rows if through is None else rows.where(F.col(BATCH) <= through)
-
-    def partitions(self) -> Counter[str]:
-        """The stored partitions, as text, each with its number of folders."""
-        return Counter(part.partition for part in self._manifest().parts)
+        wanted = None if partitions is None else set(map(str, partitions))
+        folders = [
+            folder
+            for batch_no, part, folder in self._folders()
+            if after < batch_no and (through is None or batch_no <= through) and (wanted is None or part in wanted)
+        ]
+        return read_paths(self.spark, self._schema, folders)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which such rows would lie. The buckets or the calendar bound this list."""
-        partitions = self.conform(rows).select(F.expr(self.partitioning).cast("string"))
-        return [row[0] for row in partitions.distinct().collect()]
+    def read_newest(self) -> DataFrame:
+        """Of every partition, the rows of the last batch that had any for it."""
+        return read_paths(self.spark, self._schema, [*{part: folder for _, part, folder in self._folders()}.values()])
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Those of the table's columns that the rows have, in the table's types, on which hashes depend."""
-        given = [field for field in self._schema if field.name in rows.columns]
-        return rows.selectExpr(*(f"cast({field.name} AS {field.dataType.simpleString()})" for field in given))
+    def partitions(self) -> set[str]:
+        """The stored partitions, as text."""
+        return {part for _, part, _ in self._folders()}
 
-    def _parts(self, after: int, through: int | None, partitions: Iterable | None) -> list[_Part]:
-        wanted = None if partitions is None else set(map(str, partitions))
+    def _folders(self) -> list[tuple[int, str, str]]:
         return [
-            part
-            for part in self._manifest().parts
-            if after < part.last_batch
-            and (through is None or part.first_batch <= through)
-            and (wanted is None or part.partition in wanted)
+            (record[BATCH], part, f"{self.path}/data/{record['folder']}/part={part}")
+            for record in self._records()
+            for part in record["parts"]
         ]
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(*(f"{self.path}/{part.folder}" for part in parts))
-        return rows if parts else rows.limit(0)
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a new folder, and return the subfolder of each partition that got any."""
-        folder = f"data/{uuid.uuid4().hex}"
-        rows = self.conform(rows).select(self._schema.names)
-        if not self.partitioning:
-            rows.write.parquet(f"{self.path}/{folder}")
-            return {"": folder}
-        gathered = rows.withColumn("part", F.expr(self.partitioning)).hint("rebalance", "part")
-        gathered.sortWithinPartitions("part", *self._order).write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        names = [path.rpartition("=")[2] for path in find_files(self.spark, f"{self.path}/{folder}", "part=*")]
-        if not names:
-            remove_own_folder(self.spark, f"{self.path}/{folder}")
-        return {name: f"{folder}/part={name}" for name in names}
-
-    def _compact(self, parts: list[_Part]) -> list[_Part]:
-        n_alike = Counter((part.partition, part.tier) for part in parts)
-        ripe = [part for part in parts if n_alike[part.partition, part.tier] >= self._compact_every]
-        if not ripe:
-            return parts
-        rows = self._scan(ripe)
-        written = self._write(self._condense(rows) if self._condense else rows)
-        merged = {}
-        for part in sorted(ripe):
-            if part.partition in written:
-                oldest = merged.get(part.partition, part._replace(tier=part.tier + 1, folder=written[part.partition]))
-                merged[part.partition] = oldest._replace(last_batch=part.last_batch)
-        return self._compact(sorted({*parts, *merged.values()} - {*ripe}))
-
-    def _manifest(self) -> _Manifest:
-        """The newest manifest. Versions have no gaps, so a few probes find it."""
-
-        def is_missing(version: int) -> bool:
-            return not exists(self.spark, self._manifest_path(version))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-        if not version:
-            return _Manifest(0, NO_BATCH, [])
-        content = json.loads(read_text(self.spark, self._manifest_path(version)))
-        if content["partitioning"] != self.partitioning:
-            raise ValueError(f"{self.path} is partitioned by {content['partitioning']}, not by {self.partitioning}")
-        return _Manifest(version, content["last_batch"], [_Part(*part) for part in content["parts"]])
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/manifests/{version:010d}.json"
+    def _records(self) -> list[dict]:
+        records = self._commits.all()
+        if records and records[0]["partitioning"] != self.partitioning:
+            raise ValueError(f"{self.path} is partitioned by {records[0]['partitioning']}, not by {self.partitioning}")
+        return records
 
 
-class KeyedTable:
-    """A table in which each batch replaces the rows of the keys that it holds and leaves all others alone.
-
-    Keys are hashed into ``n_buckets`` buckets, by the columns ``bucket_by`` or else by all, and sorted within them. A
-    batch writes only its own keys, and reads and compacts only their buckets. The number of buckets is fixed by the
-    first batch, so choose it for the table's final size. Set ``grouped`` if a key can have several rows.
-    """
+class DailyTable:
+    """A table in which each batch replaces the days that it holds, as a whole. No other day is ever rewritten."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        n_buckets: int = N_BUCKETS,
-        *,
-        bucket_by: Sequence[str] = (),
-        grouped: bool = False,
-        compact_every: int = COMPACT_EVERY,
-    ) -> None:
-        self.key, self.grouped = list(key), grouped
-        layout = f"{schema}, {_WITHDRAWN} boolean", bucket_of(bucket_by or key, n_buckets), key
-        self._log = BatchLog(spark, path, *layout, compact_every=compact_every, condense=self._newest)
-        self.columns = self._log.columns[:-1]
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._log = BatchLog(spark, path, schema, "day")
 
     def last_batch(self) -> int:
         """The number of the last batch that was merged, or ``NO_BATCH``."""
         return self._log.last_batch()
 
     def replace(self, rows: DataFrame, batch_no: int) -> None:
-        """Merge a batch, unless it or a later one was merged before. A true ``withdrawn`` column removes its key."""
-        self._log.append(rows if _WITHDRAWN in rows.columns else rows.withColumn(_WITHDRAWN, F.lit(False)), batch_no)
+        """Merge a batch, unless it or a later one was merged before."""
+        self._log.append(rows, batch_no)
 
-    def changed_in(self, batch_no: int) -> DataFrame:
-        """The rows that a batch wrote, each with whether it was ``withdrawn``. Compaction drops superseded ones."""
-        return self._log.read(batch_no - 1, batch_no).drop(BATCH)
+    def read(self) -> DataFrame:
+        """Every day's rows from its newest folder."""
+        return self._log.read_newest().drop(BATCH)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those that agree with a row of ``keys`` in the key columns that it has.
 
-        These must include the columns that choose the bucket.
-        """
-        n_folders = self._log.partitions()
-        if keys is None or not n_folders:
-            buckets, versions = list(n_folders), self._log.read()
-        else:
-            keys = self._log.conform(keys.select([column for column in self.key if column in keys.columns]))
-            buckets = self._log.partitions_of(keys)
-            versions = join_lookup(self._log.read(partitions=buckets), keys.distinct(), keys.columns, "left_semi")
-        current = self._newest(versions) if any(n_folders[bucket] > 1 for bucket in buckets) else versions
-        return current.where(~F.col(_WITHDRAWN)).select(self.columns)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        if not self.grouped:
-            return latest_by(versions, self.key, [BATCH])
-        newest = versions.groupBy(self.key).agg(F.max(BATCH).alias(BATCH))
-        return join_lookup(versions, newest, [*self.key, BATCH], "left_semi")
+class FileLayout(NamedTuple):
+    """A keyed table aims at ``n_files`` files, as long as that gives each from ``min_rows`` to ``max_rows`` rows.
 
+    A writer removes a file that it wrote itself once none of the last ``n_versions`` commits names it, so a reader has
+    that many batches to finish in. The layout can be changed from one batch to the next.
+    """
 
-class DailyTable:
-    """A table in which each batch replaces the days that it holds, as a whole. No other day is ever rewritten."""
+    n_files: int = 16
+    min_rows: int = 2**11
+    max_rows: int = 2**21
+    n_versions: int = 4
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._log = BatchLog(spark, path, schema, "day")
+    def rows_per_file(self, n_rows: int) -> int:
+        return min(max(n_rows // self.n_files, self.min_rows), self.max_rows)
+
+
+class _File(NamedTuple):
+    """A file of a keyed table, with its least and its greatest key as JSON."""
+
+    path: str
+    n_rows: int
+    low: str
+    high: str
+
+
+class _Version(NamedTuple):
+    number: int
+    batch: int
+    changes: str | None
+    files: list[_File]
+
+
+class KeyedTable:
+    """A table in which each batch replaces the rows of the keys that it holds and leaves all others alone.
+
+    Each file holds a range of keys. A merge joins the batch to the files whose ranges it touches and writes those anew,
+    so the table is always plain current rows, and a lookup opens only the files of its keys. A key may have several
+    rows, and may then span several files. Null is a key like any other.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], layout: FileLayout = FileLayout()
+    ) -> None:
+        self.spark, self.key, self._layout = spark, list(key), layout
+        self._data, self._commits = f"{path}/data", Commits(spark, f"{path}/commits")
+        self._change_schema = StructType.fromDDL(f"{schema}, {_WITHDRAWN} boolean")
+        self._schema = self._change_schema[:-1]
+        self.columns = self._schema.names
+        # What this object wrote, each with the last commit that named it.
+        self._own_paths: dict[str, int] = {}
 
     def last_batch(self) -> int:
         """The number of the last batch that was merged, or ``NO_BATCH``."""
-        return self._log.last_batch()
+        return self._version().batch
+
+    def count(self) -> int:
+        """The number of rows, which takes no reading of them."""
+        return sum(file.n_rows for file in self._version().files)
 
     def replace(self, rows: DataFrame, batch_no: int) -> None:
-        """Merge a batch, unless it or a later one was merged before."""
-        self._log.append(rows, batch_no, supersede=True)
+        """Merge a batch, unless it or a later one was merged before. A true ``withdrawn`` column removes its key."""
+        old = self._version()
+        if not _is_news(batch_no, old.batch):
+            return
+        flagged = rows if _WITHDRAWN in rows.columns else rows.withColumn(_WITHDRAWN, F.lit(False))
+        with new_folder(self.spark, self._data) as folder:
+            changes = f"{folder}/changes"
+            conform(flagged, self._change_schema).write.parquet(f"{self._data}/{changes}")
+            files = self._merge(old.files, self._scan([changes], self._change_schema), f"{folder}/rows")
+        self._commits.put(old.number + 1, {BATCH: batch_no, "changes": changes, "files": files})
+        self._drop_unnamed([changes, *(file.path for file in files)], folder, old.number + 1)
 
-    def read(self) -> DataFrame:
-        """Every day's rows from its newest folder."""
-        return self._log.read().drop(BATCH)
+    def changed_in(self, batch_no: int) -> DataFrame:
+        """The rows that a recent batch brought, each with whether it was ``withdrawn``."""
+        version = self._version(batch_no)
+        return self._scan([version.changes] if version.batch == batch_no else [], self._change_schema)
+
+    def read(self, keys: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
+        """The rows: all of them, or those that agree with a row of ``keys`` in the leading key columns that it has.
+
+        They are the current ones, or those after the recent batch ``as_of``.
+        """
+        files = self._version(as_of).files
+        if keys is None or not files:
+            return self._scan([file.path for file in files])
+        columns = [column for column in self.key if column in keys.columns]
+        if not columns or columns != self.key[: len(columns)]:
+            raise ValueError(f"keys must have the first columns of {self.key}, not {columns}")
+        keys = conform(keys, StructType([self._schema[column] for column in columns])).distinct()
+        rows = self._scan([files[0].path]) if len(files) == 1 else self._scan_near(files, keys)
+        return join_lookup(rows, keys, columns, "left_semi")
+
+    def _scan_near(self, files: list[_File], keys: DataFrame) -> DataFrame:
+        """The files whose ranges hold one of the keys, with the span of the first key column pushed into the scan."""
+        lead, places = F.col(self.key[0]), self._places(files, keys.columns)
+        span = F.to_json(F.array(F.min(F.struct(lead)), F.max(F.struct(lead))), _KEY_FORMAT)
+        ranges, span = keys.agg(F.collect_set(F.array(*places)), span).first()
+        numbers = {number for first, end in ranges for number in range(first, end)}
+        ends = F.from_json(F.lit(span), ArrayType(keys.schema[:1]), _KEY_FORMAT)[self.key[0]]
+        in_span = ends[0].isNull() | lead.between(ends[0], ends[1])
+        return self._scan([files[number].path for number in sorted(numbers)]).where(in_span)
+
+    def _merge(self, files: list[_File], changes: DataFrame, folder: str) -> list[_File]:
+        """Rewrite the files that the changes touch, and return all files that then make up the table, in key order."""
+        counts = changes.groupBy(*self._places(files, self.key)).count().collect()
+        if not counts:
+            return files
+        # A key between two ranges goes to the file before it.
+        ranges = (range(first, end) or [max(end - 1, 0)] for first, end, _ in counts)
+        touched = {number: files[number] for numbers in ranges for number in numbers if files}
+        kept = self._scan([file.path for file in touched.values()])
+        kept = join_lookup(kept, changes.select(self.key).distinct(), self.key, "left_anti")
+        merged = kept.union(changes.where(~F.col(_WITHDRAWN)).select(self.columns))
+
+        n_changes = sum(count for *_, count in counts)
+        n_merged, n_all = (n_changes + sum(file.n_rows for file in some) for some in (touched.values(), files))
+        # Neighbouring files are rewritten together as one stretch, so that ranges split and join as the table needs.
+        starts = [number for number in sorted(touched) if number - 1 not in touched] or [0]
+        stretch = self._n_bounds([files[number].low for number in starts[1:]], self.key, lambda low, key: low <= key)
+        n_tasks = ceil(n_merged / self._layout.rows_per_file(n_all))
+        written = self._write_ranges(merged.withColumn("stretch", stretch), n_tasks, folder)
+        placed = [(number, file) for number, file in enumerate(files) if number not in touched]
+        placed += [(starts[stretch_no], file) for stretch_no, file in written]
+        return [file for _, file in sorted(placed, key=lambda entry: entry[0])]
+
+    def _write_ranges(self, rows: DataFrame, n_tasks: int, folder: str) -> list[tuple[int, _File]]:
+        """Write rows in key order, never two stretches to one file, and describe the files in that order."""
+        # The hash lets the rows of a hot key spread over several tasks.
+        ranges = rows.repartitionByRange(n_tasks, *self.key, F.xxhash64(*self.columns))
+        ranges.sortWithinPartitions("stretch", *self.key).write.partitionBy("stretch").parquet(f"{self._data}/{folder}")
+        key, name = F.struct(*self.key), F.substring_index("_metadata.file_path", "/", -2).alias("name")
+        bounds = (F.to_json(bound(key), _KEY_FORMAT) for bound in (F.min, F.max))
+        described = sorted(self._scan([folder]).groupBy(name).agg(F.count("*"), *bounds).collect(), key=_file_order)
+        return [(_file_order(row)[0], _File(f"{folder}/{row.name}", *row[1:])) for row in described]
+
+    def _drop_unnamed(self, named: list[str], own_folder: str, number: int) -> None:
+        """Note what a commit names, and remove what this object wrote and no recent commit names."""
+        self._own_paths |= {path: number for path in named if path.startswith(own_folder) or path in self._own_paths}
+        for path, last_named in list(self._own_paths.items()):
+            if last_named + self._layout.n_versions <= number:
+                remove_own_folder(self.spark, f"{self._data}/{path}")
+                del self._own_paths[path]
+
+    def _places(self, files: list[_File], columns: Sequence[str]) -> tuple[Column, Column]:
+        """The first file whose range holds a row's key, and the file after the last one."""
+        return (
+            self._n_bounds([file.high for file in files], columns, lambda high, key: high < key).alias("first"),
+            self._n_bounds([file.low for file in files], columns, lambda low, key: low <= key).alias("end"),
+        )
+
+    def _n_bounds(self, bounds: list[str], columns: Sequence[str], passes: Callable[..., Column]) -> Column:
+        """How many of some rising bounds pass a comparison with a row's key, by binary search."""
+        if not bounds:
+            return F.lit(0)
+        key_type, key = StructType([self._schema[column] for column in columns]), F.struct(*columns)
+        listed = F.from_json(F.lit(f"[{','.join(bounds)}]"), ArrayType(key_type), _KEY_FORMAT)
+
+        def advance(found: Column, step: Column) -> Column:
+            return F.when(passes(F.get(listed, found + step - 1), key), found + step).otherwise(found)
+
+        return F.aggregate(F.lit([2**bit for bit in reversed(range(len(bounds).bit_length()))]), F.lit(0), advance)
+
+    def _scan(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        return read_paths(self.spark, schema or self._schema, [f"{self._data}/{path}" for path in paths])
+
+    def _version(self, as_of: int | None = None) -> _Version:
+        for number in range(self._commits.count(), 0, -1):
+            version = _Version(**self._commits.get(number))
+            if as_of is None or version.batch <= as_of:
+                return version._replace(files=[_File(*file) for file in version.files])
+        return _Version(0, NO_BATCH, None, [])
+
+
+def _is_news(batch_no: int, last_batch: int) -> bool:
+    if batch_no < 0:
+        raise ValueError(f"batch numbers start at 0, got {batch_no}")
+    return batch_no > last_batch
+
+
+def _file_order(described: Sequence) -> tuple[int, int]:
+    """The stretch and the task in a name such as ``stretch=2/part-00017-...``."""
+    stretch, _, name = described[0].removeprefix("stretch=").partition("/part-")
+    return int(stretch), int(name.partition("-")[0])

@@ -11,7 +11,7 @@ from cardmill.operators.offers import with_amounts, with_items
 from cardmill.operators.runs import saved_searches
 from cardmill.operators.search import has_terms
 from cardmill.sources.schemas import CARD_KEY_SCHEMA, TIME_ORDER
-from cardmill.sources.stores import N_BUCKETS, KeyedTable
+from cardmill.sources.stores import FileLayout, KeyedTable
 from cardmill.streaming.base import StreamJob, held, store_updates
 
 
@@ -25,12 +25,12 @@ class PriceDropAlerts(StreamJob):
     aggregates = True
 
     def __init__(
-        self, spark: SparkSession, inbox: str, path: str, drop: float = 0.1, n_buckets: int = N_BUCKETS
+        self, spark: SparkSession, inbox: str, path: str, drop: float = 0.1, layout: FileLayout = FileLayout()
     ) -> None:
         super().__init__(spark, inbox, path)
         self.share_left = 1 - Fraction(str(drop))
         schema = f"item_no string, peak_price {MONEY}, current_price {MONEY}, last_seen timestamp_ntz"
-        self.alerts = KeyedTable(spark, f"{path}/alerts", schema, ["item_no"], n_buckets)
+        self.alerts = KeyedTable(spark, f"{path}/alerts", schema, ["item_no"], layout)
 
     def transform(self, texts: DataFrame) -> DataFrame:
         prices = with_amounts(with_items(texts)).where(F.col("price") > 0).select("item_no", *TIME_ORDER, "price")
@@ -52,12 +52,12 @@ class NewItemAlerts(StreamJob):
     inputs = {"listing_texts": (*TIME_ORDER, "url", "name")}
 
     def __init__(
-        self, spark: SparkSession, inbox: str, path: str, crawls: DataFrame, n_buckets: int = N_BUCKETS
+        self, spark: SparkSession, inbox: str, path: str, crawls: DataFrame, layout: FileLayout = FileLayout()
     ) -> None:
         super().__init__(spark, inbox, path)
         self.searches = saved_searches(crawls).select("crawl_id", "account_id", "terms")
         schema = f"account_id bigint, item_no string, {CARD_KEY_SCHEMA}, seen_at timestamp_ntz, name string"
-        self.alerts = KeyedTable(spark, f"{path}/alerts", schema, ["account_id", "item_no"], n_buckets)
+        self.alerts = KeyedTable(spark, f"{path}/alerts", schema, ["account_id", "item_no"], layout)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         searched = join_lookup(with_items(batch).drop("url").distinct(), self.searches, ["crawl_id"])

@@ -18,7 +18,7 @@ from cardmill.operators.offers import with_amounts, with_items
 from cardmill.operators.search import filter_facets
 from cardmill.options import DEFAULTS, RunOptions
 from cardmill.sources.schemas import CARD_KEY, CARD_KEY_SCHEMA, RECORD_FIELDS, SCHEMAS, TIME_ORDER
-from cardmill.sources.stores import BATCH, N_BUCKETS, BatchLog
+from cardmill.sources.stores import BATCH, BatchLog, FileLayout
 from cardmill.streaming.base import StreamJob
 
 
@@ -48,10 +48,10 @@ class _WindowFigures(CardSummary):
     key = ("window_start", "condition")
     _MERGES = {"n_cards": F.sum, "n_priced": F.sum, "min_price": F.min, "total": F.sum}
 
-    def __init__(self, spark: SparkSession, path: str, length: timedelta, slide: timedelta, n_buckets: int) -> None:
+    def __init__(self, spark: SparkSession, path: str, length: timedelta, slide: timedelta, layout: FileLayout) -> None:
         if length % slide:
             raise ValueError("the window length must be a multiple of the slide")
-        super().__init__(spark, path, n_buckets)
+        super().__init__(spark, path, layout)
         self.length, self.slide = length, slide
 
     def prepare(self, texts: DataFrame) -> DataFrame:
@@ -83,11 +83,11 @@ class PriceWindows(StreamJob):
         length: timedelta = timedelta(hours=24),
         slide: timedelta = timedelta(hours=6),
         max_delay: timedelta = timedelta(hours=24),
-        n_buckets: int = N_BUCKETS,
+        layout: FileLayout = FileLayout(),
     ) -> None:
         super().__init__(spark, inbox, path)
         self.max_delay = max_delay
-        self.figures = _WindowFigures(spark, path, length, slide, n_buckets)
+        self.figures = _WindowFigures(spark, path, length, slide, layout)
         self.too_late = BatchLog(spark, f"{path}/too_late", SCHEMAS["listing_texts"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
@@ -106,11 +106,10 @@ class _Spells(CardSummary):
     card_schema = f"item_no string, price {MONEY}"
     schema = f"item_no string, first_seen timestamp_ntz, last_seen timestamp_ntz, n_cards bigint, min_price {MONEY}"
     key = ("item_no",)
-    grouped = True
     _MERGES = {"first_seen": F.min, "last_seen": F.max, "n_cards": F.sum, "min_price": F.min}
 
-    def __init__(self, spark: SparkSession, path: str, max_gap: timedelta, n_buckets: int) -> None:
-        super().__init__(spark, path, n_buckets)
+    def __init__(self, spark: SparkSession, path: str, max_gap: timedelta, layout: FileLayout) -> None:
+        super().__init__(spark, path, layout)
         self.max_gap = max_gap
 
     def prepare(self, texts: DataFrame) -> DataFrame:
@@ -147,10 +146,10 @@ class ItemPresence(StreamJob):
         inbox: str,
         path: str,
         max_gap: timedelta = timedelta(hours=72),
-        n_buckets: int = N_BUCKETS,
+        layout: FileLayout = FileLayout(),
     ) -> None:
         super().__init__(spark, inbox, path)
-        self.spells = _Spells(spark, path, max_gap, n_buckets)
+        self.spells = _Spells(spark, path, max_gap, layout)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.spells.merge(batch, batch_no)

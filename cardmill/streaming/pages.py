@@ -10,7 +10,7 @@ from cardmill.operators.pagination import HAS_NEXT, crawl_reach
 from cardmill.operators.parsing import parse_pages
 from cardmill.operators.records import faulty_pages, parse_with_faults, shown_readings, shown_values
 from cardmill.sources.schemas import FETCH_ORDER, PAGE_KEY
-from cardmill.sources.stores import BATCH, N_BUCKETS, BatchLog, KeyedTable
+from cardmill.sources.stores import BATCH, BatchLog, FileLayout, KeyedTable
 from cardmill.streaming.base import StreamJob, held, store_updates
 
 
@@ -48,12 +48,12 @@ class CrawlProgress(StreamJob):
     inputs = {"listing_pages": (*PAGE_KEY, *FETCH_ORDER, "html")}
     aggregates = True
 
-    def __init__(self, spark: SparkSession, inbox: str, path: str, n_buckets: int = N_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, inbox: str, path: str, layout: FileLayout = FileLayout()) -> None:
         super().__init__(spark, inbox, path)
         page = "crawl_id bigint, page_no int, has_next boolean, n_fetches bigint"
         progress = "crawl_id bigint, n_fetches bigint, n_pages bigint, reached int, finished boolean"
-        self.pages = KeyedTable(spark, f"{path}/pages", page, PAGE_KEY, n_buckets, bucket_by=["crawl_id"])
-        self.crawls = KeyedTable(spark, f"{path}/crawls", progress, ["crawl_id"], n_buckets)
+        self.pages = KeyedTable(spark, f"{path}/pages", page, PAGE_KEY, layout)
+        self.crawls = KeyedTable(spark, f"{path}/crawls", progress, ["crawl_id"], layout)
 
     def transform(self, fetches: DataFrame) -> DataFrame:
         links = parse_pages(fetches, HAS_NEXT)

@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.sources.folders import find_files, remove_own_folder
@@ -58,6 +61,16 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(n_tasks, *key) if n_tasks > 1 and size < cores * _AMPLE_TASK_BYTES else rows
 
 
+def side_by_side[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent steps at the same time, as part of the caller's job group, and return their results in order.
+
+    All steps run to their end. If any failed, the error of the first of them is then raised.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in shared storage, partition by partition and in order."""
     shared_folder(rows.sparkSession)

@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 from cardmill.incremental.item_tables import CurrentListings, DailySummary, PriceHistory
 from cardmill.incremental.page_tables import LatestCards, PageLoader, RepairableListings
 from cardmill.incremental.sheet_archive import SheetArchive
-from cardmill.operators import sequences
 from cardmill.plans.definitions import sql_definition
 from cardmill.plans.loading import NEW_SELECTORS, upsert_current_listings
-from cardmill.sources.stores import BatchLog, KeyedTable
+from cardmill.sources import stores
+from cardmill.sources.stores import BatchLog, FileLayout, KeyedTable
 from cardmill.sources.tables import read_table
-from cardmill.workspace import materialize
-from tests.support import assert_same_rows, card_row, fetch_row, frame, run_sql, table_rows
+from tests.support import assert_same_rows, at, card_row, fetch_row, frame, plan_of, run_sql, table_rows
 
 
 def unmark(table_folder):
     """Make a table's last write look like one that stopped just before its end."""
-    max(Path(table_folder).glob("manifests/*.json")).unlink()
+    max(Path(table_folder).glob("commits/*.json")).unlink()
 
 
 def folders_read(rows) -> set[Path]:
@@ -39,46 +38,71 @@ def test_a_failed_append_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert_same_rows(log.read(), [(0, 0), (1, 0), (5, 1)])
 
 
-@pytest.mark.parametrize("grouped", [False, True])
-def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, grouped):
-    random, expected = Random(6), {}
-    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], 2, grouped=grouped, compact_every=2)
-    for batch_no in range(0, 10, 2):
-        rows = []
-        for key in random.sample(["a", "b", "c", "d", None], 3):
-            expected[key] = random.sample(range(99), random.randrange(4 if grouped else 2))
-            rows += [(key, value, False) for value in expected[key]] or [(key, None, True)]
-        table.replace(spark.createDataFrame(rows, "key string, value int, withdrawn boolean"), batch_no)
-        table.replace(spark.createDataFrame([("stale", 0)], "key string, value int"), max(batch_no - 1, 0))
-        assert_same_rows(table.read(), [(key, value) for key in expected for value in expected[key]])
-    assert len(folders_read(table.read())) <= 4
-
-
-def test_a_log_keeps_its_batches_apart_in_logarithmically_many_folders(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), "id bigint", "id % 2", compact_every=2)
+@pytest.mark.parametrize("most_rows", [1, 7])
+def test_keyed_table_follows_a_dictionary_while_its_ranges_split_and_join(spark, tmp_path, most_rows):
+    random, expected, schema = Random(6), {}, "name string, at timestamp_ntz, value int"
+    keys = [(name, at(day / 1e10)) for name in (None, "", "a", 'b"', "я", "🔥", "\uffee") for day in range(3)]
+    table = KeyedTable(spark, str(tmp_path), schema, ["name", "at"], FileLayout(n_files=8, min_rows=1, n_versions=2))
+    for batch_no, n_keys in zip(range(0, 10, 2), [14, 3, 2, 21, 4], strict=True):
+        rows, before = [], [(*key, value) for key in expected for value in expected[key]]
+        for key in random.sample(keys, n_keys):
+            expected[key] = random.sample(range(99), random.choice([0, 1, most_rows]))
+            rows += [(*key, value, False) for value in expected[key]] or [(*key, None, True)]
+        table.replace(spark.createDataFrame(rows, f"{schema}, withdrawn boolean"), batch_no)
+        table.replace(spark.createDataFrame([("stale", None, 0)], schema), max(batch_no - 1, 0))
+        current = [(*key, value) for key in expected for value in expected[key]]
+        assert_same_rows(table.read(), current)
+        assert_same_rows(table.read(as_of=batch_no - 1), before)
+        names = [key[:1] for key in random.sample(keys, 3)]
+        found = table.read(spark.createDataFrame(names, "name string"))
+        assert_same_rows(found, [row for row in current if row[:1] in names])
+
+    assert_same_rows(spark.read.parquet(*table.read().inputFiles()), current)
+    named = {Path(file).name for version in (table.read(), table.read(as_of=6)) for file in version.inputFiles()}
+    assert {file.name for file in tmp_path.glob("data/*/rows/*/*.parquet")} == named and table.count() == len(current)
+
+
+def test_a_thousand_neighbouring_keys_open_and_rewrite_a_small_share_of_the_files(spark, tmp_path):
+    table, batch = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"]), spark.range(20_000, 21_000)
+    table.replace(spark.range(50_000).withColumn("value", F.lit(0)), 0)
+    before, lookup = set(table.read().inputFiles()), table.read(batch)
+    assert len(before) == 16 and len(lookup.inputFiles()) <= 2 and "GreaterThanOrEqual(id,20000)" in plan_of(lookup)
+    table.replace(batch.withColumn("value", F.lit(1)), 1)
+    assert len(before - set(table.read().inputFiles())) <= 2
+    assert_same_rows(table.read().groupBy("value").count(), [(0, 49_000), (1, 1000)])
+
+
+def test_a_hot_key_spans_many_files_and_is_replaced_in_all_of_them(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key bigint, id bigint", ["key"], FileLayout(n_files=9, min_rows=1))
+    table.replace(spark.range(900).selectExpr("if(id BETWEEN 300 AND 699, 500, id) AS key", "id"), 0)
+    hot = spark.range(1).selectExpr("500 AS key", "id")
+    assert len(table.read(hot).inputFiles()) >= 4 and table.read(hot).count() == 400
+    table.replace(hot, 1)
+    assert table.read(hot).count() == 1 and table.read().count() == 501
+
+
+def test_a_log_keeps_its_batches_and_partitions_apart(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id bigint", "id % 2")
     for batch_no in range(7):
         log.append(spark.range(batch_no * 2, batch_no * 2 + 1 + (batch_no == 0)), batch_no)
-    assert log.partitions() == {"0": 3, "1": 1}
+    assert log.partitions() == {"0", "1"} and len(folders_read(log.read(partitions=[1]))) == 1
     assert_same_rows(log.read(after=1, through=4), [(4, 2), (6, 3), (8, 4)])
     with pytest.raises(ValueError, match="partitioned by id % 2"):
         BatchLog(spark, str(tmp_path), "id bigint", "id % 3").read()
 
 
 @pytest.mark.parametrize("table_type", [CurrentListings, PriceHistory])
-def test_a_batch_of_one_card_opens_only_its_bucket_and_its_day(spark, tmp_path, monkeypatch, table_type):
-    table, opened, append = table_type(spark, str(tmp_path)), set(), BatchLog.append
-    cards = [card_row(pos, item=pos, day=pos % 5, price="$9") for pos in range(100)]
+def test_a_batch_opens_only_the_ranges_of_its_items_and_its_days(spark, tmp_path, monkeypatch, table_type):
+    table, opened, read_paths = table_type(spark, str(tmp_path), FileLayout(min_rows=1)), set(), stores.read_paths
+    cards = [card_row(pos, item=1000 + pos, day=pos % 5, price="$9") for pos in range(1600)]
     table.merge(frame(spark, "listing_texts", cards), 0)
+    files = {Path(file).name for file in table.read().inputFiles()}
 
-    def watched_append(log, rows, batch_no):
-        opened.update(folders_read(rows))
-        append(log, rows, batch_no)
-
-    monkeypatch.setattr(BatchLog, "append", watched_append)
-    monkeypatch.setattr(sequences, "materialize", lambda rows: opened.update(folders_read(rows)) or materialize(rows))
-    table.merge(frame(spark, "listing_texts", [card_row(100, item=7, day=4, price="$8")]), 1)
-    assert {folder.name for folder in opened if "cards" in folder.parts} == {"part=2024-03-08"}
-    assert len({folder for folder in opened if "summary" in folder.parts}) == 1 < len(folders_read(table.read()))
+    monkeypatch.setattr(stores, "read_paths", lambda *given: opened.update(map(Path, given[2])) or read_paths(*given))
+    cards = [card_row(2000 + no, item=1700 + no, day=4, price="$8") for no in range(50)]
+    table.merge(frame(spark, "listing_texts", cards), 1)
+    assert {path.name for path in opened if "cards" in path.parts} == {"part=2024-03-08"}
+    assert 1 <= len(files & {path.name for path in opened}) <= 2 and len(files) == 16
 
 
 @pytest.mark.parametrize(
