@@ -39,16 +39,16 @@ def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _account(fetches.select("page_id", *PAGE_KEY, n_bytes, "html"), report_errors=True)
 
 
-def scan_page_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Describe every HTML file in a folder of saved pages."""
-    return _account(read_page_files(spark, folder).select("page_id", "n_bytes", "html"))
+def scan_page_folder(spark: SparkSession, folder: str, as_utf8: bool = False) -> DataFrame:
+    """Describe every HTML file in a folder of saved pages, each in its own encoding or all ``as_utf8``."""
+    return _account(read_page_files(spark, folder, as_utf8=as_utf8).select("page_id", "n_bytes", "html"))
 
 
 def scan_page_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the saved pages as a folder of HTML files, and describe what each file holds."""
     folder = output_folder(spark, out_dir, "page-files")
     write_page_files(read_table(spark, data_dir, "listing_pages"), folder)
-    return scan_page_folder(spark, folder)
+    return scan_page_folder(spark, folder, as_utf8=True)
 
 
 def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:

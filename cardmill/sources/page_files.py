@@ -7,6 +7,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmill.sources.encodings import DEFAULT_ENCODING, decode_pages
 from cardmill.sources.folders import arrow_uri, make_folder
 from cardmill.workspace import estimated_bytes, spread
 
@@ -14,8 +15,9 @@ _BYTES_PER_TASK = 16 * 2**20
 
 
 def write_page_files(pages: DataFrame, folder: str, ids_per_folder: int = 100_000) -> int:
-    """Have the executors write every page with content as a UTF-8 file, and return how many there are.
+    """Have the executors write every page with content as a file, and return how many there are.
 
+    An ``html`` of text is written as UTF-8, and one of bytes as it is.
     A page goes to the subfolder numbered ``page_id div ids_per_folder``, so its path depends on nothing but its id.
     A task that is run again writes the same bytes to the same names, so losing an executor does no harm.
     """
@@ -32,23 +34,31 @@ def write_page_files(pages: DataFrame, folder: str, ids_per_folder: int = 100_00
                     file.write(html.as_buffer())
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    files = spread(pages.where(F.col("html") != "").select(subfolder.alias("subfolder"), "page_id", "html"))
+    files = spread(pages.where(F.octet_length("html") > 0).select(subfolder.alias("subfolder"), "page_id", "html"))
     return files.mapInArrow(write, "n_files bigint").agg(F.zeroifnull(F.sum("n_files"))).first()[0]
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``.html`` file: ``page_id`` if its name is a number, ``path``, ``n_bytes`` and ``html``."""
+def read_page_files(spark: SparkSession, folder: str, names: str = "*.html", as_utf8: bool = False) -> DataFrame:
+    """One row per file whose name fits a pattern: ``page_id``, ``path``, ``n_bytes``, ``encoding`` and ``html``.
+
+    The ``page_id`` is the name before its ending, if that is a number. Files are decoded as ``decode_page`` says. Those
+    of ``write_page_files`` are UTF-8 whatever they declare, and come back unchanged if read ``as_utf8``.
+    """
     files = (
         spark.read.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter="*.html", recursiveFileLookup=True)
+        .options(pathGlobFilter=names, recursiveFileLookup=True)
         .load(folder)
     )
     # Spark budgets megabytes for opening a file, and would start a task for every few dozen small pages.
     n_tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
-    return files.coalesce(n_tasks).select(
-        F.regexp_extract("path", r"/(-?[0-9]+)\.html\z", 1).try_cast("long").alias("page_id"),
+    files = files.coalesce(n_tasks).select(
+        F.regexp_extract("path", r"/(-?[0-9]+)\.[^./]+\z", 1).try_cast("long").alias("page_id"),
         "path",
         F.col("length").alias("n_bytes"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
+        "content",
     )
+    if not as_utf8:
+        return decode_pages(files)
+    html = F.make_valid_utf8(F.col("content").cast("string"))
+    return files.withColumns({"encoding": F.lit(DEFAULT_ENCODING), "html": html}).drop("content")

@@ -182,7 +182,8 @@ def test_page_files_come_back_unchanged_and_other_files_are_ignored(spark, tmp_p
     assert write_page_files(rows, str(folder), ids_per_folder) == 2
     (folder / "5.txt").write_text("<li class=s-item>")
     (folder / "6.html.part").write_text("<li class=s-item>")
-    assert_same_rows(read_page_files(spark, str(folder)).select("page_id", "html"), [(1, pages[1]), (-2, " ")])
+    read_back = read_page_files(spark, str(folder), as_utf8=True)
+    assert_same_rows(read_back.select("page_id", "html"), [(1, pages[1]), (-2, " ")])
 
     # Made up for the test: a file that was cut off in the middle of a character.
     (folder / "7.html").write_bytes("<li class=s-item>я".encode()[:-1])
