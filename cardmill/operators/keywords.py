@@ -1,5 +1,7 @@
 """Running many keyword queries against many titles without trying every pair."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,45 +15,21 @@ _GRAM = 8
 def match_queries(queries: DataFrame, offers: DataFrame) -> DataFrame:
     """Per distinct ``search_query``: how many offers match, their lowest ``price`` and the item that has it.
 
-    An offer matches if its ``name`` contains every term. Offers that contain the same terms are interchangeable,
-    so they are first summed into one profile; a query then meets only the profiles that hold its rarest term.
-    Queries without terms go by the empty term, under which the sum of all profiles is posted.
+    An offer matches if its ``name`` contains every term.
     """
     split = queries.select("search_query").distinct().withColumn("wanted", terms(F.col("search_query")))
     titles = materialize(offers.select("item_no", "price", terms(F.col("name")).alias("pieces")))
-    hits = _terms_in_pieces(
+    hits = terms_in_pieces(
         split.select(F.explode("wanted").alias("term")).distinct(),
         titles.select(F.explode("pieces").alias("piece")).distinct(),
     )
     pieces = titles.select("item_no", "price", F.explode_outer("pieces").alias("piece"))
-    profiles = materialize(
-        join_lookup(pieces, hits, ["piece"], "left")
-        .groupBy("item_no", "price")
-        .agg(F.sort_array(F.collect_set("term")).alias("held"))
-        .groupBy("held")
-        .agg(
-            F.count("*").alias("n_items"),
-            F.min(F.when(F.col("price").isNotNull(), F.struct("price", "item_no"))).alias("cheapest"),
-        )
-    )
-
-    totals = F.sum("n_items").alias("n_items"), F.min("cheapest").alias("cheapest")
-    everything = profiles.agg(F.array(F.lit("")).alias("held"), *totals)
-    postings = profiles.unionByName(everything).withColumn("term", F.explode("held"))
-    frequencies = postings.groupBy("term").agg(F.count("*").alias("n_profiles"))
-    own_terms = split.withColumn("term", F.explode_outer("wanted")).fillna({"term": ""})
-    anchored = (
-        join_lookup(own_terms, frequencies, ["term"], "left")
-        .groupBy("search_query", "wanted")
-        .agg(F.min_by("term", F.struct(F.zeroifnull("n_profiles"), "term")).alias("anchor"))
-    )
-    fits = (F.col("anchor") == F.col("term")) & (F.size(F.array_except("wanted", "held")) == 0)
+    holders = join_lookup(pieces, hits, ["piece"], "left").groupBy("item_no", "price")
     return (
-        anchored.join(postings, fits)
-        .select("search_query", "n_items", "cheapest")
+        matching_sums(split, holders.agg(F.sort_array(F.collect_set("term")).alias("held")), "price")
         .unionByName(split.select("search_query", F.lit(0).alias("n_items")), allowMissingColumns=True)
         .groupBy("search_query")
-        .agg(*totals)
+        .agg(*summed_up())
         .select(
             "search_query",
             "n_items",
@@ -61,7 +39,35 @@ def match_queries(queries: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def _terms_in_pieces(wanted: DataFrame, pieces: DataFrame) -> DataFrame:
+def matching_sums(queries: DataFrame, offers: DataFrame, amount: str, by: Sequence[str] = ()) -> DataFrame:
+    """Pair each distinct query with sums over the offers that have ``held`` all its ``wanted`` terms.
+
+    A sum has the columns ``by``, ``n_items``, and the least ``amount`` with its ``item_no`` as ``cheapest``. Add a
+    query's sums with ``summed_up``. Offers that hold the same terms are interchangeable, so they are first summed into
+    one profile; a query then meets only the profiles that hold its rarest term. Queries without terms go by the empty
+    term, under which the sum of all profiles is posted.
+    """
+    cheapest = F.min(F.when(F.col(amount).isNotNull(), F.struct(amount, "item_no"))).alias("cheapest")
+    profiles = materialize(offers.groupBy("held", *by).agg(F.count("*").alias("n_items"), cheapest))
+    everything = profiles.groupBy(*by).agg(F.array(F.lit("")).alias("held"), *summed_up())
+    postings = profiles.unionByName(everything).withColumn("term", F.explode("held"))
+    frequencies = postings.groupBy("term").agg(F.count("*").alias("n_profiles"))
+    own_terms = queries.withColumn("term", F.explode_outer("wanted")).fillna({"term": ""})
+    anchored = (
+        join_lookup(own_terms, frequencies, ["term"], "left")
+        .groupBy(queries.columns)
+        .agg(F.min_by("term", F.struct(F.zeroifnull("n_profiles"), "term")).alias("anchor"))
+    )
+    fits = (F.col("anchor") == F.col("term")) & (F.size(F.array_except("wanted", "held")) == 0)
+    return anchored.join(postings, fits).select(*queries.columns, *by, "n_items", "cheapest")
+
+
+def summed_up() -> list[Column]:
+    """The aggregates that add up rows of ``matching_sums``."""
+    return [F.sum("n_items").alias("n_items"), F.min("cheapest").alias("cheapest")]
+
+
+def terms_in_pieces(wanted: DataFrame, pieces: DataFrame) -> DataFrame:
     """Pairs of ``piece`` and a ``term`` that it contains.
 
     A term has no white space, so it can only occur inside one piece of a title. The two vocabularies are joined on
@@ -70,13 +76,14 @@ def _terms_in_pieces(wanted: DataFrame, pieces: DataFrame) -> DataFrame:
     """
     length = F.least(F.length("term"), F.lit(_GRAM))
     lengths = [row[0] for row in wanted.select(length).distinct().collect()] or [_GRAM]
-    options = wanted.withColumn("gram", F.explode(F.array_distinct(_substrings(F.col("term"), length))))
+    options = wanted.withColumn("gram", F.explode(F.array_distinct(substrings(F.col("term"), length))))
     shared = join_lookup(options, options.groupBy("gram").count(), ["gram"])
     keys = shared.groupBy("term").agg(F.min_by("gram", F.struct("count", "gram")).alias("gram"))
-    substrings = F.concat(*(_substrings(F.col("piece"), F.lit(length)) for length in lengths))
-    grams = pieces.withColumn("gram", F.explode(F.array_distinct(substrings)))
+    short_ones = F.concat(*(substrings(F.col("piece"), F.lit(length)) for length in lengths))
+    grams = pieces.withColumn("gram", F.explode(F.array_distinct(short_ones)))
     return join_lookup(grams, keys, ["gram"]).where(F.col("piece").contains(F.col("term"))).select("piece", "term")
 
 
-def _substrings(text: Column, length: Column) -> Column:
+def substrings(text: Column, length: Column) -> Column:
+    """All stretches of ``length`` characters, from left to right."""
     return F.regexp_extract_all(text, F.format_string("(?s)(?=(.{%d})).", length), 1)

@@ -13,6 +13,7 @@ from cardmill.functions.money import cents
 from cardmill.functions.text import WHITE_SPACE
 from cardmill.functions.times import epoch_micros
 from cardmill.operators.grouping import drop_copies, join_lookup
+from cardmill.operators.keywords import matching_sums, summed_up
 from cardmill.operators.markup import MARKUP, TAG_REST
 from cardmill.operators.offers import with_amounts, with_attributes
 from cardmill.operators.pagination import within_limit
@@ -20,12 +21,14 @@ from cardmill.operators.parsing import first_attribute, parse_pages
 from cardmill.operators.runs import saved_searches
 from cardmill.operators.sequences import first_rows, number_within
 from cardmill.sources.schemas import CARD_KEY
+from cardmill.workspace import materialize
 
 PAGE_LANGUAGE = {"page_language": first_attribute("html", "lang")}
 
 _ROOT_START = r"<(?i:html)(?=[\s/>])"
 _ROOT_TAG = rf"\A(?:[^<]++|(?!{_ROOT_START})(?:{MARKUP}|<))*+({_ROOT_START}{TAG_REST}>)"
 _UNKNOWN_LAST = 2**63 - 1
+_SEARCHES_PER_BLOCK = 256
 
 
 def primary_language(tag: Column) -> Column:
@@ -145,6 +148,34 @@ def rank_saved_searches(crawls: DataFrame, texts: DataFrame, attributes: DataFra
     return number_within(keyed, ["crawl_id"], ["sort_key", "page_no", "pos"], "rank")
 
 
+def count_matches(searches: DataFrame, offers: DataFrame) -> DataFrame:
+    """Add to rows of ``saved_searches`` how many of all offers match, as ``n_items``, and which costs least.
+
+    An offer has its facets, ``item_no``, ``total``, and the searches' terms that its title contains as ``held``. The
+    ``cheapest_item`` is the least of those with the ``min_total``; both are null if no match has a total.
+
+    Equal searches are answered once. Each set of terms sums its offers per combination of facet labels, and its
+    searches meet those sums in blocks, so the most popular keywords spread over many tasks.
+    """
+    lists = ["terms", *(f"wanted_{facet}" for facet in options.FACETS)]
+    in_order = (F.sort_array(F.array_distinct(name)).alias(name) for name in lists)
+    keyed = searches.withColumn("search", F.struct(*in_order))
+    distinct = materialize(keyed.select("search", F.col("search.terms").alias("wanted")).distinct())
+    keywords = distinct.groupBy("wanted").agg(F.ceil(F.count("*") / _SEARCHES_PER_BLOCK).alias("n_blocks"))
+    sums = matching_sums(keywords, offers, "total", options.FACETS).groupBy(*keywords.columns, *options.FACETS)
+    sums = sums.agg(*summed_up()).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+
+    blocks = join_lookup(distinct, keywords, ["wanted"]).withColumn("block", F.pmod(F.xxhash64("search"), "n_blocks"))
+    passes = passes_facets({facet: F.col(f"search.wanted_{facet}") for facet in options.FACETS})
+    answers = blocks.join(sums, ["wanted", "block"]).where(passes).groupBy("search").agg(*summed_up())
+    return join_lookup(keyed, answers, ["search"], "left").select(
+        *searches.columns,
+        F.zeroifnull("n_items").alias("n_items"),
+        F.col("cheapest.total").alias("min_total"),
+        F.col("cheapest.item_no").alias("cheapest_item"),
+    )
+
+
 def count_facets(listings: DataFrame, facets: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per facet and value: the listings that have it, and those of them that pass all the other facets."""
     checked = listings.withColumns({f"passes_{facet}": passes_facet(F.col(facet), facets[facet]) for facet in facets})

@@ -3,6 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+# The columns that facets filter. A card shows its condition, and has the others as attributes.
+ATTRIBUTE_FACETS = ("ram", "screen_size", "cpu")
+FACETS = (*ATTRIBUTE_FACETS, "condition")
+
 # The marketplace's own labels for languages, facet values and sort orders.
 LANGUAGES = ("en-EN", "ru-RU", "de-DE")
 RAM_SIZES = (4, 8, 12, 16, 20, 24, 32, 64, 128)
