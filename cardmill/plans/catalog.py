@@ -10,6 +10,7 @@ from cardmill.plans import (
     cleaning,
     estimates,
     extraction,
+    indexes,
     loading,
     market,
     matching,
@@ -30,6 +31,7 @@ _MODULES = (
     cleaning,
     titles,
     search,
+    indexes,
     sheets,
     loading,
     replays,
