@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.entities import marked_text
 from cardmill.learning.entities import find_entities, recover_fields, train_entity_model
+from cardmill.learning.markov import MarkovTagger, train_markov_model
 from cardmill.learning.offers import (
     predict_cpus,
     predict_prices,
@@ -87,6 +88,18 @@ def learn_token_tags(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return per_token.select("title_id", "token_no", "entry.token", "held_out", "entry.tag")
 
 
+def tag_title_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give every distinct title its most probable sequence of word classes, with that sequence's log probability."""
+    out_dir = output_folder(spark, out_dir, "title-sequences")
+    labelled = read_table(spark, data_dir, "tagged_titles").where(has_usable_tags())
+    train_markov_model(labelled.where(~F.col("held_out")), f"{out_dir}/model")
+    tagger = MarkovTagger(spark, f"{out_dir}/model")
+    held_out = tagger.tag(labelled.where("held_out").select("tokens", F.col("tags").alias("labels")), F.col("tokens"))
+    answers = held_out.select(F.inline(F.arrays_zip("labels", "tags")))
+    _report(answers.agg(*_accuracy(F.col("labels") == F.col("tags"))), out_dir)
+    return tagger.tag_titles(spread(_all_titles(spark, data_dir)))
+
+
 def learn_clean_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all ``titles`` cleaned by a learned tagger, which keeps proper nouns, numbers, nouns and adjectives."""
     out_dir = output_folder(spark, out_dir, "clean-names")
