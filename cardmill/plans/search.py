@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmill.functions.listing import item_number
+from cardmill.operators.facet_labels import learn_label_mapping, with_standard_labels
+from cardmill.operators.grouping import drop_copies
 from cardmill.operators.keywords import match_queries
-from cardmill.operators.offers import distinct_cards, with_amounts
+from cardmill.operators.offers import distinct_cards, with_amounts, with_attributes
 from cardmill.operators.runs import check_options
 from cardmill.operators.search import (
     count_facets,
@@ -19,8 +22,10 @@ from cardmill.operators.search import (
 )
 from cardmill.operators.sequences import number_all
 from cardmill.options import (
+    ATTRIBUTE_FACETS,
     CONDITIONS,
     DEFAULTS,
+    FACETS,
     LOWEST_TOTAL,
     PROCESSORS,
     RAM_SIZES,
@@ -31,7 +36,7 @@ from cardmill.options import (
 from cardmill.plans.inputs import read_offers
 from cardmill.sources.schemas import CARD_KEY
 from cardmill.sources.tables import read_table, write_table
-from cardmill.workspace import output_folder
+from cardmill.workspace import output_folder, scratch_table
 
 
 def validate_run_options(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,6 +87,20 @@ def facet_counts(spark: SparkSession, data_dir: str, options: RunOptions = DEFAU
     return count_facets(read_offers(spark, data_dir, ["condition"], ["ram", "screen_size", "cpu"]), options.facets)
 
 
+def standardise_facet_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Map misspelt and translated facet labels to the standard ones, and write all distinct cards with those.
+
+    The ``mapping``, which is returned, and the ``cards`` are stored under ``out_dir``.
+    """
+    out_dir = output_folder(spark, out_dir, "facet-labels")
+    texts, attributes = (read_table(spark, data_dir, table) for table in ("listing_texts", "listing_attrs"))
+    cards = scratch_table(with_attributes(drop_copies(texts, CARD_KEY), attributes, *ATTRIBUTE_FACETS))
+    learnt = learn_label_mapping(cards.withColumn("item_no", item_number(F.col("url"))), DEFAULTS.facets)
+    mapping = write_table(learnt, f"{out_dir}/mapping")
+    write_table(with_standard_labels(cards, mapping, FACETS), f"{out_dir}/cards")
+    return mapping
+
+
 def run_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every run's own keywords, facets, page limit and sort order to the cards that it saw."""
     tables = (read_table(spark, data_dir, table) for table in ("crawls", "listing_texts", "listing_attrs"))
