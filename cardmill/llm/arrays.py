@@ -72,6 +72,7 @@ def binary_array(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 def binary_parts(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of ``binary_array``."""
+    strings = strings.cast(pa.large_binary())
     _, offsets, data = strings.buffers()
     bounds = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], np.diff(bounds)

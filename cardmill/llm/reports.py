@@ -131,13 +131,13 @@ def alignment_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     aligned = scratch_table(align_tokens(_documents(spark, data_dir), *tokenizers).drop("text"))
     return score_links(aligned, count_links(aligned)).select(
         "doc_id",
-        _length("a_ids").alias("n_a"),
-        _length("b_ids").alias("n_b"),
-        _length("a_sizes").alias("n_groups"),
+        "n_a",
+        "n_b",
+        "n_groups",
         "n_links",
         "n_best",
         "count_sum",
-        F.when(F.size("a_ids") > 0, F.sha2(written_groups(), 256)).otherwise("").alias("groups_sha256"),
+        F.when(F.col("n_groups") > 0, F.sha2(written_groups(), 256)).otherwise("").alias("groups_sha256"),
     )
 
 

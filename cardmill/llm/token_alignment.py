@@ -15,27 +15,31 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.llm.arrays import binary_array, binary_parts, bounds_of, list_array, list_parts, sums_of, unroll
+from cardmill.llm.arrays import binary_array, binary_parts, bounds_of, list_array, sums_of, unroll
 from cardmill.llm.sentence_pieces import PieceModel
 from cardmill.llm.texts import Shared, batch_chunks, text_bytes, unused_name, with_chunk_columns
 from cardmill.llm.tokens import Encoder
 
-ALIGNMENT = ("a_ids", "b_ids", "a_sizes", "b_sizes")
+_COLUMNS = "a_ids binary, a_closes binary, n_a long, b_ids binary, b_closes binary, n_b long, n_groups long"
+ALIGNMENT = tuple(column.split()[0] for column in _COLUMNS.split(","))
 
 # The dictionaries of token ends cover this many bytes at a time, however long a text is.
 _WINDOW_BYTES = 2**13
 
 
 def align_tokens(docs: DataFrame, a: Encoder, b: PieceModel) -> DataFrame:
-    """Add both tokenizers' ids as ``a_ids`` and ``b_ids``, and how many each group has as ``a_sizes`` and ``b_sizes``.
+    """Add the ``ALIGNMENT`` of every text: its ``n_groups``, and both tokenizers' tokens in three columns each.
 
-    B puts a space before the text, so A is given one too. All four lists are empty if the text is null or empty, or if
-    either side's tokens do not spell exactly that space and the text. Every row is aligned on its own, repeated ones
-    too. Nothing is shuffled, and an empty table gives an empty result.
+    ``n_a`` counts A's tokens, ``a_ids`` holds them as little-endian numbers of two bytes, or of four for a vocabulary
+    that needs them, and ``a_closes`` has a bit for each, highest first, that says whether it is the last of a group.
+    That takes a quarter of the memory of lists, which ``listed_groups`` and ``written_groups`` give on demand.
+
+    B puts a space before the text, so A is given one too. A text has no tokens if it is null or empty, or if either
+    side's tokens do not spell exactly that space and the text. Every row is aligned on its own, repeated ones too.
+    Nothing is shuffled, and an empty table gives an empty result.
     """
     shared = Shared(docs.sparkSession, (a, a.spellings(), b))
-    ddl = ", ".join(f"{name} array<int>" for name in ALIGNMENT)
-    return with_chunk_columns(docs, lambda texts: _align(texts.to_pylist(), *shared.value), ddl, text_bytes())
+    return with_chunk_columns(docs, lambda texts: _align(texts.to_pylist(), *shared.value), _COLUMNS, text_bytes())
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -73,6 +77,11 @@ def score_links(aligned: DataFrame, counts: DataFrame, max_pairs: int = 2**22) -
     return aligned.withColumn(name, scores).withColumns({field: F.col(name)[field] for field in names}).drop(name)
 
 
+def listed_groups() -> Column:
+    """A row's groups as a list, each with the ids of ``a`` and those of ``b``."""
+    return _of_alignment(_list_groups, "array<struct<a: array<int>, b: array<int>>>")
+
+
 def written_groups() -> Column:
     """A row's groups as text, as in ``a1,a2|b1;a3|b2,b3`` with decimal ids; empty without groups."""
     return _of_alignment(_write_groups, "string")
@@ -107,15 +116,33 @@ def _align(texts: Sequence[bytes], a: Encoder, a_spellings: pa.Array, b: PieceMo
 
     kept = [np.repeat(is_spelt, counts) for _, counts in sides]
     cuts = common_ends(*(np.cumsum(n_bytes[keep]) for n_bytes, keep in zip(widths, kept, strict=True)))
-    id_lists = [list_array(ids[keep], counts * is_spelt) for (ids, counts), keep in zip(sides, kept, strict=True)]
-    n_groups = np.diff(np.searchsorted(cuts[0], id_lists[0].offsets.to_numpy(), side="right"))
-    return [*id_lists, *(list_array(np.diff(side, prepend=0), n_groups) for side in cuts)]
+    columns = []
+    for (ids, counts), keep, own_cuts, spellings in zip(sides, kept, cuts, (a_spellings, b.spellings), strict=True):
+        columns += _packed(ids[keep].astype("<u2" if len(spellings) <= 2**16 else "<u4"), counts * is_spelt, own_cuts)
+    return [*columns, pa.array(np.diff(np.searchsorted(cuts[0], bounds_of(sides[0][1] * is_spelt), side="right")))]
+
+
+def _packed(ids: np.ndarray, counts: np.ndarray, cuts: np.ndarray) -> list[pa.Array]:
+    """One side's three columns, from the ids of all rows and the places at which groups end among them."""
+    closes = np.zeros(len(ids), bool)
+    closes[cuts - 1] = True
+    bits = [np.packbits(closes[start:end]).tobytes() for start, end in pairwise(bounds_of(counts))]
+    packed_ids = binary_array(ids.view(np.uint8), counts * ids.itemsize).cast(pa.binary())
+    return [packed_ids, pa.array(bits, pa.binary()), pa.array(counts, pa.int64())]
+
+
+def _unpacked(chunk: pa.RecordBatch, side: str) -> tuple[np.ndarray, np.ndarray]:
+    """One side's ids of all rows, and how many of them each group has."""
+    (data, _), (bits, n_bytes) = (binary_parts(chunk[f"{side}_{name}"]) for name in ("ids", "closes"))
+    counts = chunk[f"n_{side}"].to_numpy()
+    closes = np.unpackbits(bits)[unroll(8 * bounds_of(n_bytes)[:-1], counts)]
+    return data.view("<u2" if len(data) == 2 * len(closes) else "<u4"), np.diff(np.flatnonzero(closes), prepend=-1)
 
 
 def _links(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The id pairs of all links, and how many each row has. In a group, only the last tokens end together."""
-    (a_ids, _), (b_ids, _), (a_sizes, n_groups), (b_sizes, _) = map(list_parts, chunk.columns)
-    return _pair_keys(a_ids[np.cumsum(a_sizes) - 1], b_ids[np.cumsum(b_sizes) - 1]), n_groups.astype(np.int64)
+    lasts = (ids[np.cumsum(sizes) - 1] for ids, sizes in (_unpacked(chunk, side) for side in "ab"))
+    return _pair_keys(*lasts), chunk["n_groups"].to_numpy()
 
 
 def _pair_keys(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
@@ -131,16 +158,22 @@ def _sum_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"a_id": (keys >> 32).astype(np.int32), "b_id": keys.astype(np.int32), "n_links": n_links})
 
 
+def _list_groups(chunk: pa.RecordBatch) -> pa.Array:
+    groups = pa.StructArray.from_arrays([list_array(*_unpacked(chunk, side)) for side in "ab"], ["a", "b"])
+    return pa.ListArray.from_arrays(pa.array(bounds_of(chunk["n_groups"].to_numpy()), pa.int32()), groups)
+
+
 def _write_groups(chunk: pa.RecordBatch) -> pa.Array:
-    (a_ids, n_a), (b_ids, n_b), (a_sizes, _), (b_sizes, _) = map(list_parts, chunk.columns)
+    (a_ids, a_sizes), (b_ids, b_sizes) = (_unpacked(chunk, side) for side in "ab")
+    n_ids = chunk["n_a"].to_numpy() + chunk["n_b"].to_numpy()
     bounds, ids = bounds_of(a_sizes + b_sizes), np.empty(len(a_ids) + len(b_ids), np.int32)
     middles = bounds[:-1] + a_sizes
     ids[unroll(bounds[:-1], a_sizes)], ids[unroll(middles, b_sizes)] = a_ids, b_ids
     signs, followers = [",", "|", ";", ""], np.zeros(len(ids), np.int8)
-    followers[middles - 1], followers[bounds[1:] - 1], followers[np.cumsum(n_a + n_b)[n_a > 0] - 1] = 1, 2, 3
+    followers[middles - 1], followers[bounds[1:] - 1], followers[np.cumsum(n_ids)[n_ids > 0] - 1] = 1, 2, 3
     written = pc.binary_join_element_wise(pc.cast(ids, pa.string()), pc.take(signs, followers), "")
-    data, widths = binary_parts(written.cast(pa.large_binary()))
-    return binary_array(data, sums_of(widths, n_a + n_b)).cast(pa.string())
+    data, widths = binary_parts(written)
+    return binary_array(data, sums_of(widths, n_ids)).cast(pa.string())
 
 
 def _of_alignment(function: Callable[[pa.RecordBatch], pa.Array], result_type: str) -> Column:

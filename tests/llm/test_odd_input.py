@@ -22,7 +22,7 @@ from tests.support import assert_same_rows
 TEXT = " ".join(f"{letter} {other}" for letter in "abcdef" for other in "uvwxy")
 ROWS = [(None, TEXT), (None, None), (1, TEXT), (1, TEXT), (2, TEXT), (2, "a"), (3, None), (4, "")]
 CLASHING = ["n_words", "kept", "fingerprint", "start", "end", "finding", "secrets", "length", "row_no", "_", "__"]
-CLASHING += ["ids", "Decoded", "a_ids", "b_sizes", "n_links", "runs", "_0", "_1"]
+CLASHING += ["ids", "Decoded", "a_ids", "n_groups", "n_links", "runs", "_0", "_1"]
 
 
 def search_for_a(docs):
