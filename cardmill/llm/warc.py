@@ -198,7 +198,7 @@ def _next_headers(stream: BinaryIO) -> dict[str, str] | None:
         return None
     if not version.startswith(b"WARC/"):
         raise ValueError("it does not begin with a version line")
-    head = _read_head(stream, _MAX_HEAD_BYTES).decode(errors="replace").replace("\r\n", "\n")
+    head = _read_head(stream).decode(errors="replace").replace("\r\n", "\n")
     fields = (line.partition(":") for line in head.replace("\n ", " ").replace("\n\t", " ").split("\n") if line)
     headers = {name.strip().lower(): value.strip() for name, _, value in fields}
     if not headers.get("content-length", "").isdecimal():
@@ -206,19 +206,21 @@ def _next_headers(stream: BinaryIO) -> dict[str, str] | None:
     return headers
 
 
-def _read_head(stream: BinaryIO, limit: int) -> bytes:
-    """The lines up to and including the first empty one, but no more than ``limit`` bytes."""
+def _read_head(stream: BinaryIO, block_bytes: int = _MAX_HEAD_BYTES + 1) -> bytes:
+    """The lines of a block up to and including the first empty one. An overlong head is refused, and never cut."""
     head = bytearray()
-    while line := stream.readline(limit - len(head)):
+    while line := stream.readline(min(block_bytes, _MAX_HEAD_BYTES + 1) - len(head)):
         head += line
         if line in (b"\r\n", b"\n"):
             break
+    if len(head) > _MAX_HEAD_BYTES:
+        raise ValueError(f"it has a head of over {_MAX_HEAD_BYTES} bytes")
     return bytes(head)
 
 
 def _record_chunks(stream: BinaryIO, headers: dict[str, str], chunk_bytes: int) -> Iterator[tuple]:
     block_bytes, is_http = int(headers["content-length"]), "application/http" in headers.get("content-type", "")
-    http_head = _read_head(stream, min(block_bytes, _MAX_HEAD_BYTES)) if is_http else b""
+    http_head = _read_head(stream, block_bytes) if is_http else b""
     payload_bytes, digest = block_bytes - len(http_head), hashlib.sha256()
     for chunk_no, start in enumerate(range(0, max(payload_bytes, 1), chunk_bytes)):
         end = min(start + chunk_bytes, payload_bytes)

@@ -80,6 +80,19 @@ def test_foreign_archives_are_read_and_damaged_ones_refused(spark, tmp_path):
         warc.read_chunks(warc.list_archives(spark, str(tmp_path))).count()
 
 
+def test_an_overlong_http_head_is_refused_and_not_taken_for_payload(tmp_path):
+    def payloads(head_bytes: int) -> list[bytes]:
+        # Made up for the test: a response with one enormous header.
+        block = b"HTTP/1.1 200 OK\r\nNote: ".ljust(head_bytes - 4, b"x") + b"\r\n\r\nabc"
+        head = b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n" % len(block)
+        (tmp_path / "long.warc").write_bytes(head + block)
+        return [row[-1] for row in warc.archive_chunks((tmp_path / "long.warc").as_uri(), 2**16)]
+
+    assert payloads(2**20) == [b"abc"]
+    with pytest.raises(ValueError, match="head of over"):
+        payloads(2**20 + 1)
+
+
 def test_an_oversized_record_is_never_held_in_memory(tmp_path):
     payload = random.Random(0).randbytes(2**16) * 512
     (tmp_path / "big.warc.gz").write_bytes(gzip.compress(resource(payload), 0))
