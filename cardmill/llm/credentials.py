@@ -46,11 +46,17 @@ class Part(NamedTuple):
 _IS = r"""["']? *[:=] *["']?"""
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 _LONG_VALUE = rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"
-_ANY_VALUE = rf"""(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|(?:api|access|secret)_?key){_IS}([^\s"',;&<>]+)"""
+# Names that are also everyday words count only as whole words, and not if a colon and another plain word follow.
+_EVERYDAY_NAME = r"(?<![a-z])(?:pass|secret|token)(?!: *[a-z'-]+[.!?]*(?![^\s,;]))"
+_SECRET_NAME = rf"(?=[aps])(?:pass(?:word|wd|phrase)|pwd|(?:api|access|secret)_?key|{_EVERYDAY_NAME})"
+_ANY_VALUE = rf"""(?i){_SECRET_NAME}{_IS}([^\s"',;&<>]+)"""
 _MIXED = "".join(f"(?={_KEY_CHARACTER}*?[{characters}])" for characters in ("0-9", "A-Z", "a-z"))
 _RANDOM_KEY = rf"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{20}}){_MIXED}{_KEY_CHARACTER}+=*"
 _USER = rf"(?i)(?:user(?:name)?|login|(?:user|client|account|key)_?id){_IS}([A-Za-z0-9_.@-]+)"
-_HOST = rf"(?i)(?:host(?:name)?|server|endpoint){_IS}([A-Za-z0-9.-]++(?::[0-9]+)?)(?!://)"
+_ADDRESS = r"[A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?"
+_HOST = rf"(?i)(?:host(?:name)?|server|endpoint){_IS}(?:https?://)?((?>{_ADDRESS}))(?!://|[^\s/]{{0,256}}@)"
+# A bare web link is no endpoint: prose is full of them.
+_SERVICE = rf"://(?:[^\s/@]*@|(?i:(?<!http://)(?<!https://)))({_ADDRESS})"
 
 # Rules without needs are reported wherever they match. Their order settles ties between spans of equal start.
 RULES = (
@@ -62,7 +68,7 @@ RULES = (
     Rule("key", SECRET, _RANDOM_KEY, needs=(IDENTIFIER,), signs="0-9"),
     Rule("user", IDENTIFIER, _USER, min_length=2, needs=(SECRET,), signs=":="),
     Rule("user", IDENTIFIER, r"://([^\s:/@]+):[^\s/@]+@", needs=(SECRET,)),
-    Rule("endpoint", ENDPOINT, r"://(?:[^\s/@]*@)?([A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?)", needs=(SECRET,)),
+    Rule("endpoint", ENDPOINT, _SERVICE, needs=(SECRET,)),
     Rule("endpoint", ENDPOINT, _HOST, min_length=2, needs=(SECRET,), signs=":="),
 )
 STANDALONE_KINDS = tuple(rule.kind for rule in RULES if not rule.needs)
@@ -81,7 +87,8 @@ def scan_credentials(docs: DataFrame, reach: int = REACH, placeholder: str = PLA
 
     A secret is ``kind``, ``start`` and ``end`` of the value (code points, end exclusive), and ``linked`` if it took
     another part to report it. They are ordered by start and then as in ``RULES``. Kinds may overlap, and each covered
-    stretch becomes one placeholder. Every row is scanned on its own; a null text has no secrets and stays null.
+    stretch becomes one placeholder. Every row is scanned on its own; a null text has no secrets and stays null, and
+    an empty table gives an empty result.
     """
     scanned = with_text_columns(docs, partial(_scan, reach=reach, placeholder=placeholder), _FINDINGS)
     return scanned.withColumn("redacted", F.coalesce("redacted", "text"))

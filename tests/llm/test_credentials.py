@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cardmill.llm.credentials import RULES, find_credentials, redact_credentials
+from cardmill.llm.credentials import RULES, _candidates, RULES, find_credentials, redact_credentials
 from cardmill.llm.reports import credential_report
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, write_folder
 
@@ -27,6 +27,12 @@ def found(text: str, **options) -> list[tuple[str, str]]:
     ("text", "expected"),
     [
         ("password: swordfish", []),
+        ("To bypass: click here https://example.test", []),
+        ("season pass: available now at https://example.test, login: required", []),
+        ("Forgot your password: reset it at HTTP://example.test", []),
+        ("db_pass=sword endpoint=https://example.test/v1", [("password", "sword"), ("endpoint", "example.test")]),
+        ("pass: sw0rdfish ftp://example.test", [("password", "sw0rdfish"), ("endpoint", "example.test")]),
+        ("host=https://bob:pw@example.test", [("user", "bob"), ("password", "pw"), ("endpoint", "example.test")]),
         ("user=alice and host=db.example.test", []),
         (f"checksum {KEY}", []),
         (f"see https://example.test/ {KEY}", []),
@@ -49,6 +55,25 @@ def test_reach_is_the_gap_between_two_values():
     assert len(found(text, reach=20)) == 2 and not found(text, reach=19)
 
 
+@pytest.mark.parametrize("reach", [0, 12, 256])
+def test_linked_parts_equal_trying_every_pair(reach):
+    rng, n_linked = random.Random(reach), 0
+    lines = ["user=alice", "pwd=swordfish", "host=db.test", "db://bo:pw@db.test", "token=notAREALtoken", ACCESS_ID, KEY]
+    for _ in range(300):
+        scopes = ["\n".join(rng.choices([*lines, *["# note " * 3] * 9], k=rng.randint(1, 9))) for _ in range(3)]
+        expected, border = [], rng.choice(["\n\n", "\n[next]\n"])
+        for number, scope in enumerate(scopes):
+            parts, origin = list(_candidates(scope)), sum(len(earlier + border) for earlier in scopes[:number])
+            for start, rule_no, end in parts:
+                near = [RULES[it.rule_no] for it in parts if max(it.start - end, start - it.end) <= reach]
+                is_covered = any(not RULES[it.rule_no].needs and it.start <= start and end <= it.end for it in parts)
+                if not RULES[rule_no].needs or (any(map(RULES[rule_no].is_completed_by, near)) and not is_covered):
+                    expected.append((origin + start, rule_no, origin + end))
+                    n_linked += bool(RULES[rule_no].needs)
+        assert find_credentials(border.join(scopes), reach) == sorted(expected)
+    assert n_linked >= reach
+
+
 def test_a_scope_with_very_many_parts_is_not_paired_up():
     assert len(found("user=alice pwd=swordfish " * 30_000)) == 60_000
 
