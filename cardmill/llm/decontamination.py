@@ -2,30 +2,37 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.llm.arrays import lists_by_owner, mix, union_spans, unroll
-from cardmill.llm.texts import Shared, Words, batch_rows, unused_name, with_text_columns, word_table
+from cardmill.llm.arrays import bounds_of, lists_by_owner, mix, union_spans, unroll
+from cardmill.llm.texts import Shared, Words, unused_name, with_text_columns, word_table
 from cardmill.operators.grouping import join_lookup
 from cardmill.workspace import scratch_table
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
-BLOCK_BYTES = 2**26
+BLOCK_BYTES = 2**27
 
-_BYTES_PER_PATTERN = 200
+# What a worker holds besides the benchmark's text.
+_BYTES_PER_WORD = 16
+_BYTES_PER_PASSAGE = 100
+
+_PASSAGE_WINDOWS = 1024
+_PATTERNS_PER_STEP = 2**15
+_FEW_PATTERNS = 16
 _LANE_WORDS = 128
 _ALPHANUMERIC = word_table("".join(chr(code) for code in range(128) if not chr(code).isalnum()), lower=True)
 _HITS = "n_words long, n_hit long, hit_spans array<struct<start: long, end: long>>, item_ids array<string>"
 
 
 class ShiftTable:
-    """Wu-Manber tables for patterns of one length, given as a matrix of word hashes with one row per pattern.
+    """Wu-Manber tables for patterns of one length, given as the rows ``pattern_nos`` of a matrix of word hashes.
 
     A block is two words, or one for patterns too short to gain from two. ``shifts`` tells by the hash of the block
     that ends a window how far the window can move without passing an occurrence. Where it cannot move, the block's
@@ -35,21 +42,25 @@ class ShiftTable:
     def __init__(self, hashes: np.ndarray, pattern_nos: np.ndarray):
         self.length = hashes.shape[1]
         self._block = 2 if self.length > 3 else 1
-        self._slot_bits = min(max((8 * hashes.size).bit_length(), 12), 24)
+        self._slot_bits = min(max((8 * self.length * len(pattern_nos)).bit_length(), 12), 24)
         self.shifts = np.full(2**self._slot_bits, min(self.length - self._block + 1, 255), dtype=np.uint8)
-        for end in range(self._block, self.length + 1):
-            self.shifts[self._slots(hashes[:, :end])] = min(self.length - end, 255)
-        keys = self._bucket_keys(hashes)
-        order = np.argsort(keys)
-        self._keys, self._pattern_nos = keys[order], pattern_nos[order]
-
-    def candidates(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The first words of possible occurrences, and the pattern that each must be compared with."""
+        self._keys = np.empty(len(pattern_nos), np.uint64)
+        for start in range(0, len(pattern_nos), _PATTERNS_PER_STEP):
+            some = hashes[pattern_nos[start : start + _PATTERNS_PER_STEP]]
+            self._keys[start : start + len(some)] = self._bucket_keys(some)
+            for end in range(self._block, self.length + 1):
+                slots = self._slots(some[:, :end])
+                self.shifts[slots] = np.minimum(self.shifts[slots], min(self.length - end, 255))
+        self._pattern_nos = pattern_nos[np.argsort(self._keys)]
+        self._keys.sort()
+
+    def candidates(self, words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The first words of possible occurrences, and the patterns that each must be compared with."""
         firsts = self._stops(words) - self.length
         keys = self._bucket_keys(words.hashes(firsts[:, None] + np.arange(self.length)))
-        lows = np.searchsorted(self._keys, keys)
-        counts = np.searchsorted(self._keys, keys, side="right") - lows
-        return np.repeat(firsts, counts), self._pattern_nos[unroll(lows, counts)]
+        lows, highs = (np.searchsorted(self._keys, keys, side=side) for side in ("left", "right"))
+        found = lows < highs
+        return firsts[found], [self._pattern_nos[low:high] for low, high in zip(lows[found], highs[found], strict=True)]
 
     def _stops(self, words: Words) -> np.ndarray:
         """The ends of the windows whose shift is zero. The text is cut into lanes, whose cursors all skip at once."""
@@ -72,31 +83,53 @@ class ShiftTable:
 
 
 class PatternSet:
-    """Phrases to search for, each with the ids of the items that it comes from."""
-
-    def __init__(self, phrases_and_items: Iterable[tuple[bytes, str | None]]):
-        items = defaultdict(list)
-        for phrase, item_id in phrases_and_items:
-            items[phrase].append(item_id)
-        self.phrases, self.items, self._tables = list(items), list(items.values()), []
-        lengths = np.array([phrase.count(b" ") + 1 for phrase in self.phrases])
-        for length in np.unique(lengths):
-            pattern_nos = np.flatnonzero(lengths == length)
-            parts = np.array_split(pattern_nos, ceil(len(pattern_nos) / 10_000))
-            hashes = [Words([self.phrases[no] for no in part], _ALPHANUMERIC).hashes() for part in parts]
-            self._tables.append(ShiftTable(np.concatenate(hashes).reshape(-1, length), pattern_nos))
-
-    def occurrences(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Every occurrence, confirmed by direct comparison: its text, its first and end word there, and its pattern."""
+    """All windows of some passages, each from one item and with single spaces between its words.
+
+    Every word is kept once, and a pattern is the number of its first word. Only the passages travel; each worker builds
+    the tables when it first needs them.
+    """
+
+    def __init__(self, passages: Sequence[bytes], item_ids: Sequence[str | None], window_words: int):
+        self._text, self._item_ids, self._window_words = b" ".join([*passages, b""]), item_ids, window_words
+        self._first = bounds_of([passage.count(b" ") + 1 for passage in passages])
+        self._shared_windows: dict[bytes, frozenset] = {}
+
+    def occurrences(self, words: Words) -> Iterator[tuple[int, int, int, frozenset]]:
+        """Every occurrence, confirmed by direct comparison: its text, its first and end word there, and its items."""
         for table in self._tables:
-            firsts, pattern_nos = table.candidates(words)
+            firsts, buckets = table.candidates(words)
             text_nos = words.text_of(firsts)
             starts = firsts - words.first[text_nos]
             fits = starts + table.length <= words.counts[text_nos]
-            found = words.phrases(firsts, table.length), fits, text_nos.tolist(), starts.tolist(), pattern_nos.tolist()
-            for phrase, within_text, text_no, start, pattern_no in zip(*found, strict=True):
-                if within_text and phrase == self.phrases[pattern_no]:
-                    yield text_no, start, start + table.length, pattern_no
+            found = words.phrases(firsts, table.length), fits, text_nos.tolist(), starts.tolist(), buckets
+            for phrase, within_text, text_no, start, bucket in zip(*found, strict=True):
+                if within_text and (items := self._items_with(phrase, bucket, table.length)):
+                    yield text_no, start, start + table.length, items
+
+    def _items_with(self, phrase: bytes, bucket: np.ndarray, length: int) -> frozenset:
+        """The items of a bucket's patterns that equal a phrase. One that many items share is compared only once."""
+        if phrase in self._shared_windows:
+            return self._shared_windows[phrase]
+        equal = (no for no in bucket.tolist() if self._text[self._bounds[no] : self._bounds[no + length] - 1] == phrase)
+        items = frozenset(self._item_ids[self._first.searchsorted(no, "right") - 1] for no in equal)
+        if len(bucket) > _FEW_PATTERNS:
+            self._shared_windows[phrase] = items
+        return items
+
+    @cached_property
+    def _bounds(self) -> np.ndarray:
+        return np.flatnonzero(np.frombuffer(b" " + self._text, np.uint8) == ord(" ")).astype(np.uint32)
+
+    @cached_property
+    def _tables(self) -> list[ShiftTable]:
+        hashes, counts = np.empty(self._first[-1], np.uint64), np.diff(self._first)
+        for first, end in pairwise([*range(0, len(hashes), _PATTERNS_PER_STEP), len(hashes)]):
+            hashes[first:end] = Words([self._text[self._bounds[first] : self._bounds[end]]], _ALPHANUMERIC).hashes()
+        lengths, tables = np.minimum(counts, self._window_words), []
+        for length in np.unique(lengths).tolist():
+            firsts = unroll(self._first[:-1][lengths == length], counts[lengths == length] - length + 1)
+            tables.append(ShiftTable(np.lib.stride_tricks.sliding_window_view(hashes, length), firsts.astype(np.int32)))
+        return tables
 
 
 def find_contamination(
@@ -114,18 +147,21 @@ def find_contamination(
     ``contaminated``: some word is hit, and at least ``min_hit_percent`` of them. An item without an id hits words
     but is not listed. Every document row gets its own result; a null or empty text is not contaminated.
 
-    The benchmark's size is measured, and it is broadcast in blocks of about ``block_bytes``, one at a time. Each
-    block costs a scan of the documents. They are shuffled only to meet the hits of further blocks.
+    The benchmark's size is measured, and it is broadcast one block at a time. A block takes about ``block_bytes`` in a
+    worker, some four times its text, and costs a scan of the documents. They are shuffled only to meet the hits of
+    further blocks. Without documents the result is empty, and without items nothing is hit.
     """
-    phrased = with_text_columns(benchmark, partial(_windows, length=window_words), "phrases array<binary>")
-    windows = phrased.select(F.explode("phrases").alias("phrase"), F.col("item_id").cast("string"))
-    windows = scratch_table(windows.distinct())
-    size = windows.agg(F.zeroifnull(F.sum(F.length("phrase") + _BYTES_PER_PATTERN))).first()[0]
+    cut = with_text_columns(benchmark, partial(_passages, length=window_words), "phrases array<binary>, n_words long")
+    n_bytes = F.length("phrase") + _BYTES_PER_PASSAGE + _BYTES_PER_WORD * F.least("n_words", F.lit(_PASSAGE_WINDOWS))
+    passages = cut.withColumn("phrase", F.explode("phrases"))
+    passages = passages.select("phrase", F.col("item_id").cast("string"), n_bytes.alias("n_bytes"))
+    passages = scratch_table(passages.distinct())
+    size = passages.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0]
     n_blocks = max(1, ceil(size / block_bytes))
 
     def patterns(block_no: int) -> Shared[PatternSet]:
-        block = windows.where(F.pmod(F.xxhash64("phrase", "item_id"), F.lit(n_blocks)) == block_no)
-        return Shared(docs.sparkSession, PatternSet(batch_rows(block.toArrow().to_batches())))
+        block = passages.where(F.pmod(F.xxhash64("phrase", "item_id"), F.lit(n_blocks)) == block_no).drop("n_bytes")
+        return Shared(docs.sparkSession, PatternSet(*block.toArrow().to_pydict().values(), window_words))
 
     earlier, name = [], unused_name(docs)
     row_key = F.sha2(F.concat_ws(":", F.col("doc_id").cast("string"), F.sha2(F.col("text").cast("binary"), 256)), 256)
@@ -150,23 +186,25 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     return searched.where(~F.col("contaminated")).select("row.*")
 
 
-def _windows(texts: Sequence[bytes], length: int) -> Iterable[tuple]:
+def _passages(texts: Sequence[bytes], length: int) -> Iterable[tuple]:
+    """Per item: overlapping passages of bounded size that hold each of its windows once, and its number of words."""
     words = Words(texts, _ALPHANUMERIC)
-    lengths = np.clip(words.counts, 1, length)
-    counts = words.counts - lengths + 1
-    phrases = words.phrases(unroll(words.first[:-1], counts), np.repeat(lengths, counts))
-    return zip(lists_by_owner(np.repeat(np.arange(len(texts)), counts), phrases, len(texts)))
+    counts = (words.counts - np.clip(words.counts, 1, length)) // _PASSAGE_WINDOWS + 1
+    owners, starts = np.repeat(np.arange(len(texts)), counts), _PASSAGE_WINDOWS * unroll(np.zeros_like(counts), counts)
+    lengths = np.minimum(words.counts[owners] - starts, _PASSAGE_WINDOWS + length - 1)
+    phrases = words.phrases(words.first[owners] + starts, lengths)
+    return zip(lists_by_owner(owners, phrases, len(texts)), words.counts, strict=True)
 
 
 def _search(docs: DataFrame, shared: Shared[PatternSet], known: Column) -> DataFrame:
     def search(texts: Sequence[bytes], known_hits: Sequence[list | None]) -> Iterator[tuple]:
         words, patterns = Words(texts, _ALPHANUMERIC), shared.value
         spans, found = defaultdict(list), defaultdict(set)
-        for text_no, start, end, pattern_no in patterns.occurrences(words):
+        for text_no, start, end, items in patterns.occurrences(words):
             spans[text_no].append((start, end))
-            found[text_no].add(pattern_no)
+            found[text_no].add(items)
         for text_no, n_words in enumerate(words.counts):
-            items = {item for pattern_no in found[text_no] for item in patterns.items[pattern_no]} - {None}
+            items = set().union(*found[text_no]) - {None}
             for hits in known_hits[text_no] or ():
                 spans[text_no] += [(span["start"], span["end"]) for span in hits["hit_spans"]]
                 items.update(hits["item_ids"])

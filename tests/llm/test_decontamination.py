@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from cardmill.llm.decontamination import ShiftTable, find_contamination
+from cardmill.llm.decontamination import PatternSet, ShiftTable, find_contamination
 from cardmill.llm.reports import contamination_report, read_benchmark
 from cardmill.llm.texts import SPACED, Words
 from tests.llm.corpus import by_id, documents, mixed_corpus, prose
@@ -55,12 +55,26 @@ def test_matches_never_cross_documents_and_the_share_is_exact(spark):
     assert not any(row.n_hit for row in find_contamination(docs, items_of(spark, {})).collect())
 
 
-def test_words_with_equal_hashes_are_told_apart(spark):
+def test_words_that_differ_only_in_the_middle_are_told_apart(spark):
     one, other = (f"abcdefgh{middle}stuvwxyz" for middle in "12")
     result = by_id(find_contamination(documents(spark, {1: one, 2: other}), items_of(spark, {1: one})))
     assert (result[1]["n_hit"], result[2]["n_hit"]) == (1, 0)
 
 
+def test_words_with_equal_hashes_are_told_apart(monkeypatch):
+    monkeypatch.setattr(Words, "hashes", lambda words, some=slice(None): np.ones_like(words.starts[some], np.uint64))
+    patterns = PatternSet([b"a b c", *[b"b c"] * 20], [str(no) for no in range(21)], window_words=2)
+    found = sorted(patterns.occurrences(Words([b"a c a b c", b"b c"], SPACED)))
+    assert [(*place, len(items)) for *place, items in found] == [(0, 2, 4, 1), (0, 3, 5, 21), (1, 0, 2, 21)]
+
+
+def test_every_window_of_a_very_long_item_is_found(spark):
+    words = [f"w{no}" for no in range(2061)]
+    docs = documents(spark, {start: " ".join(words[start : start + 13]) for start in range(2050)})
+    result = by_id(find_contamination(docs, items_of(spark, {1: " ".join(words)})))
+    assert [result[start]["n_hit"] for start in range(2050)] == [13] * 2049 + [0]
+
+
 def test_the_shift_table_skips_most_words():
     class CountedWords(Words):
         n_read = 0
