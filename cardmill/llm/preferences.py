@@ -10,7 +10,8 @@ from cardmill.operators.grouping import join_lookup
 from cardmill.operators.sequences import number_within
 from cardmill.workspace import scratch_table
 
-TURNS_PER_ROW = 512
+TURNS_PER_ROW = 4096
+BYTES_PER_ROW = 2**24
 
 _SIDES = ("chosen", "rejected")
 _MESSAGE = ("turn", "role", "text")
@@ -50,35 +51,45 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = TURNS_PER_ROW
+    chosen: DataFrame,
+    rejected: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_row: int = TURNS_PER_ROW,
+    bytes_per_row: int = BYTES_PER_ROW,
 ) -> DataFrame:
     """Render the turns that two conversations begin with once, as ``prompt``, and the rest of each as a completion.
 
     Both tables have ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Conversations are paired
     by id and ordered by turn, and two messages agree if their role and text do. A result row has ``conv_id``, ``part``,
     ``n_prompt_turns``, ``prompt``, ``chosen``, ``rejected``, ``chosen_mask`` and ``rejected_mask`` (code points of the
-    completion, ends exclusive), and the pair's ``status``: ``ok``, ``identical``, ``no_prompt`` if they differ from the
+    completion, ends exclusive), and a ``status``: ``ok``, ``identical``, ``no_prompt`` if they differ from the
     first message on, or ``no_reply`` if a completion has nothing to train on. No pair is dropped.
 
-    So that no conversation has to fit one task, messages beyond ``turns_per_row`` continue in rows with ``part`` 1, 2,
-    and so on. The parts' strings, joined in that order, are the whole prompt and completions.
+    A row with one of these statuses is always a whole pair. No task could hold a conversation of any size, so one with
+    a side of over ``turns_per_row`` messages or ``bytes_per_row`` bytes, which is far beyond any model's context, comes
+    in rows with the status ``fragment``. Their strings, joined in the order of ``part``, are the whole prompt and
+    completions. In all rows, ``pair_status`` is the status of the whole pair.
 
     Repeated rows count once, and different messages of one turn are ordered by role and text. A null turn comes first,
     a null role is ``unknown``, a null text is empty, and rows without an id form one conversation. A conversation
-    that one table lacks is empty there.
+    that one table lacks is empty there, and empty tables give an empty result.
     """
     message = "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     messages = chosen.select("conv_id", F.lit("chosen").alias("side"), *message)
     messages = messages.union(rejected.select("conv_id", F.lit("rejected"), *message))
-    lengths = messages.groupBy("conv_id", "side").count()
-    long_pairs = scratch_table(lengths.where(F.col("count") > turns_per_row).select("conv_id"))
+    n_bytes = F.octet_length("role") + F.octet_length("text")
+    is_long = (F.count("*") > turns_per_row) | (F.sum(n_bytes) > bytes_per_row)
+    sides = messages.groupBy("conv_id", "side").agg(is_long.alias("is_long"), F.max(n_bytes).alias("longest"))
+    per_part = F.expr(f"least({turns_per_row:d}, greatest(1, {bytes_per_row:d} div (max(longest) + 1))) AS per_part")
+    sizes = sides.groupBy("conv_id").agg(F.max("is_long").alias("is_long"), per_part)
+    long_pairs = scratch_table(sizes.where("is_long").drop("is_long"))
 
     # Nearly all pairs fit one row and are settled there. Only the others need numbering, and a join to find their fork.
-    short, long = (join_lookup(messages, long_pairs, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    short, long = (join_lookup(messages, long_pairs, ["conv_id"], how) for how in ("left_anti", "inner"))
     parts = _parts(short.withColumn("part", F.lit(0).cast("long"))).select("*", *_verdict(template))
     if not long_pairs.isEmpty():
         numbered = number_within(long.distinct(), ["conv_id", "side"], _MESSAGE, "place")
-        split = _parts(numbered.withColumn("part", F.expr(f"(place - 1) div {turns_per_row:d}")))
+        split = _parts(numbered.withColumn("part", F.expr("(place - 1) div per_part")))
         verdicts = split.groupBy("conv_id").agg(*_verdict(template, F.min, F.max))
         parts = parts.unionByName(join_lookup(split, verdicts, ["conv_id"]))
     shared = F.when(F.col("part") > F.col("fork.part"), 0).otherwise(F.col("n_agreeing"))
@@ -92,7 +103,8 @@ def format_preferences(
         template.render(F.slice("chosen", 1, F.col("n_prompt_turns"))).alias("prompt"),
         *(template.render(messages).alias(side) for side, messages in completions.items()),
         *(template.loss_mask(messages).alias(f"{side}_mask") for side, messages in completions.items()),
-        "status",
+        F.when(F.col("last_part") > 0, "fragment").otherwise(F.col("pair_status")).alias("status"),
+        "pair_status",
     )
 
 
@@ -112,8 +124,8 @@ def _verdict(
     template: ChatTemplate,
     earliest: Callable[[Column], Column] = lambda only: only,
     latest: Callable[[Column], Column] = lambda only: only,
-) -> tuple[Column, Column]:
-    """A pair's ``status`` and its ``fork``, the place of the first message in which the two sides differ.
+) -> tuple[Column, Column, Column]:
+    """A pair's status, its last part and its ``fork``, the place of the first message in which its sides differ.
 
     ``earliest`` and ``latest`` combine the places of a pair that has several parts.
     """
@@ -133,4 +145,4 @@ def _verdict(
         .when((last_trained("chosen") >= fork) & (last_trained("rejected") >= fork), "ok")
         .otherwise("no_reply")
     )
-    return fork.alias("fork"), status.alias("status")
+    return fork.alias("fork"), status.alias("pair_status"), latest(F.col("part")).alias("last_part")
