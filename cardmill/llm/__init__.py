@@ -1,7 +1,7 @@
-"""Prepare text corpora for language-model training: filter, deduplicate, decontaminate, redact, format and pack.
+"""Prepare text corpora for language-model training: filter, deduplicate, decontaminate, redact, encode and pack.
 
 The operators take DataFrames with a ``text`` column and, where documents are compared, a whole-number ``doc_id``.
 Unless an operator says otherwise, a null text counts as empty, other columns pass through untouched, and an input
-column that has the name of a result column is replaced. A task holds a bounded amount of text, or one document if
-that is longer.
+column that has the name of a result column is replaced. Every operator answers an empty table with an empty result of
+its usual columns. A task holds a bounded amount of text, or one document if that is longer.
 """

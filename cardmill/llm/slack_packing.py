@@ -33,7 +33,8 @@ def pack_documents(
     A null or empty text is just the end id. Pieces of equal length take their places in the order of their ids.
 
     Texts are encoded once. Only the lengths are shuffled for packing, at random into pools of about
-    ``pieces_per_pool``, so each pool has the corpus's mix of lengths, however the sources are laid out.
+    ``pieces_per_pool``, so each pool has the corpus's mix of lengths, however the sources are laid out. With several
+    pools, which pieces share a sequence depends on the input's partitioning. An empty table gives an empty result.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -42,5 +43,18 @@ def test_stages_keep_odd_rows_and_clashing_columns_as_they_are(spark, corpus_dir
     assert_same_rows(docs, [(*row, *extras) for row in rows])
 
 
+ODD_ROWS = [(1, prose(1, 60)), (1, prose(1, 60)), (None, prose(2, 60)), (None, None), (2, None), (3, "")]
+SURVIVING_IDS = {
+    "quality_rules": [1, 1, None],
+    "simhash_near_dedup": [1, None, None, 2],
+    **dict.fromkeys(["benchmark_decontamination", "secret_scans", "best_fit_packing"], [1, 1, None, None, 2, 3]),
+}
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_nulls_empty_texts_and_repeated_rows(spark, corpus_dir, name, stage):
+    assert_same_rows(stage(spark, documents(spark, ODD_ROWS), corpus_dir).select("doc_id"), zip(SURVIVING_IDS[name]))
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, documents=[], benchmark=[])).isEmpty()
