@@ -32,12 +32,18 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which a twentieth of the words or more repeat the folder's benchmark items."""
+    """Drop the documents in which a twentieth of the words or more repeat the folder's benchmark items.
+
+    Every row is judged on its own, so repeated rows share their fate. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all documents, with a placeholder for each secret and with ``n_chars`` counting the new text."""
+    """Keep all documents, with a placeholder for each secret and with ``n_chars`` counting the new text.
+
+    Repeated rows stay repeated. A null text stays null, and so its ``n_chars`` is null too.
+    """
     redacted = redact_credentials(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -45,7 +51,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    Every row is packed, repeated ones and those without an id too. A null or empty text is just the end id.
+    """
     return pack_documents(docs, word_encoder())
 
 
