@@ -15,7 +15,7 @@ from cardmill.llm.slack_packing import pack_documents
 from cardmill.llm.suffix_dedup import remove_repeats
 from cardmill.llm.token_alignment import align_tokens, count_links, score_links, written_groups
 from cardmill.llm.token_matrices import read_token_matrices, write_token_matrices
-from cardmill.llm.tokens import byte_encoder, word_encoder
+from cardmill.llm.tokens import REMEMBERED_WORDS, byte_encoder, word_encoder
 from cardmill.sources.tables import read_table
 from cardmill.workspace import new_output_folder, scratch_table, spread
 
@@ -127,7 +127,8 @@ def piece_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def alignment_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: how its byte-level and SentencePiece tokens group, and how usual its links are in the corpus."""
-    tokenizers = byte_encoder(tokenizer_dir), piece_model(tokenizer_dir)
+    # Two tokenizers share a worker's memory here.
+    tokenizers = byte_encoder(tokenizer_dir, REMEMBERED_WORDS // 4), piece_model(tokenizer_dir)
     aligned = scratch_table(align_tokens(_documents(spark, data_dir), *tokenizers).drop("text"))
     return score_links(aligned, count_links(aligned)).select(
         "doc_id",

@@ -115,11 +115,11 @@ def batch_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from python_rows(batch.columns)
 
 
-def batch_chunks(batch: pa.RecordBatch, column_no: int = 0) -> Iterator[pa.RecordBatch]:
+def batch_chunks(batch: pa.RecordBatch, column_no: int = 0, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of a batch, cut as ``chunks`` would by the lengths of one column's byte strings or lists."""
     column, start = batch.column(column_no), 0
     lengths = pc.list_value_length(column) if pa.types.is_nested(column.type) else pc.binary_length(column)
-    for chunk in chunks(lengths.fill_null(0).to_pylist(), int):
+    for chunk in chunks(lengths.fill_null(0).to_pylist(), int, limit):
         yield batch.slice(start, len(chunk))
         start += len(chunk)
 

@@ -25,6 +25,8 @@ ALIGNMENT = tuple(column.split()[0] for column in _COLUMNS.split(","))
 
 # The dictionaries of token ends cover this many bytes at a time, however long a text is.
 _WINDOW_BYTES = 2**13
+# Unpacked and written out, ids take some tens of times their bytes, so only this many are unpacked at a time.
+_UNPACKED_BYTES = 2**17
 
 
 def align_tokens(docs: DataFrame, a: Encoder, b: PieceModel) -> DataFrame:
@@ -179,7 +181,9 @@ def _write_groups(chunk: pa.RecordBatch) -> pa.Array:
 def _of_alignment(function: Callable[[pa.RecordBatch], pa.Array], result_type: str) -> Column:
     """A column that ``function`` computes from the ``ALIGNMENT``, a chunk of rows at a time."""
 
-    def apply(*lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in batch_chunks(pa.record_batch([*lists], ALIGNMENT))])
+    def apply(*columns: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
+        parts = batch_chunks(pa.record_batch([*columns], ALIGNMENT), limit=_UNPACKED_BYTES)
+        return pa.concat_arrays(list(map(function, parts)))
 
     return F.arrow_udf(apply, result_type)(*ALIGNMENT)

@@ -16,13 +16,14 @@ from tokenizers.decoders import ByteLevel
 from cardmill.llm.arrays import binary_array, binary_parts, bounds_of
 from cardmill.llm.texts import chunks
 
+REMEMBERED_WORDS = 2**20
+
 # The bytes with which white space can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _PROBE = " It's a  probe,\n\n of 12 345 CamelCase.\nWords:  naïve ΟΔΟΣ \u0301語 '' . end  "
 # The code points of the Latin, Greek and Cyrillic alphabets.
 _ALPHABETS = [*range(0x250), *range(0x386, 0x530)]
 _CHUNK_BYTES = 2**22
-_REMEMBERED_WORDS = 2**20
 _LONGEST_REMEMBERED = 40
 
 
@@ -40,13 +41,14 @@ class Encoder:
 
     Only the machine that builds the encoder needs the file. A tokenizer whose ids for a word depend on the
     neighbouring words is refused. With ``special_as_text``, a special token's spelling in a text is ordinary text.
+    Each of the ``n_remembered`` words takes about 200 bytes.
     """
 
-    def __init__(self, path: str, end_id: int, special_as_text: bool = False):
+    def __init__(self, path: str, end_id: int, special_as_text: bool = False, n_remembered: int = REMEMBERED_WORDS):
         self._definition, self._special_as_text = Path(path).read_text(encoding="utf-8"), special_as_text
-        tokenizer, self.end_id = self._load(), end_id
+        tokenizer, self.end_id, self._n_remembered = self._load(), end_id, n_remembered
         self.dtype = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4")
-        self._end, self._words = np.array([end_id], self.dtype), _WordIds(tokenizer, self.dtype)
+        self._end, self._words = np.array([end_id], self.dtype), _WordIds(tokenizer, self.dtype, n_remembered)
         if self.encode([_PROBE.encode()])[0][:-1].tobytes() != self._words.of(_PROBE):
             raise ValueError(f"{path} does not encode words independently of each other")
 
@@ -59,7 +61,7 @@ class Encoder:
         Texts are cut ahead of every space that no white space follows, and each distinct word is looked up once.
         """
         if self._words is None:
-            self._words = _WordIds(self._load(), self.dtype)
+            self._words = _WordIds(self._load(), self.dtype, self._n_remembered)
         data, text_bounds = np.frombuffer(b"".join([*texts, b"\0"]), np.uint8), bounds_of([len(text) for text in texts])
         is_border = data == ord(" ")
         spaces = np.flatnonzero(is_border)
@@ -101,9 +103,10 @@ class Encoder:
         return tokenizer
 
 
-def byte_encoder(folder: str | None = None) -> Encoder:
+def byte_encoder(folder: str | None = None, n_remembered: int = REMEMBERED_WORDS) -> Encoder:
     """The byte-level vocabulary, whose ids decode to exactly the text. Documents end with ``<|endoftext|>``."""
-    return Encoder(tokenizer_file("byte_bpe_50k.json", folder), end_id=50256, special_as_text=True)
+    path = tokenizer_file("byte_bpe_50k.json", folder)
+    return Encoder(path, end_id=50256, special_as_text=True, n_remembered=n_remembered)
 
 
 def word_encoder(folder: str | None = None) -> Encoder:
@@ -126,8 +129,9 @@ class _WordIds(dict):
     for its model directly, as it spells each letter alone, and signs or a line break after it are looked up apart.
     """
 
-    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype, capacity: int):
         super().__init__()
+        self._capacity = capacity
         self._tokenizer, self._merge, self._type_code = tokenizer, tokenizer.model.tokenize, dtype.char
         alone = {letter: self._split(letter) for letter in filter(str.isalpha, map(chr, _ALPHABETS))}
         letters = {letter: parts[0] for letter, parts in alone.items() if len(parts) == 1}
@@ -148,8 +152,8 @@ class _WordIds(dict):
             ids = array(self._type_code, [token.id for token in self._merge(text.translate(self._spelling))]).tobytes()
         else:
             ids = self[head[0].encode()] + self[text[head.end() :].encode()]
-        if len(self) >= _REMEMBERED_WORDS:
-            for _ in range(_REMEMBERED_WORDS // 8):
+        if len(self) >= self._capacity:
+            for _ in range(self._capacity // 8):
                 self.popitem()
         self[word] = ids
         return ids
