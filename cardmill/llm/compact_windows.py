@@ -44,13 +44,18 @@ class PassageRules:
         return self.min_words - self.shingle_words + 1
 
 
-def compact_windows(hashes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, min_width: int) -> np.ndarray:
+def compact_windows(
+    hashes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, min_width: int, ties: np.ndarray | None = None
+) -> np.ndarray:
     """Lefts, centres and rights of the Cartesian-tree nodes of ``min_width`` or more, ordered by their centres.
 
     There is one tree for each range ``lefts .. rights`` of the 32-bit ``hashes``. All trees are built together from
-    the top, a level at a time, by splitting every range at its least hash. Narrower ranges are not followed.
+    the top, a level at a time, by splitting every range at its least hash. Narrower ranges are not followed. Calls
+    for equally many hashes can share their ``ties``, which ``scattered_positions`` gives.
     """
-    keys = np.append(hashes << 32 | np.arange(len(hashes), dtype=np.uint64) * _SCATTER & _LOW_HALF, _LOW_HALF)
+    keys = np.append(hashes, _LOW_HALF)
+    keys <<= 32
+    keys[:-1] |= scattered_positions(len(hashes)) if ties is None else ties
     nodes, ranges = [np.empty((3, 0), dtype=np.int64)], np.column_stack([lefts, rights])
     while len(ranges := ranges[ranges[:, 1] - ranges[:, 0] >= min_width]):
         centres = (np.minimum.reduceat(keys, ranges.ravel())[::2] * _UNSCATTER & _LOW_HALF).astype(np.int64)
@@ -60,6 +65,10 @@ def compact_windows(hashes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, m
     return windows[:, np.argsort(windows[1], kind="stable")]
 
 
+def scattered_positions(length: int) -> np.ndarray:
+    return np.arange(length, dtype=np.uint64) * _SCATTER & _LOW_HALF
+
+
 def signed_regions(words: Words, rules: PassageRules) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each band: signatures, and the first and last word of the region whose shortest passages all have it.
 
@@ -71,13 +80,14 @@ def signed_regions(words: Words, rules: PassageRules) -> Iterator[tuple[np.ndarr
         return
     lefts, rights = words.first[:-1][long_enough], words.first[1:][long_enough] - rules.shingle_words + 1
     tokens = tokens_of(words, rules)
+    ties = scattered_positions(len(tokens))
     multipliers = mix(np.arange(1, rules.n_bands * rules.hashes_per_band + 1, dtype=np.uint64)) | 1
 
     for band in multipliers.reshape(rules.n_bands, -1):
         intervals = []
         for multiplier in band:
             hashes = tokens * multiplier >> 32
-            window_lefts, centres, _ = compact_windows(hashes, lefts, rights, rules.min_tokens)
+            window_lefts, centres, _ = compact_windows(hashes, lefts, rights, rules.min_tokens, ties)
             intervals.append((np.maximum(window_lefts, centres - rules.min_tokens + 1), hashes[centres]))
         firsts = np.sort(np.concatenate([starts for starts, _ in intervals]), kind="stable")
         signatures = mix(*(least[np.searchsorted(starts, firsts, side="right") - 1] for starts, least in intervals))
@@ -129,27 +139,6 @@ def may_cut_more(
     return possible
 
 
-class TokenIndex:
-    """Which of some texts hold each token."""
-
-    def __init__(self, words: Words, rules: PassageRules):
-        places = unroll(words.first[:-1], words.counts - rules.shingle_words + 1)
-        tokens, holders = tokens_of(words, rules)[places], words.text_of(places)
-        order = np.argsort(tokens, kind="stable")
-        order = order[begins_run(tokens[order], holders[order])]
-        self._tokens, self._holders, self._n_texts = tokens[order], holders[order], len(words.counts)
-
-    def overlaps(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each text, what ``may_cut_more`` needs to know of it as a source for a region with these tokens."""
-        lows, highs = (np.searchsorted(self._tokens, tokens, side=side) for side in ("left", "right"))
-        holders, places = self._holders[unroll(lows, highs - lows)], np.repeat(np.arange(len(tokens)), highs - lows)
-        firsts, lasts = np.full(self._n_texts, len(tokens)), np.full(self._n_texts, -1)
-        np.minimum.at(firsts, holders, places)
-        np.maximum.at(lasts, holders, places)
-        repeats = is_repeat(tokens)
-        return firsts, lasts, np.bincount(holders[~repeats[places]], minlength=self._n_texts) + repeats.sum()
-
-
 def is_repeat(tokens: np.ndarray) -> np.ndarray:
     """Whether each token equals an earlier one."""
     repeats = np.ones(len(tokens), dtype=bool)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from math import ceil
 from operator import itemgetter
 
@@ -16,7 +16,6 @@ from cardmill.llm.arrays import begins_run, bounds_of, lists_by_owner, union_spa
 from cardmill.llm.blocks import BLOCKS, Sharding, finish_phase
 from cardmill.llm.compact_windows import (
     PassageRules,
-    TokenIndex,
     is_repeat,
     may_cut_more,
     regions_around,
@@ -25,6 +24,7 @@ from cardmill.llm.compact_windows import (
     tokens_of,
     unshared_regions,
 )
+from cardmill.llm.prefix_filter import RegionIndex
 from cardmill.llm.texts import (
     SPACED_LOWER,
     Words,
@@ -66,7 +66,7 @@ _SECOND_VERDICTS = f"""
     passages array<{_PASSAGE}>,
     unsettled array<struct<signature: long, start: int, excerpt: binary, is_kept: binary>>"""
 _MATCHES = f"doc_id long, finding {_PASSAGE}"
-_SOURCES_PER_SLICE = 2048
+_REGIONS_PER_SLICE = 2048
 _REMAINDER = f"""
     n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>, passages array<{_PASSAGE}>,
     kept_text string"""
@@ -80,8 +80,8 @@ def remove_similar_passages(
     Words are split at ASCII white space and compared with A-Z lower-cased. All passages of all documents get
     min-hash signatures. Every region that shares one is verified against the earliest region that has it, and then
     against the earliest holders of what that one lacks, so a passage with a million copies costs a few million
-    comparisons. A region that could still lose a word then meets all earlier regions with its signature, so no repeat
-    hides behind look-alikes, however many there are.
+    comparisons. A region that could still lose a word is then looked up, by its rarest shingles, among all earlier
+    regions with its signature, so no repeat hides behind look-alikes, however many there are.
 
     Adds ``n_words``, ``n_removed`` (words), the maximal ``removed_spans``, the verified ``passages`` with their sources
     and exact similarities, and ``kept_text``. Positions are UTF-8 bytes, ends exclusive. Passages are judged on the
@@ -172,7 +172,7 @@ def _match_leftovers(verdicts: DataFrame, followers: DataFrame, rules: PassageRu
     repeats = _candidates(finish_phase(_chain(links)), verdicts.select("doc_id", "text"))
 
     spans = verdicts.select("doc_id", "tried", "passages")
-    uncut = followers.join(spans, "doc_id").where(lies_in("tried") & ~lies_in("passages"))
+    uncut = followers.join(spans.hint("shuffle_hash"), "doc_id").where(lies_in("tried") & ~lies_in("passages"))
     regions = uncut.groupBy("doc_id").agg(F.collect_list(F.struct(*region)).alias("regions"))
     candidates = repeats.groupBy("doc_id").agg(F.collect_list("finding").alias("candidates"))
     asking = verdicts.join(regions.join(candidates, "doc_id", "outer"), "doc_id")
@@ -184,28 +184,38 @@ def _match_leftovers(verdicts: DataFrame, followers: DataFrame, rules: PassageRu
 def _match_buckets(unsettled: DataFrame, shared: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
     """The ``_MATCHES`` of unsettled regions among all earlier regions with their signatures.
 
-    Equal sources are folded into the earliest by their digests, so that no copy's text is shuffled. A crowded bucket
-    is dealt out in slices, and a region visits them all.
+    Equal sources are folded into the earliest by their digests, so that no copy's text is shuffled. In a crowded
+    bucket, sources and visitors are both dealt out in slices, and every two slices meet in a task of their own.
     """
-    latest = unsettled.groupBy("signature").agg(F.max("doc_id").alias("latest_id"))
-    members = join_lookup(shared, latest, ["signature"]).where("doc_id < latest_id").drop("role", "latest_id")
-    copies = _with_excerpts(members, texts).groupBy("signature", F.unhex(F.sha2("excerpt", 256)))
+    visited = unsettled.groupBy("signature").agg(F.max("doc_id").alias("latest_id"), _n_slices().alias("n_visiting"))
+    members = join_lookup(shared, visited.hint("shuffle_hash"), ["signature"]).where("doc_id < latest_id")
+    copies = _with_excerpts(members.drop("role", "latest_id"), texts)
+    copies = copies.groupBy("signature", "n_visiting", F.unhex(F.sha2("excerpt", 256)))
     folded = copies.agg(F.min(F.struct("doc_id", "start", "length")).alias("first"))
-    sources = finish_phase(folded.select("signature", "first.*"))
-
-    sizes = sources.groupBy("signature").agg(F.ceil(F.count("*") / _SOURCES_PER_SLICE).alias("n_slices"))
-    sources, visits = (join_lookup(regions, sizes, ["signature"]) for regions in (sources, unsettled))
-    sources = sources.withColumn("slice_no", F.pmod(F.xxhash64("doc_id", "start"), "n_slices"))
-    visits = visits.withColumn("slice_no", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-    rows = _with_excerpts(sources, texts).unionByName(visits, allowMissingColumns=True)
-    dealt = rows.select("signature", "slice_no", "doc_id", "start", "excerpt", "is_kept")
-    in_order = "signature", "slice_no", F.col("is_kept").isNotNull(), "doc_id", "start"
-    dealt = dealt.repartition("signature", "slice_no").sortWithinPartitions(*in_order)
-    matches = dealt.mapInArrow(partial(_search_slices, rules=rules, schema=arrow_schema(_MATCHES)), _MATCHES)
+    sources = finish_phase(folded.select("signature", "n_visiting", "first.*"))
+
+    sizes = sources.groupBy("signature", "n_visiting").agg(_n_slices().alias("n_hosting"))
+    sources, visits = (join_lookup(side.drop("n_visiting"), sizes, ["signature"]) for side in (sources, unsettled))
+    sources = _dealt(_with_excerpts(sources, texts), own="hosting", other="visiting")
+    rows = sources.unionByName(_dealt(visits, own="visiting", other="hosting"), allowMissingColumns=True)
+    meeting = "signature", "hosting", "visiting"
+    rows = rows.select(*meeting, "doc_id", "start", "excerpt", "is_kept").repartition(*meeting)
+    rows = rows.sortWithinPartitions(*meeting, "doc_id", F.col("is_kept").isNull(), "start")
+    matches = rows.mapInArrow(partial(_search_slices, rules=rules, schema=arrow_schema(_MATCHES)), _MATCHES)
     earliest = matches.groupBy("doc_id", "finding.start", "finding.end").agg(F.min("finding").alias("finding"))
     return finish_phase(earliest.select("doc_id", "finding"))
 
 
+def _n_slices() -> Column:
+    return F.ceil(F.count("*") / _REGIONS_PER_SLICE)
+
+
+def _dealt(regions: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each region into one slice of its own side, and send it to every slice of the other side."""
+    every_slice = F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1))
+    return regions.select("*", F.pmod(F.xxhash64("doc_id", "start"), f"n_{own}").alias(own), every_slice.alias(other))
+
+
 def _with_excerpts(regions: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each region's text as ``excerpt``."""
     lists = regions.groupBy("doc_id").agg(F.collect_list(F.struct(regions.drop("doc_id").columns)).alias("regions"))
@@ -217,7 +227,7 @@ def _links(followers: DataFrame, leaders: DataFrame) -> DataFrame:
     """Each follower's region, with that of its signature's leader as source."""
     region = "signature", "doc_id", "start", (F.col("start") + F.col("length")).alias("end")
     sources = leaders.select(*region).toDF("signature", "source_id", "source_start", "source_end")
-    return join_lookup(followers.select(*region), sources, ["signature"])
+    return join_lookup(followers.select(*region), sources.hint("shuffle_hash"), ["signature"])
 
 
 def _candidates(stretches: DataFrame, texts: DataFrame) -> DataFrame:
@@ -374,34 +384,31 @@ def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
 def _search_slices(
     batches: Iterator[pa.RecordBatch], rules: PassageRules, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    slices = groupby(batch_rows(batches), itemgetter(0, 1))
-    matches = (match for _, rows in slices for match in _search_slice((row[2:] for row in rows), rules))
-    for part in chunks(matches, len, 2**14):
-        yield pa.RecordBatch.from_struct_array(pa.array(part, pa.struct(schema)))
-
-
-def _search_slice(rows: Iterator[tuple], rules: PassageRules) -> Iterator[tuple]:
-    """Verify each region against the sources that come before it, earliest first, until none could cut more."""
-    sources, index = [], None
-    for doc_id, start, excerpt, kept in rows:
-        if kept is None:
-            sources.append({"source_id": doc_id, "source_start": start, "excerpt": excerpt})
+    meetings = (list(rows) for _, rows in groupby(batch_rows(batches), itemgetter(0, 1, 2)))
+    for part in chunks(meetings, lambda rows: sum(len(row[-2]) for row in rows)):
+        yield pa.RecordBatch.from_struct_array(pa.array(_search_meetings(part, rules), pa.struct(schema)))
+
+
+def _search_meetings(meetings: Sequence[list[tuple]], rules: PassageRules) -> Iterator[tuple]:
+    """Verify each visitor against the sources that the prefix filter leaves it, earliest first, while they cut more."""
+    *_, doc_ids, starts, excerpts, flags = zip(*chain.from_iterable(meetings), strict=True)
+    words, is_source = Words(excerpts, SPACED_LOWER), np.array([own is None for own in flags])
+    is_kept = np.zeros(len(words), bool)
+    is_kept[np.repeat(~is_source, words.counts)] = np.frombuffer(b"".join(filter(None, flags)), bool)
+    groups = np.repeat(np.arange(len(meetings)), list(map(len, meetings)))
+    origins = np.repeat(starts - words.text_starts[:-1], words.counts)
+    word_starts, word_ends = words.starts + origins, words.ends + origins
+
+    for visitor, source, first, end in RegionIndex(words, groups, is_source, rules).candidates(is_kept.copy()):
+        if not is_kept[first:end].any():
             continue
-        if not sources:
-            return
-        index = index or TokenIndex(Words([source["excerpt"] for source in sources], SPACED_LOWER), rules)
-        words, is_kept = Words([excerpt], SPACED_LOWER), np.frombuffer(kept, bool).copy()
-        firsts, lasts, n_held = index.overlaps(tokens_of(words, rules))
-        for no in np.flatnonzero(may_cut_more(firsts, lasts, n_held, is_kept, rules)):
-            if sources[no]["source_id"] >= doc_id or not is_kept.any():
-                break
-            if not is_kept[firsts[no] : lasts[no] + rules.shingle_words].any():
-                continue
-            for left, right, *source in _verify(excerpt, {"start": 0, "end": len(excerpt), **sources[no]}, rules):
-                covered = is_kept[slice(*np.searchsorted(words.starts - words.text_starts[0], [left, right]))]
-                if covered.any():
-                    covered[:] = False
-                    yield doc_id, (start + left, start + right, *source)
+        own, other = (excerpts[no].lower().split() for no in (visitor, source))
+        for *edges, similarity in similar_passages(own, other, rules):
+            left, right, source_left, source_right = edges + words.first[[visitor, visitor, source, source]]
+            if is_kept[left : right + 1].any():
+                is_kept[left : right + 1] = False
+                origin = doc_ids[source], word_starts[source_left], word_ends[source_right]
+                yield doc_ids[visitor], (word_starts[left], word_ends[right], *origin, similarity)
 
 
 def _cut(texts: Sequence[bytes], findings: Sequence[list[dict] | None], rules: PassageRules) -> Iterator[tuple]:

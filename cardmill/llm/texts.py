@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardmill.llm.arrays import at_every_byte, binary_array, bounds_of, mix
+from cardmill.llm.arrays import at_every_byte, binary_array, bounds_of, mix, unroll
 
 CHUNK_BYTES = 2**20
 
@@ -47,11 +47,16 @@ class Words:
         return np.searchsorted(self.first, words, side="right") - 1
 
     def hashes(self, words: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """Quick hashes of words, from their lengths and their first and last eight bytes. Matches need confirming."""
+        """Hashes of all bytes of some words, eight at a time. Matches need confirming."""
         starts, eights = self.starts[words], at_every_byte(self.data, "<u8")
         lengths = self.ends[words] - starts
         spare_bits = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
         heads, tails = eights[starts], eights[starts + np.maximum(lengths - 8, 0)]
+        is_long = lengths > 16
+        n_inner = (lengths[is_long] - 9) // 8
+        offsets = 8 * unroll(np.ones_like(n_inner), n_inner)
+        inner = mix(eights[np.repeat(starts[is_long], n_inner) + offsets], offsets.astype(np.uint64))
+        tails[is_long] += np.add.reduceat(inner, bounds_of(n_inner)[:-1])
         return mix(heads << spare_bits, tails << spare_bits, lengths.astype(np.uint64))
 
     @cached_property

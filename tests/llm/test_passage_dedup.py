@@ -1,13 +1,15 @@
 import random
 from collections import defaultdict
+from math import comb
 
 import numpy as np
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardmill.llm import passage_dedup
 from cardmill.llm.compact_windows import PassageRules, compact_windows, signed_regions, similar_passages
 from cardmill.llm.passage_dedup import remove_similar_passages
+from cardmill.llm.prefix_filter import RegionIndex
 from cardmill.llm.reports import similar_passage_report
 from cardmill.llm.texts import SPACED_LOWER, Words
 from tests.llm.corpus import by_id, documents, edited, mixed_corpus, prose
@@ -120,7 +122,7 @@ def template_family(n_texts: int) -> dict[int, str]:
 
 
 def test_a_template_family_loses_all_that_comparing_every_pair_of_a_bucket_finds(spark, monkeypatch):
-    monkeypatch.setattr(passage_dedup, "_SOURCES_PER_SLICE", 100, raising=False)
+    monkeypatch.setattr(passage_dedup, "_REGIONS_PER_SLICE", 100)
     rules, texts, buckets, expected = PassageRules(), template_family(2000), defaultdict(list), set()
     # No letter repeats a shingle, so two passages of 46 or more are similar only with 41 in common.
     bits, least_common = {}, 41
@@ -149,6 +151,45 @@ def test_a_template_family_loses_all_that_comparing_every_pair_of_a_bucket_finds
     assert len(expected) > 5000 and n_missed == 0, f"{n_missed} of {len(expected)} words stay"
 
 
+def filtered_pairs(texts: list[bytes], rules: PassageRules, is_kept=lambda word_no: True) -> set[tuple[int, int]]:
+    """The later and earlier texts that the prefix filter pairs up if all are both visitors and sources of one group."""
+    words = Words([text for text in texts for _ in range(2)], SPACED_LOWER)
+    index = RegionIndex(words, np.zeros(2 * len(texts), int), np.arange(2 * len(texts)) % 2 == 1, rules)
+    flags = np.array([is_kept(word_no) for count in words.counts for word_no in range(count)])
+    return {(visitor // 2, source // 2) for visitor, source, *_ in index.candidates(flags)}
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.randoms(use_true_random=True), st.sampled_from([0.5, 0.8, 1.0]), st.sampled_from([3, 8, 500]))
+def test_the_prefix_filter_loses_no_pair_that_cuts_a_kept_word(rng, min_similarity, n_distinct):
+    rules, kept = PassageRules(10, 2, min_similarity), set(rng.sample(range(22), rng.choice([1, 4, 22])))
+    original = [b"%d" % rng.randrange(n_distinct) for _ in range(22)]
+    parts = [original[rng.randrange(6) : rng.randrange(16, 23)] for _ in range(8)]
+    texts = [[word if rng.random() < 0.93 else b"%d" % rng.randrange(n_distinct) for word in part] for part in parts]
+    useful = {
+        (later, earlier)
+        for later in range(len(texts))
+        for earlier in range(later)
+        for left, right, *_ in similar_passages(texts[later], texts[earlier], rules)
+        if kept & {*range(left, right + 1)}
+    }
+    assert useful <= filtered_pairs(list(map(b" ".join, texts)), rules, kept.__contains__)
+
+
+def test_under_one_in_a_thousand_pairs_of_form_letters_is_verified():
+    letters = [text.encode() for text in template_family(2000).values()]
+    assert len(filtered_pairs(letters, PassageRules())) < comb(len(letters), 2) / 1000
+
+
+def test_links_that_differ_only_in_the_middle_are_no_look_alikes():
+    rng = random.Random(3)
+    texts = [b" ".join(b"https://a.test/%08d/view.html" % rng.randrange(10**8) for _ in range(60)) for _ in range(400)]
+    signatures = np.concatenate([band for band, _, _ in signed_regions(Words(texts, SPACED_LOWER), PassageRules())])
+    assert len(set(signatures)) == len(signatures) and not filtered_pairs(texts, PassageRules())
+    one_byte_apart = [(b"a" * place + b"b").ljust(length, b"a") for length in range(70) for place in range(length)]
+    assert len(set(Words(one_byte_apart, SPACED_LOWER).hashes())) == len(one_byte_apart)
+
+
 def test_an_exact_repeat_is_found_behind_a_look_alike_in_its_source_document(spark):
     texts = {}
     for no in range(60):
