@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, StructType
 from cardmill.operators.grouping import join_lookup
 from cardmill.sources.commits import Commits, conform, new_folder, read_paths, write_parts
 from cardmill.sources.folders import remove_own_folder
+from cardmill.workspace import gathered
 
 BATCH = "batch"
 NO_BATCH = -1
@@ -47,7 +48,7 @@ class BatchLog:
             return
         rows = conform(rows.withColumn(BATCH, F.lit(batch_no)), self._schema)
         rows = rows.withColumn("part", F.expr(self.partitioning or "0"))
-        folder, parts = write_parts(rows.hint("rebalance", "part") if self.partitioning else rows, f"{self.path}/data")
+        folder, parts = write_parts(gathered(rows, "part") if self.partitioning else rows, f"{self.path}/data")
         record = {BATCH: batch_no, "partitioning": self.partitioning, "folder": folder, "parts": parts}
         self._commits.put(len(records) + 1, record)
 
@@ -110,7 +111,7 @@ class FileLayout(NamedTuple):
     """
 
     n_files: int = 16
-    min_rows: int = 2**11
+    min_rows: int = 2**13
     max_rows: int = 2**21
     n_versions: int = 4
 

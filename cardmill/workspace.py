@@ -61,6 +61,15 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(n_tasks, *key) if n_tasks > 1 and size < cores * _AMPLE_TASK_BYTES else rows
 
 
+def gathered(rows: DataFrame, *key: str) -> DataFrame:
+    """Ahead of a partitioned write, bring each key's rows together, and split a key that has too many for one task.
+
+    Rebalancing alone would leave a small input to a single task, which then creates all files one after the other.
+    """
+    dealt = spread(rows, *key)
+    return rows.hint("rebalance", *key) if dealt is rows else dealt
+
+
 def side_by_side[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent steps at the same time, as part of the caller's job group, and return their results in order.
 

@@ -64,12 +64,12 @@ def test_keyed_table_follows_a_dictionary_while_its_ranges_split_and_join(spark,
 
 def test_a_thousand_neighbouring_keys_open_and_rewrite_a_small_share_of_the_files(spark, tmp_path):
     table, batch = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"]), spark.range(20_000, 21_000)
-    table.replace(spark.range(50_000).withColumn("value", F.lit(0)), 0)
+    table.replace(spark.range(160_000).withColumn("value", F.lit(0)), 0)
     before, lookup = set(table.read().inputFiles()), table.read(batch)
     assert len(before) == 16 and len(lookup.inputFiles()) <= 2 and "GreaterThanOrEqual(id,20000)" in plan_of(lookup)
     table.replace(batch.withColumn("value", F.lit(1)), 1)
     assert len(before - set(table.read().inputFiles())) <= 2
-    assert_same_rows(table.read().groupBy("value").count(), [(0, 49_000), (1, 1000)])
+    assert_same_rows(table.read().groupBy("value").count(), [(0, 159_000), (1, 1000)])
 
 
 def test_a_hot_key_spans_many_files_and_is_replaced_in_all_of_them(spark, tmp_path):
