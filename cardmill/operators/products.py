@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.text import all_matches, fold
 from cardmill.operators.grouping import join_lookup
+from cardmill.operators.keywords import substrings
 from cardmill.workspace import scratch_table
 
 # What titles say besides the model, in lower case. These stretches are taken out before the model is looked for.
@@ -16,11 +17,15 @@ MEASURES = r"""[0-9]+(?:[.,][0-9]+)? ?(?:[gmt]b|ghz|hz|w|wh|mah|kg|lbs|inch|in|z
 COMPONENTS = r"(?:rtx|gtx|mx|gpu \p{L}*|(?:lp)?ddr|win(?:dows)?|usb|wi-?fi) ?[0-9]+\p{L}*|ram|ssd|hdd|nvme|[fqu]?hd|4k"
 OTHER_NUMBERS = r"20[12][0-9]|[0-9]-in-1|lot of [0-9]+|(?:#|sku ?)\S+|[0-9]{6,}|v[0-9]+\.[0-9.]+"
 LAPTOP_WORDS = r"laptops?|notebook|ultrabook|ноутбук|pc|computer|model|gaming|business|touch(?:screen)?"
-FILLER_WORDS = r"with|and|by|new|used|refurbished|black|silver|gr[ae]y|white|blue|red"
+FILLER_WORDS = r"with(?:out)?|incl(?:udes|uding)?|and|by|new|used|refurbished|black|silver|gr[ae]y|white|blue|red"
 COMPARISONS = r"similar to|like an?|better than|instead of|replaces|not an?"
 ACCESSORIES = r"adapter|bag|battery|board|charger|dock|hinges?|keyboard cover|sleeve"
-# Words around an accessory that make it a part or an extra of the laptop on sale, not the thing on sale.
-BUNDLING_WORDS = r"with|without|no|new|and|[+&]|good|great|bad|weak|dead|missing"
+# Parts that sellers also mention to describe a whole laptop. They count if they end a title that states no such laptop.
+PARTS = r"\p{L}*board|screen|display|panel|bezel|case|cover|lid|fan|cable|touchpad|palmrest|assembly|replacement"
+# Words that make an accessory a part or an extra of the laptop on sale, and not the thing on sale: those that govern
+# the rest of their phrase, and those that stand right before or after it.
+BUNDLING_OPENERS = r"w/o?|(?:with|without|no|and|plus|missing|incl(?:udes|uding)?)\b\.?|[+&]"
+BUNDLING_WORDS = r"new|good|great|bad|weak|dead"
 BUNDLING_SUFFIXES = r"included|life|health|holds"
 
 # A use of a word before a code scores the share of that series and code's offers that use it too, and any other use
@@ -30,6 +35,8 @@ MIN_AGREEMENT = 0.25
 MIN_VARIANT_SHARE = 0.8
 
 _SHORTEST_MISSPELT = 5
+_CLUE = 4
+_WHOLE_LAPTOP = rf"\b(?:{PROCESSORS}|{LAPTOP_WORDS}|[0-9]+ ?[gt]b)\b"
 _OTHER_THINGS = "|".join([OTHER_NUMBERS, PROCESSORS, MEASURES, COMPONENTS, LAPTOP_WORDS, FILLER_WORDS])
 _BORDER = rf"(?<![\p{{L}}\p{{N}}'-])(?:{_OTHER_THINGS})(?![\p{{L}}\p{{N}}])|[^\p{{L}}\p{{N}}' -]"
 _NUMBERED = r"[\p{L}-]*+[0-9][\p{L}0-9-]*+"
@@ -67,7 +74,9 @@ def _with_mentions(offers: DataFrame) -> DataFrame:
     cleaned = F.regexp_replace(cleaned, F.concat(F.lit(r"\b(?:"), own_cpu, F.lit(r")\b")), F.lit("|"))
     before, code, after = (F.regexp_extract("cleaned", _MENTION, group) for group in (1, 2, 3))
     sold_for = before.rlike(r"\b(?:for|fits|from an?) [^|]*\z")
-    sold_alone = title.rlike(rf"\b(?=(?:{ACCESSORIES})\b(?! (?:{BUNDLING_SUFFIXES})))(?<!(?:{BUNDLING_WORDS}) )")
+    unbundled = F.regexp_replace(title, rf"(?<=. )(?:{BUNDLING_OPENERS})[^,;:|()]*", ",")
+    sold_alone = unbundled.rlike(rf"\b(?=(?:{ACCESSORIES})\b(?! (?:{BUNDLING_SUFFIXES})))(?<!(?:{BUNDLING_WORDS}) )")
+    sold_alone |= unbundled.rlike(rf"\b(?:{PARTS})\z") & ~title.rlike(_WHOLE_LAPTOP)
     return (
         offers.withColumn("title", fold(F.coalesce("name", F.lit(""))))
         .withColumn("cleaned", cleaned)
@@ -110,19 +119,26 @@ def _fullest_names(named: DataFrame) -> DataFrame:
         .groupBy("bare_code", "words")
         .agg(F.max_by("label", F.struct("count", "label")).alias("model"), F.sum("count").alias("count"))
     )
-    initials = F.array_distinct(F.transform("words", lambda word: F.left(word, F.lit(2))))
-    weight = (F.log2("count") + 2 * F.size("words")).alias("weight")
-    fuller = names.select("bare_code", F.explode(initials).alias("initials"), "model", weight)
     run_together, its_words = F.translate("model", " ", ""), _words(F.col("model"))
 
+    def without_letter(place: int) -> Column:
+        return F.transform(its_words, lambda word: F.left(F.overlay(word, F.lit(""), place, 1), F.lit(_CLUE)))
+
+    # A word that is in a name begins like a stretch of it, or like one of its words with a letter left out.
+    stretches = (substrings(run_together, F.lit(length)) for length in range(2, _CLUE + 1))
+    clues = F.array_distinct(F.concat(*stretches, *map(without_letter, range(1, _CLUE + 1))))
+    weight = (F.log2("count") + 2 * F.size("words")).alias("weight")
+    fuller = names.select("bare_code", F.explode(clues).alias("clue"), "model", weight)
+
     def is_in_model(word: Column) -> Column:
         longer = F.filter(its_words, lambda other: F.length(other) > F.length(word))
         lost_a_letter = F.exists(longer, lambda other: F.levenshtein(other, word) == 1)
         return run_together.contains(word) | ((F.length(word) >= _SHORTEST_MISSPELT) & lost_a_letter)
 
-    asking = names.select("bare_code", "words", initials[0].alias("initials"))
+    longest = F.array_max(F.transform("words", lambda word: F.struct(F.length(word), word.alias("word"))))["word"]
+    asking = names.select("bare_code", "words", F.left(longest, F.lit(_CLUE)).alias("clue"))
     return (
-        join_lookup(asking, fuller, ["bare_code", "initials"])
+        join_lookup(asking, fuller, ["bare_code", "clue"])
         .where(F.forall("words", is_in_model))
         .groupBy("bare_code", "words")
         .agg(F.max_by("model", F.struct("weight", "model")).alias("model"))

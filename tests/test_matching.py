@@ -133,6 +133,15 @@ def test_everyday_titles_are_grouped_as_by_hand(spark):
     assert_same_rows(found, [(name, model, False) for model, names in by_hand.items() for name in names])
 
 
+def test_bundles_are_laptops_parts_are_not_and_any_letter_may_be_lost(spark):
+    bundles = ["w/ charger", "with AC adapter", "includes charger", "with backlit keyboard", "i5 16GB Backlit Keyboard"]
+    parts = ["Motherboard", "LCD Screen Replacement", "Backlit Keyboard", "Bottom Case", "charger with cable"]
+    titles = {f"Dell Latitude 7490 {rest}": rest in parts for rest in bundles + parts}
+    titles |= dict.fromkeys(["Dell atitude 7490", "Ltitude 7490", "Dell Latitud 7490"], False)
+    found = with_models(spark.createDataFrame([(title,) for title in titles], "name string"))
+    assert_same_rows(found, [(title, "dell latitude 7490", is_part) for title, is_part in titles.items()])
+
+
 def test_groups_agree_with_the_models_that_people_identified(spark, samples_dir):
     items = spark.read.parquet(f"{samples_dir}/sf0.1/tagged_models.parquet").withColumnRenamed("title", "name")
     labelled = with_models(items.select("name", "is_laptop", "held_out", F.expr("array(brand, series, code) AS label")))
