@@ -13,7 +13,9 @@ PROCESSORS = (
     r"(?:intel|amd|core|ultra [579]|(?:i[3579]|ryzen(?: [3579])?|celeron|pentium|xeon|athlon)"
     r"(?:[ -]\p{L}?[0-9]{3,5}(?! ?[gt]b)\p{L}{0,2}[0-9]?)?)|[0-9]+(?:st|nd|rd|th) gen|series"
 )
-MEASURES = r"""[0-9]+(?:[.,][0-9]+)? ?(?:[gmt]b|ghz|hz|w|wh|mah|kg|lbs|inch|in|zoll|["”%])|[0-9]+[.,][0-9.]+|[0-9]+p"""
+MEASURES = (
+    r"""[0-9]+(?:[.,][0-9]+)? ?(?:[gmt]b|ghz|hz|w(?!/)|wh|mah|kg|lbs|inch|in|zoll|["”%])|[0-9]+[.,][0-9.]+|[0-9]+p"""
+)
 COMPONENTS = r"(?:rtx|gtx|mx|gpu \p{L}*|(?:lp)?ddr|win(?:dows)?|usb|wi-?fi) ?[0-9]+\p{L}*|ram|ssd|hdd|nvme|[fqu]?hd|4k"
 OTHER_NUMBERS = r"20[12][0-9]|[0-9]-in-1|lot of [0-9]+|(?:#|sku ?)\S+|[0-9]{6,}|v[0-9]+\.[0-9.]+"
 LAPTOP_WORDS = r"laptops?|notebook|ultrabook|ноутбук|pc|computer|model|gaming|business|touch(?:screen)?"
