@@ -41,7 +41,7 @@ _FINDING_TYPES = {
     **{"route": pa.int32(), "level": pa.string(), "segments": pa.binary(), "suffixes": pa.binary()},
 }
 _FINDINGS = from_arrow_schema(pa.schema(_FINDING_TYPES))
-_ROUTING = "match_length int, n_shards int, crowded array<array<long>>"
+_ROUTING = "match_length int, n_shards int, bitmaps array<array<long>>"
 _REMAINDER = "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -108,10 +108,10 @@ class SuffixIndex:
         if not self._stored("routing"):
             share = max(total_bytes(texts) // self._plain_routing.n_shards, 2**16)
             routing = self._plain_routing.balanced_for(texts, share)
-            row = routing.match_length, routing.n_shards, [buckets.tolist() for buckets in routing.crowded]
+            row = routing.match_length, routing.n_shards, [bitmap.tolist() for bitmap in routing.crowded]
             self._store(self._spark.createDataFrame([row], _ROUTING), "routing")
-        match_length, n_shards, crowded = self._spark.read.parquet(self._stored("routing")).first()
-        return Routing(match_length, n_shards, tuple(map(np.array, crowded)))
+        stored = self._spark.read.parquet(self._stored("routing")).first()
+        return Routing(stored.match_length, stored.n_shards, tuple(map(np.array, stored.bitmaps)))
 
     def _batches(self, *batch_nos: int | str) -> DataFrame:
         paths = [self._stored(f"batch-{batch_no}") for batch_no in batch_nos]

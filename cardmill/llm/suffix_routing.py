@@ -7,6 +7,7 @@ share their anchor, so they travel together as one segment.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from math import ceil
 from operator import attrgetter
 
 import numpy as np
@@ -18,6 +19,8 @@ from cardmill.llm.arrays import at_every_byte, begins_run, binary_array, binary_
 from cardmill.llm.suffix_levels import STRIDE
 from cardmill.llm.texts import batch_rows, chunks
 
+BITMAP_BYTES = 2**23
+
 _BUCKETS_PER_SHARD = 64
 _STEP_BYTES = 2**16
 _COMBINE_BYTES = 2**22
@@ -30,7 +33,8 @@ class Routing:
     """Anchors are hashed to buckets, and buckets are dealt out to ``n_shards`` shards.
 
     A phrase that is all over the corpus would overload its shard. So the windows of ``crowded[0]`` buckets use an
-    anchor of twice the length, and those that then fall into ``crowded[1]`` buckets go by all their bytes.
+    anchor of twice the length, and those that then fall into ``crowded[1]`` buckets go by all their bytes. Both are
+    bitmaps in 64-bit words, in which a bucket has the bit of its number modulo their length.
     """
 
     match_length: int
@@ -41,20 +45,23 @@ class Routing:
         if not 24 <= self.match_length <= 1024:
             raise ValueError("match_length must be between 24 and 1024 bytes")
 
-    def balanced_for(self, texts: DataFrame, bucket_bytes: int) -> "Routing":
+    def balanced_for(self, texts: DataFrame, bucket_bytes: int, bitmap_bytes: int = BITMAP_BYTES) -> "Routing":
         """Weigh the buckets over all texts, and mark as crowded those with more than ``bucket_bytes`` of segments.
 
-        With one shard's share of the text as the limit, there are at most a fixed number of them per shard. The
-        weights are rough, but they only decide where windows meet, and never what is removed.
+        Only two bitmaps of at most ``bitmap_bytes`` reach the driver and the tasks, however large the corpus is. The
+        weights are rough, and a bucket may share its bit with a crowded one. That only lengthens some anchors: it
+        decides where windows meet, and never what is removed.
         """
         routing = replace(self, crowded=())
+        n_words = ceil(min(self.n_shards * _BUCKETS_PER_SHARD, 8 * bitmap_bytes) / 64)
         for _ in range(2):
             weigh = partial(routing._weigh, step=max(bucket_bytes // _STEPS_PER_LIMIT, 1))
             loads = texts.mapInArrow(weigh, "bucket long, n_bytes long").groupBy("bucket")
-            crowded = loads.agg(F.sum("n_bytes").alias("n_bytes")).where(F.col("n_bytes") > bucket_bytes).collect()
-            if not crowded:
+            crowded = loads.agg(F.sum("n_bytes").alias("n_bytes")).where(F.col("n_bytes") > bucket_bytes)
+            bitmap = _bitmap_of(crowded, n_words)
+            if not bitmap.any():
                 break
-            routing = replace(routing, crowded=(*routing.crowded, np.sort([row.bucket for row in crowded])))
+            routing = replace(routing, crowded=(*routing.crowded, bitmap))
         return routing
 
     def segments(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
@@ -116,8 +123,7 @@ class Routing:
         tiers = np.zeros(len(anchors), dtype=np.int8)
         for tier, crowded in enumerate(self.crowded):
             begins = begins_run(anchors)
-            buckets = self._buckets(anchors[begins])
-            is_crowded = crowded[np.searchsorted(crowded, buckets) % len(crowded)] == buckets
+            is_crowded = _is_marked(crowded, self._buckets(anchors[begins]))
             moving = is_crowded[np.cumsum(begins) - 1] & (tiers == tier)
             if moving.any():
                 anchors[moving] = self._least_substrings(eights, self.match_length * (tier + 2) // 3)[moving]
@@ -137,6 +143,20 @@ class Routing:
         return (mix(anchors & ~_POSITION) % (self.n_shards * _BUCKETS_PER_SHARD)).astype(np.int64)
 
 
+def _bitmap_of(buckets: DataFrame, n_words: int) -> np.ndarray:
+    """The bitmap of the rows' ``bucket`` numbers. Spark sets the bits, so at most one row per word is fetched."""
+    bits = buckets.selectExpr(f"(bucket div 64) % {n_words:d} AS word", "shiftleft(1L, int(bucket % 64)) AS bits")
+    words = bits.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bitmap = np.zeros(n_words, dtype=np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bitmap
+
+
+def _is_marked(bitmap: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    words, bits = np.divmod(buckets, 64)
+    return (bitmap[words % len(bitmap)] >> bits & 1).astype(bool)
+
+
 def _combine(segments: pa.RecordBatch, match_length: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """Fold each run of overlapping copies of a segment into its first, and part the open segments from the repeats."""
     contents = segments["text"].dictionary_encode().indices.to_numpy()
