@@ -6,9 +6,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmill.operators.grouping import join_lookup
 from cardmill.operators.sequences import number_all
+from cardmill.workspace import materialize
 
 MAX_RANGES = 64
+NODE_SCHEMA = "category_path array<string>, name string, category_no bigint, last_no bigint"
 
 
 def category_tree(pages: DataFrame) -> DataFrame:
@@ -24,6 +27,26 @@ def category_tree(pages: DataFrame) -> DataFrame:
     return spans.select("category_path", F.element_at("category_path", -1).alias("name"), "category_no", "last_no")
 
 
+def new_branches(tree: DataFrame, pages: DataFrame) -> DataFrame | None:
+    """The nodes to add to a tree so that all paths of the pages have a number, or None if they have one already.
+
+    No number ever changes. The unknown paths form a ``category_tree`` of their own, numbered after all others, in
+    which their known ancestors appear again. A subtree is then one interval for each time that it gained nodes.
+    """
+    paths = pages.select("category_path").where(F.size("category_path") > 0).distinct()
+    unknown = materialize(paths.join(tree, "category_path", "left_anti"))
+    if unknown.isEmpty():
+        return None
+    n_nodes = tree.count()
+    return category_tree(unknown).withColumns({name: F.col(name) + n_nodes for name in ("category_no", "last_no")})
+
+
+def with_category_no(pages: DataFrame, tree: DataFrame) -> DataFrame:
+    """Add the first number that each page's path was given. It is null for a path that is null or empty."""
+    numbers = tree.groupBy("category_path").agg(F.min("category_no").alias("category_no"))
+    return join_lookup(pages, numbers, ["category_path"], "left")
+
+
 def in_subtrees(tree: DataFrame, name: str, max_ranges: int = MAX_RANGES) -> Column:
     """A condition on ``category_no`` that holds under every node with a name, and that Parquet scans can apply.
 

@@ -1,44 +1,73 @@
 """Saved pages laid out so that a search reads only its own destination and category.
 
-Fetches lie in one folder per destination and are sorted there by their place in the category tree. A country then
-prunes folders, also when it comes from a join, and a category is a few ranges that prune row groups.
+A batch's fetches lie in one folder per destination and are sorted there by their place in the category tree. A country
+then prunes folders, also when it comes from a join, and a category is a few ranges that prune row groups.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cardmill.operators.categories import category_tree, in_subtrees
+from cardmill.operators.categories import NODE_SCHEMA, in_subtrees, new_branches, with_category_no
 from cardmill.operators.grouping import join_lookup
 from cardmill.operators.search import in_category, ships_to
+from cardmill.sources.commits import Commits, conform, new_folder
 from cardmill.sources.schemas import PAGE_KEY, SCHEMAS
-from cardmill.sources.tables import write_table
+from cardmill.sources.stores import BATCH, NO_BATCH, BatchLog, is_news
 
 # Destinations are hashed, so that names of any length, case or number make a bounded set of valid folders.
 N_DESTINATIONS = 4096
 
 
 class PageArchive:
-    """The fetches of ``listing_pages`` under ``<path>/pages``, and their category tree under ``<path>/categories``."""
+    """The fetches of ``listing_pages`` under ``<path>/pages``, and their category tree under ``<path>/categories``.
+
+    The archive grows by batches with rising numbers, and no file is ever rewritten. A batch is seen whole or not at
+    all. It expects one writer at a time; of two that overlap, one fails with ``FileExistsError`` and adds no page.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
+        self._commits = Commits(spark, f"{path}/commits")
+        self._tree = BatchLog(spark, f"{path}/categories", NODE_SCHEMA)
+
+    def last_batch(self) -> int:
+        """The highest complete batch number, or ``NO_BATCH``."""
+        return _last_batch(self._commits.all())
 
     def write(self, fetches: DataFrame) -> None:
-        """Lay the fetches out as a new archive. A destination or category with many pages is split over many tasks."""
-        tree = write_table(category_tree(fetches), f"{self.path}/categories")
-        numbered = join_lookup(fetches, tree.select("category_path", "category_no"), ["category_path"], "left")
-        placed = numbered.select("*", _destination(F.col("ship_to")))
+        """Lay the fetches out as a new archive, whose batch 0 they are."""
+        if self.last_batch() != NO_BATCH:
+            raise FileExistsError(f"{self.path} holds an archive already")
+        self.append(fetches, 0)
+
+    def append(self, fetches: DataFrame, batch_no: int) -> None:
+        """Add the fetches as this batch, unless it or a later one is complete.
+
+        A destination or category with many pages is split over many tasks. New categories are stored first, so a
+        stop in between leaves only nodes without pages, which the next attempt uses.
+        """
+        records = self._commits.all()
+        if not is_news(batch_no, _last_batch(records)):
+            return
+        fetches = conform(fetches, StructType.fromDDL(SCHEMAS["listing_pages"]))
+        placed = with_category_no(fetches, self._tree_for(fetches)).select("*", _destination(F.col("ship_to")))
         gathered = placed.hint("rebalance", "destination", "category_no")
         in_order = gathered.sortWithinPartitions("destination", "category_no", *PAGE_KEY)
-        in_order.write.partitionBy("destination").parquet(f"{self.path}/pages")
+        with new_folder(self.spark, f"{self.path}/pages") as folder:
+            in_order.write.partitionBy("destination").parquet(f"{self.path}/pages/{folder}")
+        self._commits.put(len(records) + 1, {BATCH: batch_no, "folder": folder})
 
     def categories(self) -> DataFrame:
-        """The archive's ``category_tree``."""
-        return self.spark.read.parquet(f"{self.path}/categories")
+        """The ``category_tree`` of the archive's first pages, and all ``new_branches`` since."""
+        return self._tree.read().drop(BATCH)
 
-    def read(self, country: str | None = None, category: str | None = None) -> DataFrame:
-        """The fetches with their ``category_no``: all, or those for a country or under a category at any level."""
-        fetches = self._under(category)
+    def read(self, country: str | None = None, category: str | None = None, after: int = NO_BATCH) -> DataFrame:
+        """The fetches with their ``category_no``: all, or those for a country or under a category at any level.
+
+        A job that has worked through the batches up to ``after`` gets only the later ones.
+        """
+        fetches = self._under(category, after)
         if country is not None:
             fetches = fetches.where((F.col("destination") == _destination(F.lit(country))) & ships_to(country))
         return fetches.drop("destination")
@@ -54,13 +83,28 @@ class PageArchive:
         fetches = self._under(category).join(F.broadcast(wanted), "destination", "left_semi").drop("destination")
         return join_lookup(fetches, runs, ["crawl_id"]).where(ships_to(F.col("country")))
 
-    def _under(self, category: str | None) -> DataFrame:
+    def _tree_for(self, fetches: DataFrame) -> DataFrame:
+        """The categories, with all of these fetches among them. If another writer adds some first, look again."""
+        while True:
+            version = self._tree.last_batch()
+            tree = self._tree.read(through=version)
+            if (branches := new_branches(tree, fetches)) is None:
+                return tree
+            self._tree.append(branches.hint("rebalance"), version + 1)
+
+    def _under(self, category: str | None, after: int = NO_BATCH) -> DataFrame:
         schema = f"{SCHEMAS['listing_pages']}, category_no bigint, destination int"
-        fetches = self.spark.read.schema(schema).parquet(f"{self.path}/pages")
+        folders = [f"{self.path}/pages/{record['folder']}" for record in self._commits.all() if record[BATCH] > after]
+        # The option lets the folders of all batches form one scan, with the destination as its partition column.
+        fetches = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True).parquet(*folders)
         if category is None:
             return fetches
         return fetches.where(in_subtrees(self.categories(), category) & in_category(category))
 
 
+def _last_batch(records: list[dict]) -> int:
+    return records[-1][BATCH] if records else NO_BATCH
+
+
 def _destination(country: Column) -> Column:
     return F.pmod(F.xxhash64(country), F.lit(N_DESTINATIONS)).cast("int").alias("destination")

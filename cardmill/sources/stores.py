@@ -44,7 +44,7 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Store the rows as this batch, unless it or a later one is complete."""
         records = self._records()
-        if not _is_news(batch_no, records[-1][BATCH] if records else NO_BATCH):
+        if not is_news(batch_no, records[-1][BATCH] if records else NO_BATCH):
             return
         rows = conform(rows.withColumn(BATCH, F.lit(batch_no)), self._schema)
         rows = rows.withColumn("part", F.expr(self.partitioning or "0"))
@@ -165,7 +165,7 @@ class KeyedTable:
     def replace(self, rows: DataFrame, batch_no: int) -> None:
         """Merge a batch, unless it or a later one was merged before. A true ``withdrawn`` column removes its key."""
         old = self._version()
-        if not _is_news(batch_no, old.batch):
+        if not is_news(batch_no, old.batch):
             return
         flagged = rows if _WITHDRAWN in rows.columns else rows.withColumn(_WITHDRAWN, F.lit(False))
         with new_folder(self.spark, self._data) as folder:
@@ -276,7 +276,8 @@ class KeyedTable:
         return _Version(0, NO_BATCH, None, [])
 
 
-def _is_news(batch_no: int, last_batch: int) -> bool:
+def is_news(batch_no: int, last_batch: int) -> bool:
+    """Whether a table whose last batch is ``last_batch`` has yet to take this one."""
     if batch_no < 0:
         raise ValueError(f"batch numbers start at 0, got {batch_no}")
     return batch_no > last_batch

@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from cardmill.operators.categories import in_subtrees
+from cardmill.sources import page_archive
 from cardmill.sources.page_archive import PageArchive
 from tests.support import assert_same_rows, configured, fetch_row, frame, plan_of
 
@@ -79,3 +80,68 @@ def test_a_join_to_runs_opens_only_their_countries_even_if_the_runs_are_not_broa
         assert n_folders_read(archive.shown_to(runs)) == 2 and n_folders_read(archive.read()) == len(COUNTRIES)
     own = ids_of(lambda fetch: fetch["ship_to"] is not None and fetch["ship_to"] == countries.get(fetch["crawl_id"]))
     assert_same_rows(archive.shown_to(runs).select("page_id"), own)
+
+
+@pytest.fixture(scope="module")
+def grown_archive(spark, tmp_path_factory):
+    """The same fetches in batches that keep bringing new categories. One batch is empty and one is sent again."""
+    path = str(tmp_path_factory.mktemp("grown"))
+    for batch_no, rows in [(0, FETCHES[:10]), (1, []), (2, FETCHES[10:40]), (2, FETCHES[:40]), (5, FETCHES[40:])]:
+        PageArchive(spark, path).append(frame(spark, "listing_pages", rows), batch_no)
+    return PageArchive(spark, path)
+
+
+@pytest.mark.parametrize("name", ["A", "C", ""])
+def test_ranges_alone_still_hold_exactly_a_category_once_the_tree_has_grown(grown_archive, name):
+    expected, tree = ids_of(lambda fetch: name in (fetch["category_path"] or [])), grown_archive.categories()
+    assert tree.count() > tree.select("category_path").distinct().count()
+    assert_same_rows(grown_archive.read().where(in_subtrees(tree, name, max_ranges=1000)).select("page_id"), expected)
+    assert_same_rows(grown_archive.read(category=name).select("page_id"), expected)
+
+
+def test_a_grown_archive_holds_each_fetch_once_and_gives_a_path_one_number(grown_archive):
+    assert_same_rows(grown_archive.read().select("page_id"), ids_of(lambda fetch: True))
+    assert_same_rows(grown_archive.read(after=2).select("page_id"), ids_of(lambda fetch: fetch in FETCHES[40:]))
+    numbers = grown_archive.read().select("category_path", "category_no").distinct()
+    assert numbers.count() == numbers.select("category_path").distinct().count()
+    assert grown_archive.last_batch() == 5 and grown_archive.read("Peru", "A", after=5).isEmpty()
+
+
+def test_a_join_prunes_the_destinations_of_every_batch(spark, grown_archive, like_a_cluster):
+    country, batches = "Kazakhstan", [FETCHES[:10], FETCHES[10:40], FETCHES[40:]]
+    runs = spark.createDataFrame([(1, country)], "crawl_id bigint, country string")
+    n_holding = sum(any(fetch["ship_to"] == country for fetch in batch) for batch in batches)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert n_folders_read(grown_archive.shown_to(runs)) == n_holding > 1
+
+
+def test_a_stopped_append_is_not_seen_and_its_rerun_touches_no_earlier_file(spark, tmp_path):
+    first, second = (frame(spark, "listing_pages", [fetch_row(no, category_path=["A", f"B{no}"])]) for no in (1, 2))
+    PageArchive(spark, str(tmp_path)).write(first)
+    written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    PageArchive(spark, str(tmp_path)).append(second, 1)
+    max(tmp_path.glob("commits/*.json")).unlink()
+
+    archive = PageArchive(spark, str(tmp_path))
+    assert_same_rows(archive.read(category="A").select("page_id"), [(1,)])
+    archive.append(second, 1)
+    assert_same_rows(archive.read(category="A").select("page_id", "category_no"), [(1, 2), (2, 4)])
+    assert archive.categories().count() == 4 and all(path.stat().st_mtime_ns == written[path] for path in written)
+    with pytest.raises(FileExistsError):
+        archive.write(first)
+
+
+def test_of_two_overlapping_appends_one_fails_and_can_be_sent_again(spark, tmp_path, monkeypatch):
+    slow, fast = (frame(spark, "listing_pages", [fetch_row(no, category_path=[f"B{no}"])]) for no in (1, 2))
+    archive, new_branches = PageArchive(spark, str(tmp_path)), page_archive.new_branches
+
+    def overtaken(*given):
+        monkeypatch.undo()
+        PageArchive(spark, str(tmp_path)).append(fast, 0)
+        return new_branches(*given)
+
+    monkeypatch.setattr(page_archive, "new_branches", overtaken)
+    with pytest.raises(FileExistsError):
+        archive.append(slow, 1)
+    archive.append(slow, 1)
+    assert_same_rows(archive.read().select("page_id", "category_no"), [(2, 1), (1, 2)])
