@@ -1,8 +1,11 @@
 import random
 from collections import defaultdict
+from functools import reduce
 from math import comb
+from operator import or_
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -82,6 +85,52 @@ def test_recall_of_edited_passages_near_the_threshold(spark):
     assert not any(row["n_removed"] for doc_id, row in result.items() if similarity.get(doc_id, 0) < 0.6)
 
 
+def nearly_repeated_words(texts: dict[int, str]) -> set[tuple[int, int]]:
+    """Document and number of each word in a 50-word window that is similar to any window of any earlier text.
+
+    A window counts from its first to its last common shingle, as the words beyond those are the text's own.
+    """
+    bits, earlier, repeated = {}, [], set()
+    for doc_id in sorted(texts):
+        words = words_of(texts[doc_id])
+        flags = [1 << bits.setdefault(tuple(words[start : start + 5]), len(bits)) for start in range(len(words) - 4)]
+        windows = [reduce(or_, flags[start : start + 46]) for start in range(len(words) - 49)]
+        whole = reduce(or_, windows, 0)
+        sources = {window for theirs, others in earlier if whole & theirs for window in others}
+        for start, own in enumerate(windows):
+            for other in sources:
+                if 5 * (own & other).bit_count() >= 4 * (own | other).bit_count():
+                    common = [place for place in range(start, start + 46) if flags[place] & other]
+                    repeated.update((doc_id, word_no) for word_no in range(common[0], common[-1] + 5))
+        earlier.append((whole, windows))
+    return repeated
+
+
+def quotations(n_texts: int) -> dict[int, str]:
+    """Made-up texts that quote parts of a few passages, with words replaced, left out and put in."""
+    rng, texts = random.Random(8), {}
+    for no in range(n_texts):
+        words = prose(("quoted", rng.randrange(40)), 130).split()[rng.randrange(30) : rng.randrange(85, 131)]
+        for edit_no in range(rng.randrange(4)):
+            place = rng.randrange(len(words))
+            words[place : place + rng.randrange(2)] = [f"edit{no}-{edit_no}"] * rng.randrange(2)
+        texts[no] = " ".join([prose((no, "before"), rng.randrange(30)), *words, prose((no, "after"), 10)])
+    return texts
+
+
+@pytest.mark.parametrize("family", ["quotations", "form letters"])
+def test_recall_against_comparing_all_windows_of_all_texts(spark, family, record_property):
+    texts = quotations(240) if family == "quotations" else template_family(300)
+    expected, removed = nearly_repeated_words(texts), set()
+    for doc_id, row in by_id(remove_similar_passages(documents(spark, texts))).items():
+        for span in row["removed_spans"]:
+            first, end = (len(words_of(texts[doc_id], 0, edge)) for edge in span.values())
+            removed.update((doc_id, word_no) for word_no in range(first, end))
+    recall = len(expected & removed) / len(expected)
+    record_property("recall", recall)
+    assert len(expected) > 5000 and recall >= 0.95
+
+
 def test_an_exact_repeat_is_found_behind_earlier_look_alikes(spark):
     texts = {}
     for no in range(30):
