@@ -13,20 +13,21 @@ of its ticked labels, and a search is the AND of all that. No title is read for
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.functions.money import MONEY
 from cardmill.functions.text import terms
-from cardmill.operators.grouping import join_lookup
+from cardmill.operators.grouping import drop_copies, join_lookup, latest_by
 from cardmill.operators.keywords import substrings, terms_in_pieces
 from cardmill.operators.offers import current_offers, with_amounts, with_attributes
 from cardmill.operators.search import count_matches
 from cardmill.operators.sequences import number_all
 from cardmill.options import ATTRIBUTE_FACETS, FACETS
-from cardmill.sources.schemas import CARD_KEY_SCHEMA, TIME_ORDER
+from cardmill.sources.schemas import CARD_KEY, CARD_KEY_SCHEMA, TIME_ORDER
 from cardmill.sources.stores import FileLayout, KeyedTable
 from cardmill.workspace import materialize, side_by_side
 
@@ -62,11 +63,18 @@ class OfferIndex:
         """The number of the last batch that searches see, or ``NO_BATCH``."""
         return min(self._bitmaps.last_batch(), self._grams.last_batch())
 
-    def update(self, texts: DataFrame, attributes: DataFrame, batch_no: int) -> None:
-        """Let a batch of card texts replace older offers. ``attributes`` must hold those that these cards have."""
+    def update(self, texts: DataFrame, attributes: DataFrame, batch_no: int, late: DataFrame | None = None) -> None:
+        """Let a batch of card texts replace older offers. ``attributes`` must hold those known for these cards.
+
+        ``late`` holds attributes that may belong to cards of earlier batches. They complete an offer that had none,
+        if its card is still the item's latest.
+        """
         self._index_changes()
         if batch_no > self._offers.last_batch():
-            self._offers.replace(self._newer_offers(texts, attributes), batch_no)
+            offers = self._newer_offers(texts, attributes)
+            if late is not None:
+                offers = latest_by(offers.unionByName(self._completed_offers(late)), ["slot"], TIME_ORDER)
+            self._offers.replace(offers, batch_no)
             self._index_changes()
 
     def search(self, query: str | None = None, facets: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
@@ -131,9 +139,15 @@ class OfferIndex:
         placed = materialize(latest.join(self._slots.read(latest), "item_no"))
         stored = self._offers.read(placed).select("slot", F.struct(*TIME_ORDER).alias("stored"))
         is_newer = F.col("stored").isNull() | (F.struct(*TIME_ORDER) > F.col("stored"))
-        own_crawls = F.col("crawl_id").between(*placed.agg(F.min("crawl_id"), F.max("crawl_id")).first())
-        newer = placed.join(stored, "slot", "left").where(is_newer)
-        return with_attributes(newer, attributes.where(own_crawls), *ATTRIBUTE_FACETS)
+        newer = placed.join(stored, "slot", "left").where(is_newer).drop("stored")
+        return with_attributes(newer, attributes.where(_among_crawls_of(placed)), *ATTRIBUTE_FACETS)
+
+    def _completed_offers(self, attributes: DataFrame) -> DataFrame:
+        """The stored offers that have no attributes and find them here. Both conditions reach the scan."""
+        is_bare = reduce(and_, (F.col(facet).isNull() for facet in ATTRIBUTE_FACETS))
+        waiting = self._offers.read().where(is_bare & _among_crawls_of(attributes)).drop(*ATTRIBUTE_FACETS)
+        once_each = drop_copies(attributes.select(*CARD_KEY, *ATTRIBUTE_FACETS), CARD_KEY)
+        return waiting.join(once_each.hint("merge"), list(CARD_KEY))
 
     def _index_changes(self) -> None:
         """Bring bitmaps and grams level with the offers, which are at most one batch ahead."""
@@ -168,6 +182,11 @@ class OfferIndex:
         return bitmaps.where(F.col("label").contains(F.col("term")))
 
 
+def _among_crawls_of(rows: DataFrame) -> Column:
+    """A condition that lets a scan skip what lies outside the range of the rows' crawls."""
+    return F.col("crawl_id").between(*rows.agg(F.min("crawl_id"), F.max("crawl_id")).first())
+
+
 def _label(field: str, label: Column) -> Column:
     text = label.cast("string")
     return F.struct(F.lit(field).alias("field"), F.xxhash64(text).alias("label_id"), text.alias("label"))

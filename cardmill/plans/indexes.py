@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmill.incremental.offer_index import OfferIndex
 from cardmill.operators.runs import saved_searches, with_defaults
 from cardmill.options import CONDITIONS, FACETS, PROCESSORS, RunOptions
+from cardmill.plans.replays import replay
 from cardmill.sources.arrivals import DEFAULT_BATCHES, arrival_batches
 from cardmill.sources.page_archive import PageArchive
 from cardmill.sources.schemas import PAGE_KEY
 from cardmill.sources.tables import read_table
+from cardmill.streaming.indexes import ArchivedPages, IndexedOffers
 from cardmill.workspace import new_output_folder
 
 
@@ -52,6 +54,22 @@ def indexed_facet_search(
     return found.select("item_no", "name", *FACETS, "total")
 
 
+def stream_offers_to_index(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    query: str = "",
+    ram: Sequence[int] = (16, 32),
+    screen_size: Sequence[str] = (),
+    cpu: Sequence[str] = (),
+    condition: Sequence[str] = (),
+) -> DataFrame:
+    """Keep the index up to date while cards and attributes arrive apart, and find the offers of one search in it."""
+    facets = RunOptions(ram=ram, screen_size=screen_size, cpu=cpu, condition=condition).facets
+    found = replay(IndexedOffers, spark, data_dir, out_dir, query=query, facets=facets)
+    return found.select("item_no", "name", *FACETS, "total")
+
+
 def _build_archive(spark: SparkSession, data_dir: str, out_dir: str | None) -> PageArchive:
     archive = PageArchive(spark, new_output_folder(spark, out_dir, "page-archive"))
     archive.write(read_table(spark, data_dir, "listing_pages"))
@@ -70,3 +88,15 @@ def archived_category_pages(
     """Archive the fetches, and read those under a category as ranges of their ``category_no`` in the category tree."""
     fetches = _build_archive(spark, data_dir, out_dir).read(category=category)
     return fetches.select("page_id", *PAGE_KEY, "category_path", "category_no")
+
+
+def stream_pages_to_archive(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    country: str = RunOptions.country,
+    category: str = RunOptions.category,
+) -> DataFrame:
+    """Add fetches to the archive as they arrive, new categories included, and read those for a country and category."""
+    fetches = replay(ArchivedPages, spark, data_dir, out_dir, country=country, category=category)
+    return fetches.select("page_id", *PAGE_KEY, "ship_to", "category_path")

@@ -14,8 +14,10 @@ from cardmill.operators.runs import saved_searches
 from cardmill.options import DEFAULTS
 from cardmill.plans.definitions import sql_definition
 from cardmill.sources import stores
+from cardmill.sources.arrivals import deliver
 from cardmill.sources.stores import FileLayout
 from cardmill.sources.tables import read_table
+from cardmill.streaming.indexes import IndexedOffers
 from tests import brute_force
 from tests.support import assert_same_rows, card_row, frame, run_sql, table_rows
 
@@ -91,6 +93,23 @@ def test_only_a_newer_card_replaces_labels_and_a_stopped_update_is_finished_late
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_attributes_reach_their_card_whichever_comes_first_but_never_a_newer_card(spark, tmp_path):
+    late, early, outdated, overtaken = (card_row(no, no, 1, ram="8 GB") for no in range(1, 5))
+    stream = IndexedOffers(spark, f"{tmp_path}/inbox", str(tmp_path))
+
+    def arrive(cards, attributes):
+        for table, rows in {"listing_texts": cards, "listing_attrs": attributes}.items():
+            deliver(frame(spark, table, rows), f"{stream.inbox}/{table}")
+        stream.catch_up()
+
+    arrive([late, outdated, overtaken, card_row(5, 3, 2)], [early])
+    assert items(stream.index) == ["1", "3", "4"] and items(stream.index, ram=["8 GB"]) == []
+    arrive([early, card_row(6, 4, 2)], [outdated, overtaken])
+    assert items(stream.index, ram=["8 GB"]) == ["2"]
+    arrive([], [late, late])
+    assert items(stream.index) == ["1", "2", "3", "4"] and items(stream.index, ram=["8 GB"]) == ["1", "2"]
+
+
 def test_neither_shared_grams_nor_shared_hashes_make_a_match(spark, tmp_path, monkeypatch):
     label, index, zero = offer_index._label, OfferIndex(spark, f"{tmp_path}/index"), F.lit(0).cast("long")
     monkeypatch.setattr(offer_index, "_label", lambda *given: label(*given).withField("label_id", zero))
