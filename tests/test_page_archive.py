@@ -105,6 +105,7 @@ def test_a_grown_archive_holds_each_fetch_once_and_gives_a_path_one_number(grown
     numbers = grown_archive.read().select("category_path", "category_no").distinct()
     assert numbers.count() == numbers.select("category_path").distinct().count()
     assert grown_archive.last_batch() == 5 and grown_archive.read("Peru", "A", after=5).isEmpty()
+    assert grown_archive.read(after=5).toArrow().num_rows == 0
 
 
 def test_a_join_prunes_the_destinations_of_every_batch(spark, grown_archive, like_a_cluster):
