@@ -34,7 +34,7 @@ def pack(records: pa.RecordBatch) -> bytes:
     packed = [len(records).to_bytes(4, "little")]
     for column in records.columns:
         data, numbers = binary_parts(column) if pa.types.is_large_binary(column.type) else (b"", column.to_numpy())
-        for part in (numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), data):
+        for part in (numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.ravel(), data):
             packed += [stream.compress(part), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*packed, stream.flush()])
 
@@ -46,7 +46,7 @@ def unpack(block: bytes, schema: pa.Schema) -> pa.RecordBatch:
         is_binary = pa.types.is_large_binary(field.type)
         dtype = np.dtype(np.int64 if is_binary else field.type.to_pandas_dtype())
         planes, rest = np.split(rest, [n_records * dtype.itemsize])
-        numbers = planes.reshape(dtype.itemsize, n_records).T.ravel().view(dtype)
+        numbers = np.stack(planes.reshape(dtype.itemsize, n_records), axis=1).ravel().view(dtype)
         data, rest = np.split(rest, [numbers.sum() if is_binary else 0])
         columns.append(binary_array(data, numbers) if is_binary else numbers)
     return pa.record_batch(columns, schema=schema)
@@ -129,7 +129,7 @@ def _drained(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
 def _blocks_by_range(records: pa.RecordBatch, width: int) -> pa.RecordBatch:
     """A block for every range of ``width`` shards, routed to any one shard of that range."""
     ranges = records["shard"].to_numpy() // width
-    order = np.argsort(ranges, kind="stable")
+    order = np.argsort(ranges.astype(np.min_scalar_type(ranges.max())), kind="stable")
     firsts = np.flatnonzero(begins_run(ranges[order]))
     blocks = [pack(records.take(members)) for members in np.split(order, firsts[1:])]
     routes = ranges[order[firsts]] * width + [zlib.crc32(block) % width for block in blocks]
