@@ -4,20 +4,19 @@ A *token* is a shingle of words. For one hash function, a node of the Cartesian
 *compact window* ``(left, centre, right)``: all subsequences inside it that cover its centre have the same min-hash.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
-from operator import sub
 
 import numpy as np
 
 from cardmill.llm.arrays import begins_run, bounds_of, mix, unroll
 from cardmill.llm.texts import Words
 
-_LOW_HALF = np.uint64(2**32 - 1)
 # Multiplying by the golden ratio scatters positions, so the trees stay shallow where all tokens are equal.
 _SCATTER = 0x9E3779B1
-_UNSCATTER = pow(_SCATTER, -1, 2**32)
+_GAP = re.compile(rb"\x00\x00*")
 
 
 @dataclass(frozen=True)
@@ -45,28 +44,51 @@ class PassageRules:
 
 
 def compact_windows(
-    hashes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, min_width: int, ties: np.ndarray | None = None
+    hashes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, min_width: int, max_width: int | None = None
 ) -> np.ndarray:
     """Lefts, centres and rights of the Cartesian-tree nodes of ``min_width`` or more, ordered by their centres.
 
-    There is one tree for each range ``lefts .. rights`` of the 32-bit ``hashes``. All trees are built together from
-    the top, a level at a time, by splitting every range at its least hash. Narrower ranges are not followed. Calls
-    for equally many hashes can share their ``ties``, which ``scattered_positions`` gives.
+    There is one tree for each of the ordered ranges ``lefts .. rights`` of the 32-bit ``hashes``. A node reaches up to
+    the nearest smaller hash on either side. Those are its ancestors and wider still, so the trees' tops are built from
+    just the few hashes that are the least of ``min_width`` in a row. Given a ``max_width``, a node reaches only as far
+    as its subsequences of that length do.
     """
-    keys = np.append(hashes, _LOW_HALF)
-    keys <<= 32
-    keys[:-1] |= scattered_positions(len(hashes)) if ties is None else ties
-    nodes, ranges = [np.empty((3, 0), dtype=np.int64)], np.column_stack([lefts, rights])
-    while len(ranges := ranges[ranges[:, 1] - ranges[:, 0] >= min_width]):
-        centres = (np.minimum.reduceat(keys, ranges.ravel())[::2] * _UNSCATTER & _LOW_HALF).astype(np.int64)
-        nodes.append(np.array([ranges[:, 0], centres, ranges[:, 1]]))
-        ranges = np.column_stack([ranges[:, 0], centres, centres + 1, ranges[:, 1]]).reshape(-1, 2)
-    windows = np.hstack(nodes)
-    return windows[:, np.argsort(windows[1], kind="stable")]
+    hashes, reach = np.ascontiguousarray(hashes, np.uint32), max_width or len(hashes)
+    centres = _least_of_some_window(hashes, min_width)
+    keys = (hashes[centres].astype(np.int64) - 2**31) << 32 | centres * _SCATTER & 0xFFFFFFFF
+    n_centres = np.diff(np.searchsorted(centres, lefts[1:]), prepend=0, append=len(centres))
+    lefts = np.maximum(_smaller_before(keys, centres, reach) + 1, np.repeat(lefts, n_centres))
+    rights = np.minimum(-_smaller_before(keys[::-1], -centres[::-1], reach)[::-1], np.repeat(rights, n_centres))
+    is_wide = (rights - lefts >= min_width) & (lefts <= centres) & (centres < rights)
+    return np.array([lefts, centres, rights]).compress(is_wide, axis=1)
 
 
-def scattered_positions(length: int) -> np.ndarray:
-    return np.arange(length, dtype=np.uint64) * _SCATTER & _LOW_HALF
+def _least_of_some_window(values: np.ndarray, width: int) -> np.ndarray:
+    """The places of the values that none undercuts among some ``width`` in a row."""
+
+    def sliding(extreme: np.ufunc, of: np.ndarray) -> np.ndarray:
+        covered = 1
+        while step := min(covered, width - covered):
+            of, covered = extreme(of[:-step], of[step:]), covered + step
+        return of
+
+    if len(values) < width:
+        return np.empty(0, np.int64)
+    margin = np.zeros(width - 1, values.dtype)
+    return np.flatnonzero(sliding(np.maximum, np.concatenate([margin, sliding(np.minimum, values), margin])) == values)
+
+
+def _smaller_before(keys: np.ndarray, places: np.ndarray, reach: int) -> np.ndarray:
+    """For keys at rising places, the place of the last smaller one before each, but no further back than ``reach``.
+
+    A key that meets a greater one skips all that this one has passed.
+    """
+    nearest, limits, places = np.arange(-1, len(keys) - 1), places - reach, np.append(places, np.iinfo(np.int64).min)
+    unsettled = np.flatnonzero(keys[:-1] > keys[1:]) + 1
+    while len(unsettled):
+        nearest[unsettled] = further = nearest[nearest[unsettled]]
+        unsettled = unsettled.compress((keys[further] > keys[unsettled]) & (places[further] > limits[unsettled]))
+    return np.maximum(places[nearest], limits)
 
 
 def signed_regions(words: Words, rules: PassageRules) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -80,20 +102,19 @@ def signed_regions(words: Words, rules: PassageRules) -> Iterator[tuple[np.ndarr
         return
     lefts, rights = words.first[:-1][long_enough], words.first[1:][long_enough] - rules.shingle_words + 1
     tokens = tokens_of(words, rules)
-    ties = scattered_positions(len(tokens))
     multipliers = mix(np.arange(1, rules.n_bands * rules.hashes_per_band + 1, dtype=np.uint64)) | 1
 
     for band in multipliers.reshape(rules.n_bands, -1):
         intervals = []
         for multiplier in band:
-            hashes = tokens * multiplier >> 32
-            window_lefts, centres, _ = compact_windows(hashes, lefts, rights, rules.min_tokens, ties)
-            intervals.append((np.maximum(window_lefts, centres - rules.min_tokens + 1), hashes[centres]))
+            hashes = (tokens * multiplier).astype("<u8", copy=False).view("<u4")[1::2]
+            starts, centres, _ = compact_windows(hashes, lefts, rights, rules.min_tokens, rules.min_tokens)
+            intervals.append((starts, hashes[centres].astype(np.uint64)))
         firsts = np.sort(np.concatenate([starts for starts, _ in intervals]), kind="stable")
         signatures = mix(*(least[np.searchsorted(starts, firsts, side="right") - 1] for starts, least in intervals))
-        trees = np.searchsorted(lefts, firsts, side="right") - 1
-        fresh = begins_run(signatures, trees)
-        firsts, limits = firsts[fresh], rights[trees[fresh]] - rules.min_tokens
+        limits = np.repeat(rights - rules.min_tokens, np.diff(np.searchsorted(firsts, lefts), append=len(firsts)))
+        fresh = np.flatnonzero(begins_run(signatures, limits))
+        firsts, limits = firsts[fresh], limits[fresh]
         lasts = np.minimum(np.append(firsts[1:] - 1, limits[-1]), limits)
         yield signatures[fresh], firsts, lasts + rules.min_words - 1
 
@@ -159,23 +180,24 @@ def similar_passages(
         list(map(numbers.setdefault, _shingles(words, rules.shingle_words), unused))
         for words in (own_words, other_words)
     )
-    pending = [(range(len(own)), range(len(other)))]
+    pending = [(slice(0, len(own)), slice(0, len(other)))]
     while pending:
         ours, theirs = pending.pop()
-        common = {own[at] for at in ours} & {other[at] for at in theirs}
-        ours, theirs = [at for at in ours if own[at] in common], [at for at in theirs if other[at] in common]
-        if not common or min(ours[-1] - ours[0], theirs[-1] - theirs[0]) + 1 < rules.min_tokens:
+        if _is_short(ours, theirs, rules) or not (common := set(own[ours]).intersection(other[theirs])):
             continue
-        similarity = len(common) / len({*own[ours[0] : ours[-1] + 1], *other[theirs[0] : theirs[-1] + 1]})
+        ours, theirs = _trimmed(own, ours, common), _trimmed(other, theirs, common)
+        if _is_short(ours, theirs, rules):
+            continue
+        similarity = len(common) / len({*own[ours], *other[theirs]})
         if similarity >= rules.min_similarity:
-            overhang = rules.shingle_words - 1
-            yield ours[0], ours[-1] + overhang, theirs[0], theirs[-1] + overhang, similarity
+            overhang = rules.shingle_words - 2
+            yield ours.start, ours.stop + overhang, theirs.start, theirs.stop + overhang, similarity
             continue
-        (our_gap, our_cut), (their_gap, their_cut) = _widest_gap(ours), _widest_gap(theirs)
+        (our_gap, our_parts), (their_gap, their_parts) = _split(own, ours, common), _split(other, theirs, common)
         if our_gap >= their_gap:
-            pending += [(ours[:our_cut], theirs), (ours[our_cut:], theirs)]
+            pending += [(part, theirs) for part in our_parts]
         else:
-            pending += [(ours, theirs[:their_cut]), (ours, theirs[their_cut:])]
+            pending += [(ours, part) for part in their_parts]
 
 
 def tokens_of(words: Words, rules: PassageRules) -> np.ndarray:
@@ -186,9 +208,26 @@ def _shingles(words: Sequence[bytes], length: int) -> Iterator[tuple[bytes, ...]
     return zip(*(words[offset:] for offset in range(length)), strict=False)
 
 
-def _widest_gap(positions: list[int]) -> tuple[int, int]:
-    """The width of the widest gap and the number of positions before it. Of equal gaps, the middle one counts."""
-    gaps = list(map(sub, positions[1:], positions))
-    width = max(gaps)
-    widest = [n_before for n_before, gap in enumerate(gaps, 1) if gap == width]
-    return width, widest[len(widest) // 2]
+def _is_short(one: slice, other: slice, rules: PassageRules) -> bool:
+    return min(one.stop - one.start, other.stop - other.start) < rules.min_tokens
+
+
+def _trimmed(tokens: list[int], part: slice, common: set[int]) -> slice:
+    """A part of the tokens from its first common one to its last."""
+    start, stop = part.start, part.stop
+    while tokens[start] not in common:
+        start += 1
+    while tokens[stop - 1] not in common:
+        stop -= 1
+    return slice(start, stop)
+
+
+def _split(tokens: list[int], part: slice, common: set[int]) -> tuple[int, list[slice]]:
+    """The width of a part's widest gap between common tokens, and its two sides. Of equal gaps, the middle one."""
+    gaps = [gap.span() for gap in _GAP.finditer(bytes(map(common.__contains__, tokens[part])))]
+    if not gaps:
+        return 0, []
+    width = max(end - start for start, end in gaps)
+    widest = [part.start + start for start, end in gaps if end - start == width]
+    cut = widest[len(widest) // 2]
+    return width, [slice(part.start, cut), slice(cut + width, part.stop)]

@@ -40,6 +40,19 @@ def test_every_long_subsequence_lies_in_exactly_one_compact_window_with_its_mini
                 assert centres == [hashes.index(min(hashes[start:end]))]
 
 
+@given(st.lists(st.sampled_from([0, 1, 2, 2**31, 2**32 - 1]), min_size=40, max_size=40), st.integers(1, 45))
+def test_windows_of_one_width_hold_each_such_subsequence_once_even_where_hashes_tie(hashes, width):
+    windows = compact_windows(np.array(hashes), np.array([2, 25]), np.array([22, 39]), width, width).T.tolist()
+    held = [(start, hashes[centre]) for left, centre, right in windows for start in range(left, right - width + 1)]
+    starts = [*range(2, 23 - width), *range(25, 40 - width)]
+    assert held == [(start, min(hashes[start : start + width])) for start in starts]
+
+
+def test_a_passage_may_be_a_single_shingle():
+    found = similar_passages(b"a b".split(), b"a b x y a b".split(), PassageRules(min_words=2, shingle_words=2))
+    assert sorted(found) == [(0, 1, 0, 1, 1.0), (0, 1, 4, 5, 1.0)]
+
+
 def test_each_passage_has_the_signatures_that_it_would_have_alone():
     rules, words = PassageRules(), words_of(f"{prose(1, 90)} {'la ' * 70}{prose(2, 30)}")
     bands = list(signed_regions(Words([b" ".join(words)], SPACED_LOWER), rules))
