@@ -119,24 +119,19 @@ def signed_regions(words: Words, rules: PassageRules) -> Iterator[tuple[np.ndarr
         yield signatures[fresh], firsts, lasts + rules.min_words - 1
 
 
-def unshared_regions(
-    words: Words, firsts: np.ndarray, ends: np.ndarray, others: Words, rules: PassageRules
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Like ``signed_regions``, for every token of a stretch ``firsts[i] .. ends[i]`` that text ``i`` of others lacks.
-
-    The token itself is the signature, and its region is that of all shortest passages that hold it.
-    """
+def unshared_tokens(
+    tokens: np.ndarray, firsts: np.ndarray, ends: np.ndarray, others: Words, rules: PassageRules
+) -> np.ndarray:
+    """The rising places of the tokens in any stretch ``firsts[i] .. ends[i]`` that text ``i`` of ``others`` lacks."""
 
     def keyed(tokens: np.ndarray, lefts: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts = n_words - rules.shingle_words + 1
         places = unroll(lefts, counts)
         return places, mix(tokens[places], np.repeat(np.arange(len(counts), dtype=np.uint64), counts))
 
-    tokens = tokens_of(words, rules)
     places, keys = keyed(tokens, firsts, ends - firsts)
     other_keys = np.sort(keyed(tokens_of(others, rules), others.first[:-1], others.counts)[1])
-    places = np.unique(places[other_keys[np.searchsorted(other_keys, keys) % len(other_keys)] != keys])
-    return tokens[places], *regions_around(words, places, rules)
+    return np.unique(places[other_keys[np.searchsorted(other_keys, keys) % len(other_keys)] != keys])
 
 
 def regions_around(words: Words, places: np.ndarray, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from math import ceil
 from operator import itemgetter
 
@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cardmill.llm.arrays import begins_run, bounds_of, lists_by_owner, union_spans, unroll
-from cardmill.llm.blocks import BLOCKS, Sharding, finish_phase
+from cardmill.llm.arrays import bounds_of, list_parts, union_spans, unroll
+from cardmill.llm.blocks import finish_phase
 from cardmill.llm.compact_windows import (
     PassageRules,
     is_repeat,
@@ -22,13 +22,15 @@ from cardmill.llm.compact_windows import (
     signed_regions,
     similar_passages,
     tokens_of,
-    unshared_regions,
+    unshared_tokens,
 )
+from cardmill.llm.elections import FOLLOWING, LEADING, Regions, elect_leaders
 from cardmill.llm.prefix_filter import RegionIndex
 from cardmill.llm.texts import (
     SPACED_LOWER,
     Words,
     arrow_schema,
+    batch_chunks,
     batch_rows,
     chunks,
     identified_texts,
@@ -43,29 +45,15 @@ from cardmill.operators.grouping import join_lookup
 
 SHARD_BYTES = 2**23
 
-# A region is alone with its signature so far, is the earliest of several that have it, or is one of the others.
-_ALONE, _LEADING, _FOLLOWING = range(3)
-_REGIONS = pa.schema(
-    {
-        "shard": pa.int32(),
-        "role": pa.int8(),
-        "signature": pa.int64(),
-        "doc_id": pa.int64(),
-        "start": pa.int32(),
-        "length": pa.int32(),
-    }
-)
-_SHARED_REGIONS = "role byte, signature long, doc_id long, start int, length int"
-_ELECTION_BYTES = 2**24
+_SIGNED = "struct<signature: array<long>, start: array<int>, length: array<int>>"
 _PASSAGE = "struct<start: long, end: long, source_id: long, source_start: long, source_end: long, similarity: double>"
 _VERDICTS = f"""
-    passages array<{_PASSAGE}>, tried array<struct<start: long, end: long>>,
-    leftovers array<struct<signature: long, start: int, length: int>>,
-    offered struct<signature: array<long>, start: array<int>, length: array<int>>"""
+    passages array<{_PASSAGE}>, tried array<struct<start: long, end: long>>, leftovers {_SIGNED}, offered {_SIGNED}"""
 _SECOND_VERDICTS = f"""
     passages array<{_PASSAGE}>,
     unsettled array<struct<signature: long, start: int, excerpt: binary, is_kept: binary>>"""
 _MATCHES = f"doc_id long, finding {_PASSAGE}"
+_REGIONS_PER_CHUNK = 2**16
 _REGIONS_PER_SLICE = 2048
 _REMAINDER = f"""
     n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>, passages array<{_PASSAGE}>,
@@ -88,17 +76,14 @@ def remove_similar_passages(
     input, and a repeat within one document stays. The result depends neither on partitioning nor on ``shard_bytes``.
 
     Rows that share an id are one document, the one with the greatest text. A row without an id comes back untouched,
-    and so does a text that is null, empty or shorter than a passage.
+    and so does a text that is null, empty or shorter than a passage. An empty table gives an empty result.
     """
     docs = one_row_per_id(docs)
     texts = identified_texts(docs)
     n_shards = max(ceil(total_bytes(docs) / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    sharding = Sharding(_REGIONS, n_shards)
-    blocks = texts.mapInArrow(lambda batches: sharding.send(_regions(batches, rules, n_shards)), BLOCKS)
-    shared = finish_phase(sharding.deliver(blocks).mapInArrow(partial(_find_shared, sharding), _SHARED_REGIONS))
-    followers, leaders = (shared.where(F.col("role") == role) for role in (_FOLLOWING, _LEADING))
-    verdicts = _match_leaders(followers, leaders, texts, rules)
-    second_verdicts = _match_leftovers(verdicts, followers, rules)
+    shared = elect_leaders(texts, partial(_regions, rules=rules), n_shards)
+    verdicts = _match_leaders(shared, texts, rules)
+    second_verdicts = _match_leftovers(verdicts, shared.where(F.col("role") == FOLLOWING), rules, n_shards)
     findings = _match_buckets(second_verdicts.select("doc_id", F.inline("unsettled")), shared, verdicts, rules)
     for judged in (verdicts, second_verdicts):
         findings = findings.unionByName(judged.select("doc_id", F.explode("passages").alias("finding")))
@@ -106,46 +91,30 @@ def remove_similar_passages(
     return cut.withColumn("kept_text", F.coalesce("kept_text", "text"))
 
 
-def _regions(batches: Iterator[pa.RecordBatch], rules: PassageRules, n_shards: int) -> Iterator[pa.RecordBatch]:
-    """The regions of a task's texts. Those that already follow another go to any shard, which spreads hot passages."""
+def _regions(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[Regions]:
+    """The regions of a task's texts, a chunk and a band at a time."""
     for rows in chunks(batch_rows(batches), lambda row: len(row[1])):
         doc_ids, texts = zip(*rows, strict=True)
-        words = Words(texts, SPACED_LOWER)
+        words, doc_ids = Words(texts, SPACED_LOWER), np.array(doc_ids)
+        text_nos = np.repeat(np.arange(len(texts)), words.counts)
         for signatures, firsts, lasts in signed_regions(words, rules):
-            owners, starts = words.text_of(firsts), words.starts[firsts]
-            columns = [signatures.view(np.int64), np.array(doc_ids)[owners], starts - words.text_starts[owners]]
-            roles = _elect(np.full(len(firsts), _ALONE), *columns)
-            shards = (columns[0] + (roles == _FOLLOWING) * (columns[1] + firsts)) % n_shards
-            yield pa.record_batch([shards, roles, *columns, words.ends[lasts] - starts], _REGIONS)
-
-
-def _elect(roles: np.ndarray, signatures: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The regions' roles once, of those with equal signatures, the earliest has taken the lead."""
-    _, groups, sizes = np.unique(signatures, return_inverse=True, return_counts=True)
-    rivals = np.flatnonzero(sizes[groups] > 1)
-    rivals = rivals[np.lexsort([starts[rivals], doc_ids[rivals], groups[rivals]])]
-    roles = roles.astype(np.int8)
-    roles[rivals] = np.where(begins_run(groups[rivals]), _LEADING, _FOLLOWING)
-    return roles
-
-
-def _find_shared(sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass on the regions that share a signature. A shard holds on to just one region per signature."""
-    for _, rows in groupby(batch_rows(batches), itemgetter(0)):
-        held = pa.RecordBatch.from_pylist([], _REGIONS)
-        for arrived in sharding.receive(map(itemgetter(1), rows), _ELECTION_BYTES):
-            settled = arrived["role"].to_numpy() == _FOLLOWING
-            held = pa.concat_batches([held, arrived.filter(~settled)])
-            roles = _elect(*(held[name].to_numpy() for name in ("role", "signature", "doc_id", "start")))
-            held = held.set_column(_REGIONS.get_field_index("role"), "role", pa.array(roles))
-            yield pa.concat_batches([arrived.filter(settled), held.filter(roles == _FOLLOWING)]).drop_columns("shard")
-            held = held.filter(roles != _FOLLOWING)
-        yield held.filter(held["role"].to_numpy() == _LEADING).drop_columns("shard")
-
-
-def _match_leaders(followers: DataFrame, leaders: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+            owners, starts = text_nos[firsts], words.starts[firsts]
+            spans = starts - words.text_starts[owners], words.ends[lasts] - starts
+            yield Regions(signatures.view(np.int64), doc_ids[owners], *spans, asks=np.ones(len(owners), bool))
+
+
+def _named_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[Regions]:
+    """The regions in rows of ``_SIGNED`` lists, each row with its ``doc_id`` and whether it ``asks``."""
+    for batch in batches:
+        for chunk in batch_chunks(batch, limit=_REGIONS_PER_CHUNK):
+            (signatures, counts), (starts, _), (lengths, _) = map(list_parts, chunk.columns[:3])
+            doc_ids, asks = (np.repeat(column.to_numpy(zero_copy_only=False), counts) for column in chunk.columns[3:])
+            yield Regions(signatures, doc_ids, starts, lengths, asks)
+
+
+def _match_leaders(shared: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
     """The documents that share a signature, each with its text and the ``_VERDICTS`` of ``_judge``."""
-    stretches = finish_phase(_chain(_links(followers, leaders)))
+    stretches = finish_phase(_chain(_links(shared)))
     sources = stretches.select("source_id", "source_start", "source_end").toDF("doc_id", "start", "end")
     # A stretch that follows its own document loses nothing, but later documents may repeat it.
     is_inward = F.col("source_id") == F.col("doc_id")
@@ -157,23 +126,21 @@ def _match_leaders(followers: DataFrame, leaders: DataFrame, texts: DataFrame, r
     return finish_phase(judged.withColumn("text", text_bytes()))
 
 
-def _match_leftovers(verdicts: DataFrame, followers: DataFrame, rules: PassageRules) -> DataFrame:
+def _match_leftovers(verdicts: DataFrame, followers: DataFrame, rules: PassageRules, n_shards: int) -> DataFrame:
     """Verify the leftovers against their earliest holders. Per ``doc_id``, the ``_SECOND_VERDICTS`` of ``_rejudge``."""
 
     def lies_in(spans: str) -> Column:
         start, end = F.col("start"), F.col("start") + F.col("length")
         return F.exists(spans, lambda span: (span["start"] <= start) & (end <= span["end"]))
 
-    leftovers = verdicts.select("doc_id", F.inline("leftovers"))
-    region = "signature", "start", "length"
-    holders = leftovers.union(verdicts.select("doc_id", "offered.*").select("doc_id", F.inline(F.arrays_zip(*region))))
-    earliest = holders.groupBy("signature").agg(F.min(F.struct("doc_id", "start", "length")).alias("first"))
-    links = _links(leftovers, earliest.select("signature", "first.*")).where(F.col("source_id") < F.col("doc_id"))
+    holders = verdicts.select("leftovers.*", "doc_id", F.lit(True).alias("asks"))
+    holders = holders.union(verdicts.select("offered.*", "doc_id", F.lit(False)))
+    links = _links(elect_leaders(holders, _named_shingles, n_shards)).where(F.col("source_id") < F.col("doc_id"))
     repeats = _candidates(finish_phase(_chain(links)), verdicts.select("doc_id", "text"))
 
     spans = verdicts.select("doc_id", "tried", "passages")
     uncut = followers.join(spans.hint("shuffle_hash"), "doc_id").where(lies_in("tried") & ~lies_in("passages"))
-    regions = uncut.groupBy("doc_id").agg(F.collect_list(F.struct(*region)).alias("regions"))
+    regions = uncut.groupBy("doc_id").agg(F.collect_list(F.struct("signature", "start", "length")).alias("regions"))
     candidates = repeats.groupBy("doc_id").agg(F.collect_list("finding").alias("candidates"))
     asking = verdicts.join(regions.join(candidates, "doc_id", "outer"), "doc_id")
     known = map(F.col, ["passages", "candidates", "leftovers.signature", "regions"])
@@ -223,8 +190,9 @@ def _with_excerpts(regions: DataFrame, texts: DataFrame) -> DataFrame:
     return lists.join(texts, "doc_id").select("doc_id", F.inline(cut))
 
 
-def _links(followers: DataFrame, leaders: DataFrame) -> DataFrame:
+def _links(elected: DataFrame) -> DataFrame:
     """Each follower's region, with that of its signature's leader as source."""
+    followers, leaders = (elected.where(F.col("role") == role) for role in (FOLLOWING, LEADING))
     region = "signature", "doc_id", "start", (F.col("start") + F.col("length")).alias("end")
     sources = leaders.select(*region).toDF("signature", "source_id", "source_start", "source_end")
     return join_lookup(followers.select(*region), sources.hint("shuffle_hash"), ["signature"])
@@ -269,16 +237,13 @@ def _verify(text: bytes, candidate: dict, rules: PassageRules) -> Iterator[tuple
             yield starts[first], ends[last], source_id, *source_span, similarity
 
 
-def _passages(text: bytes, findings: Sequence[dict], rules: PassageRules) -> tuple[list[tuple], np.ndarray, np.ndarray]:
-    """The passages among a text's findings, verified now if they come with an excerpt, and the spans they cover."""
-    passages = set()
-    for finding in findings:
-        if "excerpt" not in finding:
-            passages.add(tuple(finding.values()))
-        else:
-            passages.update(_verify(text, finding, rules))
-    spans = np.array([passage[:2] for passage in passages], dtype=np.int64).reshape(-1, 2)
-    return sorted(passages), *union_spans(*spans.T)
+def _verified(text: bytes, candidates: Sequence[dict], rules: PassageRules) -> list[tuple]:
+    return sorted({passage for candidate in candidates for passage in _verify(text, candidate, rules)})
+
+
+def _covered(spans: Sequence[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal spans that tuples cover, each of which begins with its own start and end."""
+    return union_spans(*np.array([span[:2] for span in spans], np.int64).reshape(-1, 2).T)
 
 
 def _judge(texts: Sequence[bytes], findings: Sequence[list[dict]], rules: PassageRules) -> Iterator[tuple]:
@@ -289,42 +254,56 @@ def _judge(texts: Sequence[bytes], findings: Sequence[list[dict]], rules: Passag
     signature is named by the earliest document that has it in such a region.
     """
     words = Words(texts, SPACED_LOWER)
+    tokens = tokens_of(words, rules)
     candidates = [[found for found in own if found["excerpt"] is not None] for own in findings]
-    unexplained, offered = _unexplained(texts, words, candidates, rules), list(_offered(words, findings, rules))
+    unexplained, offered = (
+        _signed_by_tokens(words, tokens, places, rules)
+        for places in (_unexplained(texts, words, tokens, candidates, rules), _offered(words, findings, rules))
+    )
     for text_no, (text, own) in enumerate(zip(texts, candidates, strict=True)):
         if not own:
-            yield [], [], [], offered[text_no]
+            yield [], [], unexplained[text_no], offered[text_no]
             continue
-        passages, cut_starts, cut_ends = _passages(text, own, rules)
+        passages = _verified(text, own, rules)
+        cut_starts, cut_ends = _covered(passages)
         firsts = np.arange(words.first[text_no], words.first[text_no + 1] - rules.min_words + 1)
         origin = words.text_starts[text_no]
         starts, ends = words.starts[firsts] - origin, words.ends[firsts + rules.min_words - 1] - origin
-        tried_starts, tried_ends = union_spans(*np.array([(found["start"], found["end"]) for found in own]).T)
+        tried_starts, tried_ends = _covered([(found["start"], found["end"]) for found in own])
         is_tried = np.searchsorted(tried_starts, starts, side="right") > np.searchsorted(tried_ends, ends)
         is_touched = np.searchsorted(cut_starts, ends) > np.searchsorted(cut_ends, starts, side="right")
         left = is_tried & ~is_touched
-        signatures = [xxh64_intdigest(phrase) >> 1 for phrase in words.phrases(firsts[left], rules.min_words)]
-        untouched = zip(signatures, starts[left].tolist(), (ends - starts)[left].tolist(), strict=True)
-        tried = list(zip(tried_starts, tried_ends, strict=True))
-        yield passages, tried, [*untouched, *unexplained[text_no]], offered[text_no]
-
-
-def _offered(words: Words, findings: Sequence[list[dict]], rules: PassageRules) -> Iterator[tuple]:
-    """Per text, the columns of the signed regions around all shingles of its findings without an excerpt."""
-    tokens = tokens_of(words, rules).view(np.int64)
-    for origin, own in zip(words.text_starts[:-1], findings, strict=True):
-        spans = np.array([(found["start"], found["end"]) for found in own if found["excerpt"] is None], np.int64)
-        lefts, rights = np.searchsorted(words.starts, union_spans(*spans.reshape(-1, 2).T + origin))
-        places = unroll(lefts, rights - lefts - rules.shingle_words + 1)
-        firsts, lasts = regions_around(words, places, rules)
-        starts, ends = words.starts[firsts], words.ends[lasts]
-        yield tokens[places], (starts - origin).astype(np.int32), (ends - starts).astype(np.int32)
+        signatures = np.fromiter(map(xxh64_intdigest, words.phrases(firsts[left], rules.min_words)), np.uint64)
+        untouched = signatures.view(np.int64), starts[left].astype(np.int32), (ends - starts)[left].astype(np.int32)
+        leftovers = tuple(map(np.concatenate, zip(untouched, unexplained[text_no], strict=True)))
+        yield passages, list(zip(tried_starts, tried_ends, strict=True)), leftovers, offered[text_no]
+
+
+def _signed_by_tokens(words: Words, tokens: np.ndarray, places: np.ndarray, rules: PassageRules) -> list[tuple]:
+    """Per text, the ``_SIGNED`` regions around its tokens among some rising places. A token is its own signature."""
+    (firsts, lasts), cuts = regions_around(words, places, rules), np.searchsorted(places, words.first)
+    starts, lengths = words.starts[firsts], words.ends[lasts] - words.starts[firsts]
+    starts -= np.repeat(words.text_starts[:-1], np.diff(cuts))
+    columns = tokens[places].view(np.int64), starts.astype(np.int32), lengths.astype(np.int32)
+    return [tuple(column[start:end] for column in columns) for start, end in pairwise(cuts.tolist())]
+
+
+def _offered(words: Words, findings: Sequence[list[dict]], rules: PassageRules) -> np.ndarray:
+    """The places of all tokens in the findings without an excerpt."""
+    spans = [
+        (origin + found["start"], origin + found["end"])
+        for origin, own in zip(words.text_starts[:-1], findings, strict=True)
+        for found in own
+        if found["excerpt"] is None
+    ]
+    lefts, rights = np.searchsorted(words.starts, _covered(spans))
+    return unroll(lefts, rights - lefts - rules.shingle_words + 1)
 
 
 def _unexplained(
-    texts: Sequence[bytes], words: Words, candidates: Sequence[list[dict]], rules: PassageRules
-) -> list[list[tuple]]:
-    """Per text, the signed regions around those shingles of its candidates that their excerpts lack."""
+    texts: Sequence[bytes], words: Words, tokens: np.ndarray, candidates: Sequence[list[dict]], rules: PassageRules
+) -> np.ndarray:
+    """The places of those tokens of the candidates that their excerpts lack."""
     inexact = [
         (origin + found["start"], origin + found["end"], found["excerpt"])
         for text, origin, own in zip(texts, words.text_starts[:-1], candidates, strict=True)
@@ -332,13 +311,9 @@ def _unexplained(
         if text[found["start"] : found["end"]] != found["excerpt"]
     ]
     if not inexact:
-        return [[] for _ in texts]
+        return np.empty(0, np.int64)
     *edges, excerpts = zip(*inexact, strict=True)
-    stretches, others = np.searchsorted(words.starts, edges), Words(excerpts, SPACED_LOWER)
-    signatures, firsts, lasts = unshared_regions(words, *stretches, others, rules)
-    owners, starts = words.text_of(firsts), words.starts[firsts]
-    columns = signatures.view(np.int64), starts - words.text_starts[owners], words.ends[lasts] - starts
-    return lists_by_owner(owners, list(zip(*(column.tolist() for column in columns), strict=True)), len(texts))
+    return unshared_tokens(tokens, *np.searchsorted(words.starts, edges), Words(excerpts, SPACED_LOWER), rules)
 
 
 def _rejudge(texts: Sequence[bytes], *known: Sequence[list | None], rules: PassageRules) -> Iterator[tuple]:
@@ -347,7 +322,7 @@ def _rejudge(texts: Sequence[bytes], *known: Sequence[list | None], rules: Passa
     A leftover that no excerpt holds is new with this text, so no earlier member of any bucket has it.
     """
     for text, verified, candidates, leftovers, regions in zip(texts, *known, strict=True):
-        passages = _passages(text, candidates, rules)[0] if candidates else []
+        passages = _verified(text, candidates or [], rules)
         if not regions:
             yield passages, []
             continue
@@ -412,10 +387,16 @@ def _search_meetings(meetings: Sequence[list[tuple]], rules: PassageRules) -> It
 
 
 def _cut(texts: Sequence[bytes], findings: Sequence[list[dict] | None], rules: PassageRules) -> Iterator[tuple]:
+    """Per text, its ``_REMAINDER``. A finding without a span says that the whole text is a copy of its source."""
     for text, n_words, own in zip(texts, Words(texts, SPACED_LOWER).counts, findings, strict=True):
-        if not own:
+        if not own or n_words < rules.min_words:
             yield n_words, 0, [], [], None
             continue
-        passages, starts, ends = _passages(text, own, rules)
+        if own[0]["start"] is None:
+            whole = len(text) - len(text.lstrip()), len(text.rstrip())
+            passages = [(*whole, own[0]["source_id"], *whole, 1.0)]
+        else:
+            passages = sorted({tuple(finding.values()) for finding in own})
+        starts, ends = _covered(passages)
         kept, spans = without_spans(text, starts, ends, b""), list(zip(starts, ends, strict=True))
         yield n_words, n_words - len(kept.split()), spans, passages, kept.decode(errors="replace")
