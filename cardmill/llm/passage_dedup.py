@@ -36,7 +36,6 @@ from cardmill.llm.texts import (
     identified_texts,
     one_row_per_id,
     text_bytes,
-    total_bytes,
     with_findings,
     with_text_columns,
     without_spans,
@@ -71,6 +70,9 @@ def remove_similar_passages(
     comparisons. A region that could still lose a word is then looked up, by its rarest shingles, among all earlier
     regions with its signature, so no repeat hides behind look-alikes, however many there are.
 
+    Equal texts have equal windows, so only the first of them is signed and matched. Each of the others is one passage
+    with that one as its source.
+
     Adds ``n_words``, ``n_removed`` (words), the maximal ``removed_spans``, the verified ``passages`` with their sources
     and exact similarities, and ``kept_text``. Positions are UTF-8 bytes, ends exclusive. Passages are judged on the
     input, and a repeat within one document stays. The result depends neither on partitioning nor on ``shard_bytes``.
@@ -80,17 +82,29 @@ def remove_similar_passages(
     """
     docs = one_row_per_id(docs)
     texts = identified_texts(docs)
-    n_shards = max(ceil(total_bytes(docs) / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    shared = elect_leaders(texts, partial(_regions, rules=rules), n_shards)
+    copies, n_bytes = _find_copies(texts)
+    n_shards = max(ceil(n_bytes / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    shared = elect_leaders(texts.join(copies, "doc_id", "left_anti"), partial(_regions, rules=rules), n_shards)
     verdicts = _match_leaders(shared, texts, rules)
     second_verdicts = _match_leftovers(verdicts, shared.where(F.col("role") == FOLLOWING), rules, n_shards)
     findings = _match_buckets(second_verdicts.select("doc_id", F.inline("unsettled")), shared, verdicts, rules)
     for judged in (verdicts, second_verdicts):
         findings = findings.unionByName(judged.select("doc_id", F.explode("passages").alias("finding")))
+    whole_texts = copies.select("doc_id", F.struct("source_id").alias("finding"))
+    findings = findings.unionByName(whole_texts, allowMissingColumns=True)
     cut = with_findings(docs, findings, partial(_cut, rules=rules), _REMAINDER)
     return cut.withColumn("kept_text", F.coalesce("kept_text", "text"))
 
 
+def _find_copies(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``doc_id`` whose text an earlier one has, with the first of those as ``source_id``, and all texts' bytes."""
+    digest, n_bytes = F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("n_bytes")
+    digests = finish_phase(texts.select("doc_id", digest, n_bytes))
+    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("n_texts"))
+    copies = join_lookup(digests, groups.where("n_texts > 1"), ["digest"]).where("source_id < doc_id")
+    return finish_phase(copies.select("doc_id", "source_id")), digests.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0]
+
+
 def _regions(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[Regions]:
     """The regions of a task's texts, a chunk and a band at a time."""
     for rows in chunks(batch_rows(batches), lambda row: len(row[1])):

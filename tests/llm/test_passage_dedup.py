@@ -53,6 +53,17 @@ def test_a_passage_may_be_a_single_shingle():
     assert sorted(found) == [(0, 1, 0, 1, 1.0), (0, 1, 4, 5, 1.0)]
 
 
+def test_copies_name_the_first_of_them_and_short_ones_stay(spark):
+    quoted, short = prose("quoted", 60), prose("short", 49)
+    quoting = f"\n {prose('own', 9)} {quoted}\t"
+    texts = {1: quoted, 2: quoting, 3: quoting, 4: quoting, 5: short, 6: short, 7: None, 8: "", 9: None}
+    result = by_id(remove_similar_passages(documents(spark, texts)))
+    assert [result[doc_id]["n_removed"] for doc_id in texts] == [0, 60, 69, 69, 0, 0, 0, 0, 0]
+    assert [result[doc_id]["kept_text"] for doc_id in range(4, 10)] == ["\n \t", short, short, None, "", None]
+    whole = 2, len(quoting.encode()) - 1
+    assert [tuple(passage.values()) for passage in result[4]["passages"]] == [(*whole, 2, *whole, 1.0)]
+
+
 def test_each_passage_has_the_signatures_that_it_would_have_alone():
     rules, words = PassageRules(), words_of(f"{prose(1, 90)} {'la ' * 70}{prose(2, 30)}")
     bands = list(signed_regions(Words([b" ".join(words)], SPACED_LOWER), rules))
