@@ -200,8 +200,12 @@ def _dealt(regions: DataFrame, own: str, other: str) -> DataFrame:
 def _with_excerpts(regions: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each region's text as ``excerpt``."""
     lists = regions.groupBy("doc_id").agg(F.collect_list(F.struct(regions.drop("doc_id").columns)).alias("regions"))
-    cut = F.transform("regions", lambda it: it.withField("excerpt", F.substring("text", it["start"] + 1, it["length"])))
-    return lists.join(texts, "doc_id").select("doc_id", F.inline(cut))
+
+    def cut_from(text: Column) -> Column:
+        return F.transform("regions", lambda it: it.withField("excerpt", text.substr(it["start"] + 1, it["length"])))
+
+    # A column of bytes is copied whenever it is read, and a lambda's argument is not.
+    return lists.join(texts, "doc_id").select("doc_id", F.inline(F.flatten(F.transform(F.array("text"), cut_from))))
 
 
 def _links(elected: DataFrame) -> DataFrame:
