@@ -11,7 +11,7 @@ from itertools import count
 
 import numpy as np
 
-from cardmill.llm.arrays import begins_run, bounds_of, mix, unroll
+from cardmill.llm.arrays import begins_run, bounds_of, mix
 from cardmill.llm.texts import Words
 
 # Multiplying by the golden ratio scatters positions, so the trees stay shallow where all tokens are equal.
@@ -119,21 +119,6 @@ def signed_regions(words: Words, rules: PassageRules) -> Iterator[tuple[np.ndarr
         yield signatures[fresh], firsts, lasts + rules.min_words - 1
 
 
-def unshared_tokens(
-    tokens: np.ndarray, firsts: np.ndarray, ends: np.ndarray, others: Words, rules: PassageRules
-) -> np.ndarray:
-    """The rising places of the tokens in any stretch ``firsts[i] .. ends[i]`` that text ``i`` of ``others`` lacks."""
-
-    def keyed(tokens: np.ndarray, lefts: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        counts = n_words - rules.shingle_words + 1
-        places = unroll(lefts, counts)
-        return places, mix(tokens[places], np.repeat(np.arange(len(counts), dtype=np.uint64), counts))
-
-    places, keys = keyed(tokens, firsts, ends - firsts)
-    other_keys = np.sort(keyed(tokens_of(others, rules), others.first[:-1], others.counts)[1])
-    return np.unique(places[other_keys[np.searchsorted(other_keys, keys) % len(other_keys)] != keys])
-
-
 def regions_around(words: Words, places: np.ndarray, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
     """For the token at each place, the first and last word of all shortest passages that hold it."""
     owners = words.text_of(places)
@@ -175,6 +160,11 @@ def similar_passages(
         list(map(numbers.setdefault, _shingles(words, rules.shingle_words), unused))
         for words in (own_words, other_words)
     )
+    return similar_parts(own, other, rules)
+
+
+def similar_parts(own: list[int], other: list[int], rules: PassageRules) -> Iterator[tuple[int, int, int, int, float]]:
+    """``similar_passages`` for stretches whose shingles are numbered already."""
     pending = [(slice(0, len(own)), slice(0, len(other)))]
     while pending:
         ours, theirs = pending.pop()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cardmill.llm.arrays import bounds_of, list_parts, union_spans, unroll
+from cardmill.llm.arrays import begins_run, bounds_of, list_parts, union_spans, unroll
 from cardmill.llm.blocks import finish_phase
 from cardmill.llm.compact_windows import (
     PassageRules,
@@ -22,9 +22,9 @@ from cardmill.llm.compact_windows import (
     signed_regions,
     similar_passages,
     tokens_of,
-    unshared_tokens,
 )
 from cardmill.llm.elections import FOLLOWING, LEADING, Regions, elect_leaders
+from cardmill.llm.excerpts import compare_excerpts
 from cardmill.llm.prefix_filter import RegionIndex
 from cardmill.llm.texts import (
     SPACED_LOWER,
@@ -118,12 +118,14 @@ def _regions(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator
 
 
 def _named_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[Regions]:
-    """The regions in rows of ``_SIGNED`` lists, each row with its ``doc_id`` and whether it ``asks``."""
+    """The ``leftovers`` of verdicts, which ask for a leader, and what they have ``offered``, which does not."""
     for batch in batches:
-        for chunk in batch_chunks(batch, limit=_REGIONS_PER_CHUNK):
-            (signatures, counts), (starts, _), (lengths, _) = map(list_parts, chunk.columns[:3])
-            doc_ids, asks = (np.repeat(column.to_numpy(zero_copy_only=False), counts) for column in chunk.columns[3:])
-            yield Regions(signatures, doc_ids, starts, lengths, asks)
+        for column, asks in (("leftovers", True), ("offered", False)):
+            lists = pa.RecordBatch.from_struct_array(batch[column]).append_column("doc_id", batch["doc_id"])
+            for chunk in batch_chunks(lists, limit=_REGIONS_PER_CHUNK):
+                (signatures, counts), (starts, _), (lengths, _) = map(list_parts, chunk.columns[:3])
+                doc_ids = np.repeat(chunk["doc_id"].to_numpy(), counts)
+                yield Regions(signatures, doc_ids, starts, lengths, np.full(len(starts), asks))
 
 
 def _match_leaders(shared: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -147,8 +149,7 @@ def _match_leftovers(verdicts: DataFrame, followers: DataFrame, rules: PassageRu
         start, end = F.col("start"), F.col("start") + F.col("length")
         return F.exists(spans, lambda span: (span["start"] <= start) & (end <= span["end"]))
 
-    holders = verdicts.select("leftovers.*", "doc_id", F.lit(True).alias("asks"))
-    holders = holders.union(verdicts.select("offered.*", "doc_id", F.lit(False)))
+    holders = verdicts.select("doc_id", "leftovers", "offered")
     links = _links(elect_leaders(holders, _named_shingles, n_shards)).where(F.col("source_id") < F.col("doc_id"))
     repeats = _candidates(finish_phase(_chain(links)), verdicts.select("doc_id", "text"))
 
@@ -157,7 +158,7 @@ def _match_leftovers(verdicts: DataFrame, followers: DataFrame, rules: PassageRu
     regions = uncut.groupBy("doc_id").agg(F.collect_list(F.struct("signature", "start", "length")).alias("regions"))
     candidates = repeats.groupBy("doc_id").agg(F.collect_list("finding").alias("candidates"))
     asking = verdicts.join(regions.join(candidates, "doc_id", "outer"), "doc_id")
-    known = map(F.col, ["passages", "candidates", "leftovers.signature", "regions"])
+    known = map(F.col, ["candidates", "passages", "leftovers.signature", "regions"])
     judged = with_text_columns(asking, partial(_rejudge, rules=rules), _SECOND_VERDICTS, *known)
     return finish_phase(judged.select("doc_id", "passages", "unsettled"))
 
@@ -213,7 +214,7 @@ def _links(elected: DataFrame) -> DataFrame:
     followers, leaders = (elected.where(F.col("role") == role) for role in (FOLLOWING, LEADING))
     region = "signature", "doc_id", "start", (F.col("start") + F.col("length")).alias("end")
     sources = leaders.select(*region).toDF("signature", "source_id", "source_start", "source_end")
-    return join_lookup(followers.select(*region), sources.hint("shuffle_hash"), ["signature"])
+    return followers.select(*region).join(sources.hint("shuffle_hash"), "signature")
 
 
 def _candidates(stretches: DataFrame, texts: DataFrame) -> DataFrame:
@@ -239,26 +240,6 @@ def _chain(links: DataFrame) -> DataFrame:
     )
 
 
-def _verify(text: bytes, candidate: dict, rules: PassageRules) -> Iterator[tuple]:
-    own, other = text[candidate["start"] : candidate["end"]], candidate["excerpt"]
-    source_id, source_start = candidate["source_id"], candidate["source_start"]
-    if own == other:
-        yield candidate["start"], candidate["end"], source_id, source_start, source_start + len(other), 1.0
-    elif found := list(similar_passages(own.lower().split(), other.lower().split(), rules)):
-        words = Words([own, other], SPACED_LOWER)
-        origins = np.repeat([candidate["start"], source_start] - words.text_starts[:2], words.counts)
-        (starts, source_starts), (ends, source_ends) = (
-            np.split(edges + origins, words.first[1:2]) for edges in (words.starts, words.ends)
-        )
-        for first, last, source_first, source_last, similarity in found:
-            source_span = source_starts[source_first], source_ends[source_last]
-            yield starts[first], ends[last], source_id, *source_span, similarity
-
-
-def _verified(text: bytes, candidates: Sequence[dict], rules: PassageRules) -> list[tuple]:
-    return sorted({passage for candidate in candidates for passage in _verify(text, candidate, rules)})
-
-
 def _covered(spans: Sequence[tuple]) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the maximal spans that tuples cover, each of which begins with its own start and end."""
     return union_spans(*np.array([span[:2] for span in spans], np.int64).reshape(-1, 2).T)
@@ -267,22 +248,21 @@ def _covered(spans: Sequence[tuple]) -> tuple[np.ndarray, np.ndarray]:
 def _judge(texts: Sequence[bytes], findings: Sequence[list[dict]], rules: PassageRules) -> Iterator[tuple]:
     """Per text: its verified passages, the spans of its candidates, the regions to match once more, and its offers.
 
-    To match are the shortest passages of its candidates that no verified one touches, and what ``_unexplained`` gives.
+    To match are the shortest passages of its candidates that no verified one touches, and what an excerpt lacks.
     Findings without an excerpt only offer their shingles as sources. So every shingle of a region that shares a
     signature is named by the earliest document that has it in such a region.
     """
     words = Words(texts, SPACED_LOWER)
     tokens = tokens_of(words, rules)
     candidates = [[found for found in own if found["excerpt"] is not None] for own in findings]
-    unexplained, offered = (
-        _signed_by_tokens(words, tokens, places, rules)
-        for places in (_unexplained(texts, words, tokens, candidates, rules), _offered(words, findings, rules))
-    )
-    for text_no, (text, own) in enumerate(zip(texts, candidates, strict=True)):
+    verified, (text_nos, lacking) = compare_excerpts(texts, candidates, rules)
+    lacking = np.sort(np.searchsorted(words.starts, words.text_starts[text_nos] + lacking))
+    unexplained = _signed_by_tokens(words, tokens, lacking[begins_run(lacking)], rules)
+    offered = _signed_by_tokens(words, tokens, _offered(words, findings, rules), rules)
+    for text_no, (passages, own) in enumerate(zip(verified, candidates, strict=True)):
         if not own:
             yield [], [], unexplained[text_no], offered[text_no]
             continue
-        passages = _verified(text, own, rules)
         cut_starts, cut_ends = _covered(passages)
         firsts = np.arange(words.first[text_no], words.first[text_no + 1] - rules.min_words + 1)
         origin = words.text_starts[text_no]
@@ -318,29 +298,13 @@ def _offered(words: Words, findings: Sequence[list[dict]], rules: PassageRules)
     return unroll(lefts, rights - lefts - rules.shingle_words + 1)
 
 
-def _unexplained(
-    texts: Sequence[bytes], words: Words, tokens: np.ndarray, candidates: Sequence[list[dict]], rules: PassageRules
-) -> np.ndarray:
-    """The places of those tokens of the candidates that their excerpts lack."""
-    inexact = [
-        (origin + found["start"], origin + found["end"], found["excerpt"])
-        for text, origin, own in zip(texts, words.text_starts[:-1], candidates, strict=True)
-        for found in own
-        if text[found["start"] : found["end"]] != found["excerpt"]
-    ]
-    if not inexact:
-        return np.empty(0, np.int64)
-    *edges, excerpts = zip(*inexact, strict=True)
-    return unshared_tokens(tokens, *np.searchsorted(words.starts, edges), Words(excerpts, SPACED_LOWER), rules)
-
-
 def _rejudge(texts: Sequence[bytes], *known: Sequence[list | None], rules: PassageRules) -> Iterator[tuple]:
     """Per text: the passages among its second candidates, and the regions in which a source could still cut more.
 
     A leftover that no excerpt holds is new with this text, so no earlier member of any bucket has it.
     """
-    for text, verified, candidates, leftovers, regions in zip(texts, *known, strict=True):
-        passages = _verified(text, candidates or [], rules)
+    newly_verified, _ = compare_excerpts(texts, known[0], rules)
+    for text, passages, candidates, verified, leftovers, regions in zip(texts, newly_verified, *known, strict=True):
         if not regions:
             yield passages, []
             continue
