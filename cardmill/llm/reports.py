@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.llm import warc
-from cardmill.llm.credentials import STANDALONE_KINDS, scan_credentials
+from cardmill.llm.credentials import KINDS, STANDALONE_KINDS, scan_credentials
 from cardmill.llm.decontamination import find_contamination
 from cardmill.llm.passage_dedup import remove_similar_passages
 from cardmill.llm.periodic_runs import collapse_runs
@@ -25,15 +25,22 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: counts and a digest of the secrets that stand alone, and all spans, with linked parts."""
+    """Per document: counts and a digest of the secrets that stand alone, and all spans, with linked parts.
+
+    A secret that stands alone spans its whole match, so an assignment includes its name. A linked part spans its value.
+    """
     standalone = F.filter("secrets", lambda secret: ~secret["linked"])
 
     def count(kind: str) -> Column:
         return _length(F.filter("secrets", lambda secret: secret["kind"] == kind))
 
+    def span(secret: Column, place: Column) -> Column:
+        start = F.when(secret["linked"], secret["start"]).otherwise(secret["match_start"])
+        written = F.concat_ws(":", secret["kind"], start, secret["end"])
+        return F.struct(start, F.array_position(F.lit(list(KINDS)), secret["kind"]), place, written.alias("written"))
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span))["written"], ",")
 
     return scan_credentials(_documents(spark, data_dir)).select(
         "doc_id",

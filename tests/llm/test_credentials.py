@@ -86,7 +86,7 @@ def test_standalone_spans_equal_plain_matching(spark, tmp_path):
     report = by_id(credential_report(spark, write_folder(tmp_path, documents=enumerate(texts))))
     for doc_id, text in enumerate(texts):
         spans = sorted(
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, (pattern, group, least)) in enumerate(PLAIN_RULES.items())
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -98,6 +98,14 @@ def test_standalone_spans_equal_plain_matching(spark, tmp_path):
     assert all(sum(row[f"n_{kind}"] for row in report.values()) > 10 for kind in PLAIN_RULES)
 
 
+def test_an_assignment_is_reported_from_its_name_on_and_ordered_by_that(spark, tmp_path):
+    texts = [f"😀 token = '{'0a' * 8}'", "user=secret:notAREALtoken", "user=my_token=notAREALtoken"]
+    report = by_id(credential_report(spark, write_folder(tmp_path, documents=enumerate(texts))))
+    expected = ["assign:2:27,hex:11:27", "assign:5:25,user:5:11", "user:5:13,assign:8:27"]
+    assert [report[doc_id]["spans"] for doc_id in range(3)] == expected
+    assert report[0]["base_sha256"] == hashlib.sha256(expected[0].encode()).hexdigest()
+
+
 def test_redaction_replaces_overlapping_spans_once_and_leaves_the_rest(spark):
     texts = {1: f"😀 token = \"{'ab' * 10}\" end", 2: "password: swordfish", 3: None, 4: ""}
     redacted = {no: row["text"] for no, row in by_id(redact_credentials(documents(spark, texts))).items()}
