@@ -2,6 +2,7 @@
 
 Spark prunes neither rows nor columns through a Python stage, so callers filter and select first and name
 only the readings they need. The markup goes no further than this stage and is never part of a later shuffle.
+As Python objects, readings weigh many times their markup, so they leave the task a small slice of pages at a time.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
+from cardmill.batches import in_small_batches, slices
 from cardmill.operators.markup import ANY_ELEMENT, WHOLE_PAGE, Page, Selector, TagCache, parse_selector
 from cardmill.workspace import spread
 
@@ -147,7 +149,7 @@ def parse_pages(
         return {name: readings[name].take(page, WHOLE_PAGE) for name in readings if with_cards or name != "cards"}
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "html"):
             cache, rows = TagCache(), []
             wanted = batch[cards_if].to_pylist() if cards_if else [True] * len(batch)
             for html, with_cards in zip(batch["html"], wanted, strict=True):
@@ -162,7 +164,7 @@ def parse_pages(
             yield pa.RecordBatch.from_arrays(columns, names=[*kept.schema.names, *added.names])
 
     schema = StructType([*pages.drop("html").schema.fields, *from_arrow_type(added).fields])
-    return spread(pages).mapInArrow(parse, schema)
+    return in_small_batches(spread(pages)).mapInArrow(parse, schema)
 
 
 def explode_cards(parsed: DataFrame, *page_columns: str) -> DataFrame:
