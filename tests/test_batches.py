@@ -10,6 +10,7 @@ from cardmill.plans.catalog import JOBS
 PAGE_BYTES = 2**14
 PAGE_JOBS = [
     "repair_selectors",
+    "save_search",
 ]
 
 
