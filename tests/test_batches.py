@@ -11,6 +11,7 @@ PAGE_BYTES = 2**14
 PAGE_JOBS = [
     "repair_selectors",
     "save_search",
+    "scrape_to_sheet",
 ]
 
 
