@@ -13,6 +13,7 @@ PAGE_JOBS = [
     "save_search",
     "scrape_to_sheet",
     "scrape_to_clean_table",
+    "explode_listings",
 ]
 
 
