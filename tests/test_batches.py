@@ -14,6 +14,7 @@ PAGE_JOBS = [
     "scrape_to_sheet",
     "scrape_to_clean_table",
     "explode_listings",
+    "learned_entity_fallback",
 ]
 
 
