@@ -1,13 +1,20 @@
 """Finding a cheaper offer with nearly the same title, without comparing all pairs."""
 
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import batched, chain, compress, groupby
 from math import ceil, log
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cardmill.batches import in_small_batches
 from cardmill.functions.money import cents
 from cardmill.functions.text import words
 from cardmill.operators.grouping import join_lookup
@@ -20,7 +27,11 @@ MISS_RATE = 0.02
 CROWD = 200
 # Longer bands cost more hashing and put fewer strangers into one bucket. Billions of offers are better off with 8.
 BAND_LENGTH = 5
+# A bucket with more kinds than this is not searched by one task, but spread over many by joins.
+TASK_KINDS = 2**15
 
+_MATCHES = "kind bigint, rival_kind bigint, round_no bigint, similarity double"
+_MATCHES_PER_BATCH = 4096
 _RIVALS_PER_BLOCK = 32
 _ROUND_GROWTH = 8
 _SKETCH = ("kind", "cents", "draw", "size", "bits")
@@ -30,7 +41,11 @@ _SLACK = 1e-9
 
 
 def cheaper_alternatives(
-    offers: DataFrame, threshold: float = 0.7, crowd: int = CROWD, band_length: int = BAND_LENGTH
+    offers: DataFrame,
+    threshold: float = 0.7,
+    crowd: int = CROWD,
+    band_length: int = BAND_LENGTH,
+    task_kinds: int = TASK_KINDS,
 ) -> DataFrame:
     """Give each offer an ``other_item`` in the same ``condition``, at a lower ``price`` and with a similar ``name``.
 
@@ -42,6 +57,9 @@ def cheaper_alternatives(
     3. A kind that is still open meets the strictly cheaper kinds of its small buckets, and in crowded buckets those
        that share one of its rarest words. It meets them in growing rounds from the cheapest up, and leaves as soon as
        one will do. No candidate is ever cut off.
+
+    For step 3 a bucket's kinds travel once, to the task that lines them up and compares them, so neither their words
+    nor their pairs are shuffled. Buckets of over ``task_kinds`` go through the same rounds by joins.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, got {threshold}")
@@ -53,9 +71,15 @@ def cheaper_alternatives(
 
     members = materialize(_with_leaders(kinds.select(F.explode("buckets").alias("bucket"), *_SKETCH)))
     by_leader = scratch_table(_verify(members, kinds, threshold))
-    by_followers = _settle_in_rounds(_queues(members, by_leader, kinds, threshold, crowd), kinds, threshold)
+    matches = _settle_in_tasks(members.where(F.col("n_kinds") <= task_kinds), by_leader, kinds, threshold, crowd)
+    if not (outsized := members.where(F.col("n_kinds") > task_kinds)).isEmpty():
+        queues = _queues(outsized, by_leader, kinds, threshold, crowd)
+        for round_no, of_round in enumerate(_settle_in_rounds(queues, kinds, threshold)):
+            matches = matches.unionByName(of_round.withColumn("round_no", F.lit(round_no)))
+    best_of_first_round = F.max(F.struct(-F.col("round_no"), "found"))["found"]
+    by_followers = matches.groupBy("kind").agg(best_of_first_round.alias("found"))
 
-    answers = kinds.join(reduce(DataFrame.unionByName, by_followers, by_leader), "kind", "left")
+    answers = kinds.join(by_leader.unionByName(by_followers), "kind", "left")
     of_own_kind = F.struct(F.lit(1.0).alias("similarity"), "cheapest.other_price", "cheapest.other_item")
     found = F.when(F.col("price") > F.col("cheapest.other_price"), of_own_kind).otherwise(F.col("found"))
     answered = join_lookup(worded, answers, ["condition", "wording"], "left").withColumn("found", found)
@@ -100,6 +124,75 @@ def _with_leaders(postings: DataFrame) -> DataFrame:
     return join_lookup(postings, leaders.where(F.col("n_kinds") > 1), ["bucket"])
 
 
+def _settle_in_tasks(
+    members: DataFrame, settled: DataFrame, kinds: DataFrame, threshold: float, crowd: int
+) -> DataFrame:
+    """What each kind that is not settled has ``found`` among the followers of each bucket, and in which round."""
+    names = StructType.fromDDL(_MATCHES).names
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(
+            zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns), strict=True)
+            for batch in batches
+        )
+        matches = (_search_bucket(list(bucket), threshold, crowd) for _, bucket in groupby(rows, itemgetter(0)))
+        for some in batched(chain.from_iterable(matches), _MATCHES_PER_BATCH):
+            yield pa.record_batch(list(map(pa.array, zip(*some, strict=True))), names)
+
+    can_meet = (F.col("kind") != F.col("rival_kind")) & (F.col("n_kinds") > 2) & F.col("cents").isNotNull()
+    described = kinds.join(settled, "kind", "left").withColumn("is_open", F.col("found").isNull())
+    matches = (
+        in_small_batches(members.where(can_meet).select("bucket", "kind").join(described, "kind"))
+        .repartition("bucket")
+        .sortWithinPartitions("bucket", "cents", "draw")
+        .select("bucket", "kind", "is_open", "cents", "size", "bits", "wording", "cheapest.other_item")
+        .mapInArrow(search, _MATCHES)
+    )
+    rivals = kinds.select(F.col("kind").alias("rival_kind"), "cheapest.*")
+    found = F.struct("similarity", "other_price", "other_item").alias("found")
+    return join_lookup(matches.distinct(), rivals, ["rival_kind"]).select("kind", "round_no", found)
+
+
+def _search_bucket(followers: list[tuple], threshold: float, crowd: int) -> Iterator[tuple]:
+    """For one bucket's followers, cheapest first: each open one's best rival of the first round in which it has any."""
+    _, kinds, is_open, prices, sizes, bits, wordings, items = zip(*followers, strict=True)
+    if not any(is_open[1:]):
+        return
+    worded, bits = [wording.split(" ") for wording in wordings], [signed % 2**64 for signed in bits]
+    is_crowded = len(followers) + 1 > crowd
+    queues = _queues_by_rare_words(worded, threshold) if is_crowded else [[range(len(followers))]] * len(followers)
+    unshared = [size * (1 - threshold) / (1 + threshold) + _SLACK for size in sizes]
+    for own in compress(range(len(followers)), is_open):
+        n_cheaper, own_bits, own_unshared = bisect_left(prices, prices[own]), bits[own], unshared[own]
+        ahead = [(queue, bisect_left(queue, n_cheaper)) for queue in queues[own]]
+        round_no, first, end = 0, 0, _RIVALS_PER_BLOCK
+        while blocks := [queue[first : min(end, n_ahead)] for queue, n_ahead in ahead if n_ahead > first]:
+            near = {no for no in chain(*blocks) if (bits[no] ^ own_bits).bit_count() <= unshared[no] + own_unshared}
+            shared = ((no, len(set(worded[own]).intersection(worded[no]))) for no in near)
+            scored = ((n / (sizes[own] + sizes[no] - n), prices[no], items[no], kinds[no]) for no, n in shared)
+            if near and (best := max(scored))[0] >= threshold:
+                yield kinds[own], best[-1], round_no, best[0]
+                break
+            round_no, first, end = round_no + 1, end, end * _ROUND_GROWTH
+
+
+def _queues_by_rare_words(worded: Sequence[list[str]], threshold: float) -> list[list[list[int]]]:
+    """For each title of one bucket, the queues of titles that it must meet by the prefixes of ``_rarest_words``."""
+    counts = Counter(chain.from_iterable(worded))
+    ranks = {word: rank for rank, word in enumerate(sorted(sorted(counts), key=counts.get))}
+    n_unique = sum(count == 1 for count in counts.values())
+    in_prefix, in_core, queues = defaultdict(list), defaultdict(list), [[] for _ in worded]
+    for no, own in enumerate(worded):
+        spare = len(own) * (1 - threshold) + _SLACK
+        for n_rarer, word in enumerate(sorted(map(ranks.get, own))[: int(spare) + 1]):
+            if word >= n_unique:
+                in_prefix[word].append(no)
+                if is_core := n_rarer <= spare / (1 + threshold):
+                    in_core[word].append(no)
+                queues[no].append(in_prefix[word] if is_core else in_core[word])
+    return queues
+
+
 def _queues(members: DataFrame, settled: DataFrame, kinds: DataFrame, threshold: float, crowd: int) -> DataFrame:
     """Followers that could be similar meet in a ``queue``, as rivals and, unless they are settled, as askers."""
 

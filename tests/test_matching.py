@@ -1,6 +1,7 @@
 from collections import Counter
 from datetime import datetime
 from itertools import combinations
+from random import Random
 from statistics import median
 
 import pytest
@@ -97,6 +98,31 @@ def test_near_copies_behind_a_useless_leader_cost_candidates_in_proportion(spark
     assert n_candidates[1000] < 2.3 * n_candidates[500]
 
 
+def look_alikes(spark):
+    """Offers that share most of their words, so that buckets are crowded and many rivals just fall short."""
+    rng, shared, further = Random(0), "a b c d e f g h", [f"word{no}" for no in range(30)]
+    titles = (" ".join([shared, *rng.sample(further, rng.randint(3, 5))]) for _ in range(600))
+    offers = [(str(no), rng.randint(1, 300), "New", title) for no, title in enumerate(titles)]
+    rows = spark.createDataFrame(offers, "item_no string, price int, condition string, name string")
+    return rows.withColumn("price", F.col("price").cast("decimal(18,2)"))
+
+
+def test_buckets_give_the_same_alternatives_in_one_task_as_spread_over_many(spark):
+    in_tasks, mixed, joined = (
+        cheaper_alternatives(look_alikes(spark), crowd=60, task_kinds=limit).collect() for limit in (600, 70, 0)
+    )
+    assert sum(row.other_item is not None for row in joined) > 300
+    assert_same_rows(in_tasks, joined)
+    assert_same_rows(mixed, joined)
+
+
+def test_crowded_buckets_store_no_row_per_word_or_bucket(spark, monkeypatch):
+    stored, store = [], similarity.scratch_table
+    monkeypatch.setattr(similarity, "scratch_table", lambda rows: stored.append(store(rows)) or stored[-1])
+    assert cheaper_alternatives(look_alikes(spark), crowd=20).dropna().count() > 300
+    assert max(table.count() for table in stored) == 600
+
+
 def test_models_are_found_whatever_surrounds_them(spark):
     titles = {
         "Varnix Delleaf R445 Laptop i5 with charger": ("varnix delleaf r445", False),
