@@ -69,6 +69,24 @@ def test_the_rarest_rule_of_a_very_large_model_still_decides(spark, tmp_path, li
     assert_same_rows(decided.select("answers"), [(["rare", "usual", None],), ([],)])
 
 
+def test_a_case_meets_the_rules_once_however_many_rows_have_it(spark, tmp_path, like_a_cluster, monkeypatch):
+    join, n_looked_up = rules.join_lookup, []
+
+    def counted_join(rows, lookup, key, *how):
+        if key == ["context"]:
+            n_looked_up.append(rows.count())
+        return join(rows, lookup, key, *how)
+
+    monkeypatch.setattr(rules, "join_lookup", counted_join)
+    evidence = spark.range(3).selectExpr("id AS context", "string(id) AS answer", "1D AS trust")
+    rules.learn_rules(evidence, f"{tmp_path}/model")
+    cases = [([[0, 1], [2, 9], [], None, [0, 1]],)] * 200 + [(None,)]
+    rows = spark.createDataFrame(cases, "contexts array<array<bigint>>")
+    decided = rules.apply_rules(rows, lambda given: given, f"{tmp_path}/model")
+    assert_same_rows(decided.select("answers"), [(["1", "2", None, None, "1"],)] * 200 + [([],)])
+    assert n_looked_up == [4]
+
+
 def test_clean_names(spark, sample_dir):
     rows = models.learn_clean_names(spark, sample_dir).collect()
     assert sorted(row.title for row in rows) == all_titles(sample_dir)
