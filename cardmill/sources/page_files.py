@@ -7,6 +7,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmill.batches import in_small_batches
 from cardmill.sources.encodings import DEFAULT_ENCODING, decode_pages
 from cardmill.sources.folders import arrow_uri, make_folder
 from cardmill.workspace import estimated_bytes, spread
@@ -35,7 +36,7 @@ def write_page_files(pages: DataFrame, folder: str, ids_per_folder: int = 100_00
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     files = spread(pages.where(F.octet_length("html") > 0).select(subfolder.alias("subfolder"), "page_id", "html"))
-    return files.mapInArrow(write, "n_files bigint").agg(F.zeroifnull(F.sum("n_files"))).first()[0]
+    return in_small_batches(files).mapInArrow(write, "n_files bigint").agg(F.zeroifnull(F.sum("n_files"))).first()[0]
 
 
 def read_page_files(spark: SparkSession, folder: str, names: str = "*.html", as_utf8: bool = False) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from cardmill.batches import BATCH_BYTES, BATCH_SETTING, SLICE_BYTES, slices
 from cardmill.operators.parsing import first_visible_text, parse_pages
 from cardmill.plans.catalog import JOBS
+from cardmill.sources.encodings import decode_pages
+from cardmill.sources.page_files import write_page_files
 PAGE_BYTES = 2**14
 PAGE_JOBS = [
     "repair_selectors",
@@ -45,6 +47,17 @@ def test_pages_reach_the_parser_in_small_batches(pages):
     assert largest_batch(pages) < BATCH_BYTES + 2 * PAGE_BYTES
 
 
+def test_files_are_decoded_in_small_batches(pages):
+    decoded = decode_pages(pages.select("page_id", F.col("html").cast("binary").alias("content")))
+    assert decoded.select(pages.columns).collect() == pages.collect()
+    assert largest_batch(pages) < BATCH_BYTES + 2 * PAGE_BYTES
+
+
+def test_files_are_written_in_small_batches(pages, tmp_path):
+    assert write_page_files(pages, str(tmp_path)) == 1000
+    assert largest_batch(pages) < BATCH_BYTES + 2 * PAGE_BYTES
+
+
 def test_a_session_keeps_its_own_limit_and_other_columns_stay_with_their_page(pages):
     pages.sparkSession.conf.set(BATCH_SETTING, "32m")
     path = F.when(F.col("page_id") % 3 > 0, F.array(F.lit("root"), F.col("page_id").cast("string")))
