@@ -20,6 +20,7 @@ PAGE_JOBS = [
     "default_search_cheapest",
     "scrape_with_fallback",
     "follow_pagination",
+    "card_class_census",
 ]
 
 
