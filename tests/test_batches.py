@@ -21,6 +21,7 @@ PAGE_JOBS = [
     "scrape_with_fallback",
     "follow_pagination",
     "card_class_census",
+    "listing_records",
 ]
 
 
