@@ -59,7 +59,9 @@ def matching_sums(queries: DataFrame, offers: DataFrame, amount: str, by: Sequen
         .agg(F.min_by("term", F.struct(F.zeroifnull("n_profiles"), "term")).alias("anchor"))
     )
     fits = (F.col("anchor") == F.col("term")) & (F.size(F.array_except("wanted", "held")) == 0)
-    return anchored.join(postings, fits).select(*queries.columns, *by, "n_items", "cheapest")
+    # Queries take so few bytes that Spark would merge them into one task, though each may meet most of the profiles.
+    dealt = anchored.repartition(queries.sparkSession.sparkContext.defaultParallelism)
+    return dealt.join(postings, fits).select(*queries.columns, *by, "n_items", "cheapest")
 
 
 def summed_up() -> list[Column]:

@@ -29,6 +29,7 @@ _ROOT_START = r"<(?i:html)(?=[\s/>])"
 _ROOT_TAG = rf"\A(?:[^<]++|(?!{_ROOT_START})(?:{MARKUP}|<))*+({_ROOT_START}{TAG_REST}>)"
 _UNKNOWN_LAST = 2**63 - 1
 _SEARCHES_PER_BLOCK = 256
+_FEWEST_LABELS_FIRST = ("screen_size", "condition", "ram", "cpu")
 
 
 def primary_language(tag: Column) -> Column:
@@ -154,20 +155,28 @@ def count_matches(searches: DataFrame, offers: DataFrame) -> DataFrame:
     An offer has its facets, ``item_no``, ``total``, and the searches' terms that its title contains as ``held``. The
     ``cheapest_item`` is the least of those with the ``min_total``; both are null if no match has a total.
 
-    Equal searches are answered once. Each set of terms sums its offers per combination of facet labels, and its
-    searches meet those sums in blocks, so the most popular keywords spread over many tasks.
+    Equal searches are answered once. Each set of terms sums its offers per combination of facet labels. Searches and
+    combinations both grow with the data, so they are never paired: the sums lose one facet at a time, once for all
+    searches that agree so far. For the last facet searches meet them in blocks, which spreads the most popular ones.
     """
-    lists = ["terms", *(f"wanted_{facet}" for facet in options.FACETS)]
-    in_order = (F.sort_array(F.array_distinct(name)).alias(name) for name in lists)
+    lists = {"wanted": "terms"} | {f"wanted_{facet}": f"wanted_{facet}" for facet in _FEWEST_LABELS_FIRST}
+    in_order = (F.sort_array(F.array_distinct(given)).alias(name) for name, given in lists.items())
     keyed = searches.withColumn("search", F.struct(*in_order))
-    distinct = materialize(keyed.select("search", F.col("search.terms").alias("wanted")).distinct())
-    keywords = distinct.groupBy("wanted").agg(F.ceil(F.count("*") / _SEARCHES_PER_BLOCK).alias("n_blocks"))
-    sums = matching_sums(keywords, offers, "total", options.FACETS).groupBy(*keywords.columns, *options.FACETS)
-    sums = sums.agg(*summed_up()).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-
-    blocks = join_lookup(distinct, keywords, ["wanted"]).withColumn("block", F.pmod(F.xxhash64("search"), "n_blocks"))
-    passes = passes_facets({facet: F.col(f"search.wanted_{facet}") for facet in options.FACETS})
-    answers = blocks.join(sums, ["wanted", "block"]).where(passes).groupBy("search").agg(*summed_up())
+    distinct = materialize(keyed.select("search.*").distinct())
+    key, (facet, *others) = ["wanted"], _FEWEST_LABELS_FIRST
+    sums = matching_sums(distinct.select(key).distinct(), offers, "total", options.FACETS)
+    sums = sums.groupBy(*key, *options.FACETS).agg(*summed_up())
+    while others:
+        ticked = f"wanted_{facet}"
+        choices = distinct.groupBy(*key, ticked).agg(F.ceil(F.count("*") / _SEARCHES_PER_BLOCK).alias("n_blocks"))
+        passed = join_lookup(sums.drop("n_blocks"), choices, key).where(passes_facet(F.col(facet), F.col(ticked)))
+        sums = passed.groupBy(*choices.columns, *others).agg(*summed_up())
+        key, (facet, *others) = [*key, ticked], others
+
+    sums = sums.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).drop("n_blocks")
+    blocks = join_lookup(distinct, choices, key).withColumn("block", F.pmod(F.xxhash64(*lists), "n_blocks"))
+    passed = blocks.join(sums, [*key, "block"]).where(passes_facet(F.col(facet), F.col(f"wanted_{facet}")))
+    answers = passed.groupBy(F.struct(*lists).alias("search")).agg(*summed_up())
     return join_lookup(keyed, answers, ["search"], "left").select(
         *searches.columns,
         F.zeroifnull("n_items").alias("n_items"),
