@@ -166,7 +166,7 @@ class OfferIndex:
 
     def _add_grams(self, flips: DataFrame, before: int, batch_no: int) -> None:
         """Post the pieces that no offer had. Those that no offer has any more stay posted, and lead to no bitmap."""
-        pieces = flips.where(F.col("field") == _TITLE).select("field", "label_id", "label").distinct()
+        pieces = materialize(flips.where(F.col("field") == _TITLE).select("field", "label_id", "label").distinct())
         unseen = pieces.join(self._bitmaps.read(pieces, before).select("label").distinct(), "label", "left_anti")
         grams = F.concat(*(substrings(F.col("label"), F.lit(length + 1)) for length in range(_GRAM)))
         self._grams.replace(unseen.withColumn("gram", F.explode(F.array_distinct(grams))), batch_no)
@@ -193,11 +193,17 @@ def _label(field: str, label: Column) -> Column:
 
 
 def _label_bits(offers: DataFrame) -> DataFrame:
-    """A bitmap with a single bit for every offer and label that it has."""
+    """Bitmaps that flip an offer's bit under every label that it has, partitioned by block.
+
+    Offers travel to their block before they are split into labels, so the labels are never shuffled. An offer that
+    comes twice with the same title and facets cancels out there, and is not split at all.
+    """
     pieces = F.transform(terms(F.col(_TITLE)), lambda piece: _label(_TITLE, piece))
     labels = F.concat(pieces, F.array(*(_label(facet, F.col(facet)) for facet in FACETS)))
     place = f"slot div {_BLOCK} AS block", f"shiftleft(1L, int(slot % {_BLOCK})) AS bits"
-    return offers.select(F.inline(labels), *map(F.expr, place)).where(F.col("label").isNotNull())
+    placed = offers.select(_TITLE, *FACETS, *map(F.expr, place)).repartition("block")
+    alike = placed.groupBy("block", _TITLE, *FACETS).agg(F.bit_xor("bits").alias("bits")).where("bits != 0")
+    return alike.select(F.inline(labels), "block", "bits").where(F.col("label").isNotNull())
 
 
 def _flipped(bitmaps: DataFrame) -> DataFrame:

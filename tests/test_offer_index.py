@@ -19,7 +19,7 @@ from cardmill.sources.stores import FileLayout
 from cardmill.sources.tables import read_table
 from cardmill.streaming.indexes import IndexedOffers
 from tests import brute_force
-from tests.support import assert_same_rows, card_row, frame, run_sql, table_rows
+from tests.support import assert_same_rows, card_row, frame, plan_of, run_sql, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -137,6 +137,16 @@ def test_a_rare_term_opens_few_files_and_a_new_price_rewrites_no_postings(spark,
     assert set(tmp_path.glob("[bg]*/data/*/rows")) == postings and index.search("zqxj").first().price == 5
 
 
+def test_unchanged_offers_are_not_split_into_labels_and_no_label_is_shuffled(spark):
+    offers = [(0, "red fox"), (0, "red fox"), (65, "red hen"), (65, "grey hen")]
+    facets = dict.fromkeys(DEFAULTS.facets, F.lit(None).cast("string"))
+    bits = offer_index._label_bits(spark.createDataFrame(offers, "slot bigint, name string").withColumns(facets))
+    assert {row.block for row in bits.collect()} == {1}
+    flips = offer_index._flipped(bits).where("bits != 0")
+    assert plan_of(flips).count("Exchange") == plan_of(flips).count("Exchange hashpartitioning(block") == 1
+    assert_same_rows(flips.select("label", "block", "bits"), [("red", 1, 2), ("grey", 1, 2)])
+
+
 def test_an_unknown_facet_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="colour"):
         OfferIndex(spark, str(tmp_path)).search("", {"colour": ["red"]})
