@@ -13,12 +13,13 @@ from cardmill.functions.entities import ENTITY_PATTERNS, FIELD_LABELS, first_mar
 from cardmill.functions.text import MISSING, all_matches, digit_shape, squeeze, strip
 from cardmill.learning.tagger import Tagger
 from cardmill.operators.parsing import (
-    ELEMENT_DETAILS,
     displayed_text,
     explode_cards,
     inner_elements,
     match_count,
+    on_its_own,
     parse_pages,
+    unless_all_match,
 )
 from cardmill.operators.records import SELECTORS
 
@@ -74,15 +75,16 @@ def find_entities(cards: DataFrame, path: str, labels: Sequence[str] = LABELS) -
 def recover_fields(fetches: DataFrame, path: str) -> DataFrame:
     """One row per card and ``field`` whose selector finds nothing, with the model's ``entity`` and its ``markup``."""
     readings = {field: match_count(SELECTORS[field]) for field in FIELD_LABELS}
-    readings |= {"text": displayed_text(), "html": ELEMENT_DETAILS["source"]}
+    # Cards are taken apart in the same pass, as a second parse stage would give every core a second Python worker.
+    elements = on_its_own(inner_elements("visible", "displayed_text", "source"))
+    readings |= {"text": displayed_text(), "elements": unless_all_match(map(SELECTORS.get, FIELD_LABELS), elements)}
     cards = explode_cards(parse_pages(fetches.select("page_id", "html"), per_card=readings), "page_id")
     missing = F.array_compact(F.array(*(F.when(F.col(field) == 0, field) for field in FIELD_LABELS))).alias("missing")
-    broken = cards.select("page_id", "pos", "text", "html", missing).where(F.size("missing") > 0)
+    broken = cards.select("page_id", "pos", "text", "elements", missing).where(F.size("missing") > 0)
 
-    dissected = parse_pages(broken, {"elements": inner_elements("visible", "displayed_text", "source")})
     field_of = F.map_from_arrays(F.lit(list(FIELD_LABELS.values())), F.lit(list(FIELD_LABELS)))
     return (
-        find_entities(dissected, path)
+        find_entities(broken, path)
         .withColumn("field", field_of[F.col("label")])
         .where(F.array_contains("missing", F.col("field")))
         .select("page_id", "pos", "field", "entity", _holder(F.col("elements"), F.col("entity")).alias("markup"))

@@ -5,7 +5,7 @@ only the readings they need. The markup goes no further than this stage and is n
 As Python objects, readings weigh many times their markup, so they leave the task a small slice of pages at a time.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -98,6 +98,21 @@ def displayed_text() -> Reading:
     return Reading(pa.string(), Page.displayed)
 
 
+def on_its_own(reading: Reading) -> Reading:
+    """A reading of a card cut out of its page, so that the card itself can match and nothing around it hides it."""
+    return Reading(reading.data_type, lambda page, card: reading.take(page.excerpt(card), WHOLE_PAGE))
+
+
+def unless_all_match(selectors: Iterable[str], reading: Reading) -> Reading:
+    """A reading that is taken only where one of the selectors finds nothing, and is null elsewhere."""
+    wanted = [parse_selector(selector) for selector in selectors]
+
+    def take(page: Page, scope: int) -> Any:
+        return None if all(page.select(steps, scope) for steps in wanted) else reading.take(page, scope)
+
+    return Reading(reading.data_type, take)
+
+
 def _each_match(steps: Selector, readings: Mapping[str, Reading]) -> Reading:
     takers = [reading.take for reading in readings.values()]
 

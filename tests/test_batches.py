@@ -5,10 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardmill.batches import BATCH_BYTES, BATCH_SETTING, SLICE_BYTES, slices
+from cardmill.learning.entities import recover_fields, train_entity_model
 from cardmill.operators.parsing import first_visible_text, parse_pages
 from cardmill.plans.catalog import JOBS
 from cardmill.sources.encodings import decode_pages
 from cardmill.sources.page_files import write_page_files
+from cardmill.sources.schemas import SCHEMAS
+
 PAGE_BYTES = 2**14
 PAGE_JOBS = [
     "repair_selectors",
@@ -70,6 +73,30 @@ def test_a_session_keeps_its_own_limit_and_other_columns_stay_with_their_page(pa
     assert largest_batch(pages) > 1000 * PAGE_BYTES
 
 
+def test_fields_are_recovered_in_one_python_stage_from_each_card_on_its_own(spark, tmp_path, monkeypatch):
+    marked = [(no, "$12.50", [("price", 0, 6)], False) for no in range(10)]
+    train_entity_model(spark.createDataFrame(marked, SCHEMAS["tagged_cards"]), f"{tmp_path}/model")
+    # Cards made up for the test: a whole one, then ones without the price's class, two of them in a hidden list.
+    start = '<li class="s-item"><i class="s-item__shipping s-item__subtitle"><i class="SECONDARY_INFO"></i></i>'
+    prices = ['<b class="s-item__price">$10.50</b>', "<p><b>$11.50</b></p>", "$12.50", "<b hidden>$13.50</b>"]
+    cards = [f"{start}{price}</li>" for price in prices]
+    html = "<ul>{}{}</ul><ul hidden>{}{}</ul>".format(*cards)
+    fetches = spark.createDataFrame([(1, html), (2, None)], "page_id bigint, html string")
+    stages, map_in_arrow = [], type(fetches).mapInArrow
+
+    def counted(rows, function, schema):
+        stages.append(function)
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(type(fetches), "mapInArrow", counted)
+    assert sorted(recover_fields(fetches, f"{tmp_path}/model").collect()) == [
+        (1, 1, "price", "$11.50", "<b>$11.50</b>"),
+        (1, 2, "price", "$12.50", cards[2]),
+        (1, 3, "price", None, "N/A"),
+    ]
+    assert len(stages) == 1
+
+
 @pytest.mark.parametrize("job", PAGE_JOBS)
 def test_a_job_has_limited_its_batches_when_it_comes_to_parse(spark, empty_dir, monkeypatch, job):
     def stop(rows, *_):
